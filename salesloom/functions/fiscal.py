@@ -16,6 +16,7 @@ PERIOD = ("period_year", "period_month")
 # Month names as the target sheets spell them, in fiscal order.
 MONTH_NAMES = ("APRIL", "MAY", "JUNE", "JULY", "AUG", "SEP", "OCT", "NOV", "DEC", "JAN", "FEB", "MARCH")
 FISCAL_JANUARY = 10
+YEAR_ONE = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
 
 def fiscal_year(day: ColumnOrName) -> Column:
@@ -63,13 +64,17 @@ def period_index() -> Column:
     return F.col("period_year").cast("long") * 12 + F.col("period_month") - 1
 
 
+def since_year_one(stamp: str) -> Column:
+    """The interval from the start of the calendar to a zoneless stamp."""
+    return F.expr(f"{stamp} - {YEAR_ONE}")
+
+
 def upload_minute(stamp: str = "uploaded_at") -> Column:
     """A zoneless stamp cut to the minute, which identifies an upload.
 
     ``date_trunc`` would pass through the session's time zone and shift stamps that fall in a daylight-saving gap.
     """
-    origin = F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")
-    return origin + (F.col(stamp) - origin).cast("interval minute")
+    return F.expr(YEAR_ONE) + since_year_one(stamp).cast("interval minute")
 
 
 def upload_group_id(stamp: str) -> Column:

@@ -36,11 +36,6 @@ def strip_to_empty(text: ColumnOrName) -> Column:
     return F.coalesce(strip(text), F.lit(""))
 
 
-def trim_to_null(text: ColumnOrName) -> Column:
-    """Trim, and read what is then empty as null."""
-    return F.nullif(F.trim(text), F.lit(""))
-
-
 def ascii_upper(text: ColumnOrName) -> Column:
     """Upper-case the ASCII letters and leave every other character alone."""
     return F.translate(text, string.ascii_lowercase, string.ascii_uppercase)

@@ -33,8 +33,10 @@ def segment_stockists(sales: DataFrame, clubbing: DataFrame, segments: int = 6,
         bought=F.map_from_entries(F.collect_list(F.struct("brand", F.col("amount").cast("double")))),
     )
     mix = F.transform(brands, lambda brand: or_zero(F.try_element_at("bought", brand)) / F.col("amount"))
-    mixes = checkpoint(project(stockists, "stockist_code", "amount", "top_brand", mix=array_to_vector(mix)))
-    if mixes.isEmpty():
+    mixes = checkpoint(project(stockists, "stockist_code", "amount", "top_brand", mix=mix))
+    # k-means needs two different points.
+    if not mixes.agg(F.min(F.xxhash64("mix")) < F.max(F.xxhash64("mix"))).first()[0]:
         return mixes.drop("mix").withColumn("segment", F.lit(0))
+    points = mixes.withColumn("mix", array_to_vector(F.col("mix")))
     kmeans = KMeans(featuresCol="mix", predictionCol="segment", k=segments, seed=seed, maxIter=50, tol=1e-3)
-    return kmeans.fit(mixes).transform(mixes).drop("mix")
+    return kmeans.fit(points).transform(points).drop("mix")

@@ -12,19 +12,25 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesloom.functions.fiscal import PERIOD
 from salesloom.functions.money import AMOUNT_SUM, total
-from salesloom.functions.text import ColumnOrName, trim_to_null
+from salesloom.functions.text import ColumnOrName
 from salesloom.operators.hierarchy import chain_ends, downline
 from salesloom.operators.keyed import lookup, project, summarize
 from salesloom.schemas import MANAGER_SLOTS, REP_SLOTS
 from salesloom.sources.scratch import materialize
 
 PARTS = math.lcm(*range(1, len(REP_SLOTS) + 1))
-SALE_CONTEXT = (*PERIOD, "bill_date", "stockist_code", "hq_code", "hq_name", "brand", "canonical_product_code")
+ATTRIBUTED_COLUMNS = (
+    "id AS sale_id",
+    *(*PERIOD, "bill_date", "stockist_code", "hq_code", "hq_name", "brand", "canonical_product_code"),
+    "emp_id AS be_emp_id",
+    "double(quantity) / greatest(owner_count, 1) AS quantity",
+    "double(amount) / greatest(owner_count, 1) AS amount",
+)
 
 
 def from_parts(parts: ColumnOrName) -> Column:
@@ -51,16 +57,8 @@ def stockist_owners(mapping: DataFrame) -> DataFrame:
     Once any rep slot holds an id, every slot that is not empty takes a share as it stands, repeats and stray spaces
     included. Otherwise the one owner is the lowest manager named, trimmed.
     """
-
-    def filled(slots: Sequence[str], ids: Sequence[ColumnOrName]) -> Column:
-        owners = F.arrays_zip(F.array(*map(F.lit, slots)), F.array(*ids)).cast("array<struct<slot:string,emp_id:string>>")
-        return F.filter(owners, lambda owner: owner["emp_id"] != "")
-
-    has_rep = F.isnotnull(trim_to_null(F.concat_ws("", *REP_SLOTS)))
-    lowest_manager = F.slice(filled(MANAGER_SLOTS, list(map(F.trim, MANAGER_SLOTS))), 1, 1)
-    owners = F.when(has_rep, filled(REP_SLOTS, REP_SLOTS)).otherwise(lowest_manager)
-    return mapping.withColumn("owners", owners).selectExpr(
-        "id AS mapping_id", "stockist_code", "inline_outer(owners)", "size(owners) AS owner_count"
+    return mapping.selectExpr("id AS mapping_id", "stockist_code", f"{_owners()} AS owners").selectExpr(
+        "mapping_id", "stockist_code", "inline_outer(owners)", "size(owners) AS owner_count"
     )
 
 
@@ -87,6 +85,27 @@ def attribute_sales_strict(sales: DataFrame, mapping: DataFrame, clubbing: DataF
     return _split(sales, stockist_owners(mapping).where(F.isnotnull("emp_id")), clubbing, "inner")
 
 
+def create_attribution_view(spark: SparkSession, name: str, sales: str, mapping: str, clubbing: str) -> DataFrame:
+    """Offer ``attribute_sales`` as a temporary view over three named tables or views.
+
+    The view holds only its SQL and looks the names up whenever it is queried, so it follows the current mapping.
+    """
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY VIEW {name} AS
+        WITH clubbed AS (
+            SELECT s.*, c.canonical_brand AS brand,
+                   coalesce(c.canonical_product_code, s.raw_product_code) AS canonical_product_code
+            FROM {sales} s LEFT JOIN {clubbing} c ON c.raw_product_code = s.raw_product_code
+        ),
+        owners AS (
+            SELECT stockist_code, inline_outer(owners), size(owners) AS owner_count
+            FROM (SELECT stockist_code, {_owners()} AS owners FROM {mapping})
+        )
+        SELECT {", ".join(ATTRIBUTED_COLUMNS)} FROM clubbed LEFT JOIN owners USING (stockist_code)
+    """)
+    return spark.table(name)
+
+
 def team_sales_lines(
     sales: DataFrame, mapping: DataFrame, clubbing: DataFrame, employees: DataFrame, root: str
 ) -> DataFrame:
@@ -197,6 +216,15 @@ def rep_code_crosswalk(sales: DataFrame, mapping: DataFrame) -> DataFrame:
 
 
 def _split(sales: DataFrame, owners: DataFrame, clubbing: DataFrame, how: str, *extra: str) -> DataFrame:
-    lines = club_products(sales, clubbing).join(owners, "stockist_code", how)
-    shares = [f"double({name}) / greatest(owner_count, 1) AS {name}" for name in ("quantity", "amount")]
-    return lines.selectExpr("id AS sale_id", *SALE_CONTEXT, "emp_id AS be_emp_id", *shares, *extra)
+    return club_products(sales, clubbing).join(owners, "stockist_code", how).selectExpr(*ATTRIBUTED_COLUMNS, *extra)
+
+
+def _owners() -> str:
+    """SQL for a mapping row's owners, as an array of slot and id. It is text so that a view can hold it too."""
+
+    def filled(slots: Sequence[str], value: str) -> str:
+        entries = ", ".join(f"named_struct('slot', '{slot}', 'emp_id', {value.format(slot)})" for slot in slots)
+        return f"filter(array({entries}), entry -> entry.emp_id != '')"
+
+    has_rep = f"trim(concat_ws('', {', '.join(REP_SLOTS)})) != ''"
+    return f"if({has_rep}, {filled(REP_SLOTS, '{}')}, slice({filled(MANAGER_SLOTS, 'trim({})')}, 1, 1))"

@@ -8,13 +8,13 @@ from salesloom.operators import attribution
 from salesloom.operators.master import current_master
 from salesloom.plans.defaults import TOP_MANAGER
 from salesloom.schemas import CLUBBING, EMPLOYEES, MAPPING, MASTER, SALES
-from salesloom.sources.warehouse import read_tables
+from salesloom.sources.warehouse import Warehouse, read_tables
 
 
 def attribute_sales(spark: SparkSession, data_dir: str, view: str = "sales_attributed") -> DataFrame:
-    """Every sale split among its owners, unowned ones kept; also a temporary view, which stores no rows of its own."""
-    attribution.attribute_sales(*read_tables(spark, data_dir, SALES, MAPPING, CLUBBING)).createOrReplaceTempView(view)
-    return spark.table(view)
+    """Every sale split among its owners, unowned ones kept; also a named view that follows the current mapping."""
+    names = Warehouse(spark, data_dir).expose(SALES, MAPPING, CLUBBING)
+    return attribution.create_attribution_view(spark, view, *names)
 
 
 def attribute_sales_strict(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,15 +54,24 @@ class Version:
 
 
 class StoredTable:
-    """A table in a folder, optionally partitioned by integer columns such as the fiscal period."""
+    """A table in a folder, optionally partitioned by integer columns such as the fiscal period.
+
+    With a ``schema``, written rows are fitted to it by name. A ``view`` is pointed at the table after every change.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), schema: StructType | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        schema: StructType | None = None,
+        view: str | None = None,
     ):
         self.spark = spark
         self.partition_by = tuple(partition_by)
         self._folder = Folder(spark, path)
         self._declared = schema
+        self._view = view
 
     @property
     def path(self) -> str:
@@ -131,6 +140,8 @@ class StoredTable:
             last_id=max(before.last_id, greatest_id),
         )
         self._folder.publish_text(f"versions/{after.number:08d}.json", json.dumps(asdict(after)))
+        if self._view:
+            self.read().createOrReplaceTempView(self._view)
 
     def _write(self, rows: DataFrame) -> tuple[list[str], int]:
         """Write the rows to a new folder; return its partition folders and the greatest id written."""

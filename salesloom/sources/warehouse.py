@@ -19,6 +19,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._folder = Folder(spark, path)
+        self._exposed: set[str] = set()
 
     @property
     def path(self) -> str:
@@ -38,7 +39,8 @@ class Warehouse:
 
     def stored(self, spec: TableSpec) -> StoredTable:
         """Where a declared table is stored, whether or not it has been written yet."""
-        return self.derived(spec.name, spec.partition_by, spec.schema)
+        view = spec.name if spec.name in self._exposed else None
+        return StoredTable(self.spark, f"{self.path}/{spec.name}", spec.partition_by, spec.schema, view)
 
     def table(self, spec: TableSpec) -> StoredTable:
         """A declared table, ready to be changed. The first call loads it from the plain input, if there is one."""
@@ -51,6 +53,13 @@ class Warehouse:
         """A table that a job produces, such as a quarantine or a published report."""
         return StoredTable(self.spark, f"{self.path}/{name}", partition_by, schema)
 
+    def expose(self, *specs: TableSpec) -> list[str]:
+        """Name tables as temporary views for SQL. Jobs run on this warehouse keep the views current."""
+        for spec in specs:
+            self.read(spec).createOrReplaceTempView(spec.name)
+            self._exposed.add(spec.name)
+        return [spec.name for spec in specs]
+
     def sandbox(self, *copies: TableSpec) -> Warehouse:
         """A scratch warehouse with stored copies of some tables, in which to try a job without touching this one."""
         sandbox = Warehouse(self.spark, scratch_folder(self.spark, "sandbox"))

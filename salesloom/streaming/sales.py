@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from salesloom.functions.fiscal import PERIOD, has_period, upload_group_id
+from salesloom.functions.fiscal import PERIOD, has_period, since_year_one, upload_group_id
 from salesloom.functions.money import total
 from salesloom.operators.attribution import attribute_sales, credit
 from salesloom.operators.coverage import unmapped
@@ -56,8 +56,8 @@ def track_uploads(
     If rows are known to arrive within some ``lateness`` of stamp order, passing it lets Spark forget closed minutes.
     Bill dates never matter, so backfilled periods count in full.
     """
-    # Watermarks need an instant; counting seconds from the zoneless epoch keeps the session's time zone out of it.
-    instant = F.expr("timestamp_seconds(CAST(uploaded_at - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS decimal(18,6)))")
+    # Watermarks need an instant after 1970. Seconds since year 1 give one for any stamp, whatever the time zone.
+    instant = F.timestamp_seconds(since_year_one("uploaded_at").cast("long"))
     stamped = sales.where(F.isnotnull("uploaded_at")).withColumn("instant", instant)
     if lateness:
         stamped = stamped.withWatermark("instant", lateness)
