@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
 from salesloom.functions.fiscal import PERIOD
+from salesloom.jobs.parallel import together
 from salesloom.operators.attribution import attribute_sales
 from salesloom.operators.hierarchy import hierarchy_closure, management_chains
 from salesloom.operators.performance import dashboard
 from salesloom.schemas import CLUBBING, EMPLOYEES, MAPPING, SALES, TARGETS
+from salesloom.sources.scratch import checkpoint
 from salesloom.sources.stored import StoredTable
 from salesloom.sources.warehouse import Warehouse
 
@@ -21,9 +25,16 @@ def publish_dashboard(source: Warehouse, output: Warehouse, year: int, month: in
     sales, mapping, clubbing, targets, employees = (
         spec.check(source.read_as_found(spec)) for spec in (SALES, MAPPING, CLUBBING, TARGETS, EMPLOYEES)
     )
-    chains = management_chains(employees)
-    output.derived("sales_attributed", PERIOD).replace(attribute_sales(sales, mapping, clubbing))
-    output.derived("team_members").replace(hierarchy_closure(chains))
-    figures = output.derived("dashboard")
-    figures.replace(dashboard(sales, mapping, targets, employees, chains, year, month))
-    return figures
+
+    def publish_lines() -> None:
+        output.derived("sales_attributed", PERIOD).replace(attribute_sales(sales, mapping, clubbing))
+
+    def publish_teams() -> DataFrame:
+        chains = management_chains(employees)
+        output.derived("team_members").replace(hierarchy_closure(chains))
+        return checkpoint(dashboard(sales, mapping, targets, employees, chains, year, month))
+
+    _, figures = together(source.spark, publish_lines, publish_teams)
+    published = output.derived("dashboard")
+    published.replace(figures)
+    return published

@@ -4,18 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from salesloom.jobs.parallel import together
 from salesloom.operators import edits
 from salesloom.schemas import TableSpec
-from salesloom.sources.stored import Partition, StoredTable
+from salesloom.sources.scratch import materialize
+from salesloom.sources.stored import StoredTable
 from salesloom.sources.warehouse import Warehouse
 
 
 def apply_edit_log(warehouse: Warehouse, spec: TableSpec, edit_log: DataFrame) -> StoredTable:
     """Apply each key's last valid edit to a table, and quarantine the invalid edits."""
     table, valid = warehouse.table(spec), edits.valid_edits(edit_log, spec)
-    quarantine_edits(warehouse, spec, edit_log)
-    if touched := table.partitions_of(valid):
-        merge_edits(table, spec, edits.last_edits(valid, spec), touched)
+    together(
+        warehouse.spark,
+        lambda: quarantine_edits(warehouse, spec, edit_log),
+        lambda: merge_edits(table, spec, materialize(edits.last_edits(valid, spec), "edits")),
+    )
     return table
 
 
@@ -26,7 +30,6 @@ def quarantine_edits(warehouse: Warehouse, spec: TableSpec, edit_log: DataFrame)
     quarantine.append(invalid.join(quarantine.read(), "edit_id", "left_anti"))
 
 
-def merge_edits(table: StoredTable, spec: TableSpec, deciding: DataFrame, touched: list[Partition]) -> None:
-    """Rewrite the touched partitions with one edit per key applied. Stored rows keep their ids."""
-    merged = edits.apply_edits(table.read(touched), deciding, spec)
-    table.replace_partitions(table.with_new_ids(merged) if "id" in spec.columns else merged, touched)
+def merge_edits(table: StoredTable, spec: TableSpec, deciding: DataFrame) -> None:
+    """Apply one edit per key, rewriting only the partitions that they touch. Stored rows keep their ids."""
+    table.rewrite_partitions(table.partitions_of(deciding), lambda rows: edits.apply_edits(rows, deciding, spec))

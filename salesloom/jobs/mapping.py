@@ -27,7 +27,7 @@ def append_mappings(warehouse: Warehouse, rows: DataFrame, skip_existing: bool =
     """Append mapping rows under new ids. A stockist mapped twice is credited twice, so mapped ones are skipped."""
     table = warehouse.table(MAPPING)
     new = coverage.unmapped(rows, table.read()) if skip_existing else rows
-    table.append(table.with_new_ids(new.drop("id")))
+    table.append(new.drop("id"))
     return table
 
 

@@ -1,0 +1,19 @@
+"""Running independent Spark actions at the same time."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Run the actions side by side, so that a small write does not leave the cluster idle, and return their results.
+
+    All of them finish before an error is raised. They inherit the caller's job group, so they can be cancelled with it.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

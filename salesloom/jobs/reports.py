@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesloom.jobs.parallel import together
 from salesloom.operators import coverage, reports
 from salesloom.operators.reports import STANDARD, ReportProfile
 from salesloom.operators.sheets import sheet_cells
@@ -51,9 +52,13 @@ def audit_reports(
         files = files.unionByName(failures.withColumnRenamed("problem", "outcome"), allowMissingColumns=True)
     missing = coverage.missing_in_reports(landed.lines, mapping)
     listed = [name for name in missing.columns if name != "first_seen"]
-    save(files, f"{output}/files")
-    write_csv(missing, f"{output}/missing_stockists", listed, order_by=[F.desc("total_amount"), "first_seen"])
-    return save(coverage.report_gap(landed.lines, mapping), f"{output}/gap")
+    gap, *_ = together(
+        rows.sparkSession,
+        lambda: save(coverage.report_gap(landed.lines, mapping), f"{output}/gap"),
+        lambda: save(files, f"{output}/files"),
+        lambda: write_csv(missing, f"{output}/missing_stockists", listed, [F.desc("total_amount"), "first_seen"]),
+    )
+    return gap
 
 
 def audit_workbooks(files: DataFrame, mapping: DataFrame, output: str, profile: ReportProfile = STANDARD) -> DataFrame:

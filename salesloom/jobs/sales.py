@@ -27,7 +27,7 @@ def upload_reports(warehouse: Warehouse, rows: DataFrame, uploaded_by: str, uplo
     """
     table, step = warehouse.table(SALES), _upload_step(uploaded_by, uploaded_at)
     if not table.version().includes(step):
-        table.append(table.with_new_ids(_stamped_lines(warehouse, rows, uploaded_by, uploaded_at)), step)
+        table.append(_stamped_lines(warehouse, rows, uploaded_by, uploaded_at), step)
     return table
 
 
@@ -38,15 +38,14 @@ def reload_periods(
     table = warehouse.table(SALES)
     wanted = F.array(*PERIOD).isin([F.lit(list(period)) for period in periods])
     lines = _stamped_lines(warehouse, rows, uploaded_by, uploaded_at).where(wanted)
-    table.replace_partitions(table.with_new_ids(lines), periods)
+    table.replace_partitions(lines, periods)
     return table
 
 
 def delete_upload(warehouse: Warehouse, upload_group_id: str) -> StoredTable:
     """Remove every row stamped in a minute such as ``2026-05-03 14:07``, whatever its period or uploader."""
     table, doomed = warehouse.table(SALES), uploads.in_upload(upload_group_id)
-    if touched := table.partitions_of(table.read().where(doomed)):
-        table.replace_partitions(table.read(touched).where(~doomed), touched)
+    table.rewrite_partitions(table.partitions_of(table.read().where(doomed)), lambda rows: rows.where(~doomed))
     return table
 
 
@@ -58,8 +57,7 @@ def remove_reuploads(warehouse: Warehouse) -> tuple[StoredTable, StoredTable]:
     repeats = uploads.reuploaded_rows(table.read()).withColumn("taken_from_version", F.lit(taken_from))
     removed.append(repeats, Step("remove re-uploads", taken_from))
     doomed = removed.read().where(F.col("taken_from_version") == taken_from)
-    if touched := table.partitions_of(doomed):
-        table.replace_partitions(table.read(touched).join(doomed, "id", "left_anti"), touched)
+    table.rewrite_partitions(table.partitions_of(doomed), lambda rows: rows.join(doomed, "id", "left_anti"))
     return table, removed
 
 

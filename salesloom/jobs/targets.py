@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from salesloom.functions.fiscal import target_fiscal_year
+from salesloom.jobs.parallel import together
 from salesloom.operators import allocation
 from salesloom.operators.sheets import TARGET_SHEET_NAME, read_target_drafts
 from salesloom.schemas import TARGETS
@@ -24,9 +25,12 @@ def rebuild_targets(sheet: DataFrame, employees: DataFrame, fiscal_year: int, ou
     ``summary/slot_mismatches`` and ``hqs_without_targets``.
     """
     targets = allocation.unrounded(allocation.allocate_targets(sheet, employees, fiscal_year))
-    write_csv(targets, f"{output}/targets", allocation.TARGET_COLUMNS, EXPORT_ORDER)
-    write_json(allocation.slot_mismatches(sheet), f"{output}/summary/slot_mismatches", ["hq_code"])
-    write_counters(sheet, write_unplanned_hqs(sheet, employees, output), output)
+    together(
+        sheet.sparkSession,
+        lambda: write_csv(targets, f"{output}/targets", allocation.TARGET_COLUMNS, EXPORT_ORDER),
+        lambda: write_json(allocation.slot_mismatches(sheet), f"{output}/summary/slot_mismatches", ["hq_code"]),
+        lambda: write_counters(sheet, write_unplanned_hqs(sheet, employees, output), output),
+    )
     return targets
 
 
@@ -44,7 +48,7 @@ def refresh_targets(warehouse: Warehouse, sheet: DataFrame, employees: DataFrame
     """Replace one fiscal year of the stored targets by the sheet's allocation. Other years' files stay as they are."""
     table = warehouse.table(TARGETS)
     outdated = table.partitions_of(table.read().where(target_fiscal_year() == fiscal_year))
-    table.replace_partitions(table.with_new_ids(allocation.allocate_targets(sheet, employees, fiscal_year)), outdated)
+    table.replace_partitions(allocation.allocate_targets(sheet, employees, fiscal_year), outdated)
     return table
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from salesloom.functions.fiscal import PERIOD
 from salesloom.functions.money import AMOUNT_SUM, total
 from salesloom.functions.text import ColumnOrName
-from salesloom.operators.hierarchy import chain_ends, downline
+from salesloom.operators.hierarchy import chain_ends, downline, roll_up
 from salesloom.operators.keyed import lookup, project, summarize
 from salesloom.schemas import MANAGER_SLOTS, REP_SLOTS
 from salesloom.sources.scratch import materialize
@@ -72,6 +72,13 @@ def owner_parts(mapping: DataFrame) -> DataFrame:
     return summarize(owners, ["stockist_code", "emp_id"], parts=parts)
 
 
+def team_parts(mapping: DataFrame, chains: DataFrame) -> DataFrame:
+    """``owner_parts`` for the team of each ``emp_id``; ``own_parts`` are those of the leader, if any."""
+    own = F.sum(F.when(F.col("depth") == 0, F.col("parts")))
+    teams = roll_up(owner_parts(mapping), chains, ["stockist_code"], parts=F.sum("parts"), own_parts=own)
+    return materialize(teams, "team-parts")
+
+
 def attribute_sales(sales: DataFrame, mapping: DataFrame, clubbing: DataFrame) -> DataFrame:
     """One row per sale, mapping row and owner. A sale that nobody owns stays whole, with a null ``be_emp_id``.
 

@@ -11,6 +11,9 @@ from salesloom.schemas import EDIT_LOG, EMPLOYEES, STOCK_ITEMS, STOCK_STATEMENTS
 # The struct of the edit log that carries each table's values.
 PAYLOADS = {EMPLOYEES.name: "employee", STOCK_STATEMENTS.name: "stock", STOCK_ITEMS.name: "stock"}
 
+# The latest edit wins, an unstamped one being earliest, and among equals the one received last.
+EDIT_ORDER = ("edited_at", "edit_id")
+
 
 def invalid_edits(edit_log: DataFrame, spec: TableSpec) -> DataFrame:
     """A table's edits that cannot be applied, each with its ``reject_reason``."""
@@ -30,8 +33,15 @@ def valid_edits(edit_log: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def last_edits(edits: DataFrame, spec: TableSpec) -> DataFrame:
-    """Each key's deciding edit: the latest, an unstamped one being earliest, and then the one received last."""
-    return last_per_key(edits, spec.key, F.struct("edited_at", "edit_id"))
+    """Each key's deciding edit."""
+    return last_per_key(edits, spec.key, F.struct(*EDIT_ORDER))
+
+
+def newer_than(edits: DataFrame, applied: DataFrame, spec: TableSpec) -> DataFrame:
+    """The edits that come after everything already applied to their key."""
+    same_key = [F.expr(f"arrived.{name} = applied.{name}") for name in spec.key]
+    arrived_at, applied_at = (F.struct(*[f"{side}.{name}" for name in EDIT_ORDER]) for side in ("arrived", "applied"))
+    return edits.alias("arrived").join(applied.alias("applied"), [*same_key, arrived_at <= applied_at], "left_anti")
 
 
 def apply_edits(table: DataFrame, edits: DataFrame, spec: TableSpec) -> DataFrame:
@@ -41,19 +51,19 @@ def apply_edits(table: DataFrame, edits: DataFrame, spec: TableSpec) -> DataFram
     ``uploaded_at`` is the time of the edit.
     """
 
-    def merged(name: str) -> str:
-        if name in spec.key:
-            return name
+    def upserted(name: str) -> str:
         if name in edits.columns:
-            return f"if(edit IS NULL, stored.{name}, edit.{name}) AS {name}"
+            return name
         if name == "uploaded_at":
-            return "if(stored IS NULL, edit.edited_at, stored.uploaded_at) AS uploaded_at"
+            return "if(stored IS NULL, edited_at, stored.uploaded_at)"
         return f"stored.{name}"
 
-    sides = table.selectExpr(*spec.key, "struct(*) AS stored").join(
-        edits.selectExpr(*spec.key, "struct(*) AS edit"), list(spec.key), "full"
-    )
-    return sides.where("NOT edit.action <=> 'delete'").selectExpr(*map(merged, table.columns))
+    # Unlike a full outer join, these joins leave the table unshuffled whenever the edits are few enough to broadcast.
+    key = list(spec.key)
+    upserts = edits.where("action = 'upsert'")
+    replaced = table.join(upserts, key, "left_semi").selectExpr(*key, "struct(*) AS stored")
+    untouched = table.join(edits, key, "left_anti").select(*table.columns)
+    return untouched.union(upserts.join(replaced, key, "left").selectExpr(*map(upserted, table.columns)))
 
 
 def _edits_of(edit_log: DataFrame, spec: TableSpec) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from salesloom.functions.text import ascii_upper, strip_to_null
 from salesloom.operators.keyed import project, summarize
 from salesloom.schemas import MANAGER_SLOTS, SHEET_SLOTS
-from salesloom.sources.scratch import checkpoint
+from salesloom.sources.scratch import checkpoint, materialize
 
 REP_DESIGNATION = "BE"
 VACANT = "VACANT"
@@ -109,7 +109,7 @@ def downline(employees: DataFrame, root: str) -> DataFrame:
 
 def scope_to_downline(rows: DataFrame, employees: DataFrame, root: str, owner: str = "emp_id") -> DataFrame:
     """The rows that a manager may see: those whose owner is in the manager's team."""
-    team = project(downline(employees, root), **{owner: "emp_id"})
+    team = materialize(project(downline(employees, root), **{owner: "emp_id"}), "team")
     return rows.join(team, owner, "left_semi").select(*rows.columns)
 
 

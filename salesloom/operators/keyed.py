@@ -37,6 +37,11 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     return rows.join(per_key.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows over all shuffle partitions before costly work. Left alone, Spark packs small rows into few tasks."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def project(rows: DataFrame, /, *kept: str, **computed: ColumnOrName) -> DataFrame:
     """Select the kept columns, followed by the computed ones under their keyword names."""
     return rows.select(*kept, *computed.values()).toDF(*kept, *computed)

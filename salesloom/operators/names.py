@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.functions.text import ascii_upper, strip_to_null
-from salesloom.operators.keyed import last_per_key, lookup, project, summarize
-from salesloom.sources.scratch import checkpoint
+from salesloom.operators.keyed import last_per_key, lookup, project, spread, summarize
+from salesloom.sources.scratch import checkpoint, materialize
 
 MAX_EDITS = 2
 PIECES = MAX_EDITS + 1
@@ -27,7 +27,8 @@ def similar_stockists(master: DataFrame) -> DataFrame:
     rows = project(master, "row_no", "stockist_name", code=strip_to_null("stockist_code"), hq_code=strip_to_null("hq_code"))
     current = last_per_key(rows.where(F.isnotnull("code")), ["code"], "row_no")
     reduced = ascii_upper(F.regexp_replace("stockist_name", "[^A-Za-z0-9]", ""))
-    stockists = checkpoint(project(current, "code", "hq_code", name=reduced).where("hq_code IS NOT NULL AND name != ''"))
+    named = project(current, "code", "hq_code", name=reduced).where("hq_code IS NOT NULL AND name != ''")
+    stockists = checkpoint(spread(named, "code"))
 
     # Namesakes all pair with each other, so a common name is dealt over salts that share that output between tasks.
     names = summarize(stockists, ["hq_code", "name"], salts=F.ceil(F.count("*") / NAMESAKES_PER_TASK))
@@ -47,7 +48,8 @@ def similar_stockists(master: DataFrame) -> DataFrame:
 
 
 def close_names(names: DataFrame) -> DataFrame:
-    """Each pair of different names in one ``hq_code`` that are at most two edits apart, once, with its ``distance``."""
+    """Each pair of different names in one ``hq_code`` that are at most two edits apart, with its ``distance``."""
+    names = checkpoint(spread(names, "hq_code", "name"))
     own = _pieces(names.selectExpr("*", "length(name) AS span", "0 AS shift"))
     sought = _pieces(
         names.selectExpr("*", f"explode(sequence(greatest(length(name) - {MAX_EDITS}, 1), length(name))) AS span")
@@ -56,16 +58,19 @@ def close_names(names: DataFrame) -> DataFrame:
     )
     # A piece is crowded once meeting all its names would cost more than spelling out one name's deletions.
     sizes = summarize(own, ["piece"], holders=F.count("*"), span=F.max("span").cast("long"))
-    crowded = sizes.where("holders > span * span / 2").select("piece")
+    crowded = materialize(sizes.where("holders > span * span / 2").select("piece"), "crowded-pieces")
 
-    uncrowded = lookup(own, crowded, ["piece"], "left_anti").selectExpr("hq_code", "piece", "name AS other_name")
-    by_piece = sought.join(uncrowded, ["hq_code", "piece"])
-    remnants = _remnants(lookup(sought, crowded, ["piece"], "left_semi").select("hq_code", "name").distinct())
-    by_remnant = remnants.join(remnants.withColumnRenamed("name", "other_name"), ["hq_code", "remnant"])
+    uncrowded = own.join(crowded, "piece", "left_anti").selectExpr("hq_code", "piece", "name AS other_name")
+    in_crowds = sought.join(crowded, "piece", "left_semi").select("hq_code", "name")
+    remnants = _remnants(spread(in_crowds, "hq_code", "name").distinct())
 
+    # Spark takes exploded rows to be as small as their source, and would broadcast them if left to choose.
     pair = ("hq_code", "name", "other_name")
-    candidates = by_piece.select(*pair).union(by_remnant.select(*pair))
-    shorter_second = candidates.where("(length(other_name), other_name) < (length(name), name)")
+    by_piece = sought.join(uncrowded.hint("merge"), ["piece", "hq_code"]).select(*pair)
+    others = remnants.withColumnRenamed("name", "other_name").hint("merge")
+    by_remnant = remnants.join(others, ["remnant", "hq_code"]).select(*pair)
+
+    shorter_second = by_piece.union(by_remnant).where("(length(other_name), other_name) < (length(name), name)")
     measured = shorter_second.withColumn("distance", F.levenshtein("name", "other_name", MAX_EDITS))
     return measured.where(F.col("distance") > 0).distinct()
 
@@ -87,10 +92,10 @@ def _remnants(names: DataFrame) -> DataFrame:
     def without(text: str, cut: str) -> str:
         return f"concat(left({text}, {cut} - 1), substr({text}, {cut} + 1))"
 
-    return (
+    remnants = (
         names.selectExpr("*", "explode(sequence(0, length(name))) AS later_cut")
         .selectExpr("*", f"{without('name', 'later_cut')} AS once")
         .selectExpr("*", "explode(sequence(0, greatest(later_cut - 1, 0))) AS earlier_cut")
         .selectExpr("hq_code", "name", f"xxhash64({without('once', 'earlier_cut')}) AS remnant")
-        .distinct()
     )
+    return spread(remnants, "remnant", "hq_code").distinct()

@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 
 from salesloom.functions.fiscal import PERIOD, has_period, in_periods, target_fiscal_year
 from salesloom.functions.money import LAKH, SHARE_SUM, in_currency, percent, rounded_percent, total
-from salesloom.operators.attribution import PARTS, club_products, credit, from_parts, owner_parts, personal_sales
+from salesloom.operators.attribution import (
+    PARTS,
+    club_products,
+    credit,
+    from_parts,
+    owner_parts,
+    personal_sales,
+    team_parts,
+)
 from salesloom.operators.hierarchy import for_each_team, roll_up, select_managers, select_reps
 from salesloom.operators.keyed import lookup, project, summarize, top_per_key
 from salesloom.operators.ranking import with_rank
@@ -24,16 +32,18 @@ SKETCH_BITS = 13
 
 
 def team_sales(sales: DataFrame, mapping: DataFrame, chains: DataFrame, by: Sequence[str] = PERIOD) -> DataFrame:
-    """Each team's ``quantity`` and ``amount`` by any sales columns, and the leader's ``own_amount``."""
+    """Each team's ``quantity`` and ``amount`` by any sales columns, and the leader's ``own_amount``.
+
+    A fine breakdown leaves about as many rows per person as per stockist, so the shares climb the hierarchy instead.
+    """
     breakdown = [name for name in by if name != "stockist_code"]
-    credited = credit(sales, mapping, breakdown, ("quantity", "amount"))
-    return roll_up(
-        summarize(credited, ["emp_id", *by], quantity=F.sum("quantity"), amount=F.sum("amount")),
-        chains,
-        by,
-        quantity=from_parts(F.sum("quantity")),
-        amount=from_parts(F.sum("amount")),
-        own_amount=from_parts(total("amount", F.col("depth") == 0)),
+    sold = summarize(sales, ["stockist_code", *breakdown], quantity=total("quantity"), amount=total("amount"))
+    return summarize(
+        lookup(sold, team_parts(mapping, chains), ["stockist_code"]),
+        ["emp_id", *by],
+        quantity=from_parts(F.expr("sum(quantity * parts)")),
+        amount=from_parts(F.expr("sum(amount * parts)")),
+        own_amount=from_parts(total(F.expr("amount * own_parts"))),
     )
 
 

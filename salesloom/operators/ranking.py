@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesloom.functions.money import or_zero
 from salesloom.functions.text import ColumnOrName
 from salesloom.operators.keyed import lookup, project, summarize
 from salesloom.sources.scratch import checkpoint, materialize
@@ -29,11 +30,12 @@ def running_totals(
     carried = project(
         summarize(ranged, cell, **{name: F.sum(addend) for name, addend in addends.items()}),
         *cell,
-        **{f"carried_{name}": F.coalesce(F.sum(name).over(earlier_ranges), F.lit(0)) for name in addends},
-    )
+        **{f"carried_{name}": F.sum(name).over(earlier_ranges) for name in addends},
+    ).dropna(subset=[f"carried_{name}" for name in addends])
     so_far = Window.partitionBy(*cell).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sums = {name: F.sum(addend).over(so_far) + F.col(f"carried_{name}") for name, addend in addends.items()}
-    return project(lookup(ranged, carried, cell), *rows.columns, **sums)
+    sums = {name: F.sum(addend).over(so_far) + or_zero(f"carried_{name}") for name, addend in addends.items()}
+    # Only a range's first group can have begun earlier, so there is at most one carry per range to broadcast.
+    return project(lookup(ranged, F.broadcast(carried), cell, "left"), *rows.columns, **sums)
 
 
 def with_position(rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from salesloom.functions.fiscal import PERIOD, has_real_period, period_index
 from salesloom.functions.money import AMOUNT, AMOUNT_SUM, or_zero, total
-from salesloom.operators.attribution import PARTS, club_products, from_parts, owner_parts, personal_sales
+from salesloom.operators.attribution import PARTS, club_products, from_parts, personal_sales, team_parts
 from salesloom.operators.hierarchy import roll_up
 from salesloom.operators.keyed import lookup, project, summarize
 from salesloom.schemas import STOCK_ITEMS, STOCK_STATEMENTS
@@ -52,7 +52,7 @@ def item_statements(
     A scope's share of a stockist is the same for every product and month, so the shares are rolled up the hierarchy
     and the sales are not.
     """
-    shares = roll_up(owner_parts(mapping), chains, ["stockist_code"], parts=F.sum("parts"))
+    shares = team_parts(mapping, chains).withColumnRenamed("emp_id", "scope_emp_id")
     clubbed = club_products(_within_periods_of(sales, items), clubbing)
     line = [*PERIOD, "stockist_code", "product_code"]
     bought = summarize(
@@ -61,7 +61,7 @@ def item_statements(
         quantity=F.sum("quantity"),
         amount=F.sum("amount"),
     )
-    scoped = lookup(items, shares.withColumnRenamed("emp_id", "scope_emp_id"), ["scope_emp_id", "stockist_code"], "left")
+    scoped = lookup(items, shares, ["scope_emp_id", "stockist_code"], "left")
     exact = lookup(scoped, bought, line, "left").selectExpr(
         *items.columns, "coalesce(quantity * parts, 0) AS bought_units", "coalesce(amount * parts, 0) AS bought_value"
     )

@@ -11,7 +11,7 @@ from salesloom.functions.text import strip
 from salesloom.operators.attribution import club_products
 from salesloom.operators.keyed import last_per_key, lookup, project, summarize
 from salesloom.operators.ranking import exact_median, running_totals
-from salesloom.sources.scratch import materialize
+from salesloom.sources.scratch import checkpoint, materialize
 
 TERRITORY = ("zone", "region", "area", "hq_code")
 TERRITORY_LEVELS = ("all", "zone", "region", "area", "hq")
@@ -100,7 +100,7 @@ def abc_classes(sales: DataFrame, a_share: int = 80, b_share: int = 95) -> DataF
     )
     before, whole = (F.col("so_far") - F.col("amount")) * 100, F.col("whole")
     return project(
-        lookup(ranked, summarize(buyers, ["period_year"], whole=F.sum("amount")), ["period_year"]),
+        lookup(ranked, summarize(ranked, ["period_year"], whole=F.sum("amount")), ["period_year"]),
         *("period_year", "stockist_code", "amount", "position"),
         cumulative_pct=percent(F.col("so_far"), whole),
         abc_class=F.when(before < whole * a_share, "A").when(before < whole * b_share, "B").otherwise("C"),
@@ -127,12 +127,13 @@ def monthly_retention(sales: DataFrame) -> DataFrame:
         lapses_in=F.when(~F.lead("month").over(history).eqNullSafe(following), following),
     )
     events = kinds.selectExpr("hq_code", "stack(2, month, kind, lapses_in, 'lapsed') AS (month_start, kind)")
-    return summarize(
-        events.where(F.col("month_start") <= active.select(F.max("month")).scalar()),
+    months = summarize(
+        events.where(F.isnotnull("month_start")),
         ["hq_code", "month_start"],
         active=F.count_if(F.col("kind") != "lapsed"),
         **{kind: F.count_if(F.col("kind") == kind) for kind in ("first_time", "retained", "returned", "lapsed")},
-    )
+    ).transform(checkpoint)
+    return months.where(F.col("month_start") <= months.where("active > 0").select(F.max("month_start")).scalar())
 
 
 def price_outliers(sales: DataFrame, clubbing: DataFrame, factor: float = 3) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesloom.jobs.edits import apply_edit_log
 from salesloom.jobs.imports import import_master
+from salesloom.jobs.parallel import together
 from salesloom.operators import quality
 from salesloom.operators.keyed import summarize
 from salesloom.schemas import CLUBBING, EDIT_LOG, EMPLOYEES, MAPPING, TARGETS, TableSpec
@@ -22,12 +25,12 @@ def import_master_csvs(spark: SparkSession, data_dir: str) -> DataFrame:
     source = Warehouse(spark, data_dir)
     sandbox = source.sandbox()
 
-    def migrate(spec: TableSpec) -> DataFrame:
+    def migrate(spec: TableSpec) -> tuple[str, DataFrame]:
         extract = f"{sandbox.path}/extracts/{spec.name}"
         write_csv(source.read(spec), extract, [name for name in spec.columns if name not in ("id", *spec.defaults)])
-        return import_master(sandbox, spec, extract).read()
+        return spec.name, import_master(sandbox, spec, extract).read()
 
-    return quality.profile_columns({spec.name: migrate(spec) for spec in MASTER_TABLES})
+    return quality.profile_columns(dict(together(spark, *[partial(migrate, spec) for spec in MASTER_TABLES])))
 
 
 def upsert_employees(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,14 +17,14 @@ def stream_attribute_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines credited as the sales files land."""
     sales, mapping, clubbing = read_tables(spark, data_dir, SALES, MAPPING, CLUBBING)
     sandbox = Warehouse(spark, data_dir).sandbox()
-    live.credit_arriving_sales(replay(sales), mapping, clubbing, sandbox).awaitTermination()
+    live.credit_arriving_sales(replay(sales.select(*live.CREDIT_INPUT)), mapping, clubbing, sandbox).awaitTermination()
     return live.credited_sales(sandbox)
 
 
 def stream_upload_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The list of uploads kept while the sales arrive in stamp order."""
     source = Warehouse(spark, data_dir)
-    sandbox, arriving = source.sandbox(), replay(source.read(SALES), in_order_of="uploaded_at")
+    sandbox, arriving = source.sandbox(), replay(source.read(SALES).select(*live.UPLOADS_INPUT), in_order_of="uploaded_at")
     live.track_uploads(arriving, sandbox, lateness="1 hour").awaitTermination()
     return live.upload_list(sandbox).read()
 
@@ -33,7 +33,7 @@ def stream_team_achievement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team's progress against target, kept as the sales arrive."""
     sales, *fixed = read_tables(spark, data_dir, SALES, MAPPING, TARGETS, EMPLOYEES)
     sandbox = Warehouse(spark, data_dir).sandbox()
-    live.track_achievement(replay(sales), *fixed, sandbox).awaitTermination()
+    live.track_achievement(replay(sales.select(*live.ACHIEVEMENT_INPUT)), *fixed, sandbox).awaitTermination()
     return live.team_progress(sandbox).read().drop("amount")
 
 
@@ -41,7 +41,7 @@ def stream_unmapped_stockists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watch list of unmapped stockists, kept as the sales arrive."""
     sales, mapping = read_tables(spark, data_dir, SALES, MAPPING)
     sandbox = Warehouse(spark, data_dir).sandbox()
-    live.track_unmapped(replay(sales), mapping, sandbox).awaitTermination()
+    live.track_unmapped(replay(sales.select(*live.UNMAPPED_INPUT)), mapping, sandbox).awaitTermination()
     return live.watch_list(sandbox).read().drop("first_id")
 
 

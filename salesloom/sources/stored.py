@@ -56,7 +56,8 @@ class Version:
 class StoredTable:
     """A table in a folder, optionally partitioned by integer columns such as the fiscal period.
 
-    With a ``schema``, written rows are fitted to it by name. A ``view`` is pointed at the table after every change.
+    With a ``schema``, written rows are fitted to it by name. A row whose ``id`` is null gets one that the table has
+    never held. A ``view`` is pointed at the table after every change.
     """
 
     def __init__(
@@ -91,7 +92,7 @@ class StoredTable:
         schema = StructType.fromJson(version.schema) if version.schema else self._declared
         if schema is None:
             raise FileNotFoundError(f"no table is stored at {self.path}")
-        folders = version.folders if partitions is None else list(filter(self._among(partitions), version.folders))
+        folders = self._select(version.folders, partitions is None or self._among(partitions))
         if not folders:
             return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
@@ -103,58 +104,74 @@ class StoredTable:
             return [()]
         return [tuple(values) for values in rows.select(*self.partition_by).distinct().collect()]
 
-    def with_new_ids(self, rows: DataFrame) -> DataFrame:
-        """Give the rows that lack an ``id`` one that the table has never held."""
-        fresh = F.monotonically_increasing_id() + (self.version().last_id + 1)
-        return rows.withColumn("id", F.coalesce("id", fresh) if "id" in rows.columns else fresh)
-
     def append(self, rows: DataFrame, step: Step | None = None) -> None:
         """Add the rows."""
-        self._change(rows, step, retires=lambda folder: False)
+        self._change(self._gathered(rows), step, keeps=True)
 
     def replace(self, rows: DataFrame, step: Step | None = None) -> None:
         """Make the rows the whole table."""
-        self._change(rows, step, retires=lambda folder: True)
+        self._change(self._gathered(rows), step, keeps=False)
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[Partition], step: Step | None = None) -> None:
         """Drop the partitions and add the rows, in one change. A partition without new rows ends up empty."""
-        self._change(rows, step, retires=self._among(partitions))
+        self._change(self._gathered(rows), step, keeps=self._outside(partitions))
+
+    def rewrite_partitions(self, partitions: Sequence[Partition], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Pass some partitions through a function. Their rows already lie by partition, so they are not shuffled."""
+        if partitions:
+            self._change(change(self.read(partitions)), None, keeps=self._outside(partitions))
 
     def unused_folders(self) -> list[str]:
         """Folders left by earlier versions and stopped jobs, for a retention policy to expire."""
-        used = set(self.version().folders)
-        return [f"{self.path}/{name}" for name in self._leaf_folders("data/*") if name not in used]
+        used = {leaf for folder in self.version().folders for leaf in self._leaves(folder)}
+        return [f"{self.path}/{name}" for name in self._leaves("data/*") if name not in used]
 
-    def _change(self, rows: DataFrame, step: Step | None, retires: Callable[[str], bool]) -> None:
+    def _change(self, rows: DataFrame, step: Step | None, keeps: Callable[[str], bool] | bool) -> None:
         before = self.version()
         if before.includes(step):
             return
         if self._declared is not None:
             rows = rows.to(self._declared)
-        written, greatest_id = self._write(rows)
+        if has_ids := "id" in rows.columns:
+            # Ids are drawn by the writing task itself, so a retried task cannot clash with one that has finished.
+            rows = rows.withColumn("id", F.coalesce("id", F.monotonically_increasing_id() + (before.last_id + 1)))
+        write = f"data/write=w{uuid.uuid4().hex}"
+        written = save(rows, f"{self.path}/{write}", self.partition_by)
+        greatest_id = written.agg(F.max("id")).first()[0] if has_ids else None
         after = Version(
             number=before.number + 1,
-            schema=rows.schema.jsonValue(),
-            folders=[folder for folder in before.folders if not retires(folder)] + written,
+            schema=written.select(*rows.columns).schema.jsonValue(),
+            folders=[*self._select(before.folders, keeps), write],
             steps=before.steps | ({step.job: step.number} if step else {}),
-            last_id=max(before.last_id, greatest_id),
+            last_id=max(before.last_id, greatest_id or 0),
         )
         self._folder.publish_text(f"versions/{after.number:08d}.json", json.dumps(asdict(after)))
         if self._view:
             self.read().createOrReplaceTempView(self._view)
 
-    def _write(self, rows: DataFrame) -> tuple[list[str], int]:
-        """Write the rows to a new folder; return its partition folders and the greatest id written."""
-        folder = f"data/write=w{uuid.uuid4().hex}"
-        if self.partition_by:
-            # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
-        stored = save(rows, f"{self.path}/{folder}", self.partition_by)
-        greatest_id = stored.agg(F.max("id")).first()[0] if "id" in rows.columns else None
-        return self._leaf_folders(folder), greatest_id or 0
-
-    def _leaf_folders(self, parent: str) -> list[str]:
-        return self._folder.glob("/".join([parent, *(f"{column}=*" for column in self.partition_by)]))
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Gather a small partition's rows into one file, and split a large one over many tasks."""
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+
+    def _select(self, folders: list[str], wanted: Callable[[str], bool] | bool) -> list[str]:
+        """All, none or some partitions of the folders. A write stays one folder for as long as all of it is wanted."""
+        if isinstance(wanted, bool):
+            return folders if wanted else []
+        selected = []
+        for folder in folders:
+            leaves = self._leaves(folder)
+            selected += [folder] if leaves and all(map(wanted, leaves)) else filter(wanted, leaves)
+        return selected
+
+    def _leaves(self, folder: str) -> list[str]:
+        """The partition folders of a write, or a partition folder itself."""
+        if folder.count("/") > 1:
+            return [folder]
+        return self._folder.glob("/".join([folder, *(f"{column}=*" for column in self.partition_by)]))
+
+    def _outside(self, partitions: Iterable[Partition]) -> Callable[[str], bool]:
+        among = self._among(partitions)
+        return lambda folder: not among(folder)
 
     def _among(self, partitions: Iterable[Partition]) -> Callable[[str], bool]:
         """A test of whether a folder holds one of the partitions."""

@@ -5,12 +5,13 @@ from __future__ import annotations
 import io
 import posixpath
 import re
+import string
 import zipfile
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
-from functools import reduce
+from functools import cache, reduce
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -34,7 +35,7 @@ DECODE_ERRORS = (
 BUILT_IN_DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
-COLUMN_LETTERS = re.compile(r"[A-Z]{1,3}(?=[0-9])")
+CHUNK_BYTES = 65_536
 
 
 class MissingSheet(Exception):
@@ -57,20 +58,20 @@ class Sheet:
         from_1904 = any(options.get("date1904") in ("1", "true") for options in book.iterfind("{*}workbookPr"))
         self._day_zero = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
         strings, styles = by_type.get("sharedStrings"), by_type.get("styles")
-        self._strings = [_joined_text(item) for item in self._stream(strings, "si")] if strings else []
+        self._strings = [_joined_text(item) for item in self._stream(strings, "*")] if strings else []
         self._date_styles = _date_styles(self._parse(styles)) if styles else set()
 
     def rows(self) -> Iterator[tuple[int, list[Cell]]]:
         """Each stored row with its number. Gaps between cells are filled with empty ones."""
-        number = 0
-        for row in self._stream(self._part, "row"):
+        number, column_number = 0, cache(_column_number)
+        for row in self._stream(self._part, "*/{*}sheetData"):
             number = int(row.get("r", number + 1))
             namespace = row.tag.removesuffix("row")
             cells: list[Cell] = []
             for cell in row.findall(f"{namespace}c"):
-                if letters := COLUMN_LETTERS.match(cell.get("r", "")):
-                    position = reduce(lambda n, letter: n * 26 + ord(letter) - ord("A") + 1, letters[0], 0)
-                    cells += [EMPTY] * (position - 1 - len(cells))
+                gap = column_number(cell.get("r", "").rstrip(string.digits)) - 1 - len(cells)
+                if gap > 0:
+                    cells += [EMPTY] * gap
                 cells.append(self._read_cell(cell, namespace))
             yield number, cells
 
@@ -103,14 +104,26 @@ class Sheet:
     def _parse(self, part: str) -> Element:
         return ElementTree.fromstring(self._archive.read(part))
 
-    def _stream(self, part: str, tag: str) -> Iterator[Element]:
-        """A large part's elements of one kind, each released once it has been used."""
-        suffix = "}" + tag
+    def _stream(self, part: str, parent: str) -> Iterator[Element]:
+        """The children of one element of a large part, each released once it has been used."""
+        builder = ElementTree.TreeBuilder()
+        document = builder.start("document", {})
+        parser = ElementTree.XMLParser(target=builder)
         with self._archive.open(part) as source:
-            for _, element in ElementTree.iterparse(source):
-                if element.tag.endswith(suffix):
-                    yield element
-                    element.clear()
+            while chunk := source.read(CHUNK_BYTES):
+                parser.feed(chunk)
+                for children in document.findall(parent):
+                    # The last child may still be growing.
+                    yield from children[:-1]
+                    del children[:-1]
+        parser.close()
+        yield from document.findall(f"{parent}/*")
+
+
+def _column_number(letters: str) -> int:
+    if len(letters) > 3:
+        raise ValueError(f"no sheet has a column {letters}")
+    return reduce(lambda number, letter: number * 26 + string.ascii_uppercase.index(letter) + 1, letters, 0)
 
 
 def _part_name(target: str) -> str:
@@ -132,8 +145,8 @@ def _choose_sheet(book: Element, name: str | None) -> Element:
 def _joined_text(item: Element) -> str:
     """A string's formatted runs joined, without its phonetic hints."""
     namespace = item.tag[: item.tag.index("}") + 1]
-    text = "".join(run.findtext(f"{namespace}t", "") for run in (item, *item.findall(f"{namespace}r")))
-    return ESCAPED_CHARACTER.sub(lambda found: chr(int(found[1], 16)), text)
+    text = "".join([run.findtext(f"{namespace}t", "") for run in (item, *item.findall(f"{namespace}r"))])
+    return ESCAPED_CHARACTER.sub(lambda found: chr(int(found[1], 16)), text) if "_x" in text else text
 
 
 def _date_styles(styles: Element) -> set[str]:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from salesloom.jobs.edits import merge_edits, quarantine_edits
-from salesloom.operators.edits import last_edits, valid_edits
+from salesloom.jobs.parallel import together
+from salesloom.operators.edits import EDIT_ORDER, last_edits, newer_than, valid_edits
 from salesloom.schemas import TableSpec
-from salesloom.sources.stored import Step
+from salesloom.sources.scratch import materialize
 from salesloom.sources.warehouse import Warehouse
 from salesloom.streaming.inbox import start
 
@@ -18,18 +19,21 @@ def apply_arriving_edits(
 ) -> StreamingQuery:
     """Merge a stream of edits into a stored table.
 
-    Each key's deciding edit so far, deletes included, is kept in ``<table>_last_edits``. An older edit that arrives
-    later loses against it there, so it can neither overwrite newer values nor bring back a deleted key.
+    The key and time of every applied edit, deletes included, are appended to ``<table>_applied_edits``. An older edit
+    that arrives later loses against them, so it can neither overwrite newer values nor bring back a deleted key.
     """
     table = warehouse.table(spec)
-    deciding = warehouse.derived(f"{spec.name}_last_edits", spec.partition_by, valid_edits(edit_log, spec).schema)
+    logged = valid_edits(edit_log, spec).select(*spec.key, *EDIT_ORDER).schema
+    applied = warehouse.derived(f"{spec.name}_applied_edits", schema=logged)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        quarantine_edits(warehouse, spec, batch)
-        arrived = valid_edits(batch, spec)
-        if touched := table.partitions_of(arrived):
-            latest = last_edits(deciding.read(touched).unionByName(arrived), spec)
-            deciding.replace_partitions(latest, touched, Step("apply edits", batch_id))
-            merge_edits(table, spec, latest.join(arrived, "edit_id", "left_semi"), touched)
+    def merge(batch: DataFrame) -> None:
+        arrived = last_edits(valid_edits(batch, spec), spec)
+        deciding = materialize(newer_than(arrived, applied.read(), spec), "edits")
+        # The log comes last: a batch stopped before it applies the same edits again, and one stopped after it none.
+        merge_edits(table, spec, deciding)
+        applied.append(deciding)
 
-    return start(edit_log.writeStream.foreachBatch(merge), warehouse, f"{spec.name}_edits", every)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        together(warehouse.spark, lambda: quarantine_edits(warehouse, spec, batch), lambda: merge(batch))
+
+    return start(edit_log.writeStream.foreachBatch(handle), warehouse, f"{spec.name}_edits", every)

@@ -34,11 +34,13 @@ def replay(rows: DataFrame, batches: int = 3, in_order_of: str | None = None) ->
     """All rows of a stored table as a stream of several batches, to backfill a streaming job from history."""
     spark = rows.sparkSession
     inbox = Folder(spark, f"{scratch_folder(spark, 'replay')}/inbox")
-    files = batches * max(rows.rdd.getNumPartitions(), 1)
-    (rows.repartitionByRange(files, in_order_of) if in_order_of else rows.repartition(files)).write.parquet(inbox.path)
+    splits = max(rows.rdd.getNumPartitions(), 1)
+    rows_per_file = math.ceil(rows.count() / (splits * batches))
+    ordered = rows.orderBy(in_order_of) if in_order_of else rows
+    ordered.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox.path)
     names = inbox.glob("*.parquet")
     inbox.date_in_order(names)
-    return watch_inbox(spark, inbox.path, rows.schema, math.ceil(len(names) / batches))
+    return watch_inbox(spark, inbox.path, rows.schema, max(math.ceil(len(names) / batches), 1))
 
 
 def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str | None) -> StreamingQuery:

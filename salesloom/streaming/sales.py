@@ -25,6 +25,12 @@ from salesloom.streaming.inbox import start
 
 CREDITED_SALES = "credited_sales"
 
+# The sales columns that each job reads.
+CREDIT_INPUT = ("id", *PERIOD, "bill_date", "stockist_code", "hq_code", "hq_name", "raw_product_code", "quantity", "amount")
+UPLOADS_INPUT = (*PERIOD, "amount", "uploaded_at", "uploaded_by")
+ACHIEVEMENT_INPUT = (*PERIOD, "stockist_code", "amount", "uploaded_at")
+UNMAPPED_INPUT = ("id", "stockist_code", "hq_code", "amount", "uploaded_at")
+
 
 def credit_arriving_sales(
     sales: DataFrame, mapping: DataFrame, clubbing: DataFrame, warehouse: Warehouse, every: str | None = None
@@ -111,7 +117,7 @@ def track_achievement(
         progress = totals.join(planned, key, "left").withColumns(figures)
         table.replace_partitions(progress, touched, Step("track achievement", batch_id))
 
-    needed = sales.where(has_period()).select("stockist_code", *PERIOD, "amount", "uploaded_at")
+    needed = sales.where(has_period()).select(*ACHIEVEMENT_INPUT)
     return start(needed.writeStream.foreachBatch(add), warehouse, "team_progress", every)
 
 
@@ -156,5 +162,4 @@ def track_unmapped(sales: DataFrame, mapping: DataFrame, warehouse: Warehouse, e
         alerts.append(added.join(watched, "stockist_code", "left_anti").withColumn("batch_id", F.lit(batch_id)), step)
         table.replace(summarize(watched.unionByName(added), ["stockist_code"], **running), step)
 
-    needed = sales.select("id", "stockist_code", "hq_code", "amount", "uploaded_at")
-    return start(needed.writeStream.foreachBatch(add), warehouse, "unmapped_watch_list", every)
+    return start(sales.select(*UNMAPPED_INPUT).writeStream.foreachBatch(add), warehouse, "unmapped_watch_list", every)

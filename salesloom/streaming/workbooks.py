@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from salesloom.jobs.parallel import together
 from salesloom.jobs.reports import land_reports
 from salesloom.operators.keyed import project, summarize
 from salesloom.operators.reports import LINE_COLUMNS
@@ -52,8 +53,11 @@ def ingest_workbooks(files: DataFrame, warehouse: Warehouse, every: str | None =
 
         # A workbook counts as seen last of all, so a batch that was stopped halfway finds the same files again.
         step = Step("ingest workbooks", batch_id)
-        lines.append(landed.lines.withColumnRenamed("file_name", "content_hash"), step)
-        quarantine.append(rejected.withColumnRenamed("file_name", "content_hash"), step)
+        together(
+            warehouse.spark,
+            lambda: lines.append(landed.lines.withColumnRenamed("file_name", "content_hash"), step),
+            lambda: quarantine.append(rejected.withColumnRenamed("file_name", "content_hash"), step),
+        )
         seen.append(new, step)
 
     return start(files.select("file_name", "content").writeStream.foreachBatch(load), warehouse, "workbook_lines", every)

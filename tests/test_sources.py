@@ -36,10 +36,10 @@ def test_a_step_is_applied_once(stored):
     assert stored.read().where("id = 5").count() == 3
 
 
-def test_ids_are_not_reused_after_a_delete(stored):
+def test_ids_are_not_reused_after_a_delete(stored, as_if_large):
     stored.replace(stored.read().limit(0))
     assert stored.read().isEmpty()
-    stored.append(stored.with_new_ids(frame(month=[1] * 20).repartition(3)))
+    stored.append(frame(month=list(range(20))).selectExpr("bigint(NULL) AS id", "month"))
     ids = keyed(stored.read(), "id", "month")
     assert len(ids) == 20 and min(ids) > 9
 
