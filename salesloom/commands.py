@@ -63,7 +63,9 @@ def upload(warehouse: Warehouse, by: str, at: datetime, workbooks: str | None =
     sales.upload_reports(warehouse, _report_rows(warehouse, workbooks), by, at)
 
 
-def reload(warehouse: Warehouse, year: int, months: list[int], by: str, at: datetime, workbooks: str | None = None) -> None:
+def reload(
+    warehouse: Warehouse, year: int, months: list[int], by: str, at: datetime, workbooks: str | None = None
+) -> None:
     """Replace fiscal months of the sales by the lines of the reports."""
     sales.reload_periods(warehouse, _report_rows(warehouse, workbooks), [(year, month) for month in months], by, at)
 
@@ -96,7 +98,7 @@ def repair_mapping(warehouse: Warehouse, workbook: str | None = None) -> None:
 
 def repair_staffing(warehouse: Warehouse, workbook: str | None = None, registers: str | None = None) -> None:
     """Fill in people from the master for stockists that buy, by the sales registers, but have no rep."""
-    lines = reports.accepted_lines(reports.parse_reports(_report_rows(warehouse, registers), reports.UNDATED_REGISTER))
+    lines = reports.report_lines(_report_rows(warehouse, registers), reports.UNDATED_REGISTER)
     unserved = coverage.active_no_rep_stockists(lines, warehouse.read(MAPPING))
     mapping.apply_staffing(warehouse, master.suggest_staffing(unserved, _master(warehouse, workbook)))
 
@@ -129,6 +131,12 @@ def publish(warehouse: Warehouse, output: str, year: int, month: int) -> None:
     dashboard.publish_dashboard(warehouse, Warehouse(warehouse.spark, output), year, month)
 
 
+def unused_folders(warehouse: Warehouse, table: str) -> None:
+    """List the folders of a stored table that its current version no longer uses."""
+    for folder in warehouse.derived(table).unused_folders():
+        print(folder)
+
+
 def watch(warehouse: Warehouse, job: Watched, inbox: str, every: str | None = None) -> None:
     """Run a streaming job on a folder, at an interval such as '1 minute' or once over what has arrived."""
     spark, read = warehouse.spark, warehouse.read

@@ -39,7 +39,11 @@ def land_reports(rows: DataFrame, output: str, profile: ReportProfile = STANDARD
 
 
 def audit_reports(
-    rows: DataFrame, mapping: DataFrame, output: str, profile: ReportProfile = STANDARD, failures: DataFrame | None = None
+    rows: DataFrame,
+    mapping: DataFrame,
+    output: str,
+    profile: ReportProfile = STANDARD,
+    failures: DataFrame | None = None,
 ) -> DataFrame:
     """Audit sheet rows against the mapping and return the gap per period.
 

@@ -57,7 +57,9 @@ def remove_reuploads(warehouse: Warehouse) -> tuple[StoredTable, StoredTable]:
     repeats = uploads.reuploaded_rows(table.read()).withColumn("taken_from_version", F.lit(taken_from))
     removed.append(repeats, Step("remove re-uploads", taken_from))
     doomed = removed.read().where(F.col("taken_from_version") == taken_from)
-    table.rewrite_partitions(table.partitions_of(doomed), lambda rows: rows.join(doomed, "id", "left_anti"))
+    # Imported extracts bring their own ids, which need not be unique across uploads.
+    same_row = ["id", "uploaded_at"]
+    table.rewrite_partitions(table.partitions_of(doomed), lambda rows: rows.join(doomed, same_row, "left_anti"))
     return table, removed
 
 

@@ -17,6 +17,7 @@ from salesloom.sources.scratch import checkpoint
 
 # A printed rep code names one person, so it outweighs a territory, which several reps may share.
 CLUE_WEIGHTS = {"mr_emp_id": 4, "hq_code": 1}
+CLUE = ("kind", "clue")
 
 # Shares and votes are counted in whole millionths, so that their sums and ties do not depend on row order.
 WHOLE = 1_000_000
@@ -28,9 +29,14 @@ def infer_reps(sales: DataFrame, mapping: DataFrame, held_out_endings: Sequence[
     ``subset`` is ``open`` without a mapped rep. Of the others, codes with a held-out ending are ``test``; the model
     never sees their rep, so they measure its accuracy. The rest are ``train``.
     """
-    printed = summarize(sales, ["stockist_code", *CLUE_WEIGHTS], lines=F.count("*"), first_id=F.min("id"))
-    printed = checkpoint(printed.withColumn("stockist_code", strip_to_null("stockist_code")).dropna(subset="stockist_code"))
-    labels = project(mapping, "id", stockist_code=strip_to_null("stockist_code"), mapped_rep=strip_to_null("be_emp_id_1"))
+    printed = checkpoint(
+        summarize(sales, ["stockist_code", *CLUE_WEIGHTS], lines=F.count("*"), first_id=F.min("id"))
+        .withColumn("stockist_code", strip_to_null("stockist_code"))
+        .dropna(subset="stockist_code")
+    )
+    labels = project(
+        mapping, "id", stockist_code=strip_to_null("stockist_code"), mapped_rep=strip_to_null("be_emp_id_1")
+    )
     subset = (
         F.when(F.isnull("mapped_rep"), "open")
         .when(F.substring("stockist_code", -1, 1).isin(list(held_out_endings)), "test")
@@ -41,21 +47,34 @@ def infer_reps(sales: DataFrame, mapping: DataFrame, held_out_endings: Sequence[
         .join(last_per_key(labels, ["stockist_code"], "id"), "stockist_code", "left")
         .withColumn("subset", subset)
     )
+    clues = _clues(printed, stockists)
+    predictions = _vote(clues, _learn_rules(clues.where("subset = 'train'")))
+    known = stockists.select("stockist_code", "hq_code", "subset", "mapped_rep")
+    return known.join(predictions, "stockist_code", "left")
 
-    clue = ["kind", "clue"]
-    stacked = ", ".join(f"'{name}', {name}, {weight}" for name, weight in CLUE_WEIGHTS.items())
-    clues = (
-        printed.selectExpr("stockist_code", "lines", f"stack({len(CLUE_WEIGHTS)}, {stacked}) AS (kind, clue, weight)")
+
+def _clues(printed: DataFrame, stockists: DataFrame) -> DataFrame:
+    """Each stockist's clues, with the ``share`` of its lines that show them."""
+    kinds = ", ".join(f"'{name}', {name}, {weight}" for name, weight in CLUE_WEIGHTS.items())
+    return (
+        printed.selectExpr("stockist_code", "lines", f"stack({len(CLUE_WEIGHTS)}, {kinds}) AS (kind, clue, weight)")
         .where("clue != ''")
         .join(stockists, "stockist_code")
         .withColumn("share", F.ceil(F.col("lines") / F.col("all_lines") * WHOLE))
     )
-    evidence = summarize(clues.where("subset = 'train'"), [*clue, "mapped_rep"], votes=F.sum("share"))
-    # Half a stockist of doubt makes a clue seen once less reliable than one seen often.
-    rules = summarize(evidence, clue, rep=_most_voted("mapped_rep"), trust=F.max("votes") / (F.sum("votes") + WHOLE / 2))
-    ballots = summarize(lookup(clues, rules, clue), ["stockist_code", "rep"], votes=F.expr("sum(ceil(share * weight * trust))"))
-    predictions = summarize(ballots, ["stockist_code"], predicted_rep=_most_voted("rep"))
-    return stockists.select("stockist_code", "hq_code", "subset", "mapped_rep").join(predictions, "stockist_code", "left")
+
+
+def _learn_rules(labelled: DataFrame) -> DataFrame:
+    """The ``rep`` that each clue points to. Half a stockist of doubt lowers the ``trust`` in rarely seen clues."""
+    evidence = summarize(labelled, [*CLUE, "mapped_rep"], votes=F.sum("share"))
+    trust = F.max("votes") / (F.sum("votes") + WHOLE / 2)
+    return summarize(evidence, CLUE, rep=_most_voted("mapped_rep"), trust=trust)
+
+
+def _vote(clues: DataFrame, rules: DataFrame) -> DataFrame:
+    votes = F.expr("sum(ceil(share * weight * trust))")
+    ballots = summarize(lookup(clues, rules, CLUE), ["stockist_code", "rep"], votes=votes)
+    return summarize(ballots, ["stockist_code"], predicted_rep=_most_voted("rep"))
 
 
 def _most_voted(candidate: str) -> Column:

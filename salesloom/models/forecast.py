@@ -32,33 +32,7 @@ def forecast_hq_sales(sales: DataFrame, year: int, month: int, horizon: int = 3)
     """Forecast the months after a fiscal period from the history up to it, beside ``actual`` and ``last_year``."""
     start = year * 12 + month
     dated = sales.where(has_real_period() & F.isnotnull("hq_code")).withColumn("t", period_index() - start)
-    months = summarize(dated, ["hq_code", "t"], amount=total("amount"))
-
-    def window_mean(term: str) -> Column:
-        return F.expr(f"double(sum(if(t BETWEEN -{WINDOW} AND -1, {term}, 0))) / {WINDOW}")
-
-    def amounts(first: int) -> Column:
-        return F.array(*[total("amount", F.col("t") == first + ahead).cast(AMOUNT_SUM) for ahead in range(horizon)])
-
-    sums = summarize(
-        months,
-        ["hq_code"],
-        has_history=F.min("t") < 0,
-        level=window_mean("amount"),
-        power=window_mean("pow(amount, 2)"),
-        **{name: window_mean(f"amount * CAST({shape} AS decimal(7,6))") / norm for name, (shape, norm) in SHAPES.items()},
-        actual=amounts(0),
-        last_year=amounts(-12),
-    )
-    explained = " + ".join(f"{norm} * {name} * {name}" for name, (_, norm) in SHAPES.items())
-    residual = f"greatest(power - level * level - ({explained}), 0) * {WINDOW / (WINDOW - len(SHAPES) - 1)}"
-    fits = checkpoint(
-        sums.where("has_history").selectExpr(
-            *("hq_code", "actual", "last_year", "greatest(level, 0) AS weight"),
-            f"if(level > 0, {residual} / (level * level), 0) AS noise",
-            *[f"if(level > 0, {name} / level, 0) AS {name}" for name in SHAPES],
-        )
-    )
+    fits = checkpoint(_fit_territories(summarize(dated, ["hq_code", "t"], amount=total("amount")), horizon))
 
     pooled = _pooled_shapes(fits)
     step, cosine, sine = (
@@ -82,6 +56,38 @@ def forecast_hq_sales(sales: DataFrame, year: int, month: int, horizon: int = 3)
     )
 
 
+def _fit_territories(months: DataFrame, horizon: int) -> DataFrame:
+    """Each territory's mean (``weight``), and its shapes and residual variance (``noise``) relative to that mean."""
+
+    def window_mean(term: str) -> Column:
+        return F.expr(f"double(sum(if(t BETWEEN -{WINDOW} AND -1, {term}, 0))) / {WINDOW}")
+
+    def amounts(first: int) -> Column:
+        return F.array(*[total("amount", F.col("t") == first + ahead).cast(AMOUNT_SUM) for ahead in range(horizon)])
+
+    # The shapes are orthogonal over whole years, so each least-squares coefficient is one weighted mean.
+    coefficients = {
+        name: window_mean(f"amount * CAST({shape} AS decimal(7,6))") / norm for name, (shape, norm) in SHAPES.items()
+    }
+    sums = summarize(
+        months,
+        ["hq_code"],
+        has_history=F.min("t") < 0,
+        level=window_mean("amount"),
+        power=window_mean("pow(amount, 2)"),
+        actual=amounts(0),
+        last_year=amounts(-12),
+        **coefficients,
+    )
+    explained = " + ".join(f"{norm} * {name} * {name}" for name, (_, norm) in SHAPES.items())
+    residual = f"greatest(power - level * level - ({explained}), 0) * {WINDOW / (WINDOW - len(SHAPES) - 1)}"
+    return sums.where("has_history").selectExpr(
+        *("hq_code", "actual", "last_year", "greatest(level, 0) AS weight"),
+        f"if(level > 0, {residual} / (level * level), 0) AS noise",
+        *[f"if(level > 0, {name} / level, 0) AS {name}" for name in SHAPES],
+    )
+
+
 def _sampling_variance(shape: str) -> Column:
     return F.col("noise") / (WINDOW * SHAPES[shape][1])
 

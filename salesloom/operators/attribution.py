@@ -24,9 +24,12 @@ from salesloom.schemas import MANAGER_SLOTS, REP_SLOTS
 from salesloom.sources.scratch import materialize
 
 PARTS = math.lcm(*range(1, len(REP_SLOTS) + 1))
+SALE_CONTEXT = (*PERIOD, "bill_date", "stockist_code", "hq_code", "hq_name")
 ATTRIBUTED_COLUMNS = (
     "id AS sale_id",
-    *(*PERIOD, "bill_date", "stockist_code", "hq_code", "hq_name", "brand", "canonical_product_code"),
+    *SALE_CONTEXT,
+    "brand",
+    "canonical_product_code",
     "emp_id AS be_emp_id",
     "double(quantity) / greatest(owner_count, 1) AS quantity",
     "double(amount) / greatest(owner_count, 1) AS amount",

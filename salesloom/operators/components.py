@@ -16,7 +16,7 @@ from salesloom.sources.scratch import checkpoint
 def linked_groups(pairs: DataFrame, member: str, link: str) -> DataFrame:
     """Group the members that share a link, directly or through other members.
 
-    One row per member, with ``group_id`` (the group's least member) and the group's counts of ``members`` and ``links``.
+    One row per member, with ``group_id`` (its least member) and the group's counts of ``members`` and ``links``.
     """
     memberships = checkpoint(project(pairs, node=member, link=link).distinct())
     anchors = summarize(memberships, ["link"], lesser=F.min("node"))

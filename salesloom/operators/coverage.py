@@ -108,7 +108,8 @@ def report_gap(lines: DataFrame, mapping: DataFrame) -> DataFrame:
         "gap_amount": gap.cast(AMOUNT_SUM),
         "gap_pct": or_zero(percent(gap, amount)),
     }
-    return summarize(flagged, PERIOD, **figures).unionByName(summarize(flagged, [], **figures), allowMissingColumns=True)
+    periods, overall = summarize(flagged, PERIOD, **figures), summarize(flagged, [], **figures)
+    return periods.unionByName(overall, allowMissingColumns=True)
 
 
 def missing_timeline(lines: DataFrame, mapping: DataFrame) -> DataFrame:

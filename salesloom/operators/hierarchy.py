@@ -125,29 +125,10 @@ def build_hierarchy(sheet: DataFrame, mapping: DataFrame, top: str) -> DataFrame
 
     The earliest row of a source wins. ``candidates`` counts the different managers on offer, which shows conflicts.
     """
-
-    def person(column: str) -> Column:
-        cleaned = strip_to_null(column)
-        return F.when(ascii_upper(cleaned) != VACANT, cleaned)
-
-    def link(child: Column, parent: Column) -> Column:
-        return F.struct(child.alias("emp_id"), F.nullif(parent, child).alias("manager_emp_id"))
-
-    def offers(rows: DataFrame, links: Column, source: int, basis: str, position: str) -> DataFrame:
-        return rows.select(
-            F.inline(links), F.lit(source).alias("source"), F.lit(basis).alias("basis"), F.col(position).alias("position")
-        )
-
-    named = (*SHEET_SLOTS, "manager_emp_id")
-    planned = project(sheet.where(F.isnotnull("hq_code")), "row_no", **{name: person(name) for name in named})
-    sheet_links = F.array(*[link(F.col(name), F.col("manager_emp_id")) for name in named])
-    ladders = project(mapping, "id", ladder=F.array_compact(F.array(*map(person, MANAGER_SLOTS))))
-    ladder_links = F.transform("ladder", lambda child, index: link(child, F.get("ladder", index + 1)))
-
-    links = offers(planned, sheet_links, 1, "sheet", "row_no").union(offers(ladders, ladder_links, 2, "mapping", "id"))
+    links = _offered_links(sheet, mapping)
     the_top = sheet.sparkSession.range(0, 1, numPartitions=1).select(F.lit(top).alias("emp_id"))
     options = summarize(
-        links.where(F.isnotnull("emp_id")).unionByName(the_top, allowMissingColumns=True),
+        links.unionByName(the_top, allowMissingColumns=True),
         ["emp_id", "manager_emp_id"],
         offer=F.min(F.when(F.isnotnull("manager_emp_id"), F.struct("source", "position", "manager_emp_id", "basis"))),
     )
@@ -162,6 +143,30 @@ def build_hierarchy(sheet: DataFrame, mapping: DataFrame, top: str) -> DataFrame
     )
 
 
+def _offered_links(sheet: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Everyone named in either source, with the manager that the row gives them, if any, and the row's precedence."""
+
+    def person(column: str) -> Column:
+        cleaned = strip_to_null(column)
+        return F.when(ascii_upper(cleaned) != VACANT, cleaned)
+
+    def link(child: Column, parent: Column) -> Column:
+        return F.struct(child.alias("emp_id"), F.nullif(parent, child).alias("manager_emp_id"))
+
+    named = (*SHEET_SLOTS, "manager_emp_id")
+    from_sheet = (
+        project(sheet.where(F.isnotnull("hq_code")), "row_no", **{name: person(name) for name in named})
+        .withColumn("links", F.array(*[link(F.col(name), F.col("manager_emp_id")) for name in named]))
+        .selectExpr("inline(links)", "'sheet' AS basis", "1 AS source", "row_no AS position")
+    )
+    from_mapping = (
+        project(mapping, "id", ladder=F.array_compact(F.array(*map(person, MANAGER_SLOTS))))
+        .withColumn("links", F.transform("ladder", lambda child, index: link(child, F.get("ladder", index + 1))))
+        .selectExpr("inline(links)", "'mapping' AS basis", "2 AS source", "id AS position")
+    )
+    return from_sheet.union(from_mapping).where(F.isnotnull("emp_id"))
+
+
 def _walk_up(walks: DataFrame, extended: Mapping[str, str], unfinished: str) -> DataFrame:
     """Extend each walk by the walk ``ahead`` of it, the one starting at its ``next_id``, until none is unfinished."""
     # A finished walk gets a key of its own that matches nothing, so that finished walks do not pile up on null.

@@ -48,9 +48,8 @@ class Heading:
 
 def detect_headers(rows: DataFrame, among: range, marks: Sequence[Heading] = ()) -> DataFrame:
     """Each file's ``header_row`` and its ``headings``: the first of the candidate rows that has all the marks."""
-    candidates = project(
-        rows.where(F.col("row_no").between(among[0], among[-1])), "file_name", header_row="row_no", headings="cells.text"
-    )
+    near_the_top = rows.where(F.col("row_no").between(among[0], among[-1]))
+    candidates = project(near_the_top, "file_name", header_row="row_no", headings="cells.text")
     marked = reduce(and_, [mark.occurs_in("headings") for mark in marks], F.lit(True))
     return first_per_key(candidates.where(marked), ["file_name"], "header_row")
 

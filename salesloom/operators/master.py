@@ -40,7 +40,8 @@ def with_proposal(stockists: DataFrame, master: DataFrame) -> DataFrame:
     """
     rows = clean_master(master).select("master_row_no", "stockist_code", "hq_code", F.struct("*").alias("row"))
     own = project(_last_per_stockist(rows, "master_row_no"), "stockist_code", own="row")
-    local = project(first_per_key(rows.where(F.isnotnull("hq_code")), ["hq_code"], "master_row_no"), "hq_code", local="row")
+    first_of_hq = first_per_key(rows.where(F.isnotnull("hq_code")), ["hq_code"], "master_row_no")
+    local = project(first_of_hq, "hq_code", local="row")
     found = lookup(stockists.join(own, "stockist_code", "left"), local, ["hq_code"], "left")
     basis = F.when(F.isnotnull("own"), "stockist").when(F.isnotnull("local"), "hq").otherwise("unresolved")
     return project(found, *stockists.columns, basis=basis, proposal=F.coalesce("own", "local"))
@@ -86,12 +87,12 @@ def mapping_drift(mapping: DataFrame, master: DataFrame) -> DataFrame:
         project(current_master(master), "stockist_code", "master_row_no", kept=compared()), "stockist_code", "full"
     )
     status = F.when(F.isnull("kept"), "only_live").when(F.isnull("live"), "only_master").otherwise("changed")
-    differing = F.concat_ws(",", *[F.when(F.expr(f"NOT live.{name} <=> kept.{name}"), name) for name in COMPARED_FIELDS])
+    differing = [F.when(F.expr(f"NOT live.{name} <=> kept.{name}"), name) for name in COMPARED_FIELDS]
     return project(
         sides.where("NOT live <=> kept"),
         "stockist_code",
         status=status,
-        changed_fields=F.when(status == "changed", differing),
+        changed_fields=F.when(status == "changed", F.concat_ws(",", *differing)),
         mapping_id="mapping_id",
         master_row_no="master_row_no",
     )

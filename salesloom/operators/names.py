@@ -1,6 +1,6 @@
 """Stockists registered twice: names within two edits of each other in one territory.
 
-Names are never compared all with all. Two exact filters propose pairs, and the edit distance of the whole names decides:
+Names are never compared all with all. Two exact filters propose pairs, and the whole names' edit distance decides:
 
 * Cut a name into three pieces, and two edits leave one of them intact (Li et al., "Pass-Join", 2011). Names meet on
   their pieces.
@@ -24,7 +24,9 @@ NAMESAKES_PER_TASK = 1_000
 
 def similar_stockists(master: DataFrame) -> DataFrame:
     """Pairs of stockist codes in one territory whose current names are close, spacing, case and punctuation aside."""
-    rows = project(master, "row_no", "stockist_name", code=strip_to_null("stockist_code"), hq_code=strip_to_null("hq_code"))
+    rows = project(
+        master, "row_no", "stockist_name", code=strip_to_null("stockist_code"), hq_code=strip_to_null("hq_code")
+    )
     current = last_per_key(rows.where(F.isnotnull("code")), ["code"], "row_no")
     reduced = ascii_upper(F.regexp_replace("stockist_name", "[^A-Za-z0-9]", ""))
     named = project(current, "code", "hq_code", name=reduced).where("hq_code IS NOT NULL AND name != ''")

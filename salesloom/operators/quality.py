@@ -33,7 +33,8 @@ class Rule:
     def _report(self, rows: DataFrame, value: Column | None = None) -> DataFrame:
         if value is None:
             value = F.concat_ws(", ", *[F.col(name).cast("string") for name in self.columns])
-        return project(rows, rule=F.lit(self.name), table_name=F.lit(self.table), value=value, row=F.to_json(F.struct("*")))
+        whole_row = F.to_json(F.struct("*"))
+        return project(rows, rule=F.lit(self.name), table_name=F.lit(self.table), value=value, row=whole_row)
 
 
 @dataclass(frozen=True)

@@ -153,6 +153,11 @@ def accepted_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") == "accepted").select("file_name", "row_no", *LINE_COLUMNS)
 
 
+def report_lines(rows: DataFrame, profile: ReportProfile = STANDARD) -> DataFrame:
+    """The sales lines of raw reports, for callers who need nothing about the other rows."""
+    return accepted_lines(parse_reports(rows, profile))
+
+
 def rejected_rows(parsed: DataFrame) -> DataFrame:
     """The parsed rows that someone should look at, with their cells: failed lines, and files without a header."""
     return project(parsed.where(is_rejected()), "file_name", "row_no", reject_reason="status", cells="cells")

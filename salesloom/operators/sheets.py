@@ -85,7 +85,11 @@ def sheet_cells(rows: DataFrame, failures: DataFrame) -> DataFrame:
 
 
 def sheet_table(
-    rows: DataFrame, header_row: int, fields: Mapping[str, Heading], types: Mapping[str, DataType], required: Sequence[str]
+    rows: DataFrame,
+    header_row: int,
+    fields: Mapping[str, Heading],
+    types: Mapping[str, DataType],
+    required: Sequence[str],
 ) -> SheetTable:
     """Read the columns named in ``types`` from below a fixed header row. A file that lacks a required one is rejected.
 
@@ -94,10 +98,11 @@ def sheet_table(
     headers = detect_headers(rows, range(header_row, header_row + 1))
     # One map, not a column per field: the optimizer's work on a filter doubles with every computed column it tests.
     columns = F.map_from_arrays(F.lit(list(types)), F.array(*[fields[name].position_in("headings") for name in types]))
-    layouts = rows.select("file_name").distinct().join(project(headers, "file_name", columns=columns), "file_name", "left")
+    found = project(headers, "file_name", columns=columns)
+    layouts = rows.select("file_name").distinct().join(found, "file_name", "left")
     lacking = F.filter(F.lit(list(required)), lambda name: F.isnull(F.try_element_at("columns", name)))
     files = checkpoint(layouts.withColumn("lacking", F.array_join(lacking, ", ")))
-    rejected = project(files.where("lacking != ''"), "file_name", problem=F.concat(F.lit("missing_columns: "), "lacking"))
+    rejected = files.where("lacking != ''").selectExpr("file_name", "'missing_columns: ' || lacking AS problem")
 
     def value(name: str) -> Column:
         cell = f"try_element_at(cells, columns['{name}'])"

@@ -40,7 +40,7 @@ def hq_identity_groups(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def shared_territory_groups(mapping: DataFrame) -> DataFrame:
     """Group the reps who are tied together by shared stockists, so that their credit can be reviewed jointly."""
-    serving = mapping.select(strip_to_null("stockist_code").alias("stockist_code"), F.explode(_rep_ids()).alias("emp_id"))
+    serving = project(mapping, stockist_code=strip_to_null("stockist_code"), emp_id=F.explode(_rep_ids()))
     groups = linked_groups(serving.dropna(), "emp_id", "stockist_code")
     return groups.withColumnsRenamed({"members": "group_reps", "links": "group_stockists"})
 
@@ -58,15 +58,15 @@ def multi_rep_hqs(employees: DataFrame) -> DataFrame:
 
 def multi_rep_hq_mappings(employees: DataFrame, mapping: DataFrame) -> DataFrame:
     """The rep combinations that the mapping uses for each of those names; one unmapped row if it has none."""
-    triples = mapping.where(F.col("hq_name") != "").select("hq_name", F.lit(True).alias("mapped"), *REP_SLOTS).distinct()
+    named = mapping.where(F.col("hq_name") != "")
+    triples = named.select("hq_name", F.lit(True).alias("mapped"), *REP_SLOTS).distinct()
     return multi_rep_hqs(employees).join(triples, "hq_name", "left").fillna({"mapped": False})
 
 
 def chain_conflicts(mapping: DataFrame, chains: DataFrame) -> DataFrame:
     """Rep and manager pairs on a mapping row that the hierarchy does not bear out, each with its ``problem``."""
-    cleaned = project(
-        mapping, "stockist_code", mapping_id="id", reps=_rep_ids(), **{slot: strip_to_null(slot) for slot in MANAGER_SLOTS}
-    )
+    managers = {slot: strip_to_null(slot) for slot in MANAGER_SLOTS}
+    cleaned = project(mapping, "stockist_code", mapping_id="id", reps=_rep_ids(), **managers)
     named = cleaned.unpivot(["mapping_id", "stockist_code", "reps"], list(MANAGER_SLOTS), "slot", "manager_emp_id")
     pairs = (
         named.where(F.isnotnull("manager_emp_id"))

@@ -93,8 +93,9 @@ def plan_vs_actual(sales: DataFrame, clubbing: DataFrame, targets: DataFrame, ta
 
 def abc_classes(sales: DataFrame, a_share: int = 80, b_share: int = 95) -> DataFrame:
     """Class each year's net buyers by the percentage of sales that the larger ones before them hold."""
-    coded = sales.withColumn("stockist_code", strip("stockist_code")).where("stockist_code != '' AND period_year IS NOT NULL")
-    buyers = summarize(coded, ["period_year", "stockist_code"], amount=F.sum("amount")).where(F.col("amount") > 0)
+    coded = sales.withColumn("stockist_code", strip("stockist_code"))
+    stockists = summarize(coded, ["period_year", "stockist_code"], amount=F.sum("amount"))
+    buyers = stockists.where("period_year IS NOT NULL AND stockist_code != '' AND amount > 0")
     ranked = running_totals(
         buyers, ["period_year"], [F.desc("amount"), "stockist_code"], position=F.lit(1), so_far=F.col("amount")
     )

@@ -69,14 +69,13 @@ def no_rep_stockists(spark: SparkSession, data_dir: str) -> DataFrame:
 def no_rep_sales_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the sales registers report for those stockists, with subtotals."""
     rows, mapping = read_tables(spark, data_dir, REPORT_ROWS, MAPPING)
-    return coverage.no_rep_sales(reports.accepted_lines(reports.parse_reports(rows, reports.REGISTER)), mapping)
+    return coverage.no_rep_sales(reports.report_lines(rows, reports.REGISTER), mapping)
 
 
 def active_no_rep_stockists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Those of them whose reported sales net above 0."""
     rows, mapping = read_tables(spark, data_dir, REPORT_ROWS, MAPPING)
-    lines = reports.accepted_lines(reports.parse_reports(rows, reports.UNDATED_REGISTER))
-    return coverage.active_no_rep_stockists(lines, mapping)
+    return coverage.active_no_rep_stockists(reports.report_lines(rows, reports.UNDATED_REGISTER), mapping)
 
 
 def repair_no_rep_stockists(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Plain SQL statements of what the queries return, in DuckDB's dialect. The tests hold the queries to them.
 
-Each lies in ``sql/<name>.sql``. A line ``-- uses: a, b`` makes other definitions available as tables, and ``$WS`` stands
-for the white-space characters.
+Each lies in ``sql/<name>.sql``. A line ``-- uses: a, b`` makes other definitions available as tables, and
+``$WS`` stands for the white-space characters.
 """
 
 from __future__ import annotations

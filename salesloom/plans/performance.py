@@ -39,7 +39,9 @@ def yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.yoy_growth(sales, mapping, management_chains(employees))
 
 
-def publish_dashboard(spark: SparkSession, data_dir: str, year: int = FISCAL_YEAR, month: int = CURRENT_MONTH) -> DataFrame:
+def publish_dashboard(
+    spark: SparkSession, data_dir: str, year: int = FISCAL_YEAR, month: int = CURRENT_MONTH
+) -> DataFrame:
     """Run the dashboard refresh and return the published figures."""
     source = Warehouse(spark, data_dir)
     return dashboard.publish_dashboard(source, source.sandbox(), year, month).read()

@@ -59,10 +59,10 @@ def multi_month_report_gap_audit(spark: SparkSession, data_dir: str) -> DataFram
 def report_missing_stockists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work list of stockists to map before the reports are uploaded, largest first."""
     rows, mapping = read_tables(spark, data_dir, REPORT_ROWS, MAPPING)
-    return coverage.as_work_list(coverage.missing_in_reports(reports.accepted_lines(reports.parse_reports(rows)), mapping))
+    return coverage.as_work_list(coverage.missing_in_reports(reports.report_lines(rows), mapping))
 
 
 def missing_stockist_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months in which each of those stockists bought."""
     rows, mapping = read_tables(spark, data_dir, REPORT_ROWS, MAPPING)
-    return coverage.missing_timeline(reports.accepted_lines(reports.parse_reports(rows)), mapping)
+    return coverage.missing_timeline(reports.report_lines(rows), mapping)

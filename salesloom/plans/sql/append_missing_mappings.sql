@@ -11,10 +11,12 @@ judged AS (
     SELECT s.*,
            NOT EXISTS (
                FROM all_rows m
-               WHERE m.is_new = s.is_new AND coalesce(trim(m.stockist_code, $WS), '') = coalesce(trim(s.stockist_code, $WS), '')
+               WHERE m.is_new = s.is_new
+                 AND coalesce(trim(m.stockist_code, $WS), '') = coalesce(trim(s.stockist_code, $WS), '')
            ) AS is_gap,
            coalesce(
-               (SELECT sum(is_ownerless::INT) FROM all_rows m WHERE m.is_new = s.is_new AND m.stockist_code = s.stockist_code), 1
+               (SELECT sum(is_ownerless::INT) FROM all_rows m
+                   WHERE m.is_new = s.is_new AND m.stockist_code = s.stockist_code), 1
            )::BIGINT AS times_unowned
     FROM (SELECT *, unnest([false, true]) AS is_new FROM primary_sales) s
 )

@@ -5,7 +5,8 @@ WITH sheet_ids AS (
     WHERE hq_code IS NOT NULL AND upper(emp_id) NOT IN ('', 'VACANT')
 ),
 mapping_ids AS (
-    SELECT id, list_position(['asm_emp_id', 'rsm_emp_id', 'zm_emp_id', 'vp_emp_id'], slot) AS rung, trim(named, $WS) AS emp_id
+    SELECT id, list_position(['asm_emp_id', 'rsm_emp_id', 'zm_emp_id', 'vp_emp_id'], slot) AS rung,
+           trim(named, $WS) AS emp_id
     FROM stockist_mapping UNPIVOT (named FOR slot IN (asm_emp_id, rsm_emp_id, zm_emp_id, vp_emp_id))
     WHERE upper(emp_id) NOT IN ('', 'VACANT')
 ),

@@ -1,7 +1,8 @@
 -- Each period's rows inside and outside the fullest upload minute.
 WITH stamped AS (SELECT *, strftime(uploaded_at, '%Y-%m-%d %H:%M') AS minute FROM primary_sales),
 marked AS (
-    SELECT *, (SELECT minute FROM stamped WHERE minute IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS upload_group_id
+    SELECT *, (SELECT minute FROM stamped WHERE minute IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)
+           AS upload_group_id
     FROM stamped
 )
 SELECT period_year, period_month, upload_group_id, count(*) FILTER (minute = upload_group_id) AS deleted_rows,

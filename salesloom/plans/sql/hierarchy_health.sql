@@ -13,5 +13,6 @@ ends AS (
 )
 SELECT emp_id, status, if(status = 'cycle', list_min(path[list_position(path, next_id):]), path[-1]) AS end_emp_id,
        if(status = 'cycle', NULL, len(path) - 1)::INT AS links,
-       (SELECT count(*) FROM employees e WHERE e.manager_emp_id = ends.emp_id AND e.emp_id <> ends.emp_id) AS direct_reports
+       (SELECT count(*) FROM employees e WHERE e.manager_emp_id = ends.emp_id AND e.emp_id <> ends.emp_id)
+           AS direct_reports
 FROM ends

@@ -2,7 +2,8 @@
 -- uses: report_cells
 WITH headers AS (
     SELECT file_name, min(row_no) AS row_no FROM report_cells
-    WHERE row_no BETWEEN 1 AND 10 AND regexp_matches(lower(text), 'stockist|bill date|distributor code') GROUP BY file_name
+    WHERE row_no BETWEEN 1 AND 10 AND regexp_matches(lower(text), 'stockist|bill date|distributor code')
+    GROUP BY file_name
 ),
 layouts AS (
     SELECT file_name, row_no AS header_row, max(col) FILTER (stripped = 'Stockist Code') AS code_col,
@@ -11,10 +12,12 @@ layouts AS (
     FROM report_cells JOIN headers USING (file_name, row_no) GROUP BY ALL
 ),
 lines AS (
-    SELECT max(day) FILTER (col = date_col) - INTERVAL 3 MONTH AS fiscal_day, max(stripped) FILTER (col = code_col) AS code,
+    SELECT max(day) FILTER (col = date_col) - INTERVAL 3 MONTH AS fiscal_day,
+           max(stripped) FILTER (col = code_col) AS code,
            coalesce(arg_min(lenient, col) FILTER (list_contains(amount_cols, col) AND number IS DISTINCT FROM 0),
                     arg_max(number, col) FILTER (number > 0)) AS amount
-    FROM report_cells JOIN layouts USING (file_name) WHERE row_no > header_row AND NOT in_blank_row GROUP BY file_name, row_no
+    FROM report_cells JOIN layouts USING (file_name)
+    WHERE row_no > header_row AND NOT in_blank_row GROUP BY file_name, row_no
 ),
 judged AS (
     SELECT year(fiscal_day)::INT AS period_year, month(fiscal_day)::INT AS period_month, amount,

@@ -1,7 +1,8 @@
 -- The owner of most lines under each printed rep code.
 -- uses: credited_lines
 WITH support AS (
-    SELECT mr_emp_id, be_emp_id, count(DISTINCT id) AS lines FROM credited_lines WHERE be_emp_id IS NOT NULL GROUP BY ALL
+    SELECT mr_emp_id, be_emp_id, count(DISTINCT id) AS lines FROM credited_lines
+    WHERE be_emp_id IS NOT NULL GROUP BY ALL
 ),
 best AS (
     SELECT *, count(*) OVER (PARTITION BY mr_emp_id) AS candidates FROM support

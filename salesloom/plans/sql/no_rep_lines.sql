@@ -13,7 +13,8 @@ lines AS (
     SELECT max(day) FILTER (col = date_col) - INTERVAL 3 MONTH AS fiscal_day,
            coalesce(max(stripped) FILTER (col = code_col), '') AS stockist_code,
            max(if(coalesce(stripped, '') = '', 0, plain)) FILTER (col = 50) AS amount
-    FROM report_cells JOIN layouts USING (file_name) WHERE row_no > header_row AND NOT in_blank_row GROUP BY file_name, row_no
+    FROM report_cells JOIN layouts USING (file_name)
+    WHERE row_no > header_row AND NOT in_blank_row GROUP BY file_name, row_no
 )
 SELECT year(fiscal_day)::INT AS period_year, month(fiscal_day)::INT AS period_month, stockist_code, amount
 FROM lines SEMI JOIN no_rep_stockists USING (stockist_code) WHERE amount IS NOT NULL

@@ -6,7 +6,8 @@ WITH marked AS (
     FROM stockist_mapping
 ),
 codes AS (
-    SELECT code, max(id) FILTER (no_rep) AS id, count(*) FILTER (no_rep) AS no_rep_rows, count(*) FILTER (NOT no_rep) AS staffed_rows
+    SELECT code, max(id) FILTER (no_rep) AS id, count(*) FILTER (no_rep) AS no_rep_rows,
+           count(*) FILTER (NOT no_rep) AS staffed_rows
     FROM marked GROUP BY code
 )
 SELECT code AS stockist_code, id AS mapping_id, stockist_name, hq_code, no_rep_rows, staffed_rows

@@ -15,6 +15,7 @@ stockists AS (
            sum(amount_sixths) FILTER (is_new) AS later, bool_and(is_new) AS gained, bool_and(NOT is_new) AS lost
     FROM both_sides GROUP BY ALL
 )
-SELECT be_emp_id, period_year, coalesce(sum(earlier), 0) / 6 AS amount_before, coalesce(sum(later), 0) / 6 AS amount_after,
+SELECT be_emp_id, period_year, coalesce(sum(earlier), 0) / 6 AS amount_before,
+       coalesce(sum(later), 0) / 6 AS amount_after,
        count(stockist_code) FILTER (gained) AS stockists_gained, count(stockist_code) FILTER (lost) AS stockists_lost
 FROM stockists GROUP BY ALL

@@ -1,7 +1,8 @@
 -- What each row below a header holds, and its status.
 -- uses: report_cells, report_layouts
 WITH picked AS (
-    SELECT file_name, row_no, coalesce(bool_or(in_blank_row), true) AS is_blank, max(day) FILTER (col = date_col) AS bill_date,
+    SELECT file_name, row_no, coalesce(bool_or(in_blank_row), true) AS is_blank,
+           max(day) FILTER (col = date_col) AS bill_date,
            max(nullif(stripped, '')) FILTER (col = distributor_code_col) AS distributor_code,
            max(nullif(stripped, '')) FILTER (col = stockist_code_col) AS stockist_code,
            max(nullif(stripped, '')) FILTER (col = stockist_name_col) AS stockist_name,

@@ -1,6 +1,7 @@
 -- Each statement minus the sum of its items.
 WITH items AS (
-    SELECT scope_emp_id, period_year, period_month, count(*) AS lines, sum(opening_units) AS opening, sum(secondary_units) AS secondary
+    SELECT scope_emp_id, period_year, period_month, count(*) AS lines, sum(opening_units) AS opening,
+           sum(secondary_units) AS secondary
     FROM stock_statement_items GROUP BY ALL
 ),
 compared AS (

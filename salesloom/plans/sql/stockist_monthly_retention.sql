@@ -1,6 +1,7 @@
 -- Each month's buyers beside those of the month before.
 WITH buying AS (
-    SELECT DISTINCT trim(hq_code, $WS) AS hq, trim(stockist_code, $WS) AS code, date_trunc('month', bill_date)::DATE AS month_start
+    SELECT DISTINCT trim(hq_code, $WS) AS hq, trim(stockist_code, $WS) AS code,
+           date_trunc('month', bill_date)::DATE AS month_start
     FROM primary_sales WHERE amount > 0 AND bill_date IS NOT NULL AND hq <> '' AND code <> ''
 ),
 now AS (SELECT *, month_start = min(month_start) OVER (PARTITION BY hq, code) AS is_first FROM buying),

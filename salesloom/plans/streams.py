@@ -24,7 +24,8 @@ def stream_attribute_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_upload_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The list of uploads kept while the sales arrive in stamp order."""
     source = Warehouse(spark, data_dir)
-    sandbox, arriving = source.sandbox(), replay(source.read(SALES).select(*live.UPLOADS_INPUT), in_order_of="uploaded_at")
+    sandbox = source.sandbox()
+    arriving = replay(source.read(SALES).select(*live.UPLOADS_INPUT), in_order_of="uploaded_at")
     live.track_uploads(arriving, sandbox, lateness="1 hour").awaitTermination()
     return live.upload_list(sandbox).read()
 

@@ -27,19 +27,23 @@ def rebuild_targets(spark: SparkSession, data_dir: str, year: int = FISCAL_YEAR)
 def rebuild_targets_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counters of that run, as read back from their JSON file."""
     sheet, employees = read_tables(spark, data_dir, TARGET_SHEET, EMPLOYEES)
-    return jobs.write_counters(sheet, allocation.hqs_without_targets(employees, sheet), scratch_folder(spark, "targets"))
+    unplanned = allocation.hqs_without_targets(employees, sheet)
+    return jobs.write_counters(sheet, unplanned, scratch_folder(spark, "targets"))
 
 
 def unpivot_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide target sheet as one row per territory row and month, before it is divided among people."""
     months = allocation.unpivot_months(allocation.classify_slots(*read_tables(spark, data_dir, TARGET_SHEET)))
-    return months.select("row_no", "hq_code", "brand", "product_code", "month_num", "month_name", "val_target", "unit_target")
+    return months.select(
+        "row_no", "hq_code", "brand", "product_code", "month_num", "month_name", "val_target", "unit_target"
+    )
 
 
 def classify_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each target row is staffed: its reps, its vacancies and the number its targets are divided by."""
     rows = allocation.classify_slots(*read_tables(spark, data_dir, TARGET_SHEET))
-    return project(rows, "row_no", "hq_code", "declared", "listed", "vacant", "no_of_be", emp_ids=F.array_join("filled", ", "))
+    counts = ("declared", "listed", "vacant", "no_of_be")
+    return project(rows, "row_no", "hq_code", *counts, emp_ids=F.array_join("filled", ", "))
 
 
 def vacancy_targets(spark: SparkSession, data_dir: str, year: int = FISCAL_YEAR) -> DataFrame:
@@ -73,8 +77,9 @@ def ingest_target_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_targets(spark: SparkSession, data_dir: str, year: int = FISCAL_YEAR) -> DataFrame:
     """Each person's yearly target before and after the stored year is replaced by the sheet's."""
     source = Warehouse(spark, data_dir)
-    after = jobs.refresh_targets(source.sandbox(TARGETS), source.read_as_found(TARGET_SHEET), source.read(EMPLOYEES), year)
-    both = source.read(TARGETS).withColumn("is_new", F.lit(False)).union(after.read().withColumn("is_new", F.lit(True)))
+    sheet, employees, before = source.read_as_found(TARGET_SHEET), source.read(EMPLOYEES), source.read(TARGETS)
+    after = jobs.refresh_targets(source.sandbox(TARGETS), sheet, employees, year).read()
+    both = before.withColumn("is_new", F.lit(False)).union(after.withColumn("is_new", F.lit(True)))
     is_new = F.col("is_new")
     return summarize(
         both.withColumn("fiscal_year", target_fiscal_year()),

@@ -173,7 +173,8 @@ MASTER = TableSpec(
     _struct(row_no=LONG, **_texts(*MAPPING_FROM_MASTER.values(), "gst_no", "place_of_supply", "remarks")),
 )
 
-REPORT_ROWS = TableSpec("report_rows", _struct(file_name=TEXT, row_no=LONG, cells=ArrayType(_struct(kind=TEXT, text=TEXT))))
+CELL = _struct(kind=TEXT, text=TEXT)
+REPORT_ROWS = TableSpec("report_rows", _struct(file_name=TEXT, row_no=LONG, cells=ArrayType(CELL)))
 
 WORKBOOKS = TableSpec("workbooks", _struct(file_name=TEXT, folder=TEXT, content=BinaryType(), received_at=STAMP))
 

@@ -22,9 +22,12 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The names that match a pattern, sorted."""
-        levels = pattern.count("/") + 1
-        found = self._system.globStatus(self._at(pattern)) or []
-        return sorted("/".join(status.getPath().toString().split("/")[-levels:]) for status in found)
+        return [_name(status, pattern) for status in self._system.globStatus(self._at(pattern)) or []]
+
+    def last(self, pattern: str) -> str | None:
+        """The last name that matches a pattern."""
+        found = self._system.globStatus(self._at(pattern))
+        return _name(found[-1], pattern) if found else None
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._at(name))
@@ -59,3 +62,8 @@ class Folder:
 
     def _at(self, name: str):
         return self._path_type(f"{self.path}/{name}")
+
+
+def _name(status, pattern: str) -> str:
+    """The end of a listed path that corresponds to the pattern."""
+    return "/".join(status.getPath().toString().split("/")[-pattern.count("/") - 1 :])

@@ -15,8 +15,9 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
+from pathlib import PurePosixPath
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,19 +81,19 @@ class StoredTable:
 
     def version(self) -> Version:
         """The latest published version; number 0 for a table that was never written."""
-        names = self._folder.glob("versions/*.json")
-        return Version(**json.loads(self._folder.read_text(names[-1]))) if names else Version()
+        latest = self._folder.last("versions/*.json")
+        return Version(**json.loads(self._folder.read_text(latest))) if latest else Version()
 
     def exists(self) -> bool:
         return self.version().number > 0
 
-    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
+    def read(self, partitions: Sequence[Partition] | None = None) -> DataFrame:
         """The table, or some of its partitions, as it is now. Later changes do not alter the result."""
         version = self.version()
         schema = StructType.fromJson(version.schema) if version.schema else self._declared
         if schema is None:
             raise FileNotFoundError(f"no table is stored at {self.path}")
-        folders = self._select(version.folders, partitions is None or self._among(partitions))
+        folders = version.folders if partitions is None else self._divide(version, partitions)[0]
         if not folders:
             return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
@@ -106,27 +107,30 @@ class StoredTable:
 
     def append(self, rows: DataFrame, step: Step | None = None) -> None:
         """Add the rows."""
-        self._change(self._gathered(rows), step, keeps=True)
+        self._change(self._gathered(rows), step, retired=[])
 
     def replace(self, rows: DataFrame, step: Step | None = None) -> None:
         """Make the rows the whole table."""
-        self._change(self._gathered(rows), step, keeps=False)
+        self._change(self._gathered(rows), step, retired=None)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable[Partition], step: Step | None = None) -> None:
+    def replace_partitions(self, rows: DataFrame, partitions: Sequence[Partition], step: Step | None = None) -> None:
         """Drop the partitions and add the rows, in one change. A partition without new rows ends up empty."""
-        self._change(self._gathered(rows), step, keeps=self._outside(partitions))
+        self._change(self._gathered(rows), step, retired=partitions)
 
     def rewrite_partitions(self, partitions: Sequence[Partition], change: Callable[[DataFrame], DataFrame]) -> None:
         """Pass some partitions through a function. Their rows already lie by partition, so they are not shuffled."""
         if partitions:
-            self._change(change(self.read(partitions)), None, keeps=self._outside(partitions))
+            self._change(change(self.read(partitions)), None, retired=partitions)
 
     def unused_folders(self) -> list[str]:
-        """Folders left by earlier versions and stopped jobs, for a retention policy to expire."""
-        used = {leaf for folder in self.version().folders for leaf in self._leaves(folder)}
-        return [f"{self.path}/{name}" for name in self._leaves("data/*") if name not in used]
-
-    def _change(self, rows: DataFrame, step: Step | None, keeps: Callable[[str], bool] | bool) -> None:
+        """Folders left by earlier versions and stopped jobs, for a retention policy to expire while no job runs."""
+        used = set(self.version().folders)
+        above = {str(parent) for folder in used for parent in PurePosixPath(folder).parents[:-1]}
+        found = {name for parent in above for name in self._folder.glob(f"{parent}/*=*")}
+        return sorted(f"{self.path}/{name}" for name in found - used - above)
+
+    def _change(self, rows: DataFrame, step: Step | None, retired: Sequence[Partition] | None) -> None:
+        """Write the rows, then publish them in place of the retired partitions; None retires the whole table."""
         before = self.version()
         if before.includes(step):
             return
@@ -141,7 +145,7 @@ class StoredTable:
         after = Version(
             number=before.number + 1,
             schema=written.select(*rows.columns).schema.jsonValue(),
-            folders=[*self._select(before.folders, keeps), write],
+            folders=[write] if retired is None else [*self._divide(before, retired)[1], write],
             steps=before.steps | ({step.job: step.number} if step else {}),
             last_id=max(before.last_id, greatest_id or 0),
         )
@@ -153,33 +157,21 @@ class StoredTable:
         """Gather a small partition's rows into one file, and split a large one over many tasks."""
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
-    def _select(self, folders: list[str], wanted: Callable[[str], bool] | bool) -> list[str]:
-        """All, none or some partitions of the folders. A write stays one folder for as long as all of it is wanted."""
-        if isinstance(wanted, bool):
-            return folders if wanted else []
-        selected = []
-        for folder in folders:
-            leaves = self._leaves(folder)
-            selected += [folder] if leaves and all(map(wanted, leaves)) else filter(wanted, leaves)
-        return selected
-
-    def _leaves(self, folder: str) -> list[str]:
-        """The partition folders of a write, or a partition folder itself."""
-        if folder.count("/") > 1:
-            return [folder]
-        return self._folder.glob("/".join([folder, *(f"{column}=*" for column in self.partition_by)]))
-
-    def _outside(self, partitions: Iterable[Partition]) -> Callable[[str], bool]:
-        among = self._among(partitions)
-        return lambda folder: not among(folder)
-
-    def _among(self, partitions: Iterable[Partition]) -> Callable[[str], bool]:
-        """A test of whether a folder holds one of the partitions."""
-        wanted = {
-            tuple(
-                f"{column}={NULL_PARTITION if value is None else value}"
-                for column, value in zip(self.partition_by, partition, strict=True)
-            )
-            for partition in partitions
-        }
-        return lambda folder: tuple(folder.split("/")[2:]) in wanted
+    def _divide(self, version: Version, partitions: Sequence[Partition]) -> tuple[list[str], list[str]]:
+        """The table's folders inside and outside some partitions. A write is only listed in parts if it spans both."""
+        if not partitions:
+            return [], version.folders
+        endings = tuple(self._folder_ending(partition) for partition in partitions)
+        inside, outside = [], []
+        for folder in version.folders:
+            below = "".join(f"/{column}=*" for column in self.partition_by if f"/{column}=" not in folder)
+            leaves = self._folder.glob(folder + below) if below else [folder]
+            among = [leaf for leaf in leaves if leaf.endswith(endings)]
+            others = [leaf for leaf in leaves if not leaf.endswith(endings)]
+            inside += among if others else [folder]
+            outside += [folder] if others and not among else others
+        return inside, outside
+
+    def _folder_ending(self, partition: Partition) -> str:
+        values = [NULL_PARTITION if value is None else value for value in partition]
+        return "".join(f"/{column}={value}" for column, value in zip(self.partition_by, values, strict=True))

@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
 from salesloom.schemas import REPORT_ROWS
+from salesloom.session import parallelism
 from salesloom.sources import xlsx
 from salesloom.sources.scratch import materialize
 
@@ -35,7 +36,7 @@ class Sheets(NamedTuple):
 
 
 def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_name`` and ``content`` of every workbook under a folder."""
+    """The ``file_name`` and ``content`` of every workbook under a folder. Spark skips files of zero bytes."""
     files = spark.read.load(path, format="binaryFile", **WORKBOOK_FILES)
     return files.select(F.col("path").alias("file_name"), "content")
 
@@ -68,13 +69,9 @@ def read_sheets(files: DataFrame, sheet_name: str | None = None) -> Sheets:
         while chunk := list(islice(rows, ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk, schema)
 
-    decoded = materialize(_over_all_cores(files.select("file_name", "content")).mapInArrow(decode, DECODED), "sheets")
+    # Zipped sheets are quick to read but slow to decode, so even a few input splits are dealt over the whole cluster.
+    dealt = files.select("file_name", "content").repartition(parallelism(files.sparkSession), "file_name")
+    decoded = materialize(dealt.mapInArrow(decode, DECODED), "sheets")
     failures = decoded.where(F.isnotnull("problem")).select("file_name", "problem")
     rows = decoded.join(failures, "file_name", "left_anti").select("file_name", "sheet_name", "row_no", "cells")
     return Sheets(rows, failures)
-
-
-def _over_all_cores(files: DataFrame) -> DataFrame:
-    """Zipped sheets are small to read but slow to decode, so a few input splits are spread over the cluster."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(max(cores, files.rdd.getNumPartitions()), "file_name")

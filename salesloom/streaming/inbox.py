@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from salesloom.session import parallelism
 from salesloom.sources.files import Folder
 from salesloom.sources.scratch import scratch_folder
 from salesloom.sources.warehouse import Warehouse
@@ -34,8 +35,7 @@ def replay(rows: DataFrame, batches: int = 3, in_order_of: str | None = None) ->
     """All rows of a stored table as a stream of several batches, to backfill a streaming job from history."""
     spark = rows.sparkSession
     inbox = Folder(spark, f"{scratch_folder(spark, 'replay')}/inbox")
-    splits = max(rows.rdd.getNumPartitions(), 1)
-    rows_per_file = math.ceil(rows.count() / (splits * batches))
+    rows_per_file = math.ceil(rows.count() / (parallelism(spark) * batches))
     ordered = rows.orderBy(in_order_of) if in_order_of else rows
     ordered.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox.path)
     names = inbox.glob("*.parquet")

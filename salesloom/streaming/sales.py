@@ -1,6 +1,6 @@
 """Tables kept current from a stream of uploaded sales rows.
 
-Master data is taken as it stands when a query starts. After a mapping repair, only the batch operators re-credit history.
+Master data is taken as it stands when a query starts. Only the batch operators re-credit history after a repair.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from salesloom.functions.fiscal import PERIOD, has_period, since_year_one, upload_group_id
 from salesloom.functions.money import total
-from salesloom.operators.attribution import attribute_sales, credit
+from salesloom.operators.attribution import SALE_CONTEXT, attribute_sales, credit
 from salesloom.operators.coverage import unmapped
 from salesloom.operators.hierarchy import management_chains, roll_up
 from salesloom.operators.keyed import lookup, summarize
@@ -26,7 +26,7 @@ from salesloom.streaming.inbox import start
 CREDITED_SALES = "credited_sales"
 
 # The sales columns that each job reads.
-CREDIT_INPUT = ("id", *PERIOD, "bill_date", "stockist_code", "hq_code", "hq_name", "raw_product_code", "quantity", "amount")
+CREDIT_INPUT = ("id", *SALE_CONTEXT, "raw_product_code", "quantity", "amount")
 UPLOADS_INPUT = (*PERIOD, "amount", "uploaded_at", "uploaded_by")
 ACHIEVEMENT_INPUT = (*PERIOD, "stockist_code", "amount", "uploaded_at")
 UNMAPPED_INPUT = ("id", "stockist_code", "hq_code", "amount", "uploaded_at")
@@ -135,7 +135,9 @@ def unmapped_alerts(warehouse: Warehouse) -> StoredTable:
     return warehouse.derived("unmapped_alerts")
 
 
-def track_unmapped(sales: DataFrame, mapping: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def track_unmapped(
+    sales: DataFrame, mapping: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Keep a watch list of the stockists whose sales have no mapping row, and raise one alert for each."""
     table, alerts = watch_list(warehouse), unmapped_alerts(warehouse)
     per_batch = {

@@ -60,4 +60,5 @@ def ingest_workbooks(files: DataFrame, warehouse: Warehouse, every: str | None =
         )
         seen.append(new, step)
 
-    return start(files.select("file_name", "content").writeStream.foreachBatch(load), warehouse, "workbook_lines", every)
+    writer = files.select("file_name", "content").writeStream.foreachBatch(load)
+    return start(writer, warehouse, "workbook_lines", every)

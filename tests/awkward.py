@@ -27,7 +27,8 @@ STOCKISTS = ["S1", "S1", "S1", "S2", "S3", "S4", "S5", "S10", " S2", "S3\xa0", "
 RARE_STOCKISTS = ["U1", "U2", " U2", "U3", "U4", "U5", "N1", "N2", "N3", "Ü0"]
 HQS = ["H1", "H1", "H2", "H3", " H2", "h1", "", None]
 HQ_NAMES = ["Malda", "MALDA ", "malda (Vacant BE 1)", "Pune", "Pune", "H1", "Süd", "SÜD", "", None]
-NAMES = ["Asha Medical", "ASHA-MEDICALS", "Usha Medical", "A", "AB", "बी", 'say "hi", \\n', "two\nlines", " x ", "", None]
+NAMES = ["Asha Medical", "ASHA-MEDICALS", "Usha Medical", "A", "AB", "बी"]
+NAMES += ['say "hi", \\n', "two\nlines", " x ", "", None]
 PRODUCTS = ["P1", "P1", "P2", "P3", "P4", "P5", "P9", None]
 YEARS, MONTHS = [2024, 2025, 2026, 2026, 2026, None], [1, 1, 2, 9, 10, 12, 0, 13, None]
 NUMBERS = ["0", "1", "1", "-1", "3", "9", "0.01", "10", "-10", "100.10", "500", "1234567.89", None]
@@ -41,7 +42,8 @@ AMOUNT_CELLS = [5, 5, -5, 0, 12.34, 50500, "0", "1,200.50", " 7 ", ".5", "+3.",
 HEADERS = [
     ["Date", "BillNo", "STOCKIST CODE ", "Stockist Name", "HQ Name", "HQ Code", "Product Code", "Net Amt", "Quantity"],
     ["distributor_code", "stockist_code", "hq_code", "bill_date", "qty", "net_value"],
-    ["Distributor Code", "Order Date", " HQ ", "Stockist Code", "Tax Amount", "Bill Date", "Stockist Code", "Net Value"],
+    ["Distributor Code", "Order Date", " HQ ", "Stockist Code", "Tax Amount", "Bill Date"]
+    + ["Stockist Code", "Net Value"],
     ["Stockist Code", "HQ Code", "Qty", "Gross Value", "Lot", " Bill Date", *[None] * 43, "Net Value", "Lot"],
     ["Stockist", "Bill Date", "Lot"],
 ]
@@ -55,7 +57,8 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
 
 class _Maker(Random):
     def tables(self) -> dict[str, list[dict]]:
-        clubbing = [("P1", "Alpha", "P1"), ("P2", "Alpha", "P1"), ("P3", None, "P2"), ("P4", "Beta", None), ("P5", "", "P5")]
+        clubbing = [("P1", "Alpha", "P1"), ("P2", "Alpha", "P1")]
+        clubbing += [("P3", None, "P2"), ("P4", "Beta", None), ("P5", "", "P5")]
         return {
             "primary_sales": self.sales(),
             "stockist_mapping": self.assignments(26, STOCKISTS) + self.unstaffed(),
@@ -81,12 +84,14 @@ class _Maker(Random):
         lines = [
             self.row(period_year=YEARS, period_month=MONTHS, bill_date=DAYS, distributor_code=["007", " 007", "", None])
             | self.row(stockist_code=STOCKISTS * 2 + RARE_STOCKISTS, stockist_name=NAMES, hq_code=HQS, hq_name=HQ_NAMES)
-            | self.row(mr_emp_id=["R1", "R2", "r1", "", None], raw_product_code=PRODUCTS, quantity=NUMBERS, amount=NUMBERS)
+            | self.row(mr_emp_id=["R1", "R2", "r1", "", None], raw_product_code=PRODUCTS)
+            | self.row(quantity=NUMBERS, amount=NUMBERS)
             for _ in range(500)
         ]
         cancelled = {"period_year": 2025, "period_month": 5, "stockist_code": "S1", "quantity": "1"}
         lines += [cancelled | {"amount": amount} for amount in ("0.10", "0.20", "-0.30")]
-        lines += [cancelled | {"period_year": 2026, "amount": "5"}, cancelled | {"stockist_code": "U1", "mr_emp_id": "R9"}]
+        lines.append(cancelled | {"period_year": 2026, "amount": "5"})
+        lines.append(cancelled | {"stockist_code": "U1", "mr_emp_id": "R9"})
         lines += self.choices(lines[:60], k=200)
         return [line | self.row(uploaded_at=STAMPS, uploaded_by=["E9", "E10", "", None]) for line in lines]
 
@@ -119,7 +124,8 @@ class _Maker(Random):
         shares = ["0", "0.00002", "0.00002", "0.33333333", "-0.5", "2", None]
         return [
             self.row(emp_id=PEOPLE, hq_code=HQS, hq_name=HQ_NAMES, product_code=PRODUCTS, month_num=MONTHS)
-            | self.row(year=[*YEARS, 2027], val_target_total=NUMBERS, val_target_per_be=shares, unit_target_per_be=shares)
+            | self.row(year=[*YEARS, 2027], val_target_total=NUMBERS)
+            | self.row(val_target_per_be=shares, unit_target_per_be=shares)
             for _ in range(400)
         ]
 
@@ -128,14 +134,17 @@ class _Maker(Random):
         return [
             self.row(hq_code=HQS, hq=HQ_NAMES, brand=["Alpha", " Beta", None], product_code=PRODUCTS, **months)
             | self.row(**dict.fromkeys(schemas.SHEET_SLOTS, self.choice([PEOPLE, BLANKS, ["VACANT", "Vacant", "E9"]])))
-            | self.row(manager_emp_id=PEOPLE, state=["South ", None], no_of_bes=["0", "1", "2.9", "3", "7", "-1.5", None])
+            | self.row(manager_emp_id=PEOPLE, state=["South ", None])
+            | self.row(no_of_bes=["0", "1", "2.9", "3", "7", "-1.5", None])
             for _ in range(40)
         ]
 
     def sheet(self, header: list, header_row: int) -> list[list]:
         def choices(heading: str | None) -> list:
             kinds = {"date": DATE_CELLS, "stockist": STOCKISTS + RARE_STOCKISTS + [123], "product": PRODUCTS, "hq": HQS}
-            return next((v for word, v in kinds.items() if word in heading.lower()), AMOUNT_CELLS) if heading else [None]
+            if heading is None:
+                return [None]
+            return next((values for word, values in kinds.items() if word in heading.lower()), AMOUNT_CELLS)
 
         lines = [[self.choice(choices(heading)) for heading in header] for _ in range(30)]
         odd = [[], header, lines[0][:3], lines[1][:7], lines[2], [0, None, "", 0.0, None, *lines[3][5:]]]
@@ -143,7 +152,8 @@ class _Maker(Random):
 
     def report_rows(self) -> list[dict]:
         sheets = [self.sheet(header, header_row) for header in HEADERS for header_row in (1, 3, 4)]
-        sheets += [self.sheet(HEADERS[0], 10), self.sheet(HEADERS[0], 11), [["Stockist wise"], *self.sheet(HEADERS[3], 2)]]
+        sheets += [self.sheet(HEADERS[0], 10), self.sheet(HEADERS[0], 11)]
+        sheets.append([["Stockist wise"], *self.sheet(HEADERS[3], 2)])
         return [
             {"file_name": f"report{number}.xlsx", "row_no": row_no, "cells": [cell(value) for value in row]}
             for number, sheet in enumerate(sheets)
@@ -179,7 +189,8 @@ class _Maker(Random):
 
     def edits(self) -> list[dict]:
         edits = [
-            self.row(edit_id=[number], edited_at=STAMPS, edited_by=PEOPLE, action=["upsert"] * 4 + ["delete", "Upsert", None])
+            self.row(edit_id=[number], edited_at=STAMPS, edited_by=PEOPLE)
+            | self.row(action=["upsert"] * 4 + ["delete", "Upsert", None])
             | self.row(table_name=["employees", "stock_statements", *["stock_statement_items"] * 4, "other"])
             | self.row(employee=[self.employee()] * 9 + [None], stock=[self.stock_values([None])] * 9 + [None])
             for number in range(400)

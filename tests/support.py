@@ -25,11 +25,11 @@ SALES_HEADER = ["Bill Date", "Stockist Code", "Product Code", "Qty", "Net Value"
 def arrow_table(spec: TableSpec, rows: Iterable[Mapping]) -> pa.Table:
     """A declared table from partial rows. Absent values are null, except that ids and row numbers count up."""
     decimals = {column.name for column in spec.schema if isinstance(column.dataType, DecimalType)}
-    filled = [
-        {"id": number, "row_no": number, "edit_id": number}
-        | {name: Decimal(str(value)) if name in decimals and value is not None else value for name, value in row.items()}
-        for number, row in enumerate(rows, start=1)
-    ]
+
+    def typed(row: Mapping) -> dict:
+        return {**row, **{name: Decimal(str(row[name])) for name in decimals if row.get(name) is not None}}
+
+    filled = [{"id": n, "row_no": n, "edit_id": n} | typed(row) for n, row in enumerate(rows, start=1)]
     return pa.Table.from_pylist(filled, to_arrow_schema(spec.schema))
 
 
@@ -123,7 +123,9 @@ def workbook(sheets: Mapping[str, str], settings: str = "", strings: str = "") -
         '<cellXfs><xf/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>',
     )
     listed = "".join(f'<sheet name="{name}" r:id="sheet{n}"/>' for n, name in enumerate(sheets))
-    links = "".join(f'<Relationship Id="{n}" Type="{LINKS}/{kind}" Target="{n}.xml"/>' for n, (kind, _) in parts.items())
+    links = "".join(
+        f'<Relationship Id="{name}" Type="{LINKS}/{kind}" Target="{name}.xml"/>' for name, (kind, _) in parts.items()
+    )
     files = {
         "workbook.xml": f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}">{settings}<sheets>{listed}</sheets></workbook>',
         "_rels/workbook.xml.rels": f"<Relationships>{links}</Relationships>",

@@ -56,7 +56,10 @@ def test_only_a_reps_own_non_empty_attributes_replace_the_sheets(sheet):
         {"emp_id": "E2", "designation": "ASM", "hq_name": "Not a rep"},
     )
     targets = allocation.allocate_targets(sheet, employees, 2026).where("hq_code = 'as declared' AND month_num = 1")
-    assert keyed(targets, "emp_id", "hq_name", "state") == {"E1": ("Home", "Sheet state"), "E2": ("North", "Sheet state")}
+    assert keyed(targets, "emp_id", "hq_name", "state") == {
+        "E1": ("Home", "Sheet state"),
+        "E2": ("North", "Sheet state"),
+    }
 
 
 def test_a_missing_month_column_fails_the_rebuild(sheet, tmp_path):
@@ -65,7 +68,8 @@ def test_a_missing_month_column_fails_the_rebuild(sheet, tmp_path):
 
 
 def test_the_export_is_sorted_and_comes_with_its_summary(sheet, tmp_path, as_if_large):
-    reps = [{"emp_id": emp_id, "designation": "BE", "hq_code": hq} for emp_id, hq in (("E9", "B"), ("E10", "B"), ("X", "A"))]
+    homes = {"E9": "B", "E10": "B", "X": "A"}
+    reps = [{"emp_id": emp_id, "designation": "BE", "hq_code": hq} for emp_id, hq in homes.items()]
     jobs.rebuild_targets(sheet, table(EMPLOYEES, *reps), 2026, str(tmp_path))
 
     parts = sorted((tmp_path / "targets").glob("*.csv"))

@@ -69,7 +69,11 @@ def test_the_forecast_ignores_later_sales_and_stays_sane_on_odd_ones(spark, awkw
 
 
 def test_a_steady_territory_is_forecast_steady_across_the_year_end():
-    steady = [{"hq_code": "H", "period_year": y, "period_month": m, "amount": 10} for y in (2024, 2025, 2026) for m in range(1, 13)]
+    steady = [
+        {"hq_code": "H", "period_year": year, "period_month": month, "amount": 10}
+        for year in (2024, 2025, 2026)
+        for month in range(1, 13)
+    ]
     late_starter = {"hq_code": "no history", "period_year": 2026, "period_month": 12, "amount": 5}
     assert sorted(bag(forecast.forecast_hq_sales(table(SALES, *steady, late_starter), 2026, 11))) == [
         ("H", 2026, 12, 10, 10, 10),
@@ -120,7 +124,11 @@ def test_lapse_risk_beats_idle_days_and_the_base_rate_without_seeing_the_future(
 
 def test_who_is_scored_for_lapsing_when_there_is_almost_no_history():
     days = {"stays": [-1, 91], "lapses": [-183, 92], "long gone": [-184], "only later": [0], " ": [-1]}
-    lines = [{"stockist_code": c, "bill_date": CUTOFF + timedelta(n), "amount": 1} for c, offsets in days.items() for n in offsets]
+    lines = [
+        {"stockist_code": code, "bill_date": CUTOFF + timedelta(offset), "amount": 1}
+        for code, offsets in days.items()
+        for offset in offsets
+    ]
     refund = {"stockist_code": "lapses", "bill_date": CUTOFF, "amount": -1}
     result = lapse.lapse_risk(table(SALES, *lines, refund), CUTOFF).where("risk BETWEEN 0 AND 1")
     assert keyed(result, "stockist_code", "idle_days", "lapsed") == {"stays": (1, False), "lapses": (183, True)}
@@ -138,7 +146,7 @@ def test_segments_are_settled_and_tighter_than_grouping_by_top_brand(spark, larg
         return ((mixes - mixes.groupby(groups).transform("mean")) ** 2).to_numpy().sum()
 
     means = mixes.groupby(result.segment).mean()
-    nearest = pd.DataFrame({segment: ((mixes - mean) ** 2).sum(axis=1) for segment, mean in means.iterrows()}).idxmin(axis=1)
+    nearest = means.apply(lambda mean: ((mixes - mean) ** 2).sum(axis=1), axis=1).idxmin()
     assert list(means.index) == list(range(6)) and (nearest == result.segment).mean() >= 0.97
     assert scatter(result.segment) < scatter(bought[bought.sum().nlargest(6).index].idxmax(axis=1))
 

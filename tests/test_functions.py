@@ -20,7 +20,8 @@ def applied(function, cases: dict) -> dict:
         (text.strip_to_empty, {" a ": "a", None: ""}),
         (text.ascii_upper, {"süd b": "SüD B"}),
         (fiscal.fiscal_year, {date(2026, 3, 31): 2025, date(2026, 4, 1): 2026, date(2027, 1, 15): 2026}),
-        (fiscal.fiscal_month, {date(2026, 3, 31): 12, date(2026, 4, 1): 1, date(2026, 5, 31): 2, date(2027, 1, 15): 10}),
+        (fiscal.fiscal_month, {date(2026, 3, 31): 12, date(2026, 4, 1): 1}),
+        (fiscal.fiscal_month, {date(2026, 5, 31): 2, date(2027, 1, 15): 10}),
         (fiscal.month_label, {date(2027, 1, 1): "Jan-27"}),
     ],
 )

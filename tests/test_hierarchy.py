@@ -71,7 +71,8 @@ def test_the_sheet_outranks_the_mapping_and_the_rest_report_to_the_top():
         {"hq_code": "H", "emp_id_1": "rep", "emp_id_2": "asm", "manager_emp_id": "zm"},
     )
     mapping = table(MAPPING, {"asm_emp_id": "asm", "rsm_emp_id": "rsm", "vp_emp_id": "top"})
-    assert keyed(hierarchy.build_hierarchy(sheet, mapping, "top"), "emp_id", "manager_emp_id", "basis", "candidates") == {
+    lines = hierarchy.build_hierarchy(sheet, mapping, "top")
+    assert keyed(lines, "emp_id", "manager_emp_id", "basis", "candidates") == {
         "rep": ("asm", "sheet", 2),
         "asm": ("zm", "sheet", 2),
         "rsm": ("top", "mapping", 1),

@@ -72,7 +72,8 @@ def test_edits_keep_ids_names_and_first_stamps_and_apply_once(warehouse, stop_be
         values = key | {"product_code": product, "opening_units": Decimal(units)}
         return {"table_name": STOCK_ITEMS.name, "action": action, "edited_at": at, "stock": values}
 
-    stored = [key | {"product_code": code, "product_name": "Name", "uploaded_at": first} for code in ("edited", "deleted")]
+    entered = key | {"product_name": "Name", "uploaded_at": first}
+    stored = [entered | {"product_code": code} for code in ("edited", "deleted")]
     warehouse.stored(STOCK_ITEMS).replace(table(STOCK_ITEMS, *stored))
     log = table(
         EDIT_LOG,

@@ -44,7 +44,9 @@ def test_every_close_pair_is_found_once(stems):
         for (a, hq, first), (b, other_hq, second) in combinations(stockists, 2)
         if hq == other_hq and first and second and (distance := edit_distance(first, second)) <= 2
     ]
-    rows = [{"stockist_code": code, "hq_code": hq, "stockist_name": f"{name.lower()} é."} for code, hq, name in stockists]
+    rows = [
+        {"stockist_code": code, "hq_code": hq, "stockist_name": f"{name.lower()} é."} for code, hq, name in stockists
+    ]
     assert expected and bag(names.similar_stockists(table(MASTER, *rows))) == Counter(expected)
 
 
@@ -54,6 +56,11 @@ def test_salted_namesakes_still_all_pair_up(monkeypatch):
     assert bag(names.similar_stockists(table(MASTER, *rows)), "distance") == {(0,): 90, (1,): 100}
 
 
+def random_pairs(count: int) -> list[tuple[str, str]]:
+    random = Random(4)
+    return [(f"N{random.randrange(80)}", f"N{random.randrange(80)}") for _ in range(count)]
+
+
 def shuffled_chain(length: int) -> list[tuple[str, str]]:
     order = Random(1).sample(range(length), length)
     return [(f"N{member}", f"N{place + step}") for place, member in enumerate(order) for step in (0, 1)]
@@ -63,7 +70,7 @@ def shuffled_chain(length: int) -> list[tuple[str, str]]:
     "pairs",
     [
         pytest.param(shuffled_chain(150), id="a long chain"),
-        pytest.param([(f"N{Random(n).randrange(80)}", f"N{Random(-n - 999).randrange(80)}") for n in range(100)], id="random"),
+        pytest.param(random_pairs(100), id="random"),
         pytest.param([(f"N{n}", "hub") for n in range(50)] * 2 + [("alone", "own")], id="a hub"),
     ],
 )

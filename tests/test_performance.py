@@ -29,7 +29,8 @@ def test_january_targets_meet_the_sales_of_their_fiscal_year(mapping, chains):
     sales = table(SALES, sale(2026, 9, 30_000), sale(2026, 10, 150_000))
     targets = table(TARGETS, {"emp_id": "a", "year": 2027, "month_num": 10, "val_target_per_be": 2})
     result = performance.target_achievement(sales, mapping, targets, chains).where("emp_id = 'boss'")
-    assert keyed(result, "period_month", "period_year", "sales", "target", "achievement_pct", "ytd_achievement_pct") == {
+    figures = ("period_year", "sales", "target", "achievement_pct", "ytd_achievement_pct")
+    assert keyed(result, "period_month", *figures) == {
         9: (2026, 20_000, 0, None, None),
         10: (2026, 100_000, 200_000, 50, 60),
     }
@@ -60,7 +61,8 @@ def test_a_team_sells_what_its_leader_and_the_direct_reports_teams_sell(spark, a
 
 
 def test_an_entered_rate_beats_the_purchase_price_even_when_it_is_zero(mapping, chains):
-    line = {"scope_emp_id": "boss", "period_year": 2026, "stockist_code": "S", "product_code": "P", "secondary_units": 5}
+    line = {"scope_emp_id": "boss", "period_year": 2026, "stockist_code": "S", "product_code": "P"}
+    line["secondary_units"] = 5
     items = table(STOCK_ITEMS, *[line | {"period_month": m, "sale_rate": r} for m, r in ((1, None), (2, 0), (3, None))])
     sales = table(SALES, sale(2026, 1, 30, 3), sale(2026, 2, 30, 3), sale(2026, 3, 30, 1), sale(2026, 3, 0, -1))
     completed = stock.item_statements(items, sales, mapping, table(CLUBBING), chains)

@@ -39,7 +39,8 @@ def test_the_register_reads_the_fiftieth_cell_only():
 
 
 def test_a_title_can_pass_for_the_header_and_a_deep_header_is_missed():
-    rows = report(["Stockist wise sales"], SALES_HEADER, name="titled").union(report(*[[]] * 10, SALES_HEADER, name="deep"))
+    rows = report(["Stockist wise sales"], SALES_HEADER, name="titled")
+    rows = rows.union(report(*[[]] * 10, SALES_HEADER, name="deep"))
     layouts = reports.report_layouts(rows.union(report([], SALES_HEADER, name="plain")))
     assert keyed(layouts, "file_name", "header_row", "amount_col") == {
         "titled": (1, None),
@@ -67,7 +68,10 @@ def test_an_audit_lists_its_files_and_the_missing_stockists_largest_first(spark,
     gap = audit_reports(rows, table(MAPPING, {"stockist_code": " mapped"}), str(tmp_path))
     assert keyed(gap, "period_month", "total_amount", "gap_pct") == {1: (100, 30), None: (100, 30)}
     files = spark.read.parquet(str(tmp_path / "files"))
-    assert keyed(files, "file_name", "outcome", "accepted_rows") == {"report.xlsx": ("loaded", 4), "empty": ("no_header", 0)}
+    assert keyed(files, "file_name", "outcome", "accepted_rows") == {
+        "report.xlsx": ("loaded", 4),
+        "empty": ("no_header", 0),
+    }
     parts = sorted((tmp_path / "missing_stockists").glob("*.csv"))
     listed = [row["stockist_code"] for part in parts for row in csv.DictReader(part.read_text().splitlines())]
     assert listed == ["large", "small"]

@@ -1,4 +1,4 @@
-"""What keeps the jobs sound on large and skewed data, checked with small inputs that Spark is made to treat as large."""
+"""What keeps the jobs sound on large and skewed data, checked on small inputs that Spark treats as large."""
 
 import re
 from random import Random
@@ -35,7 +35,8 @@ def test_running_totals_over_many_ranges_equal_one_window(scores, as_if_large):
     order = [F.desc("score"), "id"]
     window = Window.partitionBy("group").orderBy(*order)
     expected = scores.select("*", F.row_number().over(window), F.sum("score").over(window))
-    assert bag(ranking.running_totals(scores, ["group"], order, position=F.lit(1), so_far=F.col("score"))) == bag(expected)
+    totals = ranking.running_totals(scores, ["group"], order, position=F.lit(1), so_far=F.col("score"))
+    assert bag(totals) == bag(expected)
 
 
 def test_ranks_over_many_ranges_equal_one_window(scores, as_if_large):
@@ -53,7 +54,8 @@ def test_medians_are_exact(as_if_large):
         "one bucket, even": [100 + random.random() / 1000 for _ in range(300)],
         None: [random.lognormvariate(0, 2) for _ in range(301)],
     }
-    rows = frame(group=[g for g, values in groups.items() for _ in values], value=[v for g in groups for v in groups[g]])
+    names, values = zip(*[(group, value) for group, members in groups.items() for value in members])
+    rows = frame(group=names, value=values)
     medians = keyed(ranking.exact_median(rows, ["group"], "value"), "group", "median")
     assert medians == {group: median(values) for group, values in groups.items()}
 
@@ -68,7 +70,8 @@ def hot_sales(as_if_large, configure):
         }
     )
     codes = ["hot" if n % 4 else f"S{n % 200}" for n in range(8_000)]
-    return table(SALES, *[{"stockist_code": code, "raw_product_code": f"P{n}", "amount": n} for n, code in enumerate(codes)])
+    lines = [{"stockist_code": code, "raw_product_code": f"P{n}", "amount": n} for n, code in enumerate(codes)]
+    return table(SALES, *lines)
 
 
 def test_attribution_splits_a_hot_stockist_when_the_mapping_is_too_large_to_broadcast(hot_sales):
@@ -83,7 +86,8 @@ def test_a_lookup_in_an_aggregate_splits_a_hot_key(hot_sales):
 
 
 def test_top_stockists_are_cut_before_the_shuffle(spark, awkward_dir):
-    assert re.search(r"WindowGroupLimit .*Partial", final_plan(QUERIES["top_stockists_per_manager"](spark, awkward_dir)))
+    plan = final_plan(QUERIES["top_stockists_per_manager"](spark, awkward_dir))
+    assert re.search(r"WindowGroupLimit .*Partial", plan)
 
 
 def test_team_totals_read_four_columns_and_stay_in_the_jvm(spark, awkward_dir, configure):

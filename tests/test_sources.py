@@ -27,7 +27,8 @@ def test_replacing_partitions_empties_them_and_leaves_the_others_files_alone(sto
     assert keyed(stored.read(), "id", "month") == {3: 1, 2: 2}
     assert stored.read([(2,)]).inputFiles() == untouched
     assert keyed(before, "id", "month") == {1: 1, 2: 2, 9: None}
-    assert sorted(Path(folder).name for folder in stored.unused_folders()) == ["month=1", "month=__HIVE_DEFAULT_PARTITION__"]
+    unused = sorted(Path(folder).name for folder in stored.unused_folders())
+    assert unused == ["month=1", "month=__HIVE_DEFAULT_PARTITION__"]
 
 
 def test_a_step_is_applied_once(stored):
@@ -55,14 +56,16 @@ def test_a_second_writer_of_the_same_version_fails(spark, tmp_path):
 def test_any_text_survives_a_csv_extract(warehouse, tmp_path):
     pieces = ["", " ", "\t", ",", '"', "\\", "\n", "\r", "#", "007", "बी"]
     texts = sorted({"".join(triple) for triple in product(pieces, repeat=3)} - {""})
-    line = {"period_year": 2026, "period_month": 1, "amount": "-0.05", "uploaded_at": stamp("2026-03-08 02:30:00.000001")}
+    line = {"period_year": 2026, "period_month": 1, "amount": "-0.05"}
+    line["uploaded_at"] = stamp("2026-03-08 02:30:00.000001")
     sales = table(SALES, *[line | {"stockist_name": text, "uploaded_by": text} for text in texts])
     write_csv(sales, str(tmp_path / "extract"), SALES.columns)
     assert bag(import_sales(warehouse, str(tmp_path / "extract")).read()) == bag(sales)
 
 
 def test_a_sales_import_matches_by_name_quarantines_bad_rows_and_runs_once(warehouse, tmp_path):
-    lines = ["amount,period_month,distributor_code,period_year,extra", ",1,007,2026,x", "5,,1,2026,x", "n/a,1,1,2026,x", "5,1"]
+    header = "amount,period_month,distributor_code,period_year,extra"
+    lines = [header, ",1,007,2026,x", "5,,1,2026,x", "n/a,1,1,2026,x", "5,1"]
     (tmp_path / "sales.csv").write_bytes("\r\n".join(lines).encode())
     for _ in range(2):
         sales = import_sales(warehouse, str(tmp_path / "sales.csv")).read()
@@ -72,9 +75,13 @@ def test_a_sales_import_matches_by_name_quarantines_bad_rows_and_runs_once(wareh
 
 
 def test_absent_master_columns_take_their_defaults(warehouse, tmp_path):
-    (tmp_path / "employees.csv").write_bytes("\N{BYTE ORDER MARK}emp_id,active,name\r\nE1,,x\r\nE2,false,y\r\n".encode())
+    text = "\N{BYTE ORDER MARK}emp_id,active,name\r\nE1,,x\r\nE2,false,y\r\n"
+    (tmp_path / "employees.csv").write_bytes(text.encode())
     employees = import_master(warehouse, EMPLOYEES, str(tmp_path / "employees.csv")).read()
-    assert keyed(employees, "emp_id", "name", "is_admin", "active") == {"E1": ("x", False, None), "E2": ("y", False, False)}
+    assert keyed(employees, "emp_id", "name", "is_admin", "active") == {
+        "E1": ("x", False, None),
+        "E2": ("y", False, False),
+    }
 
 
 @pytest.fixture(scope="module")

@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import date
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -107,13 +108,15 @@ def test_a_late_edit_neither_overwrites_nor_resurrects(spark, inbox, warehouse,
         sent = {"edit_id": edit_id, "edited_at": stamp(f"2027-01-0{day}"), "table_name": STOCK_ITEMS.name}
         return sent | {"action": action, "stock": values}
 
-    warehouse.stored(STOCK_ITEMS).replace(table(STOCK_ITEMS, key | {"product_code": "gone"}, key | {"product_code": "idle"}))
+    stored = [key | {"product_code": product} for product in ("gone", "idle")]
+    warehouse.stored(STOCK_ITEMS).replace(table(STOCK_ITEMS, *stored))
+    invalid = edit(4, "draft", "idle", 1)
     deliveries = (
-        [edit(1, "delete", "gone", 5), edit(2, "upsert", "kept", 5), edit(3, "delete", "back", 1), edit(4, "draft", "x", 1)],
-        [edit(5, "upsert", "gone", 2), edit(6, "upsert", "kept", 2), edit(7, "upsert", "back", 2), edit(4, "draft", "x", 1)],
+        [edit(1, "delete", "gone", 5), edit(2, "upsert", "kept", 5), edit(3, "delete", "back", 1), invalid],
+        [edit(5, "upsert", "gone", 2), edit(6, "upsert", "kept", 2), edit(7, "upsert", "back", 2), invalid],
     )
-    edits = watch_inbox(spark, str(inbox), EDIT_LOG.schema)
-    run_with_restarts(lambda: apply_arriving_edits(edits, STOCK_ITEMS, warehouse), STOCK_ITEMS.name, EDIT_LOG, deliveries)
+    start = partial(apply_arriving_edits, watch_inbox(spark, str(inbox), EDIT_LOG.schema), STOCK_ITEMS, warehouse)
+    run_with_restarts(start, STOCK_ITEMS.name, EDIT_LOG, deliveries)
     assert keyed(warehouse.read(STOCK_ITEMS), "product_code", "opening_units") == {"idle": None, "kept": 2, "back": 7}
     assert bag(warehouse.derived("stock_statement_items_rejected_edits").read(), "edit_id") == Counter([(4,)])
 
@@ -134,7 +137,8 @@ def test_a_workbook_is_loaded_once_under_whatever_name(spark, inbox, warehouse,
     with pytest.raises(StreamingQueryException):
         deliver(april_again=sold(1), may=sold(2), notes=workbook({"Notes": sheet_xml(["Hello"])}))
     deliver()
-    assert bag(workbooks.workbook_lines(warehouse).read(), "row_no", "amount") == Counter([(2, 1), (3, 1), (2, 2), (3, 2)])
+    lines = workbooks.workbook_lines(warehouse).read()
+    assert bag(lines, "row_no", "amount") == Counter([(2, 1), (3, 1), (2, 2), (3, 2)])
     reasons = bag(workbooks.workbook_quarantine(warehouse).read(), "reject_reason")
     assert reasons == {("bad_date",): 2, ("unreadable",): 1, ("no_header",): 1}
 
