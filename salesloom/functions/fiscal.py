@@ -34,16 +34,16 @@ def month_label(day: ColumnOrName) -> Column:
     return F.date_format(day, "MMM-yy")
 
 
-def calendar_year(year: int, month: int) -> int:
-    """The calendar year of a fiscal year's month."""
-    return year + 1 if month >= FISCAL_JANUARY else year
-
-
 def target_fiscal_year() -> Column:
     """The fiscal year of a stored target row; null if its year or month is."""
     return F.col("year") - (F.col("month_num") >= FISCAL_JANUARY).cast("int")
 
 
+def target_period() -> dict[str, Column]:
+    """The period columns that line a stored target row up with the sales."""
+    return {"period_year": target_fiscal_year(), "period_month": F.col("month_num")}
+
+
 def has_period() -> Column:
     """Whether a row names both a year and a month."""
     return F.isnotnull("period_year") & F.isnotnull("period_month")

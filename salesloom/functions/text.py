@@ -64,3 +64,8 @@ def exactly(word: str, ignore_case: bool = False) -> str:
     """Pattern for text that equals the word once stripped."""
     body = containing(word) if ignore_case else re.escape(word)
     return rf"\A\p{{IsWhite_Space}}*{body}\p{{IsWhite_Space}}*\z"
+
+
+def literally(word: str) -> str:
+    """Pattern for text that equals the word as it stands."""
+    return rf"\A{re.escape(word)}\z"

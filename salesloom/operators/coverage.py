@@ -181,7 +181,7 @@ def active_no_rep_stockists(lines: DataFrame, mapping: DataFrame) -> DataFrame:
     coded = lines.withColumn("stockist_code", strip_to_empty("stockist_code"))
     buying = summarize(coded, ["stockist_code"], net_amount=F.sum("amount")).where(F.col("net_amount") > 0)
     stockists = no_rep_stockists(mapping).join(buying, "stockist_code")
-    return stockists.select("stockist_code", "stockist_name", "hq_code", "net_amount")
+    return stockists.select("stockist_code", "stockist_name", "hq_code", F.col("net_amount").cast(AMOUNT_SUM))
 
 
 def _monthly_stockists(sales: DataFrame, mapping: DataFrame) -> DataFrame:

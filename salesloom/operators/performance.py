@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesloom.functions.fiscal import PERIOD, has_period, in_periods, target_fiscal_year
+from salesloom.functions.fiscal import PERIOD, has_period, in_periods, target_period
 from salesloom.functions.money import LAKH, SHARE_SUM, in_currency, percent, rounded_percent, total
 from salesloom.operators.attribution import (
     PARTS,
@@ -49,9 +49,8 @@ def team_sales(sales: DataFrame, mapping: DataFrame, chains: DataFrame, by: Sequ
 
 def personal_targets(targets: DataFrame) -> DataFrame:
     """Each holder's ``val_target`` and ``unit_target`` per fiscal period, which lines them up with the sales."""
-    dated = targets.withColumns({"period_year": target_fiscal_year(), "period_month": F.col("month_num")})
     return summarize(
-        dated.where(has_period()),
+        targets.withColumns(target_period()).where(has_period()),
         ["emp_id", *PERIOD],
         val_target=total("val_target_per_be"),
         unit_target=total("unit_target_per_be"),

@@ -7,6 +7,7 @@ range is summed on its own, and only the ranges' totals are accumulated in order
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,12 +46,16 @@ def with_position(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Colum
 
 def with_rank(rows: DataFrame, score: str, **groupings: Sequence[str]) -> DataFrame:
     """Add one rank by descending score per named grouping. Ties share a rank, and are counted before the sort."""
-    ranked = rows
-    for name, keys in groupings.items():
-        scores = summarize(rows, [*keys, score], ties=F.count("*"))
-        counted = running_totals(scores, keys, [F.desc(score)], at_or_above=F.col("ties"))
-        ranked = lookup(ranked, counted.selectExpr(*keys, score, f"at_or_above - ties + 1 AS {name}"), [*keys, score])
-    return ranked
+    keys = list(dict.fromkeys(key for grouping in groupings.values() for key in grouping))
+    scores = reduce(
+        partial(DataFrame.unionByName, allowMissingColumns=True),
+        [summarize(rows, [*by, score], ranking=F.lit(name), ties=F.count("*")) for name, by in groupings.items()],
+    )
+    counted = running_totals(scores, ["ranking", *keys], [F.desc(score)], at_or_above=F.col("ties"))
+    for name, by in groupings.items():
+        ranks = counted.where(F.col("ranking") == name).selectExpr(*by, score, f"at_or_above - ties + 1 AS {name}")
+        rows = lookup(rows, ranks, [*by, score])
+    return rows
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -20,6 +20,9 @@ TEXT_FIELDS = ("distributor_code", "stockist_code", "stockist_name", "hq_code",
 LINE_COLUMNS = ("bill_date", *PERIOD, *TEXT_FIELDS, "quantity", "amount")
 LINE_STATUSES = ("accepted", "blank", "bad_date", "no_amount")
 
+# Lines bound for the sales table are rounded one by one; audits round only their totals.
+UNROUNDED = "decimal(28,10)"
+
 
 @dataclass(frozen=True)
 class ReportProfile:
@@ -38,6 +41,7 @@ class ReportProfile:
     skip_zeros: bool = False
     empty_is_zero: bool = False
     needs_date: bool = True
+    amount_type: str = UNROUNDED
 
 
 # The headings, as the depots' billing systems word them.
@@ -66,6 +70,7 @@ STANDARD = ReportProfile(
     amount=(Heading(containing("net amt", "amount", "value")),),
     fallback=cells.NON_ZERO,
     allow_commas=True,
+    amount_type=AMOUNT,
 )
 
 # One report per month: amount columns are tried from left to right.
@@ -121,7 +126,8 @@ def parse_reports(rows: DataFrame, profile: ReportProfile = STANDARD) -> DataFra
     # With the layouts' size known, Spark broadcasts them if they are few, and the wide rows need no shuffle.
     located = rows.join(materialize(_layouts(rows, profile), "layouts"), "file_name", "left")
     stated = located.withColumns({"bill_date": cells.parse_date(field("date")), "stated": _stated_amount(profile)})
-    guess = cells.last_number("cells", profile.fallback).try_cast(AMOUNT) if profile.fallback else F.lit(None)
+    guess = cells.last_number("cells", profile.fallback) if profile.fallback else F.lit(None)
+    amount = F.coalesce("stated", guess.try_cast(profile.amount_type))
     status = (
         F.when(F.isnull("header_row"), "no_header")
         .when(F.expr("row_no <= header_row"), "heading")
@@ -141,7 +147,7 @@ def parse_reports(rows: DataFrame, profile: ReportProfile = STANDARD) -> DataFra
     }
     accepted = F.col("status") == "accepted"
     return project(
-        stated.withColumn("amount", F.coalesce("stated", guess)).withColumn("status", status),
+        stated.withColumn("amount", amount).withColumn("status", status),
         *("file_name", "row_no", "status"),
         **{name: F.when(accepted, value) for name, value in line.items()},
         cells=F.when(~accepted, F.col("cells")),
@@ -203,6 +209,6 @@ def _stated_amount(profile: ReportProfile) -> Column:
             text = F.when(~cells.is_number(cell.withField("text", strip_to_null(text)), cells.ZERO), text)
         if profile.empty_is_zero:
             text = F.when(position <= F.size("cells"), F.coalesce(strip_to_null(text), F.lit("0")))
-        return cells.parse_decimal(text, AMOUNT, profile.allow_commas)
+        return cells.parse_decimal(text, profile.amount_type, profile.allow_commas)
 
     return F.get(F.array_compact(F.transform("amount_cols", amount_at)), 0)

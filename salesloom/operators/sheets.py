@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StringType
 
 from salesloom.functions.fiscal import MONTH_NAMES
-from salesloom.functions.text import containing_all, exactly, strip_to_null
+from salesloom.functions.text import containing_all, exactly, literally, strip_to_null
 from salesloom.operators.allocation import MEASURE_COLUMNS, unpivot_months
 from salesloom.operators.keyed import project
 from salesloom.operators.layouts import Heading, detect_headers
@@ -93,7 +93,7 @@ def sheet_table(
 ) -> SheetTable:
     """Read the columns named in ``types`` from below a fixed header row. A file that lacks a required one is rejected.
 
-    Text is stripped, and a numeric column takes number cells only; anything else is null.
+    Text stays as it was typed. A numeric column takes number cells only; anything else in it is null.
     """
     headers = detect_headers(rows, range(header_row, header_row + 1))
     # One map, not a column per field: the optimizer's work on a filter doubles with every computed column it tests.
@@ -107,7 +107,7 @@ def sheet_table(
     def value(name: str) -> Column:
         cell = f"try_element_at(cells, columns['{name}'])"
         if types[name] == StringType():
-            return strip_to_null(F.expr(f"{cell}.text"))
+            return F.expr(f"{cell}.text")
         return F.expr(f"try_cast(if({cell}.kind = 'number', {cell}.text, NULL) AS {types[name].simpleString()})")
 
     body = rows.where(F.col("row_no") > header_row).join(files.where("lacking = ''"), "file_name")
@@ -126,7 +126,8 @@ def read_target_drafts(rows: DataFrame) -> SheetTable:
     keys = ("hq_code", "brand", "product_code")
     types = {**dict.fromkeys(keys, StringType()), **dict.fromkeys(MEASURE_COLUMNS, DoubleType())}
     wide, rejected = sheet_table(rows, TARGET_HEADER_ROW, _target_fields(), types, list(types))
-    months = unpivot_months(wide.where(F.isnotnull("hq_code")))
+    cleaned = wide.withColumns({name: strip_to_null(name) for name in keys})
+    months = unpivot_months(cleaned.where(F.isnotnull("hq_code")))
     return SheetTable(
         months.select("file_name", "row_no", "month_num", "month_name", *keys, "val_target", "unit_target"), rejected
     )
@@ -139,7 +140,7 @@ def read_master_sheet(rows: DataFrame) -> SheetTable:
 
 
 def _target_fields() -> dict[str, Heading]:
-    fields = {name: Heading(exactly(heading)) for name, heading in TARGET_HEADINGS.items()}
+    fields = {name: Heading(literally(heading)) for name, heading in TARGET_HEADINGS.items()}
     for month, (value, units) in zip(MONTH_NAMES, MONTH_COLUMNS, strict=True):
         fields[value] = Heading(containing_all(month, "VAL", "TGT"))
         fields[units] = Heading(containing_all(month, "UNIT", "TGT"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesloom.functions.fiscal import MONTH_NAMES, PERIOD, has_real_period, target_fiscal_year
+from salesloom.functions.fiscal import MONTH_NAMES, PERIOD, has_real_period, target_period
 from salesloom.functions.money import AMOUNT_SUM, LAKH, SHARE_SUM, TARGET_SUM, in_currency, percent, total
 from salesloom.functions.text import strip
 from salesloom.operators.attribution import club_products
@@ -59,34 +59,27 @@ def territory_rollup(sales: DataFrame, mapping: DataFrame) -> DataFrame:
 
 def plan_vs_actual(sales: DataFrame, clubbing: DataFrame, targets: DataFrame, target_scale: int = LAKH) -> DataFrame:
     """Sales against target per territory, product and fiscal year, with one variance column per month."""
-    sold = project(
-        club_products(sales, clubbing), "hq_code", *PERIOD, "quantity", "amount", product_code="canonical_product_code"
-    )
-    planned = project(
-        targets,
-        *("hq_code", "product_code"),
-        period_year=target_fiscal_year(),
-        period_month="month_num",
-        unit_target="unit_target_per_be",
-        val_target="val_target_per_be",
-    )
-    months = summarize(
-        sold.unionByName(planned, allowMissingColumns=True).where(has_real_period()),
-        ["hq_code", "product_code", *PERIOD],
-        **{name: total(name) for name in ("quantity", "unit_target", "amount")},
-        target=in_currency(total("val_target"), target_scale),
+    month = ["hq_code", "product_code", *PERIOD]
+    clubbed = club_products(sales, clubbing).withColumnRenamed("canonical_product_code", "product_code")
+    sold = summarize(clubbed.where(has_real_period()), month, quantity=F.sum("quantity"), amount=F.sum("amount"))
+    planned = summarize(
+        targets.withColumns(target_period()).where(has_real_period()),
+        month,
+        unit_target=F.sum("unit_target_per_be"),
+        target=in_currency(F.sum("val_target_per_be"), target_scale),
     )
+    months = sold.unionByName(planned, allowMissingColumns=True).selectExpr("*", "coalesce(amount, -target) AS excess")
     variances = {
-        f"{name.lower()}_variance": F.expr(f"CAST(sum(if(period_month = {month}, amount - target, 0)) AS {TARGET_SUM})")
-        for month, name in enumerate(MONTH_NAMES, start=1)
+        f"{name.lower()}_variance": total("excess", F.expr(f"period_month = {number}")).cast(TARGET_SUM)
+        for number, name in enumerate(MONTH_NAMES, start=1)
     }
     return summarize(
         months.withColumnRenamed("period_year", "fiscal_year"),
         ["hq_code", "product_code", "fiscal_year"],
-        quantity=F.sum("quantity").cast(AMOUNT_SUM),
-        unit_target=F.sum("unit_target").cast(SHARE_SUM),
-        amount=F.sum("amount").cast(AMOUNT_SUM),
-        target=F.sum("target").cast(TARGET_SUM),
+        quantity=total("quantity").cast(AMOUNT_SUM),
+        unit_target=total("unit_target").cast(SHARE_SUM),
+        amount=total("amount").cast(AMOUNT_SUM),
+        target=total("target").cast(TARGET_SUM),
         **variances,
     )
 

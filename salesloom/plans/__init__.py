@@ -1,5 +1,6 @@
 """Ready-made queries. Each takes a session and a warehouse folder, and returns a DataFrame.
 
 They never change that folder. A query that shows the effect of a job runs it on a copy in a sandbox; the command line
-and ``salesloom.jobs`` apply the same jobs for real.
+and ``salesloom.jobs`` apply the same jobs for real. A query that writes files puts them in the new folder
+``output``, or else in scratch space that lasts as long as the application.
 """

@@ -39,11 +39,11 @@ def master_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return master.master_lookup(coverage.unmapped(sales.select("stockist_code").distinct(), mapping).distinct(), sheet)
 
 
-def suggest_missing_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
+def suggest_missing_mappings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A proposed mapping row for each unmapped stockist, also exported as CSV for review."""
     sales, mapping, sheet = read_tables(spark, data_dir, SALES, MAPPING, MASTER)
     proposals = checkpoint(master.suggest_mappings(coverage.missing_in_sales(sales, mapping), sheet))
-    write_csv(proposals, f"{scratch_folder(spark, 'repair')}/proposed_mappings", MAPPING_COLUMNS)
+    write_csv(proposals, f"{output or scratch_folder(spark, 'repair')}/proposed_mappings", MAPPING_COLUMNS)
     return proposals
 
 
@@ -78,19 +78,26 @@ def active_no_rep_stockists(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.active_no_rep_stockists(reports.report_lines(rows, reports.UNDATED_REGISTER), mapping)
 
 
-def repair_no_rep_stockists(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_no_rep_stockists(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Proposed people for the active ones; the unresolved are exported for manual assignment, largest first."""
     unserved = active_no_rep_stockists(spark, data_dir)
     staffing = checkpoint(master.suggest_staffing(unserved, *read_tables(spark, data_dir, MASTER)))
     write_csv(
         staffing.where("basis = 'unresolved'"),
-        f"{scratch_folder(spark, 'repair')}/unresolved_stockists",
+        f"{output or scratch_folder(spark, 'repair')}/unresolved_stockists",
         unserved.columns,
         order_by=[F.desc("net_amount"), "stockist_code"],
     )
     return staffing
 
 
+def apply_no_rep_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mapping as stored once those people are written into its rows without a rep."""
+    source = Warehouse(spark, data_dir)
+    staffing = master.suggest_staffing(active_no_rep_stockists(spark, data_dir), source.read(MASTER))
+    return jobs.apply_staffing(source.sandbox(MAPPING), staffing).read()
+
+
 def hq_assignment_patterns(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """The first few combinations of people that the master sheet uses in each territory."""
     return master.assignment_patterns(*read_tables(spark, data_dir, MASTER), count)

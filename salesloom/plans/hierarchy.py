@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from salesloom.operators import hierarchy, territories
 from salesloom.plans.defaults import TOP_MANAGER
 from salesloom.schemas import EMPLOYEES, MAPPING, TARGET_SHEET, TARGETS
-from salesloom.sources.scratch import materialize
+from salesloom.sources.scratch import save, scratch_folder
 from salesloom.sources.warehouse import read_tables
 
 
-def build_hierarchy(spark: SparkSession, data_dir: str, top: str = TOP_MANAGER) -> DataFrame:
+def build_hierarchy(spark: SparkSession, data_dir: str, top: str = TOP_MANAGER, output: str | None = None) -> DataFrame:
     """Reporting lines derived from the target sheet and the mapping, written as a table."""
     lines = hierarchy.build_hierarchy(*read_tables(spark, data_dir, TARGET_SHEET, MAPPING), top)
-    return materialize(lines, "reporting-lines")
+    return save(lines, f"{output or scratch_folder(spark, 'hierarchy')}/reporting_lines")
 
 
 def hierarchy_closure(spark: SparkSession, data_dir: str) -> DataFrame:

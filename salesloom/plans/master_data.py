@@ -14,7 +14,7 @@ from salesloom.operators import quality
 from salesloom.operators.keyed import summarize
 from salesloom.schemas import CLUBBING, EDIT_LOG, EMPLOYEES, MAPPING, TARGETS, TableSpec
 from salesloom.sources.extracts import write_csv
-from salesloom.sources.scratch import materialize
+from salesloom.sources.scratch import save, scratch_folder
 from salesloom.sources.warehouse import Warehouse, read_tables
 
 MASTER_TABLES = (EMPLOYEES, MAPPING, CLUBBING, TARGETS)
@@ -39,7 +39,8 @@ def upsert_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_edit_log(source.sandbox(EMPLOYEES), EMPLOYEES, source.read(EDIT_LOG)).read()
 
 
-def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def constraint_violations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The values that break an integrity rule, counted from the offending rows as written."""
     offenders = quality.check_master_data(*read_tables(spark, data_dir, EMPLOYEES, MAPPING, EDIT_LOG))
-    return summarize(materialize(offenders, "violations"), ["rule", "value"], row_count=F.count("*"))
+    written = save(offenders, f"{output or scratch_folder(spark, 'rules')}/offending_rows")
+    return summarize(written, ["rule", "value"], row_count=F.count("*"))

@@ -12,9 +12,11 @@ from salesloom.sources.scratch import scratch_folder
 from salesloom.sources.warehouse import read_tables
 
 
-def scan_workbook_cells(spark: SparkSession, data_dir: str, sheet_name: str | None = None) -> DataFrame:
+def scan_workbook_cells(
+    spark: SparkSession, data_dir: str, sheet_name: str | None = None, output: str | None = None
+) -> DataFrame:
     """The typed cells of every workbook's active or named sheet."""
-    return write_cells(*read_tables(spark, data_dir, WORKBOOKS), scratch_folder(spark, "cells"), sheet_name)
+    return write_cells(*read_tables(spark, data_dir, WORKBOOKS), output or scratch_folder(spark, "cells"), sheet_name)
 
 
 def report_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,9 +24,9 @@ def report_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.report_layouts(*read_tables(spark, data_dir, REPORT_ROWS))
 
 
-def normalize_sales_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_sales_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every row below a header, as a typed line or with the reason for its rejection."""
-    landed = land_reports(*read_tables(spark, data_dir, REPORT_ROWS), scratch_folder(spark, "reports"))
+    landed = land_reports(*read_tables(spark, data_dir, REPORT_ROWS), output or scratch_folder(spark, "reports"))
     below_header = landed.parsed.where(F.col("status").isin(*reports.LINE_STATUSES))
     return below_header.select("file_name", "row_no", "status", *reports.LINE_COLUMNS)
 
@@ -34,26 +36,28 @@ def report_ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.ingest_audit(reports.parse_reports(*read_tables(spark, data_dir, REPORT_ROWS)))
 
 
-def workbook_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def workbook_gap_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The sales in the received workbooks that the mapping would lose."""
     files, mapping = read_tables(spark, data_dir, WORKBOOKS, MAPPING)
-    return audit_workbooks(files.where("folder = 'sales'"), mapping, scratch_folder(spark, "audit"))
+    return audit_workbooks(files.where("folder = 'sales'"), mapping, output or scratch_folder(spark, "audit"))
 
 
-def report_coverage_gap(spark: SparkSession, data_dir: str, profile: str = "standard") -> DataFrame:
+def report_coverage_gap(
+    spark: SparkSession, data_dir: str, profile: str = "standard", output: str | None = None
+) -> DataFrame:
     """The same for the raw report rows, read under one of the report profiles."""
     rows, mapping = read_tables(spark, data_dir, REPORT_ROWS, MAPPING)
-    return audit_reports(rows, mapping, scratch_folder(spark, "audit"), reports.PROFILES[profile])
+    return audit_reports(rows, mapping, output or scratch_folder(spark, "audit"), reports.PROFILES[profile])
 
 
-def monthly_report_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_report_gap_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The gap when the reports are read as monthly files."""
-    return report_coverage_gap(spark, data_dir, "monthly")
+    return report_coverage_gap(spark, data_dir, "monthly", output)
 
 
-def multi_month_report_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def multi_month_report_gap_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The gap in the reports of the fixed multi-month layout."""
-    return report_coverage_gap(spark, data_dir, "multi-month")
+    return report_coverage_gap(spark, data_dir, "multi-month", output)
 
 
 def report_missing_stockists(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ sides AS (
     SELECT *, true FROM stored WHERE fiscal_year IS DISTINCT FROM 2026
     UNION ALL
     SELECT emp_id, 2026,
-           (sign(val_target) * (((abs(val_target) * 10000)::HUGEINT * 20000 + no_of_be) // (2 * no_of_be)))::DECIMAL(20, 0)
-               * 0.00000001,
+           (((abs(val_target) * 10000)::HUGEINT * 20000 + no_of_be) // (2 * no_of_be))::DECIMAL(20, 0)
+               * sign(val_target) * 0.00000001,
            true
     FROM allocated_slots
 )

@@ -55,7 +55,7 @@ def stream_ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_stock_edits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stock lines once the edits have arrived, in no particular order."""
+    """The stock lines once the edits have arrived batch by batch."""
     source = Warehouse(spark, data_dir)
     sandbox = source.sandbox(STOCK_ITEMS)
     apply_arriving_edits(replay(source.read(EDIT_LOG)), STOCK_ITEMS, sandbox).awaitTermination()

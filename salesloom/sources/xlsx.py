@@ -9,6 +9,7 @@ import string
 import zipfile
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 from datetime import datetime, timedelta
 from decimal import Decimal
 from functools import cache, reduce
@@ -94,12 +95,12 @@ class Sheet:
         return "text", value
 
     def _read_number(self, value: str, as_date: bool) -> Cell:
+        number = float(value)
         if as_date:
-            try:
-                return "date", str(self._day_zero + timedelta(seconds=round(float(value) * 86_400)))
-            except OverflowError:
-                pass
-        return "number", format(Decimal(value), "f")
+            with suppress(OverflowError):
+                return "date", str(self._day_zero + timedelta(seconds=round(number * 86_400)))
+        has_exponent = "e" in value.lower()
+        return "number", format(Decimal(repr(number)), "f") if has_exponent else value.strip()
 
     def _parse(self, part: str) -> Element:
         return ElementTree.fromstring(self._archive.read(part))

@@ -38,7 +38,7 @@ STAMPS = [
     *(datetime(2026, 3, 8, 2, 30, 1), datetime(2026, 3, 8, 3, 30, 1), datetime(1969, 12, 31, 23, 59, 30), None),
 ]
 DATE_CELLS = [*DAYS, "2026-4-5", "2026-04-09T10:00", "2026-4-5 10:00", "2026-02-30", "05/04/2026", " 2026-04-05", 46117]
-AMOUNT_CELLS = [5, 5, -5, 0, 12.34, 50500, "0", "1,200.50", " 7 ", ".5", "+3.", "1e3", "(75.00)", "N/A", "", " ", None]
+AMOUNT_CELLS = [5, 5, -5, 0, 12.345, 50500, "0", "1,200.50", " 7 ", ".5", "+3.", "1e3", "(75.00)", "N/A", "", " ", None]
 HEADERS = [
     ["Date", "BillNo", "STOCKIST CODE ", "Stockist Name", "HQ Name", "HQ Code", "Product Code", "Net Amt", "Quantity"],
     ["distributor_code", "stockist_code", "hq_code", "bill_date", "qty", "net_value"],

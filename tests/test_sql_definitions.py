@@ -1,25 +1,35 @@
 """Every query that SQL can state returns exactly what its SQL definition does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from salesloom.plans.catalog import QUERIES
 from salesloom.plans.definitions import has_sql_definition, sql_definition
 from tests.support import assert_same_rows, duckdb_over
 
-DEFINED = [name for name in QUERIES if has_sql_definition(name)]
+
+@pytest.fixture(scope="module")
+def folders(awkward_dir, data_root) -> dict[str, str]:
+    return {"awkward": awkward_dir, "sample": str(data_root / "sf0.01")}
 
 
-def check(spark, name, folder):
-    expected = duckdb_over(folder).sql(sql_definition(name)).to_arrow_table()
-    assert_same_rows(QUERIES[name](spark, str(folder)).toArrow(), expected)
-    return expected
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The selected queries, run a few at a time in sessions of their own; one alone leaves most cores idle."""
 
+    def run(name: str, tables: str):
+        return QUERIES[name](spark.newSession(), folders[tables]).toArrow()
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert check(spark, name, awkward_dir).num_rows > 0
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_tables(spark, data_root, name):
-    check(spark, name, data_root / "sf0.001")
+@pytest.mark.parametrize("tables", ["awkward", "sample"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if has_sql_definition(name)])
+def test_query_equals_its_definition(results, folders, name, tables):
+    expected = duckdb_over(folders[tables]).sql(sql_definition(name)).to_arrow_table()
+    assert expected.num_rows > 0
+    assert_same_rows(results[name, tables].result(), expected)
