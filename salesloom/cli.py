@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from types import UnionType
@@ -22,7 +23,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job or query."""
     options = vars(build_parser().parse_args(arguments))
     run, folder = options.pop("run"), options.pop("warehouse")
-    spark = build_session(options.pop("master"))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("salesloom").setLevel(logging.INFO)
+    spark = build_session(options.pop("master"), dict(setting.split("=", 1) for setting in options.pop("conf")))
     if options.pop("command") == "query":
         path, file_format = options.pop("save_to"), options.pop("format")
         _deliver(run(spark, folder, **options), path, file_format)
@@ -34,6 +37,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="salesloom", description="Sales attribution, targets and audits on Spark.")
     parser.add_argument("--warehouse", required=True, help="the folder that holds the tables")
     parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     jobs = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     _add_functions(jobs, public_functions(commands), skipped=1)
 

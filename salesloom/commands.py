@@ -109,7 +109,7 @@ def rebuild_targets(warehouse: Warehouse, year: int, output: str, workbook: str
 
 
 def refresh_targets(warehouse: Warehouse, year: int, workbook: str | None = None) -> None:
-    """Replace a fiscal year of the stored targets by the same allocation."""
+    """Replace a fiscal year of the stored targets from a planning workbook, or from the table target_sheet."""
     targets.refresh_targets(warehouse, _target_sheet(warehouse, workbook), warehouse.read(EMPLOYEES), year)
 
 

@@ -59,6 +59,11 @@ def in_periods(years: list[int], months: range = range(1, 13)) -> Column:
     return F.col("period_year").isin(years) & F.col("period_month").isin(list(months))
 
 
+def chronologically() -> list[Column]:
+    """The sort order of periods, with a total row below the months that it sums."""
+    return [F.asc_nulls_last(name) for name in PERIOD]
+
+
 def period_index() -> Column:
     """A row's period as a month count, so that consecutive months differ by one across years."""
     return F.col("period_year").cast("long") * 12 + F.col("period_month") - 1

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesloom.functions.fiscal import chronologically
 from salesloom.jobs.parallel import together
 from salesloom.operators import coverage, reports
 from salesloom.operators.reports import STANDARD, ReportProfile
@@ -58,7 +59,7 @@ def audit_reports(
     listed = [name for name in missing.columns if name != "first_seen"]
     gap, *_ = together(
         rows.sparkSession,
-        lambda: save(coverage.report_gap(landed.lines, mapping), f"{output}/gap"),
+        lambda: save(coverage.report_gap(landed.lines, mapping).orderBy(chronologically()), f"{output}/gap"),
         lambda: save(files, f"{output}/files"),
         lambda: write_csv(missing, f"{output}/missing_stockists", listed, [F.desc("total_amount"), "first_seen"]),
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -16,6 +17,8 @@ from salesloom.sources.scratch import scratch_folder
 from salesloom.sources.stored import Step, StoredTable
 from salesloom.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 REJECTED_REPORT_ROWS = "rejected_report_rows"
 REMOVED_SALES = "removed_sales"
 
@@ -26,7 +29,9 @@ def upload_reports(warehouse: Warehouse, rows: DataFrame, uploaded_by: str, uplo
     Uploader and time identify the upload, so running it again with the same two adds nothing.
     """
     table, step = warehouse.table(SALES), _upload_step(uploaded_by, uploaded_at)
-    if not table.version().includes(step):
+    if table.version().includes(step):
+        log.warning("the %s was made before; nothing is added", step.job)
+    else:
         table.append(_stamped_lines(warehouse, rows, uploaded_by, uploaded_at), step)
     return table
 

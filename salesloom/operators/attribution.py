@@ -124,14 +124,9 @@ def team_sales_lines(
     return _split(sales, owners, clubbing, "inner", "depth")
 
 
-def credit(
-    sales: DataFrame, mapping: DataFrame, by: Sequence[str], measures: Sequence[str] = ("amount",), **others: Column
-) -> DataFrame:
-    """The measures, in parts, per ``stockist_code``, group and owner (``emp_id``). Unowned sales are left out.
-
-    ``others`` are further aggregates of the stockist's sales, which every owner receives undivided.
-    """
-    sold = summarize(sales, ["stockist_code", *by], **{name: total(name) for name in measures}, **others)
+def credit(sales: DataFrame, mapping: DataFrame, by: Sequence[str], measures: Sequence[str] = ("amount",)) -> DataFrame:
+    """The measures, in parts, per ``stockist_code``, group and owner (``emp_id``). Unowned sales are left out."""
+    sold = summarize(sales, ["stockist_code", *by], **{name: total(name) for name in measures})
     credited = lookup(sold, owner_parts(mapping).where(F.isnotnull("emp_id")), ["stockist_code"])
     return credited.withColumns({name: F.col(name) * F.col("parts") for name in measures}).drop("parts")
 

@@ -43,9 +43,11 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Move each edge's lesser end on to that end's own least neighbour."""
+    """Move each edge's lesser end on to that end's own least neighbour, twice over."""
     onward = _least_neighbours(edges).withColumnRenamed("node", "lesser")
-    return lookup(edges, onward, ["lesser"], "left").selectExpr("node", "coalesce(least, lesser) AS lesser")
+    for _ in range(2):
+        edges = lookup(edges, onward, ["lesser"], "left").selectExpr("node", "coalesce(least, lesser) AS lesser")
+    return edges
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

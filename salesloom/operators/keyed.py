@@ -28,10 +28,10 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnO
 
 
 def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to a per-key aggregate, null matching null.
+    """Join rows whose key may be hot to data kept per key, null matching null.
 
-    A plain join would reuse the aggregate's partitioning, and adaptive execution cannot split a hot key in such a
-    join. The null-safe comparison has its own partitioning, so hot keys are split; a small side is still broadcast.
+    Adaptive execution cannot split a hot key in a join that shares its partitioning with an aggregation before or
+    after it. The null-safe comparison has a partitioning of its own, so it can; a small side is still broadcast.
     """
     renamed = {key: f"lookup_{key}" for key in keys}
     same_key = [F.equal_null(key, other) for key, other in renamed.items()]

@@ -12,7 +12,7 @@ from salesloom.functions import cells
 from salesloom.functions.fiscal import PERIOD, fiscal_month, fiscal_year
 from salesloom.functions.money import AMOUNT, AMOUNT_SUM, total
 from salesloom.functions.text import containing, exactly, strip_to_null
-from salesloom.operators.keyed import project, summarize
+from salesloom.operators.keyed import lookup, project, summarize
 from salesloom.operators.layouts import Heading, detect_headers, resolve_columns
 from salesloom.sources.scratch import materialize
 
@@ -124,7 +124,7 @@ def parse_reports(rows: DataFrame, profile: ReportProfile = STANDARD) -> DataFra
         return cells.text_at("cells", f"{name}_col") if name in profile.fields else F.lit(None).cast("string")
 
     # With the layouts' size known, Spark broadcasts them if they are few, and the wide rows need no shuffle.
-    located = rows.join(materialize(_layouts(rows, profile), "layouts"), "file_name", "left")
+    located = lookup(rows, materialize(_layouts(rows, profile), "layouts"), ["file_name"], "left")
     stated = located.withColumns({"bill_date": cells.parse_date(field("date")), "stated": _stated_amount(profile)})
     guess = cells.last_number("cells", profile.fallback) if profile.fallback else F.lit(None)
     amount = F.coalesce("stated", guess.try_cast(profile.amount_type))

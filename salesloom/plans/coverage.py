@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesloom.functions.fiscal import chronologically
 from salesloom.jobs import mapping as jobs
 from salesloom.operators import coverage, master, names, reports
 from salesloom.schemas import MAPPING, MAPPING_COLUMNS, MASTER, REPORT_ROWS, SALES
@@ -15,7 +16,7 @@ from salesloom.sources.warehouse import Warehouse, read_tables
 
 def coverage_gap_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored sales that the mapping matches and misses, per month and year."""
-    return coverage.coverage_gap(*read_tables(spark, data_dir, SALES, MAPPING))
+    return coverage.coverage_gap(*read_tables(spark, data_dir, SALES, MAPPING)).orderBy(chronologically())
 
 
 def missing_stockists_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,12 +30,12 @@ def missing_stockist_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmapped_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The single sales lines of those stockists."""
+    """The single sales lines whose stockist has no mapping row."""
     return coverage.unmapped(*read_tables(spark, data_dir, SALES, MAPPING))
 
 
 def master_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which of those stockists the master sheet knows, with its row for each."""
+    """Which unmapped stockists the master sheet knows, with its row for each."""
     sales, mapping, sheet = read_tables(spark, data_dir, SALES, MAPPING, MASTER)
     return master.master_lookup(coverage.unmapped(sales.select("stockist_code").distinct(), mapping).distinct(), sheet)
 
@@ -48,7 +49,7 @@ def suggest_missing_mappings(spark: SparkSession, data_dir: str, output: str | N
 
 
 def append_missing_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly gap and unowned sales before and after those proposals are appended to the mapping."""
+    """The monthly gap and unowned sales before and after proposed rows are appended to the mapping."""
     sales, before, sheet = read_tables(spark, data_dir, SALES, MAPPING, MASTER)
     after = jobs.repair_missing(Warehouse(spark, data_dir).sandbox(MAPPING), sales, sheet).read()
     return coverage.repair_effect(sales, before, after)
@@ -67,19 +68,21 @@ def no_rep_stockists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def no_rep_sales_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the sales registers report for those stockists, with subtotals."""
+    """What the sales registers report for stockists without a rep, with subtotals."""
     rows, mapping = read_tables(spark, data_dir, REPORT_ROWS, MAPPING)
-    return coverage.no_rep_sales(reports.report_lines(rows, reports.REGISTER), mapping)
+    levels = coverage.no_rep_sales(reports.report_lines(rows, reports.REGISTER), mapping)
+    return levels.orderBy(*chronologically(), F.isnull("stockist_code"), F.desc("amount"), "stockist_code")
 
 
 def active_no_rep_stockists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those of them whose reported sales net above 0."""
+    """Stockists without a rep whose reported sales net above 0, largest first."""
     rows, mapping = read_tables(spark, data_dir, REPORT_ROWS, MAPPING)
-    return coverage.active_no_rep_stockists(reports.report_lines(rows, reports.UNDATED_REGISTER), mapping)
+    active = coverage.active_no_rep_stockists(reports.report_lines(rows, reports.UNDATED_REGISTER), mapping)
+    return active.orderBy(F.desc("net_amount"), "stockist_code")
 
 
 def repair_no_rep_stockists(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Proposed people for the active ones; the unresolved are exported for manual assignment, largest first."""
+    """Proposed people for stockists that buy but have no rep; the unresolved are exported for manual assignment."""
     unserved = active_no_rep_stockists(spark, data_dir)
     staffing = checkpoint(master.suggest_staffing(unserved, *read_tables(spark, data_dir, MASTER)))
     write_csv(
@@ -92,7 +95,7 @@ def repair_no_rep_stockists(spark: SparkSession, data_dir: str, output: str | No
 
 
 def apply_no_rep_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mapping as stored once those people are written into its rows without a rep."""
+    """The mapping as stored once the proposed people are written into its rows without a rep."""
     source = Warehouse(spark, data_dir)
     staffing = master.suggest_staffing(active_no_rep_stockists(spark, data_dir), source.read(MASTER))
     return jobs.apply_staffing(source.sandbox(MAPPING), staffing).read()

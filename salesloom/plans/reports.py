@@ -45,18 +45,18 @@ def workbook_gap_audit(spark: SparkSession, data_dir: str, output: str | None =
 def report_coverage_gap(
     spark: SparkSession, data_dir: str, profile: str = "standard", output: str | None = None
 ) -> DataFrame:
-    """The same for the raw report rows, read under one of the report profiles."""
+    """The sales in the raw reports that the mapping would lose, read under one of the report profiles."""
     rows, mapping = read_tables(spark, data_dir, REPORT_ROWS, MAPPING)
     return audit_reports(rows, mapping, output or scratch_folder(spark, "audit"), reports.PROFILES[profile])
 
 
 def monthly_report_gap_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The gap when the reports are read as monthly files."""
+    """The mapping's gap when the raw reports are read as monthly files."""
     return report_coverage_gap(spark, data_dir, "monthly", output)
 
 
 def multi_month_report_gap_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The gap in the reports of the fixed multi-month layout."""
+    """The mapping's gap in the raw reports of the fixed multi-month layout."""
     return report_coverage_gap(spark, data_dir, "multi-month", output)
 
 
@@ -67,6 +67,6 @@ def report_missing_stockists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_stockist_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The months in which each of those stockists bought."""
+    """The months in which each unmapped stockist of the raw reports bought."""
     rows, mapping = read_tables(spark, data_dir, REPORT_ROWS, MAPPING)
     return coverage.missing_timeline(reports.report_lines(rows), mapping)

@@ -29,7 +29,7 @@ def rebuild_targets(
 
 
 def rebuild_targets_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The counters of that run, as read back from their JSON file."""
+    """The counters of a target rebuild, as read back from their JSON file."""
     sheet, employees = read_tables(spark, data_dir, TARGET_SHEET, EMPLOYEES)
     unplanned = allocation.hqs_without_targets(employees, sheet)
     return jobs.write_counters(sheet, unplanned, output or scratch_folder(spark, "targets"))
@@ -113,7 +113,7 @@ def target_reconciliation(spark: SparkSession, data_dir: str, root: str = TOP_MA
 
 
 def target_holder_audit(spark: SparkSession, data_dir: str, root: str = TOP_MANAGER) -> DataFrame:
-    """The holders behind the difference: those outside the team, and those who are no employees."""
+    """Target holders who are outside a manager's team, or no employees at all."""
     return target_audit.audit_target_holders(*read_tables(spark, data_dir, TARGETS, EMPLOYEES), root)
 
 

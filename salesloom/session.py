@@ -1,4 +1,4 @@
-"""The Spark session used by the command line. Results do not depend on these settings."""
+"""The Spark session used by the command line. The queries give the same results in any other."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
+    # Stamps are stored without a zone and mean UTC, so a database's zoned ones are converted to it.
+    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Split a hot join key even where that costs a later step one more shuffle.

@@ -14,6 +14,7 @@ deleted. A table takes one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
@@ -27,6 +28,8 @@ from pyspark.sql.types import StructType
 from salesloom.sources.files import Folder
 from salesloom.sources.scratch import save
 
+log = logging.getLogger(__name__)
+
 Partition = tuple[int | None, ...]
 
 # The folder name that Spark gives to a null partition value.
@@ -133,6 +136,7 @@ class StoredTable:
         """Write the rows, then publish them in place of the retired partitions; None retires the whole table."""
         before = self.version()
         if before.includes(step):
+            log.info("%s already has %s", self.path, step)
             return
         if self._declared is not None:
             rows = rows.to(self._declared)
@@ -150,6 +154,7 @@ class StoredTable:
             last_id=max(before.last_id, greatest_id or 0),
         )
         self._folder.publish_text(f"versions/{after.number:08d}.json", json.dumps(asdict(after)))
+        log.info("%s is now at version %d", self.path, after.number)
         if self._view:
             self.read().createOrReplaceTempView(self._view)
 

@@ -11,14 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from salesloom.functions.fiscal import PERIOD, has_period, since_year_one, upload_group_id
-from salesloom.functions.money import total
-from salesloom.operators.attribution import SALE_CONTEXT, attribute_sales, credit
+from salesloom.functions.money import or_zero, total
+from salesloom.operators.attribution import SALE_CONTEXT, attribute_sales, team_parts
 from salesloom.operators.coverage import unmapped
-from salesloom.operators.hierarchy import management_chains, roll_up
+from salesloom.operators.hierarchy import management_chains
 from salesloom.operators.keyed import lookup, summarize
 from salesloom.operators.performance import achievement, team_targets
 from salesloom.operators.uploads import batch_measures
-from salesloom.sources.scratch import checkpoint
+from salesloom.sources.scratch import checkpoint, materialize
 from salesloom.sources.stored import Step, StoredTable
 from salesloom.sources.warehouse import Warehouse
 from salesloom.streaming.inbox import start
@@ -105,19 +105,21 @@ def track_achievement(
     """
     table, key = team_progress(warehouse), ["emp_id", *PERIOD]
     chains = management_chains(employees)
-    planned = checkpoint(team_targets(targets, chains).select(*key, "val_target"))
-    running = {"amount": F.sum("amount"), "last_uploaded_at": F.max("last_uploaded_at")}
-    figures = achievement(F.col("amount"), F.coalesce("val_target", F.lit(0)))
+    shares = team_parts(mapping, chains)
+    planned = materialize(team_targets(targets, chains).select(*key, "val_target"), "team-targets")
+    running = {"amount": total("amount"), "last_uploaded_at": F.max("last_uploaded_at")}
+    figures = achievement(F.col("amount"), or_zero("val_target"))
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        credited = credit(batch, mapping, PERIOD, last_uploaded_at=F.max("uploaded_at"))
-        added = checkpoint(roll_up(summarize(credited, key, **running), chains, PERIOD, **running))
+        sold = summarize(batch, ["stockist_code", *PERIOD], **running)
+        credited = lookup(sold, shares, ["stockist_code"]).withColumn("amount", F.expr("amount * parts"))
+        added = checkpoint(summarize(credited, key, **running))
         touched = table.partitions_of(added)
         totals = summarize(table.read(touched).select(*added.columns).union(added), key, **running)
         progress = totals.join(planned, key, "left").withColumns(figures)
         table.replace_partitions(progress, touched, Step("track achievement", batch_id))
 
-    needed = sales.where(has_period()).select(*ACHIEVEMENT_INPUT)
+    needed = sales.where(has_period()).select(*ACHIEVEMENT_INPUT).withColumnRenamed("uploaded_at", "last_uploaded_at")
     return start(needed.writeStream.foreachBatch(add), warehouse, "team_progress", every)
 
 

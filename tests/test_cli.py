@@ -1,19 +1,26 @@
 """A month in the life of a warehouse, from the command line."""
 
+import shutil
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from salesloom.cli import main
 from salesloom.functions.fiscal import MONTH_NAMES
 from salesloom.operators.sheets import MASTER_HEADINGS, TARGET_HEADINGS, TARGET_SHEET_NAME
-from salesloom.schemas import SALES, SchemaError
+from salesloom.plans.catalog import QUERIES
+from salesloom.plans.definitions import sql_definition
+from salesloom.schemas import EMPLOYEES, MAPPING, SALES, SchemaError
 from salesloom.sources.warehouse import Warehouse
-from tests.support import SALES_HEADER, keyed, sheet_xml, workbook
+from salesloom.streaming.sales import watch_list
+from tests.support import SALES_HEADER, assert_same_rows, duckdb_over, keyed, sheet_xml, workbook
 
 
 @pytest.fixture
-def run(warehouse):
+def run(warehouse, configure):
+    # The command line sets its own time zone; this puts the tests' zone back afterwards.
+    configure({"spark.sql.session.timeZone": "UTC"})
     return lambda *arguments: main(["--warehouse", warehouse.path, *map(str, arguments)])
 
 
@@ -60,3 +67,44 @@ def test_from_files_to_a_published_dashboard(spark, warehouse, run, files, capsy
 def test_the_wrong_workbook_is_refused(run, files):
     with pytest.raises(SchemaError, match="missing_columns"):
         run("refresh-mapping", "--workbook", files / "april.xlsx")
+
+
+@pytest.fixture
+def stocked(awkward_dir, warehouse):
+    shutil.copytree(awkward_dir, warehouse.path)
+    return warehouse
+
+
+@pytest.mark.parametrize(
+    ("command", "spec", "definition"),
+    [("apply-edits", EMPLOYEES, "upsert_employees"), ("repair-staffing", MAPPING, "apply_no_rep_repairs")],
+)
+def test_a_job_does_what_its_query_previews_and_leaves_the_input_file_alone(stocked, run, command, spec, definition):
+    original = Path(stocked.path, f"{spec.name}.parquet").read_bytes()
+    run(command)
+    expected = duckdb_over(stocked.path).sql(sql_definition(definition)).to_arrow_table()
+    assert_same_rows(stocked.read(spec).toArrow(), expected)
+    assert Path(stocked.path, f"{spec.name}.parquet").read_bytes() == original
+
+
+def test_queries_see_what_jobs_have_stored(spark, stocked, run):
+    run("repair-mapping")
+    assert QUERIES["unmapped_sales"](spark, stocked.path).isEmpty()
+    run("remove-reuploads")
+    assert QUERIES["duplicate_upload_batches"](spark, stocked.path).isEmpty()
+
+
+def test_a_table_needs_none_of_its_unused_folders(stocked, run, capsys):
+    run("reload", "--year", 2026, "--months", 1, 2, "--by", "admin", "--at", "2027-01-07")
+    run("unused-folders", "--table", SALES.name)
+    unused = capsys.readouterr().out.split()
+    assert [folder.rpartition("/")[2] for folder in unused] == ["period_month=1", "period_month=2"]
+    assert not [name for name in stocked.read(SALES).inputFiles() for folder in unused if f"{folder}/" in name]
+
+
+def test_watching_takes_what_has_arrived(stocked, run, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    shutil.copy(f"{stocked.path}/{SALES.name}.parquet", tmp_path / "inbox")
+    run("watch", "--job", "unmapped", "--inbox", tmp_path / "inbox")
+    expected = duckdb_over(stocked.path).sql(sql_definition("stream_unmapped_stockists")).to_arrow_table()
+    assert_same_rows(watch_list(stocked).read().drop("first_id").toArrow(), expected)

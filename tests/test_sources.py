@@ -1,9 +1,11 @@
+import json
 from collections import Counter
 from itertools import product
 from pathlib import Path
 
 import pytest
 
+from salesloom.commands import import_database
 from salesloom.jobs.imports import import_master, import_sales
 from salesloom.schemas import EMPLOYEES, MAPPING, SALES
 from salesloom.sources.database import Connection, read_database
@@ -102,6 +104,13 @@ def test_a_database_table_is_read_whole_however_it_is_divided(spark, database, p
     assert read.rdd.getNumPartitions() == partitions and bag(read) == bag(rows)
 
 
+def test_a_database_table_is_imported_with_details_from_a_file(database, warehouse, tmp_path):
+    connection, rows = database
+    (tmp_path / "connection.json").write_text(json.dumps({"url": connection.url, **connection.properties}))
+    import_database(warehouse, MAPPING.name, str(tmp_path / "connection.json"), "mapping", split_by='"id"')
+    assert bag(warehouse.read(MAPPING).drop("id")) == bag(rows.drop("id"))
+
+
 def test_a_database_query_is_read_without_showing_credentials(spark, database, capsys):
     connection, _ = database
     read = read_database(spark, connection, query='SELECT "id" FROM mapping WHERE "id" < 0')
