@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesloom.functions.text import ColumnOrName
-from salesloom.session import parallelism
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: ColumnOrName) -> DataFrame:
@@ -39,8 +38,8 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows over all shuffle partitions before costly work. Left alone, Spark packs small rows into few tasks."""
-    return rows.repartition(parallelism(rows.sparkSession), *keys)
+    """Deal rows over all cores before costly work. Left alone, Spark packs small rows into few tasks."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
 def project(rows: DataFrame, /, *kept: str, **computed: ColumnOrName) -> DataFrame:

@@ -100,4 +100,4 @@ def _remnants(names: DataFrame) -> DataFrame:
         .selectExpr("*", "explode(sequence(0, greatest(later_cut - 1, 0))) AS earlier_cut")
         .selectExpr("hq_code", "name", f"xxhash64({without('once', 'earlier_cut')}) AS remnant")
     )
-    return spread(remnants, "remnant", "hq_code").distinct()
+    return remnants.repartition("remnant", "hq_code").distinct()

@@ -23,8 +23,3 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start a session, or join the running one. Without a master, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName("salesloom").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
-
-
-def parallelism(spark: SparkSession) -> int:
-    """How many tasks a costly step should have."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

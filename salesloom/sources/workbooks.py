@@ -14,7 +14,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
 from salesloom.schemas import REPORT_ROWS
-from salesloom.session import parallelism
 from salesloom.sources import xlsx
 from salesloom.sources.scratch import materialize
 
@@ -69,8 +68,8 @@ def read_sheets(files: DataFrame, sheet_name: str | None = None) -> Sheets:
         while chunk := list(islice(rows, ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk, schema)
 
-    # Zipped sheets are quick to read but slow to decode, so even a few input splits are dealt over the whole cluster.
-    dealt = files.select("file_name", "content").repartition(parallelism(files.sparkSession), "file_name")
+    # Zipped sheets are quick to read but slow to decode, so they are dealt over the tasks evenly by size.
+    dealt = files.select("file_name", "content").hint("rebalance", "file_name")
     decoded = materialize(dealt.mapInArrow(decode, DECODED), "sheets")
     failures = decoded.where(F.isnotnull("problem")).select("file_name", "problem")
     rows = decoded.join(failures, "file_name", "left_anti").select("file_name", "sheet_name", "row_no", "cells")

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from salesloom.session import parallelism
 from salesloom.sources.files import Folder
 from salesloom.sources.scratch import scratch_folder
 from salesloom.sources.warehouse import Warehouse
@@ -35,7 +36,7 @@ def replay(rows: DataFrame, batches: int = 3, in_order_of: str | None = None) ->
     """All rows of a stored table as a stream of several batches, to backfill a streaming job from history."""
     spark = rows.sparkSession
     inbox = Folder(spark, f"{scratch_folder(spark, 'replay')}/inbox")
-    rows_per_file = math.ceil(rows.count() / (parallelism(spark) * batches))
+    rows_per_file = math.ceil(rows.count() / (spark.sparkContext.defaultParallelism * batches))
     ordered = rows.orderBy(in_order_of) if in_order_of else rows
     ordered.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox.path)
     names = inbox.glob("*.parquet")
@@ -50,3 +51,15 @@ def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str
     """
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return timed.option("checkpointLocation", f"{warehouse.path}/progress/{name}").start()
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Give the queries started inside this many state stores, instead of one per shuffle partition of the session."""
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

@@ -21,7 +21,7 @@ from salesloom.operators.uploads import batch_measures
 from salesloom.sources.scratch import checkpoint, materialize
 from salesloom.sources.stored import Step, StoredTable
 from salesloom.sources.warehouse import Warehouse
-from salesloom.streaming.inbox import start
+from salesloom.streaming.inbox import start, state_partitions
 
 CREDITED_SALES = "credited_sales"
 
@@ -73,12 +73,14 @@ def track_uploads(
 
     def upsert(updated: DataFrame, batch_id: int) -> None:
         updated = checkpoint(updated)
-        touched = table.partitions_of(updated)
-        kept = lookup(table.read(touched), updated, ["upload_group_id", *PERIOD], "left_anti")
-        table.replace_partitions(kept.unionByName(updated), touched, Step("track uploads", batch_id))
+        if touched := table.partitions_of(updated):
+            kept = lookup(table.read(touched), updated, ["upload_group_id", *PERIOD], "left_anti")
+            table.replace_partitions(kept.unionByName(updated), touched, Step("track uploads", batch_id))
 
     named = minutes.withColumn("upload_group_id", upload_group_id("uploaded_at")).drop("window")
-    return start(named.writeStream.outputMode("update").foreachBatch(upsert), warehouse, "upload_list", every)
+    # Tasks sum their rows before the shuffle, so the state grows with the calendar and not with the sales.
+    with state_partitions(sales.sparkSession, 4):
+        return start(named.writeStream.outputMode("update").foreachBatch(upsert), warehouse, "upload_list", every)
 
 
 def team_progress(warehouse: Warehouse) -> StoredTable:
