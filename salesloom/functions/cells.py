@@ -35,7 +35,7 @@ def positions_matching(texts: ColumnOrName, pattern: str) -> Column:
 
 def is_number(cell: Column, pattern: str) -> Column:
     """Whether a cell is of the number kind and its digits match ``ZERO``, ``NON_ZERO`` or ``POSITIVE``."""
-    return cell["kind"].eqNullSafe("number") & matches(cell["text"], pattern)
+    return cell["kind"].eqNullSafe("number") & matches(strip(cell["text"]), pattern)
 
 
 def is_blank_row(cells: ColumnOrName, width: int = 5) -> Column:
@@ -45,7 +45,7 @@ def is_blank_row(cells: ColumnOrName, width: int = 5) -> Column:
 
 def last_number(cells: ColumnOrName, pattern: str) -> Column:
     """The text of a row's rightmost number that matches the pattern."""
-    return text_at(F.filter(cells, lambda cell: is_number(cell, pattern)), F.lit(-1))
+    return strip(text_at(F.filter(cells, lambda cell: is_number(cell, pattern)), F.lit(-1)))
 
 
 def parse_decimal(text: Column, data_type: str, allow_commas: bool = False) -> Column:

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from salesloom.functions.fiscal import PERIOD
-from salesloom.jobs.parallel import together
 from salesloom.operators.attribution import attribute_sales
 from salesloom.operators.hierarchy import hierarchy_closure, management_chains
 from salesloom.operators.performance import dashboard
+from salesloom.parallel import together
 from salesloom.schemas import CLUBBING, EMPLOYEES, MAPPING, SALES, TARGETS
 from salesloom.sources.scratch import checkpoint
 from salesloom.sources.stored import StoredTable

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from salesloom.jobs.parallel import together
 from salesloom.operators import edits
+from salesloom.parallel import together
 from salesloom.schemas import TableSpec
 from salesloom.sources.scratch import materialize
 from salesloom.sources.stored import StoredTable

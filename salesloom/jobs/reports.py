@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.functions.fiscal import chronologically
-from salesloom.jobs.parallel import together
 from salesloom.operators import coverage, reports
 from salesloom.operators.reports import STANDARD, ReportProfile
 from salesloom.operators.sheets import sheet_cells
+from salesloom.parallel import together
 from salesloom.sources.extracts import write_csv
 from salesloom.sources.scratch import save
 from salesloom.sources.workbooks import read_sheets

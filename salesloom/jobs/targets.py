@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from salesloom.functions.fiscal import target_fiscal_year
-from salesloom.jobs.parallel import together
 from salesloom.operators import allocation
 from salesloom.operators.sheets import TARGET_SHEET_NAME, read_target_drafts
+from salesloom.parallel import together
 from salesloom.schemas import TARGETS
 from salesloom.sources.extracts import write_csv, write_json
 from salesloom.sources.scratch import save

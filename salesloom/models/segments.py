@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,13 +13,15 @@ from salesloom.functions.money import AMOUNT_SUM, or_zero
 from salesloom.operators.attribution import club_products
 from salesloom.operators.keyed import project, summarize
 from salesloom.operators.trade import purchases
+from salesloom.parallel import together
 from salesloom.sources.scratch import checkpoint
 
 # A mix is a dense vector with one entry per brand of the catalogue.
 MAX_BRANDS = 10_000
+SEEDS = (1, 2, 3)
 
 
-def segment_stockists(sales: DataFrame, clubbing: DataFrame, segments: int = 6, seed: int = 1) -> DataFrame:
+def segment_stockists(sales: DataFrame, clubbing: DataFrame, segments: int = 6) -> DataFrame:
     """Each stockist's ``amount`` of branded purchases, its ``top_brand`` and its ``segment``, numbered from 0."""
     catalogue = clubbing.select("canonical_brand").dropna().distinct().take(MAX_BRANDS + 1)
     if len(catalogue) > MAX_BRANDS:
@@ -34,9 +38,18 @@ def segment_stockists(sales: DataFrame, clubbing: DataFrame, segments: int = 6,
     )
     mix = F.transform(brands, lambda brand: or_zero(F.try_element_at("bought", brand)) / F.col("amount"))
     mixes = checkpoint(project(stockists, "stockist_code", "amount", "top_brand", mix=mix))
-    # k-means needs two different points.
-    if not mixes.agg(F.min(F.xxhash64("mix")) < F.max(F.xxhash64("mix"))).first()[0]:
+    vector = array_to_vector(F.col("mix"))
+    # Stockists with the same mix become one weighted point, so that no start picks the same centre twice.
+    points = checkpoint(summarize(mixes, ["mix"], weight=F.count("*")).withColumn("features", vector))
+    if len(points.take(2)) < 2:
         return mixes.drop("mix").withColumn("segment", F.lit(0))
-    points = mixes.withColumn("mix", array_to_vector(F.col("mix")))
-    kmeans = KMeans(featuresCol="mix", predictionCol="segment", k=segments, seed=seed, maxIter=50, tol=1e-3)
-    return kmeans.fit(points).transform(points).drop("mix")
+    model = _best_fit(points, segments)
+    return model.transform(mixes.withColumn("features", vector)).drop("mix", "features")
+
+
+def _best_fit(points: DataFrame, segments: int) -> KMeansModel:
+    """The tightest of a few random starts. Distance-weighted starts would spend segments on one-brand buyers."""
+    settings = {"k": segments, "initMode": "random", "maxIter": 50, "tol": 1e-3}
+    starts = [KMeans(seed=seed, weightCol="weight", predictionCol="segment", **settings) for seed in SEEDS]
+    models = together(points.sparkSession, *[partial(start.fit, points) for start in starts])
+    return min(models, key=lambda model: model.summary.trainingCost)

@@ -206,7 +206,7 @@ def _stated_amount(profile: ReportProfile) -> Column:
         cell = F.try_element_at("cells", position)
         text = cell["text"]
         if profile.skip_zeros:
-            text = F.when(~cells.is_number(cell.withField("text", strip_to_null(text)), cells.ZERO), text)
+            text = F.when(~cells.is_number(cell, cells.ZERO), text)
         if profile.empty_is_zero:
             text = F.when(position <= F.size("cells"), F.coalesce(strip_to_null(text), F.lit("0")))
         return cells.parse_decimal(text, profile.amount_type, profile.allow_commas)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from salesloom.jobs.edits import apply_edit_log
 from salesloom.jobs.imports import import_master
-from salesloom.jobs.parallel import together
 from salesloom.operators import quality
 from salesloom.operators.keyed import summarize
+from salesloom.parallel import together
 from salesloom.schemas import CLUBBING, EDIT_LOG, EMPLOYEES, MAPPING, TARGETS, TableSpec
 from salesloom.sources.extracts import write_csv
 from salesloom.sources.scratch import save, scratch_folder

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from salesloom.jobs.edits import merge_edits, quarantine_edits
-from salesloom.jobs.parallel import together
 from salesloom.operators.edits import EDIT_ORDER, last_edits, newer_than, valid_edits
+from salesloom.parallel import together
 from salesloom.schemas import TableSpec
 from salesloom.sources.scratch import materialize
 from salesloom.sources.warehouse import Warehouse

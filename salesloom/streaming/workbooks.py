@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from salesloom.jobs.parallel import together
 from salesloom.jobs.reports import land_reports
 from salesloom.operators.keyed import project, summarize
 from salesloom.operators.reports import LINE_COLUMNS
+from salesloom.parallel import together
 from salesloom.schemas import SALES
 from salesloom.sources.scratch import materialize, scratch_folder
 from salesloom.sources.stored import Step, StoredTable

@@ -24,7 +24,7 @@ MANAGERS = {
 PEOPLE = [*MANAGERS, "E3", "E9", "E10", "GONE", "VACANT", " vacant ", "E10\t", " ", "\t", None, None, None]
 BLANKS = [None, None, "", " ", "\t"]
 STOCKISTS = ["S1", "S1", "S1", "S2", "S3", "S4", "S5", "S10", " S2", "S3\xa0", "s1", "", " ", None]
-RARE_STOCKISTS = ["U1", "U2", " U2", "U3", "U4", "U5", "N1", "N2", "N3", "Ü0"]
+RARE_STOCKISTS = ["U1", "U2", " U2", "U3", "U4", "U5", "N1", "N2", "N3", "Ü0", "\N{PILL}", "\N{FULLWIDTH TILDE}"]
 HQS = ["H1", "H1", "H2", "H3", " H2", "h1", "", None]
 HQ_NAMES = ["Malda", "MALDA ", "malda (Vacant BE 1)", "Pune", "Pune", "H1", "Süd", "SÜD", "", None]
 NAMES = ["Asha Medical", "ASHA-MEDICALS", "Usha Medical", "A", "AB", "बी"]
@@ -150,12 +150,16 @@ class _Maker(Random):
         odd = [[], header, lines[0][:3], lines[1][:7], lines[2], [0, None, "", 0.0, None, *lines[3][5:]]]
         return [["Sales register"]] * (header_row - 1) + [header] + lines + odd
 
+    def mislabelled(self, sound: dict) -> dict | None:
+        faults = [None, sound | {"kind": None}, sound | {"text": None}, sound | {"kind": "number"}]
+        return self.choice(faults) if self.random() < 0.04 else sound
+
     def report_rows(self) -> list[dict]:
         sheets = [self.sheet(header, header_row) for header in HEADERS for header_row in (1, 3, 4)]
         sheets += [self.sheet(HEADERS[0], 10), self.sheet(HEADERS[0], 11)]
         sheets.append([["Stockist wise"], *self.sheet(HEADERS[3], 2)])
         return [
-            {"file_name": f"report{number}.xlsx", "row_no": row_no, "cells": [cell(value) for value in row]}
+            {"file_name": f"report{number}.xlsx", "row_no": row_no, "cells": [self.mislabelled(cell(v)) for v in row]}
             for number, sheet in enumerate(sheets)
             for row_no, row in enumerate(sheet, start=1)
         ]

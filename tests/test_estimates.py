@@ -148,7 +148,7 @@ def test_segments_are_settled_and_tighter_than_grouping_by_top_brand(spark, larg
     means = mixes.groupby(result.segment).mean()
     nearest = means.apply(lambda mean: ((mixes - mean) ** 2).sum(axis=1), axis=1).idxmin()
     assert list(means.index) == list(range(6)) and (nearest == result.segment).mean() >= 0.97
-    assert scatter(result.segment) < scatter(bought[bought.sum().nlargest(6).index].idxmax(axis=1))
+    assert scatter(result.segment) < 0.9 * scatter(bought[bought.sum().nlargest(6).index].idxmax(axis=1))
 
 
 @pytest.mark.parametrize("codes", [[], ["a"], ["a", "a2", "b"]])
