@@ -42,11 +42,11 @@ def from_parts(parts: ColumnOrName) -> Column:
 
 
 def club_products(sales: DataFrame, clubbing: DataFrame) -> DataFrame:
-    """Add ``brand``, ``canonical_product_code`` and ``is_listed``. A code without a canonical one stays as it is."""
+    """Set ``brand``, ``canonical_product_code`` and ``is_listed``. A code without a canonical one stays as it is."""
     products = project(
         clubbing, "raw_product_code", "canonical_product_code", brand="canonical_brand", is_listed=F.lit(True)
     )
-    return sales.join(products, "raw_product_code", "left").withColumns(
+    return sales.drop("brand", "canonical_product_code").join(products, "raw_product_code", "left").withColumns(
         {
             "canonical_product_code": F.coalesce("canonical_product_code", "raw_product_code"),
             "is_listed": F.isnotnull("is_listed"),

@@ -37,13 +37,15 @@ def team_sales(sales: DataFrame, mapping: DataFrame, chains: DataFrame, by: Sequ
     A fine breakdown leaves about as many rows per person as per stockist, so the shares climb the hierarchy instead.
     """
     breakdown = [name for name in by if name != "stockist_code"]
-    sold = summarize(sales, ["stockist_code", *breakdown], quantity=total("quantity"), amount=total("amount"))
+    # Doubles that hold whole hundredths add up exactly to 2**53, in a third of the space that wide decimals take.
+    hundredths = {name: (total(name) * 100).cast("double") for name in ("quantity", "amount")}
+    sold = summarize(sales, ["stockist_code", *breakdown], **hundredths)
     return summarize(
         lookup(sold, team_parts(mapping, chains), ["stockist_code"]),
         ["emp_id", *by],
-        quantity=from_parts(F.expr("sum(quantity * parts)")),
-        amount=from_parts(F.expr("sum(amount * parts)")),
-        own_amount=from_parts(total(F.expr("amount * own_parts"))),
+        quantity=F.expr("sum(quantity * parts)") / (100 * PARTS),
+        amount=F.expr("sum(amount * parts)") / (100 * PARTS),
+        own_amount=total(F.expr("amount * own_parts")) / (100 * PARTS),
     )
 
 

@@ -67,6 +67,8 @@ class Sheet:
         number, column_number = 0, cache(_column_number)
         for row in self._stream(self._part, "*/{*}sheetData"):
             number = int(row.get("r", number + 1))
+            if not 0 < number < 2**31:
+                raise ValueError(f"no sheet has a row {number}")
             namespace = row.tag.removesuffix("row")
             cells: list[Cell] = []
             for cell in row.findall(f"{namespace}c"):

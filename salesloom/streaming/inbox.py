@@ -48,6 +48,7 @@ def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str
     """Start a query whose progress is kept beside its tables, so that a restart resumes where it stopped.
 
     It looks for new files at an interval such as ``1 minute``. Without one, it takes what has arrived and ends.
+    The tables remember batch numbers, so to start over, use a new warehouse and not just a new progress folder.
     """
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return timed.option("checkpointLocation", f"{warehouse.path}/progress/{name}").start()

@@ -72,6 +72,7 @@ def test_a_sales_import_matches_by_name_quarantines_bad_rows_and_runs_once(wareh
     for _ in range(2):
         sales = import_sales(warehouse, str(tmp_path / "sales.csv")).read()
         assert bag(sales, "id", "distributor_code", "amount", "hq_code") == Counter([(1, "007", 0, None)])
+        assert sales.first().uploaded_at is not None
     rejected = keyed(warehouse.derived("primary_sales_rejected_imports").read(), "reject_reason", "raw_row")
     assert set(rejected) == {"missing_period_month", "bad_amount", "malformed_line"} and "n/a" in rejected["bad_amount"]
 

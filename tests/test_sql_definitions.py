@@ -1,5 +1,6 @@
-"""Every query that SQL can state returns exactly what its SQL definition does."""
+"""Every query that SQL can state returns exactly what its SQL definition does, without Python or a cross join."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -19,7 +20,9 @@ def results(request, spark, folders):
     """The selected queries, run a few at a time in sessions of their own; one alone leaves most cores idle."""
 
     def run(name: str, tables: str):
-        return QUERIES[name](spark.newSession(), folders[tables]).toArrow()
+        result = QUERIES[name](spark.newSession(), folders[tables])
+        assert not re.search("Cartesian|NestedLoop|Python", result._jdf.queryExecution().executedPlan().toString())
+        return result.toArrow()
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(max_workers=5)
