@@ -74,5 +74,6 @@ def _upload_step(uploaded_by: str, uploaded_at: datetime) -> Step:
 
 def _stamped_lines(warehouse: Warehouse, rows: DataFrame, uploaded_by: str, uploaded_at: datetime) -> DataFrame:
     landed = land_reports(rows, scratch_folder(warehouse.spark, "upload"))
-    warehouse.derived(REJECTED_REPORT_ROWS).append(landed.quarantine, _upload_step(uploaded_by, uploaded_at))
+    step = _upload_step(uploaded_by, uploaded_at)
+    warehouse.derived(REJECTED_REPORT_ROWS).append(landed.quarantine.withColumn("upload", F.lit(step.job)), step)
     return uploads.stamp_upload(landed.lines, uploaded_at, uploaded_by)

@@ -22,13 +22,13 @@ def linked_groups(pairs: DataFrame, member: str, link: str) -> DataFrame:
     anchors = summarize(memberships, ["link"], lesser=F.min("node"))
     edges = lookup(memberships, anchors, ["link"]).where("node != lesser").select("node", "lesser").distinct()
     ends = project(memberships, "node", anchored=F.lit(0)).union(project(anchors, node="lesser", anchored=F.lit(1)))
-    nodes = summarize(ends, ["node"], anchored=F.sum("anchored")).join(contract_to_stars(edges), "node", "left")
+    nodes = summarize(ends, ["node"], anchored=F.sum("anchored")).join(collapse_to_stars(edges), "node", "left")
     grouped = nodes.withColumn("group_id", F.coalesce("lesser", "node"))
     sizes = summarize(grouped, ["group_id"], members=F.count("*"), links=F.sum("anchored"))
     return lookup(grouped, sizes, ["group_id"]).select(F.col("node").alias(member), "group_id", "members", "links")
 
 
-def contract_to_stars(edges: DataFrame) -> DataFrame:
+def collapse_to_stars(edges: DataFrame) -> DataFrame:
     """Rewire edges from a ``node`` to a ``lesser`` one until each node points only at its component's least."""
     while True:
         edges = checkpoint(_small_star(_large_star(edges)))

@@ -83,9 +83,10 @@ def check_rules(tables: Tables, rules: Iterable[Rule]) -> DataFrame:
 
 
 def check_master_data(employees: DataFrame, mapping: DataFrame, edit_log: DataFrame) -> DataFrame:
-    """The standing rules: managers exist, stockists are mapped once, and edits come once and name their key."""
+    """The standing rules: people and stockists are listed once, managers exist, and edits come once, with a key."""
     stored = {EMPLOYEES.name: employees, MAPPING.name: mapping, EDIT_LOG.name: edit_log}
     stored_rules = [
+        PrimaryKey("employee_key", EMPLOYEES.name, EMPLOYEES.key),
         ForeignKey("unknown_manager", EMPLOYEES.name, ["manager_emp_id"], EMPLOYEES.name, EMPLOYEES.key),
         Unique("repeated_stockist", MAPPING.name, ["stockist_code"]),
         Unique("repeated_edit", EDIT_LOG.name, ["edit_id"]),

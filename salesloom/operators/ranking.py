@@ -24,6 +24,10 @@ def running_totals(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName], **addends: Column
 ) -> DataFrame:
     """Add the running sum of each non-null addend, through the current row, within each group of keys."""
+    if not keys:
+        # One constant group spares the log Spark's warning about the small window over the ranges' totals.
+        grouped = rows.withColumn("everything", F.lit(0))
+        return running_totals(grouped, ["everything"], order_by, **addends).drop("everything")
     # Range bounds come from a sample; the checkpoint pins them for both uses below and for any retried task.
     ranged = checkpoint(rows.repartitionByRange(*keys, *order_by).withColumn("range_no", F.spark_partition_id()))
     cell = [*keys, "range_no"]

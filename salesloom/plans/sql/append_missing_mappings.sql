@@ -7,7 +7,7 @@ all_rows AS (
     SELECT stockist_code, owner IS NULL, true
     FROM (SELECT stockist_code, coalesce(*COLUMNS('emp_id')) AS owner FROM suggest_missing_mappings)
 ),
-judged AS (
+flagged AS (
     SELECT s.*,
            NOT EXISTS (
                FROM all_rows m
@@ -25,4 +25,4 @@ SELECT period_year, period_month,
        coalesce(sum(amount) FILTER (is_gap AND is_new), 0)::DECIMAL(28, 2) AS gap_after,
        coalesce(sum(amount * times_unowned) FILTER (NOT is_new), 0)::DECIMAL(28, 2) AS unowned_before,
        coalesce(sum(amount * times_unowned) FILTER (is_new), 0)::DECIMAL(28, 2) AS unowned_after
-FROM judged GROUP BY ALL
+FROM flagged GROUP BY ALL

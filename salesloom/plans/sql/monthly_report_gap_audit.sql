@@ -19,7 +19,7 @@ lines AS (
     FROM report_cells JOIN layouts USING (file_name)
     WHERE row_no > header_row AND NOT in_blank_row GROUP BY file_name, row_no
 ),
-judged AS (
+flagged AS (
     SELECT year(fiscal_day)::INT AS period_year, month(fiscal_day)::INT AS period_month, amount,
            code <> '' AND NOT EXISTS (FROM stockist_mapping WHERE trim(stockist_code, $WS) = code) AS is_gap
     FROM lines WHERE fiscal_day IS NOT NULL AND amount IS NOT NULL
@@ -27,4 +27,4 @@ judged AS (
 SELECT period_year, period_month, count(*) AS line_count, coalesce(sum(amount), 0)::DECIMAL(28, 2) AS total_amount,
        coalesce(sum(amount) FILTER (is_gap), 0)::DECIMAL(28, 2) AS gap_amount,
        coalesce(100 * sum(amount) FILTER (is_gap) / nullif(sum(amount), 0), 0) AS gap_pct
-FROM judged GROUP BY GROUPING SETS ((period_year, period_month), ())
+FROM flagged GROUP BY GROUPING SETS ((period_year, period_month), ())

@@ -53,17 +53,23 @@ class Folder:
         for seconds_ago, name in enumerate(reversed(names)):
             self._system.setTimes(self._at(name), (now - seconds_ago) * 1_000, -1)
 
-    def new_temporary_folder(self, prefix: str) -> str:
-        """Make a uniquely named subfolder that is removed when the application exits."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        self._system.mkdirs(self._at(name))
-        self._system.deleteOnExit(self._at(name))
-        return f"{self.path}/{name}"
-
     def _at(self, name: str):
         return self._path_type(f"{self.path}/{name}")
 
 
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder that is removed when the application exits, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
+        self._system.mkdirs(self._at(""))
+        self._system.deleteOnExit(self._at(""))
+
+    def remove(self) -> None:
+        self._system.delete(self._at(""), True)
+        self._system.cancelDeleteOnExit(self._at(""))
+
+
 def _name(status, pattern: str) -> str:
     """The end of a listed path that corresponds to the pattern."""
     return "/".join(status.getPath().toString().split("/")[-pattern.count("/") - 1 :])

@@ -6,16 +6,36 @@ Everything kept here is on shared storage, so it survives the loss of any execut
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesloom.sources.files import Folder
+from salesloom.sources.files import TemporaryFolder
+
+_short_lived: ContextVar[list[TemporaryFolder] | None] = ContextVar("short_lived", default=None)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder that lasts as long as the application."""
-    return Folder(spark, _shared_folder(spark)).new_temporary_folder(purpose)
+    """A new, empty folder that lasts as long as the application, or the surrounding ``short_lived_scratch``."""
+    folder = TemporaryFolder(spark, _shared_folder(spark), purpose)
+    if (made := _short_lived.get()) is not None:
+        made.append(folder)
+    return folder.path
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Afterwards, remove the scratch folders made inside, so that a stream does not pile them up batch by batch."""
+    made: list[TemporaryFolder] = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from salesloom.sources.files import Folder
@@ -98,7 +99,7 @@ class StoredTable:
             raise FileNotFoundError(f"no table is stored at {self.path}")
         folders = version.folders if partitions is None else self._divide(version, partitions)[0]
         if not folders:
-            return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
+            return self.spark.createDataFrame(to_arrow_schema(schema).empty_table(), schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
         return reader.parquet(*[f"{self.path}/{name}" for name in folders]).select(*schema.fieldNames())
 

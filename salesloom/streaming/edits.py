@@ -9,7 +9,7 @@ from salesloom.jobs.edits import merge_edits, quarantine_edits
 from salesloom.operators.edits import EDIT_ORDER, last_edits, newer_than, valid_edits
 from salesloom.parallel import together
 from salesloom.schemas import TableSpec
-from salesloom.sources.scratch import materialize
+from salesloom.sources.scratch import materialize, short_lived_scratch
 from salesloom.sources.warehouse import Warehouse
 from salesloom.streaming.inbox import start
 
@@ -33,6 +33,7 @@ def apply_arriving_edits(
         merge_edits(table, spec, deciding)
         applied.append(deciding)
 
+    @short_lived_scratch()
     def handle(batch: DataFrame, batch_id: int) -> None:
         together(warehouse.spark, lambda: quarantine_edits(warehouse, spec, batch), lambda: merge(batch))
 

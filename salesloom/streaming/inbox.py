@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -37,7 +38,8 @@ def replay(rows: DataFrame, batches: int = 3, in_order_of: str | None = None) ->
     spark = rows.sparkSession
     inbox = Folder(spark, f"{scratch_folder(spark, 'replay')}/inbox")
     rows_per_file = math.ceil(rows.count() / (spark.sparkContext.defaultParallelism * batches))
-    ordered = rows.orderBy(in_order_of) if in_order_of else rows
+    # The second sort key lets a very common value span several tasks.
+    ordered = rows.orderBy(in_order_of, F.monotonically_increasing_id()) if in_order_of else rows
     ordered.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox.path)
     names = inbox.glob("*.parquet")
     inbox.date_in_order(names)

@@ -12,7 +12,7 @@ from salesloom.operators.keyed import project, summarize
 from salesloom.operators.reports import LINE_COLUMNS
 from salesloom.parallel import together
 from salesloom.schemas import SALES
-from salesloom.sources.scratch import materialize, scratch_folder
+from salesloom.sources.scratch import materialize, scratch_folder, short_lived_scratch
 from salesloom.sources.stored import Step, StoredTable
 from salesloom.sources.warehouse import Warehouse
 from salesloom.sources.workbooks import read_sheets
@@ -42,6 +42,7 @@ def ingest_workbooks(files: DataFrame, warehouse: Warehouse, every: str | None =
     """
     lines, quarantine, seen = workbook_lines(warehouse), workbook_quarantine(warehouse), seen_workbooks(warehouse)
 
+    @short_lived_scratch()
     def load(batch: DataFrame, batch_id: int) -> None:
         hashed = project(batch, "file_name", content_hash=F.sha2(F.coalesce("content", F.lit(b"")), 256))
         firsts = summarize(hashed, ["content_hash"], file_name=F.min("file_name"))

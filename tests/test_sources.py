@@ -7,10 +7,12 @@ import pytest
 
 from salesloom.commands import import_database
 from salesloom.jobs.imports import import_master, import_sales
+from salesloom.parallel import together
 from salesloom.schemas import EMPLOYEES, MAPPING, SALES
 from salesloom.sources.database import Connection, read_database
 from salesloom.sources.extracts import write_csv
 from salesloom.sources.files import Folder
+from salesloom.sources.scratch import scratch_folder, short_lived_scratch
 from salesloom.sources.stored import Step, StoredTable
 from tests.support import bag, frame, keyed, stamp, table
 
@@ -55,6 +57,14 @@ def test_a_second_writer_of_the_same_version_fails(spark, tmp_path):
     assert folder.read_text("1.json") == "first"
 
 
+def test_short_lived_scratch_removes_only_what_was_made_inside(spark):
+    lasting = scratch_folder(spark, "test")
+    with short_lived_scratch():
+        passing = together(spark, lambda: scratch_folder(spark, "test"), lambda: scratch_folder(spark, "test"))
+        assert all(Folder(spark, path).exists("") for path in passing)
+    assert [Folder(spark, path).exists("") for path in (lasting, *passing)] == [True, False, False]
+
+
 def test_any_text_survives_a_csv_extract(warehouse, tmp_path):
     pieces = ["", " ", "\t", ",", '"', "\\", "\n", "\r", "#", "007", "बी"]
     texts = sorted({"".join(triple) for triple in product(pieces, repeat=3)} - {""})
@@ -87,6 +97,13 @@ def test_absent_master_columns_take_their_defaults(warehouse, tmp_path):
     }
 
 
+def test_an_extract_that_repeats_an_employee_is_refused(warehouse, tmp_path):
+    (tmp_path / "employees.csv").write_text("emp_id,name\nE1,x\nE1,y\n")
+    with pytest.raises(ValueError, match="repeats the key E1"):
+        import_master(warehouse, EMPLOYEES, str(tmp_path / "employees.csv"))
+    assert not warehouse.stored(EMPLOYEES).exists()
+
+
 @pytest.fixture(scope="module")
 def database(spark):
     """A mapping in an embedded, in-memory database. The password is made up for the test."""
