@@ -27,8 +27,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("salesloom").setLevel(logging.INFO)
     spark = build_session(options.pop("master"), dict(setting.split("=", 1) for setting in options.pop("conf")))
     if options.pop("command") == "query":
-        path, file_format = options.pop("save_to"), options.pop("format")
-        _deliver(run(spark, folder, **options), path, file_format)
+        condition, path, file_format = options.pop("where"), options.pop("save_to"), options.pop("format")
+        _deliver(run(spark, folder, **options).where(condition), path, file_format)
     elif (result := run(Warehouse(spark, folder), **options)) is not None:
         result.show(truncate=False)
 
@@ -43,6 +43,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     query = jobs.add_parser("query", help="Show or save the result of a ready-made query.")
     for named in _add_functions(query.add_subparsers(required=True, metavar="NAME"), QUERIES, skipped=2):
+        named.add_argument("--where", default="true", help="a SQL condition on the result, such as period_year = 2026")
         named.add_argument("--save-to", help="a new folder for the whole result; without it the first rows are shown")
         named.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
     return parser

@@ -10,6 +10,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 
+from salesloom.functions.money import LAKH
 from salesloom.jobs import dashboard, edits, imports, mapping, sales, targets
 from salesloom.jobs.reports import audit_reports, audit_workbooks, write_cells
 from salesloom.operators import coverage, master, reports, sheets
@@ -126,9 +127,9 @@ def scan_cells(warehouse: Warehouse, workbooks: str, output: str, sheet: str | N
     return write_cells(read_workbook_files(warehouse.spark, workbooks), output, sheet)
 
 
-def publish(warehouse: Warehouse, output: str, year: int, month: int) -> None:
-    """Publish the dashboard's tables for a fiscal month."""
-    dashboard.publish_dashboard(warehouse, Warehouse(warehouse.spark, output), year, month)
+def publish(warehouse: Warehouse, output: str, year: int, month: int, target_scale: int = LAKH) -> None:
+    """Publish the dashboard's tables for a fiscal month. The scale is the currency in one unit of value target."""
+    dashboard.publish_dashboard(warehouse, Warehouse(warehouse.spark, output), year, month, target_scale)
 
 
 def unused_folders(warehouse: Warehouse, table: str) -> None:

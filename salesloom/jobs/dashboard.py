@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from salesloom.functions.fiscal import PERIOD
+from salesloom.functions.money import LAKH
 from salesloom.operators.attribution import attribute_sales
 from salesloom.operators.hierarchy import hierarchy_closure, management_chains
 from salesloom.operators.performance import dashboard
@@ -15,7 +16,9 @@ from salesloom.sources.stored import StoredTable
 from salesloom.sources.warehouse import Warehouse
 
 
-def publish_dashboard(source: Warehouse, output: Warehouse, year: int, month: int) -> StoredTable:
+def publish_dashboard(
+    source: Warehouse, output: Warehouse, year: int, month: int, target_scale: int = LAKH
+) -> StoredTable:
     """Publish ``sales_attributed``, ``team_members`` and ``dashboard``, and return the last.
 
     Each table switches to its new version at once, the figures last, so a stopped run leaves the old figures in place.
@@ -32,7 +35,7 @@ def publish_dashboard(source: Warehouse, output: Warehouse, year: int, month: in
     def publish_teams() -> DataFrame:
         chains = management_chains(employees)
         output.derived("team_members").replace(hierarchy_closure(chains))
-        return checkpoint(dashboard(sales, mapping, targets, employees, chains, year, month))
+        return checkpoint(dashboard(sales, mapping, targets, employees, chains, year, month, target_scale))
 
     _, figures = together(source.spark, publish_lines, publish_teams)
     published = output.derived("dashboard")

@@ -38,9 +38,10 @@ def coverage_gap(sales: DataFrame, mapping: DataFrame) -> DataFrame:
     """
     months = summarize(
         _monthly_stockists(sales, mapping), PERIOD, amount=F.sum("amount"), matched=total("amount", F.col("is_mapped"))
-    )
-    levels = months.where(F.col("amount") != 0).groupingSets([PERIOD, ["period_year"]], *PERIOD)
-    sums = levels.agg(F.sum("amount").alias("amount"), F.sum("matched").alias("matched"))
+    ).where(F.col("amount") != 0)
+    # Unlike grouping sets, a union lets a filter on the result's year reach the scan.
+    years = summarize(months, ["period_year"], amount=F.sum("amount"), matched=F.sum("matched"))
+    sums = months.unionByName(years, allowMissingColumns=True)
     amount, gap = F.col("amount"), F.col("amount") - F.col("matched")
     return project(
         sums,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from salesloom.operators import attribution, ranking
 from salesloom.operators.keyed import lookup, summarize
 from salesloom.plans.catalog import QUERIES
-from salesloom.schemas import CLUBBING, EMPLOYEES, MAPPING, SALES, STOCK_STATEMENTS
+from salesloom.schemas import CLUBBING, EMPLOYEES, MAPPING, SALES, STOCK_STATEMENTS, TARGETS
 from tests.support import bag, frame, keyed, table
 
 
@@ -97,13 +97,32 @@ def test_team_totals_read_four_columns_and_stay_in_the_jvm(spark, awkward_dir, c
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
 
 
-def test_stock_statements_skip_the_sales_partitions_of_other_periods(spark, warehouse, tmp_path):
-    lines = [{"period_year": year, "period_month": 1, "stockist_code": "S", "quantity": 2} for year in (2020, 2026)]
+def test_ranks_survive_the_loss_of_all_shuffle_output(spark, scores, as_if_large):
+    ranked = ranking.with_position(scores, [], [F.desc("score"), "id"])
+    before = ranked.collect()
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert ranked.collect() == before
+    assert sorted(row.position for row in before) == list(range(1, 901))
+
+
+@pytest.mark.parametrize(
+    ("query", "condition", "column"),
+    [
+        ("scope_stock_statement", "true", "primary_units"),
+        ("coverage_gap_by_month", "period_year = 2026", "total_amount"),
+        ("target_achievement", "period_year = 2026", "sales"),
+    ],
+)
+def test_the_sales_partitions_of_other_periods_are_not_read(spark, warehouse, tmp_path, query, condition, column):
+    line = {"period_month": 1, "stockist_code": "S", "quantity": 2, "amount": 2}
+    lines = [line | {"period_year": year} for year in (2020, 2026)]
     warehouse.stored(SALES).replace(table(SALES, *lines))
     warehouse.stored(MAPPING).replace(table(MAPPING, {"stockist_code": "S", "be_emp_id_1": "E"}))
     warehouse.stored(EMPLOYEES).replace(table(EMPLOYEES, {"emp_id": "E"}))
     warehouse.stored(STOCK_STATEMENTS).replace(table(STOCK_STATEMENTS, lines[1] | {"scope_emp_id": "E"}))
+    warehouse.stored(TARGETS).replace(table(TARGETS))
     # The old year's file is damaged on purpose, so that reading it would fail the query.
     (old_file,) = tmp_path.rglob("period_year=2020/*/*.parquet")
     old_file.write_bytes(b"not parquet")
-    assert QUERIES["scope_stock_statement"](spark, warehouse.path).first().primary_units == 2
+    assert QUERIES[query](spark, warehouse.path).where(condition).first()[column] == 2
