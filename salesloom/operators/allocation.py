@@ -109,6 +109,7 @@ def hqs_without_targets(employees: DataFrame, sheet: DataFrame) -> DataFrame:
         **{name: strip_to_empty(name) for name in ("emp_id", "hq_code", *REP_ATTRIBUTES)},
     )
     planned = project(sheet, hq_code=strip("hq_code")).distinct()
+    # The result lists a territory's reps in one cell, so they are gathered, but only for the territories reported.
     rosters = summarize(
         lookup(reps, planned, ["hq_code"], "left_anti"),
         ["hq_code"],

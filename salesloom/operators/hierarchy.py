@@ -127,10 +127,11 @@ def build_hierarchy(sheet: DataFrame, mapping: DataFrame, top: str) -> DataFrame
     """
     links = _offered_links(sheet, mapping)
     the_top = sheet.sparkSession.range(0, 1, numPartitions=1).select(F.lit(top).alias("emp_id"))
+    offer = F.struct("source", "position", "slot", "manager_emp_id", "basis")
     options = summarize(
         links.unionByName(the_top, allowMissingColumns=True),
         ["emp_id", "manager_emp_id"],
-        offer=F.min(F.when(F.isnotnull("manager_emp_id"), F.struct("source", "position", "manager_emp_id", "basis"))),
+        offer=F.min(F.when(F.isnotnull("manager_emp_id"), offer)),
     )
     people = summarize(options, ["emp_id"], offer=F.min("offer"), candidates=F.count("manager_emp_id"))
     is_top = F.col("emp_id") == top
@@ -150,18 +151,18 @@ def _offered_links(sheet: DataFrame, mapping: DataFrame) -> DataFrame:
         cleaned = strip_to_null(column)
         return F.when(ascii_upper(cleaned) != VACANT, cleaned)
 
-    def link(child: Column, parent: Column) -> Column:
-        return F.struct(child.alias("emp_id"), F.nullif(parent, child).alias("manager_emp_id"))
+    def link(child: Column, parent: Column, slot: Column) -> Column:
+        return F.struct(child.alias("emp_id"), F.nullif(parent, child).alias("manager_emp_id"), slot.alias("slot"))
 
     named = (*SHEET_SLOTS, "manager_emp_id")
     from_sheet = (
         project(sheet.where(F.isnotnull("hq_code")), "row_no", **{name: person(name) for name in named})
-        .withColumn("links", F.array(*[link(F.col(name), F.col("manager_emp_id")) for name in named]))
+        .withColumn("links", F.transform(F.array(*named), lambda child, n: link(child, F.col("manager_emp_id"), n)))
         .selectExpr("inline(links)", "'sheet' AS basis", "1 AS source", "row_no AS position")
     )
     from_mapping = (
         project(mapping, "id", ladder=F.array_compact(F.array(*map(person, MANAGER_SLOTS))))
-        .withColumn("links", F.transform("ladder", lambda child, index: link(child, F.get("ladder", index + 1))))
+        .withColumn("links", F.transform("ladder", lambda child, n: link(child, F.get("ladder", n + 1), n)))
         .selectExpr("inline(links)", "'mapping' AS basis", "2 AS source", "id AS position")
     )
     return from_sheet.union(from_mapping).where(F.isnotnull("emp_id"))

@@ -46,7 +46,7 @@ def shared_territory_groups(mapping: DataFrame) -> DataFrame:
 
 
 def multi_rep_hqs(employees: DataFrame) -> DataFrame:
-    """The territory names that have several reps, with their ids."""
+    """The territory names that have several reps. ``rep_ids`` lists them in one cell, so it grows with the name."""
     names = summarize(
         select_reps(employees, ignore_case=False),
         ["hq_name"],

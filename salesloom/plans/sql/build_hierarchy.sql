@@ -11,13 +11,13 @@ mapping_ids AS (
     WHERE upper(emp_id) NOT IN ('', 'VACANT')
 ),
 links AS (
-    SELECT r.emp_id, m.emp_id AS manager, 'sheet' AS source, row_no AS place
+    SELECT r.emp_id, m.emp_id AS manager, 'sheet' AS source, row_no AS place, 0 AS rung
     FROM sheet_ids r JOIN sheet_ids m USING (row_no) WHERE m.slot = 'manager_emp_id'
     UNION ALL
-    SELECT emp_id, lead(emp_id) OVER (PARTITION BY id ORDER BY rung), 'mapping', id FROM mapping_ids
+    SELECT emp_id, lead(emp_id) OVER (PARTITION BY id ORDER BY rung), 'mapping', id, rung FROM mapping_ids
 ),
 chosen AS (
-    SELECT emp_id, first(manager ORDER BY source DESC, place) AS manager, max(source) AS source,
+    SELECT emp_id, first(manager ORDER BY source DESC, place, rung) AS manager, max(source) AS source,
            count(DISTINCT manager) AS candidates
     FROM links WHERE links.manager <> emp_id GROUP BY emp_id
 ),

@@ -63,7 +63,7 @@ class Sheet:
         self._date_styles = _date_styles(self._parse(styles)) if styles else set()
 
     def rows(self) -> Iterator[tuple[int, list[Cell]]]:
-        """Each stored row with its number. Gaps between cells are filled with empty ones."""
+        """Each stored row with its number, gaps filled with empty cells. An empty sheet has one empty row."""
         number, column_number = 0, cache(_column_number)
         for row in self._stream(self._part, "*/{*}sheetData"):
             number = int(row.get("r", number + 1))
@@ -77,6 +77,8 @@ class Sheet:
                     cells += [EMPTY] * gap
                 cells.append(self._read_cell(cell, namespace))
             yield number, cells
+        if number == 0:
+            yield 1, []
 
     def _read_cell(self, cell: Element, namespace: str) -> Cell:
         cell_type = cell.get("t", "n")

@@ -60,9 +60,12 @@ def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str
 def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
     """Give the queries started inside this many state stores, instead of one per shuffle partition of the session."""
     setting = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(setting)
+    before = spark.conf.get(setting, None)
     spark.conf.set(setting, count)
     try:
         yield
     finally:
-        spark.conf.set(setting, before)
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)

@@ -8,7 +8,7 @@ import pytest
 from salesloom.commands import import_database
 from salesloom.jobs.imports import import_master, import_sales
 from salesloom.parallel import together
-from salesloom.schemas import EMPLOYEES, MAPPING, SALES
+from salesloom.schemas import EMPLOYEES, MAPPING, MAPPING_COLUMNS, SALES
 from salesloom.sources.database import Connection, read_database
 from salesloom.sources.extracts import write_csv
 from salesloom.sources.files import Folder
@@ -75,6 +75,12 @@ def test_any_text_survives_a_csv_extract(warehouse, tmp_path):
     assert bag(import_sales(warehouse, str(tmp_path / "extract")).read()) == bag(sales)
 
 
+def test_empty_rows_and_rows_that_look_like_the_header_survive_a_csv_extract(warehouse, tmp_path):
+    rows = table(MAPPING, {}, {name: name for name in MAPPING_COLUMNS}, {"distributor_code": "#7"}, {}).coalesce(1)
+    write_csv(rows, str(tmp_path / "extract"), MAPPING_COLUMNS)
+    assert bag(import_master(warehouse, MAPPING, str(tmp_path / "extract")).read()) == bag(rows)
+
+
 def test_a_sales_import_matches_by_name_quarantines_bad_rows_and_runs_once(warehouse, tmp_path):
     header = "amount,period_month,distributor_code,period_year,extra"
     lines = [header, ",1,007,2026,x", "5,,1,2026,x", "n/a,1,1,2026,x", "5,1"]
