@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.operators.keyed import lookup, project, summarize
-from salesloom.sources.scratch import checkpoint
+from salesloom.sources.scratch import checkpoint, iterate
 
 
 def linked_groups(pairs: DataFrame, member: str, link: str) -> DataFrame:
@@ -30,12 +30,14 @@ def linked_groups(pairs: DataFrame, member: str, link: str) -> DataFrame:
 
 def collapse_to_stars(edges: DataFrame) -> DataFrame:
     """Rewire edges from a ``node`` to a ``lesser`` one until each node points only at its component's least."""
-    while True:
-        edges = checkpoint(_small_star(_large_star(edges)))
-        ends = edges.selectExpr("stack(2, node, true, lesser, false) AS (node, points)")
-        degrees = summarize(ends, ["node"], points=F.bool_or("points"), degree=F.count("*"))
-        if degrees.where("points AND degree > 1").isEmpty():
-            return edges
+    return iterate(edges, lambda current: _small_star(_large_star(current)), done=_are_stars)
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that points at another has no other edge."""
+    ends = edges.selectExpr("stack(2, node, true, lesser, false) AS (node, points)")
+    degrees = summarize(ends, ["node"], points=F.bool_or("points"), degree=F.count("*"))
+    return degrees.where("points AND degree > 1").isEmpty()
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from salesloom.functions.text import ascii_upper, strip_to_null
 from salesloom.operators.keyed import project, summarize
 from salesloom.schemas import MANAGER_SLOTS, SHEET_SLOTS
-from salesloom.sources.scratch import checkpoint, materialize
+from salesloom.sources.scratch import iterate, materialize
 
 REP_DESIGNATION = "BE"
 VACANT = "VACANT"
@@ -168,15 +168,16 @@ def _offered_links(sheet: DataFrame, mapping: DataFrame) -> DataFrame:
     return from_sheet.union(from_mapping).where(F.isnotnull("emp_id"))
 
 
-def _walk_up(walks: DataFrame, extended: Mapping[str, str], unfinished: str) -> DataFrame:
+def _walk_up(starts: DataFrame, extended: Mapping[str, str], unfinished: str) -> DataFrame:
     """Extend each walk by the walk ``ahead`` of it, the one starting at its ``next_id``, until none is unfinished."""
     # A finished walk gets a key of its own that matches nothing, so that finished walks do not pile up on null.
     meets = F.expr("coalesce(next_id, emp_id) = start_id AND next_id IS NOT NULL")
     columns = [f"{expression} AS {name}" for name, expression in extended.items()]
-    while True:
+
+    def jump(walks: DataFrame) -> DataFrame:
         onward = walks.selectExpr("emp_id AS start_id", "struct(*) AS ahead")
         for _ in range(JUMPS_PER_PASS):
             walks = walks.join(onward, meets, "left").selectExpr("emp_id", *columns)
-        walks = checkpoint(walks)
-        if walks.where(unfinished).isEmpty():
-            return walks
+        return walks
+
+    return iterate(starts, jump, done=lambda walks: walks.where(unfinished).isEmpty())

@@ -6,9 +6,10 @@ Everything kept here is on shared storage, so it survives the loss of any execut
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,6 +53,18 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return save(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows")
 
 
+def iterate(rows: DataFrame, step: Callable[[DataFrame], DataFrame], done: Callable[[DataFrame], bool]) -> DataFrame:
+    """Apply a step until the result is done, cutting the lineage after every pass.
+
+    A checkpoint keeps its plan's size estimate, and self-joins multiply that estimate until Spark spends its time on
+    numbers with millions of digits. So every third pass is written as a table, whose size is measured afresh.
+    """
+    for number in count(1):
+        rows = checkpoint(step(rows)) if number % 3 else materialize(step(rows), "pass")
+        if done(rows):
+            return rows
+
+
 def save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write the rows to a new Parquet folder and return them as stored."""
     rows.write.partitionBy(*partition_by).parquet(path)

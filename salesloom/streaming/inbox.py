@@ -42,7 +42,8 @@ def replay(rows: DataFrame, batches: int = 3, in_order_of: str | None = None) ->
     ordered = rows.orderBy(in_order_of, F.monotonically_increasing_id()) if in_order_of else rows
     ordered.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox.path)
     names = inbox.glob("*.parquet")
-    inbox.date_in_order(names)
+    if in_order_of:
+        inbox.date_in_order(names)
     return watch_inbox(spark, inbox.path, rows.schema, max(math.ceil(len(names) / batches), 1))
 
 

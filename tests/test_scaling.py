@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesloom.operators import attribution, ranking
+from salesloom.operators.components import linked_groups
+from salesloom.operators.hierarchy import downline
 from salesloom.operators.keyed import lookup, summarize
 from salesloom.plans.catalog import QUERIES
 from salesloom.schemas import CLUBBING, EMPLOYEES, MAPPING, SALES, STOCK_STATEMENTS, TARGETS
@@ -85,6 +87,16 @@ def test_a_lookup_in_an_aggregate_splits_a_hot_key(hot_sales):
     assert "skew=true" in final_plan(lookup(hot_sales, totals, ["stockist_code"], "left"))
 
 
+def test_one_group_strung_over_twenty_thousand_links(spark):
+    pairs = spark.range(20_000).selectExpr("concat(hash(id), '/', id) AS who", "explode(array(id, id + 1)) AS shares")
+    assert bag(linked_groups(pairs, "who", "shares"), "members", "links") == {(20_000, 20_001): 20_000}
+
+
+def test_a_reporting_line_of_a_hundred_thousand_people(spark):
+    employees = spark.range(100_000).selectExpr("string(id) AS emp_id", "string(id - 1) AS manager_emp_id")
+    assert downline(employees, "0").where("depth = int(emp_id)").count() == 100_000
+
+
 def test_top_stockists_are_cut_before_the_shuffle(spark, awkward_dir):
     plan = final_plan(QUERIES["top_stockists_per_manager"](spark, awkward_dir))
     assert re.search(r"WindowGroupLimit .*Partial", plan)
