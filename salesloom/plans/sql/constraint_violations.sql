@@ -3,8 +3,8 @@ WITH key_fields AS (
     SELECT table_name, unnest(CASE table_name
         WHEN 'employees' THEN ['emp_id']
         WHEN 'stock_statements' THEN ['scope_emp_id', 'period_year', 'period_month']
-        WHEN 'stock_statement_items' THEN ['scope_emp_id', 'period_year', 'period_month', 'stockist_code',
-            'product_code']
+        WHEN 'stock_statement_items'
+            THEN ['scope_emp_id', 'period_year', 'period_month', 'stockist_code', 'product_code']
     END) AS field, employee, stock
     FROM edit_log
 )

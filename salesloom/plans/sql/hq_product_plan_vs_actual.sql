@@ -9,8 +9,9 @@ WITH stacked AS (
            val_target_per_be::DECIMAL(28, 8) * 100000 AS planned
     FROM fiscal_targets
 ),
-lines AS (SELECT *, coalesce(amount, 0) - coalesce(planned, 0) AS variance FROM stacked
-    WHERE month_num BETWEEN 1 AND 12)
+lines AS (
+    SELECT *, coalesce(amount, 0) - coalesce(planned, 0) AS variance FROM stacked WHERE month_num BETWEEN 1 AND 12
+)
 SELECT hq_code, product_code, fiscal_year, coalesce(sum(quantity), 0)::DECIMAL(28, 2) AS quantity,
        coalesce(sum(unit_target_per_be), 0)::DECIMAL(28, 8) AS unit_target,
        coalesce(sum(amount), 0)::DECIMAL(28, 2) AS amount,

@@ -8,8 +8,8 @@ WITH bought AS (
 lines AS (
     SELECT *, coalesce(sale_rate::DOUBLE, worth / nullif(units, 0)) AS rate, coalesce(secondary_units, 0) AS sold_on,
            6 * coalesce(opening_units, 0) + coalesce(units, 0) AS held
-    FROM stock_statement_items LEFT JOIN bought USING (scope_emp_id, period_year, period_month, stockist_code,
-        product_code)
+    FROM stock_statement_items
+    LEFT JOIN bought USING (scope_emp_id, period_year, period_month, stockist_code, product_code)
 )
 SELECT scope_emp_id, period_year, period_month, stockist_code, product_code, coalesce(units, 0) / 6 AS primary_units,
        coalesce(worth, 0) / 6 AS primary_value, rate AS sale_rate, held / 6 AS total_units,

@@ -2,9 +2,8 @@
 -- uses: report_cells
 WITH headings AS (
     SELECT file_name, col, col = max(col) FILTER (stripped = 'Stockist Code') OVER (PARTITION BY file_name) AS is_code,
-           list_position(list_transform(['net value', 'net amt', 'amount', 'value', 'net'],
-               lambda word: contains(lower(text), word)),
-                         true) AS priority
+           ['net value', 'net amt', 'amount', 'value', 'net'] AS keywords,
+           list_position(list_transform(keywords, lambda word: contains(lower(text), word)), true) AS priority
     FROM report_cells WHERE row_no = 3 QUALIFY bool_or(col = 6 AND stripped = 'Bill Date') OVER (PARTITION BY file_name)
 ),
 lines AS (

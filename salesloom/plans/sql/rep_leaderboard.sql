@@ -5,8 +5,9 @@ WITH planned AS (
            (sum(val_target_per_be) * 100000)::DECIMAL(28, 4) AS target
     FROM fiscal_targets GROUP BY ALL
 ),
-sold AS (SELECT be_emp_id AS emp_id, period_year, period_month, sum(amount_sixths) AS sixths
-    FROM credited_lines GROUP BY ALL),
+sold AS (
+    SELECT be_emp_id AS emp_id, period_year, period_month, sum(amount_sixths) AS sixths FROM credited_lines GROUP BY ALL
+),
 scored AS (
     SELECT emp_id, period_year, period_month, region, coalesce(sixths, 0) / 6 AS sales, target,
            (coalesce(sixths, 0) * 100)::HUGEINT * 1000000 AS above, (target * 10000)::HUGEINT * 6 AS below,

@@ -2,8 +2,9 @@
 -- uses: stock_edits
 WITH deciding AS (
     FROM stock_edits WHERE table_name = 'stock_statements'
-    QUALIFY row_number() OVER (PARTITION BY scope_emp_id, period_year, period_month
-        ORDER BY updated_at DESC NULLS LAST, edit_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY scope_emp_id, period_year, period_month ORDER BY updated_at DESC NULLS LAST, edit_id DESC
+    ) = 1
 )
 SELECT * EXCLUDE (id) FROM stock_statements ANTI JOIN deciding USING (scope_emp_id, period_year, period_month)
 UNION ALL
