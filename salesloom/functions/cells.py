@@ -17,6 +17,9 @@ NON_ZERO = r"\A(?=.*[1-9])" + PLAIN_DECIMAL
 POSITIVE = r"\A(?!-)" + NON_ZERO
 YEAR_MONTH_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
+# How many cells, from the left, decide whether a row is blank.
+LEADING_CELLS = 5
+
 
 def text_at(cells: ColumnOrName, position: ColumnOrName) -> Column:
     """The text of the cell at a position; null for a null position or one beyond the row."""
@@ -38,9 +41,15 @@ def is_number(cell: Column, pattern: str) -> Column:
     return cell["kind"].eqNullSafe("number") & matches(strip(cell["text"]), pattern)
 
 
-def is_blank_row(cells: ColumnOrName, width: int = 5) -> Column:
+def is_blank_row(cells: ColumnOrName) -> Column:
     """Whether a row's leading cells hold nothing but numeric zeros, as in spacer and total rows."""
-    return ~F.exists(F.slice(cells, 1, width), lambda cell: _holds_text(cell) & ~is_number(cell, ZERO))
+    return ~F.exists(F.slice(cells, 1, LEADING_CELLS), lambda cell: _holds_text(cell) & ~is_number(cell, ZERO))
+
+
+def leads_with_text(cells: str) -> Column:
+    """Whether a leading cell holds something other than a number, which rules out a blank row without a lambda."""
+    leading = [f"get({cells}, {index})" for index in range(LEADING_CELLS)]
+    return F.expr(" OR ".join(f"({cell}.kind != 'number' AND {cell}.text != '')" for cell in leading))
 
 
 def last_number(cells: ColumnOrName, pattern: str) -> Column:

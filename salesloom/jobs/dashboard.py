@@ -30,7 +30,7 @@ def publish_dashboard(
     )
 
     def publish_lines() -> None:
-        output.derived("sales_attributed", PERIOD).replace(attribute_sales(sales, mapping, clubbing))
+        output.derived("sales_attributed", PERIOD).replace(attribute_sales(sales, mapping, clubbing), bulk=True)
 
     def publish_teams() -> DataFrame:
         chains = management_chains(employees)

@@ -14,22 +14,20 @@ from salesloom.sources.warehouse import Warehouse
 
 def apply_edit_log(warehouse: Warehouse, spec: TableSpec, edit_log: DataFrame) -> StoredTable:
     """Apply each key's last valid edit to a table, and quarantine the invalid edits."""
-    table, valid = warehouse.table(spec), edits.valid_edits(edit_log, spec)
+    return merge_edits(warehouse, spec, edits.standing_edits(edit_log, spec))
+
+
+def merge_edits(warehouse: Warehouse, spec: TableSpec, standing: DataFrame) -> StoredTable:
+    """Apply ``standing_edits``, rewriting only the partitions that they touch. Stored rows keep their ids.
+
+    Each invalid edit is kept once, with its reason, in ``<table>_rejected_edits``.
+    """
+    table, standing = warehouse.table(spec), materialize(standing, "edits")
+    valid, invalid = edits.valid_edits(standing, spec), edits.invalid_edits(standing, spec)
+    quarantine = warehouse.derived(f"{spec.name}_rejected_edits", schema=invalid.schema)
     together(
         warehouse.spark,
-        lambda: quarantine_edits(warehouse, spec, edit_log),
-        lambda: merge_edits(table, spec, materialize(edits.last_edits(valid, spec), "edits")),
+        lambda: table.rewrite_partitions(table.partitions_of(valid), lambda rows: edits.apply_edits(rows, valid, spec)),
+        lambda: quarantine.append(invalid.join(quarantine.read(), "edit_id", "left_anti")),
     )
     return table
-
-
-def quarantine_edits(warehouse: Warehouse, spec: TableSpec, edit_log: DataFrame) -> None:
-    """Keep each invalid edit once, with its reason, in ``<table>_rejected_edits``."""
-    invalid = edits.invalid_edits(edit_log, spec).distinct()
-    quarantine = warehouse.derived(f"{spec.name}_rejected_edits", schema=invalid.schema)
-    quarantine.append(invalid.join(quarantine.read(), "edit_id", "left_anti"))
-
-
-def merge_edits(table: StoredTable, spec: TableSpec, deciding: DataFrame) -> None:
-    """Apply one edit per key, rewriting only the partitions that they touch. Stored rows keep their ids."""
-    table.rewrite_partitions(table.partitions_of(deciding), lambda rows: edits.apply_edits(rows, deciding, spec))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesloom.operators.keyed import last_per_key, project
+from salesloom.operators.keyed import project
 from salesloom.schemas import EDIT_LOG, EMPLOYEES, STOCK_ITEMS, STOCK_STATEMENTS, TableSpec
 
 # The struct of the edit log that carries each table's values.
@@ -15,6 +15,17 @@ PAYLOADS = {EMPLOYEES.name: "employee", STOCK_STATEMENTS.name: "stock", STOCK_IT
 EDIT_ORDER = ("edited_at", "edit_id")
 
 
+def standing_edits(edit_log: DataFrame, spec: TableSpec) -> DataFrame:
+    """The rows of the log that matter to a table: each key's last valid edit, and every invalid edit once.
+
+    The log may be a stream. Each task reduces its own edits before the shuffle, so a busy key does no harm.
+    """
+    key = [f"{PAYLOADS[spec.name]}.{name}" for name in spec.key]
+    invalid_id = F.when(F.isnotnull("reject_reason"), F.col("edit_id")).alias("invalid_id")
+    last = F.max_by(F.struct(*edit_log.columns), F.struct(*EDIT_ORDER))
+    return _edits_of(edit_log, spec).groupBy(*key, invalid_id).agg(last.alias("edit")).select("edit.*")
+
+
 def invalid_edits(edit_log: DataFrame, spec: TableSpec) -> DataFrame:
     """A table's edits that cannot be applied, each with its ``reject_reason``."""
     return _edits_of(edit_log, spec).where(F.isnotnull("reject_reason"))
@@ -32,18 +43,6 @@ def valid_edits(edit_log: DataFrame, spec: TableSpec) -> DataFrame:
     return project(sound, "edit_id", "edited_at", "action", **values)
 
 
-def last_edits(edits: DataFrame, spec: TableSpec) -> DataFrame:
-    """Each key's deciding edit."""
-    return last_per_key(edits, spec.key, F.struct(*EDIT_ORDER))
-
-
-def newer_than(edits: DataFrame, applied: DataFrame, spec: TableSpec) -> DataFrame:
-    """The edits that come after everything already applied to their key."""
-    same_key = [F.expr(f"arrived.{name} = applied.{name}") for name in spec.key]
-    arrived_at, applied_at = (F.struct(*[f"{side}.{name}" for name in EDIT_ORDER]) for side in ("arrived", "applied"))
-    return edits.alias("arrived").join(applied.alias("applied"), [*same_key, arrived_at <= applied_at], "left_anti")
-
-
 def apply_edits(table: DataFrame, edits: DataFrame, spec: TableSpec) -> DataFrame:
     """The table after at most one edit per key.
 

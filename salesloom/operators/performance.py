@@ -49,11 +49,11 @@ def team_sales(sales: DataFrame, mapping: DataFrame, chains: DataFrame, by: Sequ
     )
 
 
-def personal_targets(targets: DataFrame) -> DataFrame:
-    """Each holder's ``val_target`` and ``unit_target`` per fiscal period, which lines them up with the sales."""
+def personal_targets(targets: DataFrame, by: Sequence[str] = PERIOD) -> DataFrame:
+    """Each holder's ``val_target`` and ``unit_target`` per group. Periods are fiscal, to line up with the sales."""
     return summarize(
         targets.withColumns(target_period()).where(has_period()),
-        ["emp_id", *PERIOD],
+        ["emp_id", *by],
         val_target=total("val_target_per_be"),
         unit_target=total("unit_target_per_be"),
     )
@@ -94,6 +94,30 @@ def target_achievement(
     )
 
 
+def product_achievement(
+    sales: DataFrame,
+    mapping: DataFrame,
+    clubbing: DataFrame,
+    targets: DataFrame,
+    chains: DataFrame,
+    target_scale: int = LAKH,
+) -> DataFrame:
+    """How much of its yearly target each team has sold of each canonical product, in units and in value."""
+    by = ["period_year", "product_code"]
+    clubbed = club_products(sales, clubbing).withColumnRenamed("canonical_product_code", "product_code")
+    sold = personal_sales(clubbed.where(has_period()), mapping, by, ["quantity", "amount"])
+    people = sold.unionByName(personal_targets(targets, by), allowMissingColumns=True)
+    sums = {name: total(name) for name in ("quantity", "amount", "unit_target", "val_target")}
+    return project(
+        roll_up(people, chains, by, **sums),
+        *("emp_id", *by),
+        units=from_parts("quantity"),
+        unit_target=F.col("unit_target").cast("double"),
+        unit_achievement_pct=percent(from_parts("quantity"), F.col("unit_target")),
+        **achievement(F.col("amount"), F.col("val_target"), target_scale),
+    )
+
+
 def yoy_growth(sales: DataFrame, mapping: DataFrame, chains: DataFrame) -> DataFrame:
     """Each team's monthly amount against the same month a year earlier; null where that month has no sales."""
     months = roll_up(personal_sales(sales.where(has_period()), mapping, PERIOD), chains, PERIOD, amount=F.sum("amount"))

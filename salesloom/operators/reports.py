@@ -19,6 +19,7 @@ from salesloom.sources.scratch import materialize
 TEXT_FIELDS = ("distributor_code", "stockist_code", "stockist_name", "hq_code", "hq_name", "raw_product_code")
 LINE_COLUMNS = ("bill_date", *PERIOD, *TEXT_FIELDS, "quantity", "amount")
 LINE_STATUSES = ("accepted", "blank", "bad_date", "no_amount")
+BELOW_HEADER = "row_no > header_row"
 
 # Lines bound for the sales table are rounded one by one; audits round only their totals.
 UNROUNDED = "decimal(28,10)"
@@ -119,39 +120,7 @@ def parse_reports(rows: DataFrame, profile: ReportProfile = STANDARD) -> DataFra
     The status is ``no_header`` throughout a file without one, ``heading`` down to the header, and below it one of
     ``LINE_STATUSES``. Rows that are not accepted keep their ``cells``. ``amount_guessed`` marks fallback amounts.
     """
-
-    def field(name: str) -> Column:
-        return cells.text_at("cells", f"{name}_col") if name in profile.fields else F.lit(None).cast("string")
-
-    # With the layouts' size known, Spark broadcasts them if they are few, and the wide rows need no shuffle.
-    located = lookup(rows, materialize(_layouts(rows, profile), "layouts"), ["file_name"], "left")
-    stated = located.withColumns({"bill_date": cells.parse_date(field("date")), "stated": _stated_amount(profile)})
-    guess = cells.last_number("cells", profile.fallback) if profile.fallback else F.lit(None)
-    amount = F.coalesce("stated", guess.try_cast(profile.amount_type))
-    status = (
-        F.when(F.isnull("header_row"), "no_header")
-        .when(F.expr("row_no <= header_row"), "heading")
-        .when(cells.is_blank_row("cells"), "blank")
-        .when(F.isnull("bill_date") & profile.needs_date, "bad_date")
-        .when(F.isnull("amount"), "no_amount")
-        .otherwise("accepted")
-    )
-    line = {
-        "bill_date": F.col("bill_date"),
-        "period_year": fiscal_year("bill_date"),
-        "period_month": fiscal_month("bill_date"),
-        **{name: strip_to_null(field(name)) for name in TEXT_FIELDS},
-        "quantity": cells.parse_decimal(field("quantity"), AMOUNT, allow_commas=True),
-        "amount": F.col("amount"),
-        "amount_guessed": F.isnull("stated"),
-    }
-    accepted = F.col("status") == "accepted"
-    return project(
-        stated.withColumn("amount", amount).withColumn("status", status),
-        *("file_name", "row_no", "status"),
-        **{name: F.when(accepted, value) for name, value in line.items()},
-        cells=F.when(~accepted, F.col("cells")),
-    )
+    return _parse(_with_layouts(rows, profile), profile)
 
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:
@@ -161,7 +130,7 @@ def accepted_lines(parsed: DataFrame) -> DataFrame:
 
 def report_lines(rows: DataFrame, profile: ReportProfile = STANDARD) -> DataFrame:
     """The sales lines of raw reports, for callers who need nothing about the other rows."""
-    return accepted_lines(parse_reports(rows, profile))
+    return accepted_lines(_parse(_with_layouts(rows, profile).where(BELOW_HEADER), profile))
 
 
 def rejected_rows(parsed: DataFrame) -> DataFrame:
@@ -170,6 +139,7 @@ def rejected_rows(parsed: DataFrame) -> DataFrame:
 
 
 def is_rejected() -> Column:
+    """Whether a parsed row belongs in quarantine."""
     return ~F.col("status").isin("accepted", "heading")
 
 
@@ -199,16 +169,72 @@ def _layouts(rows: DataFrame, profile: ReportProfile) -> DataFrame:
     return headers.withColumn("amount_cols", candidates).drop("headings")
 
 
-def _stated_amount(profile: ReportProfile) -> Column:
-    """The first usable amount among a row's amount columns."""
+def _with_layouts(rows: DataFrame, profile: ReportProfile) -> DataFrame:
+    # With the layouts' size known, Spark broadcasts them if they are few, and the wide rows need no shuffle.
+    return lookup(rows, materialize(_layouts(rows, profile), "layouts"), ["file_name"], "left")
 
-    def amount_at(position: Column) -> Column:
-        cell = F.try_element_at("cells", position)
-        text = cell["text"]
-        if profile.skip_zeros:
-            text = F.when(~cells.is_number(cell, cells.ZERO), text)
-        if profile.empty_is_zero:
-            text = F.when(position <= F.size("cells"), F.coalesce(strip_to_null(text), F.lit("0")))
-        return cells.parse_decimal(text, profile.amount_type, profile.allow_commas)
 
-    return F.get(F.array_compact(F.transform("amount_cols", amount_at)), 0)
+def _parse(located: DataFrame, profile: ReportProfile) -> DataFrame:
+    usable = F.array_compact(F.transform("amount_cols", lambda position: _amount_at(position, profile)))
+    guess = F.when(F.expr(BELOW_HEADER), cells.last_number("cells", profile.fallback) if profile.fallback else None)
+    status = (
+        F.when(F.isnull("header_row"), "no_header")
+        .when(~F.expr(BELOW_HEADER), "heading")
+        .when(cells.is_blank_row("cells"), "blank")
+        .when(F.isnull("bill_date") & profile.needs_date, "bad_date")
+        .when(F.isnull("amount"), "no_amount")
+        .otherwise("accepted")
+    )
+    stated = _pick_cells(located, profile).withColumn("stated", F.coalesce("first_amount", F.get(usable, 0)))
+    valued = stated.withColumn("amount", F.coalesce("stated", guess.try_cast(profile.amount_type)))
+    # A filter stops at a generator. Otherwise each filter on the result would get its own copy of the parsing.
+    parsed = F.inline(F.array(F.struct(status.alias("status"), "bill_date", "stated", "amount")))
+    line = {
+        "bill_date": F.col("bill_date"),
+        "period_year": fiscal_year("bill_date"),
+        "period_month": fiscal_month("bill_date"),
+        **{name: strip_to_null(F.col(name)) for name in TEXT_FIELDS},
+        "quantity": cells.parse_decimal(F.col("quantity"), AMOUNT, allow_commas=True),
+        "amount": F.col("amount"),
+        "amount_guessed": F.isnull("stated"),
+    }
+    accepted = F.col("status") == "accepted"
+    return project(
+        valued.select("file_name", "row_no", "cells", *TEXT_FIELDS, "quantity", parsed),
+        *("file_name", "row_no", "status"),
+        **{name: F.when(accepted, value) for name, value in line.items()},
+        cells=F.when(~accepted, F.col("cells")),
+    )
+
+
+def _pick_cells(located: DataFrame, profile: ReportProfile) -> DataFrame:
+    """Each row's ``bill_date``, ``first_amount`` and field texts. Only rows that these leave in doubt keep ``cells``.
+
+    Searching a row takes a lambda, and Spark must copy the whole row out of the Parquet batch to run one. Picking
+    cells by position needs no copy, so an ordinary line is narrow before any search begins.
+    """
+
+    def field(name: str) -> Column:
+        return cells.text_at("cells", f"{name}_col") if name in profile.fields else F.lit(None).cast("string")
+
+    picked = project(
+        located,
+        *("file_name", "row_no", "header_row", "amount_cols", "cells"),
+        bill_date=cells.parse_date(field("date")),
+        first_amount=_amount_at(F.get("amount_cols", 0), profile),
+        **{name: field(name) for name in (*TEXT_FIELDS, "quantity")},
+    )
+    is_complete = F.expr(f"{BELOW_HEADER} AND bill_date IS NOT NULL AND first_amount IS NOT NULL")
+    is_ordinary = is_complete & cells.leads_with_text("cells")
+    return picked.withColumn("cells", F.when(is_ordinary, None).otherwise(F.col("cells")))
+
+
+def _amount_at(position: Column, profile: ReportProfile) -> Column:
+    """The amount in a row's cell at a position; null if the profile finds it unusable."""
+    cell = F.try_element_at("cells", position)
+    text = cell["text"]
+    if profile.skip_zeros:
+        text = F.when(~cells.is_number(cell, cells.ZERO), text)
+    if profile.empty_is_zero:
+        text = F.when(position <= F.size("cells"), F.coalesce(strip_to_null(text), F.lit("0")))
+    return cells.parse_decimal(text, profile.amount_type, profile.allow_commas)

@@ -33,6 +33,12 @@ def target_achievement(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.target_achievement(sales, mapping, targets, management_chains(employees))
 
 
+def product_achievement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's progress toward its yearly unit and value targets, product by product."""
+    *tables, employees = read_tables(spark, data_dir, SALES, MAPPING, CLUBBING, TARGETS, EMPLOYEES)
+    return performance.product_achievement(*tables, management_chains(employees))
+
+
 def yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's growth over the same month of the year before."""
     sales, mapping, employees = read_tables(spark, data_dir, SALES, MAPPING, EMPLOYEES)

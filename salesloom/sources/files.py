@@ -51,7 +51,11 @@ class Folder:
         """Give the files rising modification times, which is the order in which a stream takes them."""
         now = int(time.time())
         for seconds_ago, name in enumerate(reversed(names)):
-            self._system.setTimes(self._at(name), (now - seconds_ago) * 1_000, -1)
+            path, millis = self._at(name), (now - seconds_ago) * 1_000
+            self._system.setTimes(path, millis, -1)
+            # Object stores ignore the call, and a watermark would then drop the rows of files taken too late.
+            if self._system.getFileStatus(path).getModificationTime() != millis:
+                raise OSError(f"{self.path} cannot set modification times, so its files cannot be replayed in order")
 
     def _at(self, name: str):
         return self._path_type(f"{self.path}/{name}")

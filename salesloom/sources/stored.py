@@ -63,6 +63,9 @@ class StoredTable:
 
     With a ``schema``, written rows are fitted to it by name. A row whose ``id`` is null gets one that the table has
     never held. A ``view`` is pointed at the table after every change.
+
+    Rows are gathered by partition before they are written, except in a ``bulk`` write. That is for whole histories,
+    which are too large to shuffle and run roughly in period order: each task writes one file per partition it meets.
     """
 
     def __init__(
@@ -109,13 +112,13 @@ class StoredTable:
             return [()]
         return [tuple(values) for values in rows.select(*self.partition_by).distinct().collect()]
 
-    def append(self, rows: DataFrame, step: Step | None = None) -> None:
+    def append(self, rows: DataFrame, step: Step | None = None, *, bulk: bool = False) -> None:
         """Add the rows."""
-        self._change(self._gathered(rows), step, retired=[])
+        self._change(rows if bulk else self._gathered(rows), step, retired=[])
 
-    def replace(self, rows: DataFrame, step: Step | None = None) -> None:
+    def replace(self, rows: DataFrame, step: Step | None = None, *, bulk: bool = False) -> None:
         """Make the rows the whole table."""
-        self._change(self._gathered(rows), step, retired=None)
+        self._change(rows if bulk else self._gathered(rows), step, retired=None)
 
     def replace_partitions(self, rows: DataFrame, partitions: Sequence[Partition], step: Step | None = None) -> None:
         """Drop the partitions and add the rows, in one change. A partition without new rows ends up empty."""

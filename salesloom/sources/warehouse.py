@@ -46,7 +46,7 @@ class Warehouse:
         """A declared table, ready to be changed. The first call loads it from the plain input, if there is one."""
         table = self.stored(spec)
         if self._folder.exists(f"{spec.name}.parquet") and not table.exists():
-            table.replace(spec.check(self.read_as_found(spec)))
+            table.replace(spec.check(self.read_as_found(spec)), bulk=True)
         return table
 
     def derived(self, name: str, partition_by: Sequence[str] = (), schema: StructType | None = None) -> StoredTable:
@@ -64,7 +64,7 @@ class Warehouse:
         """A scratch warehouse with stored copies of some tables, in which to try a job without touching this one."""
         sandbox = Warehouse(self.spark, scratch_folder(self.spark, "sandbox"))
         for spec in copies:
-            sandbox.stored(spec).replace(self.read(spec))
+            sandbox.stored(spec).replace(self.read(spec), bulk=True)
         return sandbox
 
     def _is_stored(self, spec: TableSpec) -> bool:

@@ -35,9 +35,13 @@ class Sheets(NamedTuple):
 
 
 def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_name`` and ``content`` of every workbook under a folder. Spark skips files of zero bytes."""
+    """The ``file_name`` and ``content`` of every workbook under a folder. A file of zero bytes has null content."""
     files = spark.read.load(path, format="binaryFile", **WORKBOOK_FILES)
-    return files.select(F.col("path").alias("file_name"), "content")
+    read = files.select(F.col("path").alias("file_name"), "content")
+    # The scan passes over empty files in silence. Spark's listing has them, as encoded addresses.
+    addresses = spark.createDataFrame(pa.table({"address": pa.array(files.inputFiles(), pa.string())}))
+    listed = addresses.selectExpr("replace(url_decode(replace(address, '+', '%2B')), ':///', ':/') AS file_name")
+    return read.unionByName(listed.join(read, "file_name", "left_anti"), allowMissingColumns=True)
 
 
 def read_sheets(files: DataFrame, sheet_name: str | None = None) -> Sheets:

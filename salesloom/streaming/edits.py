@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from salesloom.jobs.edits import merge_edits, quarantine_edits
-from salesloom.operators.edits import EDIT_ORDER, last_edits, newer_than, valid_edits
-from salesloom.parallel import together
+from salesloom.jobs.edits import merge_edits
+from salesloom.operators.edits import standing_edits
 from salesloom.schemas import TableSpec
-from salesloom.sources.scratch import materialize, short_lived_scratch
+from salesloom.sources.scratch import short_lived_scratch
 from salesloom.sources.warehouse import Warehouse
-from salesloom.streaming.inbox import start
+from salesloom.streaming.inbox import start, state_partitions
 
 
 def apply_arriving_edits(
@@ -19,22 +18,16 @@ def apply_arriving_edits(
 ) -> StreamingQuery:
     """Merge a stream of edits into a stored table.
 
-    The key and time of every applied edit, deletes included, are appended to ``<table>_applied_edits``. An older edit
-    that arrives later loses against them, so it can neither overwrite newer values nor bring back a deleted key.
+    The query's state holds each key's deciding edit, deletes included, and a batch merges those of the keys it touched.
+    An older edit that arrives later loses there, so it can neither overwrite newer values nor bring back a deleted key.
+    No edit is too late, so the state has no watermark; it holds one row per edited key and per invalid edit.
     """
-    table = warehouse.table(spec)
-    logged = valid_edits(edit_log, spec).select(*spec.key, *EDIT_ORDER).schema
-    applied = warehouse.derived(f"{spec.name}_applied_edits", schema=logged)
-
-    def merge(batch: DataFrame) -> None:
-        arrived = last_edits(valid_edits(batch, spec), spec)
-        deciding = materialize(newer_than(arrived, applied.read(), spec), "edits")
-        # The log comes last: a batch stopped before it applies the same edits again, and one stopped after it none.
-        merge_edits(table, spec, deciding)
-        applied.append(deciding)
+    spark = edit_log.sparkSession
 
     @short_lived_scratch()
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        together(warehouse.spark, lambda: quarantine_edits(warehouse, spec, batch), lambda: merge(batch))
+    def merge(standing: DataFrame, batch_id: int) -> None:
+        merge_edits(warehouse, spec, standing)
 
-    return start(edit_log.writeStream.foreachBatch(handle), warehouse, f"{spec.name}_edits", every)
+    writer = standing_edits(edit_log, spec).writeStream.outputMode("update").foreachBatch(merge)
+    with state_partitions(spark, spark.sparkContext.defaultParallelism):
+        return start(writer, warehouse, f"{spec.name}_edits", every)

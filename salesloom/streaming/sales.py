@@ -142,8 +142,13 @@ def unmapped_alerts(warehouse: Warehouse) -> StoredTable:
 def track_unmapped(
     sales: DataFrame, mapping: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Keep a watch list of the stockists whose sales have no mapping row, and raise one alert for each."""
+    """Keep a watch list of the stockists whose sales have no mapping row, and raise one alert for each.
+
+    Stockists that have been mapped since the last run leave the list when the query starts.
+    """
     table, alerts = watch_list(warehouse), unmapped_alerts(warehouse)
+    if table.exists():
+        _drop_mapped(table, mapping)
     per_batch = {
         "line_count": F.count("*"),
         "total_amount": total("amount"),
@@ -169,3 +174,10 @@ def track_unmapped(
         table.replace(summarize(watched.unionByName(added), ["stockist_code"], **running), step)
 
     return start(sales.select(*UNMAPPED_INPUT).writeStream.foreachBatch(add), warehouse, "unmapped_watch_list", every)
+
+
+def _drop_mapped(table: StoredTable, mapping: DataFrame) -> None:
+    watched = table.read()
+    still_missing = unmapped(watched, mapping)
+    if still_missing.count() < watched.count():
+        table.replace(still_missing)

@@ -36,6 +36,18 @@ def test_january_targets_meet_the_sales_of_their_fiscal_year(mapping, chains):
     }
 
 
+def test_sales_under_an_additional_code_count_toward_the_main_products_yearly_target(mapping, chains):
+    sales = table(SALES, sale(2026, 1, 150_000, 30))
+    clubbing = table(CLUBBING, {"raw_product_code": "P", "canonical_product_code": "main"})
+    march = {"emp_id": "a", "year": 2027, "month_num": 12, "val_target_per_be": 2, "unit_target_per_be": 80}
+    targets = table(TARGETS, *[march | {"product_code": code} for code in ("main", "unsold")])
+    result = performance.product_achievement(sales, mapping, clubbing, targets, chains).where("emp_id = 'boss'")
+    assert keyed(result, "product_code", "period_year", "units", "unit_achievement_pct", "achievement_pct") == {
+        "main": (2026, 20, 25, 50),
+        "unsold": (2026, 0, 0, 0),
+    }
+
+
 def test_growth_needs_the_year_just_before_and_thirds_cancel_exactly(mapping, chains):
     cancelling = [sale(2025, 1, amount) for amount in ("0.10", "0.20", "-0.30")]
     sales = table(SALES, sale(2023, 1, 3), *cancelling, sale(2026, 1, 3), sale(2027, 1, 9))

@@ -62,6 +62,25 @@ def test_every_row_lands_as_a_line_a_heading_or_in_quarantine_with_its_cells(tmp
     assert landed.parsed.count() == 6
 
 
+def test_a_date_and_an_amount_do_not_save_a_row_whose_leading_cells_are_blank():
+    header = ["No", "Stockist Code", None, None, None, "Bill Date", "Net Value"]
+    leading = [[0, "", None, 0.0, None], [1, 77, None, None, None], ["0", None, None, None, None]]
+    parsed = reports.parse_reports(report(header, *[[*cells, DAY, 10] for cells in leading])).where("row_no > 1")
+    assert keyed(parsed.selectExpr("*", "size(cells) AS kept"), "row_no", "status", "stockist_code", "kept") == {
+        2: ("blank", None, 7),
+        3: ("accepted", "77", None),
+        4: ("accepted", None, None),
+    }
+
+
+def test_a_filter_on_the_lines_does_not_repeat_the_parsing():
+    def patterns_tried(lines) -> int:
+        return lines._jdf.queryExecution().optimizedPlan().toString().count("RLIKE")
+
+    lines = reports.report_lines(report(SALES_HEADER, [DAY, "S", "P", 1, 10]))
+    assert patterns_tried(lines.where("amount > 0 AND period_year = 2026")) == patterns_tried(lines) > 0
+
+
 def test_an_audit_lists_its_files_and_the_missing_stockists_largest_first(spark, tmp_path):
     sold = [("mapped", 60), ("small", 10), (None, 10), ("large", 20)]
     rows = report(SALES_HEADER, *[[DAY, code, "P", 1, amount] for code, amount in sold]).union(report([], name="empty"))

@@ -35,6 +35,13 @@ def test_replacing_partitions_empties_them_and_leaves_the_others_files_alone(sto
     assert unused == ["month=1", "month=__HIVE_DEFAULT_PARTITION__"]
 
 
+@pytest.mark.parametrize(("bulk", "files"), [(False, 2), (True, 6)])
+def test_rows_are_gathered_by_partition_except_in_a_bulk_write(spark, stored, bulk, files):
+    rows = spark.range(0, 12, numPartitions=3).selectExpr("id", "id % 2 AS month")
+    stored.replace(rows, bulk=bulk)
+    assert bag(stored.read()) == bag(rows) and len(stored.read().inputFiles()) == files
+
+
 def test_a_step_is_applied_once(stored):
     for step in (Step("job", 0), Step("job", 0), Step("job", 1), Step("job", 0), Step("other job", 0)):
         stored.append(frame(id=[5], month=[5]), step)
@@ -93,6 +100,12 @@ def test_a_sales_import_matches_by_name_quarantines_bad_rows_and_runs_once(wareh
     assert set(rejected) == {"missing_period_month", "bad_amount", "malformed_line"} and "n/a" in rejected["bad_amount"]
 
 
+def test_an_extract_with_ids_must_give_one_to_every_row(warehouse, tmp_path):
+    (tmp_path / "sales.csv").write_text("id,period_year,period_month\n,2026,1\n1,2026,1\n")
+    assert bag(import_sales(warehouse, str(tmp_path / "sales.csv")).read(), "id") == Counter([(1,)])
+    assert bag(warehouse.derived("primary_sales_rejected_imports").read(), "reject_reason") == {("missing_id",): 1}
+
+
 def test_absent_master_columns_take_their_defaults(warehouse, tmp_path):
     text = "\N{BYTE ORDER MARK}emp_id,active,name\r\nE1,,x\r\nE2,false,y\r\n"
     (tmp_path / "employees.csv").write_bytes(text.encode())

@@ -100,6 +100,13 @@ def test_an_unmapped_stockist_raises_one_alert(arriving, mapping, warehouse, run
     assert keyed(live.unmapped_alerts(warehouse).read(), "stockist_code", "batch_id") == {"U": 0, "V": 1}
 
 
+def test_a_stockist_leaves_the_watch_list_once_it_is_mapped(inbox, arriving, mapping, warehouse):
+    pq.write_table(arrow_table(SALES, DELIVERIES[1]), inbox / "sales.parquet")
+    for known in (mapping, mapping.union(table(MAPPING, {"stockist_code": "U"}))):
+        live.track_unmapped(arriving, known, warehouse).awaitTermination()
+    assert keyed(live.watch_list(warehouse).read(), "stockist_code", "line_count") == {"V": 1}
+
+
 def test_a_late_edit_neither_overwrites_nor_resurrects(spark, inbox, warehouse, run_with_restarts):
     key = {"scope_emp_id": "E", "period_year": 2026, "period_month": 1, "stockist_code": "S"}
 
