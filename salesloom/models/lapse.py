@@ -35,6 +35,8 @@ FEATURES = (
 def lapse_risk(sales: DataFrame, cutoff: date) -> DataFrame:
     """Score the stockists that bought in the half year before the cutoff; ``lapsed`` tells what then happened."""
     days = purchases(sales).where(F.isnotnull("bill_date")).select("stockist_code", "bill_date").distinct()
+    # The calendar bounds a stockist's days, so they can meet before they are repeated for each quarter.
+    days = days.repartition("stockist_code")
     looks = days.withColumn("quarters_back", F.explode(F.lit(list(range(TRAINING_QUARTERS + 1)))))
     looks = looks.withColumn("as_of", F.add_months(F.lit(cutoff.isoformat()).cast("date"), F.col("quarters_back") * -3))
     looks = looks.withColumn("age", F.datediff("as_of", "bill_date"))

@@ -73,9 +73,11 @@ def plan_vs_actual(sales: DataFrame, clubbing: DataFrame, targets: DataFrame, ta
         f"{name.lower()}_variance": total("excess", F.expr(f"period_month = {number}")).cast(TARGET_SUM)
         for number, name in enumerate(MONTH_NAMES, start=1)
     }
+    # A year has at most 24 of these rows, spread over many tasks, so they meet before they are widened to 16 sums.
+    year = ["hq_code", "product_code", "fiscal_year"]
     return summarize(
-        months.withColumnRenamed("period_year", "fiscal_year"),
-        ["hq_code", "product_code", "fiscal_year"],
+        months.withColumnRenamed("period_year", "fiscal_year").repartition(*year),
+        year,
         quantity=total("quantity").cast(AMOUNT_SUM),
         unit_target=total("unit_target").cast(SHARE_SUM),
         amount=total("amount").cast(AMOUNT_SUM),

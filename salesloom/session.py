@@ -14,8 +14,6 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Split a hot join key even where that costs a later step one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A task writes to this many periods at once before it falls back on sorting its rows.
-    "spark.sql.maxConcurrentOutputFileWriters": "48",
     # The state of the edit stream never expires, so it is kept on disk and not on the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
