@@ -17,6 +17,11 @@ class Folder:
         self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def address(self) -> str:
+        """The path with its scheme and authority, so that it means the same without Spark's settings."""
+        return self._system.makeQualified(self._at("")).toString()
+
     def exists(self, name: str) -> bool:
         return self._system.exists(self._at(name))
 
