@@ -73,7 +73,8 @@ def _staying_lines(docs: DataFrame, max_edits: int, min_near_chars: int) -> Data
         return F.collect_list(F.when(condition, F.col("place.line_no")))
 
     staying = F.array_except(numbers(~F.col("is_near")), numbers(F.col("is_near")))
-    return summarize(verdicts.withColumn("doc", F.col("place.doc")), ["doc"], staying=staying)
+    per_doc = summarize(verdicts.withColumn("doc", F.col("place.doc")), ["doc"], staying=staying)
+    return per_doc.where(F.size("staying") > 0)
 
 
 def _document() -> Column:
