@@ -171,7 +171,9 @@ def _count_ngrams(raw: DataFrame, target: DataFrame, after: Sequence[Sampler]) -
 def _log_ratios(raw: np.ndarray, target: np.ndarray) -> np.ndarray:
     """The log of each bucket's target probability over its raw probability, in units of ``RESOLUTION``."""
     expected = raw * (target.sum() / max(raw.sum(), 1))
-    differs = np.abs(target - expected) > SIGNIFICANCE * np.sqrt(expected)
+    # The Poisson deviance, which unlike a normal approximation also holds for rare tokens.
+    surprise = target * np.log(np.divide(target, expected, out=np.ones(len(raw)), where=target > 0))
+    differs = 2 * (surprise - target + expected) > SIGNIFICANCE**2
     return np.rint(differs * np.log((target + SMOOTHING) / (expected + SMOOTHING)) / RESOLUTION).astype(np.int32)
 
 
