@@ -1,47 +1,62 @@
 """A quarter's sales forecast per territory.
 
-A territory's last two years are described by their mean, their year-on-year step and one annual wave. Small
-territories are noisy, so each of these shapes is shrunk toward the company's by how little its data says (empirical
-Bayes). Fitting takes only sums per territory and one row of pooled sums.
+A territory's whole history is described by a level, the step of its last year over the earlier ones, and one annual
+wave, fitted by least squares in which older months weigh less. Small territories are noisy, so each of these shapes is
+shrunk toward the company's by how little its data says (empirical Bayes). All territories share one calendar, so the
+fit takes only sums per territory, a row per month and one row of pooled sums.
 """
 
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.functions.fiscal import has_real_period, period_index
 from salesloom.functions.money import AMOUNT_SUM, total
 from salesloom.operators.keyed import project, summarize
-from salesloom.sources.scratch import checkpoint
+from salesloom.sources.scratch import checkpoint, materialize
 
-WINDOW = 24
-
-# Each shape as a function of the month t, counted from the first forecast month, with its mean square over the window.
-SHAPES = {
-    "step": ("if(t >= -12, 1, -1)", 1.0),
-    "cosine": ("cos(t * pi() / 6)", 0.5),
-    "sine": ("sin(t * pi() / 6)", 0.5),
-}
+SHAPES = ("step", "cosine", "sine")
+TERMS = ("level", *SHAPES)
+HALF_LIFE_MONTHS = 24
 LEAST_SPREAD = 1e-4
 
 
+class Calendar(NamedTuple):
+    """The weighted least-squares problem over the months ``t`` of the history, counted from the first forecast month.
+
+    Each term's coefficient is the sum of the monthly amounts times that term's column of ``factors``.
+    """
+
+    factors: pa.Table
+    moments: np.ndarray
+    variance_factors: dict[str, float]
+    residual_scale: float
+    step_months: float
+
+
 def forecast_hq_sales(sales: DataFrame, year: int, month: int, horizon: int = 3) -> DataFrame:
     """Forecast the months after a fiscal period from the history up to it, beside ``actual`` and ``last_year``."""
     start = year * 12 + month
     dated = sales.where(has_real_period() & F.isnotnull("hq_code")).withColumn("t", period_index() - start)
-    fits = checkpoint(_fit_territories(summarize(dated, ["hq_code", "t"], amount=total("amount")), horizon))
+    months = materialize(summarize(dated, ["hq_code", "t"], amount=total("amount")), "territory-months")
+    calendar = _calendar(months)
+    fits = checkpoint(_fit_territories(months, calendar, horizon))
 
-    pooled = _pooled_shapes(fits)
+    sampling_variance = {name: F.col("noise") * calendar.variance_factors[name] for name in SHAPES}
+    pooled = _pooled_shapes(fits, sampling_variance)
     step, cosine, sine = (
-        mean + (F.col(name) - mean) * spread / (spread + _sampling_variance(name))
+        mean + (F.col(name) - mean) * spread / (spread + sampling_variance[name])
         for name, (mean, spread) in pooled.items()
     )
     t = F.col("t")
     # A territory keeps the step it has made, and grows on from mid-last-year at the company's pace.
-    trend = F.greatest(1 + step + pooled["step"][0] * (t + 6.5) / 6, F.lit(0))
+    trend = F.greatest(1 + step + 2 * pooled["step"][0] * (t + 6.5) / calendar.step_months, F.lit(0))
     season = F.greatest(1 + cosine * F.cos(t * math.pi / 6) + sine * F.sin(t * math.pi / 6), F.lit(0))
     # Monthly sales skew high; dividing as for a log-normal turns their mean into the median, which errs least.
     forecast = F.col("weight") * trend * season / F.sqrt(1 + F.col("noise"))
@@ -56,50 +71,62 @@ def forecast_hq_sales(sales: DataFrame, year: int, month: int, horizon: int = 3)
     )
 
 
-def _fit_territories(months: DataFrame, horizon: int) -> DataFrame:
-    """Each territory's mean (``weight``), and its shapes and residual variance (``noise``) relative to that mean."""
+def _calendar(months: DataFrame) -> Calendar:
+    """A month weighs by its age and by the territories that sold in it, so a few misfiled rows make no empty month."""
+    history = months.where("t < 0").groupBy("t").count().toArrow().sort_by("t")
+    t = history["t"].to_numpy()
+    weights = history["count"].to_numpy() * 0.5 ** ((t[-1:] - t) / HALF_LIFE_MONTHS)
+    weights /= weights.sum()
+    is_earlier = t < -12
+    has_step = weights[is_earlier].any() and weights[~is_earlier].any()
+    has_wave = len(set(t % 12)) == 12
+    waves = [wave(t * math.pi / 6) * has_wave for wave in (np.cos, np.sin)]
+    design = np.array([np.ones(len(t)), np.where(is_earlier, -1, 1) * has_step, *waves])
+    moments = design * weights @ design.T
+    factors = np.linalg.pinv(moments) @ (design * weights)
+    fitted_share = (factors * design).sum(axis=0) @ weights
+    return Calendar(
+        factors=pa.table({"t": t, "month_weight": weights, **dict(zip(TERMS, factors, strict=True))}),
+        moments=moments,
+        variance_factors=dict(zip(TERMS, (factors**2).sum(axis=1).tolist(), strict=True)),
+        residual_scale=1 / max(1 - float(fitted_share), 0.1),
+        step_months=-6.5 - float(np.average(t[is_earlier], weights=weights[is_earlier])) if has_step else 12,
+    )
 
-    def window_mean(term: str) -> Column:
-        return F.expr(f"double(sum(if(t BETWEEN -{WINDOW} AND -1, {term}, 0))) / {WINDOW}")
+
+def _fit_territories(months: DataFrame, calendar: Calendar, horizon: int) -> DataFrame:
+    """Each territory's level (``weight``), and its shapes and residual variance (``noise``) relative to that level."""
 
     def amounts(first: int) -> Column:
         return F.array(*[total("amount", F.col("t") == first + ahead).cast(AMOUNT_SUM) for ahead in range(horizon)])
 
-    # The shapes are orthogonal over whole years, so each least-squares coefficient is one weighted mean.
-    coefficients = {
-        name: window_mean(f"amount * CAST({shape} AS decimal(7,6))") / norm for name, (shape, norm) in SHAPES.items()
-    }
     sums = summarize(
-        months,
+        months.join(months.sparkSession.createDataFrame(calendar.factors), "t", "left"),
         ["hq_code"],
         has_history=F.min("t") < 0,
-        level=window_mean("amount"),
-        power=window_mean("pow(amount, 2)"),
+        power=F.expr("sum(pow(amount, 2) * month_weight)"),
         actual=amounts(0),
         last_year=amounts(-12),
-        **coefficients,
+        **{name: F.expr(f"double(sum(amount * CAST({name} AS decimal(16,10))))") for name in TERMS},
+    )
+    explained = " + ".join(
+        f"{moment:e} * {TERMS[one]} * {TERMS[other]}" for (one, other), moment in np.ndenumerate(calendar.moments)
     )
-    explained = " + ".join(f"{norm} * {name} * {name}" for name, (_, norm) in SHAPES.items())
-    residual = f"greatest(power - level * level - ({explained}), 0) * {WINDOW / (WINDOW - len(SHAPES) - 1)}"
     return sums.where("has_history").selectExpr(
         *("hq_code", "actual", "last_year", "greatest(level, 0) AS weight"),
-        f"if(level > 0, {residual} / (level * level), 0) AS noise",
+        f"if(level > 0, greatest(power - ({explained}), 0) * {calendar.residual_scale} / (level * level), 0) AS noise",
         *[f"if(level > 0, {name} / level, 0) AS {name}" for name in SHAPES],
     )
 
 
-def _sampling_variance(shape: str) -> Column:
-    return F.col("noise") / (WINDOW * SHAPES[shape][1])
-
-
-def _pooled_shapes(fits: DataFrame) -> dict[str, tuple[float, float]]:
+def _pooled_shapes(fits: DataFrame, sampling_variance: dict[str, Column]) -> dict[str, tuple[float, float]]:
     """Each shape's mean over the territories, weighted by sales, and the variance that noise does not explain."""
 
     def weighted(value: Column) -> Column:
         return F.coalesce(F.round(F.try_divide(F.sum(value * F.col("weight")), F.sum("weight")), 6), F.lit(0.0))
 
     moments = {
-        name: F.array(weighted(F.col(name)), weighted(F.pow(name, 2) - _sampling_variance(name))) for name in SHAPES
+        name: F.array(weighted(F.col(name)), weighted(F.pow(name, 2) - sampling_variance[name])) for name in SHAPES
     }
     pooled = summarize(fits, [], **moments).first().asDict()
     return {name: (mean, max(square - mean**2, LEAST_SPREAD)) for name, (mean, square) in pooled.items()}

@@ -1,6 +1,6 @@
 """The risk that a recently active stockist buys nothing in the next quarter.
 
-The same question is put at several earlier quarter starts, where the answer is known, and a logistic regression on
+The same question is put at every earlier quarter start, where the answer is known, and a logistic regression on
 buying rhythm is fitted to those answers. Nothing billed on or after the cutoff reaches the model.
 """
 
@@ -10,14 +10,13 @@ from datetime import date
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesloom.operators.keyed import project, summarize
 from salesloom.operators.trade import purchases
 from salesloom.sources.scratch import checkpoint
 
-TRAINING_QUARTERS = 4
 ACTIVE_MONTHS = 6
 
 # Visits are days with a purchase. The last feature is how many visits the silence since the latest one has cost.
@@ -32,13 +31,18 @@ FEATURES = (
 )
 
 
-def lapse_risk(sales: DataFrame, cutoff: date) -> DataFrame:
-    """Score the stockists that bought in the half year before the cutoff; ``lapsed`` tells what then happened."""
+def lapse_risk(sales: DataFrame, cutoff: date, training_quarters: int | None = None) -> DataFrame:
+    """Score the stockists that bought in the half year before the cutoff; ``lapsed`` tells what then happened.
+
+    The model learns from all quarters of the history, or from only the latest ``training_quarters`` if that is given.
+    """
     days = purchases(sales).where(F.isnotnull("bill_date")).select("stockist_code", "bill_date").distinct()
     # The calendar bounds a stockist's days, so they can meet before they are repeated for each quarter.
-    days = days.repartition("stockist_code")
-    looks = days.withColumn("quarters_back", F.explode(F.lit(list(range(TRAINING_QUARTERS + 1)))))
-    looks = looks.withColumn("as_of", F.add_months(F.lit(cutoff.isoformat()).cast("date"), F.col("quarters_back") * -3))
+    days = days.withColumn("first_day", F.min("bill_date").over(Window.partitionBy("stockist_code")))
+    now = F.lit(cutoff.isoformat()).cast("date")
+    quarters = F.least(F.floor(F.months_between(now, "first_day") / 3), F.lit(training_quarters)).cast("int")
+    looks = days.where(quarters >= 0).withColumn("quarters_back", F.explode(F.sequence(F.lit(0), quarters)))
+    looks = looks.withColumn("as_of", F.add_months(now, F.col("quarters_back") * -3))
     looks = looks.withColumn("age", F.datediff("as_of", "bill_date"))
 
     def visits_within(months: int) -> Column:

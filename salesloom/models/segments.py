@@ -5,51 +5,56 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from salesloom.functions.money import AMOUNT_SUM, or_zero
+from salesloom.functions.money import AMOUNT_SUM
 from salesloom.operators.attribution import club_products
 from salesloom.operators.keyed import project, summarize
+from salesloom.operators.ranking import with_position
 from salesloom.operators.trade import purchases
 from salesloom.parallel import together
-from salesloom.sources.scratch import checkpoint
+from salesloom.sources.scratch import checkpoint, materialize
 
-# A mix is a dense vector with one entry per brand of the catalogue.
-MAX_BRANDS = 10_000
 SEEDS = (1, 2, 3)
 
 
 def segment_stockists(sales: DataFrame, clubbing: DataFrame, segments: int = 6) -> DataFrame:
     """Each stockist's ``amount`` of branded purchases, its ``top_brand`` and its ``segment``, numbered from 0."""
-    catalogue = clubbing.select("canonical_brand").dropna().distinct().take(MAX_BRANDS + 1)
-    if len(catalogue) > MAX_BRANDS:
-        raise ValueError(f"cannot segment by more than {MAX_BRANDS} brands")
-    brands = F.lit(sorted(brand for (brand,) in catalogue)).cast("array<string>")
-
-    branded = club_products(purchases(sales), clubbing).where(F.isnotnull("brand"))
+    catalogue = project(clubbing, brand="canonical_brand").dropna().distinct()
+    brands = materialize(with_position(catalogue, [], ["brand"]), "brands")
+    bought = summarize(club_products(purchases(sales), clubbing), ["stockist_code", "brand"], amount=F.sum("amount"))
     stockists = summarize(
-        summarize(branded, ["stockist_code", "brand"], amount=F.sum("amount")),
+        bought.join(brands, "brand"),
         ["stockist_code"],
         amount=F.sum("amount").cast(AMOUNT_SUM),
         top_brand=F.min_by("brand", F.struct(F.negative("amount"), "brand")),
-        bought=F.map_from_entries(F.collect_list(F.struct("brand", F.col("amount").cast("double")))),
+        bought=F.sort_array(F.collect_list(F.struct("position", F.col("amount").cast("double").alias("amount")))),
     )
-    mix = F.transform(brands, lambda brand: or_zero(F.try_element_at("bought", brand)) / F.col("amount"))
-    mixes = checkpoint(project(stockists, "stockist_code", "amount", "top_brand", mix=mix))
-    vector = array_to_vector(F.col("mix"))
+    mixes = checkpoint(project(stockists, "stockist_code", "amount", "top_brand", features=_mix(brands.count())))
     # Stockists with the same mix become one weighted point, so that no start picks the same centre twice.
-    points = checkpoint(summarize(mixes, ["mix"], weight=F.count("*")).withColumn("features", vector))
+    points = checkpoint(summarize(mixes, ["features"], weight=F.count("*")))
     if len(points.take(2)) < 2:
-        return mixes.drop("mix").withColumn("segment", F.lit(0))
-    model = _best_fit(points, segments)
-    return model.transform(mixes.withColumn("features", vector)).drop("mix", "features")
+        return mixes.drop("features").withColumn("segment", F.lit(0))
+    return _best_fit(points, segments).transform(mixes).drop("features")
+
+
+def _mix(brands: int) -> Column:
+    """Each bought brand's share, as a sparse vector. Only JSON makes one of those without leaving the JVM."""
+    sparse = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(brands).alias("size"),
+        F.transform("bought", lambda brand: brand["position"] - 1).alias("indices"),
+        F.transform("bought", lambda brand: brand["amount"] / F.col("amount")).alias("values"),
+    )
+    return F.from_json(F.to_json(F.array(sparse)), ArrayType(VectorUDT()))[0]
 
 
 def _best_fit(points: DataFrame, segments: int) -> KMeansModel:
     """The tightest of a few random starts. Distance-weighted starts would spend segments on one-brand buyers."""
-    settings = {"k": segments, "initMode": "random", "maxIter": 50, "tol": 1e-3}
+    settings = {"k": segments, "initMode": "random", "solver": "row", "maxIter": 50, "tol": 1e-3}
     starts = [KMeans(seed=seed, weightCol="weight", predictionCol="segment", **settings) for seed in SEEDS]
     models = together(points.sparkSession, *[partial(start.fit, points) for start in starts])
     return min(models, key=lambda model: model.summary.trainingCost)

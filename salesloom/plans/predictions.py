@@ -24,9 +24,11 @@ def infer_stockist_rep(spark: SparkSession, data_dir: str) -> DataFrame:
     return assignment.infer_reps(*read_tables(spark, data_dir, SALES, MAPPING))
 
 
-def predict_stockist_lapse(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+def predict_stockist_lapse(
+    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, training_quarters: int | None = None
+) -> DataFrame:
     """Each active stockist's risk of buying nothing in the quarter from a cutoff."""
-    return lapse.lapse_risk(*read_tables(spark, data_dir, SALES), cutoff)
+    return lapse.lapse_risk(*read_tables(spark, data_dir, SALES), cutoff, training_quarters)
 
 
 def segment_stockists(spark: SparkSession, data_dir: str, count: int = 6) -> DataFrame:

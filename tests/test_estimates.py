@@ -82,6 +82,16 @@ def test_a_steady_territory_is_forecast_steady_across_the_year_end():
     ]
 
 
+def test_the_oldest_month_moves_the_forecast():
+    def forecasts(oldest_amount: int) -> dict:
+        months = [{"hq_code": "H", "period_year": 2020 + n // 12, "period_month": n % 12 + 1} for n in range(72)]
+        sales = table(SALES, months[0] | {"amount": oldest_amount}, *[month | {"amount": 1000} for month in months[1:]])
+        return keyed(forecast.forecast_hq_sales(sales, 2025, 12), "period_month", "forecast")
+
+    assert forecasts(1000) == {1: 1000, 2: 1000, 3: 1000} != forecasts(2000)
+    assert forecast.forecast_hq_sales(table(SALES), 2025, 12).isEmpty()
+
+
 def test_inferred_reps_beat_the_territorys_commonest(spark, large):
     result = QUERIES["infer_stockist_rep"](spark, large).toPandas()
     train, test = result[result.subset == "train"], result[result.subset == "test"]
@@ -151,6 +161,14 @@ def test_segments_are_settled_and_tighter_than_grouping_by_top_brand(spark, larg
     assert scatter(result.segment) < 0.9 * scatter(bought[bought.sum().nlargest(6).index].idxmax(axis=1))
 
 
+def test_segments_over_a_catalogue_of_twenty_thousand_brands(spark):
+    clubbing = spark.range(20_000).selectExpr("string(id) AS raw_product_code", "string(id) AS canonical_brand")
+    bought = {"a": "7", "b": "7", "c": "19999"}
+    sales = table(SALES, *[{"stockist_code": s, "raw_product_code": code, "amount": 1} for s, code in bought.items()])
+    found = keyed(segments.segment_stockists(sales, clubbing.to(CLUBBING.schema)), "stockist_code", "segment")
+    assert found["a"] == found["b"] != found["c"]
+
+
 @pytest.mark.parametrize("codes", [[], ["a"], ["a", "a2", "b"]])
 def test_fewer_stockists_than_segments(codes):
     clubbing = table(CLUBBING, *[{"raw_product_code": brand, "canonical_brand": brand} for brand in "ab"])
