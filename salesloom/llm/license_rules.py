@@ -14,7 +14,7 @@ Entry = tuple[str | None, str, str]
 
 
 class Rule(NamedTuple):
-    """A rule without a ``label`` only suppresses others. The label of a ``base`` rule is reported even if suppressed."""
+    """A rule without a ``label`` only suppresses others. A ``base`` rule's label is reported even if suppressed."""
 
     label: str | None
     keyword: str
@@ -87,7 +87,7 @@ WORDINGS = (
     ("proprietary", "prohibited", "unauthori[sz]ed (?:copying|reproduction|distribution) (?:[^ ]+ ){0,10}prohibited"),
     ("proprietary", "reproduced", "no part of this [^ ]+ may be reproduced"),
     ("proprietary", "rewritten", "may not be published broadcast rewritten or redistributed"),
-    ("no-ai-training", "train", "(?:may|must|shall) not be used to train (?:ai|artificial intelligence|machine learning)"),
+    ("no-ai-training", "train", "(?:may|must|shall) not be used to train (?:ai|artificial intelligence|machine)"),
     ("no-ai-training", "mining", "rights (?:are )?reserved including those for text and data mining"),
 )
 
@@ -125,7 +125,12 @@ GNU_FAMILIES = (
 )
 
 # The Creative Commons conditions with their spelled-out forms, and the combinations and versions that exist.
-CC_CONDITIONS = {"by": "attribution", "nc": "non ?commercial", "sa": "share ?alike", "nd": "no ?deriv(?:s|atives|ative works)"}
+CC_CONDITIONS = {
+    "by": "attribution",
+    "nc": "non ?commercial",
+    "sa": "share ?alike",
+    "nd": "no ?deriv(?:s|atives|ative works)",
+}
 CC_COMBINATIONS = ("by-nc-sa", "by-nc-nd", "by-nc", "by-sa", "by-nd", "by")
 CC_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
 
@@ -279,7 +284,8 @@ def _versioned_names() -> Iterator[Entry]:
 def _names() -> Iterator[Entry]:
     yield from NAMES
     yield from ((short, keyword, name) for short, keyword, name, _ in GNU_FAMILIES)
-    yield from ((short, short, f"(?:gnu {short}|{short} {LICENSE}d?|under the {short})") for short in ("agpl", "lgpl", "gpl"))
+    for short in ("agpl", "lgpl", "gpl"):
+        yield short, short, f"(?:gnu {short}|{short} {LICENSE}d?|under the {short})"
     for combination in CC_COMBINATIONS:
         yield f"cc-{combination}", "cc", f"cc {_spaced(combination)}"
         yield f"cc-{combination}", "attribution", f"creative commons {_spelled_out(combination)}"

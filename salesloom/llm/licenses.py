@@ -100,7 +100,8 @@ def _spans(plain: Column, rule: Column) -> Column:
 
     def spans(marked: Column) -> Column:
         def positions(bracket: str) -> Column:
-            return F.array_compact(F.transform(marked, lambda word, n: F.when(word.contains(bracket), n.cast("long") - 1)))
+            numbers = F.transform(marked, lambda word, n: F.when(word.contains(bracket), n.cast("long") - 1))
+            return F.array_compact(numbers)
 
         def span(start: Column, end: Column) -> Column:
             return F.struct(rule["rule"].alias("rule"), start.alias("start"), end.alias("end"))

@@ -163,7 +163,8 @@ def _variants(lines: DataFrame, max_edits: int) -> DataFrame:
         # Gaps never go back, which gives each set of positions once. Gap 0 deletes nothing.
         gaps = F.when(F.col("gap") <= F.length("rest"), F.sequence("gap", F.length("rest")))
         rest = F.when(F.col("gap") > 0, F.overlay("rest", F.lit(""), "gap", 1)).otherwise(F.col("rest"))
-        variants = variants.withColumn("gap", F.explode(gaps)).withColumns({"rest": rest, "gaps": F.xxhash64("gaps", "gap")})
+        variants = variants.withColumn("gap", F.explode(gaps))
+        variants = variants.withColumns({"rest": rest, "gaps": F.xxhash64("gaps", "gap")})
     return project(variants, "place", "line", "gaps", variant=F.xxhash64("rest"))
 
 
@@ -180,7 +181,8 @@ def _with_earlier_neighbour(lines: DataFrame, max_edits: int) -> DataFrame:
     met = materialize(having_key(variants, materialize(shared.select("variant"), "shared-variants")), "variants")
     earliest = summarize(met, ["variant", "gaps"], other=F.min(F.struct("place", "line"))).drop("gaps")
     is_near = F.levenshtein("line", "other.line", max_edits) >= 0
-    return met.join(earliest, "variant").where((F.col("other.place") < F.col("place")) & is_near).select("place").distinct()
+    is_earlier = F.col("other.place") < F.col("place")
+    return met.join(earliest, "variant").where(is_earlier & is_near).select("place").distinct()
 
 
 def _with_kept_lines(docs: DataFrame, staying: DataFrame, name: str, how: str) -> DataFrame:

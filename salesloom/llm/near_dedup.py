@@ -30,7 +30,9 @@ BLOCK_DOCS = 256
 BLOCK_BYTES = 2 << 20
 
 
-def near_duplicate_groups(docs: DataFrame, sketching: Sketching = Sketching(), block_docs: int = BLOCK_DOCS) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, sketching: Sketching = Sketching(), block_docs: int = BLOCK_DOCS
+) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles``, ``component_id`` (the least id it is connected to) and ``kept``.
 
     Words are split at ASCII white space, with A-Z in lower case. Two documents are linked when the Jaccard similarity
@@ -164,7 +166,8 @@ def _link_tiles(tiles: DataFrame, texts: DataFrame, sketching: Sketching) -> Dat
 
 
 def _connect(tile: pa.Table, sketching: Sketching) -> pa.Table:
-    before, bands, block, other_block = (tile[name].to_numpy() for name in ("component", "bands", "block", "other_block"))
+    before, bands = tile["component"].to_numpy(), tile["bands"].to_numpy()
+    block, other_block = tile["block"].to_numpy(), tile["other_block"].to_numpy()
     signatures = from_binary(tile["signature"].combine_chunks()).values.reshape(len(tile), -1)
     hashed = sketching.shingle_sets(tile["text"].combine_chunks())
     vocabulary, numbers = np.unique(hashed.values, return_inverse=True)

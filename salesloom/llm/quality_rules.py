@@ -75,7 +75,8 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", limits: Limits =
 
 def host_verdicts(checked: DataFrame, max_failure_rate: float) -> DataFrame:
     """From rows of ``host`` and ``failed``: each host's counts, posterior failure rate and whether it is blocked."""
-    hosts = summarize(checked.dropna(subset="host"), ["host"], host_docs=F.count("*"), host_failures=F.count_if("failed"))
+    counts = {"host_docs": F.count("*"), "host_failures": F.count_if("failed")}
+    hosts = summarize(checked.dropna(subset="host"), ["host"], **counts)
     hosts = materialize(hosts, "hosts")
     prior = fit_prior(hosts)
     rate = (F.col("host_failures") + prior.mean * prior.strength) / (F.col("host_docs") + prior.strength)

@@ -1,7 +1,7 @@
 """Each corpus operator applied to a whole folder of Parquet tables.
 
-The folder holds ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id, text)
-and ``pages`` (page_id, url, html). Where an operator's output is bulky, the query returns digests of it.
+The folder holds ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality, toxic), ``pages`` (page_id, url,
+html) and ``benchmark`` (item_id, text). Where an operator's output is bulky, the query returns digests of it.
 """
 
 from __future__ import annotations

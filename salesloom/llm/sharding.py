@@ -95,7 +95,11 @@ def _count_at_most(probes: list[int], key: Column) -> Column:
     """How many of the sorted probes do not exceed the key, by binary search."""
     table = constant_array(probes, "long")
     steps = constant_array([1 << bit for bit in reversed(range(len(probes).bit_length()))], "int")
-    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(table, n + step - 1) <= key, n + step).otherwise(n))
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(table, passed + step - 1) <= key, passed + step).otherwise(passed)
+
+    return F.aggregate(steps, F.lit(0), advance)
 
 
 def _histogram(keys: DataFrame, probes: set[int]) -> list[Cell]:

@@ -153,12 +153,17 @@ def _locate(address: str) -> tuple[FileSystem, str]:
 def _with_originals(pages: DataFrame, revisit_bytes: int) -> DataFrame:
     """``page_id``, ``url``, ``payload`` and, for a revisit, the id of its ``original``."""
     rows = project(
-        pages, page_id=F.col("page_id").cast("long"), url=valid_text("url"), payload=text_or_empty("html").cast("binary")
+        pages,
+        page_id=F.col("page_id").cast("long"),
+        url=valid_text("url"),
+        payload=text_or_empty("html").cast("binary"),
     )
     can_repeat = (F.length("payload") >= revisit_bytes) & F.col("page_id").isNotNull()
     # The other pages get keys that match nothing and are spread evenly, however many of them are equal.
-    rows = rows.withColumn("key", F.when(can_repeat, F.sha2("payload", 256)).otherwise(F.hex(F.xxhash64("page_id", "url"))))
-    repeated = summarize(rows.where(can_repeat), ["key"], last=F.max("page_id"), copies=F.count("*")).where("copies > 1")
+    key = F.when(can_repeat, F.sha2("payload", 256)).otherwise(F.hex(F.xxhash64("page_id", "url")))
+    rows = rows.withColumn("key", key)
+    payloads = summarize(rows.where(can_repeat), ["key"], last=F.max("page_id"), copies=F.count("*"))
+    repeated = payloads.where("copies > 1")
     joined = join_groups(rows, materialize(repeated, "repeated-payloads"), "key", "copies", "left")
     return project(joined, "page_id", "url", "payload", original=F.nullif("last", "page_id"))
 

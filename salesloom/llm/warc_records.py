@@ -113,4 +113,4 @@ def _parse_head(pieces: Iterator[bytes]) -> tuple[dict[str, str], int, int] | No
     lines = match[1].decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ").split("\r\n")
     fields = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines[:-1])}
     length = fields.get("content-length", "")
-    return (fields, match.end() + 2, int(length)) if length.isascii() and length.isdigit() and len(length) < 19 else None
+    return (fields, match.end() + 2, int(length)) if re.fullmatch("[0-9]{1,18}", length) else None

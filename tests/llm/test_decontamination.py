@@ -42,7 +42,8 @@ def test_edited_copies_are_found_at_the_target_recall_and_nothing_else_is():
 
 def test_case_and_punctuation_do_not_hide_a_leak():
     item = "Où est la gare? She said it is two streets from here."
-    leaks = find_leaks(documents(["Well: OÙ EST\xa0LA GARE—she said, “it is\ntwo streets from here”!"]), benchmark(item))
+    text = "Well: OÙ EST\xa0LA GARE—she said, “it is\ntwo streets from here”!"
+    leaks = find_leaks(documents([text]), benchmark(item))
     assert bag(leaks) == Counter([(0, 0, 12, 0, 1, 12)])
 
 

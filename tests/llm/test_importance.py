@@ -36,8 +36,10 @@ def test_the_top_key_is_drawn_in_proportion_to_its_weight():
 
 
 def test_a_given_k_is_met_exactly_however_the_corpus_is_partitioned():
-    docs, examples = documents(two_topics(200)), rows_of([(n, True) for n in range(0, 60, 2)], "doc_id long, wanted boolean")
-    one, other = (keyed(resample(rows, examples, k=40).verdicts, "doc_id", "rank", "kept") for rows in (docs, docs.coalesce(1)))
+    docs = documents(two_topics(200))
+    examples = rows_of([(n, True) for n in range(0, 60, 2)], "doc_id long, wanted boolean")
+    draws = [resample(rows, examples, k=40) for rows in (docs, docs.coalesce(1))]
+    one, other = (keyed(draw.verdicts, "doc_id", "rank", "kept") for draw in draws)
     drawn = [doc_id for doc_id, (_, kept) in one.items() if kept]
     assert one == other and len(drawn) == 40 and all(doc_id % 2 == 0 for doc_id in drawn)
 

@@ -12,7 +12,7 @@ def test_hot_and_other_groups_join_like_a_plain_join(monkeypatch, as_if_large, h
     monkeypatch.setattr(joins, "HOT_KEYS", 2)
     keys = [1] * 50 + [2, 2, 3, 3, 4, 5, None]
     rows = rows_of(enumerate(keys), "n long, key long")
-    groups = rows_of([(key, size) for key, size in Counter(keys).items() if key not in (5, None)], "key long, size long")
+    groups = rows_of([(1, 50), (2, 2), (3, 2), (4, 1)], "key long, size long")
     assert bag(joins.join_groups(rows, groups, "key", "size", how)) == bag(rows.join(groups, "key", how))
 
 

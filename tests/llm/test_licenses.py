@@ -43,14 +43,17 @@ def test_spans_show_what_suppressed_what():
 
 def test_base_phrases_against_brute_force():
     random = Random(0)
-    parts = ["under the", "MIT", "license", "mit license", "Apache License", "version", "2", "20", "cc by", "NC", "é", "İ"]
+    parts = ["under the", "MIT", "license", "mit license", "Apache License", "version", "2", "20"]
+    parts += ["cc by", "NC", "é", "İ"]
     parts += [phrase for _, _, phrase in BASE_PHRASES]
-    texts = ["".join(part + random.choice([" ", "-", ",\n", "_", "", "\xa0"]) for part in random.choices(parts, k=12)) for _ in range(300)]
+    gaps = [" ", "-", ",\n", "_", "", "\xa0"]
+    texts = ["".join(part + random.choice(gaps) for part in random.choices(parts, k=12)) for _ in range(300)]
 
     def expected(text):
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.translate(ASCII_LOWER))
         phrases = [(label, phrase.split()) for label, _, phrase in BASE_PHRASES]
-        places = {n: label for label, phrase in phrases for n in range(len(words)) if words[n : n + len(phrase)] == phrase}
+        starts = range(len(words))
+        places = {n: label for label, phrase in phrases for n in starts if words[n : n + len(phrase)] == phrase}
         labels = ",".join(sorted(set(places.values())))
         return len(words), len(places), min(places, default=None), max(places, default=None), labels
 

@@ -43,7 +43,11 @@ def misspelled(random, line, edits):
 
 @pytest.mark.parametrize(
     ("max_edits", "lengths"),
-    [(0, [3, 20]), (1, [1, 4, 5, 6, 9, 40, *range(SHORT_CHARS * 2 - 50, SHORT_CHARS * 2 - 43), 1500]), (2, [4, 6, 9, 30])],
+    [
+        (0, [3, 20]),
+        (1, [1, 4, 5, 6, 9, 40, *range(SHORT_CHARS * 2 - 50, SHORT_CHARS * 2 - 43), 1500]),
+        (2, [4, 6, 9, 30]),
+    ],
 )
 def test_against_brute_force(max_edits, lengths):
     random = Random(max_edits)

@@ -21,7 +21,8 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path, tok
 
     texts = {n: clean() for n in range(100)} | {n: clean().replace(" ", " $$$ ") for n in range(100, 130)}
     own_line = clean()
-    texts |= {200: texts[0], 201: f"{texts[1]}\n{own_line}", 202: f"{texts[2]} {vocabulary[0]}", 203: f"{clean()} {item}"}
+    texts |= {200: texts[0], 201: f"{texts[1]}\n{own_line}"}
+    texts |= {202: f"{texts[2]} {vocabulary[0]}", 203: f"{clean()} {item}"}
     texts |= {204: None, 205: "", 206: clean(30_000), None: clean()}
     docs = with_clashing_columns(documents([*texts.values(), texts[3]], [*texts, 3]))
     docs = docs.selectExpr("*", "bigint(length(text)) AS n_chars")

@@ -56,10 +56,12 @@ def test_the_prior_is_recovered_from_hosts_drawn_from_it():
 
 def test_odd_rows():
     good = prose(Random(2), 30)
-    rows = [(0, good, None), (0, good, None), (None, good.upper(), ""), (1, None, None), (2, good.replace(" ", " | "), None)]
+    rows = [(0, good, None), (0, good, None), (None, good.upper(), "")]
+    rows += [(1, None, None), (2, good.replace(" ", " | "), None)]
     judged = apply_quality_rules(with_clashing_columns(rows_of(rows, COLUMNS)))
     assert bag(judged, "doc_id", "failed_rules", "host_failure_rate", "kept") == Counter(
-        [*[(0, "", None, True)] * 2, (None, "shouting", None, False), (1, "too_short", None, False), (2, "symbols", None, False)]
+        [*[(0, "", None, True)] * 2, (None, "shouting", None, False)]
+        + [(1, "too_short", None, False), (2, "symbols", None, False)]
     )
     assert apply_quality_rules(rows_of([], COLUMNS)).isEmpty()
 

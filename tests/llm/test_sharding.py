@@ -18,7 +18,8 @@ def assert_balanced_and_gapless(rows, shards, tolerance=0.001):
     mean = sizes.total() / shards
     assert set(slots) <= set(range(shards))
     assert all(sorted(taken) == list(range(len(taken))) for taken in slots.values())
-    assert max(abs(sizes[shard] - mean) for shard in range(shards)) <= max(tolerance * mean, *(row.size for row in rows))
+    allowed = max(tolerance * mean, *(row.size for row in rows))
+    assert max(abs(sizes[shard] - mean) for shard in range(shards)) <= allowed
 
 
 @pytest.mark.parametrize("shards", [1, 7, 100])

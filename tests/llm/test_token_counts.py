@@ -19,7 +19,8 @@ def test_suffix_sums_by_hand(tokenizer):
     assert bag(truncated_totals(histogram, [0, 3, 5, 10**6])) == Counter(
         [(0, 4, 0, 100_009), (3, 2, 10, 99_999), (5, 1, 14, 99_995), (10**6, 0, 100_009, 0)]
     )
-    assert keyed(length_quantiles(histogram, [0, 0.5, 0.67, 1]), "share", "n_tokens") == {0: 0, 0.5: 2, 0.67: 5, 1: 100_000}
+    quantiles = length_quantiles(histogram, [0, 0.5, 0.67, 1])
+    assert keyed(quantiles, "share", "n_tokens") == {0: 0, 0.5: 2, 0.67: 5, 1: 100_000}
 
 
 def test_an_empty_corpus_has_an_empty_histogram(tokenizer):
