@@ -25,7 +25,10 @@ from salesloom.sources.scratch import materialize, save, scratch_folder, short_l
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what resampling toward the clean labelled documents rejects. A null text is empty; no labels drop nothing."""
+    """Drop what resampling toward the clean labelled documents rejects.
+
+    A null text counts as empty, and without labels nothing is dropped.
+    """
     return _without(docs, lambda: classify_quality(docs, read_table(spark, sf_dir, "labels")).where("NOT kept"))
 
 
