@@ -9,11 +9,12 @@ from pathlib import Path
 from typing import Literal
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from salesloom.functions.money import LAKH
-from salesloom.jobs import dashboard, edits, imports, mapping, sales, targets
+from salesloom.jobs import dashboard, edits, employees, imports, mapping, sales, targets, upkeep
 from salesloom.jobs.reports import audit_reports, audit_workbooks, write_cells
-from salesloom.operators import coverage, master, reports, sheets
+from salesloom.operators import coverage, hierarchy, master, reports, sheets
 from salesloom.operators.edits import PAYLOADS
 from salesloom.schemas import (
     CLUBBING,
@@ -34,16 +35,18 @@ from salesloom.sources.warehouse import Warehouse
 from salesloom.sources.workbooks import read_sheets, read_workbook_files
 from salesloom.streaming import sales as live
 from salesloom.streaming.edits import apply_arriving_edits
-from salesloom.streaming.inbox import watch_inbox, watch_workbooks
-from salesloom.streaming.workbooks import ingest_workbooks
+from salesloom.streaming.inbox import watch_inbox
+from salesloom.streaming.mapping import follow_mapping_updates
+from salesloom.streaming.workbooks import ingest_folder
 
 Profile = Literal["standard", "monthly", "multi-month", "register"]
 Importable = Literal["primary_sales", "employees", "stockist_mapping", "product_clubbing", "targets"]
-Watched = Literal["credit", "uploads", "achievement", "unmapped", "workbooks", "stock-edits"]
+Compactable = Literal["primary_sales", "targets", "stock_statements", "stock_statement_items"]
+Watched = Literal["credit", "uploads", "achievement", "unmapped", "workbooks", "stock-edits", "mapping"]
 
 
 def import_csv(warehouse: Warehouse, table: Importable, path: str) -> None:
-    """Load CSV files: sales are appended, and a master table is replaced."""
+    """Load CSV files: new sales files are appended, and a master table is replaced."""
     if table == SALES.name:
         imports.import_sales(warehouse, path)
     else:
@@ -59,9 +62,22 @@ def import_database(
     warehouse.stored(TABLES[table]).replace(rows)
 
 
-def upload(warehouse: Warehouse, by: str, at: datetime, workbooks: str | None = None) -> None:
-    """Append the lines of sales workbooks, or of the table report_rows, to the sales."""
-    sales.upload_reports(warehouse, _report_rows(warehouse, workbooks), by, at)
+def upload(
+    warehouse: Warehouse,
+    by: str,
+    at: datetime,
+    workbooks: str | None = None,
+    year: int | None = None,
+    month: int | None = None,
+) -> None:
+    """Append sales workbooks, under a fiscal month if one is given, or else the table report_rows, to the sales."""
+    if (year, month) != (None, None) and not (workbooks and year and month in range(1, 13)):
+        raise ValueError("a period needs workbooks, a year, and a month from 1 (April) to 12 (March)")
+    if workbooks:
+        period = {"period_year": F.lit(year).cast("int"), "period_month": F.lit(month).cast("int")}
+        sales.upload_workbooks(warehouse, read_workbook_files(warehouse.spark, workbooks).withColumns(period), by, at)
+    else:
+        sales.upload_reports(warehouse, warehouse.read(REPORT_ROWS), by, at)
 
 
 def reload(
@@ -81,6 +97,17 @@ def remove_reuploads(warehouse: Warehouse) -> None:
     sales.remove_reuploads(warehouse)
 
 
+def compact(warehouse: Warehouse, table: Compactable = "primary_sales", file_bytes: int = upkeep.FILE_BYTES) -> None:
+    """Merge the small files in the periods of a table into files of about a wanted size."""
+    upkeep.compact(warehouse.stored(TABLES[table]), file_bytes)
+
+
+def apply_hierarchy(warehouse: Warehouse, top: str, workbook: str | None = None) -> None:
+    """Set the employees' managers from a planning workbook, or the table target_sheet, and from the mapping."""
+    lines = hierarchy.build_hierarchy(_target_sheet(warehouse, workbook), warehouse.read(MAPPING), top)
+    employees.apply_reporting_lines(warehouse, lines, top)
+
+
 def apply_edits(warehouse: Warehouse) -> None:
     """Merge the edit log into the employees and both stock tables."""
     for table in PAYLOADS:
@@ -88,10 +115,16 @@ def apply_edits(warehouse: Warehouse) -> None:
 
 
 def refresh_mapping(warehouse: Warehouse, workbook: str | None = None) -> None:
-    """Replace the mapping by a master workbook, or by the table mapping_master."""
+    """Replace the mapping by master workbooks, the newest winning, or by the table mapping_master."""
     mapping.refresh_mapping(warehouse, _master(warehouse, workbook))
 
 
+def ingest_masters(warehouse: Warehouse, workbooks: str) -> DataFrame:
+    """Build the table mapping_from_masters from a folder of master workbooks, and show what was wrong with any."""
+    mapping.ingest_masters(warehouse, read_workbook_files(warehouse.spark, workbooks))
+    return warehouse.derived(mapping.MASTER_PROBLEMS).read()
+
+
 def repair_mapping(warehouse: Warehouse, workbook: str | None = None) -> None:
     """Add a mapping row, drawn from the master, for every stockist that has sales but none."""
     mapping.repair_missing(warehouse, warehouse.read(SALES), _master(warehouse, workbook))
@@ -142,7 +175,9 @@ def watch(warehouse: Warehouse, job: Watched, inbox: str, every: str | None = No
     """Run a streaming job on a folder, at an interval such as '1 minute' or once over what has arrived."""
     spark, read = warehouse.spark, warehouse.read
     if job == "workbooks":
-        query = ingest_workbooks(watch_workbooks(spark, inbox), warehouse, every)
+        query = ingest_folder(inbox, warehouse, every)
+    elif job == "mapping":
+        query = follow_mapping_updates(watch_inbox(spark, inbox, MASTER.schema), read(SALES), warehouse, every)
     elif job == "stock-edits":
         query = apply_arriving_edits(watch_inbox(spark, inbox, EDIT_LOG.schema), STOCK_ITEMS, warehouse, every)
     else:
@@ -167,7 +202,8 @@ def _report_rows(warehouse: Warehouse, workbooks: str | None) -> DataFrame:
 def _master(warehouse: Warehouse, workbook: str | None) -> DataFrame:
     if not workbook:
         return warehouse.read_as_found(MASTER)
-    return _sheet_table(warehouse, workbook, None, sheets.read_master_sheet)
+    rows = _sheet_table(warehouse, workbook, None, sheets.read_master_sheet)
+    return master.in_order_of_receipt(rows, read_workbook_files(warehouse.spark, workbook))
 
 
 def _target_sheet(warehouse: Warehouse, workbook: str | None) -> DataFrame:

@@ -57,6 +57,12 @@ def last_number(cells: ColumnOrName, pattern: str) -> Column:
     return strip(text_at(F.filter(cells, lambda cell: is_number(cell, pattern)), F.lit(-1)))
 
 
+def as_code(cell: Column) -> Column:
+    """A cell in which a code may have been typed as a number: a whole one becomes its digits, and 0 means none."""
+    digits = F.when(~is_number(cell, ZERO), F.regexp_replace(cell["text"], r"\.0*\z", ""))
+    return F.when(cell["kind"] == "number", cell.withField("text", digits)).otherwise(cell)
+
+
 def parse_decimal(text: Column, data_type: str, allow_commas: bool = False) -> Column:
     """Read digits with an optional sign and point, rounding half up; null for anything else."""
     digits = strip(F.replace(text, F.lit(",")) if allow_commas else text)

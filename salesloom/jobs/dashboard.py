@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from salesloom.functions.fiscal import PERIOD
 from salesloom.functions.money import LAKH
 from salesloom.operators.attribution import attribute_sales
 from salesloom.operators.hierarchy import hierarchy_closure, management_chains
+from salesloom.operators.keyed import summarize
 from salesloom.operators.performance import dashboard
 from salesloom.parallel import together
 from salesloom.schemas import CLUBBING, EMPLOYEES, MAPPING, SALES, TARGETS
 from salesloom.sources.scratch import checkpoint
-from salesloom.sources.stored import StoredTable
+from salesloom.sources.stored import Step, StoredTable
 from salesloom.sources.warehouse import Warehouse
 
 
@@ -29,15 +32,46 @@ def publish_dashboard(
         spec.check(source.read_as_found(spec)) for spec in (SALES, MAPPING, CLUBBING, TARGETS, EMPLOYEES)
     )
 
-    def publish_lines() -> None:
-        output.derived("sales_attributed", PERIOD).replace(attribute_sales(sales, mapping, clubbing), bulk=True)
-
     def publish_teams() -> DataFrame:
         chains = management_chains(employees)
         output.derived("team_members").replace(hierarchy_closure(chains))
         return checkpoint(dashboard(sales, mapping, targets, employees, chains, year, month, target_scale))
 
-    _, figures = together(source.spark, publish_lines, publish_teams)
+    _, figures = together(source.spark, lambda: _publish_lines(sales, mapping, clubbing, output), publish_teams)
     published = output.derived("dashboard")
     published.replace(figures)
     return published
+
+
+def _publish_lines(sales: DataFrame, mapping: DataFrame, clubbing: DataFrame, output: Warehouse) -> None:
+    """Rewrite the attributed lines of the periods whose sources changed: all of them, if the master data did."""
+    lines = output.derived("sales_attributed", PERIOD)
+    schema = StructType.fromDDL("period_year int, period_month int, sources bigint")
+    published = output.derived("sales_attributed_sources", schema=schema)
+    # The sources are recorded after the lines, under their version. If a stop came between, nothing is known of them.
+    if published.version().includes(Step("publish", lines.version().number)):
+        current = checkpoint(_period_sources(sales, mapping, clubbing))
+        differing = current.union(published.read()).groupBy(*schema.names).count().where("count = 1")
+        if changed := lines.partitions_of(differing):
+            in_changed = F.array(*PERIOD).isin([F.lit(list(period)) for period in changed])
+            lines.rewrite_partitions(changed, lambda _: attribute_sales(sales.where(in_changed), mapping, clubbing))
+    else:
+        current, _ = together(
+            output.spark,
+            lambda: checkpoint(_period_sources(sales, mapping, clubbing)),
+            lambda: lines.replace(attribute_sales(sales, mapping, clubbing), bulk=True),
+        )
+    published.replace(current, Step("publish", lines.version().number))
+
+
+def _period_sources(sales: DataFrame, mapping: DataFrame, clubbing: DataFrame) -> DataFrame:
+    """For each period, a hash of the files that hold its sales and of all rows of the master data."""
+
+    def digest(*columns: str | Column) -> Column:
+        return F.sum(F.xxhash64(F.to_json(F.struct(*columns))).cast("decimal(38,0)"))
+
+    masters = str([rows.agg(digest(*rows.columns)).first()[0] for rows in (mapping, clubbing)])
+    # A table without rows may have no files to ask about.
+    identity = [] if sales.isEmpty() else [f"_metadata.file_{name}" for name in ("path", "size", "modification_time")]
+    files = sales.select(*PERIOD, *identity).distinct()
+    return summarize(files, PERIOD, sources=F.xxhash64(digest(*files.columns), F.lit(masters)))

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructField, StructType
 
 from salesloom.operators import edits
 from salesloom.parallel import together
 from salesloom.schemas import TableSpec
 from salesloom.sources.scratch import materialize
-from salesloom.sources.stored import StoredTable
+from salesloom.sources.stored import Partition, StoredTable
 from salesloom.sources.warehouse import Warehouse
 
 
@@ -17,17 +18,32 @@ def apply_edit_log(warehouse: Warehouse, spec: TableSpec, edit_log: DataFrame) -
     return merge_edits(warehouse, spec, edits.standing_edits(edit_log, spec))
 
 
-def merge_edits(warehouse: Warehouse, spec: TableSpec, standing: DataFrame) -> StoredTable:
+def merge_edits(warehouse: Warehouse, spec: TableSpec, standing: DataFrame, more_to_come: bool = False) -> StoredTable:
     """Apply ``standing_edits``, rewriting only the partitions that they touch. Stored rows keep their ids.
 
-    Each invalid edit is kept once, with its reason, in ``<table>_rejected_edits``.
+    Each invalid edit is kept once, with its reason, in ``<table>_rejected_edits``. With ``more_to_come``, each key's
+    row from before its first edit is kept in ``<table>_originals``, so that it does not matter how the log is cut.
     """
     table, standing = warehouse.table(spec), materialize(standing, "edits")
     valid, invalid = edits.valid_edits(standing, spec), edits.invalid_edits(standing, spec)
     quarantine = warehouse.derived(f"{spec.name}_rejected_edits", schema=invalid.schema)
-    together(
-        warehouse.spark,
-        lambda: table.rewrite_partitions(table.partitions_of(valid), lambda rows: edits.apply_edits(rows, valid, spec)),
-        lambda: quarantine.append(invalid.join(quarantine.read(), "edit_id", "left_anti")),
-    )
+
+    def merge() -> None:
+        touched = table.partitions_of(valid)
+        originals = _keep_originals(warehouse, spec, valid, touched) if more_to_come else None
+        table.rewrite_partitions(touched, lambda rows: edits.apply_edits(rows, valid, spec, originals))
+
+    together(warehouse.spark, merge, lambda: quarantine.append(invalid.join(quarantine.read(), "edit_id", "left_anti")))
     return table
+
+
+def _keep_originals(warehouse: Warehouse, spec: TableSpec, valid: DataFrame, touched: list[Partition]) -> DataFrame:
+    schema = StructType([*(spec.schema[name] for name in spec.key), StructField("stored", spec.schema)])
+    originals = warehouse.derived(f"{spec.name}_originals", spec.partition_by, schema)
+
+    def extend(known: DataFrame) -> DataFrame:
+        first_edits = valid.select(*spec.key).join(known, list(spec.key), "left_anti")
+        return known.unionByName(edits.with_stored_rows(first_edits, warehouse.stored(spec).read(touched), spec))
+
+    originals.rewrite_partitions(touched, extend)
+    return originals.read(touched)

@@ -5,15 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesloom.functions.text import strip, strip_to_empty
+from salesloom.functions.text import strip_to_empty
 from salesloom.operators import coverage
-from salesloom.operators.master import current_master, suggest_mappings
-from salesloom.schemas import MANAGER_SLOTS, MAPPING, REP_SLOTS
-from salesloom.sources.scratch import checkpoint
+from salesloom.operators.keyed import last_per_key, project
+from salesloom.operators.master import current_master, in_order_of_receipt, suggest_mappings
+from salesloom.operators.sheets import MASTER_HEADINGS, read_master_sheet
+from salesloom.schemas import MANAGER_SLOTS, MAPPING, MAPPING_COLUMNS, MAPPING_FROM_MASTER, REP_SLOTS
+from salesloom.sources.scratch import checkpoint, materialize
 from salesloom.sources.stored import Step, StoredTable
 from salesloom.sources.warehouse import Warehouse
+from salesloom.sources.workbooks import read_sheets
 
 NEEDS_A_REP = "mappings_needing_a_rep"
+LEFT_WITHOUT_A_REP = "stockists_left_without_a_rep"
+MASTER_MAPPING = "mapping_from_masters"
+MASTER_PROBLEMS = "master_workbook_problems"
 
 
 def refresh_mapping(warehouse: Warehouse, master: DataFrame) -> StoredTable:
@@ -23,6 +29,26 @@ def refresh_mapping(warehouse: Warehouse, master: DataFrame) -> StoredTable:
     return table
 
 
+def ingest_masters(warehouse: Warehouse, files: DataFrame) -> StoredTable:
+    """Store one mapping from many master workbooks (``file_name``, ``content``, ``received_at``) for review.
+
+    Each stockist's last row wins whole, and keeps its ``file_name`` and ``row_no``. ``master_workbook_problems`` lists
+    the files that were ``skipped``, being unreadable or without a stockist code, and the headings that others lack.
+    """
+    sheets = read_sheets(files)
+    masters = read_master_sheet(sheets.rows, required=["stockist_code"])
+    columns = list(MAPPING_FROM_MASTER.values())
+    messages = F.map_from_arrays(F.lit(columns), F.lit([f"absent_heading: {MASTER_HEADINGS[c]}" for c in columns]))
+    absent = project(masters.absent, "file_name", problem=messages[F.col("column")])
+    skipped = sheets.failures.union(masters.rejected).withColumn("skipped", F.lit(True))
+    warehouse.derived(MASTER_PROBLEMS).replace(skipped.union(absent.dropna().withColumn("skipped", F.lit(False))))
+
+    current = current_master(in_order_of_receipt(masters.rows, files), "file_name", "sheet_row_no")
+    table = warehouse.derived(MASTER_MAPPING)
+    table.replace(current.selectExpr("master_row_no AS id", "file_name", "sheet_row_no AS row_no", *MAPPING_COLUMNS))
+    return table
+
+
 def append_mappings(warehouse: Warehouse, rows: DataFrame, skip_existing: bool = True) -> StoredTable:
     """Append mapping rows under new ids. A stockist mapped twice is credited twice, so mapped ones are skipped."""
     table = warehouse.table(MAPPING)
@@ -44,12 +70,17 @@ def repair_missing(warehouse: Warehouse, sales: DataFrame, master: DataFrame) ->
 
 
 def apply_staffing(warehouse: Warehouse, staffing: DataFrame) -> StoredTable:
-    """Write the people of ``suggest_staffing`` into the mapping rows without a rep; appending would double-count."""
+    """Write the proposals of ``suggest_staffing`` that name a rep into the mapping, and list the others.
+
+    Every mapping row credits a sale in full, so a repaired stockist keeps only its last row. Sales meet the mapping on
+    their exact code, so a code that is also mapped with padding keeps one row for each spelling.
+    """
     table, slots = warehouse.table(MAPPING), (*REP_SLOTS, *MANAGER_SLOTS)
-    proposed = staffing.where("basis != 'unresolved'").select(
-        F.col("stockist_code").alias("proposed_for"), F.struct(*slots).alias("proposed")
-    )
-    applies = (strip_to_empty("stockist_code") == F.col("proposed_for")) & (strip(F.concat_ws("", *REP_SLOTS)) == "")
-    rows = table.read().join(proposed, applies, "left")
-    table.replace(rows.withColumns({slot: F.expr(f"if(proposed IS NULL, {slot}, proposed.{slot})") for slot in slots}))
+    staffing, names_a_rep = materialize(staffing, "staffing"), F.isnotnull(F.coalesce(*REP_SLOTS))
+    warehouse.derived(LEFT_WITHOUT_A_REP).replace(staffing.where(~names_a_rep))
+    proposals = project(staffing.where(names_a_rep), proposed_for="stockist_code", proposed=F.struct(*slots))
+    rows, is_for = table.read(), strip_to_empty("stockist_code") == F.col("proposed_for")
+    repaired = last_per_key(rows.join(proposals, is_for), ["stockist_code"], "id")
+    repaired = repaired.withColumns({slot: F.col("proposed")[slot] for slot in slots}).select(*rows.columns)
+    table.replace(rows.join(proposals, is_for, "left_anti").union(repaired))
     return table

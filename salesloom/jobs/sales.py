@@ -12,14 +12,18 @@ from pyspark.sql import functions as F
 from salesloom.functions.fiscal import PERIOD
 from salesloom.jobs.reports import land_reports
 from salesloom.operators import uploads
+from salesloom.operators.keyed import project
+from salesloom.operators.reports import WHOLE_LINES
 from salesloom.schemas import SALES
-from salesloom.sources.scratch import scratch_folder
+from salesloom.sources.scratch import materialize, scratch_folder
 from salesloom.sources.stored import Step, StoredTable
 from salesloom.sources.warehouse import Warehouse
+from salesloom.sources.workbooks import read_sheets
 
 log = logging.getLogger(__name__)
 
 REJECTED_REPORT_ROWS = "rejected_report_rows"
+LINE_ORIGINS = "uploaded_line_origins"
 REMOVED_SALES = "removed_sales"
 
 
@@ -36,6 +40,28 @@ def upload_reports(warehouse: Warehouse, rows: DataFrame, uploaded_by: str, uplo
     return table
 
 
+def upload_workbooks(warehouse: Warehouse, files: DataFrame, uploaded_by: str, uploaded_at: datetime) -> DataFrame:
+    """Like ``upload_reports`` for workbooks; returns the appended lines as stored, with ``file_name`` and ``row_no``.
+
+    If ``files`` gives a file a ``period_year`` and ``period_month``, all its lines are filed there, whatever their bill
+    dates. A file that cannot be read is quarantined, and the others are loaded.
+    """
+    table, origins = warehouse.table(SALES), warehouse.derived(LINE_ORIGINS, ["sales_version"])
+    before, step = table.version(), _upload_step(uploaded_by, uploaded_at)
+    if before.includes(step):
+        log.warning("the %s was made before; nothing is added", step.job)
+    else:
+        lines = uploads.file_under_picks(_landed_lines(warehouse, step, *read_sheets(files)), files)
+        lines = materialize(lines.withColumn("id", F.monotonically_increasing_id() + (before.last_id + 1)), "upload")
+        # The ids hold only on top of this version of the sales, so their origins are filed under its number.
+        numbered = project(lines, "file_name", "row_no", "id", sales_version=F.lit(before.number))
+        origins.replace_partitions(numbered, [(before.number,)])
+        table.append(uploads.stamp_upload(lines, uploaded_at, uploaded_by), Step(step.job, before.number))
+    added = table.read().where(uploads.in_upload(f"{uploaded_at:%Y-%m-%d %H:%M}"))
+    uploaded = origins.read([(table.version().steps[step.job],)])
+    return uploaded.join(added, "id").select("file_name", "row_no", *SALES.columns)
+
+
 def reload_periods(
     warehouse: Warehouse, rows: DataFrame, periods: Sequence[tuple[int, int]], uploaded_by: str, uploaded_at: datetime
 ) -> StoredTable:
@@ -48,9 +74,14 @@ def reload_periods(
 
 
 def delete_upload(warehouse: Warehouse, upload_group_id: str) -> StoredTable:
-    """Remove every row stamped in a minute such as ``2026-05-03 14:07``, whatever its period or uploader."""
+    """Remove every row stamped in a minute such as ``2026-05-03 14:07``, whatever its period or uploader.
+
+    The files that held the rows are removed if this process wrote them. Older ones are left to a retention policy.
+    """
     table, doomed = warehouse.table(SALES), uploads.in_upload(upload_group_id)
     table.rewrite_partitions(table.partitions_of(table.read().where(doomed)), lambda rows: rows.where(~doomed))
+    if left := table.purge():
+        log.warning("%d folders of earlier runs may still hold deleted rows; unused-folders lists them", len(left))
     return table
 
 
@@ -73,7 +104,16 @@ def _upload_step(uploaded_by: str, uploaded_at: datetime) -> Step:
 
 
 def _stamped_lines(warehouse: Warehouse, rows: DataFrame, uploaded_by: str, uploaded_at: datetime) -> DataFrame:
-    landed = land_reports(rows, scratch_folder(warehouse.spark, "upload"))
-    step = _upload_step(uploaded_by, uploaded_at)
-    warehouse.derived(REJECTED_REPORT_ROWS).append(landed.quarantine.withColumn("upload", F.lit(step.job)), step)
-    return uploads.stamp_upload(landed.lines, uploaded_at, uploaded_by)
+    lines = _landed_lines(warehouse, _upload_step(uploaded_by, uploaded_at), rows)
+    return uploads.stamp_upload(lines, uploaded_at, uploaded_by)
+
+
+def _landed_lines(warehouse: Warehouse, step: Step, rows: DataFrame, failures: DataFrame | None = None) -> DataFrame:
+    """The lines among sheet rows. The other rows, and the files that failed earlier, go to the quarantine."""
+    landed = land_reports(rows, scratch_folder(warehouse.spark, "upload"), WHOLE_LINES)
+    rejected = landed.quarantine
+    if failures is not None:
+        unreadable = failures.withColumnRenamed("problem", "reject_reason")
+        rejected = rejected.unionByName(unreadable, allowMissingColumns=True)
+    warehouse.derived(REJECTED_REPORT_ROWS).append(rejected.withColumn("upload", F.lit(step.job)), step)
+    return landed.lines

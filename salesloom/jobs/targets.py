@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from salesloom.functions.fiscal import target_fiscal_year
 from salesloom.operators import allocation
-from salesloom.operators.sheets import TARGET_SHEET_NAME, read_target_drafts
+from salesloom.operators.sheets import TARGET_SHEET_NAME, SheetTable, read_target_drafts, read_target_sheet
 from salesloom.parallel import together
 from salesloom.schemas import TARGETS
 from salesloom.sources.extracts import write_csv, write_json
@@ -15,6 +18,8 @@ from salesloom.sources.stored import StoredTable
 from salesloom.sources.warehouse import Warehouse
 from salesloom.sources.workbooks import read_sheets
 
+log = logging.getLogger(__name__)
+
 EXPORT_ORDER = ("emp_id", "product_code", "brand", "year", "month_num", "hq_code", "hq_name", "val_target_total")
 
 
@@ -54,7 +59,18 @@ def refresh_targets(warehouse: Warehouse, sheet: DataFrame, employees: DataFrame
 
 def ingest_target_drafts(files: DataFrame, output: str) -> DataFrame:
     """Write planning workbooks as ``monthly_targets``, and the ``rejected_files`` with their problem."""
+    return save(_usable_rows(files, read_target_drafts, output), f"{output}/monthly_targets")
+
+
+def allocate_workbooks(files: DataFrame, employees: DataFrame, fiscal_year: int, output: str) -> DataFrame:
+    """The targets that planning workbooks give. The output folder receives the ``rejected_files`` with reasons."""
+    sheet = _usable_rows(files, read_target_sheet, output)
+    return allocation.unrounded(allocation.allocate_targets(sheet, employees, fiscal_year))
+
+
+def _usable_rows(files: DataFrame, read: Callable[[DataFrame], SheetTable], output: str) -> DataFrame:
     sheets = read_sheets(files, TARGET_SHEET_NAME)
-    drafts = read_target_drafts(sheets.rows)
-    save(sheets.failures.unionByName(drafts.rejected), f"{output}/rejected_files")
-    return save(drafts.rows, f"{output}/monthly_targets")
+    table = read(sheets.rows)
+    if rejected := save(sheets.failures.unionByName(table.rejected), f"{output}/rejected_files").count():
+        log.warning("%d planning workbooks are left out; %s/rejected_files says why", rejected, output)
+    return table.rows

@@ -138,6 +138,23 @@ def personal_sales(
     return summarize(credit(sales, mapping, by, measures), ["emp_id", *by], **{name: F.sum(name) for name in measures})
 
 
+def owner_totals(sold: DataFrame, mapping: DataFrame) -> DataFrame:
+    """The ``row_count`` of ``attribute_sales`` per ``be_emp_id`` and period, with its quantity and amount in parts.
+
+    ``sold`` has the ``lines``, ``quantity`` and ``amount`` of each stockist and period.
+    """
+    shares = {"parts": F.sum(F.expr(f"{PARTS} DIV greatest(owner_count, 1)")), "shares": F.count("*")}
+    owners = summarize(stockist_owners(mapping.dropna(subset="stockist_code")), ["stockist_code", "emp_id"], **shares)
+    credited = lookup(sold, owners, ["stockist_code"], "left").fillna({"parts": PARTS, "shares": 1})
+    return summarize(
+        credited.withColumnRenamed("emp_id", "be_emp_id"),
+        ["be_emp_id", *PERIOD],
+        row_count=F.expr("sum(lines * shares)"),
+        quantity_parts=F.expr("sum(quantity * parts)"),
+        amount_parts=F.expr("sum(amount * parts)"),
+    )
+
+
 def visibility_bridge(sales: DataFrame, mapping: DataFrame, employees: DataFrame, top: str) -> DataFrame:
     """Per period, where booked sales go on their way to the top manager's figure.
 

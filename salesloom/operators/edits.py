@@ -43,26 +43,37 @@ def valid_edits(edit_log: DataFrame, spec: TableSpec) -> DataFrame:
     return project(sound, "edit_id", "edited_at", "action", **values)
 
 
-def apply_edits(table: DataFrame, edits: DataFrame, spec: TableSpec) -> DataFrame:
+def with_stored_rows(edits: DataFrame, table: DataFrame, spec: TableSpec) -> DataFrame:
+    """Add each edited key's row of the table as the struct ``stored``, which is null for a new key."""
+    key = list(spec.key)
+    # Unlike an outer join with the table, this leaves it unshuffled whenever the edits are few enough to broadcast.
+    present = table.join(edits, key, "left_semi").select(*key, F.struct(*table.columns).alias("stored"))
+    return edits.join(present, key, "left")
+
+
+def apply_edits(table: DataFrame, edits: DataFrame, spec: TableSpec, originals: DataFrame | None = None) -> DataFrame:
     """The table after at most one edit per key.
 
     Columns that edits do not set keep their stored values. On a new row they are null, ``id`` included, except that
-    ``uploaded_at`` is the time of the edit.
+    ``uploaded_at`` is the time of the edit. With ``originals``, each key's ``stored`` row before any earlier edits, the
+    result is as if these edits had been the only ones: a key that was deleted meanwhile gets its id and names back.
     """
 
     def upserted(name: str) -> str:
         if name in edits.columns:
             return name
         if name == "uploaded_at":
-            return "if(stored IS NULL, edited_at, stored.uploaded_at)"
-        return f"stored.{name}"
+            return "if(original IS NULL, edited_at, original.uploaded_at)"
+        return f"if(stored IS NULL, original.{name}, stored.{name})"
 
-    # Unlike a full outer join, these joins leave the table unshuffled whenever the edits are few enough to broadcast.
     key = list(spec.key)
-    upserts = edits.where("action = 'upsert'")
-    replaced = table.join(upserts, key, "left_semi").selectExpr(*key, "struct(*) AS stored")
+    upserts = with_stored_rows(edits.where("action = 'upsert'"), table, spec)
+    if originals is None:
+        upserts = upserts.withColumn("original", F.col("stored"))
+    else:
+        upserts = upserts.join(originals.withColumnRenamed("stored", "original"), key)
     untouched = table.join(edits, key, "left_anti").select(*table.columns)
-    return untouched.union(upserts.join(replaced, key, "left").selectExpr(*map(upserted, table.columns)))
+    return untouched.union(upserts.selectExpr(*map(upserted, table.columns)))
 
 
 def _edits_of(edit_log: DataFrame, spec: TableSpec) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.functions.text import ascii_upper, strip_to_null
-from salesloom.operators.keyed import project, summarize
+from salesloom.operators.keyed import lookup, project, summarize
 from salesloom.schemas import MANAGER_SLOTS, SHEET_SLOTS
 from salesloom.sources.scratch import iterate, materialize
 
@@ -64,6 +64,24 @@ def roll_up(per_person: DataFrame, chains: DataFrame, by: Sequence[str], **measu
     return summarize(for_each_team(per_person, chains), ["emp_id", *by], **measures)
 
 
+def roll_up_sums(per_person: DataFrame, chains: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Each team's sums of some measures, and in ``own_<measure>`` the part that is the leader's own, if any.
+
+    For figures of employees that are nearly as many as the facts. People with the same managers are summed as *peers*
+    first, and only those sums are repeated for everyone above them.
+    """
+    above = project(chains, "emp_id", managers=F.slice("chain", 2, F.size("chain"))).where("size(managers) > 0")
+    groups = summarize(above, ["managers"], peers=F.min("emp_id"))
+    peers = materialize(lookup(above, groups, ["managers"]), "peers")
+    sums = {name: F.sum(name) for name in measures}
+    # The outer join keeps this branch's input equal to the other's, so that Spark computes it once.
+    per_group = summarize(per_person.join(peers.drop("managers"), "emp_id", "left"), ["peers", *by], **sums)
+    inherited = lookup(per_group, peers.where("emp_id = peers").drop("emp_id"), ["peers"])
+    own = project(per_person, "emp_id", *by, *measures, **{f"own_{name}": name for name in measures})
+    both = own.unionByName(project(inherited, *by, *measures, emp_id=F.explode("managers")), allowMissingColumns=True)
+    return summarize(both, ["emp_id", *by], **sums, **{f"own_{name}": F.sum(f"own_{name}") for name in measures})
+
+
 def chain_ends(employees: DataFrame, top: str) -> DataFrame:
     """Where each employee's walk up the hierarchy ends: ``status``, ``end_emp_id`` and the ``links`` walked.
 
@@ -144,6 +162,36 @@ def build_hierarchy(sheet: DataFrame, mapping: DataFrame, top: str) -> DataFrame
     )
 
 
+def check_lines(lines: DataFrame, employees: DataFrame) -> DataFrame:
+    """The lines of ``build_hierarchy`` that a source states, with a ``problem`` if either end is no employee."""
+    stated = lines.where(F.col("basis").isin("sheet", "mapping"))
+    checked = _marking_employees(stated, employees, "emp_id", "is_employee")
+    checked = _marking_employees(checked, employees, "manager_emp_id", "has_manager")
+    problem = F.when(F.isnull("is_employee"), "unknown_person").when(F.isnull("has_manager"), "unknown_manager")
+    return project(checked, "emp_id", "manager_emp_id", "basis", problem=problem)
+
+
+def choose_managers(employees: DataFrame, checked_lines: DataFrame, top: str) -> DataFrame:
+    """Each employee's ``new_manager`` and its ``basis``: a sound derived line, else the stored manager, else the top.
+
+    A stored manager counts only if they are another employee. The top has no manager.
+    """
+    derived = project(checked_lines.where("problem IS NULL"), "emp_id", derived="manager_emp_id", source="basis")
+    offers = _marking_employees(employees, employees, "manager_emp_id", "has_manager").join(derived, "emp_id", "left")
+    stored, is_top = F.when(F.col("has_manager"), F.nullif("manager_emp_id", "emp_id")), F.col("emp_id") == top
+    return project(
+        offers,
+        "emp_id",
+        new_manager=F.when(~is_top, F.coalesce("derived", stored, F.lit(top))),
+        basis=F.coalesce(F.when(is_top, "top"), "source", F.when(stored.isNotNull(), "stored"), F.lit("default")),
+    )
+
+
+def _marking_employees(rows: DataFrame, employees: DataFrame, column: str, mark: str) -> DataFrame:
+    """Add a mark that is true where a column names an employee, and null elsewhere."""
+    return lookup(rows, project(employees, **{column: "emp_id", mark: F.lit(True)}), [column], "left")
+
+
 def _offered_links(sheet: DataFrame, mapping: DataFrame) -> DataFrame:
     """Everyone named in either source, with the manager that the row gives them, if any, and the row's precedence."""
 

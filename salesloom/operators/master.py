@@ -8,22 +8,34 @@ from pyspark.sql import functions as F
 from salesloom.functions.text import strip_to_empty, strip_to_null
 from salesloom.operators.coverage import STOCKIST_DETAILS
 from salesloom.operators.keyed import first_per_key, last_per_key, lookup, project, summarize, top_per_key
+from salesloom.operators.ranking import with_position
 from salesloom.schemas import MANAGER_SLOTS, MAPPING_COLUMNS, MAPPING_FROM_MASTER, REP_SLOTS, require_columns
+from salesloom.sources.scratch import materialize
 
 PATTERN = ("be_id_1", "be_id_2", "be_id_3", "asm_emp_id", "rsm_code")
 COMPARED_FIELDS = ("distributor_code", "hq_code", "reps", *MANAGER_SLOTS)
 
 
-def clean_master(master: DataFrame) -> DataFrame:
-    """Every master row under the mapping's column names, stripped, with its ``master_row_no``."""
+def clean_master(master: DataFrame, *kept: str) -> DataFrame:
+    """Every master row under the mapping's column names, stripped, with its ``master_row_no`` and any kept columns."""
     require_columns(master, ["row_no", *MAPPING_FROM_MASTER.values()], "the mapping master")
     cleaned = {name: strip_to_null(source) for name, source in MAPPING_FROM_MASTER.items()}
-    return project(master, master_row_no="row_no", **cleaned)
+    return project(master, *kept, master_row_no="row_no", **cleaned)
 
 
-def current_master(master: DataFrame) -> DataFrame:
+def current_master(master: DataFrame, *kept: str) -> DataFrame:
     """Each stockist's cleaned master row. Later rows revise earlier ones, so the last counts."""
-    return _last_per_stockist(clean_master(master), "master_row_no")
+    return _last_per_stockist(clean_master(master, *kept), "master_row_no")
+
+
+def in_order_of_receipt(sheets: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows of many master sheets as one master, whose ``row_no`` follows ``received_at``, file name and sheet row.
+
+    The number that a row had in its sheet becomes ``sheet_row_no``.
+    """
+    dated = lookup(sheets, materialize(files.select("file_name", "received_at"), "receipts"), ["file_name"])
+    numbered = with_position(dated, [], ["received_at", "file_name", "row_no"])
+    return numbered.withColumnRenamed("row_no", "sheet_row_no").withColumnRenamed("position", "row_no")
 
 
 def master_lookup(stockists: DataFrame, master: DataFrame) -> DataFrame:

@@ -12,40 +12,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesloom.functions.fiscal import PERIOD, has_period, in_periods, target_period
-from salesloom.functions.money import LAKH, SHARE_SUM, in_currency, percent, rounded_percent, total
-from salesloom.operators.attribution import (
-    PARTS,
-    club_products,
-    credit,
-    from_parts,
-    owner_parts,
-    personal_sales,
-    team_parts,
-)
-from salesloom.operators.hierarchy import for_each_team, roll_up, select_managers, select_reps
+from salesloom.functions.money import LAKH, SHARE_SUM, in_currency, or_zero, percent, rounded_percent, total
+from salesloom.operators.attribution import PARTS, club_products, credit, from_parts, owner_parts, personal_sales
+from salesloom.operators.hierarchy import for_each_team, roll_up, roll_up_sums, select_managers, select_reps
 from salesloom.operators.keyed import lookup, project, summarize, top_per_key
 from salesloom.operators.ranking import with_rank
-from salesloom.sources.scratch import checkpoint
+from salesloom.sources.scratch import checkpoint, materialize
 
 # 2**13 registers give a standard error of about 1.1%.
 SKETCH_BITS = 13
 
 
 def team_sales(sales: DataFrame, mapping: DataFrame, chains: DataFrame, by: Sequence[str] = PERIOD) -> DataFrame:
-    """Each team's ``quantity`` and ``amount`` by any sales columns, and the leader's ``own_amount``.
-
-    A fine breakdown leaves about as many rows per person as per stockist, so the shares climb the hierarchy instead.
-    """
-    breakdown = [name for name in by if name != "stockist_code"]
-    # Doubles that hold whole hundredths add up exactly to 2**53, in a third of the space that wide decimals take.
-    hundredths = {name: (total(name) * 100).cast("double") for name in ("quantity", "amount")}
-    sold = summarize(sales, ["stockist_code", *breakdown], **hundredths)
-    return summarize(
-        lookup(sold, team_parts(mapping, chains), ["stockist_code"]),
-        ["emp_id", *by],
-        quantity=F.expr("sum(quantity * parts)") / (100 * PARTS),
-        amount=F.expr("sum(amount * parts)") / (100 * PARTS),
-        own_amount=total(F.expr("amount * own_parts")) / (100 * PARTS),
+    """Each team's ``quantity`` and ``amount`` by any sales columns, and the leader's ``own_amount``."""
+    measures, breakdown = ("quantity", "amount"), [name for name in by if name != "stockist_code"]
+    sold = summarize(sales, ["stockist_code", *breakdown], **{name: total(name) for name in measures})
+    owners = materialize(owner_parts(mapping).join(chains, "emp_id", "left_semi"), "owners")
+    shares = {name: F.col(name) * F.col("parts") for name in measures}
+    return project(
+        roll_up_sums(lookup(sold, owners, ["stockist_code"]).withColumns(shares), chains, by, measures),
+        *("emp_id", *by),
+        **{name: from_parts(or_zero(name)) for name in (*measures, "own_amount")},
     )
 
 

@@ -18,6 +18,8 @@ from salesloom.sources.scratch import materialize
 
 TEXT_FIELDS = ("distributor_code", "stockist_code", "stockist_name", "hq_code", "hq_name", "raw_product_code")
 LINE_COLUMNS = ("bill_date", *PERIOD, *TEXT_FIELDS, "quantity", "amount")
+# What a report prints that no audit needs. Only a profile that locates these fields reads them.
+PRINTED_FIELDS = ("mr_emp_id", "mr_name", "raw_product_name")
 LINE_STATUSES = ("accepted", "blank", "bad_date", "no_amount")
 BELOW_HEADER = "row_no > header_row"
 
@@ -44,6 +46,10 @@ class ReportProfile:
     needs_date: bool = True
     amount_type: str = UNROUNDED
 
+    @property
+    def text_fields(self) -> tuple[str, ...]:
+        return (*TEXT_FIELDS, *(name for name in PRINTED_FIELDS if name in self.fields))
+
 
 # The headings, as the depots' billing systems word them.
 _EXACT_FIELDS = {
@@ -74,6 +80,17 @@ STANDARD = ReportProfile(
     amount_type=AMOUNT,
 )
 
+# The same for lines that are to be stored, which keep the printed rep and product name.
+WHOLE_LINES = replace(
+    STANDARD,
+    fields={
+        **STANDARD.fields,
+        "mr_emp_id": Heading(containing("mr code")),
+        "mr_name": Heading(containing("mr name")),
+        "raw_product_name": Heading(containing("product name")),
+    },
+)
+
 # One report per month: amount columns are tried from left to right.
 MONTHLY = ReportProfile(
     header_rows=range(1, 11),
@@ -125,7 +142,8 @@ def parse_reports(rows: DataFrame, profile: ReportProfile = STANDARD) -> DataFra
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:
     """The parsed rows that are sales lines."""
-    return parsed.where(F.col("status") == "accepted").select("file_name", "row_no", *LINE_COLUMNS)
+    printed = [name for name in PRINTED_FIELDS if name in parsed.columns]
+    return parsed.where(F.col("status") == "accepted").select("file_name", "row_no", *LINE_COLUMNS, *printed)
 
 
 def report_lines(rows: DataFrame, profile: ReportProfile = STANDARD) -> DataFrame:
@@ -193,14 +211,14 @@ def _parse(located: DataFrame, profile: ReportProfile) -> DataFrame:
         "bill_date": F.col("bill_date"),
         "period_year": fiscal_year("bill_date"),
         "period_month": fiscal_month("bill_date"),
-        **{name: strip_to_null(F.col(name)) for name in TEXT_FIELDS},
+        **{name: strip_to_null(F.col(name)) for name in profile.text_fields},
         "quantity": cells.parse_decimal(F.col("quantity"), AMOUNT, allow_commas=True),
         "amount": F.col("amount"),
         "amount_guessed": F.isnull("stated"),
     }
     accepted = F.col("status") == "accepted"
     return project(
-        valued.select("file_name", "row_no", "cells", *TEXT_FIELDS, "quantity", parsed),
+        valued.select("file_name", "row_no", "cells", *profile.text_fields, "quantity", parsed),
         *("file_name", "row_no", "status"),
         **{name: F.when(accepted, value) for name, value in line.items()},
         cells=F.when(~accepted, F.col("cells")),
@@ -222,7 +240,7 @@ def _pick_cells(located: DataFrame, profile: ReportProfile) -> DataFrame:
         *("file_name", "row_no", "header_row", "amount_cols", "cells"),
         bill_date=cells.parse_date(field("date")),
         first_amount=_amount_at(F.get("amount_cols", 0), profile),
-        **{name: field(name) for name in (*TEXT_FIELDS, "quantity")},
+        **{name: field(name) for name in (*profile.text_fields, "quantity")},
     )
     is_complete = F.expr(f"{BELOW_HEADER} AND bill_date IS NOT NULL AND first_amount IS NOT NULL")
     is_ordinary = is_complete & cells.leads_with_text("cells")

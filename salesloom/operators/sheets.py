@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StringType
 
+from salesloom.functions.cells import as_code
 from salesloom.functions.fiscal import MONTH_NAMES
 from salesloom.functions.text import containing_all, exactly, literally, strip_to_null
 from salesloom.operators.allocation import MEASURE_COLUMNS, unpivot_months
-from salesloom.operators.keyed import project
+from salesloom.operators.keyed import lookup, project
 from salesloom.operators.layouts import Heading, detect_headers
 from salesloom.schemas import MAPPING_FROM_MASTER, MASTER, MONTH_COLUMNS, TARGET_SHEET, TableSpec
 from salesloom.sources.scratch import checkpoint
@@ -62,10 +63,12 @@ MASTER_HEADINGS = {
 
 
 class SheetTable(NamedTuple):
-    """Typed ``rows`` with file_name and row_no, and the ``rejected`` files with their problem."""
+    """Typed ``rows`` with file_name and row_no, the ``rejected`` files with their problem, and for each other file its
+    ``absent`` columns, one to a row."""
 
     rows: DataFrame
     rejected: DataFrame
+    absent: DataFrame
 
 
 def sheet_cells(rows: DataFrame, failures: DataFrame) -> DataFrame:
@@ -110,8 +113,11 @@ def sheet_table(
             return F.expr(f"{cell}.text")
         return F.expr(f"try_cast(if({cell}.kind = 'number', {cell}.text, NULL) AS {types[name].simpleString()})")
 
-    body = rows.where(F.col("row_no") > header_row).join(files.where("lacking = ''"), "file_name")
-    return SheetTable(project(body, "file_name", "row_no", **{name: value(name) for name in types}), rejected)
+    usable = files.where("lacking = ''")
+    absent = usable.selectExpr("file_name", "explode(columns) AS (column, position)").where("position IS NULL")
+    body = lookup(rows.where(F.col("row_no") > header_row), usable, ["file_name"])
+    typed = project(body, "file_name", "row_no", **{name: value(name) for name in types})
+    return SheetTable(typed, rejected, absent.drop("position"))
 
 
 def read_target_sheet(rows: DataFrame) -> SheetTable:
@@ -125,18 +131,19 @@ def read_target_drafts(rows: DataFrame) -> SheetTable:
     """Planning sheets as one row per territory row and month. Drafts need not name any people yet."""
     keys = ("hq_code", "brand", "product_code")
     types = {**dict.fromkeys(keys, StringType()), **dict.fromkeys(MEASURE_COLUMNS, DoubleType())}
-    wide, rejected = sheet_table(rows, TARGET_HEADER_ROW, _target_fields(), types, list(types))
-    cleaned = wide.withColumns({name: strip_to_null(name) for name in keys})
+    wide = sheet_table(rows, TARGET_HEADER_ROW, _target_fields(), types, list(types))
+    cleaned = wide.rows.withColumns({name: strip_to_null(name) for name in keys})
     months = unpivot_months(cleaned.where(F.isnotnull("hq_code")))
-    return SheetTable(
-        months.select("file_name", "row_no", "month_num", "month_name", *keys, "val_target", "unit_target"), rejected
+    return wide._replace(
+        rows=months.select("file_name", "row_no", "month_num", "month_name", *keys, "val_target", "unit_target")
     )
 
 
-def read_master_sheet(rows: DataFrame) -> SheetTable:
+def read_master_sheet(rows: DataFrame, required: Sequence[str] = tuple(MAPPING_FROM_MASTER.values())) -> SheetTable:
     """Master sheets in the shape of the ``mapping_master`` table. Of repeated headings, the last counts."""
     fields = {name: Heading(exactly(heading), pick="last") for name, heading in MASTER_HEADINGS.items()}
-    return sheet_table(rows, 1, fields, _column_types(MASTER), list(MAPPING_FROM_MASTER.values()))
+    coded = rows.withColumn("cells", F.transform("cells", as_code))
+    return sheet_table(coded, 1, fields, _column_types(MASTER), required)
 
 
 def _target_fields() -> dict[str, Heading]:

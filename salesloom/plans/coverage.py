@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from salesloom.functions.fiscal import chronologically
 from salesloom.jobs import mapping as jobs
 from salesloom.operators import coverage, master, names, reports
-from salesloom.schemas import MAPPING, MAPPING_COLUMNS, MASTER, REPORT_ROWS, SALES
+from salesloom.schemas import MAPPING, MAPPING_COLUMNS, MASTER, MASTER_WORKBOOKS, REPORT_ROWS, SALES
 from salesloom.sources.extracts import write_csv
-from salesloom.sources.scratch import checkpoint, scratch_folder
+from salesloom.sources.scratch import checkpoint, output_folder
 from salesloom.sources.warehouse import Warehouse, read_tables
+from salesloom.sources.workbooks import unpack
 
 
 def coverage_gap_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,7 @@ def suggest_missing_mappings(spark: SparkSession, data_dir: str, output: str | N
     """A proposed mapping row for each unmapped stockist, also exported as CSV for review."""
     sales, mapping, sheet = read_tables(spark, data_dir, SALES, MAPPING, MASTER)
     proposals = checkpoint(master.suggest_mappings(coverage.missing_in_sales(sales, mapping), sheet))
-    write_csv(proposals, f"{output or scratch_folder(spark, 'repair')}/proposed_mappings", MAPPING_COLUMNS)
+    write_csv(proposals, f"{output_folder(spark, output, 'repair')}/proposed_mappings", MAPPING_COLUMNS)
     return proposals
 
 
@@ -62,6 +63,12 @@ def refresh_stockist_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().withColumnRenamed("id", "master_row_no")
 
 
+def ingest_master_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One mapping from all the offices' master workbooks, in which each stockist's last row wins."""
+    source = Warehouse(spark, data_dir)
+    return jobs.ingest_masters(source.sandbox(), unpack(source.read(MASTER_WORKBOOKS))).read()
+
+
 def no_rep_stockists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stockists with a mapping row that names no rep."""
     return coverage.no_rep_stockists(*read_tables(spark, data_dir, MAPPING))
@@ -87,7 +94,7 @@ def repair_no_rep_stockists(spark: SparkSession, data_dir: str, output: str | No
     staffing = checkpoint(master.suggest_staffing(unserved, *read_tables(spark, data_dir, MASTER)))
     write_csv(
         staffing.where("basis = 'unresolved'"),
-        f"{output or scratch_folder(spark, 'repair')}/unresolved_stockists",
+        f"{output_folder(spark, output, 'repair')}/unresolved_stockists",
         unserved.columns,
         order_by=[F.desc("net_amount"), "stockist_code"],
     )
@@ -95,7 +102,7 @@ def repair_no_rep_stockists(spark: SparkSession, data_dir: str, output: str | No
 
 
 def apply_no_rep_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mapping as stored once the proposed people are written into its rows without a rep."""
+    """The mapping as stored once each stockist with a proposed rep has a single row with the proposed people."""
     source = Warehouse(spark, data_dir)
     staffing = master.suggest_staffing(active_no_rep_stockists(spark, data_dir), source.read(MASTER))
     return jobs.apply_staffing(source.sandbox(MAPPING), staffing).read()

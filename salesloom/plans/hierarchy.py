@@ -4,17 +4,37 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesloom.jobs.employees import apply_reporting_lines
 from salesloom.operators import hierarchy, territories
+from salesloom.operators.keyed import project
+from salesloom.parallel import together
 from salesloom.plans.defaults import TOP_MANAGER
 from salesloom.schemas import EMPLOYEES, MAPPING, TARGET_SHEET, TARGETS
-from salesloom.sources.scratch import save, scratch_folder
-from salesloom.sources.warehouse import read_tables
+from salesloom.sources.scratch import output_folder, save
+from salesloom.sources.warehouse import Warehouse, read_tables
 
 
 def build_hierarchy(spark: SparkSession, data_dir: str, top: str = TOP_MANAGER, output: str | None = None) -> DataFrame:
     """Reporting lines derived from the target sheet and the mapping, written as a table."""
     lines = hierarchy.build_hierarchy(*read_tables(spark, data_dir, TARGET_SHEET, MAPPING), top)
-    return save(lines, f"{output or scratch_folder(spark, 'hierarchy')}/reporting_lines")
+    return save(lines, f"{output_folder(spark, output, 'hierarchy')}/reporting_lines")
+
+
+def apply_hierarchy(spark: SparkSession, data_dir: str, top: str = TOP_MANAGER) -> DataFrame:
+    """Each employee's manager and way to the top, before and after the derived reporting lines are merged in."""
+    sheet, mapping, employees = read_tables(spark, data_dir, TARGET_SHEET, MAPPING, EMPLOYEES)
+    sandbox = Warehouse(spark, data_dir).sandbox(EMPLOYEES)
+    choices = apply_reporting_lines(sandbox, hierarchy.build_hierarchy(sheet, mapping, top), top)
+
+    def standing(people: DataFrame, when: str) -> DataFrame:
+        columns = {f"manager_{when}": "manager_emp_id", f"status_{when}": "status", f"links_{when}": "links"}
+        return project(people.join(hierarchy.chain_ends(people, top), "emp_id"), "emp_id", **columns)
+
+    stored = sandbox.read(EMPLOYEES)
+    before, after = together(spark, lambda: standing(employees, "before"), lambda: standing(stored, "after"))
+    compared = choices.join(before, "emp_id").join(after, "emp_id")
+    health = [f"{name}_{when}" for when in ("before", "after") for name in ("status", "links")]
+    return compared.select("emp_id", "manager_before", "manager_after", "basis", *health)
 
 
 def hierarchy_closure(spark: SparkSession, data_dir: str) -> DataFrame:

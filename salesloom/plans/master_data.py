@@ -14,7 +14,7 @@ from salesloom.operators.keyed import summarize
 from salesloom.parallel import together
 from salesloom.schemas import CLUBBING, EDIT_LOG, EMPLOYEES, MAPPING, TARGETS, TableSpec
 from salesloom.sources.extracts import write_csv
-from salesloom.sources.scratch import save, scratch_folder
+from salesloom.sources.scratch import output_folder, save
 from salesloom.sources.warehouse import Warehouse, read_tables
 
 MASTER_TABLES = (EMPLOYEES, MAPPING, CLUBBING, TARGETS)
@@ -42,5 +42,5 @@ def upsert_employees(spark: SparkSession, data_dir: str) -> DataFrame:
 def constraint_violations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The values that break an integrity rule, counted from the offending rows as written."""
     offenders = quality.check_master_data(*read_tables(spark, data_dir, EMPLOYEES, MAPPING, EDIT_LOG))
-    written = save(offenders, f"{output or scratch_folder(spark, 'rules')}/offending_rows")
+    written = save(offenders, f"{output_folder(spark, output, 'rules')}/offending_rows")
     return summarize(written, ["rule", "value"], row_count=F.count("*"))

@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 from salesloom.jobs.reports import audit_reports, audit_workbooks, land_reports, write_cells
 from salesloom.operators import coverage, reports
 from salesloom.schemas import MAPPING, REPORT_ROWS, WORKBOOKS
-from salesloom.sources.scratch import scratch_folder
+from salesloom.sources.scratch import output_folder
 from salesloom.sources.warehouse import read_tables
+from salesloom.sources.workbooks import unpack
 
 
 def scan_workbook_cells(
     spark: SparkSession, data_dir: str, sheet_name: str | None = None, output: str | None = None
 ) -> DataFrame:
     """The typed cells of every workbook's active or named sheet."""
-    return write_cells(*read_tables(spark, data_dir, WORKBOOKS), output or scratch_folder(spark, "cells"), sheet_name)
+    files = unpack(*read_tables(spark, data_dir, WORKBOOKS))
+    return write_cells(files, output_folder(spark, output, "cells"), sheet_name)
 
 
 def report_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +28,7 @@ def report_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_sales_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every row below a header, as a typed line or with the reason for its rejection."""
-    landed = land_reports(*read_tables(spark, data_dir, REPORT_ROWS), output or scratch_folder(spark, "reports"))
+    landed = land_reports(*read_tables(spark, data_dir, REPORT_ROWS), output_folder(spark, output, "reports"))
     below_header = landed.parsed.where(F.col("status").isin(*reports.LINE_STATUSES))
     return below_header.select("file_name", "row_no", "status", *reports.LINE_COLUMNS)
 
@@ -39,7 +41,7 @@ def report_ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def workbook_gap_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The sales in the received workbooks that the mapping would lose."""
     files, mapping = read_tables(spark, data_dir, WORKBOOKS, MAPPING)
-    return audit_workbooks(files.where("folder = 'sales'"), mapping, output or scratch_folder(spark, "audit"))
+    return audit_workbooks(unpack(files.where("folder = 'sales'")), mapping, output_folder(spark, output, "audit"))
 
 
 def report_coverage_gap(
@@ -47,7 +49,7 @@ def report_coverage_gap(
 ) -> DataFrame:
     """The sales in the raw reports that the mapping would lose, read under one of the report profiles."""
     rows, mapping = read_tables(spark, data_dir, REPORT_ROWS, MAPPING)
-    return audit_reports(rows, mapping, output or scratch_folder(spark, "audit"), reports.PROFILES[profile])
+    return audit_reports(rows, mapping, output_folder(spark, output, "audit"), reports.PROFILES[profile])
 
 
 def monthly_report_gap_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

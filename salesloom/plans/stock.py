@@ -8,7 +8,7 @@ from salesloom.jobs.edits import apply_edit_log
 from salesloom.operators import stock
 from salesloom.operators.hierarchy import management_chains
 from salesloom.schemas import CLUBBING, EDIT_LOG, EMPLOYEES, MAPPING, SALES, STOCK_ITEMS, STOCK_STATEMENTS
-from salesloom.sources.scratch import save, scratch_folder
+from salesloom.sources.scratch import output_folder, save
 from salesloom.sources.warehouse import Warehouse, read_tables
 
 ENTERED_ITEM_COLUMNS = (*STOCK_ITEMS.key, *stock.ENTERED_UNITS, "sale_rate", "updated_by", "updated_at")
@@ -22,7 +22,7 @@ def scope_stock_statement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_stock_statement(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The derived units and values per stockist and product, from the completed item table as written."""
-    completed = save(_completed_items(spark, data_dir), f"{output or scratch_folder(spark, 'stock')}/completed_items")
+    completed = save(_completed_items(spark, data_dir), f"{output_folder(spark, output, 'stock')}/completed_items")
     return completed.select(*STOCK_ITEMS.key, *stock.ITEM_FIGURES)
 
 

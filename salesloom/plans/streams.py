@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesloom.plans.stock import ENTERED_ITEM_COLUMNS
-from salesloom.schemas import CLUBBING, EDIT_LOG, EMPLOYEES, MAPPING, SALES, STOCK_ITEMS, TARGETS, WORKBOOKS
+from salesloom.schemas import CLUBBING, EDIT_LOG, EMPLOYEES, MAPPING, MASTER, SALES, STOCK_ITEMS, TARGETS, WORKBOOKS
 from salesloom.sources.warehouse import Warehouse, read_tables
 from salesloom.streaming import sales as live
 from salesloom.streaming.edits import apply_arriving_edits
-from salesloom.streaming.inbox import replay
+from salesloom.streaming.inbox import replay, replay_in_order
+from salesloom.streaming.mapping import credited_totals, follow_mapping_updates
 from salesloom.streaming.workbooks import ingest_workbooks, workbook_lines
 
 
@@ -25,8 +26,8 @@ def stream_upload_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The list of uploads kept while the sales arrive in stamp order."""
     source = Warehouse(spark, data_dir)
     sandbox = source.sandbox()
-    arriving = replay(source.read(SALES).select(*live.UPLOADS_INPUT), in_order_of="uploaded_at")
-    live.track_uploads(arriving, sandbox, lateness="1 hour").awaitTermination()
+    sales = source.read(SALES).select(*live.UPLOADS_INPUT)
+    replay_in_order(sales, "uploaded_at", lambda arriving: live.track_uploads(arriving, sandbox))
     return live.upload_list(sandbox).read()
 
 
@@ -43,7 +44,7 @@ def stream_unmapped_stockists(spark: SparkSession, data_dir: str) -> DataFrame:
     sales, mapping = read_tables(spark, data_dir, SALES, MAPPING)
     sandbox = Warehouse(spark, data_dir).sandbox()
     live.track_unmapped(replay(sales.select(*live.UNMAPPED_INPUT)), mapping, sandbox).awaitTermination()
-    return live.watch_list(sandbox).read().drop("first_id")
+    return live.watch_list(sandbox).read().drop("first_id", "bucket")
 
 
 def stream_ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,3 +61,11 @@ def stream_stock_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     sandbox = source.sandbox(STOCK_ITEMS)
     apply_arriving_edits(replay(source.read(EDIT_LOG)), STOCK_ITEMS, sandbox).awaitTermination()
     return sandbox.read(STOCK_ITEMS).select(*ENTERED_ITEM_COLUMNS)
+
+
+def stream_mapping_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everyone's credited sales per period, kept while the master's rows arrive as updates to the mapping."""
+    source = Warehouse(spark, data_dir)
+    sandbox = source.sandbox(MAPPING)
+    follow_mapping_updates(replay(source.read(MASTER)), source.read(SALES), sandbox).awaitTermination()
+    return credited_totals(sandbox).read().drop("quantity_parts", "amount_parts")

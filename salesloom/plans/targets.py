@@ -11,12 +11,11 @@ from salesloom.jobs import targets as jobs
 from salesloom.operators import allocation, target_audit
 from salesloom.operators.hierarchy import scope_to_downline
 from salesloom.operators.keyed import project, summarize
-from salesloom.operators.sheets import TARGET_SHEET_NAME, read_target_sheet
 from salesloom.plans.defaults import FISCAL_YEAR, TOP_MANAGER
 from salesloom.schemas import EMPLOYEES, TARGET_SHEET, TARGETS, WORKBOOKS
-from salesloom.sources.scratch import scratch_folder
+from salesloom.sources.scratch import output_folder
 from salesloom.sources.warehouse import Warehouse, read_tables
-from salesloom.sources.workbooks import read_sheets
+from salesloom.sources.workbooks import unpack
 
 
 def rebuild_targets(
@@ -25,14 +24,14 @@ def rebuild_targets(
     """Monthly targets per person from the target sheet, exported with the run's summary."""
     source = Warehouse(spark, data_dir)
     sheet, employees = source.read_as_found(TARGET_SHEET), source.read(EMPLOYEES)
-    return jobs.rebuild_targets(sheet, employees, year, output or scratch_folder(spark, "targets"))
+    return jobs.rebuild_targets(sheet, employees, year, output_folder(spark, output, "targets"))
 
 
 def rebuild_targets_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The counters of a target rebuild, as read back from their JSON file."""
     sheet, employees = read_tables(spark, data_dir, TARGET_SHEET, EMPLOYEES)
     unplanned = allocation.hqs_without_targets(employees, sheet)
-    return jobs.write_counters(sheet, unplanned, output or scratch_folder(spark, "targets"))
+    return jobs.write_counters(sheet, unplanned, output_folder(spark, output, "targets"))
 
 
 def unpivot_targets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +63,7 @@ def slot_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 def hqs_without_targets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Staffed territories that the target sheet forgot, as read back from their JSON list."""
     sheet, employees = read_tables(spark, data_dir, TARGET_SHEET, EMPLOYEES)
-    return jobs.write_unplanned_hqs(sheet, employees, output or scratch_folder(spark, "targets"))
+    return jobs.write_unplanned_hqs(sheet, employees, output_folder(spark, output, "targets"))
 
 
 def target_allocation_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,14 +74,16 @@ def target_allocation_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_target_workbooks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The regional planning workbooks as monthly rows."""
     files = Warehouse(spark, data_dir).read(WORKBOOKS).where("folder = 'targets'")
-    return jobs.ingest_target_drafts(files, output or scratch_folder(spark, "target-drafts"))
+    return jobs.ingest_target_drafts(unpack(files), output_folder(spark, output, "target-drafts"))
 
 
-def rebuild_targets_from_workbooks(spark: SparkSession, data_dir: str, year: int = FISCAL_YEAR) -> DataFrame:
-    """The monthly targets per person that the readable and complete planning workbooks would give."""
+def rebuild_targets_from_workbooks(
+    spark: SparkSession, data_dir: str, year: int = FISCAL_YEAR, output: str | None = None
+) -> DataFrame:
+    """The monthly targets per person from the planning workbooks; files that cannot be used are listed with reasons."""
     files, employees = read_tables(spark, data_dir, WORKBOOKS, EMPLOYEES)
-    sheet = read_target_sheet(read_sheets(files.where("folder = 'targets'"), TARGET_SHEET_NAME).rows)
-    return allocation.unrounded(allocation.allocate_targets(sheet.rows, employees, year))
+    plans = unpack(files.where("folder = 'targets'"))
+    return jobs.allocate_workbooks(plans, employees, year, output_folder(spark, output, "targets"))
 
 
 def refresh_targets(spark: SparkSession, data_dir: str, year: int = FISCAL_YEAR) -> DataFrame:

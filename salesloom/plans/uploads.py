@@ -13,9 +13,10 @@ from salesloom.operators import uploads
 from salesloom.operators.attribution import club_products
 from salesloom.operators.keyed import summarize
 from salesloom.plans.defaults import ADMIN, FISCAL_YEAR, UPLOAD_TIME
-from salesloom.schemas import CLUBBING, REPORT_ROWS, SALES
+from salesloom.schemas import CLUBBING, REPORT_ROWS, SALES, WORKBOOKS
 from salesloom.sources.extracts import write_csv
 from salesloom.sources.warehouse import Warehouse, read_tables
+from salesloom.sources.workbooks import unpack
 
 
 def import_sales_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +44,13 @@ def upload_sales_reports(spark: SparkSession, data_dir: str, uploaded_by: str =
     )
 
 
+def upload_for_picked_period(spark: SparkSession, data_dir: str, uploaded_by: str = ADMIN) -> DataFrame:
+    """The whole lines that the sales workbooks add, each file under the month in its name or else by its bill dates."""
+    source = Warehouse(spark, data_dir)
+    files = uploads.with_named_period(unpack(source.read(WORKBOOKS).where("folder = 'sales'")))
+    return jobs.upload_workbooks(source.sandbox(SALES), files, uploaded_by, UPLOAD_TIME)
+
+
 def reload_sales_period(spark: SparkSession, data_dir: str, year: int = FISCAL_YEAR, month: int = 1) -> DataFrame:
     """The stored sales per period once one month is reloaded from the raw reports."""
     source = Warehouse(spark, data_dir)

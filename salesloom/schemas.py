@@ -177,6 +177,7 @@ CELL = _struct(kind=TEXT, text=TEXT)
 REPORT_ROWS = TableSpec("report_rows", _struct(file_name=TEXT, row_no=LONG, cells=ArrayType(CELL)))
 
 WORKBOOKS = TableSpec("workbooks", _struct(file_name=TEXT, folder=TEXT, content=BinaryType(), received_at=STAMP))
+MASTER_WORKBOOKS = TableSpec("master_workbooks", _struct(file_name=TEXT, content=BinaryType(), received_at=STAMP))
 
 STOCK_STATEMENTS = TableSpec(
     "stock_statements",
@@ -239,6 +240,7 @@ TABLES = {
         MASTER,
         REPORT_ROWS,
         WORKBOOKS,
+        MASTER_WORKBOOKS,
         STOCK_STATEMENTS,
         STOCK_ITEMS,
         EDIT_LOG,

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import time
 import uuid
-from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -29,11 +27,6 @@ class Folder:
         """The names that match a pattern, sorted."""
         return [_name(status, pattern) for status in self._system.globStatus(self._at(pattern)) or []]
 
-    def last(self, pattern: str) -> str | None:
-        """The last name that matches a pattern."""
-        found = self._system.globStatus(self._at(pattern))
-        return _name(found[-1], pattern) if found else None
-
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._at(name))
         try:
@@ -52,31 +45,46 @@ class Folder:
         if self.exists(name) or not self._system.rename(draft, self._at(name)):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
-    def date_in_order(self, names: Sequence[str]) -> None:
-        """Give the files rising modification times, which is the order in which a stream takes them."""
-        now = int(time.time())
-        for seconds_ago, name in enumerate(reversed(names)):
-            path, millis = self._at(name), (now - seconds_ago) * 1_000
-            self._system.setTimes(path, millis, -1)
-            # Object stores ignore the call, and a watermark would then drop the rows of files taken too late.
-            if self._system.getFileStatus(path).getModificationTime() != millis:
-                raise OSError(f"{self.path} cannot set modification times, so its files cannot be replayed in order")
-
     def _at(self, name: str):
         return self._path_type(f"{self.path}/{name}")
 
 
-class TemporaryFolder(Folder):
-    """A new, uniquely named folder that is removed when the application exits, if not before."""
+class OwnFolder(Folder):
+    """A folder under a new, unique name. As nobody else has put anything there, it is the only kind ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
+
+    def remove(self, name: str = "") -> None:
+        """Remove the folder, or one inside it."""
+        self._system.delete(self._at(name), True)
+        self._system.cancelDeleteOnExit(self._at(name))
+
+
+class TemporaryFolder(OwnFolder):
+    """A new folder that is removed when the application exits, if not before."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
+        super().__init__(spark, parent, f"{prefix}-")
         self._system.mkdirs(self._at(""))
         self._system.deleteOnExit(self._at(""))
 
-    def remove(self) -> None:
-        self._system.delete(self._at(""), True)
-        self._system.cancelDeleteOnExit(self._at(""))
+
+def read_files(spark: SparkSession, path: str, **options) -> DataFrame:
+    """Like Spark's ``binaryFile`` source, but with the files of zero bytes too. These have nothing but a ``path``."""
+    files = spark.read.load(path, format="binaryFile", **options)
+    # The scan passes over empty files in silence. Spark's own listing has them, and is turned into rows inside the JVM.
+    jvm = spark._jvm
+    addresses = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    listing = DataFrame(spark._jsparkSession.createDataset(addresses, jvm.Encoders.STRING()).toDF(), spark)
+    listed = listing.selectExpr(f"{path_of('value')} AS path")
+    return files.unionByName(listed.join(files, "path", "left_anti"), allowMissingColumns=True)
+
+
+def path_of(address: str) -> str:
+    """SQL that spells an encoded address, such as ``_metadata.file_path``, like the ``path`` of ``read_files``."""
+    return f"replace(url_decode(replace({address}, '+', '%2B')), ':///', ':/')"
 
 
 def _name(status, pattern: str) -> str:

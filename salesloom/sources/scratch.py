@@ -5,6 +5,7 @@ Everything kept here is on shared storage, so it survives the loss of any execut
 
 from __future__ import annotations
 
+import logging
 import tempfile
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -15,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesloom.sources.files import TemporaryFolder
 
+log = logging.getLogger(__name__)
+
 _short_lived: ContextVar[list[TemporaryFolder] | None] = ContextVar("short_lived", default=None)
 
 
@@ -26,6 +29,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder.path
 
 
+def output_folder(spark: SparkSession, output: str | None, purpose: str) -> str:
+    """The folder that the caller wants an export in, or else a scratch folder."""
+    if not output:
+        output = scratch_folder(spark, purpose)
+        log.info("no output folder was given; %s is removed when the application exits", output)
+    return output
+
+
 @contextmanager
 def short_lived_scratch() -> Iterator[None]:
     """Afterwards, remove the scratch folders made inside, so that a stream does not pile them up batch by batch."""
@@ -77,7 +88,7 @@ def _shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="salesloom-")
+        folder = TemporaryFolder(spark, tempfile.gettempdir(), "salesloom").path
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder

@@ -7,26 +7,28 @@ that lists the table's current folders::
     data/write=<id>/period_year=2026/period_month=1/part-....parquet
     versions/00000002.json
 
-Until that file appears, readers see the old table. Untouched partitions are neither read nor rewritten, and nothing is
-deleted. A table takes one writer at a time.
+Until that file appears, readers see the old table. Untouched partitions are neither read nor rewritten, and only
+``purge`` deletes anything. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-import uuid
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 from pathlib import PurePosixPath
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from salesloom.sources.files import Folder
+from salesloom.sources import views
+from salesloom.sources.files import Folder, OwnFolder
 from salesloom.sources.scratch import save
 
 log = logging.getLogger(__name__)
@@ -36,6 +38,12 @@ Partition = tuple[int | None, ...]
 # The folder name that Spark gives to a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# In a table without partitions, an append takes in the earlier small ones once there are this many of them.
+SMALL_APPENDS, SMALL_ROWS = 16, 250_000
+
+# The folders that this process has written, by the address of their table.
+_own_writes: dict[str, list[OwnFolder]] = defaultdict(list)
+
 
 class Step(NamedTuple):
     """Names a change, so that a job run again after a stop skips it. A job's step numbers must rise."""
@@ -53,6 +61,7 @@ class Version:
     folders: list[str] = field(default_factory=list)
     steps: dict[str, int] = field(default_factory=dict)
     last_id: int = 0
+    small_folders: list[str] = field(default_factory=list)
 
     def includes(self, step: Step | None) -> bool:
         return step is not None and self.steps.get(step.job, -1) >= step.number
@@ -62,34 +71,42 @@ class StoredTable:
     """A table in a folder, optionally partitioned by integer columns such as the fiscal period.
 
     With a ``schema``, written rows are fitted to it by name. A row whose ``id`` is null gets one that the table has
-    never held. A ``view`` is pointed at the table after every change.
+    never held.
 
     Rows are gathered by partition before they are written, except in a ``bulk`` write. That is for whole histories,
     which are too large to shuffle and run roughly in period order: each task writes one file per partition it meets.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partition_by: Sequence[str] = (),
-        schema: StructType | None = None,
-        view: str | None = None,
+        self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), schema: StructType | None = None
     ):
         self.spark = spark
         self.partition_by = tuple(partition_by)
         self._folder = Folder(spark, path)
         self._declared = schema
-        self._view = view
 
     @property
     def path(self) -> str:
         return self._folder.path
 
+    @property
+    def address(self) -> str:
+        return self._folder.address
+
     def version(self) -> Version:
-        """The latest published version; number 0 for a table that was never written."""
-        latest = self._folder.last("versions/*.json")
-        return Version(**json.loads(self._folder.read_text(latest))) if latest else Version()
+        """The latest published version; number 0 for a table that was never written.
+
+        Versions are numbered without gaps, so a binary search finds the last one without listing them.
+        """
+
+        def is_missing(number: int) -> bool:
+            return not self._folder.exists(_version_file(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        latest = bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
+        return Version(**json.loads(self._folder.read_text(_version_file(latest)))) if latest else Version()
 
     def exists(self) -> bool:
         return self.version().number > 0
@@ -97,14 +114,8 @@ class StoredTable:
     def read(self, partitions: Sequence[Partition] | None = None) -> DataFrame:
         """The table, or some of its partitions, as it is now. Later changes do not alter the result."""
         version = self.version()
-        schema = StructType.fromJson(version.schema) if version.schema else self._declared
-        if schema is None:
-            raise FileNotFoundError(f"no table is stored at {self.path}")
         folders = version.folders if partitions is None else self._divide(version, partitions)[0]
-        if not folders:
-            return self.spark.createDataFrame(to_arrow_schema(schema).empty_table(), schema)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        return reader.parquet(*[f"{self.path}/{name}" for name in folders]).select(*schema.fieldNames())
+        return self._read_folders(version, folders)
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions in which the rows would fall: a list of folder names, not of data."""
@@ -132,10 +143,32 @@ class StoredTable:
     def unused_folders(self) -> list[str]:
         """Folders left by earlier versions and stopped jobs, for a retention policy to expire while no job runs."""
         used = set(self.version().folders)
-        above = {str(parent) for folder in used for parent in PurePosixPath(folder).parents[:-1]}
+        above = {"data"} | {str(parent) for folder in used for parent in PurePosixPath(folder).parents[:-1]}
         found = {name for parent in above for name in self._folder.glob(f"{parent}/*=*")}
         return sorted(f"{self.path}/{name}" for name in found - used - above)
 
+    def purge(self) -> list[str]:
+        """Remove the unused folders that this process wrote itself, and return the others, which it leaves alone.
+
+        DataFrames that were read from earlier versions stop working.
+        """
+        others = []
+        for folder in self.unused_folders():
+            if own := next((own for own in _own_writes[self.address] if f"{folder}/".startswith(f"{own.path}/")), None):
+                own.remove(folder.removeprefix(own.path))
+            else:
+                others.append(folder)
+        return others
+
+    def _read_folders(self, version: Version, folders: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(version.schema) if version.schema else self._declared
+        if schema is None:
+            raise FileNotFoundError(f"no table is stored at {self.path}")
+        if not folders:
+            return self.spark.createDataFrame(to_arrow_schema(schema).empty_table(), schema)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
+        return reader.parquet(*[f"{self.path}/{name}" for name in folders]).select(*schema.fieldNames())
+
     def _change(self, rows: DataFrame, step: Step | None, retired: Sequence[Partition] | None) -> None:
         """Write the rows, then publish them in place of the retired partitions; None retires the whole table."""
         before = self.version()
@@ -144,23 +177,37 @@ class StoredTable:
             return
         if self._declared is not None:
             rows = rows.to(self._declared)
-        if has_ids := "id" in rows.columns:
-            # Ids are drawn by the writing task itself, so a retried task cannot clash with one that has finished.
-            rows = rows.withColumn("id", F.coalesce("id", F.monotonically_increasing_id() + (before.last_id + 1)))
-        write = f"data/write=w{uuid.uuid4().hex}"
-        written = save(rows, f"{self.path}/{write}", self.partition_by)
-        greatest_id = written.agg(F.max("id")).first()[0] if has_ids else None
+        kept = [] if retired is None else self._divide(before, retired)[1]
+        small = [folder for folder in before.small_folders if folder in kept]
+        if len(small) >= SMALL_APPENDS:
+            rows = rows.unionByName(self._read_folders(before, small).coalesce(1), allowMissingColumns=True)
+            kept, small = [folder for folder in kept if folder not in small], []
+
+        write = OwnFolder(self.spark, self.path, "data/write=w")
+        _own_writes[self.address].append(write)
+        schema, count, greatest_id = self._write(rows, write.path, before.last_id + 1)
+        added = [write.name] if count else []
         after = Version(
             number=before.number + 1,
-            schema=written.select(*rows.columns).schema.jsonValue(),
-            folders=[write] if retired is None else [*self._divide(before, retired)[1], write],
+            schema=schema.jsonValue(),
+            folders=kept + added,
             steps=before.steps | ({step.job: step.number} if step else {}),
             last_id=max(before.last_id, greatest_id or 0),
+            small_folders=small + added if count < SMALL_ROWS and not self.partition_by else small,
         )
-        self._folder.publish_text(f"versions/{after.number:08d}.json", json.dumps(asdict(after)))
+        self._folder.publish_text(_version_file(after.number), json.dumps(asdict(after)))
         log.info("%s is now at version %d", self.path, after.number)
-        if self._view:
-            self.read().createOrReplaceTempView(self._view)
+        views.refresh(self.spark, self.address, lambda session: StoredTable(session, self.path).read())
+
+    def _write(self, rows: DataFrame, path: str, next_id: int) -> tuple[StructType, int, int | None]:
+        """Write the rows and return their schema, number and greatest id, as seen on the way."""
+        if has_ids := "id" in rows.columns:
+            # Ids are drawn by the writing task itself, so a retried task cannot clash with one that has finished.
+            rows = rows.withColumn("id", F.coalesce("id", F.monotonically_increasing_id() + next_id))
+        seen = Observation()
+        measures = F.count("*").alias("count"), F.max("id" if has_ids else F.lit(0)).alias("greatest_id")
+        written = save(rows.observe(seen, *measures), path, self.partition_by)
+        return written.select(*rows.columns).schema, seen.get["count"], seen.get["greatest_id"]
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Gather a small partition's rows into one file, and split a large one over many tasks."""
@@ -184,3 +231,7 @@ class StoredTable:
     def _folder_ending(self, partition: Partition) -> str:
         values = [NULL_PARTITION if value is None else value for value in partition]
         return "".join(f"/{column}={value}" for column, value in zip(self.partition_by, values, strict=True))
+
+
+def _version_file(number: int) -> str:
+    return f"versions/{number:08d}.json"

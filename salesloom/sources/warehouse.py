@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from salesloom.schemas import TableSpec
+from salesloom.sources import views
 from salesloom.sources.files import Folder
 from salesloom.sources.scratch import scratch_folder
 from salesloom.sources.stored import StoredTable
@@ -19,7 +20,6 @@ class Warehouse:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._folder = Folder(spark, path)
-        self._exposed: set[str] = set()
 
     @property
     def path(self) -> str:
@@ -39,8 +39,7 @@ class Warehouse:
 
     def stored(self, spec: TableSpec) -> StoredTable:
         """Where a declared table is stored, whether or not it has been written yet."""
-        view = spec.name if spec.name in self._exposed else None
-        return StoredTable(self.spark, f"{self.path}/{spec.name}", spec.partition_by, spec.schema, view)
+        return StoredTable(self.spark, f"{self.path}/{spec.name}", spec.partition_by, spec.schema)
 
     def table(self, spec: TableSpec) -> StoredTable:
         """A declared table, ready to be changed. The first call loads it from the plain input, if there is one."""
@@ -54,10 +53,9 @@ class Warehouse:
         return StoredTable(self.spark, f"{self.path}/{name}", partition_by, schema)
 
     def expose(self, *specs: TableSpec) -> list[str]:
-        """Name tables as temporary views for SQL. Jobs run on this warehouse keep the views current."""
+        """Name tables as temporary views for SQL. Any job of this process that changes one keeps its view current."""
         for spec in specs:
-            self.read(spec).createOrReplaceTempView(spec.name)
-            self._exposed.add(spec.name)
+            views.follow(self.read(spec), spec.name, self.stored(spec).address)
         return [spec.name for spec in specs]
 
     def sandbox(self, *copies: TableSpec) -> Warehouse:

@@ -15,6 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from salesloom.schemas import REPORT_ROWS
 from salesloom.sources import xlsx
+from salesloom.sources.files import read_files
 from salesloom.sources.scratch import materialize
 
 # The decoder travels with its tasks, so executors need no copy of this package.
@@ -35,13 +36,17 @@ class Sheets(NamedTuple):
 
 
 def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_name`` and ``content`` of every workbook under a folder. A file of zero bytes has null content."""
-    files = spark.read.load(path, format="binaryFile", **WORKBOOK_FILES)
-    read = files.select(F.col("path").alias("file_name"), "content")
-    # The scan passes over empty files in silence. Spark's listing has them, as encoded addresses.
-    addresses = spark.createDataFrame(pa.table({"address": pa.array(files.inputFiles(), pa.string())}))
-    listed = addresses.selectExpr("replace(url_decode(replace(address, '+', '%2B')), ':///', ':/') AS file_name")
-    return read.unionByName(listed.join(read, "file_name", "left_anti"), allowMissingColumns=True)
+    """The ``file_name``, ``content`` and ``received_at`` of every workbook under a folder; null for an empty file."""
+    files = read_files(spark, path, **WORKBOOK_FILES)
+    return files.selectExpr("path AS file_name", "content", "modificationTime AS received_at")
+
+
+def unpack(files: DataFrame) -> DataFrame:
+    """Deal workbooks that come packed in a table over the tasks, since they are quick to read but slow to decode.
+
+    Those read from a folder need no such shuffle, as Spark has dealt the files by size already.
+    """
+    return files.hint("rebalance", "file_name")
 
 
 def read_sheets(files: DataFrame, sheet_name: str | None = None) -> Sheets:
@@ -72,9 +77,7 @@ def read_sheets(files: DataFrame, sheet_name: str | None = None) -> Sheets:
         while chunk := list(islice(rows, ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk, schema)
 
-    # Zipped sheets are quick to read but slow to decode, so they are dealt over the tasks evenly by size.
-    dealt = files.select("file_name", "content").hint("rebalance", "file_name")
-    decoded = materialize(dealt.mapInArrow(decode, DECODED), "sheets")
+    decoded = materialize(files.select("file_name", "content").mapInArrow(decode, DECODED), "sheets")
     failures = decoded.where(F.isnotnull("problem")).select("file_name", "problem")
     rows = decoded.join(failures, "file_name", "left_anti").select("file_name", "sheet_name", "row_no", "cells")
     return Sheets(rows, failures)

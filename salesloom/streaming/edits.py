@@ -26,7 +26,7 @@ def apply_arriving_edits(
 
     @short_lived_scratch()
     def merge(standing: DataFrame, batch_id: int) -> None:
-        merge_edits(warehouse, spec, standing)
+        merge_edits(warehouse, spec, standing, more_to_come=True)
 
     writer = standing_edits(edit_log, spec).writeStream.outputMode("update").foreachBatch(merge)
     with state_partitions(spark, spark.sparkContext.defaultParallelism):

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from salesloom.sources.files import Folder
+from salesloom.functions.fiscal import since_year_one
 from salesloom.sources.scratch import scratch_folder
 from salesloom.sources.warehouse import Warehouse
 from salesloom.sources.workbooks import WORKBOOK_FILES
 
 # Spark would otherwise skip a file that is delivered with a modification time over a week old.
 ANY_FILE_AGE = "36500d"
+ALL_FILES = 2**31 - 1
 
 
 def watch_inbox(spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int = 1_000) -> DataFrame:
@@ -33,18 +34,25 @@ def watch_workbooks(spark: SparkSession, inbox: str, files_per_batch: int = 1_00
     return spark.readStream.load(inbox, "binaryFile", schema, **options).selectExpr("path AS file_name", "content")
 
 
-def replay(rows: DataFrame, batches: int = 3, in_order_of: str | None = None) -> DataFrame:
+def replay(rows: DataFrame, batches: int = 3) -> DataFrame:
     """All rows of a stored table as a stream of several batches, to backfill a streaming job from history."""
     spark = rows.sparkSession
-    inbox = Folder(spark, f"{scratch_folder(spark, 'replay')}/inbox")
+    inbox = f"{scratch_folder(spark, 'replay')}/inbox"
     rows_per_file = math.ceil(rows.count() / (spark.sparkContext.defaultParallelism * batches))
-    # The second sort key lets a very common value span several tasks.
-    ordered = rows.orderBy(in_order_of, F.monotonically_increasing_id()) if in_order_of else rows
-    ordered.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox.path)
-    names = inbox.glob("*.parquet")
-    if in_order_of:
-        inbox.date_in_order(names)
-    return watch_inbox(spark, inbox.path, rows.schema, max(math.ceil(len(names) / batches), 1))
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox)
+    files = spark.read.load(inbox, format="binaryFile").count()
+    return watch_inbox(spark, inbox, rows.schema, max(math.ceil(files / batches), 1))
+
+
+def replay_in_order(rows: DataFrame, stamp: str, job: Callable[[DataFrame], StreamingQuery], batches: int = 3) -> None:
+    """Backfill a job in the order of a stamp. Each range of stamps is delivered once the job has taken the last."""
+    spark, seconds = rows.sparkSession, F.coalesce(since_year_one(stamp).cast("long"), F.lit(0))
+    inbox = scratch_folder(spark, "replay")
+    (cuts,) = rows.agg(F.percentile_approx(seconds, [n / batches for n in range(1, batches)], 100)).first()
+    batch = sum(((seconds > cut).cast("int") for cut in cuts or []), start=F.lit(0))
+    for number in range(batches):
+        rows.where(batch == number).write.parquet(f"{inbox}/{number}")
+        job(watch_inbox(spark, inbox, rows.schema, files_per_batch=ALL_FILES)).awaitTermination()
 
 
 def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str | None) -> StreamingQuery:

@@ -24,6 +24,7 @@ from salesloom.sources.warehouse import Warehouse
 from salesloom.streaming.inbox import start, state_partitions
 
 CREDITED_SALES = "credited_sales"
+WATCH_LIST_BUCKETS = 32
 
 # The sales columns that each job reads.
 CREDIT_INPUT = ("id", *SALE_CONTEXT, "raw_product_code", "quantity", "amount")
@@ -35,14 +36,18 @@ UNMAPPED_INPUT = ("id", "stockist_code", "hq_code", "amount", "uploaded_at")
 def credit_arriving_sales(
     sales: DataFrame, mapping: DataFrame, clubbing: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Append attributed lines to the Parquet folder ``credited_sales``. The file sink's log makes that exactly-once."""
-    writer = attribute_sales(sales, mapping, clubbing).writeStream.format("parquet")
+    """Append attributed lines to the Parquet folder ``credited_sales``, by period and exactly once."""
+    writer = attribute_sales(sales, mapping, clubbing).writeStream.format("parquet").partitionBy(*PERIOD)
     return start(writer.option("path", f"{warehouse.path}/{CREDITED_SALES}"), warehouse, CREDITED_SALES, every)
 
 
 def credited_sales(warehouse: Warehouse) -> DataFrame:
     """The lines written by ``credit_arriving_sales``."""
-    return warehouse.spark.read.parquet(f"{warehouse.path}/{CREDITED_SALES}")
+    schema = StructType.fromDDL(
+        "sale_id bigint, period_year int, period_month int, bill_date date, stockist_code string, hq_code string, "
+        "hq_name string, brand string, canonical_product_code string, be_emp_id string, quantity double, amount double"
+    )
+    return warehouse.spark.read.schema(schema).parquet(f"{warehouse.path}/{CREDITED_SALES}").select(*schema.names)
 
 
 def upload_list(warehouse: Warehouse) -> StoredTable:
@@ -55,12 +60,15 @@ def upload_list(warehouse: Warehouse) -> StoredTable:
 
 
 def track_uploads(
-    sales: DataFrame, warehouse: Warehouse, lateness: str | None = None, every: str | None = None
+    sales: DataFrame, warehouse: Warehouse, lateness: str | None = None, every: str | None = None, stores: int = 4
 ) -> StreamingQuery:
     """Keep one row per upload minute and period, from a tumbling window on the upload stamp.
 
     If rows are known to arrive within some ``lateness`` of stamp order, passing it lets Spark forget closed minutes.
     Bill dates never matter, so backfilled periods count in full.
+
+    Tasks sum their rows before the shuffle, so the state grows with the calendar and not with the sales, and a few
+    state ``stores`` usually do. Their number is fixed when the query first starts.
     """
     # Watermarks need an instant after 1970. Seconds since year 1 give one for any stamp, whatever the time zone.
     instant = F.timestamp_seconds(since_year_one("uploaded_at").cast("long"))
@@ -78,8 +86,7 @@ def track_uploads(
             table.replace_partitions(kept.unionByName(updated), touched, Step("track uploads", batch_id))
 
     named = minutes.withColumn("upload_group_id", upload_group_id("uploaded_at")).drop("window")
-    # Tasks sum their rows before the shuffle, so the state grows with the calendar and not with the sales.
-    with state_partitions(sales.sparkSession, 4):
+    with state_partitions(sales.sparkSession, stores):
         return start(named.writeStream.outputMode("update").foreachBatch(upsert), warehouse, "upload_list", every)
 
 
@@ -89,7 +96,7 @@ def team_progress(warehouse: Warehouse) -> StoredTable:
         "emp_id string, period_year int, period_month int, sales double, target double, achievement_pct double, "
         "last_uploaded_at timestamp_ntz, amount decimal(38,2)"
     )
-    return warehouse.derived("team_progress", ["period_year"], StructType.fromDDL(columns))
+    return warehouse.derived("team_progress", PERIOD, StructType.fromDDL(columns))
 
 
 def track_achievement(
@@ -129,9 +136,9 @@ def watch_list(warehouse: Warehouse) -> StoredTable:
     """The table kept by ``track_unmapped``. ``first_id`` is the sale that ``hq_code`` was taken from."""
     columns = (
         "stockist_code string, hq_code string, line_count bigint, total_amount decimal(28,2), "
-        "first_uploaded_at timestamp_ntz, last_uploaded_at timestamp_ntz, first_id bigint"
+        "first_uploaded_at timestamp_ntz, last_uploaded_at timestamp_ntz, first_id bigint, bucket int"
     )
-    return warehouse.derived("unmapped_watch_list", schema=StructType.fromDDL(columns))
+    return warehouse.derived("unmapped_watch_list", ["bucket"], StructType.fromDDL(columns))
 
 
 def unmapped_alerts(warehouse: Warehouse) -> StoredTable:
@@ -144,7 +151,8 @@ def track_unmapped(
 ) -> StreamingQuery:
     """Keep a watch list of the stockists whose sales have no mapping row, and raise one alert for each.
 
-    Stockists that have been mapped since the last run leave the list when the query starts.
+    The list is stored in buckets of codes, and a batch rewrites only those that it touches. Stockists that have been
+    mapped since the last run leave the list when the query starts.
     """
     table, alerts = watch_list(warehouse), unmapped_alerts(warehouse)
     if table.exists():
@@ -167,11 +175,15 @@ def track_unmapped(
 
     def add(batch: DataFrame, batch_id: int) -> None:
         missing = unmapped(summarize(batch, ["stockist_code", "hq_code"], **per_batch), mapping)
-        added, watched = checkpoint(summarize(missing, ["stockist_code"], **running)), table.read()
+        bucket = F.pmod(F.hash("stockist_code"), F.lit(WATCH_LIST_BUCKETS))
+        added = checkpoint(summarize(missing, ["stockist_code"], **running, bucket=bucket))
+        touched = table.partitions_of(added)
+        watched, step = table.read(touched), Step("track unmapped", batch_id)
         # Alerts go first: once the list holds a code, nothing shows that it was new.
-        step = Step("track unmapped", batch_id)
-        alerts.append(added.join(watched, "stockist_code", "left_anti").withColumn("batch_id", F.lit(batch_id)), step)
-        table.replace(summarize(watched.unionByName(added), ["stockist_code"], **running), step)
+        new = added.join(watched, "stockist_code", "left_anti").drop("bucket")
+        alerts.append(new.withColumn("batch_id", F.lit(batch_id)), step)
+        totals = summarize(watched.unionByName(added), ["stockist_code", "bucket"], **running)
+        table.replace_partitions(totals, touched, step)
 
     return start(sales.select(*UNMAPPED_INPUT).writeStream.foreachBatch(add), warehouse, "unmapped_watch_list", every)
 

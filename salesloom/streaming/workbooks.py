@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,11 +14,12 @@ from salesloom.operators.keyed import project, summarize
 from salesloom.operators.reports import LINE_COLUMNS
 from salesloom.parallel import together
 from salesloom.schemas import SALES
+from salesloom.sources.files import read_files
 from salesloom.sources.scratch import materialize, scratch_folder, short_lived_scratch
 from salesloom.sources.stored import Step, StoredTable
 from salesloom.sources.warehouse import Warehouse
-from salesloom.sources.workbooks import read_sheets
-from salesloom.streaming.inbox import start
+from salesloom.sources.workbooks import WORKBOOK_FILES, read_sheets
+from salesloom.streaming.inbox import start, watch_workbooks
 
 
 def workbook_lines(warehouse: Warehouse) -> StoredTable:
@@ -35,11 +38,35 @@ def seen_workbooks(warehouse: Warehouse) -> StoredTable:
     return warehouse.derived("seen_workbooks", schema=StructType.fromDDL("content_hash string, file_name string"))
 
 
+def empty_workbooks(warehouse: Warehouse) -> StoredTable:
+    """The files of zero bytes that have arrived. They have no content to be told apart by, so each name is listed."""
+    return warehouse.derived("empty_workbooks", schema=StructType.fromDDL("file_name string, reject_reason string"))
+
+
+def ingest_folder(inbox: str, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """``ingest_workbooks`` on a folder. Spark gives no row for an empty file, so each batch looks for those by size."""
+    table, load = empty_workbooks(warehouse), _loader(warehouse)
+
+    def load_and_list(batch: DataFrame, batch_id: int) -> None:
+        empty = read_files(warehouse.spark, inbox, **WORKBOOK_FILES).where(F.isnull("length"))
+        named = project(empty, file_name="path", reject_reason=F.lit("unreadable"))
+        table.append(named.join(table.read(), "file_name", "left_anti"))
+        load(batch, batch_id)
+
+    writer = watch_workbooks(warehouse.spark, inbox).writeStream.foreachBatch(load_and_list)
+    return start(writer, warehouse, "workbook_lines", every)
+
+
 def ingest_workbooks(files: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Parse the workbooks of a stream of ``file_name`` and ``content`` that have not been seen before.
 
     Copies are told apart by their hashes alone, so a file sent a million times is neither shuffled nor decoded again.
     """
+    writer = files.select("file_name", "content").writeStream.foreachBatch(_loader(warehouse))
+    return start(writer, warehouse, "workbook_lines", every)
+
+
+def _loader(warehouse: Warehouse) -> Callable[[DataFrame, int], None]:
     lines, quarantine, seen = workbook_lines(warehouse), workbook_quarantine(warehouse), seen_workbooks(warehouse)
 
     @short_lived_scratch()
@@ -61,5 +88,4 @@ def ingest_workbooks(files: DataFrame, warehouse: Warehouse, every: str | None =
         )
         seen.append(new, step)
 
-    writer = files.select("file_name", "content").writeStream.foreachBatch(load)
-    return start(writer, warehouse, "workbook_lines", every)
+    return load

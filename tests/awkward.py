@@ -50,7 +50,7 @@ HEADERS = [
 
 
 def write_awkward_tables(folder: Path, seed: int = 7) -> None:
-    """Write all twelve input tables as Parquet."""
+    """Write all input tables as Parquet."""
     for name, rows in _Maker(seed).tables().items():
         pq.write_table(arrow_table(schemas.TABLES[name], rows), folder / f"{name}.parquet")
 
@@ -72,6 +72,7 @@ class _Maker(Random):
             "target_sheet": self.target_sheet(),
             "report_rows": self.report_rows(),
             "workbooks": self.workbooks(),
+            "master_workbooks": [],
             "stock_statements": self.stock(schemas.STOCK_STATEMENTS, 40),
             "stock_statement_items": self.stock(schemas.STOCK_ITEMS, 150),
             "edit_log": self.edits(),

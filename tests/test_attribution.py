@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from salesloom.jobs.mapping import refresh_mapping
 from salesloom.operators import attribution
 from salesloom.operators.master import current_master
+from salesloom.plans.catalog import QUERIES
 from salesloom.schemas import CLUBBING, MANAGER_SLOTS, MAPPING, MASTER, REP_SLOTS, SALES
-from salesloom.sources.warehouse import read_tables
+from salesloom.sources.warehouse import Warehouse, read_tables
 from tests.support import assert_same_rows, bag, keyed, table
 
 # Per stockist: its mapping rows as rep and manager slots, and how one sale of 120 is credited.
@@ -70,11 +71,14 @@ def test_the_view_equals_the_operator(spark, awkward_dir):
     assert_same_rows(view.toArrow(), attribution.attribute_sales(*read_tables(spark, awkward_dir, *specs)).toArrow())
 
 
-def test_the_view_follows_a_mapping_refresh(spark, warehouse):
+def test_the_view_follows_a_mapping_refresh_made_through_another_object(spark, warehouse):
     warehouse.stored(SALES).replace(table(SALES, {"stockist_code": "S", "amount": 5}))
-    warehouse.stored(MAPPING).replace(table(MAPPING, {"stockist_code": "S", "be_emp_id_1": "old"}))
+    old = table(MAPPING, {"stockist_code": "S", "be_emp_id_1": "old"})
+    old.write.parquet(f"{warehouse.path}/{MAPPING.name}.parquet")
     warehouse.stored(CLUBBING).replace(table(CLUBBING))
-    attribution.create_attribution_view(spark, "credited", *warehouse.expose(SALES, MAPPING, CLUBBING))
-    assert keyed(spark.table("credited"), "be_emp_id", "amount") == {"old": 5}
-    refresh_mapping(warehouse, table(MASTER, {"stockist_code": "S", "be_id_1": "new"}))
-    assert keyed(spark.table("credited"), "be_emp_id", "amount") == {"new": 5}
+    QUERIES["attribute_sales"](spark, warehouse.path)
+    refresh_mapping(warehouse.sandbox(), table(MASTER, {"stockist_code": "S", "be_id_1": "only tried"}))
+    assert keyed(spark.table("sales_attributed"), "be_emp_id", "amount") == {"old": 5}
+    same_folder = Warehouse(spark, f"file:{warehouse.path}/")
+    refresh_mapping(same_folder, table(MASTER, {"stockist_code": "S", "be_id_1": "new"}))
+    assert keyed(spark.table("sales_attributed"), "be_emp_id", "amount") == {"new": 5}

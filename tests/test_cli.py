@@ -1,5 +1,6 @@
 """A month in the life of a warehouse, from the command line."""
 
+import os
 import shutil
 from datetime import date
 from pathlib import Path
@@ -69,6 +70,18 @@ def test_the_wrong_workbook_is_refused(run, files):
         run("refresh-mapping", "--workbook", files / "april.xlsx")
 
 
+def test_two_masters_give_one_mapping_in_which_the_newer_wins(warehouse, run, tmp_path):
+    (tmp_path / "masters").mkdir()
+    for age, (name, codes) in enumerate({"a newer": ["S3", "S2"], "b older": ["S1", "S2"]}.items()):
+        rows = [map({"stockist_code": code, "be_id_1": name}.get, MASTER_HEADINGS) for code in codes]
+        path = tmp_path / "masters" / f"{name}.xlsx"
+        path.write_bytes(workbook({"Master": sheet_xml(MASTER_HEADINGS.values(), *rows)}))
+        os.utime(path, (10**9, 10**9 - age))
+    run("refresh-mapping", "--workbook", tmp_path / "masters")
+    stored = keyed(warehouse.read(MAPPING), "id", "stockist_code", "be_emp_id_1")
+    assert sorted(stored.values()) == [("S1", "b older"), ("S2", "a newer"), ("S3", "a newer")]
+
+
 @pytest.fixture
 def stocked(awkward_dir, warehouse):
     shutil.copytree(awkward_dir, warehouse.path)
@@ -107,4 +120,4 @@ def test_watching_takes_what_has_arrived(stocked, run, tmp_path):
     shutil.copy(f"{stocked.path}/{SALES.name}.parquet", tmp_path / "inbox")
     run("watch", "--job", "unmapped", "--inbox", tmp_path / "inbox")
     expected = duckdb_over(stocked.path).sql(sql_definition("stream_unmapped_stockists")).to_arrow_table()
-    assert_same_rows(watch_list(stocked).read().drop("first_id").toArrow(), expected)
+    assert_same_rows(watch_list(stocked).read().drop("first_id", "bucket").toArrow(), expected)

@@ -6,10 +6,22 @@ import pytest
 
 from salesloom.jobs import mapping as jobs
 from salesloom.jobs.edits import apply_edit_log
+from salesloom.jobs.employees import UNAPPLIED_LINES, apply_reporting_lines
 from salesloom.operators import quality
+from salesloom.operators.attribution import attribute_sales
 from salesloom.operators.master import suggest_staffing
-from salesloom.schemas import CLUBBING, EDIT_LOG, MAPPING, MASTER, SALES, STOCK_ITEMS, SchemaError
-from tests.support import bag, frame, keyed, stamp, table
+from salesloom.schemas import (
+    CLUBBING,
+    EDIT_LOG,
+    EMPLOYEES,
+    MAPPING,
+    MASTER,
+    MASTER_WORKBOOKS,
+    SALES,
+    STOCK_ITEMS,
+    SchemaError,
+)
+from tests.support import bag, frame, keyed, org, sheet_xml, stamp, table, workbook
 
 
 @pytest.fixture(scope="module")
@@ -41,12 +53,73 @@ def test_a_repair_draws_on_the_stockist_then_its_territory_and_appends_once(ware
     assert keyed(warehouse.derived(jobs.NEEDS_A_REP).read(), "stockist_code", "basis") == {"lost": "unresolved"}
 
 
-def test_staffing_fills_the_rows_without_a_rep_in_place(warehouse, master):
-    rows = [{"stockist_code": " known"}, {"stockist_code": "known", "be_emp_id_1": "kept"}, {"stockist_code": "lost"}]
+def test_staffing_neither_credits_a_sale_twice_nor_takes_its_owner_away(warehouse, master):
+    rows = [{"stockist_code": "known", "be_emp_id_1": "current"}]
+    rows += [{"stockist_code": "known"}, {"stockist_code": " known"}]
+    rows += [{"stockist_code": code, "asm_emp_id": "manager"} for code in ("nobody named", "lost")]
     warehouse.stored(MAPPING).replace(table(MAPPING, *rows))
-    unserved = frame(stockist_code=["known", "lost"], stockist_name=["", ""], hq_code=["H", "other"])
-    mapping = jobs.apply_staffing(warehouse, suggest_staffing(unserved, master)).read()
-    assert keyed(mapping, "id", "be_emp_id_1") == {1: "current", 2: "kept", 3: None}
+    unserved = frame(stockist_code=["known", "nobody named", "lost"], stockist_name=[""] * 3, hq_code=["other"] * 3)
+    staffing = suggest_staffing(unserved, master.union(table(MASTER, {"row_no": 9, "stockist_code": "nobody named"})))
+    sales = table(SALES, *[{"stockist_code": row["stockist_code"], "amount": 6} for row in rows[1:]])
+    once, twice = (jobs.apply_staffing(warehouse, staffing).read() for _ in range(2))
+    assert keyed(attribute_sales(sales, once, table(CLUBBING)), "stockist_code", "be_emp_id", "amount") == {
+        "known": ("current", 6),
+        " known": ("current", 6),
+        "nobody named": ("manager", 6),
+        "lost": ("manager", 6),
+    }
+    assert bag(once) == bag(twice)
+    left = keyed(warehouse.derived(jobs.LEFT_WITHOUT_A_REP).read(), "stockist_code", "basis")
+    assert left == {"nobody named": "stockist", "lost": "unresolved"}
+
+
+def test_of_many_master_workbooks_each_stockists_last_row_wins_whole(warehouse):
+    def file(name: str, day: int, *rows: list) -> dict:
+        content = workbook({"S": sheet_xml(*rows)})
+        return {"file_name": name, "received_at": stamp(f"2027-01-0{day}"), "content": content}
+
+    head = ["BE Id - 1", " Stockist Code\xa0", "BE Id - 1", "hq code"]
+    files = table(
+        MASTER_WORKBOOKS,
+        file("a", 2, head, ["x", "S1", "latest file"], ["x", "S2", "lesser name"]),
+        file("b", 2, head, ["x", " S2", "upper row"], ["x", "S2", 0, "H"], ["x", 70.0, 12], ["x", "\t", "no code"]),
+        file("c", 1, head, ["x", "S1", "earlier file"], ["x", "s1", " 0 "]),
+        file("titled", 3, ["Master"], head, ["x", "S1", "under a title"]),
+        file("missing", 3) | {"content": None},
+    )
+    stored = jobs.ingest_masters(warehouse, files).read()
+    assert keyed(stored, "stockist_code", "file_name", "row_no", "be_emp_id_1", "hq_code") == {
+        "S1": ("a", 2, "latest file", None),
+        "S2": ("b", 3, None, None),
+        "70": ("b", 4, "12", None),
+        "s1": ("c", 3, "0", None),
+    }
+    assert len(keyed(stored, "id", "row_no")) == 4
+    problems = warehouse.derived(jobs.MASTER_PROBLEMS).read()
+    skipped = keyed(problems.where("skipped"), "file_name", "problem")
+    assert skipped == {"titled": "missing_columns: stockist_code", "missing": "unreadable"}
+    absent = bag(problems.where("file_name = 'a'"), "problem")
+    assert len(absent) == 15 and ("absent_heading: HQ Code",) in absent
+
+
+def test_reporting_lines_are_merged_once_and_only_between_employees(warehouse, stop_before):
+    warehouse.stored(EMPLOYEES).replace(org(top="gone", a="gone", b="a", c="c", d="a"))
+    lines = frame(
+        emp_id=["top", "a", "b", "stranger", "d"],
+        manager_emp_id=["a", "top", "stranger", "a", "top"],
+        basis=["sheet", "mapping", "sheet", "sheet", "default"],
+    )
+    stop_before(EMPLOYEES.name)
+    with pytest.raises(InterruptedError):
+        apply_reporting_lines(warehouse, lines, "top")
+    bases = keyed(apply_reporting_lines(warehouse, lines, "top"), "emp_id", "basis")
+    assert bases == {"top": "top", "a": "mapping", "b": "stored", "c": "default", "d": "stored"}
+    assert bag(warehouse.read(EMPLOYEES)) == bag(org(top=None, a="top", b="a", c="top", d="a"))
+    unapplied = keyed(warehouse.derived(UNAPPLIED_LINES).read(), "emp_id", "problem")
+    assert unapplied == {"b": "unknown_manager", "stranger": "unknown_person"}
+    merged = warehouse.stored(EMPLOYEES).version()
+    apply_reporting_lines(warehouse, lines, "top")
+    assert warehouse.stored(EMPLOYEES).version() == merged
 
 
 @pytest.mark.parametrize(("skip_existing", "count"), [(True, 2), (False, 3)])

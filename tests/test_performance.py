@@ -4,10 +4,11 @@ import pytest
 
 from salesloom.jobs.dashboard import publish_dashboard
 from salesloom.operators import performance, stock
+from salesloom.operators.attribution import attribute_sales
 from salesloom.operators.hierarchy import management_chains
 from salesloom.schemas import CLUBBING, EMPLOYEES, MAPPING, SALES, STOCK_ITEMS, TARGETS, SchemaError
 from salesloom.sources.warehouse import Warehouse, read_tables
-from tests.support import keyed, org, table
+from tests.support import bag, keyed, org, table
 
 
 @pytest.fixture(scope="module")
@@ -98,6 +99,28 @@ def test_publishing_resumes_after_a_stop(spark, awkward_dir, warehouse, stop_bef
     assert {name: warehouse.derived(name).read().count() for name in sizes} == sizes
 
 
+def test_publishing_again_rewrites_only_the_periods_that_changed(warehouse, mapping):
+    def sale(sale_id: int, month: int | None) -> dict:
+        return {"id": sale_id, "stockist_code": "S", "period_year": 2026, "period_month": month, "amount": 3}
+
+    def publish() -> set[str]:
+        publish_dashboard(warehouse, site, 2026, 1)
+        lines = site.derived("sales_attributed").read()
+        assert bag(lines) == bag(attribute_sales(*map(warehouse.read, (SALES, MAPPING, CLUBBING))))
+        return set(lines.inputFiles())
+
+    site, sales = warehouse.sandbox(), table(SALES, sale(1, 1), sale(2, 2), sale(3, None))
+    empty = [(spec, table(spec)) for spec in (CLUBBING, TARGETS, EMPLOYEES)]
+    for spec, rows in ((SALES, sales), (MAPPING, mapping), *empty):
+        warehouse.stored(spec).replace(rows)
+    first = publish()
+    warehouse.stored(SALES).replace_partitions(table(SALES, sale(4, None)), [(2026, 2)])
+    second = publish()
+    assert first & second == {name for name in first if "/period_month=1/" in name} != set()
+    warehouse.stored(MAPPING).replace(table(MAPPING, {"stockist_code": "S", "be_emp_id_1": "a"}))
+    assert not second & publish()
+
+
 def test_publishing_checks_the_inputs_before_it_writes(spark, tmp_path, warehouse):
     mistyped = table(SALES, {}).selectExpr("* EXCEPT (amount)", "double(amount) AS amount")
     mistyped.write.parquet(str(tmp_path / "primary_sales.parquet"))

@@ -1,12 +1,15 @@
 from collections import Counter
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from salesloom.jobs import sales as jobs
-from salesloom.operators.uploads import upload_batches
-from salesloom.schemas import SALES
-from tests.support import SALES_HEADER, bag, keyed, report, stamp, table
+from salesloom.operators.attribution import rep_code_crosswalk
+from salesloom.operators.uploads import upload_batches, with_named_period
+from salesloom.schemas import MAPPING, SALES, WORKBOOKS
+from tests.support import SALES_HEADER, bag, keyed, report, sheet_xml, stamp, table, workbook
 
 NOON = stamp("2027-01-07 12:00")
 
@@ -43,6 +46,28 @@ def test_a_resumed_upload_appends_once(stocked, rows, stop_before, stopped_at):
     assert keyed(quarantine, "file_name", "reject_reason") == {"report.xlsx": "bad_date", "other": "no_header"}
 
 
+def test_workbooks_are_uploaded_whole_under_their_picked_period(stocked, rows, stop_before):
+    header, sold = [*SALES_HEADER, "MR Code", "MR Name", "Product Name"], [date(2026, 6, 5), "S", "P", 1, 7]
+    content = workbook({"Sales": sheet_xml(header, [*sold, " R9\t", "", "Syrup"])})
+    # The damaged file is made up for the test.
+    contents = {"a_2026-13_2026-02_2026-05_.xlsx": content, "b.xlsx": content, "cut.xlsx": content[:80]}
+    contents["none.xlsx"] = None
+    files = with_named_period(table(WORKBOOKS, *[{"file_name": n, "content": c} for n, c in contents.items()]))
+    stop_before(SALES.name)
+    with pytest.raises(InterruptedError):
+        jobs.upload_workbooks(stocked, files, "admin", NOON)
+    jobs.upload_reports(stocked, rows, "someone else", NOON)
+    for _ in range(2):
+        added = jobs.upload_workbooks(stocked, files, "admin", NOON)
+        assert keyed(added, "file_name", "period_year", "period_month") == dict(zip(contents, [(2025, 11), (2026, 3)]))
+    assert bag(added, "row_no", "mr_emp_id", "mr_name", "raw_product_name") == {(2, "R9", None, "Syrup"): 2}
+    assert len(keyed(stocked.read(SALES), "id", "amount")) == 8
+    crosswalk = rep_code_crosswalk(stocked.read(SALES), table(MAPPING, {"stockist_code": "S", "be_emp_id_1": "E"}))
+    assert keyed(crosswalk, "mr_emp_id", "emp_id", "line_count") == {"R9": ("E", 2)}
+    quarantine = stocked.derived(jobs.REJECTED_REPORT_ROWS).read().where("reject_reason = 'unreadable'")
+    assert bag(quarantine, "file_name") == Counter([("cut.xlsx",), ("none.xlsx",)])
+
+
 def test_a_reload_replaces_its_periods_and_empties_one_without_lines(stocked, rows, stop_before):
     stop_before(SALES.name)
     with pytest.raises(InterruptedError):
@@ -64,6 +89,8 @@ def test_deleting_a_minute_reaches_all_its_periods(stocked, stop_before):
         jobs.delete_upload(stocked, "2026-06-01 10:00")
     sales = jobs.delete_upload(stocked, "2026-06-01 10:00")
     assert keyed(sales.read(), "period_month", "amount") == {2: 2, None: 1}
+    files = Path(sales.path).rglob("*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in files) == 2
     assert sales.version() == jobs.delete_upload(stocked, "2026-06-01 10:00").version()
 
 

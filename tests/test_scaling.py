@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from salesloom.operators import attribution, ranking
 from salesloom.operators.components import linked_groups
-from salesloom.operators.hierarchy import downline
+from salesloom.operators.hierarchy import downline, management_chains
 from salesloom.operators.keyed import lookup, summarize
+from salesloom.operators.performance import team_sales
 from salesloom.plans.catalog import QUERIES
 from salesloom.schemas import CLUBBING, EMPLOYEES, MAPPING, SALES, STOCK_STATEMENTS, TARGETS
-from tests.support import bag, frame, keyed, table
+from tests.support import bag, frame, keyed, org, table
 
 
 def final_plan(rows: DataFrame) -> str:
@@ -97,6 +98,22 @@ def test_a_reporting_line_of_a_hundred_thousand_people(spark):
     assert downline(employees, "0").where("depth = int(emp_id)").count() == 100_000
 
 
+def test_team_sales_along_a_reporting_line_of_a_thousand_people(spark):
+    people = spark.range(1000).selectExpr("id", "string(id) AS emp_id", "string(id + 1) AS manager_emp_id")
+    mapping = people.selectExpr("id", "emp_id AS stockist_code", "emp_id AS be_emp_id_1").to(MAPPING.schema)
+    sales = people.selectExpr("emp_id AS stockist_code", "1 AS amount").to(SALES.schema)
+    teams = team_sales(sales, mapping, management_chains(people))
+    assert keyed(teams, "emp_id", "amount", "own_amount") == {str(n): (n + 1, 1) for n in range(1000)}
+
+
+def test_team_sales_keep_a_cent_beside_amounts_too_large_for_a_double():
+    amounts = {"a": "9000000000000000.01", "b": "-9000000000000000.00"}
+    sales = table(SALES, *[{"stockist_code": rep, "amount": amount} for rep, amount in amounts.items()])
+    mapping = table(MAPPING, *[{"stockist_code": rep, "be_emp_id_1": rep} for rep in amounts])
+    teams = team_sales(sales, mapping, management_chains(org(boss=None, a="boss", b="boss")))
+    assert keyed(teams, "emp_id", "amount")["boss"] == 0.01
+
+
 def test_top_stockists_are_cut_before_the_shuffle(spark, awkward_dir):
     plan = final_plan(QUERIES["top_stockists_per_manager"](spark, awkward_dir))
     assert re.search(r"WindowGroupLimit .*Partial", plan)

@@ -1,4 +1,5 @@
 import json
+import shutil
 from collections import Counter
 from itertools import product
 from pathlib import Path
@@ -6,7 +7,8 @@ from pathlib import Path
 import pytest
 
 from salesloom.commands import import_database
-from salesloom.jobs.imports import import_master, import_sales
+from salesloom.jobs.imports import import_master, import_sales, imported_files
+from salesloom.jobs.upkeep import compact, partition_files
 from salesloom.parallel import together
 from salesloom.schemas import EMPLOYEES, MAPPING, MAPPING_COLUMNS, SALES
 from salesloom.sources.database import Connection, read_database
@@ -56,6 +58,37 @@ def test_ids_are_not_reused_after_a_delete(stored, as_if_large):
     assert len(ids) == 20 and min(ids) > 9
 
 
+def test_many_small_appends_keep_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("salesloom.sources.stored.SMALL_APPENDS", 3)
+    log = StoredTable(spark, str(tmp_path / "log"))
+    for n in range(1, 10):
+        log.append(frame(n=[n]))
+        assert log.version().number == n and len(log.version().folders) <= 3
+    assert sorted(bag(log.read()).elements()) == [(n,) for n in range(1, 10)]
+
+
+def test_compaction_merges_only_fragmented_partitions_and_survives_a_stop(stored, stop_before):
+    for n in range(3):
+        stored.append(frame(id=[7, 7, 10 + n], month=[1, 1, None]))
+    rows, untouched = bag(stored.read()), stored.read([(2,)]).inputFiles()
+    stop_before("rows")
+    with pytest.raises(InterruptedError):
+        compact(stored)
+    assert bag(stored.read()) == rows and keyed(partition_files(stored), "month", "files") == {1: 4, 2: 1, None: 4}
+    compacted = compact(stored).version()
+    assert bag(stored.read()) == rows and keyed(partition_files(stored), "month", "files") == {1: 1, 2: 1, None: 1}
+    assert stored.read([(2,)]).inputFiles() == untouched and compact(stored).version() == compacted
+
+
+def test_a_purge_leaves_the_folders_of_other_runs_alone(spark, stored, tmp_path):
+    inherited = StoredTable(spark, str(shutil.copytree(stored.path, tmp_path / "inherited")), ["month"])
+    for each in (stored, inherited):
+        each.rewrite_partitions([(1,)], lambda rows: rows.limit(0))
+    assert stored.purge() == stored.unused_folders() == []
+    assert [Path(folder).name for folder in inherited.purge()] == ["month=1"] and inherited.unused_folders()
+    assert bag(stored.read()) == bag(inherited.read()) == Counter([(2, 2), (9, None)])
+
+
 def test_a_second_writer_of_the_same_version_fails(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.publish_text("1.json", "first")
@@ -100,6 +133,25 @@ def test_a_sales_import_matches_by_name_quarantines_bad_rows_and_runs_once(wareh
     assert set(rejected) == {"missing_period_month", "bad_amount", "malformed_line"} and "n/a" in rejected["bad_amount"]
 
 
+def test_each_file_of_a_folder_loads_once_whatever_its_column_order(warehouse, tmp_path, stop_before):
+    folder = tmp_path / "daily extracts"
+    folder.mkdir()
+    (folder / "monday+1.csv").write_text("period_year,period_month,amount\n2026,1,10\n")
+    import_sales(warehouse, str(folder))
+    (folder / "tuesday.csv").write_text("amount,period_month,period_year\n20,2,2026\n30,3,2026\n")
+    (folder / "wednesday.csv").write_text('"period_year",amount,period_month\n2026,40,4\n')
+    stop_before(SALES.name)
+    with pytest.raises(InterruptedError):
+        import_sales(warehouse, str(folder))
+    (folder / "empty.csv").touch()
+    (folder / "notes.csv").write_text("nothing,to\nload,here\n")
+    for _ in range(2):
+        sales = import_sales(warehouse, str(folder)).read()
+        assert keyed(sales, "period_month", "amount") == {1: 10, 2: 20, 3: 30, 4: 40}
+    loaded = keyed(imported_files(warehouse).read(), "path", "header")
+    assert len(loaded) == 5 and {Path(path).stem for path, header in loaded.items() if not header} == {"empty", "notes"}
+
+
 def test_an_extract_with_ids_must_give_one_to_every_row(warehouse, tmp_path):
     (tmp_path / "sales.csv").write_text("id,period_year,period_month\n,2026,1\n1,2026,1\n")
     assert bag(import_sales(warehouse, str(tmp_path / "sales.csv")).read(), "id") == Counter([(1,)])

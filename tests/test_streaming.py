@@ -10,12 +10,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from salesloom.schemas import CLUBBING, EDIT_LOG, MAPPING, SALES, STOCK_ITEMS, TARGETS
+from salesloom.jobs.edits import apply_edit_log
+from salesloom.schemas import CLUBBING, EDIT_LOG, MAPPING, MASTER, SALES, STOCK_ITEMS, TARGETS
 from salesloom.streaming import sales as live
 from salesloom.streaming import workbooks
 from salesloom.streaming.edits import apply_arriving_edits
-from salesloom.streaming.inbox import replay, watch_inbox, watch_workbooks
-from tests.support import SALES_HEADER, arrow_table, bag, frame, keyed, org, sheet_xml, stamp, table, workbook
+from salesloom.streaming.inbox import replay_in_order, watch_inbox
+from salesloom.streaming.mapping import credited_totals, follow_mapping_updates
+from tests.support import SALES_HEADER, arrow_table, bag, keyed, org, sheet_xml, stamp, table, workbook
 
 
 def sale(sale_id: int, code: str, amount: int, time: str | None) -> dict:
@@ -71,6 +73,7 @@ def test_arriving_sales_are_credited_once(arriving, mapping, warehouse, run_with
     assert bag(live.credited_sales(warehouse), "sale_id", "be_emp_id", "amount") == Counter(
         [(5, "a", 5), (5, "b", 5), (2, "a", 10), (2, "b", 10), (6, None, 1), (1, None, 2), (3, None, 4)]
     )
+    assert all("/period_year=2026/period_month=1/" in name for name in live.credited_sales(warehouse).inputFiles())
 
 
 def test_the_upload_list_joins_a_minute_cut_in_two_and_keeps_late_rows(arriving, warehouse, run_with_restarts):
@@ -93,6 +96,17 @@ def test_team_progress_counts_each_batch_once(arriving, mapping, warehouse, run_
     }
 
 
+def test_a_batch_rewrites_only_its_month_and_its_bucket(inbox, arriving, mapping, warehouse):
+    tables, files = (live.team_progress(warehouse), live.watch_list(warehouse)), []
+    for month, code in ((1, "U"), (2, "W")):
+        rows = [sale(month, name, 1, None) | {"period_month": month} for name in ("S", code)]
+        pq.write_table(arrow_table(SALES, rows), inbox / f"{month}.parquet")
+        live.track_achievement(arriving, mapping, table(TARGETS), org(a=None), warehouse).awaitTermination()
+        live.track_unmapped(arriving, mapping, warehouse).awaitTermination()
+        files.append({name for each in tables for name in each.read().inputFiles()})
+    assert len(files[0]) == 2 and files[0] < files[1]
+
+
 def test_an_unmapped_stockist_raises_one_alert(arriving, mapping, warehouse, run_with_restarts):
     run_with_restarts(lambda: live.track_unmapped(arriving, mapping, warehouse), "unmapped_watch_list")
     watched = keyed(live.watch_list(warehouse).read(), "stockist_code", "hq_code", "line_count", "total_amount")
@@ -115,20 +129,29 @@ def test_a_late_edit_neither_overwrites_nor_resurrects(spark, inbox, warehouse,
         sent = {"edit_id": edit_id, "edited_at": stamp(f"2027-01-0{day}"), "table_name": STOCK_ITEMS.name}
         return sent | {"action": action, "stock": values}
 
-    stored = [key | {"product_code": product} for product in ("gone", "idle")]
+    first = {"brand": "Alpha", "uploaded_at": stamp("2026-05-01")}
+    stored = [key | first | {"product_code": product} for product in ("gone", "idle", "back", "back early")]
     warehouse.stored(STOCK_ITEMS).replace(table(STOCK_ITEMS, *stored))
+    in_one_batch = warehouse.sandbox(STOCK_ITEMS)
     invalid = edit(4, "draft", "idle", 1)
     deliveries = (
         [edit(1, "delete", "gone", 5), edit(2, "upsert", "kept", 5), edit(3, "delete", "back", 1), invalid],
         [edit(5, "upsert", "gone", 2), edit(6, "upsert", "kept", 2), edit(7, "upsert", "back", 2), invalid],
     )
+    deliveries[0].extend([edit(9, "upsert", "back early", 2), edit(10, "upsert", "new", 1)])
+    deliveries[1].extend([edit(8, "delete", "back early", 1), edit(11, "upsert", "new", 2)])
     start = partial(apply_arriving_edits, watch_inbox(spark, str(inbox), EDIT_LOG.schema), STOCK_ITEMS, warehouse)
     run_with_restarts(start, STOCK_ITEMS.name, EDIT_LOG, deliveries)
-    assert keyed(warehouse.read(STOCK_ITEMS), "product_code", "opening_units") == {"idle": None, "kept": 2, "back": 7}
+    items = warehouse.read(STOCK_ITEMS)
+    openings = {"idle": None, "kept": 2, "back": 7, "back early": 9, "new": 11}
+    assert keyed(items, "product_code", "opening_units") == openings
+    assert keyed(items.where("brand = 'Alpha'"), "product_code", "id") == {"idle": 2, "back": 3, "back early": 4}
+    uncut = apply_edit_log(in_one_batch, STOCK_ITEMS, table(EDIT_LOG, *deliveries[0], *deliveries[1])).read()
+    assert bag(items.drop("id")) == bag(uncut.drop("id"))
     assert bag(warehouse.derived("stock_statement_items_rejected_edits").read(), "edit_id") == Counter([(4,)])
 
 
-def test_a_workbook_is_loaded_once_under_whatever_name(spark, inbox, warehouse, stop_before):
+def test_a_workbook_is_loaded_once_under_whatever_name(inbox, warehouse, stop_before):
     def sold(amount: int) -> bytes:
         line = [date(2026, 4, 5), "S", "P", 1, amount]
         return workbook({"Sales": sheet_xml(SALES_HEADER, line, line, ["Total"])})
@@ -136,23 +159,49 @@ def test_a_workbook_is_loaded_once_under_whatever_name(spark, inbox, warehouse,
     def deliver(**files: bytes) -> None:
         for name, content in files.items():
             (inbox / f"{name}.xlsx").write_bytes(content)
-        workbooks.ingest_workbooks(watch_workbooks(spark, str(inbox)), warehouse).awaitTermination()
+        workbooks.ingest_folder(str(inbox), warehouse).awaitTermination()
 
     # The damaged file is made up for the test.
     deliver(april=sold(1), april_copy=sold(1), damaged=sold(1)[:80])
     stop_before("seen_workbooks")
     with pytest.raises(StreamingQueryException):
         deliver(april_again=sold(1), may=sold(2), notes=workbook({"Notes": sheet_xml(["Hello"])}))
-    deliver()
+    deliver(empty=b"", also_empty=b"")
+    empty = keyed(workbooks.empty_workbooks(warehouse).read(), "file_name", "reject_reason")
+    assert empty == {f"file:{inbox}/{name}.xlsx": "unreadable" for name in ("empty", "also_empty")}
     lines = workbooks.workbook_lines(warehouse).read()
     assert bag(lines, "row_no", "amount") == Counter([(2, 1), (3, 1), (2, 2), (3, 2)])
     reasons = bag(workbooks.workbook_quarantine(warehouse).read(), "reject_reason")
     assert reasons == {("bad_date",): 2, ("unreadable",): 1, ("no_header",): 1}
 
 
-def test_a_replay_delivers_every_row_in_order_over_several_batches(tmp_path):
-    batches = []
-    stream = replay(frame(n=[n * 37 % 100 for n in range(100)]), batches=4, in_order_of="n")
-    writer = stream.writeStream.foreachBatch(lambda batch, _: batches.append(sorted(row.n for row in batch.collect())))
-    writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path)).awaitTermination()
-    assert len(batches) == 4 and [n for batch in batches for n in batch] == list(range(100))
+def test_a_replay_delivers_every_row_in_stamp_order_and_a_watermark_then_loses_none(warehouse):
+    stamps = [stamp(f"2026-03-{n * 11 % 28 + 1:02d} 10:00") for n in range(28)]
+    sales = table(SALES, {}, *[{"uploaded_at": at} for at in stamps])
+    listed = []
+
+    def job(arriving):
+        listed.append(sorted(at for (at,) in bag(live.upload_list(warehouse).read(), "uploaded_at")))
+        return live.track_uploads(arriving, warehouse, lateness="1 minute", stores=2)
+
+    replay_in_order(sales, "uploaded_at", job)
+    assert 0 < len(listed[1]) < len(listed[2]) < 28 and listed[2] == sorted(stamps)[: len(listed[2])]
+    assert keyed(live.upload_list(warehouse).read(), "uploaded_at", "row_count") == dict.fromkeys(stamps, 1)
+
+
+def test_a_stockists_history_moves_once_to_the_owners_of_its_latest_update(spark, inbox, warehouse, run_with_restarts):
+    stays = {"stockist_code": "twice", "asm_emp_id": "boss"}
+    old = [{"stockist_code": code, "be_emp_id_1": "old"} for code in ("S", " S")]
+    warehouse.stored(MAPPING).replace(table(MAPPING, *old, stays, stays))
+    sales = table(SALES, *[sale(n, code, 10, None) for n, code in enumerate(["S", " S", "twice", "new"])])
+    shared = {"row_no": 5, "stockist_code": "S\t", "be_id_1": "a", "be_id_2": "b", "be_id_3": "b"}
+    late = {"row_no": 4, "stockist_code": "S", "be_id_1": "late"}
+    deliveries = ([shared, {"row_no": 9}], [late, shared, {"row_no": 1, "stockist_code": "new", "be_id_1": "a"}])
+    start = partial(follow_mapping_updates, watch_inbox(spark, str(inbox), MASTER.schema), sales, warehouse)
+    run_with_restarts(start, MAPPING.name, MASTER, deliveries)
+    assert keyed(credited_totals(warehouse).read(), "be_emp_id", "row_count", "amount") == {
+        "a": (2, Decimal("13.3333")),
+        "b": (2, Decimal("6.6667")),
+        "boss": (2, 20),
+        None: (1, 10),
+    }
