@@ -79,6 +79,24 @@ WORDINGS = (
     ("fsfap", "royalty", "are permitted in any medium without royalty provided the copyright notice"),
     ("openssl", "openssl", "includes software developed by the openssl project"),
     ("artistic", "semblance", "maintains some semblance of artistic control"),
+    ("curl", "promote", "name of a copyright holder shall not be used in advertising or otherwise to promote"),
+    ("libpng", "png", "the png reference library is supplied as is"),
+    ("ijg", "jpeg", "based in part on the work of the independent jpeg group"),
+    ("ftl", "freetype", "portions of this software are copyright (?:[^ ]+ ){0,3}the freetype project"),
+    ("php", "php", "this product includes php software freely available"),
+    ("psf-2.0", "psf", "psf hereby grants licensee a nonexclusive royalty free world wide license"),
+    ("tcl", "royalty", "no written agreement license or royalty fee is required for any of the authorized uses"),
+    ("unicode", "unicode", "to any person obtaining a copy of the unicode data files"),
+    ("sleepycat", "redistributions", "redistributions in any form must be accompanied by information on how to obtain"),
+    ("blessing", "blessing", "in place of a legal notice here is a blessing"),
+    ("fsful", "unlimited", "gives unlimited permission to copy (?:and or )?distribute"),
+    ("fair", "instrument", "provided that this instrument is retained with the works"),
+    ("mpl-1.1", "initial", "the initial developer of the original code is"),
+    ("busl-1.1", "production", "create derivative works redistribute and make non production use"),
+    ("ogl", "sector", "contains public sector information"),
+    ("us-government-work", "government", "work of the (?:united states|u s|us) (?:federal )?government"),
+    ("cc-by", "unrestricted", "permits unrestricted use distribution and reproduction in any medium"),
+    ("cc-by-nc", "permits", "permits (?:unrestricted )?non ?commercial use distribution and reproduction"),
     ("cc0-1.0", "waived", "waived all copyright and related or neighbou?ring rights"),
     ("cc-pdm-1.0", "restrictions", "free of known (?:copyright )?restrictions"),
     ("commons-clause", "sell", "the license does not grant to you the right to sell the software"),
@@ -214,6 +232,36 @@ NAMES = (
     ("cdla", "agreement", f"community data {LICENSE} agreement"),
     ("ogl", "government", f"open government {LICENSE}"),
     ("fal", "art", f"(?:free art {LICENSE}|licence art libre)"),
+    ("aal", "assurance", f"attribution assurance {LICENSE}"),
+    ("cpal-1.0", "attribution", f"common public attribution {LICENSE}"),
+    ("cal-1.0", "autonomy", f"cryptographic autonomy {LICENSE}"),
+    ("cern-ohl", "cern", f"cern (?:ohl|open hardware {LICENSE})"),
+    ("shl", "solderpad", f"solderpad (?:hardware )?{LICENSE}"),
+    ("efl", "eiffel", f"eiffel forum {LICENSE}"),
+    ("erlpl-1.1", "erlang", f"erlang public {LICENSE}"),
+    ("hippocratic", "hippocratic", f"hippocratic {LICENSE}"),
+    ("ipl-1.0", "ibm", f"ibm public {LICENSE}"),
+    ("ipa", "ipa", f"ipa font {LICENSE}"),
+    ("ubuntu-font-1.0", "ubuntu", f"ubuntu font {LICENSE}"),
+    ("lpl", "lucent", f"lucent public {LICENSE}"),
+    ("nasa-1.3", "nasa", "nasa open source agreement"),
+    ("npl", "netscape", f"netscape public {LICENSE}"),
+    ("nlod", "norwegian", f"norwegian {LICENSE} for open government data"),
+    ("oldap", "openldap", f"openldap public {LICENSE}"),
+    ("opubl-1.0", "publication", f"open publication {LICENSE}"),
+    ("parity", "parity", f"parity public {LICENSE}"),
+    ("polyform-small-business", "polyform", "polyform small business"),
+    ("qpl-1.0", "q", f"q public {LICENSE}"),
+    ("rpl", "reciprocal", f"reciprocal public {LICENSE}"),
+    ("spl-1.0", "sun", f"sun public {LICENSE}"),
+    ("fsl", "functional", f"functional source {LICENSE}"),
+    ("vim", "vim", f"the vim {LICENSE}"),
+    ("w3c", "w3c", f"w3c (?:software and document|software|document) (?:notice and )?{LICENSE}"),
+    ("wxwindows", "wxwindows", f"wxwindows (?:library )?{LICENSE}"),
+    ("x11", "x11", f"x11 {LICENSE}"),
+    ("classpath-exception", "classpath", "classpath exception"),
+    ("gcc-exception", "gcc", "gcc runtime library exception"),
+    ("llvm-exception", "llvm", "with llvm exceptions?"),
     ("cc0", "cc0", "cc0"),
     ("cc0", "zero", "(?:creative commons|cc) zero"),
     ("cc-by", "namensnennung", "creative commons (?:lizenz )?namensnennung"),
@@ -237,6 +285,10 @@ HINTS = (
     ("all-rights-reserved", "direitos", "todos os direitos reservados"),
     ("all-rights-reserved", "diritti", "tutti i diritti (?:sono )?riservati"),
     ("all-rights-reserved", "voorbehouden", "alle rechten voorbehouden"),
+    ("all-rights-reserved", "wszelkie", "wszelkie prawa zastrzeżone"),
+    ("all-rights-reserved", "oikeudet", "kaikki oikeudet pidätetään"),
+    ("all-rights-reserved", "forbeholdes", "alle rettigheder forbeholdes"),
+    ("all-rights-reserved", "fenntartva", "minden jog fenntartva"),
     ("some-rights-reserved", "reserved", "some rights reserved"),
     ("creative-commons", "commons", "creative commons"),
     ("non-commercial", "commercial", "(?:not for commercial|non commercial) (?:use|purposes?)(?: only)?"),
