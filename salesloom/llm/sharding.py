@@ -5,7 +5,8 @@ which equal texts are neighbours. Each pass counts the exact bytes below some *p
 sizes, and puts finer probes where a shard's boundary is still too far off. Then the texts are exchanged once.
 
 The *cells* between the probes are also the units of that exchange. Their exact row counts give each its first slot, so
-no task has to number a whole shard. The driver holds a few thousand cells, and some more for each ``CELL_BYTES``.
+no task has to number a whole shard. Only the cells are collected: a few thousand, and some more for
+each ``CELL_BYTES``.
 """
 
 from __future__ import annotations
