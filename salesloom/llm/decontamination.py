@@ -50,7 +50,8 @@ class Matching:
     A passage may have ``edit_rate`` of its words replaced, inserted or deleted. Copies with that many edits are found
     with a probability of about ``recall``, closer ones more often and exact ones always. Items under ``min_words``
     turn up by chance and are not looked for. A line of an item that has ``min_line_words`` is also looked for alone,
-    as a question may leak without its answer.
+    as a question may leak without its answer. So are an item's first and last line together: they merge with the
+    lines around a copy, and are what remains of it once repeated lines have been removed.
     """
 
     edit_rate: float = 0.2
@@ -142,9 +143,11 @@ def _passage_blocks(benchmark: DataFrame, matching: Matching, block_words: int)
 
 
 def _passages(text: str, matching: Matching) -> Iterator[np.ndarray]:
-    parts = normal_words(pa.array([text, *text.split("\n")]))
+    lines = text.split("\n")
+    forms = [text, f"{lines[0]} {lines[-1]}"] if len(lines) > 2 else [text]
+    parts = normal_words(pa.array(forms + lines))
     for number, size in enumerate(parts.sizes):
-        if size >= (matching.min_line_words if number else matching.min_words):
+        if size >= (matching.min_words if number < len(forms) else matching.min_line_words):
             yield from np.array_split(parts.row(number), math.ceil(size / PASSAGE_WORDS))
 
 

@@ -55,6 +55,12 @@ def test_a_long_line_or_part_of_an_item_leaks_alone_but_a_short_one_does_not():
     assert keyed(flagged, "doc_id", "contaminated") == {0: True, 1: False, 2: True, 3: False}
 
 
+def test_a_copy_is_found_after_its_inner_lines_were_removed_as_repeats():
+    first, inner, last = (prose(Random(words), words) for words in (4, 30, 6))
+    leaks = find_leaks(documents([f"Before {first}\n{last} after"]), benchmark(f"{first}\n{inner}\n{last}"))
+    assert bag(leaks) == Counter([(0, 0, 10, 0, 1, 10)])
+
+
 def test_a_copy_does_not_run_across_two_documents():
     words = random_words(Random(3), 30)
     halves = rows_of([(0, " ".join(words[:15])), (1, " ".join(words[15:]))], "doc_id long, text string").coalesce(1)
