@@ -9,6 +9,7 @@ few sampled coordinates make a hash key that near sequences often share.
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -18,33 +19,40 @@ SAMPLED_COORDINATES = 3
 STEPS_PER_WORD = 1.75
 TRIALS = 1000
 TABLES_AT_ONCE = 32
+WALKS_AT_ONCE = 1 << 13
 
 
 class WalkHashes(NamedTuple):
-    """Independent hash tables for windows of one size. Both arrays have a row per step and a column per table.
+    """Independent hash tables for windows of one size, one to a column.
 
-    ``coins`` multiplies the current word, whose top bit then moves the walk. ``samples`` multiplies it into the key,
-    and is 0 at the coordinates that a table does not sample.
+    At each step, 16 bits of the current word are multiplied by that step's row of ``coins``, and the sign moves the
+    walk. A key is the sum of the words at the ``sampled`` steps, each times its row of ``weights``.
     """
 
     coins: np.ndarray
-    samples: np.ndarray
+    sampled: np.ndarray
+    weights: np.ndarray
 
     @property
     def tables(self) -> int:
         return self.coins.shape[1]
 
     def keys(self, windows: np.ndarray) -> np.ndarray:
-        """Each window's key in every table. The padding after a window is 0, on which a walk stays."""
-        padded = np.pad(windows, ((0, 0), (0, 1)))
-        at = np.repeat(np.arange(len(windows))[:, None] * padded.shape[1], self.tables, axis=1)
-        keys = np.tile(self.coins[0], (len(windows), 1))
-        for coins, samples in zip(self.coins, self.samples, strict=True):
-            words = padded.take(at)
-            keys += words * samples
-            words *= coins
-            at += words.view(np.int64) < 0
-        return keys
+        """Each window's key in every table."""
+        parts = math.ceil(len(windows) * self.tables / WALKS_AT_ONCE)
+        return np.vstack([self._walk(part) for part in np.array_split(windows, parts)])
+
+    def _walk(self, windows: np.ndarray) -> np.ndarray:
+        # The padding after a window is 0, on which a walk stays.
+        padded = np.hstack([windows, np.zeros((len(windows), 1), np.uint64)])
+        short = padded.astype(np.int16)
+        short[:, :-1] |= 1
+        walks = np.empty((len(self.coins), len(windows), self.tables), np.intp)
+        walks[0] = np.arange(0, padded.size, padded.shape[1])[:, None]
+        for at, onward, coins in zip(walks, walks[1:], self.coins, strict=False):
+            np.subtract(at, short.take(at) * coins >> 15, out=onward)
+        at_samples = walks[self.sampled, :, np.arange(self.tables)]
+        return (padded.take(at_samples) * self.weights[..., None]).sum(axis=0).T
 
 
 def hashes_for_recall(size: int, edits: int, recall: float, seed: int = 0) -> WalkHashes:
@@ -69,12 +77,10 @@ def _random_words(random: np.random.Generator, shape: tuple[int, ...]) -> np.nda
 
 def _random_hashes(random: np.random.Generator, size: int) -> WalkHashes:
     """Each table samples one coordinate from every part of the walk, so that its key spans the window."""
-    steps = int(size * STEPS_PER_WORD)
-    samples = np.zeros((steps, TABLES_AT_ONCE), np.uint64)
-    for part in np.array_split(np.arange(steps), SAMPLED_COORDINATES):
-        sampled = random.choice(part, TABLES_AT_ONCE)
-        samples[sampled, np.arange(TABLES_AT_ONCE)] = _random_words(random, sampled.shape)
-    return WalkHashes(_random_words(random, samples.shape), samples)
+    steps = np.arange(int(size * STEPS_PER_WORD))
+    sampled = np.array([random.choice(part, TABLES_AT_ONCE) for part in np.array_split(steps, SAMPLED_COORDINATES)])
+    coins = _random_words(random, (len(steps), TABLES_AT_ONCE)).astype(np.int16)
+    return WalkHashes(coins, sampled, _random_words(random, sampled.shape))
 
 
 def _edited(random: np.random.Generator, windows: np.ndarray, edits: int) -> np.ndarray:

@@ -2,7 +2,7 @@
 
 Each item gives *passages*, which are indexed by size under the keys of ``cgk``. A task slides a window of every such
 size over its documents, hashes the windows the same way, and confirms each collision by exact edit distance. It skips
-only windows that provably match nothing, since too few of their word pairs occur in the benchmark at all.
+only windows that provably match nothing: those with too few of the benchmark's word pairs or too few different words.
 
 The corpus is not shuffled. The index is built in blocks of at most ``BLOCK_WORDS`` words, one at a time, and the
 corpus is scanned once for each.
@@ -34,7 +34,7 @@ from salesloom.sources.scratch import materialize
 PASSAGE_WORDS = 64
 # An index takes about 100 bytes a word with the default settings.
 BLOCK_WORDS = 1_000_000
-KEYS_AT_ONCE = 1 << 14
+WINDOWS_AT_ONCE = 1024
 
 WORD_KINDS = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
 # The UTF-8 of Latin-1 symbols, of general punctuation and of CJK punctuation: first byte, last second byte, length.
@@ -73,6 +73,7 @@ class _Passages(NamedTuple):
     words: np.ndarray
     items: list[list[int]]
     edits: int
+    least_variety: int
     hashes: WalkHashes
     keys: np.ndarray
     passage_of_key: np.ndarray
@@ -158,14 +159,21 @@ def _index(block: dict[bytes, set], matching: Matching) -> list[_Passages]:
     index = []
     for size, packed in by_size.items():
         words = np.frombuffer(b"".join(packed), np.uint64).reshape(-1, size)
-        hashes = _tuned_hashes(size, matching.edits(size), matching.recall)
+        edits = matching.edits(size)
+        hashes = _tuned_hashes(size, edits, matching.recall)
         keys = hashes.keys(words).ravel()
         order = np.argsort(keys).astype(np.int32)
         items = [list(block[passage]) for passage in packed]
-        index.append(_Passages(words, items, matching.edits(size), hashes, keys[order], order // hashes.tables))
+        # An edit takes away at most one of a passage's different words.
+        least_variety = int(_variety(words).min()) - edits
+        index.append(_Passages(words, items, edits, least_variety, hashes, keys[order], order // hashes.tables))
     return index
 
 
+def _variety(windows: np.ndarray) -> np.ndarray:
+    return np.count_nonzero(np.diff(np.sort(windows)), axis=1) + 1
+
+
 def _pair_slots(words: np.ndarray, slots: int) -> np.ndarray:
     """Where each pair of neighbouring words falls in a table whose length is a power of two."""
     return (hash_together([words[..., :-1], words[..., 1:]]) & slots - 1).view(np.int64)
@@ -210,14 +218,17 @@ def _possible_starts(known_pairs: np.ndarray, size: int, edits: int) -> np.ndarr
 
 def _collisions(words: np.ndarray, starts: np.ndarray, passages: _Passages) -> Iterator[tuple[int, int]]:
     """The start of a window and a passage, whenever the two share a key in some table."""
-    tables = passages.hashes.tables
-    at_once = max(KEYS_AT_ONCE // tables, 1)
-    for first in range(0, len(starts), at_once):
-        some = starts[first : first + at_once]
-        keys = passages.hashes.keys(words.take(some[:, None] + np.arange(passages.size), mode="clip")).ravel()
-        low, high = (np.searchsorted(passages.keys, keys, side) for side in ("left", "right"))
-        windows = np.repeat(np.repeat(some, tables), high - low)
-        yield from set(zip(windows.tolist(), passages.passage_of_key[ranges(low, high - low)].tolist(), strict=True))
+    for first in range(0, len(starts), WINDOWS_AT_ONCE):
+        some = starts[first : first + WINDOWS_AT_ONCE]
+        windows = words.take(some[:, None] + np.arange(passages.size), mode="clip")
+        if not (varied := _variety(windows) >= passages.least_variety).any():
+            continue
+        keys = passages.hashes.keys(windows[varied]).ravel()
+        low = passages.keys.searchsorted(keys)
+        hits = np.flatnonzero(passages.keys.take(low, mode="clip") == keys)
+        counts = passages.keys.searchsorted(keys[hits], "right") - low[hits]
+        found = np.repeat(some[varied][hits // passages.hashes.tables], counts)
+        yield from set(zip(found.tolist(), passages.passage_of_key[ranges(low[hits], counts)].tolist(), strict=True))
 
 
 def _confirmed(words: Ragged, known_pairs: np.ndarray, passages: _Passages) -> Iterator[tuple[int, int, tuple]]:
