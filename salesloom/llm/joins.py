@@ -2,25 +2,53 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.llm.columns import unused_name
 
 BROADCAST_KEYS = 2_000_000
 HOT_KEYS = 2_000
+# With more keys to each of its 64-bit words, a Bloom filter would let about half of all other keys pass.
+KEYS_PER_WORD = 32
+
+
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Count rows of a small, fixed width, and mark them for broadcast if there are at most ``BROADCAST_KEYS``."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_KEYS else rows
 
 
 def having_key(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
     """The rows whose integer key is in the one column of ``keys``; with ``left_anti``, the others. Null is in no set.
 
     The keys are counted, so they should be cheap to read. Up to ``BROADCAST_KEYS`` of them are broadcast, which leaves
-    the rows where they are. More are joined by a shuffle.
+    the rows where they are. For more, a Bloom filter of that many words is broadcast, and only the rows that pass it
+    are shuffled to the exact join. Keys that would fill up the filter are joined without it. The result is the same.
     """
     (key,) = keys.columns
-    wanted = unused_name(rows, "wanted")
-    keys = keys.toDF(wanted)
-    return rows.join(F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys, F.col(key) == F.col(wanted), how)
+    wanted, n_keys = unused_name(rows, "wanted"), keys.count()
+    keys, is_wanted = keys.toDF(wanted), F.col(key) == F.col(wanted)
+    if n_keys <= BROADCAST_KEYS:
+        return rows.join(F.broadcast(keys), is_wanted, how)
+    if n_keys > BROADCAST_KEYS * KEYS_PER_WORD:
+        return rows.join(keys, is_wanted, how)
+
+    word, bits = unused_name(rows, "word"), unused_name(rows, "bits")
+    bloom = F.broadcast(keys.groupBy(_bloom_word(wanted).alias(word)).agg(F.bit_or(_bloom_bits(wanted)).alias(bits)))
+    passes = (_bloom_word(key) == F.col(word)) & (_bloom_bits(key).bitwiseAND(F.bitwise_not(bits)) == 0)
+    joined = rows.join(bloom, passes, "left_semi").join(keys, is_wanted, how)
+    return joined.union(rows.join(bloom, passes, how)) if how == "left_anti" else joined
+
+
+def _bloom_word(key: str) -> Column:
+    return F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(BROADCAST_KEYS))
+
+
+def _bloom_bits(key: str) -> Column:
+    """Three of a word's bits. A shift reads only the low six bits of its distance."""
+    one, value = F.lit(1).cast("long"), F.col(key).cast("long")
+    first, second, third = (F.call_function("shiftleft", one, F.hash(value, F.lit(n))) for n in range(3))
+    return first.bitwiseOR(second).bitwiseOR(third)
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, how: str = "inner") -> DataFrame:

@@ -16,9 +16,22 @@ def test_hot_and_other_groups_join_like_a_plain_join(monkeypatch, as_if_large, h
     assert bag(joins.join_groups(rows, groups, "key", "size", how)) == bag(rows.join(groups, "key", how))
 
 
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+def test_a_crowded_bloom_filter_changes_no_result(monkeypatch, as_if_large, how):
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", 10)
+    ids = [*range(-1000, 1000), 7, 8, None, -(2**63)]
+    rows = rows_of([(n, "theirs", "theirs") for n in ids], "key long, word string, bits string")
+    keys = rows_of([(n,) for n in [*range(-700, 1100, 7), 7, None]], "key int")
+    screened = joins.having_key(rows, keys, how)
+    assert bag(screened) == bag(rows.join(keys, "key", how)) and screened.columns == rows.columns
+    plan = screened._jdf.queryExecution().sparkPlan().toString()
+    assert plan.index("SortMergeJoin") < plan.index("BroadcastHashJoin"), "the filter must feed the shuffled join"
+
+
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(2, True), (1, False)])
 def test_keys_are_broadcast_only_up_to_the_limit(monkeypatch, as_if_large, limit, is_broadcast):
     monkeypatch.setattr(joins, "BROADCAST_KEYS", limit)
+    monkeypatch.setattr(joins, "KEYS_PER_WORD", 1)
     rows, keys = rows_of([(1,), (2,), (None,)], "key long"), rows_of([(2,), (7,)], "key long")
     others = joins.having_key(rows, keys, "left_anti")
     assert bag(joins.having_key(rows, keys)) == Counter([(2,)]) and bag(others) == Counter([(1,), (None,)])
