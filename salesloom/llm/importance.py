@@ -6,7 +6,7 @@ raw corpus. A document's weight is its likelihood ratio under the two. Adding Gu
 keeping the top ``k`` draws ``k`` documents without replacement, in proportion to their weights.
 
 The corpus is scanned twice per draw and its texts are not shuffled. What is summed, collected and sent to the tasks is
-a table of ``BUCKETS`` numbers, whatever the size of the corpus.
+a few tables of ``BUCKETS`` numbers and the ids of a bounded sample of examples, whatever the size of the corpus.
 """
 
 from __future__ import annotations
@@ -16,12 +16,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.llm.arrays import Ragged, chunks, classify, from_binary, hash_together, hash_words
 from salesloom.llm.columns import valid_text
-from salesloom.llm.joins import having_key
+from salesloom.llm.joins import broadcast_if_few
 from salesloom.operators.keyed import project, summarize
 from salesloom.operators.ranking import running_totals
 from salesloom.sources.scratch import materialize
@@ -37,6 +38,8 @@ TOKEN_KINDS = bytes(1 if byte > 127 or chr(byte).isalnum() else 0 if chr(byte).i
 SMOOTHING = 0.5
 # The target model departs from the raw one only in buckets whose count is this many standard deviations from it.
 SIGNIFICANCE = 3
+# The same for the difference between wanted and unwanted examples, where a draw contrasts the two.
+CONTRAST_SIGNIFICANCE = 3.5
 # Weights are those of a passage of this many tokens, so that length does not decide. Short texts are pulled toward 1
 # as if they had some neutral tokens more.
 PASSAGE_TOKENS, NEUTRAL_TOKENS = 1000, 100
@@ -44,6 +47,16 @@ PASSAGE_TOKENS, NEUTRAL_TOKENS = 1000, 100
 RESOLUTION = 2.0**-20
 # One in this many wanted examples is kept out of the target model, to choose ``k`` on.
 FOLDS = 5
+MAX_EXAMPLES = 1_000_000
+
+
+class Counts(NamedTuple):
+    """For each bucket: how often it occurs in the two corpora, and how many examples of each kind hold it."""
+
+    raw: np.ndarray
+    target: np.ndarray
+    wanted_docs: np.ndarray
+    unwanted_docs: np.ndarray
 
 
 class Sampler(NamedTuple):
@@ -70,17 +83,17 @@ class Draw(NamedTuple):
     sampler: Sampler
 
 
-def classify_quality(docs: DataFrame, labels: DataFrame, seed: int = 0) -> DataFrame:
+def classify_quality(docs: DataFrame, labels: DataFrame, seed: int = 0, max_examples: int = MAX_EXAMPLES) -> DataFrame:
     """Resample toward the documents labelled ``quality = 1``, and what is drawn toward those with ``toxic = 0`` too.
 
     Junk differs from prose in most tokens and abuse in very few, so the first would drown the second in a single draw.
     Returns one row per ``doc_id`` with ``quality_log_weight``, ``civility_log_weight`` (null after a rejection in the
-    first draw) and ``kept``. A null label says nothing. See ``resample`` for odd input.
+    first draw) and ``kept``. A null label says nothing. See ``resample`` for ``max_examples`` and odd input.
     """
     good = F.col("quality") == 1
-    prose = resample(docs, project(labels, "doc_id", wanted=good), seed=seed)
+    prose = resample(docs, project(labels, "doc_id", wanted=good), seed=seed, max_examples=max_examples)
     examples = project(labels.where(good), "doc_id", wanted=F.col("toxic") == 0)
-    civil = resample(docs, examples, seed=seed + 1, after=[prose.sampler])
+    civil = resample(docs, examples, seed=seed + 1, after=[prose.sampler], contrast=True, max_examples=max_examples)
     both = project(prose.verdicts, "doc_id", quality_log_weight="log_weight").unionByName(
         project(civil.verdicts, "doc_id", "kept", civility_log_weight="log_weight"), allowMissingColumns=True
     )
@@ -95,6 +108,8 @@ def resample(
     loss_cost: int = 2,
     seed: int = 0,
     after: Sequence[Sampler] = (),
+    contrast: bool = False,
+    max_examples: int = MAX_EXAMPLES,
 ) -> Draw:
     """Draw ``k`` documents that resemble the ``wanted`` ones among ``examples`` (``doc_id``, ``wanted``).
 
@@ -102,6 +117,11 @@ def resample(
     document counts ``loss_cost`` times as much as keeping an unwanted one. Without examples of both kinds, everything
     is kept. Only documents that the samplers in ``after`` keep take part.
 
+    With ``contrast``, the two models differ only in n-grams that set the wanted examples apart from the unwanted ones,
+    each counted once per document. That finds a few telling words which the quirks of long documents would drown.
+    The target model is fitted on a random sample of about ``max_examples`` examples if there are more. The raw model
+    always counts all documents, and ``k`` is always chosen on all examples.
+
     A null or empty text has log weight 0, and a long one is read whole. Rows that share a ``doc_id``, or have none,
     are one document with the lowest of their weights. Equal weights are ordered by the noise, which depends on the id
     and ``seed`` only. Other columns are not read, and an empty corpus gives no rows.
@@ -110,8 +130,10 @@ def resample(
     held_out = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(FOLDS)) == 0 if k is None else F.lit(False)
     known = summarize(examples.dropna(subset=["doc_id", "wanted"]), ["doc_id"], wanted=F.bool_and("wanted"))
     known = materialize(known, "examples")
-    target = having_key(corpus, known.where(F.col("wanted") & ~held_out).select("doc_id"))
-    sampler = Sampler(_log_ratios(*_count_ngrams(corpus, target, after)), seed)
+    fitted = known.where(~(F.col("wanted") & held_out))
+    lot = F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id").cast("long")), F.lit(max(fitted.count(), 1)))
+    labelled = corpus.join(broadcast_if_few(fitted.where(lot < max_examples)), "doc_id", "left")
+    sampler = Sampler(_log_ratios(_count_ngrams(labelled, after, contrast), contrast), seed)
 
     worth = F.when(~F.col("wanted"), -1).when(F.col("wanted") & held_out, FOLDS * loss_cost).otherwise(0)
     keyed = summarize(_weigh(corpus, sampler, after), ["doc_id"], log_weight=F.min("log_weight"), key=F.min("key"))
@@ -137,50 +159,82 @@ def ngram_buckets(texts: pa.Array) -> Ragged:
     return Ragged(np.column_stack([tokens.values >> 64 - TOKEN_BITS, pairs]).view(np.int64).ravel(), 2 * tokens.bounds)
 
 
-def _features(batches: Iterator[pa.RecordBatch], after: Sequence[Sampler]) -> Iterator[tuple[pa.Array, Ragged]]:
-    """The ids and buckets of the documents that earlier draws kept. Deciding again is cheaper than a join."""
+def _features(batches: Iterator[pa.RecordBatch], after: Sequence[Sampler]) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
+    """The rows that earlier draws kept, with buckets in place of their texts. Deciding again is cheaper than a join."""
     for chunk in chunks(batches, "text"):
-        ids, buckets = chunk["doc_id"], ngram_buckets(chunk["text"])
+        rows, buckets = chunk.drop_columns("text"), ngram_buckets(chunk["text"])
         for sampler in after:
-            kept = np.flatnonzero(sampler.log_weights(buckets) + sampler.gumbel_noise(ids) >= sampler.least_key)
-            ids, buckets = ids.take(kept), buckets.take(kept)
-        yield ids, buckets
+            keys = sampler.log_weights(buckets) + sampler.gumbel_noise(rows["doc_id"])
+            kept = np.flatnonzero(keys >= sampler.least_key)
+            rows, buckets = rows.take(kept), buckets.take(kept)
+        yield rows, buckets
+
+
+def _once_per_document(buckets: Ragged) -> np.ndarray:
+    owned = np.sort(buckets.owners * BUCKETS + buckets.values)
+    return owned[np.diff(owned, prepend=-1) > 0] % BUCKETS
+
 
+def _count_ngrams(labelled: DataFrame, after: Sequence[Sampler], contrast: bool) -> Counts:
+    """Count in one scan of the documents, whose ``wanted`` is null unless they are examples.
 
-def _count_ngrams(raw: DataFrame, target: DataFrame, after: Sequence[Sampler]) -> np.ndarray:
-    """Each of the two corpora's count in every bucket. A task emits its totals once, many buckets to a row."""
+    A task emits its totals once, many buckets to a row. Examples are counted as documents only for a ``contrast``.
+    """
+    shape = len(Counts._fields), BUCKETS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(BUCKETS, np.int64)
-        for _, buckets in _features(batches, after):
-            np.add.at(totals, buckets.values, 1)
+        totals = np.zeros(shape, np.int64)
+        counts = Counts(*totals)
+        for rows, buckets in _features(batches, after):
+            kinds = rows["wanted"], pc.invert(rows["wanted"])
+            wanted, unwanted = (buckets.take(np.flatnonzero(kind.fill_null(False))) for kind in kinds)
+            np.add.at(counts.raw, buckets.values, 1)
+            np.add.at(counts.target, wanted.values, 1)
+            if contrast:
+                np.add.at(counts.wanted_docs, _once_per_document(wanted), 1)
+                np.add.at(counts.unwanted_docs, _once_per_document(unwanted), 1)
         table = totals.reshape(-1, len(COUNT_COLUMNS))
-        used = np.flatnonzero(table.any(axis=1))
-        yield pa.record_batch([used, *table[used].T], ["row", *COUNT_COLUMNS])
+        for used in np.array_split(np.flatnonzero(table.any(axis=1)), len(counts)):
+            yield pa.record_batch([used, *table[used].T], ["row", *COUNT_COLUMNS])
 
     schema = ", ".join(f"{name} long" for name in ["row", *COUNT_COLUMNS])
-    raw = raw.mapInArrow(count, schema).withColumn("corpus", F.lit(0))
-    target = target.mapInArrow(count, schema).withColumn("corpus", F.lit(1))
-    summed = summarize(raw.union(target), ["corpus", "row"], **{name: F.sum(name) for name in COUNT_COLUMNS}).toArrow()
-    counts = np.zeros((2, BUCKETS // len(COUNT_COLUMNS), len(COUNT_COLUMNS)), np.int64)
+    sums = {name: F.sum(name) for name in COUNT_COLUMNS}
+    summed = summarize(labelled.mapInArrow(count, schema), ["row"], **sums).toArrow()
+    totals = np.zeros(shape, np.int64)
     for n, name in enumerate(COUNT_COLUMNS):
-        counts[summed["corpus"].to_numpy(), summed["row"].to_numpy(), n] = summed[name].to_numpy()
-    return counts.reshape(2, BUCKETS)
+        totals.reshape(-1, len(COUNT_COLUMNS))[summed["row"].to_numpy(), n] = summed[name].to_numpy()
+    return Counts(*totals)
+
+
+def _deviance(seen: np.ndarray, overall: np.ndarray) -> np.ndarray:
+    """How far counts are from their share of the overall ones, in squared standard deviations.
+
+    This is the Poisson deviance, which unlike a normal approximation also holds for rare tokens.
+    """
+    expected = _scaled_to(seen, overall)
+    return 2 * (seen * np.log(np.divide(seen, expected, out=np.ones(len(seen)), where=seen > 0)) - seen + expected)
+
+
+def _scaled_to(seen: np.ndarray, overall: np.ndarray) -> np.ndarray:
+    return overall * (seen.sum() / max(overall.sum(), 1))
 
 
-def _log_ratios(raw: np.ndarray, target: np.ndarray) -> np.ndarray:
+def _log_ratios(counts: Counts, contrast: bool) -> np.ndarray:
     """The log of each bucket's target probability over its raw probability, in units of ``RESOLUTION``."""
-    expected = raw * (target.sum() / max(raw.sum(), 1))
-    # The Poisson deviance, which unlike a normal approximation also holds for rare tokens.
-    surprise = target * np.log(np.divide(target, expected, out=np.ones(len(raw)), where=target > 0))
-    differs = 2 * (surprise - target + expected) > SIGNIFICANCE**2
-    return np.rint(differs * np.log((target + SMOOTHING) / (expected + SMOOTHING)) / RESOLUTION).astype(np.int32)
+    raw, target, wanted, unwanted = counts
+    if contrast:
+        both = wanted + unwanted
+        differs = _deviance(wanted, both) + _deviance(unwanted, both) > CONTRAST_SIGNIFICANCE**2
+    else:
+        differs = _deviance(target, raw) > SIGNIFICANCE**2
+    ratios = (target + SMOOTHING) / (_scaled_to(target, raw) + SMOOTHING)
+    return np.rint(differs * np.log(ratios) / RESOLUTION).astype(np.int32)
 
 
 def _weigh(corpus: DataFrame, sampler: Sampler, after: Sequence[Sampler]) -> DataFrame:
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, buckets in _features(batches, after):
-            weights = sampler.log_weights(buckets)
+        for rows, buckets in _features(batches, after):
+            ids, weights = rows["doc_id"], sampler.log_weights(buckets)
             yield pa.record_batch([ids, weights, weights + sampler.gumbel_noise(ids)], ["doc_id", "log_weight", "key"])
 
     return corpus.mapInArrow(weigh, "doc_id long, log_weight double, key double")

@@ -21,12 +21,13 @@ def two_topics(count):
     return [" ".join(random.choices(vocabularies[n % 2], k=80)) for n in range(count)]
 
 
-def test_accuracy_on_labels_that_the_classifier_never_saw(spark, data_root):
-    docs, labels = (queries.read_table(spark, str(data_root / "sf0.1"), name) for name in ("documents", "labels"))
+@pytest.mark.parametrize(("sample", "toxic_kept"), [("sf0.01", 0.35), ("sf0.1", 0.08)])
+def test_accuracy_on_labels_that_the_classifier_never_saw(spark, data_root, sample, toxic_kept):
+    docs, labels = (queries.read_table(spark, str(data_root / sample), name) for name in ("documents", "labels"))
     verdicts = classify_quality(docs, labels.where("doc_id % 4 != 0")).join(labels.where("doc_id % 4 = 0"), "doc_id")
     kind = F.when(F.col("quality") == 0, "junk").when(F.col("toxic") == 1, "toxic").otherwise("clean").alias("kind")
     kept = keyed(verdicts.groupBy(kind).agg(F.avg(F.col("kept").cast("int")).alias("share")), "kind", "share")
-    assert kept["clean"] > 0.97 and kept["junk"] < 0.05 and kept["toxic"] < 0.25
+    assert kept["clean"] > 0.97 and kept["junk"] < 0.05 and kept["toxic"] < toxic_kept
 
 
 def test_the_top_key_is_drawn_in_proportion_to_its_weight():
@@ -44,6 +45,14 @@ def test_a_given_k_is_met_exactly_however_the_corpus_is_partitioned():
     assert one == other and len(drawn) == 40 and all(doc_id % 2 == 0 for doc_id in drawn)
 
 
+def test_a_sample_of_the_examples_fits_another_model_that_still_judges_every_document():
+    docs = documents(two_topics(400))
+    examples = rows_of([(n, n % 2 == 0) for n in range(400)], "doc_id long, wanted boolean")
+    sampled, whole = (resample(docs, examples, max_examples=bound).verdicts for bound in (60, 400))
+    assert keyed(sampled, "doc_id", "kept") == {n: n % 2 == 0 for n in range(400)}
+    assert bag(sampled, "log_weight") != bag(whole, "log_weight")
+
+
 def test_odd_rows():
     texts = two_topics(200)
     long = " ".join(Random(1).choices(texts[0].split(), k=150_000))
