@@ -36,13 +36,17 @@ CHUNK_BYTES = 3 << 20
 
 @dataclass(frozen=True)
 class ByteBpe:
-    """A vocabulary and its merges as arrays. A pair's key is ``left * len(tokens) + right``."""
+    """A vocabulary and its merges as arrays. A pair's key is ``left * len(tokens) + right``.
+
+    ``can_join[a, b]`` says whether any merge joins a token that ends in byte ``a`` to one that starts with ``b``.
+    """
 
     tokens: pa.Array
     byte_ids: np.ndarray
     pair_keys: np.ndarray
     pair_ranks: np.ndarray
     merged_ids: np.ndarray
+    can_join: np.ndarray
     special_ids: dict[bytes, int]
 
     def encode(self, texts: pa.Array) -> Ragged:
@@ -50,7 +54,7 @@ class ByteBpe:
         specials = self._find_specials(data)
         edges = word_edges(data, specials[:, :2])
         words = Ragged(data.values, edges).to_binary().dictionary_encode()
-        spelled = self._merge(from_binary(words.dictionary))
+        spelled = self._spell(from_binary(words.dictionary))
         # Every special token in the text is given an entry of its own, after those of the distinct words.
         entries = words.indices.to_numpy().copy()
         entries[np.searchsorted(edges, specials[:, 0])] = len(words.dictionary) + np.arange(len(specials))
@@ -80,6 +84,18 @@ class ByteBpe:
         at = np.searchsorted(self.pair_keys, keys)
         return np.where(self.pair_keys[at] == keys, self.pair_ranks[at], NO_MERGE)
 
+    def _spell(self, words: Ragged) -> Ragged:
+        """The token ids of non-empty words.
+
+        A word takes a round for each different merge in it, so it is first cut wherever no merge could join two bytes.
+        """
+        is_edge = np.ones(len(words.values) + 1, bool)
+        is_edge[1:-1] = ~self.can_join[words.values[:-1], words.values[1:]]
+        is_edge[words.bounds] = True
+        edges = np.flatnonzero(is_edge)
+        pieces = self._merge(Ragged(words.values, edges))
+        return Ragged(pieces.values, pieces.bounds[np.searchsorted(edges, words.bounds)])
+
     def _merge(self, words: Ragged) -> Ragged:
         """The token ids of non-empty words. A word leaves the flat array when it has nothing left to merge."""
         symbols, owners = self.byte_ids[words.values], words.owners.astype(np.int32)
@@ -134,12 +150,16 @@ def load_tokenizer(path: str | None = None, special_tokens: bool = True) -> Byte
     # A last key above all others keeps every search inside the table.
     keys = np.array([*(ids[left] * size + ids[right] for left, right in merges), size * size])
     by_key = np.argsort(keys).astype(np.int32)
+    can_join = np.zeros((256, 256), bool)
+    for left, right in merges:
+        can_join[byte_of[left[-1]], byte_of[right[0]]] = True
     return ByteBpe(
         tokens=pa.array([tokens.get(n, b"") for n in range(size)], pa.binary()),
         byte_ids=np.array([ids[letter] for letter in sorted(byte_of, key=byte_of.get)], np.int32),
         pair_keys=keys[by_key],
         pair_ranks=by_key,
         merged_ids=np.array([ids[left + right] for left, right in merges], np.int32),
+        can_join=can_join,
         special_ids={token: n for n, token in added.items()} if special_tokens else {},
     )
 

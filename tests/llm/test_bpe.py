@@ -1,5 +1,6 @@
 import hashlib
 import os
+import string
 import struct
 from collections import Counter
 from random import Random
@@ -32,6 +33,13 @@ def test_ids_are_those_of_the_tokenizers_library(tokenizer, library_tokenizer, t
     assert tokenizer.decode(ids) == texts
 
 
+@pytest.mark.parametrize("alphabet", [string.ascii_letters, "ACGT", "中文字的是ぁあいéß", string.punctuation])
+def test_a_long_unbroken_word_has_the_ids_of_the_library(tokenizer, library_tokenizer, alphabet):
+    word = "".join(Random(0).choices(alphabet, k=100_000))
+    expected = library_tokenizer.encode(word, add_special_tokens=False).ids
+    assert tokenizer.encode(pa.array([word])).values.tolist() == expected
+
+
 def test_odd_and_long_rows_survive_a_round_trip(tokenizer, library_tokenizer):
     texts = [None, "", "twice", "twice", "a" * 200_001, prose(Random(0), 500_000), "no id"]
     ids = [0, 1, 2, 2, 3, 4, None]
