@@ -20,6 +20,7 @@ from salesloom.llm.columns import valid_text
 # A task's working arrays are some tens of times the text that it holds at once, which these two bound.
 CHUNK_BYTES = 1 << 20
 CHUNK_ROWS = 1024
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
 
 # The constants of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -150,6 +151,25 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str, limit: int = CHUNK_BY
             start += rows
 
 
+def map_batches(
+    rows: DataFrame, apply: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` for texts, with little memory outside the executor's heap.
+
+    A batch on its way to Python exists in several copies, so the session's limit on its bytes is set to ``BATCH_BYTES``
+    unless the user has set one. A worker outlives its task, so it hands back the memory that Arrow has pooled.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+    def apply_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from apply(batches)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(apply_and_release, schema)
+
+
 def map_column(
     rows: DataFrame, column: str, compute: Callable[[pa.Array], Sequence], added: str, chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
@@ -164,7 +184,7 @@ def map_column(
             made = [pa.array(values, kind) for values, kind in zip(compute(chunk[column]), types, strict=True)]
             yield pa.record_batch([*chunk.drop_columns(column).columns, *made], names)
 
-    return rows.mapInArrow(apply, schema)
+    return map_batches(rows, apply, schema)
 
 
 def map_texts(

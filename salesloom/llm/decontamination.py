@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from salesloom.llm.arrays import Ragged, chunks, classify, from_binary, hash_together, hash_words, ranges
+from salesloom.llm.arrays import Ragged, chunks, classify, from_binary, hash_together, hash_words, map_batches, ranges
 from salesloom.llm.cgk import WalkHashes, best_alignment, hashes_for_recall
 from salesloom.llm.columns import valid_text
 from salesloom.operators.keyed import project, summarize
@@ -202,7 +202,7 @@ def _search(corpus: DataFrame, index: list[_Passages]) -> DataFrame:
             ]
             yield pa.RecordBatch.from_pylist(leaks, arrow_schema)
 
-    return corpus.mapInArrow(search, schema)
+    return map_batches(corpus, search, schema)
 
 
 def _possible_starts(known_pairs: np.ndarray, size: int, edits: int) -> np.ndarray:

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesloom.llm.arrays import Ragged, chunks, classify, from_binary, hash_together, hash_words
+from salesloom.llm.arrays import Ragged, chunks, classify, from_binary, hash_together, hash_words, map_batches
 from salesloom.llm.columns import valid_text
 from salesloom.llm.joins import broadcast_if_few
 from salesloom.operators.keyed import project, summarize
@@ -32,6 +32,7 @@ BUCKETS = (1 << TOKEN_BITS) + (1 << PAIR_BITS)
 # A token said twice in a row is the same sign of junk whatever the token, so all such pairs share a bucket.
 REPEAT_BUCKET = BUCKETS - 1
 COUNT_COLUMNS = [f"count_{n}" for n in range(32)]
+COUNT_BATCH_ROWS = 4096
 # Tokens are runs of letters and digits (kind 1) or of punctuation (kind 2). Case is kept, as shouting is evidence.
 TOKEN_KINDS = bytes(1 if byte > 127 or chr(byte).isalnum() else 0 if chr(byte).isspace() else 2 for byte in range(256))
 
@@ -194,12 +195,13 @@ def _count_ngrams(labelled: DataFrame, after: Sequence[Sampler], contrast: bool)
                 np.add.at(counts.wanted_docs, _once_per_document(wanted), 1)
                 np.add.at(counts.unwanted_docs, _once_per_document(unwanted), 1)
         table = totals.reshape(-1, len(COUNT_COLUMNS))
-        for used in np.array_split(np.flatnonzero(table.any(axis=1)), len(counts)):
-            yield pa.record_batch([used, *table[used].T], ["row", *COUNT_COLUMNS])
+        used = np.flatnonzero(table.any(axis=1))
+        for some in np.split(used, range(COUNT_BATCH_ROWS, len(used), COUNT_BATCH_ROWS)):
+            yield pa.record_batch([some, *table[some].T], ["row", *COUNT_COLUMNS])
 
     schema = ", ".join(f"{name} long" for name in ["row", *COUNT_COLUMNS])
     sums = {name: F.sum(name) for name in COUNT_COLUMNS}
-    summed = summarize(labelled.mapInArrow(count, schema), ["row"], **sums).toArrow()
+    summed = summarize(map_batches(labelled, count, schema), ["row"], **sums).toArrow()
     totals = np.zeros(shape, np.int64)
     for n, name in enumerate(COUNT_COLUMNS):
         totals.reshape(-1, len(COUNT_COLUMNS))[summed["row"].to_numpy(), n] = summed[name].to_numpy()
@@ -237,4 +239,4 @@ def _weigh(corpus: DataFrame, sampler: Sampler, after: Sequence[Sampler]) -> Dat
             ids, weights = rows["doc_id"], sampler.log_weights(buckets)
             yield pa.record_batch([ids, weights, weights + sampler.gumbel_noise(ids)], ["doc_id", "log_weight", "key"])
 
-    return corpus.mapInArrow(weigh, "doc_id long, log_weight double, key double")
+    return map_batches(corpus, weigh, "doc_id long, log_weight double, key double")
