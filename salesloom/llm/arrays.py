@@ -27,6 +27,8 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+# The first code points that take two, three and four bytes.
+UTF8_STEPS = (0x80, 0x800, 0x10000)
 
 
 class Ragged(NamedTuple):
@@ -112,6 +114,18 @@ def classify(data: np.ndarray, table: bytes) -> np.ndarray:
     return np.frombuffer(bytearray(data).translate(table), np.uint8)
 
 
+def classify_characters(data: np.ndarray, kind_of: Callable[[str], int]) -> np.ndarray:
+    """For each byte of valid UTF-8, the kind of its character. ``kind_of`` is asked once per different character."""
+    kinds = classify(data, bytes(kind_of(chr(code)) for code in range(0x80)).ljust(256, b"\0"))
+    wide = np.flatnonzero(data >= 0x80)
+    codes = np.frombuffer(data[wide].tobytes().decode().encode("utf-32-le"), "<u4")
+    counts = np.bincount(codes)
+    present, table = np.flatnonzero(counts), np.zeros(len(counts), np.uint8)
+    table[present] = [kind_of(chr(code)) for code in present]
+    kinds[wide] = np.repeat(table[codes], np.searchsorted(UTF8_STEPS, codes, "right") + 1)
+    return kinds
+
+
 def hash_words(texts: Ragged, kinds: np.ndarray) -> Ragged:
     """A 64-bit hash of each word, which is a longest run of bytes of one kind. Kind 0 separates words."""
     is_edge = np.ones(len(kinds) + 1, bool)

@@ -10,6 +10,7 @@ corpus is scanned once for each.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -18,28 +19,26 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from salesloom.llm.arrays import Ragged, chunks, classify, from_binary, hash_together, hash_words, map_batches, ranges
+from salesloom.llm.arrays import Ragged, chunks, hash_together, map_batches, ranges
 from salesloom.llm.cgk import WalkHashes, best_alignment, hashes_for_recall
 from salesloom.llm.columns import valid_text
+from salesloom.llm.words import normal_words
 from salesloom.operators.keyed import project, summarize
 from salesloom.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # Longer texts are cut into passages. If a whole text is within the edit rate, then so is one of its parts.
 PASSAGE_WORDS = 64
 # An index takes about 100 bytes a word with the default settings.
 BLOCK_WORDS = 1_000_000
 WINDOWS_AT_ONCE = 1024
 
-WORD_KINDS = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
-# The UTF-8 of Latin-1 symbols, of general punctuation and of CJK punctuation: first byte, last second byte, length.
-WIDE_PUNCTUATION = ((0xC2, 0xBF, 2), (0xE2, 0x81, 3), (0xE3, 0x80, 3))
-
 _tuned_hashes = cache(hashes_for_recall)
 
 
@@ -49,9 +48,10 @@ class Matching:
 
     A passage may have ``edit_rate`` of its words replaced, inserted or deleted. Copies with that many edits are found
     with a probability of about ``recall``, closer ones more often and exact ones always. Items under ``min_words``
-    turn up by chance and are not looked for. A line of an item that has ``min_line_words`` is also looked for alone,
-    as a question may leak without its answer. So are an item's first and last line together: they merge with the
-    lines around a copy, and are what remains of it once repeated lines have been removed.
+    turn up by chance, so they are not looked for and a warning counts them. A line of an item that has
+    ``min_line_words`` is also looked for alone, as a question may leak without its answer. So are an item's first and
+    last line with words together: they merge with the lines around a copy, and are what remains of it once repeated
+    lines have been removed.
     """
 
     edit_rate: float = 0.2
@@ -89,7 +89,8 @@ def find_leaks(
     """The closest copy in each document of each passage of ``benchmark`` (an integer ``item_id`` and a ``text``).
 
     Columns: ``doc_id``, ``item_id``, ``passage_words``, ``edits``, and the copy's ``first_word`` and ``last_word``,
-    from 0. Of equally close copies the first is given. Words are runs of letters and digits, compared in lower case.
+    from 0. Of equally close copies the first is given. Words are runs of letters and digits, or single Chinese and
+    Japanese characters, and are compared in lower case.
 
     Null and empty texts, on either side, match nothing, and long ones are searched whole. Repeated rows on either side
     add nothing, and a null id is reported as it is. Other columns are not read. An empty table gives no rows.
@@ -120,36 +121,30 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
     )
 
 
-def normal_words(texts: pa.Array) -> Ragged:
-    """The hashed words of each text, without case or punctuation."""
-    lowered = from_binary(pc.utf8_lower(texts))
-    data, kinds = lowered.values, classify(lowered.values, WORD_KINDS)
-    for first, last_second, length in WIDE_PUNCTUATION:
-        starts = np.flatnonzero(data == first)
-        kinds[starts[data[starts + 1] <= last_second, None] + np.arange(length)] = 0
-    return hash_words(lowered, kinds)
-
-
 def _passage_blocks(benchmark: DataFrame, matching: Matching, block_words: int) -> Iterator[dict[bytes, set]]:
     """At least one block, each from its passages' packed words to their items."""
-    block, words = {}, 0
+    block, words, too_short = {}, 0, 0
     for item_id, text in benchmark.select(F.col("item_id").cast("long"), valid_text()).toLocalIterator():
-        for passage in _passages(text, matching):
+        passages = _passages(text, matching)
+        too_short += not passages
+        for passage in passages:
             if block and words + len(passage) > block_words:
                 yield block
                 block, words = {}, 0
             block.setdefault(passage.tobytes(), set()).add(item_id)
             words += len(passage)
+    if too_short:
+        log.warning("%d benchmark items have fewer than %d words and are not looked for", too_short, matching.min_words)
     yield block
 
 
-def _passages(text: str, matching: Matching) -> Iterator[np.ndarray]:
-    lines = text.split("\n")
-    forms = [text, f"{lines[0]} {lines[-1]}"] if len(lines) > 2 else [text]
-    parts = normal_words(pa.array(forms + lines))
-    for number, size in enumerate(parts.sizes):
-        if size >= (matching.min_words if number < len(forms) else matching.min_line_words):
-            yield from np.array_split(parts.row(number), math.ceil(size / PASSAGE_WORDS))
+def _passages(text: str, matching: Matching) -> list[np.ndarray]:
+    words = normal_words(pa.array(text.split("\n")))
+    lines = [words.row(number) for number in np.flatnonzero(words.sizes)]
+    forms = [words.values, np.concatenate([lines[0], lines[-1]])] if len(lines) > 2 else [words.values]
+    parts = [form for form in forms if len(form) >= matching.min_words]
+    parts += [line for line in lines if len(line) >= matching.min_line_words]
+    return [passage for part in parts for passage in np.array_split(part, math.ceil(len(part) / PASSAGE_WORDS))]
 
 
 def _index(block: dict[bytes, set], matching: Matching) -> list[_Passages]:

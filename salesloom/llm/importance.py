@@ -20,9 +20,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesloom.llm.arrays import Ragged, chunks, classify, from_binary, hash_together, hash_words, map_batches
+from salesloom.llm.arrays import Ragged, chunks, hash_together, map_batches
 from salesloom.llm.columns import valid_text
 from salesloom.llm.joins import broadcast_if_few
+from salesloom.llm.words import words_and_punctuation
 from salesloom.operators.keyed import project, summarize
 from salesloom.operators.ranking import running_totals
 from salesloom.sources.scratch import materialize
@@ -33,8 +34,6 @@ BUCKETS = (1 << TOKEN_BITS) + (1 << PAIR_BITS)
 REPEAT_BUCKET = BUCKETS - 1
 COUNT_COLUMNS = [f"count_{n}" for n in range(32)]
 COUNT_BATCH_ROWS = 4096
-# Tokens are runs of letters and digits (kind 1) or of punctuation (kind 2). Case is kept, as shouting is evidence.
-TOKEN_KINDS = bytes(1 if byte > 127 or chr(byte).isalnum() else 0 if chr(byte).isspace() else 2 for byte in range(256))
 
 SMOOTHING = 0.5
 # The target model departs from the raw one only in buckets whose count is this many standard deviations from it.
@@ -150,9 +149,8 @@ def resample(
 
 
 def ngram_buckets(texts: pa.Array) -> Ragged:
-    """Two buckets for each token: its own, and that of the pair which it ends."""
-    data = from_binary(texts)
-    tokens = hash_words(data, classify(data.values, TOKEN_KINDS))
+    """Two buckets for each token: its own, and that of the pair which it ends. Shouting is evidence, so case stays."""
+    tokens = words_and_punctuation(texts)
     before = np.roll(tokens.values, 1)
     before[tokens.bounds[:-1][tokens.sizes > 0]] = 0
     pairs = (hash_together([before, tokens.values]) >> 64 - PAIR_BITS) + (1 << TOKEN_BITS)

@@ -8,12 +8,10 @@ from __future__ import annotations
 import numpy as np
 from tokenizers.pre_tokenizers import ByteLevel
 
-from salesloom.llm.arrays import Ragged, classify, ranges
+from salesloom.llm.arrays import Ragged, classify_characters, ranges
 
 SPACE, LETTER, NUMBER, OTHER, SPECIAL = range(5)
 CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
-# The first code points that take two, three and four bytes.
-UTF8_STEPS = (0x80, 0x800, 0x10000)
 
 
 def _kind_of(character: str) -> int:
@@ -25,12 +23,9 @@ def _kind_of(character: str) -> int:
     return SPACE
 
 
-ASCII_KINDS = bytes(_kind_of(chr(code)) for code in range(128)).ljust(256, b"\0")
-
-
 def word_edges(texts: Ragged, specials: np.ndarray) -> np.ndarray:
     """Where each word starts, and where the last ends. Each start and end in ``specials`` is one word."""
-    data, kinds = texts.values, _byte_kinds(texts.values)
+    data, kinds = texts.values, classify_characters(texts.values, _kind_of)
     kinds[ranges(specials[:, 0], specials[:, 1] - specials[:, 0])] = SPECIAL
     is_break = np.zeros(len(data) + 1, bool)
     is_break[texts.bounds] = is_break[specials.ravel()] = True
@@ -54,14 +49,3 @@ def word_edges(texts: Ragged, specials: np.ndarray) -> np.ndarray:
         is_edge[found + 1] = False
         is_edge[found + 1 + len(ending)] = True
     return np.flatnonzero(is_edge)
-
-
-def _byte_kinds(data: np.ndarray) -> np.ndarray:
-    """The kind of the character that each byte belongs to."""
-    kinds = classify(data, ASCII_KINDS)
-    wide = np.flatnonzero(data >= 0x80)
-    codes = np.frombuffer(data[wide].tobytes().decode().encode("utf-32-le"), "<u4")
-    distinct, which = np.unique(codes, return_inverse=True)
-    distinct_kinds = np.array([_kind_of(chr(code)) for code in distinct], np.uint8)
-    kinds[wide] = np.repeat(distinct_kinds[which], np.searchsorted(UTF8_STEPS, codes, "right") + 1)
-    return kinds

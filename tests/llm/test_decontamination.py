@@ -47,6 +47,24 @@ def test_case_and_punctuation_do_not_hide_a_leak():
     assert bag(leaks) == Counter([(0, 0, 12, 0, 1, 12)])
 
 
+def test_a_leak_is_found_in_scripts_without_spaces():
+    item = "小明有五个苹果，他吃了两个，请问还剩下几个？"
+    texts = ["题目：小明有五个苹果,他吃了两个。请问还剩下几个🍎", "小红有五个苹果，她吃了两个，请问还剩几个？", "小明有五个朋友。"]
+    assert bag(find_leaks(documents(texts), benchmark(item))) == Counter([(0, 0, 19, 0, 2, 20), (1, 0, 19, 3, 0, 17)])
+
+
+def test_blank_lines_around_an_item_do_not_make_its_short_instruction_a_leak():
+    instruction, question = prose(Random(5), 9), prose(Random(6), 30)
+    items = benchmark(f"{instruction}\n{question}\n", f"---\n{question}\n{instruction}")
+    flagged = flag_contaminated(documents([instruction, question]), items)
+    assert keyed(flagged, "doc_id", "n_items") == {0: 0, 1: 2}
+
+
+def test_items_that_are_too_short_to_look_for_are_reported(caplog):
+    find_leaks(documents(["yes"]), benchmark("yes", None, prose(Random(7), 8)))
+    assert "2 benchmark items have fewer than 8 words" in caplog.text
+
+
 def test_a_long_line_or_part_of_an_item_leaks_alone_but_a_short_one_does_not():
     random = Random(2)
     question, answer, essay = prose(random, 13), prose(random, 12), random_words(random, 640)

@@ -53,6 +53,13 @@ def test_a_sample_of_the_examples_fits_another_model_that_still_judges_every_doc
     assert bag(sampled, "log_weight") != bag(whole, "log_weight")
 
 
+def test_topics_are_told_apart_in_scripts_without_spaces():
+    random, characters = Random(2), ("山川海空森花雨雪風星", "金銀株税銭売買貸借損")
+    docs = documents(["".join(random.choices(characters[n % 2], k=80)) for n in range(200)])
+    examples = rows_of([(n, n % 2 == 0) for n in range(60)], "doc_id long, wanted boolean")
+    assert keyed(resample(docs, examples, k=100).verdicts, "doc_id", "kept") == {n: n % 2 == 0 for n in range(200)}
+
+
 def test_odd_rows():
     texts = two_topics(200)
     long = " ".join(Random(1).choices(texts[0].split(), k=150_000))
