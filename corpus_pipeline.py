@@ -5,11 +5,16 @@ Every stage takes the session, the documents that the stage before it kept, and
 
 Texts of any length are processed whole, and an empty table gives an empty table. The filtering stages decide by
 ``doc_id``, so rows that share one stay or go together, and a row without one stays.
+
+Run it with ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +26,15 @@ from salesloom.llm.joins import having_key
 from salesloom.llm.line_dedup import without_repeated_lines
 from salesloom.llm.near_dedup import near_duplicate_groups
 from salesloom.llm.queries import read_table
+from salesloom.session import build_session
+from salesloom.sources.files import Folder
 from salesloom.sources.scratch import materialize, save, scratch_folder, short_lived_scratch
 
+log = logging.getLogger("salesloom.llm.pipeline")
+
+INPUT_TABLES = ("documents", "labels", "benchmark")
+INPUT_STAMP = "_input"
+
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what resampling toward the clean labelled documents rejects.
@@ -76,19 +88,63 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the folder's ``documents``.
 
-    Each result is written as Parquet, under ``output`` or in scratch space, and read again by the next stage.
+    Each result is written as Parquet, under ``output`` or in scratch space, and read again by the next stage. A run
+    that was stopped goes on after its finished stages when it is given the same ``output``. If the input's files have
+    changed since, that folder is refused.
     """
-    output = output or scratch_folder(spark, "pipeline")
+    results = _claim(spark, output, sf_dir) if output else Folder(spark, scratch_folder(spark, "pipeline"))
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        with short_lived_scratch():
-            docs = save(stage(spark, docs, sf_dir), f"{output}/{name}")
+        attempt = _finished_or_new(results, name)
+        path = f"{results.path}/{attempt}"
+        if results.exists(attempt):
+            log.info("%s is finished already", path)
+            docs = spark.read.parquet(path)
+        else:
+            log.info("writing %s", path)
+            with short_lived_scratch():
+                docs = save(stage(spark, docs, sf_dir), path)
     return docs
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into token ids. Run again to finish a stopped run.")
+    parser.add_argument("tables", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder that gets a table for each stage")
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
+    encoded = run(build_session(), options.tables, options.output)
+    n_docs, n_tokens = encoded.agg(F.count("*"), F.sum("n_tokens")).first()
+    log.info("%d documents remain, with %d tokens", n_docs, n_tokens or 0)
+
+
+def _claim(spark: SparkSession, output: str, sf_dir: str) -> Folder:
+    """The output folder, stamped with a digest of the paths, sizes and times of the input's files."""
+    tables = [f"{sf_dir}/{name}.parquet" for name in INPUT_TABLES]
+    files = spark.read.load(tables, "binaryFile", recursiveFileLookup=True)
+    stamp = str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+    folder = Folder(spark, output)
+    if not any(map(folder.exists, [INPUT_STAMP, *dict(STAGES)])):
+        folder.publish_text(INPUT_STAMP, stamp)
+    if not folder.exists(INPUT_STAMP) or folder.read_text(INPUT_STAMP) != stamp:
+        raise FileExistsError(f"{output} holds the results of other input files; name a new folder")
+    return folder
+
+
+def _finished_or_new(results: Folder, stage: str) -> str:
+    """The name of a stage's table. What a stopped run left half written is passed over, never read or removed."""
+    names = chain([stage], (f"{stage}-{attempt}" for attempt in count(2)))
+    return next(name for name in names if results.exists(f"{name}/_SUCCESS") or not results.exists(name))
+
+
 def _without(docs: DataFrame, find_rejected: Callable[[], DataFrame]) -> DataFrame:
     """The documents but the rejected ones. Only their ids outlive the operator's working tables."""
     folder = scratch_folder(docs.sparkSession, "rejected")
     with short_lived_scratch():
         rejected = save(find_rejected().select("doc_id"), f"{folder}/ids")
     return having_key(docs, rejected, "left_anti")
+
+
+if __name__ == "__main__":
+    main()
