@@ -1,5 +1,7 @@
 from random import Random
 
+import pytest
+
 import corpus_pipeline
 from salesloom.llm.bpe import decode_documents
 from tests.llm.corpus import documents, prose, random_words, rows_of, with_clashing_columns
@@ -45,6 +47,39 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path, tok
     assert keyed(decode_documents(encoded, tokenizer), "doc_id", "text") == expected
 
 
+def test_a_stopped_run_goes_on_after_its_finished_stages_unless_the_input_changed(spark, tmp_path, monkeypatch):
+    started, output = [], f"{tmp_path}/out"
+
+    def run_filters(*conditions):
+        def keeping(condition):
+            def stage(spark, docs, folder):
+                started.append(condition)
+                return docs.where(condition)
+
+            return stage
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(zip("ab", map(keeping, conditions), strict=True)))
+        return keyed(corpus_pipeline.run(spark, str(tmp_path), output), "doc_id", "text")
+
+    write_tables(tmp_path, documents(["x", "y", "z"]))
+    failing = "assert_true(doc_id < 0, 'stopped by the test') IS NULL"
+    with pytest.raises(Exception, match="stopped by the test"):
+        run_filters("doc_id > 0", failing)
+    assert run_filters("doc_id > 0", "doc_id < 2") == run_filters("doc_id > 0", "doc_id < 2") == {1: "y"}
+    assert started == ["doc_id > 0", failing, "doc_id < 2"]
+
+    documents(["late"], [3]).write.parquet(f"{tmp_path}/documents.parquet", mode="append")
+    with pytest.raises(FileExistsError, match="other input files"):
+        run_filters("doc_id > 0", "doc_id < 2")
+
+
+def test_results_of_unknown_origin_are_not_taken_for_finished_stages(spark, tmp_path):
+    write_tables(tmp_path, documents(["x"]))
+    documents(["theirs"]).write.parquet(f"{tmp_path}/out/line_dedup")
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     write_tables(tmp_path, documents([]))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
