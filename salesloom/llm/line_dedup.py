@@ -130,29 +130,44 @@ def _shared_keys(lines: DataFrame, max_edits: int) -> DataFrame:
     return materialize(counted.where("is_shared").select("key"), "shared-segments")
 
 
-def _abbreviate(lines: DataFrame, shared: DataFrame, max_edits: int) -> DataFrame:
-    """Each line once for every shared segment, which is replaced by its digest, at the line's earliest place."""
-    cuts = having_key(lines.select("place", "line", F.inline(F.array(*_segments(max_edits)))), shared)
+def _shared_segments(docs: DataFrame, firsts: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+    """The ``place`` and ``line`` of the first lines, once for the ``start`` and ``size`` of each shared segment.
+
+    Their numbers are sent to the documents, so a text moves at most once and its other lines are never looked at.
+    """
+    doc_key, keys = F.xxhash64("place.doc").alias("doc_key"), F.posexplode("keys").alias("layout", "key")
+    sharing = having_key(firsts.select(doc_key, "place.line_no", keys), _shared_keys(firsts, max_edits))
+    wanted = materialize(summarize(sharing, ["doc_key"], cuts=F.collect_list(F.struct("line_no", "layout"))), "cuts")
+    texts = project(docs, "text", doc=_document(), doc_key=F.xxhash64(_document()))
+    texts = having_key(texts, wanted.select("doc_key")).join(wanted, "doc_key")
+
+    def pick(lines: Column) -> Column:
+        return F.transform("cuts", lambda cut: cut.withField("line", F.get(lines, cut["line_no"])))
+
+    picked = texts.select("doc", F.inline_outer(let(F.split("text", "\n"), pick)))
+    picked = picked.withColumn("length", F.length("line")).where(F.col("length") >= min_chars)
+    segment = F.get(F.array(*_segments(max_edits)), "layout")
+    return project(picked, "line", place=F.struct("doc", "line_no"), start=segment["start"], size=segment["size"])
+
+
+def _abbreviate(segments: DataFrame) -> DataFrame:
+    """Each line with its segment replaced by a digest. Of equal results the earliest stays."""
     digest = F.base64(F.unhex(F.md5(F.substring("line", F.col("start"), F.col("size")))))
-    abbreviated = project(cuts, "place", line=F.overlay("line", digest, "start", "size"))
+    abbreviated = project(segments, "place", line=F.overlay("line", digest, "start", "size"))
     earliest = summarize(abbreviated, ["line"], place=F.min("place"), length=F.length("line"))
     return materialize(earliest, "abbreviations")
 
 
 def _abbreviations(docs: DataFrame, firsts: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     """Short stand-ins for lines. Two lines are within the edit bound just if two of their stand-ins are."""
-    shared = _shared_keys(firsts, max_edits)
-    sharing = having_key(firsts.select("place.doc.doc_id", F.explode("keys").alias("key")), shared)
-    doc_key = F.xxhash64("doc_id").alias("doc_key")
-    doc_keys = materialize(sharing.select(doc_key).distinct(), "sharing-documents")
-    lines = _lines(having_key(docs.select("doc_id", "text", doc_key), doc_keys)).where(F.col("length") >= min_chars)
-    levels = [_abbreviate(lines, shared, max_edits)]
+    levels = [_abbreviate(_shared_segments(docs, firsts, max_edits, min_chars))]
     # With more than two segments, a line can branch into stand-ins faster than these shrink.
     if max_edits > 1:
         return levels[0]
     while not (long := levels[-1].where(F.col("length") > SHORT_CHARS)).isEmpty():
         shared = _shared_keys(project(long, keys=_segment_keys(max_edits, 0)), max_edits)
-        levels.append(_abbreviate(long, shared, max_edits))
+        segments = long.select("place", "line", F.inline(F.array(*_segments(max_edits))))
+        levels.append(_abbreviate(having_key(segments, shared)))
     return reduce(DataFrame.union, levels).where(F.col("length") <= SHORT_CHARS + max_edits)
 
 

@@ -3,6 +3,7 @@ from random import Random
 
 import pytest
 
+from salesloom.llm import joins
 from salesloom.llm.line_dedup import SHORT_CHARS, dedup_lines, without_repeated_lines
 from tests.llm.corpus import documents, edit_distance, prose, runs_python, with_clashing_columns
 from tests.support import bag, keyed
@@ -77,6 +78,13 @@ def test_odd_rows():
     assert dedup_lines(documents([])).isEmpty()
 
 
+def test_near_lines_of_rows_with_equal_or_null_ids_are_found_when_no_keys_fit_a_broadcast(as_if_large, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", 0)
+    texts = ["this is page number 1", "a\nthis is page number 2", "this is page number 3\nb"]
+    cleaned = dedup_lines(documents([*texts, texts[2]], [None, 7, 7, 7]))
+    assert bag(cleaned, "doc_id", "text") == Counter([(None, texts[0]), (7, "a"), (7, "b"), (7, "b")])
+
+
 def test_a_line_in_every_document_with_thousands_of_neighbours(as_if_large):
     texts = [f"Visitor number {chr(0x4E00 + n)} of today\nHome | About" for n in range(3000)]
     left = without_repeated_lines(documents([*texts, None, " \n"]))
