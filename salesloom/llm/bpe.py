@@ -142,7 +142,7 @@ def load_tokenizer(path: str | None = None, special_tokens: bool = True) -> Byte
     if unsupported := list(_unsupported_settings(file)):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer: {', '.join(unsupported)}")
 
-    ids, byte_of = file["model"]["vocab"], _byte_alphabet()
+    ids, byte_of = file["model"]["vocab"], byte_alphabet()
     added = {token["id"]: token["content"].encode() for token in file["added_tokens"]}
     tokens = {n: bytes(map(byte_of.get, token)) for token, n in ids.items() if n not in added} | added
     size = max(tokens) + 1
@@ -178,7 +178,7 @@ def _unsupported_settings(file: dict) -> Iterable[str]:
             yield f"added token {token['id']}"
 
 
-def _byte_alphabet() -> dict[str, int]:
+def byte_alphabet() -> dict[str, int]:
     """How vocabulary files spell bytes: visible Latin-1 characters as they are, the others from U+0100 on."""
     visible = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
     hidden = [byte for byte in range(256) if byte not in visible]

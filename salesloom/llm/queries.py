@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from salesloom.llm import bpe, decontamination, importance, licenses, line_dedup, quality_rules, sharding, warc
 from salesloom.llm.columns import text_or_empty
 from salesloom.llm.near_dedup import near_duplicate_groups
+from salesloom.llm.packing import cut_pieces, pack_pieces
 from salesloom.llm.sketches import Sketching
 from salesloom.llm.token_counts import length_histogram
+from salesloom.llm.word_bpe import load_word_tokenizer
 from salesloom.operators.keyed import project
 from salesloom.sources.scratch import materialize, scratch_folder
 
 SHARDS = 24
+END_OF_DOCUMENT = 1
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -92,3 +95,9 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     resolved = warc.resolve_revisits(materialize(records, "warc-digests"), list(digests))
     page_id, refers_to = warc.page_id_of("record_id").alias("page_id"), warc.page_id_of("refers_to").alias("refers_to")
     return resolved.select(page_id, *digests, "record_type", refers_to)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Each piece of each document with its place in a sequence of 4,096 tokens, and a checksum of its ids."""
+    pieces = cut_pieces(read_table(spark, folder, "documents"), load_word_tokenizer(), END_OF_DOCUMENT)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
