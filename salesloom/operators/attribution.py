@@ -24,6 +24,8 @@ from salesloom.schemas import MANAGER_SLOTS, REP_SLOTS
 from salesloom.sources.scratch import materialize
 
 PARTS = math.lcm(*range(1, len(REP_SLOTS) + 1))
+# A sale without a mapping row is one row, credited in full to nobody.
+UNOWNED = {"parts": PARTS, "shares": 1}
 SALE_CONTEXT = (*PERIOD, "bill_date", "stockist_code", "hq_code", "hq_name")
 ATTRIBUTED_COLUMNS = (
     "id AS sale_id",
@@ -41,6 +43,11 @@ def from_parts(parts: ColumnOrName) -> Column:
     return (F.col(parts) if isinstance(parts, str) else parts).cast("double") / PARTS
 
 
+def rounded_parts(parts: ColumnOrName) -> Column:
+    """An exact figure in parts, rounded to four decimals."""
+    return F.round((F.col(parts) if isinstance(parts, str) else parts) / PARTS, 4).cast("decimal(28,4)")
+
+
 def club_products(sales: DataFrame, clubbing: DataFrame) -> DataFrame:
     """Set ``brand``, ``canonical_product_code`` and ``is_listed``. A code without a canonical one stays as it is."""
     products = project(
@@ -75,6 +82,28 @@ def owner_parts(mapping: DataFrame) -> DataFrame:
     return summarize(owners, ["stockist_code", "emp_id"], parts=parts)
 
 
+def row_shares() -> str:
+    """SQL for what a mapping row makes of a sale: an array of ``emp_id``, ``parts`` and credited rows (``shares``)."""
+    people = f"if(size({_owners()}) = 0, array(string(NULL)), ({_owners()}).emp_id)"
+    share = f"named_struct('emp_id', owner, 'parts', {PARTS} DIV size(people), 'shares', 1L)"
+    return f"transform(array({people}), people -> transform(people, owner -> {share}))[0]"
+
+
+def owner_shares(mapping: DataFrame, key: str = "stockist_code") -> DataFrame:
+    """The ``row_shares`` of all mapping rows, summed per stockist and ``emp_id``."""
+    shares = mapping.dropna(subset=key).selectExpr(key, f"inline({row_shares()})")
+    return summarize(shares, [key, "emp_id"], parts=F.sum("parts"), shares=F.sum("shares"))
+
+
+def credited_sums() -> dict[str, Column]:
+    """The exact totals of sums of sales (``lines``, ``quantity``, ``amount``) that are joined to their shares."""
+    return {
+        "row_count": F.expr("sum(lines * shares)"),
+        "quantity_parts": F.expr("sum(quantity * parts)"),
+        "amount_parts": F.expr("sum(amount * parts)"),
+    }
+
+
 def team_parts(mapping: DataFrame, chains: DataFrame) -> DataFrame:
     """``owner_parts`` for the team of each ``emp_id``; ``own_parts`` are those of the leader, if any."""
     own = F.sum(F.when(F.col("depth") == 0, F.col("parts")))
@@ -143,15 +172,27 @@ def owner_totals(sold: DataFrame, mapping: DataFrame) -> DataFrame:
 
     ``sold`` has the ``lines``, ``quantity`` and ``amount`` of each stockist and period.
     """
-    shares = {"parts": F.sum(F.expr(f"{PARTS} DIV greatest(owner_count, 1)")), "shares": F.count("*")}
-    owners = summarize(stockist_owners(mapping.dropna(subset="stockist_code")), ["stockist_code", "emp_id"], **shares)
-    credited = lookup(sold, owners, ["stockist_code"], "left").fillna({"parts": PARTS, "shares": 1})
+    credited = lookup(sold, owner_shares(mapping), ["stockist_code"], "left").fillna(UNOWNED)
+    return summarize(credited.withColumnRenamed("emp_id", "be_emp_id"), ["be_emp_id", *PERIOD], **credited_sums())
+
+
+def credited_histories(sales: DataFrame, mapping: DataFrame, key: str = "stockist_code") -> DataFrame:
+    """The credited rows, sums and first and last bill date per ``stockist_code``, ``hq_code`` and ``be_emp_id``.
+
+    Both sides are summed by the key and joined on it alone, so tables that are bucketed by it are not shuffled.
+    """
+    sums = {"lines": F.count("*"), "quantity": total("quantity"), "amount": total("amount")}
+    by = list(dict.fromkeys([key, "stockist_code", "hq_code"]))
+    sold = summarize(sales, by, **sums, first_bill_date=F.min("bill_date"), last_bill_date=F.max("bill_date"))
+    credited, exact = sold.join(owner_shares(mapping, key), key, "left").fillna(UNOWNED), credited_sums()
     return summarize(
         credited.withColumnRenamed("emp_id", "be_emp_id"),
-        ["be_emp_id", *PERIOD],
-        row_count=F.expr("sum(lines * shares)"),
-        quantity_parts=F.expr("sum(quantity * parts)"),
-        amount_parts=F.expr("sum(amount * parts)"),
+        ["stockist_code", "hq_code", "be_emp_id"],
+        row_count=exact["row_count"],
+        quantity=rounded_parts(exact["quantity_parts"]),
+        amount=rounded_parts(exact["amount_parts"]),
+        first_bill_date=F.min("first_bill_date"),
+        last_bill_date=F.max("last_bill_date"),
     )
 
 

@@ -12,27 +12,50 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesloom.functions.fiscal import PERIOD, has_period, in_periods, target_period
-from salesloom.functions.money import LAKH, SHARE_SUM, in_currency, or_zero, percent, rounded_percent, total
-from salesloom.operators.attribution import PARTS, club_products, credit, from_parts, owner_parts, personal_sales
-from salesloom.operators.hierarchy import for_each_team, roll_up, roll_up_sums, select_managers, select_reps
+from salesloom.functions.money import LAKH, SHARE_SUM, in_currency, percent, rounded_percent, total
+from salesloom.operators.attribution import (
+    PARTS,
+    club_products,
+    credit,
+    from_parts,
+    owner_parts,
+    personal_sales,
+    team_parts,
+)
+from salesloom.operators.hierarchy import for_each_team, roll_up, select_managers, select_reps
 from salesloom.operators.keyed import lookup, project, summarize, top_per_key
 from salesloom.operators.ranking import with_rank
-from salesloom.sources.scratch import checkpoint, materialize
+from salesloom.sources.scratch import checkpoint
 
 # 2**13 registers give a standard error of about 1.1%.
 SKETCH_BITS = 13
+# Hundredths are summed as two integers, above and below this. That is as exact as wide decimals, and much faster.
+BILLION = 10**9
 
 
 def team_sales(sales: DataFrame, mapping: DataFrame, chains: DataFrame, by: Sequence[str] = PERIOD) -> DataFrame:
-    """Each team's ``quantity`` and ``amount`` by any sales columns, and the leader's ``own_amount``."""
-    measures, breakdown = ("quantity", "amount"), [name for name in by if name != "stockist_code"]
-    sold = summarize(sales, ["stockist_code", *breakdown], **{name: total(name) for name in measures})
-    owners = materialize(owner_parts(mapping).join(chains, "emp_id", "left_semi"), "owners")
-    shares = {name: F.col(name) * F.col("parts") for name in measures}
-    return project(
-        roll_up_sums(lookup(sold, owners, ["stockist_code"]).withColumns(shares), chains, by, measures),
-        *("emp_id", *by),
-        **{name: from_parts(or_zero(name)) for name in (*measures, "own_amount")},
+    """Each team's ``quantity`` and ``amount`` by any sales columns, and the leader's ``own_amount``.
+
+    A fine breakdown leaves about as many rows per person as per stockist, so the shares climb the hierarchy instead.
+    For a hierarchy thousands of levels deep, pass ``personal_sales`` to ``teams.team_sums``.
+    """
+    halves = {}
+    for name in ("quantity", "amount"):
+        halves[f"{name}_high"] = F.expr(f"sum(bigint({name} * 100) DIV {BILLION})")
+        halves[f"{name}_low"] = F.expr(f"sum(bigint({name} * 100) % {BILLION})")
+
+    def credited(name: str, parts: str) -> Column:
+        high, low = (total(F.expr(f"{name}_{half} * {parts}")) for half in ("high", "low"))
+        whole = F.when(high == 0, low.cast("double")).otherwise(high.cast("decimal(20,0)") * BILLION + low)
+        return whole / (100 * PARTS)
+
+    sold = summarize(sales, ["stockist_code", *(name for name in by if name != "stockist_code")], **halves)
+    return summarize(
+        lookup(sold, team_parts(mapping, chains), ["stockist_code"]),
+        ["emp_id", *by],
+        quantity=credited("quantity", "parts"),
+        amount=credited("amount", "parts"),
+        own_amount=credited("amount", "own_parts"),
     )
 
 
