@@ -40,7 +40,7 @@ def management_chains(employees: DataFrame) -> DataFrame:
         "chain": "coalesce(array_union(chain, ahead.chain), chain)",
         "next_id": "if(arrays_overlap(chain, ahead.chain), NULL, ahead.next_id)",
     }
-    return _walk_up(walks, extended, unfinished="next_id IS NOT NULL").select("emp_id", "chain")
+    return follow_pointers(walks, extended, unfinished="next_id IS NOT NULL").select("emp_id", "chain")
 
 
 def hierarchy_closure(chains: DataFrame) -> DataFrame:
@@ -64,31 +64,25 @@ def roll_up(per_person: DataFrame, chains: DataFrame, by: Sequence[str], **measu
     return summarize(for_each_team(per_person, chains), ["emp_id", *by], **measures)
 
 
-def roll_up_sums(per_person: DataFrame, chains: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Each team's sums of some measures, and in ``own_<measure>`` the part that is the leader's own, if any.
-
-    For figures of employees that are nearly as many as the facts. People with the same managers are summed as *peers*
-    first, and only those sums are repeated for everyone above them.
-    """
-    above = project(chains, "emp_id", managers=F.slice("chain", 2, F.size("chain"))).where("size(managers) > 0")
-    groups = summarize(above, ["managers"], peers=F.min("emp_id"))
-    peers = materialize(lookup(above, groups, ["managers"]), "peers")
-    sums = {name: F.sum(name) for name in measures}
-    # The outer join keeps this branch's input equal to the other's, so that Spark computes it once.
-    per_group = summarize(per_person.join(peers.drop("managers"), "emp_id", "left"), ["peers", *by], **sums)
-    inherited = lookup(per_group, peers.where("emp_id = peers").drop("emp_id"), ["peers"])
-    own = project(per_person, "emp_id", *by, *measures, **{f"own_{name}": name for name in measures})
-    both = own.unionByName(project(inherited, *by, *measures, emp_id=F.explode("managers")), allowMissingColumns=True)
-    return summarize(both, ["emp_id", *by], **sums, **{f"own_{name}": F.sum(f"own_{name}") for name in measures})
-
-
 def chain_ends(employees: DataFrame, top: str) -> DataFrame:
     """Where each employee's walk up the hierarchy ends: ``status``, ``end_emp_id`` and the ``links`` walked.
 
     The status is ``connected`` at the top, else ``no_manager``, ``missing_manager`` or ``cycle``. A cycle is named
     after its least id. A walk's state has a fixed size, however long its chain.
     """
-    is_top = F.col("emp_id") == top
+    return _ends(_finished_walks(employees, top))
+
+
+def chain_ends_and_cycles(employees: DataFrame) -> DataFrame:
+    """``chain_ends`` without a top. ``on_cycle`` tells a cycle's members from those who only report into it."""
+    walks = _finished_walks(employees, None)
+    # Circling walks are all equally long, so one stands at each member of a cycle and none stands anywhere else.
+    members = project(walks.dropna(subset="next_id"), emp_id="next_id", on_cycle=F.lit(True)).distinct()
+    return _ends(walks).join(members, "emp_id", "left").fillna({"on_cycle": False})
+
+
+def _finished_walks(employees: DataFrame, top: str | None) -> DataFrame:
+    is_top = F.col("emp_id").eqNullSafe(top)
     walks = project(
         employees,
         "emp_id",
@@ -110,9 +104,13 @@ def chain_ends(employees: DataFrame, top: str) -> DataFrame:
         "least_of_last_jump": "ahead.least_id",
         "circling": "least_of_last_jump <=> ahead.least_id",
     }
+    return follow_pointers(walks, extended, unfinished="next_id IS NOT NULL AND NOT circling")
+
+
+def _ends(walks: DataFrame) -> DataFrame:
     ended = F.isnull("next_id")
     return project(
-        _walk_up(walks, extended, unfinished="next_id IS NOT NULL AND NOT circling"),
+        walks,
         "emp_id",
         status=F.coalesce("status", F.lit("cycle")),
         end_emp_id=F.when(ended, F.col("end_emp_id")).otherwise(F.col("least_of_last_jump")),
@@ -143,7 +141,7 @@ def build_hierarchy(sheet: DataFrame, mapping: DataFrame, top: str) -> DataFrame
 
     The earliest row of a source wins. ``candidates`` counts the different managers on offer, which shows conflicts.
     """
-    links = _offered_links(sheet, mapping)
+    links = offered_links(sheet, mapping)
     the_top = sheet.sparkSession.range(0, 1, numPartitions=1).select(F.lit(top).alias("emp_id"))
     offer = F.struct("source", "position", "slot", "manager_emp_id", "basis")
     options = summarize(
@@ -192,7 +190,7 @@ def _marking_employees(rows: DataFrame, employees: DataFrame, column: str, mark:
     return lookup(rows, project(employees, **{column: "emp_id", mark: F.lit(True)}), [column], "left")
 
 
-def _offered_links(sheet: DataFrame, mapping: DataFrame) -> DataFrame:
+def offered_links(sheet: DataFrame, mapping: DataFrame) -> DataFrame:
     """Everyone named in either source, with the manager that the row gives them, if any, and the row's precedence."""
 
     def person(column: str) -> Column:
@@ -216,16 +214,16 @@ def _offered_links(sheet: DataFrame, mapping: DataFrame) -> DataFrame:
     return from_sheet.union(from_mapping).where(F.isnotnull("emp_id"))
 
 
-def _walk_up(starts: DataFrame, extended: Mapping[str, str], unfinished: str) -> DataFrame:
+def follow_pointers(starts: DataFrame, extended: Mapping[str, str], unfinished: str, key: str = "emp_id") -> DataFrame:
     """Extend each walk by the walk ``ahead`` of it, the one starting at its ``next_id``, until none is unfinished."""
     # A finished walk gets a key of its own that matches nothing, so that finished walks do not pile up on null.
-    meets = F.expr("coalesce(next_id, emp_id) = start_id AND next_id IS NOT NULL")
+    meets = F.expr(f"coalesce(next_id, {key}) = start_id AND next_id IS NOT NULL")
     columns = [f"{expression} AS {name}" for name, expression in extended.items()]
 
     def jump(walks: DataFrame) -> DataFrame:
-        onward = walks.selectExpr("emp_id AS start_id", "struct(*) AS ahead")
+        onward = walks.selectExpr(f"{key} AS start_id", "struct(*) AS ahead")
         for _ in range(JUMPS_PER_PASS):
-            walks = walks.join(onward, meets, "left").selectExpr("emp_id", *columns)
+            walks = walks.join(onward, meets, "left").selectExpr(key, *columns)
         return walks
 
     return iterate(starts, jump, done=lambda walks: walks.where(unfinished).isEmpty())

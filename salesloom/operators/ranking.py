@@ -11,6 +11,7 @@ from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType
 
 from salesloom.functions.money import or_zero
 from salesloom.functions.text import ColumnOrName
@@ -38,7 +39,10 @@ def running_totals(
         **{f"carried_{name}": F.sum(name).over(earlier_ranges) for name in addends},
     ).dropna(subset=[f"carried_{name}" for name in addends])
     so_far = Window.partitionBy(*cell).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sums = {name: F.sum(addend).over(so_far) + or_zero(f"carried_{name}") for name, addend in addends.items()}
+    sums = {}
+    for name, addend in addends.items():
+        exact = _addable(carried.schema[f"carried_{name}"].dataType)
+        sums[name] = F.sum(addend).over(so_far).cast(exact) + or_zero(f"carried_{name}").cast(exact)
     # Only a range's first group can have begun earlier, so there is at most one carry per range to broadcast.
     return project(lookup(ranged, F.broadcast(carried), cell, "left"), *rows.columns, **sums)
 
@@ -82,3 +86,8 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     ranked = running_totals(values, [*keys, "bucket"], [value], within=count)
     middles = ranked.withColumn("reached", F.col("below") + F.col("within")).where(holds_a_middle_rank)
     return summarize(middles, keys, median=F.avg(value))
+
+
+def _addable(kind: DataType) -> DataType:
+    """Spark rounds a sum of two decimals of the greatest precision to make room for a carry, so that room is left."""
+    return DecimalType(min(kind.precision, 37), kind.scale) if isinstance(kind, DecimalType) else kind
