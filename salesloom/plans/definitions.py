@@ -1,7 +1,7 @@
 """Plain SQL statements of what the queries return, in DuckDB's dialect. The tests hold the queries to them.
 
-Each lies in ``sql/<name>.sql``. A line ``-- uses: a, b`` makes other definitions available as tables, and
-``$WS`` stands for the white-space characters.
+Each lies in ``sql/<name>.sql``. A line ``-- uses: a, b`` makes other definitions available as tables. ``$WS``
+stands for the white-space characters, and ``$FROM_SIXTHS(x)`` rounds a sum in sixths, or null, to four decimals.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from importlib.resources import files
 from salesloom.functions.text import WHITE_SPACE
 
 _FOLDER = files(__package__) / "sql"
+# DuckDB divides decimals in floating point, so this divides whole ten-thousandths.
+_FROM_SIXTHS = r"coalesce((((\1 * 10000)::HUGEINT + 3 * sign(\1)) // 6)::DECIMAL(28, 0) * 0.0001, 0)::DECIMAL(28, 4)"
 
 
 def has_sql_definition(name: str) -> bool:
@@ -22,6 +24,7 @@ def sql_definition(name: str) -> str:
     """One self-contained statement over the warehouse's tables."""
     text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
     text = text.replace("$WS", "(" + " || ".join(f"chr({ord(character)})" for character in WHITE_SPACE) + ")")
+    text = re.sub(r"\$FROM_SIXTHS\((\w+)\)", _FROM_SIXTHS, text)
     uses = re.search(r"^-- uses: (.+)$", text, re.MULTILINE)
     if not uses:
         return text

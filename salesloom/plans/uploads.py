@@ -10,13 +10,38 @@ from salesloom.functions.money import AMOUNT_SUM, total
 from salesloom.jobs import sales as jobs
 from salesloom.jobs.imports import import_sales
 from salesloom.operators import uploads
-from salesloom.operators.attribution import club_products
+from salesloom.operators.attribution import PARTS, club_products
 from salesloom.operators.keyed import summarize
 from salesloom.plans.defaults import ADMIN, FISCAL_YEAR, UPLOAD_TIME
 from salesloom.schemas import CLUBBING, REPORT_ROWS, SALES, WORKBOOKS
 from salesloom.sources.extracts import write_csv
 from salesloom.sources.warehouse import Warehouse, read_tables
 from salesloom.sources.workbooks import unpack
+from salesloom.sql import offer_shares, offer_teams, offer_uploads
+
+# Sales are summed per stockist and then per person, so only those sums are repeated for the teams above.
+TEAM_UPLOADS = f"""
+    WITH sold AS (
+        SELECT stockist_code, left(string(uploaded_at), 16) AS upload_group_id, period_year, period_month,
+               count(*) AS lines, coalesce(sum(amount), 0) AS amount
+        FROM primary_sales GROUP BY ALL
+    ), personal AS (
+        SELECT emp_id, upload_group_id, period_year, period_month,
+               sum(lines * shares) AS credited_rows, sum(amount * parts) AS amount_parts
+        FROM sold JOIN stockist_shares ON sold.stockist_code <=> stockist_shares.stockist_code GROUP BY ALL
+    ), teams AS (
+        SELECT leader.emp_id, upload_group_id, period_year, period_month, sum(credited_rows) AS team_rows,
+               CAST(round(sum(amount_parts) / {PARTS}, 4) AS DECIMAL(28, 4)) AS team_amount
+        FROM employees leader
+        JOIN LATERAL downline(leader.emp_id) member
+        JOIN personal ON personal.emp_id = member.emp_id
+        GROUP BY ALL
+    )
+    SELECT t.*, u.row_count AS upload_rows, u.total_amount AS upload_amount, u.uploaded_by
+    FROM teams t JOIN get_uploaded_files() u
+        ON u.upload_group_id <=> t.upload_group_id
+        AND u.period_year <=> t.period_year AND u.period_month <=> t.period_month
+"""
 
 
 def import_sales_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +95,13 @@ def list_upload_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.upload_batches(*read_tables(spark, data_dir, SALES))
 
 
+def sql_team_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each upload added to each team's sales, asked in SQL through downline() and get_uploaded_files()."""
+    for offer in (offer_teams, offer_uploads, offer_shares):
+        offer(Warehouse(spark, data_dir))
+    return spark.sql(TEAM_UPLOADS)
+
+
 def delete_upload_batch(spark: SparkSession, data_dir: str, upload_group_id: str | None = None) -> DataFrame:
     """What each period loses and keeps when an upload is deleted; by default the largest one."""
     source = Warehouse(spark, data_dir)

@@ -8,16 +8,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 # For each session and view name, the session and the address of the table that the view shows.
 _followed: dict[tuple[str, str], tuple[SparkSession, str]] = {}
+# For each session and view name, what has to be derived anew when the view changes.
+_listeners: dict[tuple[str, str], set[Callable[[SparkSession], None]]] = {}
 
 
 def follow(rows: DataFrame, name: str, address: str) -> None:
     """Show the rows under a name until the table at the address changes, and from then on that table."""
-    rows.createOrReplaceTempView(name)
-    _followed[rows.sparkSession._jsparkSession.sessionUUID(), name] = rows.sparkSession, address
+    _show(rows, name)
+    _followed[_key(rows.sparkSession, name)] = rows.sparkSession, address
 
 
 def refresh(spark: SparkSession, address: str, read: Callable[[SparkSession], DataFrame]) -> None:
     """Point the views of a table, in all sessions of the application, at what it holds now."""
     for (_, name), (session, followed) in list(_followed.items()):
         if followed == address and session.sparkContext is spark.sparkContext:
-            read(session).createOrReplaceTempView(name)
+            _show(read(session), name)
+
+
+def on_change(spark: SparkSession, name: str, listener: Callable[[SparkSession], None]) -> None:
+    """Call a function whenever a view of the session is pointed at other rows."""
+    _listeners.setdefault(_key(spark, name), set()).add(listener)
+
+
+def _show(rows: DataFrame, name: str) -> None:
+    rows.createOrReplaceTempView(name)
+    for listener in _listeners.get(_key(rows.sparkSession, name), ()):
+        listener(rows.sparkSession)
+
+
+def _key(spark: SparkSession, name: str) -> tuple[str, str]:
+    return spark._jsparkSession.sessionUUID(), name

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from salesloom.parallel import together
 from salesloom.schemas import TableSpec
 from salesloom.sources import views
 from salesloom.sources.files import Folder
@@ -25,6 +27,13 @@ class Warehouse:
     def path(self) -> str:
         return self._folder.path
 
+    def has(self, spec: TableSpec) -> bool:
+        return self._is_stored(spec) or self._folder.exists(f"{spec.name}.parquet")
+
+    def location(self, spec: TableSpec) -> str:
+        """Where a table is read from: its stored copy, or else its plain input."""
+        return self.stored(spec).path if self._is_stored(spec) else f"{self.path}/{spec.name}.parquet"
+
     def read(self, spec: TableSpec) -> DataFrame:
         """A table under its declared schema."""
         if self._is_stored(spec):
@@ -61,8 +70,8 @@ class Warehouse:
     def sandbox(self, *copies: TableSpec) -> Warehouse:
         """A scratch warehouse with stored copies of some tables, in which to try a job without touching this one."""
         sandbox = Warehouse(self.spark, scratch_folder(self.spark, "sandbox"))
-        for spec in copies:
-            sandbox.stored(spec).replace(self.read(spec), bulk=True)
+        if writes := [partial(sandbox.stored(spec).replace, self.read(spec), bulk=True) for spec in copies]:
+            together(self.spark, *writes)
         return sandbox
 
     def _is_stored(self, spec: TableSpec) -> bool:
