@@ -1,16 +1,20 @@
-"""Merging derived reporting lines into the stored employees."""
+"""Merging derived reporting lines into the stored employees, and repairing them so that everyone reaches the top."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesloom.operators.hierarchy import check_lines, choose_managers
+from salesloom.operators.arborescence import cheapest_hierarchy
+from salesloom.operators.hierarchy import chain_ends, check_lines, choose_managers
+from salesloom.operators.keyed import first_per_key, lookup, project
 from salesloom.schemas import EMPLOYEES
 from salesloom.sources.scratch import materialize
+from salesloom.sources.stored import StoredTable
 from salesloom.sources.warehouse import Warehouse
 
 UNAPPLIED_LINES = "unapplied_reporting_lines"
+OVERRULED_LINES = "overruled_reporting_lines"
 
 
 def apply_reporting_lines(warehouse: Warehouse, lines: DataFrame, top: str) -> DataFrame:
@@ -24,7 +28,44 @@ def apply_reporting_lines(warehouse: Warehouse, lines: DataFrame, top: str) -> D
     checked = materialize(check_lines(lines, employees), "reporting-lines")
     warehouse.derived(UNAPPLIED_LINES).replace(checked.where("problem IS NOT NULL"))
     choices = materialize(choose_managers(employees, checked, top), "managers")
-    merged = employees.join(choices, "emp_id")
+    _set_managers(table, choices)
+    return choices
+
+
+def repair_reporting_lines(warehouse: Warehouse, candidates: DataFrame, top: str) -> DataFrame:
+    """Store the cheapest of the candidate links (``emp_id``, ``manager_emp_id``, ``cost``) that connect all to the top.
+
+    Returns each employee's chosen link with the ``first_choice`` that they would have had alone, and the ``links`` up
+    to the top as stored. Where the two managers differ, the link is added to ``overruled_reporting_lines``. If someone
+    has no way to the top, who need not be an employee, nothing changes. The employees change last and at once.
+    """
+    table = warehouse.table(EMPLOYEES)
+    people = table.read().select("emp_id")
+    # The outer join gives everyone a row, so that someone without candidates is found to be stranded.
+    offers = materialize(people.join(candidates, "emp_id", "left"), "offers")
+    chosen = people.join(cheapest_hierarchy(offers, top), "emp_id", "left")
+    sound = offers.where((F.col("emp_id") != top) & F.expr("manager_emp_id != emp_id AND cost IS NOT NULL"))
+    firsts = first_per_key(sound, ["emp_id"], F.struct("cost", "manager_emp_id"))
+    lines = chosen.join(project(firsts, "emp_id", first_choice="manager_emp_id", first_cost="cost"), "emp_id", "left")
+    first_choice = F.expr("if(first_cost < cost, first_choice, manager_emp_id)")
+    lines = materialize(lines.withColumn("first_choice", first_choice), "repaired-lines")
+
+    overruled = lines.where("first_cost < cost").selectExpr(
+        "emp_id", "first_choice AS overruled_manager", "manager_emp_id", "cost - first_cost AS added_cost"
+    )
+    listed = warehouse.derived(OVERRULED_LINES, schema=overruled.schema)
+    listed.append(lookup(overruled, listed.read(), overruled.columns, "left_anti"))
+    _set_managers(table, project(lines, "emp_id", new_manager="manager_emp_id"))
+
+    the_top = warehouse.spark.range(0, 1, numPartitions=1).select(F.lit(top).alias("emp_id"))
+    stored = table.read().where(F.col("emp_id") != top).unionByName(the_top, allowMissingColumns=True)
+    ends = chain_ends(stored, top)
+    if cut_off := ends.where("status != 'connected'").first():
+        raise RuntimeError(f"as stored, {cut_off.emp_id} does not reach {top}: {cut_off.status}")
+    return lines.drop("first_cost").join(ends.select("emp_id", "links"), "emp_id")
+
+
+def _set_managers(table: StoredTable, choices: DataFrame) -> None:
+    merged = table.read().join(choices, "emp_id")
     if not merged.where("NOT manager_emp_id <=> new_manager").isEmpty():
         table.replace(merged.withColumn("manager_emp_id", F.col("new_manager")))
-    return choices

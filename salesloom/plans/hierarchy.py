@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salesloom.jobs.employees import apply_reporting_lines
-from salesloom.operators import hierarchy, territories
+from salesloom.functions.money import SHARE_SUM, in_currency, or_zero, total
+from salesloom.jobs.employees import apply_reporting_lines, repair_reporting_lines
+from salesloom.operators import hierarchy, teams, territories
+from salesloom.operators.arborescence import candidate_managers
+from salesloom.operators.attribution import credit, rounded_parts
 from salesloom.operators.keyed import project
 from salesloom.parallel import together
 from salesloom.plans.defaults import TOP_MANAGER
-from salesloom.schemas import EMPLOYEES, MAPPING, TARGET_SHEET, TARGETS
+from salesloom.schemas import EMPLOYEES, MAPPING, SALES, TARGET_SHEET, TARGETS
 from salesloom.sources.scratch import output_folder, save
 from salesloom.sources.warehouse import Warehouse, read_tables
 
@@ -37,6 +41,32 @@ def apply_hierarchy(spark: SparkSession, data_dir: str, top: str = TOP_MANAGER)
     return compared.select("emp_id", "manager_before", "manager_after", "basis", *health)
 
 
+def repair_hierarchy(spark: SparkSession, data_dir: str, top: str = TOP_MANAGER) -> DataFrame:
+    """Each employee's manager once all reporting cycles are broken at the least cost in overruled evidence."""
+    candidates = candidate_managers(*read_tables(spark, data_dir, EMPLOYEES, TARGET_SHEET, MAPPING), top)
+    lines = repair_reporting_lines(Warehouse(spark, data_dir).sandbox(EMPLOYEES), candidates, top)
+    (total_cost,) = lines.agg(total("cost")).first()
+    return lines.fillna({"basis": "top", "cost": 0}).select(
+        *("emp_id", F.col("first_choice").alias("derived_manager"), "manager_emp_id", "basis", "cost", "links"),
+        F.lit(total_cost).cast("long").alias("total_cost"),
+    )
+
+
+def team_intervals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Everyone's team as a range of positions, written as a table, with the team's sales and target summed from it."""
+    employees, sales, mapping, targets = read_tables(spark, data_dir, EMPLOYEES, SALES, MAPPING, TARGETS)
+    in_order = teams.team_ranges(employees).orderBy("position")
+    ranges = save(in_order, f"{output_folder(spark, output, 'teams')}/team_ranges")
+    planned = targets.select("emp_id", "val_target_per_be")
+    figures = credit(sales, mapping, []).unionByName(planned, allowMissingColumns=True)
+    return project(
+        ranges.join(teams.team_sums(figures, ranges, ["amount", "val_target_per_be"]), "emp_id", "left"),
+        *ranges.columns,
+        team_sales=rounded_parts(or_zero("amount")),
+        team_target=in_currency(or_zero("val_target_per_be").cast(SHARE_SUM)),
+    )
+
+
 def hierarchy_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everyone's whole team, with depths."""
     return hierarchy.hierarchy_closure(hierarchy.management_chains(*read_tables(spark, data_dir, EMPLOYEES)))
