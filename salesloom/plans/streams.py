@@ -8,6 +8,7 @@ from salesloom.plans.stock import ENTERED_ITEM_COLUMNS
 from salesloom.schemas import CLUBBING, EDIT_LOG, EMPLOYEES, MAPPING, MASTER, SALES, STOCK_ITEMS, TARGETS, WORKBOOKS
 from salesloom.sources.warehouse import Warehouse, read_tables
 from salesloom.streaming import sales as live
+from salesloom.streaming.attribution import LIVE_INPUT, credit_live, live_credit
 from salesloom.streaming.edits import apply_arriving_edits
 from salesloom.streaming.inbox import replay, replay_in_order
 from salesloom.streaming.mapping import credited_totals, follow_mapping_updates
@@ -69,3 +70,13 @@ def stream_mapping_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     sandbox = source.sandbox(MAPPING)
     follow_mapping_updates(replay(source.read(MASTER)), source.read(SALES), sandbox).awaitTermination()
     return credited_totals(sandbox).read().drop("quantity_parts", "amount_parts")
+
+
+def stream_live_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credited sales per owner, stockist and period, kept while the sales and the master's rows both arrive."""
+    sales, master, mapping = read_tables(spark, data_dir, SALES, MASTER, MAPPING)
+    sandbox = Warehouse(spark, data_dir).sandbox()
+    # The updates take a batch more, so that the last of them come after all sales.
+    arriving, updates = replay(sales.select(*LIVE_INPUT), batches=3), replay(master, batches=4)
+    credit_live(arriving, updates, mapping, sandbox).awaitTermination()
+    return live_credit(sandbox).read().drop("quantity_parts", "amount_parts", "bucket")
