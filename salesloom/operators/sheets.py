@@ -13,7 +13,7 @@ from salesloom.functions.cells import as_code
 from salesloom.functions.fiscal import MONTH_NAMES
 from salesloom.functions.text import containing_all, exactly, literally, strip_to_null
 from salesloom.operators.allocation import MEASURE_COLUMNS, unpivot_months
-from salesloom.operators.keyed import lookup, project
+from salesloom.operators.keyed import lookup, project, summarize
 from salesloom.operators.layouts import Heading, detect_headers
 from salesloom.schemas import MAPPING_FROM_MASTER, MASTER, MONTH_COLUMNS, TARGET_SHEET, TableSpec
 from salesloom.sources.scratch import checkpoint
@@ -87,6 +87,24 @@ def sheet_cells(rows: DataFrame, failures: DataFrame) -> DataFrame:
     return values.unionByName(failures.withColumnRenamed("problem", "kind"), allowMissingColumns=True)
 
 
+def catalog_sheets(cells: DataFrame) -> DataFrame:
+    """From the cells of the ``workbooks`` source, a row for each sheet and for each file that is ``unreadable``."""
+    kind = F.col("kind")
+    measures = {
+        "filled_rows": F.count_distinct("row_no"),
+        "last_row": F.max("row_no"),
+        "last_col": F.max("col_no"),
+        **{f"{name}_cells": F.count_if(kind == name) for name in ("text", "number", "date")},
+        "first_date": F.min("date_value"),
+        "last_date": F.max("date_value"),
+    }
+    return summarize(
+        cells.withColumn("status", F.when(kind == "unreadable", kind).otherwise("read")),
+        ["file_name", "sheet_no", "status", "sheet_name", "is_active"],
+        **{name: F.when(F.col("status") == "read", measure) for name, measure in measures.items()},
+    )
+
+
 def sheet_table(
     rows: DataFrame,
     header_row: int,

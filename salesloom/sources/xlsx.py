@@ -1,4 +1,4 @@
-"""Decoding of one XLSX sheet into rows of typed cells. This is the only Python that runs on executors."""
+"""Decoding of the sheets of one XLSX file into rows of typed cells."""
 
 from __future__ import annotations
 
@@ -47,25 +47,44 @@ class Sheet:
     """The named sheet of a workbook, or else its active one."""
 
     def __init__(self, content: bytes, name: str | None = None):
+        self._book = Workbook(content)
+        if name is not None and name not in self._book.names:
+            raise MissingSheet(name)
+        self._index = self._book.active if name is None else self._book.names.index(name)
+        self.name = self._book.names[self._index]
+
+    def rows(self) -> Iterator[tuple[int, list[Cell]]]:
+        return self._book.rows(self._index)
+
+
+class Workbook:
+    """The ``names`` of a workbook's sheets in its own order, the index of the ``active`` one, and their rows."""
+
+    def __init__(self, content: bytes):
         self._archive = zipfile.ZipFile(io.BytesIO(content))
         book = self._parse("xl/workbook.xml")
         links = [link.attrib for link in self._parse("xl/_rels/workbook.xml.rels")]
         by_id = {link["Id"]: _part_name(link["Target"]) for link in links}
         by_type = {posixpath.basename(link["Type"]): _part_name(link["Target"]) for link in links}
 
-        chosen = {key.rpartition("}")[2]: value for key, value in _choose_sheet(book, name).items()}
-        self.name = chosen["name"]
-        self._part = by_id[chosen["id"]]
+        tabs = [{key.rpartition("}")[2]: value for key, value in tab.items()} for tab in book.iterfind("{*}sheets/*")]
+        if not tabs:
+            raise ValueError("a workbook has at least one sheet")
+        self.names = [tab["name"] for tab in tabs]
+        self._parts = [by_id.get(tab.get("id")) for tab in tabs]
+        view = book.find("{*}bookViews/{*}workbookView")
+        marked = 0 if view is None else int(view.get("activeTab", 0))
+        self.active = marked if 0 <= marked < len(tabs) else 0
         from_1904 = any(options.get("date1904") in ("1", "true") for options in book.iterfind("{*}workbookPr"))
         self._day_zero = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
         strings, styles = by_type.get("sharedStrings"), by_type.get("styles")
         self._strings = [_joined_text(item) for item in self._stream(strings, "*")] if strings else []
         self._date_styles = _date_styles(self._parse(styles)) if styles else set()
 
-    def rows(self) -> Iterator[tuple[int, list[Cell]]]:
-        """Each stored row with its number, gaps filled with empty cells. An empty sheet has one empty row."""
+    def rows(self, sheet: int) -> Iterator[tuple[int, list[Cell]]]:
+        """A sheet's stored rows with their numbers, gaps filled with empty cells. An empty sheet has one empty row."""
         number, column_number = 0, cache(_column_number)
-        for row in self._stream(self._part, "*/{*}sheetData"):
+        for row in self._stream(self._parts[sheet], "*/{*}sheetData"):
             number = int(row.get("r", number + 1))
             if not 0 < number < 2**31:
                 raise ValueError(f"no sheet has a row {number}")
@@ -135,18 +154,6 @@ def _part_name(target: str) -> str:
     return posixpath.normpath(posixpath.join("/xl", target)).lstrip("/")
 
 
-def _choose_sheet(book: Element, name: str | None) -> Element:
-    sheets = book.findall("{*}sheets/{*}sheet")
-    if name is None:
-        view = book.find("{*}bookViews/{*}workbookView")
-        active = 0 if view is None else int(view.get("activeTab", 0))
-        return sheets[active if active < len(sheets) else 0]
-    for sheet in sheets:
-        if sheet.get("name") == name:
-            return sheet
-    raise MissingSheet(name)
-
-
 def _joined_text(item: Element) -> str:
     """A string's formatted runs joined, without its phonetic hints."""
     namespace = item.tag[: item.tag.index("}") + 1]
