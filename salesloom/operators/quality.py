@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from salesloom.functions.money import total
 from salesloom.operators.edits import PAYLOADS
 from salesloom.operators.keyed import lookup, project, summarize
 from salesloom.schemas import EDIT_LOG, EMPLOYEES, MAPPING, TABLES
+from salesloom.sources.scratch import materialize
 
 Tables = Mapping[str, DataFrame]
 
@@ -99,6 +101,19 @@ def check_master_data(employees: DataFrame, mapping: DataFrame, edit_log: DataFr
     return check_rules(stored, stored_rules).union(check_rules(incoming, incoming_rules))
 
 
+def key_faults(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The key, the ``fault`` and the whole ``row`` as JSON, wherever a key has a null part or else is repeated."""
+    counts = summarize(rows.dropna(subset=list(key)), key, copies=F.count("*"))
+    # Once the repeated keys are measured, Spark broadcasts them if they are few, and the table is not shuffled.
+    repeated = materialize(counts.where("copies > 1").drop("copies"), "repeated-keys")
+    faulty = {
+        "null_key": rows.where(reduce(or_, map(F.isnull, key))),
+        "repeated": lookup(rows.dropna(subset=list(key)), repeated, key, "left_semi"),
+    }
+    whole_row = F.to_json(F.struct(*rows.columns))
+    return DataFrame.union(*(project(each, *key, fault=F.lit(fault), row=whole_row) for fault, each in faulty.items()))
+
+
 def profile_columns(tables: Tables) -> DataFrame:
     """Per table and column: rows, nulls, the exact number of different values, and the longest text."""
     values = reduce(DataFrame.union, [_column_values(name, rows) for name, rows in tables.items()])
