@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesloom.operators import attribution
 from salesloom.operators.master import current_master
-from salesloom.plans.defaults import TOP_MANAGER
+from salesloom.plans.defaults import HQ_CODE, STOCKIST_CODE, TOP_MANAGER
 from salesloom.schemas import CLUBBING, EMPLOYEES, MAPPING, MASTER, SALES
+from salesloom.sources.lookup_store import write_lookup_store
+from salesloom.sources.scratch import output_folder
 from salesloom.sources.warehouse import Warehouse, read_tables
 
 
@@ -46,3 +51,17 @@ def reattribution_after_remap(spark: SparkSession, data_dir: str) -> DataFrame:
 def mr_code_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The employee behind each rep code that the reports print."""
     return attribution.rep_code_crosswalk(*read_tables(spark, data_dir, SALES, MAPPING))
+
+
+def store_sales_for_lookup(
+    spark: SparkSession, data_dir: str, stockist: str = STOCKIST_CODE, hq: str = HQ_CODE, output: str | None = None
+) -> DataFrame:
+    """The credited history of all sales, of one stockist and of one territory, from a bucketed store."""
+    store = write_lookup_store(*read_tables(spark, data_dir, SALES, MAPPING), output_folder(spark, output, "lookups"))
+    requests = {"all": store.sales(), "stockist": store.stockist_sales(stockist), "hq": store.territory_sales(hq)}
+
+    def answer(name: str) -> DataFrame:
+        histories = attribution.credited_histories(requests[name], store.mapping_by_lane(), "stockist_key")
+        return histories.select(F.lit(name).alias("lookup"), "*")
+
+    return reduce(DataFrame.union, map(answer, requests))

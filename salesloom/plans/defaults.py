@@ -4,6 +4,8 @@ from datetime import date, datetime
 
 TOP_MANAGER = "E1"
 ADMIN = "E2"
+STOCKIST_CODE = "W0000002"
+HQ_CODE = "T000002"
 
 FISCAL_YEAR = 2026
 CURRENT_MONTH = 9
