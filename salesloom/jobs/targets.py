@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 
 from salesloom.functions.fiscal import target_fiscal_year
 from salesloom.operators import allocation
+from salesloom.operators.rounding import round_shares, rounding_faults
 from salesloom.operators.sheets import TARGET_SHEET_NAME, SheetTable, read_target_drafts, read_target_sheet
 from salesloom.parallel import together
 from salesloom.schemas import TARGETS
 from salesloom.sources.extracts import write_csv, write_json
-from salesloom.sources.scratch import save
+from salesloom.sources.scratch import materialize, save
 from salesloom.sources.stored import StoredTable
 from salesloom.sources.warehouse import Warehouse
 from salesloom.sources.workbooks import read_sheets
@@ -57,6 +58,16 @@ def refresh_targets(warehouse: Warehouse, sheet: DataFrame, employees: DataFrame
     return table
 
 
+def store_rounded_shares(warehouse: Warehouse, sheet: DataFrame) -> StoredTable:
+    """Replace ``rounded_target_shares`` by the sheet's, once every share and sum has been checked against the sheet."""
+    shares = materialize(round_shares(sheet), "rounded-shares")
+    if fault := rounding_faults(shares, sheet).first():
+        raise ValueError(f"the rounded shares do not add up at {fault.asDict()}")
+    table = warehouse.derived("rounded_target_shares")
+    table.replace(shares)
+    return table
+
+
 def ingest_target_drafts(files: DataFrame, output: str) -> DataFrame:
     """Write planning workbooks as ``monthly_targets``, and the ``rejected_files`` with their problem."""
     return save(_usable_rows(files, read_target_drafts, output), f"{output}/monthly_targets")

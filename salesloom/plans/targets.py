@@ -49,6 +49,12 @@ def classify_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(rows, "row_no", "hq_code", *counts, emp_ids=F.array_join("filled", ", "))
 
 
+def round_target_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each slot's monthly targets in whole units and four-decimal values that add up by month and by year."""
+    source = Warehouse(spark, data_dir)
+    return jobs.store_rounded_shares(source.sandbox(), source.read_as_found(TARGET_SHEET)).read()
+
+
 def vacancy_targets(spark: SparkSession, data_dir: str, year: int = FISCAL_YEAR) -> DataFrame:
     """The monthly targets that managers carry for vacant rep slots."""
     targets = allocation.allocate_targets(*read_tables(spark, data_dir, TARGET_SHEET, EMPLOYEES), year)
