@@ -12,9 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.functions.money import LAKH
-from salesloom.jobs import dashboard, edits, employees, imports, mapping, sales, targets, upkeep
+from salesloom.jobs import dashboard, edits, employees, imports, integrity, mapping, sales, targets, upkeep
+from salesloom.jobs.deliveries import load_delivery
+from salesloom.jobs.release import Uploads, release
 from salesloom.jobs.reports import audit_reports, audit_workbooks, write_cells
 from salesloom.operators import coverage, hierarchy, master, reports, sheets
+from salesloom.operators.arborescence import candidate_managers
+from salesloom.operators.attribution import credited_histories
 from salesloom.operators.edits import PAYLOADS
 from salesloom.schemas import (
     CLUBBING,
@@ -31,9 +35,15 @@ from salesloom.schemas import (
     SchemaError,
 )
 from salesloom.sources.database import Connection, read_database
+from salesloom.sources.files import Folder
+from salesloom.sources.lookup_store import LookupStore, write_lookup_store
+from salesloom.sources.scratch import save
 from salesloom.sources.warehouse import Warehouse
+from salesloom.sources.workbook_source import read_workbook_cells
 from salesloom.sources.workbooks import read_sheets, read_workbook_files
+from salesloom.sql import open_warehouse
 from salesloom.streaming import sales as live
+from salesloom.streaming.attribution import credit_live
 from salesloom.streaming.edits import apply_arriving_edits
 from salesloom.streaming.inbox import watch_inbox
 from salesloom.streaming.mapping import follow_mapping_updates
@@ -53,6 +63,11 @@ def import_csv(warehouse: Warehouse, table: Importable, path: str) -> None:
         imports.import_master(warehouse, TABLES[table], path)
 
 
+def import_delivery(warehouse: Warehouse, path: str, by: str, at: datetime) -> None:
+    """Load cumulative sales extracts, adding only the lines that the sales do not hold yet."""
+    load_delivery(warehouse, path, by, at)
+
+
 def import_database(
     warehouse: Warehouse, table: Importable, connection_file: str, source: str, split_by: str | None = None
 ) -> None:
@@ -108,6 +123,13 @@ def apply_hierarchy(warehouse: Warehouse, top: str, workbook: str | None = None)
     employees.apply_reporting_lines(warehouse, lines, top)
 
 
+def repair_hierarchy(warehouse: Warehouse, top: str, workbook: str | None = None) -> DataFrame:
+    """Like apply-hierarchy, but break all cycles at the least cost, and show the links that were overruled."""
+    evidence = warehouse.read(EMPLOYEES), _target_sheet(warehouse, workbook), warehouse.read(MAPPING)
+    employees.repair_reporting_lines(warehouse, candidate_managers(*evidence, top), top)
+    return warehouse.derived(employees.OVERRULED_LINES).read()
+
+
 def apply_edits(warehouse: Warehouse) -> None:
     """Merge the edit log into the employees and both stock tables."""
     for table in PAYLOADS:
@@ -147,6 +169,53 @@ def refresh_targets(warehouse: Warehouse, year: int, workbook: str | None = None
     targets.refresh_targets(warehouse, _target_sheet(warehouse, workbook), warehouse.read(EMPLOYEES), year)
 
 
+def round_targets(warehouse: Warehouse, workbook: str | None = None) -> None:
+    """Store targets in whole units that add up, from a planning workbook or from the table target_sheet."""
+    targets.store_rounded_shares(warehouse, _target_sheet(warehouse, workbook))
+
+
+def month_end(
+    warehouse: Warehouse,
+    year: int,
+    months: list[int],
+    by: str,
+    at: datetime,
+    output: str,
+    master_workbook: str | None = None,
+    plan_workbook: str | None = None,
+    sales_workbooks: str | None = None,
+) -> None:
+    """Apply the employee edits, the master, the plan and some months' sales as one release, and publish its figures."""
+    sheets_sent = _master(warehouse, master_workbook), _target_sheet(warehouse, plan_workbook)
+    reports_sent, periods = _report_rows(warehouse, sales_workbooks), [(year, month) for month in months]
+    uploads = Uploads(warehouse.read(EDIT_LOG), *sheets_sent, reports_sent, year, periods)
+    release(warehouse, uploads, Warehouse(warehouse.spark, output), by, at)
+
+
+def check_keys(warehouse: Warehouse, output: str) -> DataFrame:
+    """Write the sales, clubbing and stock rows whose keys are null or repeated, and show the faulty values."""
+    locations = {name: warehouse.location(TABLES[name]) for name in integrity.KEYS if warehouse.has(TABLES[name])}
+    return integrity.check_stored_keys(warehouse.spark, locations, output)
+
+
+def store_for_lookup(warehouse: Warehouse, store: str, buckets: int | None = None) -> None:
+    """Copy the sales and the mapping to a new folder, bucketed for lookups by stockist and by territory."""
+    write_lookup_store(warehouse.read(SALES), warehouse.read(MAPPING), store, buckets)
+
+
+def look_up(warehouse: Warehouse, store: str, by: Literal["stockist", "hq"], code: str) -> DataFrame:
+    """Show the credited history of one stockist or territory from a lookup store."""
+    stored = LookupStore(warehouse.spark, store)
+    found = stored.stockist_sales(code) if by == "stockist" else stored.territory_sales(code)
+    return credited_histories(found, stored.mapping_by_lane(), "stockist_key")
+
+
+def sql(warehouse: Warehouse, statement: str) -> DataFrame:
+    """Run SQL over the tables, the view sales_attributed and the functions downline(root) and get_uploaded_files()."""
+    open_warehouse(warehouse)
+    return warehouse.spark.sql(statement)
+
+
 def audit(warehouse: Warehouse, output: str, workbooks: str | None = None, profile: Profile = "standard") -> DataFrame:
     """Report what the mapping would lose of sales workbooks, or of the table report_rows."""
     common = (warehouse.read(MAPPING), output, reports.PROFILES[profile])
@@ -160,6 +229,12 @@ def scan_cells(warehouse: Warehouse, workbooks: str, output: str, sheet: str | N
     return write_cells(read_workbook_files(warehouse.spark, workbooks), output, sheet)
 
 
+def catalog_sheets(warehouse: Warehouse, workbooks: str, output: str) -> DataFrame:
+    """Write a catalogue of all sheets in a folder of workbooks."""
+    cells = read_workbook_cells(warehouse.spark, Folder(warehouse.spark, workbooks).address)
+    return save(sheets.catalog_sheets(cells), f"{output}/sheets")
+
+
 def publish(warehouse: Warehouse, output: str, year: int, month: int, target_scale: int = LAKH) -> None:
     """Publish the dashboard's tables for a fiscal month. The scale is the currency in one unit of value target."""
     dashboard.publish_dashboard(warehouse, Warehouse(warehouse.spark, output), year, month, target_scale)
@@ -191,6 +266,13 @@ def watch(warehouse: Warehouse, job: Watched, inbox: str, every: str | None = No
     query.awaitTermination()
 
 
+def watch_credit(warehouse: Warehouse, sales_inbox: str, mapping_inbox: str, every: str | None = None) -> None:
+    """Keep the table live_credit current from a folder of arriving sales and one of arriving master rows."""
+    arriving = watch_inbox(warehouse.spark, sales_inbox, SALES.schema)
+    updates = watch_inbox(warehouse.spark, mapping_inbox, MASTER.schema)
+    credit_live(arriving, updates, warehouse.read(MAPPING), warehouse, every).awaitTermination()
+
+
 def _report_rows(warehouse: Warehouse, workbooks: str | None) -> DataFrame:
     if not workbooks:
         return warehouse.read(REPORT_ROWS)

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesloom.functions.fiscal import PERIOD
 from salesloom.jobs import dashboard
+from salesloom.jobs.release import RELEASED, Uploads, release
 from salesloom.operators import performance
 from salesloom.operators.attribution import club_products
 from salesloom.operators.hierarchy import management_chains
-from salesloom.plans.defaults import CURRENT_MONTH, FISCAL_YEAR
-from salesloom.schemas import CLUBBING, EMPLOYEES, MAPPING, SALES, TARGETS
+from salesloom.plans.defaults import ADMIN, CURRENT_MONTH, FISCAL_YEAR, UPLOAD_TIME
+from salesloom.schemas import CLUBBING, EDIT_LOG, EMPLOYEES, MAPPING, MASTER, REPORT_ROWS, SALES, TARGET_SHEET, TARGETS
 from salesloom.sources.warehouse import Warehouse, read_tables
 
 
@@ -53,6 +54,14 @@ def publish_dashboard(
     return dashboard.publish_dashboard(source, source.sandbox(), year, month).read()
 
 
+def month_end_refresh(spark: SparkSession, data_dir: str, year: int = FISCAL_YEAR, month: int = 1) -> DataFrame:
+    """Each team's sales and target before and after all four uploads, and which upload moved them by how much."""
+    source = Warehouse(spark, data_dir)
+    sent = map(source.read_as_found, (EDIT_LOG, MASTER, TARGET_SHEET, REPORT_ROWS))
+    uploads = Uploads(*sent, fiscal_year=year, periods=[(year, month)])
+    return release(source.sandbox(*RELEASED), uploads, source.sandbox(), ADMIN, UPLOAD_TIME).read()
+
+
 def rep_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reps ranked by monthly achievement, nationally and by region."""
     return performance.rep_leaderboard(*read_tables(spark, data_dir, SALES, MAPPING, TARGETS, EMPLOYEES))

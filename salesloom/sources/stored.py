@@ -105,8 +105,7 @@ class StoredTable:
         beyond = 1
         while not is_missing(beyond):
             beyond *= 2
-        latest = bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
-        return Version(**json.loads(self._folder.read_text(_version_file(latest)))) if latest else Version()
+        return self._version(bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1)
 
     def exists(self) -> bool:
         return self.version().number > 0
@@ -117,6 +116,11 @@ class StoredTable:
         folders = version.folders if partitions is None else self._divide(version, partitions)[0]
         return self._read_folders(version, folders)
 
+    def read_version(self, number: int) -> DataFrame:
+        """The table as it was at an earlier version, as long as the folders of that version are kept."""
+        version = self._version(number)
+        return self._read_folders(version, version.folders)
+
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions in which the rows would fall: a list of folder names, not of data."""
         if not self.partition_by:
@@ -160,6 +164,9 @@ class StoredTable:
                 others.append(folder)
         return others
 
+    def _version(self, number: int) -> Version:
+        return Version(**json.loads(self._folder.read_text(_version_file(number)))) if number else Version()
+
     def _read_folders(self, version: Version, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(version.schema) if version.schema else self._declared
         if schema is None:
