@@ -77,7 +77,7 @@ def _random_words(random: np.random.Generator, shape: tuple[int, ...]) -> np.nda
 
 def _random_hashes(random: np.random.Generator, size: int) -> WalkHashes:
     """Each table samples one coordinate from every part of the walk, so that its key spans the window."""
-    steps = np.arange(int(size * STEPS_PER_WORD))
+    steps = np.arange(max(int(size * STEPS_PER_WORD), SAMPLED_COORDINATES))
     sampled = np.array([random.choice(part, TABLES_AT_ONCE) for part in np.array_split(steps, SAMPLED_COORDINATES)])
     coins = _random_words(random, (len(steps), TABLES_AT_ONCE)).astype(np.int16)
     return WalkHashes(coins, sampled, _random_words(random, sampled.shape))

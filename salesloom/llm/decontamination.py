@@ -1,8 +1,9 @@
 """Benchmark items that have leaked into a corpus, word for word or with edits.
 
-Each item gives *passages*, which are indexed by size under the keys of ``cgk``. A task slides a window of every such
-size over its documents, hashes the windows the same way, and confirms each collision by exact edit distance. It skips
-only windows that provably match nothing: those with too few of the benchmark's word pairs or too few different words.
+What is looked for are *targets*: each whole item, and a stated share of it from either end. Targets are cut into
+*passages*, which are indexed by size under the keys of ``cgk``. A task slides a window of every such size over its
+documents and hashes the windows the same way. Around each collision it aligns the whole target by exact edit distance.
+It skips only windows that provably match nothing: those with too few known word pairs or too few different words.
 
 The corpus is not shuffled. The index is built in blocks of at most ``BLOCK_WORDS`` words, one at a time, and the
 corpus is scanned once for each.
@@ -10,7 +11,6 @@ corpus is scanned once for each.
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -24,16 +24,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from salesloom.llm.arrays import Ragged, chunks, hash_together, map_batches, ranges
+from salesloom.llm.arrays import Ragged, chunks, hash_together, map_batches, map_column, ranges
 from salesloom.llm.cgk import WalkHashes, best_alignment, hashes_for_recall
 from salesloom.llm.columns import valid_text
 from salesloom.llm.words import normal_words
 from salesloom.operators.keyed import project, summarize
 from salesloom.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
-# Longer texts are cut into passages. If a whole text is within the edit rate, then so is one of its parts.
+# This bounds the windows and changes no result: if a whole target is within the edit rate, so is one of its passages.
 PASSAGE_WORDS = 64
 # An index takes about 100 bytes a word with the default settings.
 BLOCK_WORDS = 1_000_000
@@ -46,32 +44,39 @@ _tuned_hashes = cache(hashes_for_recall)
 class Matching:
     """What counts as a leak.
 
-    A passage may have ``edit_rate`` of its words replaced, inserted or deleted. Copies with that many edits are found
-    with a probability of about ``recall``, closer ones more often and exact ones always. Items under ``min_words``
-    turn up by chance, so they are not looked for and a warning counts them. A line of an item that has
-    ``min_line_words`` is also looked for alone, as a question may leak without its answer. So are an item's first and
-    last line with words together: they merge with the lines around a copy, and are what remains of it once repeated
-    lines have been removed.
+    A document is contaminated if it holds a whole item, of any length, with at most ``edit_rate`` of its words
+    replaced, inserted or deleted. Copies with that many edits are found with a probability of about ``recall``, closer
+    ones more often and exact ones always. A copy of only the first or the last ``partial_share`` of an item, such as a
+    question without its answer, is reported apart as a partial leak. A share of 1 looks for none.
     """
 
     edit_rate: float = 0.2
     recall: float = 0.99
-    min_words: int = 8
-    min_line_words: int = 13
+    partial_share: float = 0.5
 
     def __post_init__(self) -> None:
-        if not (0 <= self.edit_rate <= 0.25 and 0 < self.recall < 1 and min(self.min_words, self.min_line_words) >= 2):
+        if not (0 <= self.edit_rate <= 0.25 and 0 < self.recall < 1 and 0 < self.partial_share <= 1):
             raise ValueError(f"no index meets {self}")
 
     def edits(self, size: int) -> int:
         return int(size * self.edit_rate + 1e-9)
 
 
+class _Target(NamedTuple):
+    """Some words to look for, with each item that they stand for and whether they are only a part of it."""
+
+    words: np.ndarray
+    items: set[tuple[int, bool]]
+
+
 class _Passages(NamedTuple):
-    """The distinct passages of one size, the items that hold each, and their sorted keys with the passage of each."""
+    """The distinct passages of one size, and their sorted keys with the passage of each.
+
+    A passage's ``places`` are the targets that hold it, by number, each with the word at which it starts there.
+    """
 
     words: np.ndarray
-    items: list[list[int]]
+    places: list[list[tuple[int, int]]]
     edits: int
     least_variety: int
     hashes: WalkHashes
@@ -86,82 +91,88 @@ class _Passages(NamedTuple):
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), block_words: int = BLOCK_WORDS
 ) -> DataFrame:
-    """The closest copy in each document of each passage of ``benchmark`` (an integer ``item_id`` and a ``text``).
+    """The closest copy in each document of each item of ``benchmark`` (an integer ``item_id`` and a ``text``).
 
-    Columns: ``doc_id``, ``item_id``, ``passage_words``, ``edits``, and the copy's ``first_word`` and ``last_word``,
-    from 0. Of equally close copies the first is given. Words are runs of letters and digits, or single Chinese and
-    Japanese characters, and are compared in lower case.
+    Columns: ``doc_id``, ``item_id``, the item's ``n_words``, ``edits``, and the copy's ``first_word`` and
+    ``last_word``, from 0. Of equally close copies the first is given. Where no whole copy is found, each end of the
+    item that is found gives a row, with ``partial`` set and its own ``n_words``. Very short items also occur by chance,
+    which ``leak_frequencies`` shows. Words are runs of letters and digits, or single Chinese and Japanese characters,
+    and are compared in lower case.
 
     Null and empty texts, on either side, match nothing, and long ones are searched whole. Repeated rows on either side
     add nothing, and a null id is reported as it is. Other columns are not read. An empty table gives no rows.
     """
     corpus = project(docs, doc_id=F.col("doc_id").cast("long"), text=valid_text())
-    found = [
-        materialize(_search(corpus, _index(block, matching)), "leaks")
-        for block in _passage_blocks(benchmark, matching, block_words)
-    ]
+    blocks = _target_blocks(benchmark, matching, block_words)
+    found = [materialize(_search(corpus, targets, matching), "leaks") for targets in blocks]
     return reduce(DataFrame.union, found).distinct()
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """For each row: ``doc_id``, ``contaminated``, the ``n_items`` that leaked into it, and its largest leak or nulls.
+    """For each row: ``doc_id``, ``contaminated``, the ``n_items`` that it holds whole, and the largest of these leaks.
 
-    Rows that share an id get the same result, and a row without one is not flagged. See ``find_leaks`` for the rest.
+    ``n_partial_items`` counts those of which it holds only a part; they do not make it contaminated. Rows that share an
+    id get the same result, and a row without one is not flagged. See ``find_leaks`` for the rest.
     """
-    details = ["item_id", "passage_words", "edits", "first_word", "last_word"]
-    largest = F.min(F.struct((F.col("edits") - F.col("passage_words")).alias("order"), *details))
-    leaks = find_leaks(docs, benchmark, matching)
-    flagged = summarize(leaks, ["doc_id"], n_items=F.count_distinct("item_id"), leak=largest)
+    details, partial = ["item_id", "n_words", "edits", "first_word", "last_word"], F.col("partial")
+    flagged = summarize(
+        find_leaks(docs, benchmark, matching),
+        ["doc_id"],
+        n_items=F.count_distinct(F.when(~partial, F.col("item_id"))),
+        n_partial_items=F.count_distinct(F.when(partial, F.col("item_id"))),
+        leak=F.min(F.when(~partial, F.struct(F.expr("edits - n_words AS order"), *details))),
+    )
     return project(
         docs.select("doc_id").join(flagged, "doc_id", "left"),
         "doc_id",
         contaminated=F.col("leak").isNotNull(),
-        n_items=F.coalesce("n_items", F.lit(0)),
+        **{name: F.coalesce(name, F.lit(0)) for name in ("n_items", "n_partial_items")},
         **{name: F.col("leak")[name] for name in details},
     )
 
 
-def _passage_blocks(benchmark: DataFrame, matching: Matching, block_words: int) -> Iterator[dict[bytes, set]]:
-    """At least one block, each from its passages' packed words to their items."""
-    block, words, too_short = {}, 0, 0
-    for item_id, text in benchmark.select(F.col("item_id").cast("long"), valid_text()).toLocalIterator():
-        passages = _passages(text, matching)
-        too_short += not passages
-        for passage in passages:
-            if block and words + len(passage) > block_words:
-                yield block
-                block, words = {}, 0
-            block.setdefault(passage.tobytes(), set()).add(item_id)
-            words += len(passage)
-    if too_short:
-        log.warning("%d benchmark items have fewer than %d words and are not looked for", too_short, matching.min_words)
-    yield block
-
-
-def _passages(text: str, matching: Matching) -> list[np.ndarray]:
-    words = normal_words(pa.array(text.split("\n")))
-    lines = [words.row(number) for number in np.flatnonzero(words.sizes)]
-    forms = [words.values, np.concatenate([lines[0], lines[-1]])] if len(lines) > 2 else [words.values]
-    parts = [form for form in forms if len(form) >= matching.min_words]
-    parts += [line for line in lines if len(line) >= matching.min_line_words]
-    return [passage for part in parts for passage in np.array_split(part, math.ceil(len(part) / PASSAGE_WORDS))]
-
-
-def _index(block: dict[bytes, set], matching: Matching) -> list[_Passages]:
-    by_size: dict[int, list[bytes]] = {}
-    for packed in block:
-        by_size.setdefault(len(packed) // 8, []).append(packed)
+def leak_frequencies(leaks: DataFrame) -> DataFrame:
+    """Each whole item's ``n_words`` and the ``n_docs`` that hold it. A short one in many is just a common phrase."""
+    return summarize(leaks.where("NOT partial"), ["item_id", "n_words"], n_docs=F.count("*"))
+
+
+def _target_blocks(benchmark: DataFrame, matching: Matching, block_words: int) -> Iterator[list[_Target]]:
+    """The distinct targets in at least one block. Those of an item stay together."""
+    block: dict[bytes, _Target] = {}
+    n_words = 0
+    items = project(benchmark, item_id=F.col("item_id").cast("long"), text=valid_text())
+    hashed = map_column(items, "text", lambda texts: [normal_words(texts).to_binary()], "words binary")
+    for item_id, packed in hashed.where("length(words) > 0").toLocalIterator():
+        whole = np.frombuffer(packed, np.uint64)
+        share = math.ceil(len(whole) * matching.partial_share)
+        targets = [whole, whole[:share], whole[-share:]] if share < len(whole) else [whole]
+        if block and n_words + sum(map(len, targets)) > block_words:
+            yield list(block.values())
+            block, n_words = {}, 0
+        for words in targets:
+            block.setdefault(words.tobytes(), _Target(words, set())).items.add((item_id, len(words) < len(whole)))
+            n_words += len(words)
+    yield list(block.values())
+
+
+def _index(targets: list[_Target], matching: Matching) -> list[_Passages]:
+    by_size: dict[int, dict[bytes, list]] = {}
+    for number, target in enumerate(targets):
+        start = 0
+        for passage in np.array_split(target.words, math.ceil(len(target.words) / PASSAGE_WORDS)):
+            by_size.setdefault(len(passage), {}).setdefault(passage.tobytes(), []).append((number, start))
+            start += len(passage)
     index = []
-    for size, packed in by_size.items():
-        words = np.frombuffer(b"".join(packed), np.uint64).reshape(-1, size)
+    for size, places in by_size.items():
+        words = np.frombuffer(b"".join(places), np.uint64).reshape(-1, size)
         edits = matching.edits(size)
         hashes = _tuned_hashes(size, edits, matching.recall)
         keys = hashes.keys(words).ravel()
         order = np.argsort(keys).astype(np.int32)
-        items = [list(block[passage]) for passage in packed]
         # An edit takes away at most one of a passage's different words.
         least_variety = int(_variety(words).min()) - edits
-        index.append(_Passages(words, items, edits, least_variety, hashes, keys[order], order // hashes.tables))
+        lookup = hashes, keys[order], order // hashes.tables
+        index.append(_Passages(words, list(places.values()), edits, least_variety, *lookup))
     return index
 
 
@@ -174,9 +185,9 @@ def _pair_slots(words: np.ndarray, slots: int) -> np.ndarray:
     return (hash_together([words[..., :-1], words[..., 1:]]) & slots - 1).view(np.int64)
 
 
-def _search(corpus: DataFrame, index: list[_Passages]) -> DataFrame:
-    names = ["doc_id", "item_id", "passage_words", "edits", "first_word", "last_word"]
-    schema = StructType.fromDDL(", ".join(f"{name} long" for name in names))
+def _search(corpus: DataFrame, targets: list[_Target], matching: Matching) -> DataFrame:
+    columns = "doc_id long, item_id long, n_words long, edits long, first_word long, last_word long, partial boolean"
+    schema, index = StructType.fromDDL(columns), _index(targets, matching)
     arrow_schema = to_arrow_schema(schema)
     # For each hashed word pair, one bit for every size of passage that holds it.
     sizes_with_pair = np.zeros(1 << max(16, sum(passages.words.size for passages in index).bit_length()), np.uint64)
@@ -186,14 +197,10 @@ def _search(corpus: DataFrame, index: list[_Passages]) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text"):
             words, doc_ids = normal_words(chunk["text"]), chunk["doc_id"].to_pylist()
-            masks = sizes_with_pair[_pair_slots(words.values, len(sizes_with_pair))]
-            known = np.flatnonzero(masks)
-            masks = masks[known]
             leaks = [
-                dict(zip(names, (doc_ids[doc], item_id, passages.size, *alignment), strict=True))
-                for passages in index
-                for doc, passage, alignment in _confirmed(words, known[masks & 1 << passages.size - 1 != 0], passages)
-                for item_id in passages.items[passage]
+                dict(zip(arrow_schema.names, (doc_ids[doc], *leak), strict=True))
+                for doc, starts in _candidates(words, index, sizes_with_pair).items()
+                for leak in _confirmed(words.row(doc), starts, targets, matching)
             ]
             yield pa.RecordBatch.from_pylist(leaks, arrow_schema)
 
@@ -226,17 +233,39 @@ def _collisions(words: np.ndarray, starts: np.ndarray, passages: _Passages) -> I
         yield from set(zip(found.tolist(), passages.passage_of_key[ranges(low[hits], counts)].tolist(), strict=True))
 
 
-def _confirmed(words: Ragged, known_pairs: np.ndarray, passages: _Passages) -> Iterator[tuple[int, int, tuple]]:
-    """The document, the passage and their best alignment, for the collisions that are within the edit bound."""
-    size, around = passages.size, {}
-    for start, passage in _collisions(words.values, _possible_starts(known_pairs, size, passages.edits), passages):
-        doc = int(words.bounds.searchsorted(start, "right")) - 1
-        low, high = around.get((doc, passage), (start, start))
-        around[doc, passage] = min(low, start), max(high, start)
-    for (doc, passage), (low, high) in around.items():
-        # A window may collide although it starts some words before or after the copy.
-        begin = max(low - size - int(words.bounds[doc]), 0)
-        region = words.row(doc)[begin : high + 2 * size - words.bounds[doc]]
-        edits, first, last = best_alignment(passages.words[passage], region)
-        if edits <= passages.edits:
-            yield doc, passage, (edits, begin + first, begin + last)
+def _candidates(words: Ragged, index: list[_Passages], sizes_with_pair: np.ndarray) -> dict[int, dict[int, tuple]]:
+    """For each document and target, the least and the greatest word at which a collision suggests that it starts."""
+    masks = sizes_with_pair[_pair_slots(words.values, len(sizes_with_pair))]
+    known, candidates = np.flatnonzero(masks), {}
+    masks = masks[known]
+    for passages in index:
+        if passages.size == 1:
+            starts = np.flatnonzero(np.isin(words.values, passages.words))
+        else:
+            starts = _possible_starts(known[masks & 1 << passages.size - 1 != 0], passages.size, passages.edits)
+        for start, passage in _collisions(words.values, starts, passages):
+            doc = int(words.bounds.searchsorted(start, "right")) - 1
+            for target, offset in passages.places[passage]:
+                at = start - int(words.bounds[doc]) - offset
+                low, high = candidates.setdefault(doc, {}).get(target, (at, at))
+                candidates[doc][target] = min(low, at), max(high, at)
+    return candidates
+
+
+def _confirmed(words: np.ndarray, starts: dict[int, tuple], targets: list[_Target], matching: Matching) -> list[tuple]:
+    """One document's leaks: the candidates whose whole target is within the edit bound, longest target first."""
+    leaks, whole = [], set()
+    for number in sorted(starts, key=lambda number: -len(targets[number].words)):
+        (wanted, items), (low, high) = targets[number], starts[number]
+        open_items = [(item_id, partial) for item_id, partial in items if not (partial and item_id in whole)]
+        # A window may collide some words before or after its passage, which the edits may have shifted too.
+        allowed = matching.edits(len(wanted))
+        margin = min(len(wanted), PASSAGE_WORDS) + allowed
+        begin = max(low - margin, 0)
+        region = words[begin : high + len(wanted) + margin]
+        if open_items and np.isin(wanted, region, invert=True).sum() <= allowed:
+            edits, first, last = best_alignment(wanted, region)
+            if edits <= allowed:
+                leaks += [(item, len(wanted), edits, begin + first, begin + last, part) for item, part in open_items]
+                whole.update(item_id for item_id, partial in open_items if not partial)
+    return leaks

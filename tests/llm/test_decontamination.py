@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from salesloom.llm import queries
 from salesloom.llm.cgk import best_alignment
-from salesloom.llm.decontamination import find_leaks, flag_contaminated
+from salesloom.llm.decontamination import Matching, find_leaks, flag_contaminated, leak_frequencies
 from tests.llm.corpus import documents, edit_distance, edited, prose, random_words, rows_of, with_clashing_columns
 from tests.support import bag, keyed
 
@@ -35,7 +35,7 @@ def test_edited_copies_are_found_at_the_target_recall_and_nothing_else_is():
         if (distance := edit_distance(item, words, anywhere=True)) <= len(item) // 5:
             expected[doc_id] = (doc_id % 60, distance)
     leaks = find_leaks(documents(texts), benchmark(*map(" ".join, items)), block_words=1000)
-    found = keyed(leaks, "doc_id", "item_id", "edits")
+    found = keyed(leaks.where("NOT partial"), "doc_id", "item_id", "edits")
     assert found.items() <= expected.items()
     assert len(found) >= 0.98 * len(expected) > 380
 
@@ -44,55 +44,69 @@ def test_case_and_punctuation_do_not_hide_a_leak():
     item = "Où est la gare? She said it is two streets from here."
     text = "Well: OÙ EST\xa0LA GARE—she said, “it is\ntwo streets from here”!"
     leaks = find_leaks(documents([text]), benchmark(item))
-    assert bag(leaks) == Counter([(0, 0, 12, 0, 1, 12)])
+    assert bag(leaks) == Counter([(0, 0, 12, 0, 1, 12, False)])
 
 
 def test_a_leak_is_found_in_scripts_without_spaces():
     item = "小明有五个苹果，他吃了两个，请问还剩下几个？"
     texts = ["题目：小明有五个苹果,他吃了两个。请问还剩下几个🍎", "小红有五个苹果，她吃了两个，请问还剩几个？", "小明有五个朋友。"]
-    assert bag(find_leaks(documents(texts), benchmark(item))) == Counter([(0, 0, 19, 0, 2, 20), (1, 0, 19, 3, 0, 17)])
+    leaks = find_leaks(documents(texts), benchmark(item))
+    assert bag(leaks) == Counter([(0, 0, 19, 0, 2, 20, False), (1, 0, 19, 3, 0, 17, False)])
 
 
-def test_blank_lines_around_an_item_do_not_make_its_short_instruction_a_leak():
-    instruction, question = prose(Random(5), 9), prose(Random(6), 30)
-    items = benchmark(f"{instruction}\n{question}\n", f"---\n{question}\n{instruction}")
-    flagged = flag_contaminated(documents([instruction, question]), items)
-    assert keyed(flagged, "doc_id", "n_items") == {0: 0, 1: 2}
+def test_items_of_every_length_from_one_word_against_brute_force():
+    random = Random(5)
+    items = [random_words(random, size) for size in [*range(1, 14), 63, 64, 65, 130, 200]]
+    texts, expected = [], {}
+    for doc_id in range(30 * len(items)):
+        item = items[doc_id % len(items)]
+        edits = (0, len(item) // 5, len(item) // 4 + 1)[doc_id // len(items) % 3]
+        words = random_words(random, doc_id % 5) + edited(random, item, edits) + random_words(random, doc_id % 7)
+        texts.append(" ".join(words))
+        if (distance := edit_distance(item, words, anywhere=True)) <= len(item) // 5:
+            expected[doc_id] = (doc_id % len(items), len(item), distance)
+    leaks = find_leaks(documents(texts), benchmark(*map(" ".join, items)), Matching(partial_share=1))
+    found = keyed(leaks, "doc_id", "item_id", "n_words", "edits")
+    assert {leak for leak in expected.items() if not leak[1][2]} <= found.items() <= expected.items()
+    assert len(found) >= 0.98 * len(expected) > 350
 
 
-def test_items_that_are_too_short_to_look_for_are_reported(caplog):
-    find_leaks(documents(["yes"]), benchmark("yes", None, prose(Random(7), 8)))
-    assert "2 benchmark items have fewer than 8 words" in caplog.text
+def test_a_common_phrase_shows_by_its_length_and_frequency():
+    docs = documents(["Yes, it is.", "Oh yes", "Who wrote Hamlet? Yes!"])
+    leaks = find_leaks(docs, benchmark("yes", "Who wrote Hamlet?"))
+    assert bag(leak_frequencies(leaks)) == Counter([(0, 1, 3), (1, 3, 1)])
 
 
-def test_a_long_line_or_part_of_an_item_leaks_alone_but_a_short_one_does_not():
-    random = Random(2)
-    question, answer, essay = prose(random, 13), prose(random, 12), random_words(random, 640)
-    docs = documents([question, answer, " ".join(essay[100:250]), " ".join(essay[100:120])])
-    flagged = flag_contaminated(docs, benchmark(f"{question}\n{answer}", " ".join(essay)))
-    assert keyed(flagged, "doc_id", "contaminated") == {0: True, 1: False, 2: True, 3: False}
+def test_an_instruction_that_items_share_contaminates_nothing():
+    instruction, preamble = "Read the following passage and answer the question.", prose(Random(6), 20)
+    items = benchmark(f"{instruction}\n{prose(Random(7), 40)}\nAnswer:", f"{preamble}\n{prose(Random(8), 12)}")
+    flagged = flag_contaminated(documents([instruction, f"{instruction}\nAnswer:", preamble]), items)
+    assert keyed(flagged, "doc_id", "contaminated", "n_partial_items") == {0: (False, 0), 1: (False, 0), 2: (False, 1)}
 
 
-def test_a_copy_is_found_after_its_inner_lines_were_removed_as_repeats():
-    first, inner, last = (prose(Random(words), words) for words in (4, 30, 6))
-    leaks = find_leaks(documents([f"Before {first}\n{last} after"]), benchmark(f"{first}\n{inner}\n{last}"))
-    assert bag(leaks) == Counter([(0, 0, 10, 0, 1, 10)])
+def test_half_of_an_item_is_a_partial_leak_whatever_its_length():
+    items = [random_words(Random(size), size) for size in (20, 640)]
+    tenths = [(0, 5), (5, 10), (0, 3), (0, 10)]
+    texts = [" ".join(item[a * len(item) // 10 : b * len(item) // 10]) for item in items for a, b in tenths]
+    flagged = flag_contaminated(documents(texts), benchmark(*map(" ".join, items)))
+    expected = [(False, 1), (False, 1), (False, 0), (True, 0)] * 2
+    assert keyed(flagged, "doc_id", "contaminated", "n_partial_items") == dict(enumerate(expected))
 
 
 def test_a_copy_does_not_run_across_two_documents():
     words = random_words(Random(3), 30)
     halves = rows_of([(0, " ".join(words[:15])), (1, " ".join(words[15:]))], "doc_id long, text string").coalesce(1)
-    assert find_leaks(halves, benchmark(" ".join(words))).isEmpty()
+    assert bag(find_leaks(halves, benchmark(" ".join(words))), "n_words", "partial") == {(15, True): 2}
 
 
 def test_odd_rows():
     random = Random(4)
     item = prose(random, 20)
-    texts = [None, "", "yes", f"{item} {item}", f"{item} {item}", f"{prose(random, 300_000)} {item}", item]
+    texts = [None, "", "ok", f"{item} {item}", f"{item} {item}", f"{prose(random, 300_000)} {item}", item]
     docs = with_clashing_columns(documents(texts, [0, 1, 2, 3, 3, 4, None]))
-    items = benchmark(item, item, None, "", "yes")
+    items = benchmark(item, item, None, "", "ok")
     assert bag(flag_contaminated(docs, items.union(items)), "doc_id", "n_items", "item_id", "first_word") == Counter(
-        [(n, 0, None, None) for n in (0, 1, 2, None)] + [(3, 2, 0, 0), (3, 2, 0, 0), (4, 2, 0, 300_000)]
+        [(n, 0, None, None) for n in (0, 1, None)] + [(2, 1, 4, 0), (3, 2, 0, 0), (3, 2, 0, 0), (4, 2, 0, 300_000)]
     )
     assert find_leaks(docs, benchmark()).isEmpty() and flag_contaminated(documents([]), items).isEmpty()
 
