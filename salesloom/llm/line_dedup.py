@@ -29,13 +29,13 @@ BLANKS = " \t\v\f\r"
 SHORT_CHARS = 256
 
 
-def dedup_lines(docs: DataFrame, max_edits: int = 1, min_near_chars: int = 16) -> DataFrame:
+def dedup_lines(docs: DataFrame, max_edits: int = 1, min_near_chars: int = 1) -> DataFrame:
     """The documents without their repeated lines, with the ``n_lines`` that each had and the ``n_removed``.
 
-    Lines end at ``\\n`` and are ordered by ``doc_id`` and position. A line goes if an earlier one equals it, or is
-    within ``max_edits`` insertions, deletions and replacements of characters and both have ``min_near_chars``. That
-    holds even if the earlier line goes too. Blank lines stay. Each further edit multiplies the variants by about the
-    length of a line, so bounds above 1 suit only corpora of short lines.
+    Lines end at ``\\n`` and are ordered by ``doc_id`` and position. A line of any length goes if an earlier one is
+    within ``max_edits`` insertions, deletions and replacements of characters, even if that one goes too. Blank lines
+    stay. To have lines below some length match only exactly, pass it as ``min_near_chars``. Each further edit
+    multiplies the variants by about the length of a line, so bounds above 1 suit only corpora of short lines.
 
     A null text stays null, with no lines. A text that loses all its lines becomes empty. Repeated rows are one
     document and get the same result; other rows with an equal id are ordered by a hash of their text, and null ids
@@ -52,7 +52,7 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, min_near_chars: int = 16) -
     return _with_kept_lines(docs, staying, rebuilt, "left").withColumns(changed).drop(rebuilt)
 
 
-def without_repeated_lines(docs: DataFrame, max_edits: int = 1, min_near_chars: int = 16) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, max_edits: int = 1, min_near_chars: int = 1) -> DataFrame:
     """Like ``dedup_lines``, but adds no columns, and drops the documents that are left with no line but blank ones."""
     rebuilt = unused_name(docs, "rebuilt")
     joined = _with_kept_lines(docs, _staying_lines(docs, max_edits, min_near_chars), rebuilt, "inner")

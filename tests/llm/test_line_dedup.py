@@ -3,20 +3,22 @@ from random import Random
 
 import pytest
 
-from salesloom.llm import joins
+from salesloom.llm import joins, queries
 from salesloom.llm.line_dedup import SHORT_CHARS, dedup_lines, without_repeated_lines
 from tests.llm.corpus import documents, edit_distance, prose, runs_python, with_clashing_columns
 from tests.support import bag, keyed
 
 
 def is_near(one, other, max_edits):
+    if abs(len(one) - len(other)) > max_edits:
+        return False
     while one and other and one[0] == other[0]:
         one, other = one[1:], other[1:]
     while one and other and one[-1] == other[-1]:
         one, other = one[:-1], other[:-1]
     if max_edits == 1:
         return max(len(one), len(other)) <= 1
-    return abs(len(one) - len(other)) <= max_edits and edit_distance(one, other) <= max_edits
+    return edit_distance(one, other) <= max_edits
 
 
 def brute_force(texts, max_edits, min_chars):
@@ -46,17 +48,18 @@ def misspelled(random, line, edits):
     ("max_edits", "lengths"),
     [
         (0, [3, 20]),
-        (1, [1, 4, 5, 6, 9, 40, *range(SHORT_CHARS * 2 - 50, SHORT_CHARS * 2 - 43), 1500]),
-        (2, [4, 6, 9, 30]),
+        (1, [1, 2, 3, 4, 5, 6, 9, 40, *range(SHORT_CHARS * 2 - 50, SHORT_CHARS * 2 - 43), 1500]),
+        (2, [1, 2, 4, 6, 9, 30]),
     ],
 )
-def test_against_brute_force(max_edits, lengths):
+@pytest.mark.parametrize("min_chars", [1, 5])
+def test_against_brute_force(max_edits, lengths, min_chars):
     random = Random(max_edits)
     originals = ["".join(random.choices("abé😀", k=length)) for length in lengths * 2]
     lines = [misspelled(random, random.choice(originals), random.randint(0, max_edits + 1)) for _ in range(300)]
     texts = ["\n".join(lines[n : n + 5]) for n in range(0, len(lines), 5)]
-    cleaned = dedup_lines(documents(texts), max_edits, min_near_chars=5)
-    assert keyed(cleaned, "doc_id", "text") == brute_force(texts, max_edits, 5)
+    cleaned = dedup_lines(documents(texts), max_edits, min_near_chars=min_chars)
+    assert keyed(cleaned, "doc_id", "text") == brute_force(texts, max_edits, min_chars)
     assert not runs_python(cleaned)
 
 
@@ -65,13 +68,19 @@ def test_a_shared_variant_is_not_enough_and_a_removed_line_still_counts():
     assert keyed(dedup_lines(documents(texts)), "doc_id", "n_removed") == {0: 0, 1: 0, 2: 1, 3: 1}
 
 
+def test_short_lines_follow_the_same_rule_unless_a_floor_is_asked_for():
+    docs = documents(["Page 1 of 10\na", "Page 2 of 10\nb"])
+    assert keyed(dedup_lines(docs), "doc_id", "n_removed") == {0: 0, 1: 2}
+    assert keyed(dedup_lines(docs, min_near_chars=16), "doc_id", "n_removed") == {0: 0, 1: 0}
+
+
 def test_odd_rows():
     long = prose(Random(0), 8_000)
-    texts = [None, "", "a\n\n \na\nb\n", "a\n\n \na\nb\n", "b", "first", "first\nsecond", long, f"{long}!"]
+    texts = [None, "", "a\n\n \na\nbb\n", "a\n\n \na\nbb\n", "bb", "first", "first\nsecond", long, f"{long}!"]
     docs = with_clashing_columns(documents(texts, [0, 1, 2, 2, 3, None, 4, 5, 6]))
     cleaned = dedup_lines(docs)
     assert bag(cleaned, "doc_id", "text", "n_lines", "n_removed") == Counter(
-        [(0, None, 0, 0), (1, "", 1, 0), *[(2, "a\n\n \nb\n", 6, 1)] * 2, (3, "", 1, 1)]
+        [(0, None, 0, 0), (1, "", 1, 0), *[(2, "a\n\n \nbb\n", 6, 1)] * 2, (3, "", 1, 1)]
         + [(None, "first", 1, 0), (4, "second", 2, 1), (5, long, 1, 0), (6, "", 1, 1)]
     )
     assert set(bag(cleaned, "doc", "staying", "rebuilt", "line")) == {("theirs",) * 4}
@@ -80,12 +89,19 @@ def test_odd_rows():
 
 def test_near_lines_of_rows_with_equal_or_null_ids_are_found_when_no_keys_fit_a_broadcast(as_if_large, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_KEYS", 0)
-    texts = ["this is page number 1", "a\nthis is page number 2", "this is page number 3\nb"]
+    texts = ["this is page number 1", "a\nthis is page number 2", "this is page number 3\nbb"]
     cleaned = dedup_lines(documents([*texts, texts[2]], [None, 7, 7, 7]))
-    assert bag(cleaned, "doc_id", "text") == Counter([(None, texts[0]), (7, "a"), (7, "b"), (7, "b")])
+    assert bag(cleaned, "doc_id", "text") == Counter([(None, texts[0]), (7, "a"), (7, "bb"), (7, "bb")])
 
 
 def test_a_line_in_every_document_with_thousands_of_neighbours(as_if_large):
     texts = [f"Visitor number {chr(0x4E00 + n)} of today\nHome | About" for n in range(3000)]
     left = without_repeated_lines(documents([*texts, None, " \n"]))
     assert left.columns == ["doc_id", "text"] and bag(left) == Counter([(0, texts[0])])
+
+
+def test_the_sample_corpus_against_brute_force(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    texts = [row.text for row in queries.read_table(spark, folder, "documents").orderBy("doc_id").collect()]
+    cleaned = queries.deduplicated_lines(spark, folder).orderBy("doc_id")
+    assert [row.text for row in cleaned.collect()] == list(brute_force(texts, 1, 1).values())
