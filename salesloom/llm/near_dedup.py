@@ -5,9 +5,11 @@
    two documents that share a band meet in one, yet no pairs are listed: a member only carries a mask of its bands.
 3. Neighbourhoods are cut into bounded *tiles* that each hold the hub. In a tile, members that share a band and are not
    yet connected are compared by signature, and then on their full sets. Only a spanning forest leaves the tile.
-4. In a neighbourhood of several tiles, members outside its largest group meet all the others, again tile by tile.
+4. Where a neighbourhood of several tiles still holds several groups, its members get new buckets by their rarest
+   shingles, in which only those that can link at all remain. Steps 2 and 3 are repeated on these.
+5. If such a neighbourhood is again crowded and divided, those outside its largest group meet all the others in tiles.
 
-So a huge group of close copies costs linear work, and no candidate is ever dropped.
+So huge groups of close copies and of pages with a common template cost linear work, and no candidate is ever dropped.
 """
 
 from __future__ import annotations
@@ -19,8 +21,9 @@ from pyspark.sql import functions as F
 
 from salesloom.llm.arrays import Ragged, from_binary, from_matrix, map_texts
 from salesloom.llm.columns import valid_text
-from salesloom.llm.joins import having_key, join_groups
-from salesloom.llm.sketches import Sketching, fingerprints, minima
+from salesloom.llm.joins import broadcast_if_few, having_key, join_groups
+from salesloom.llm.rare_shingles import rare_shingle_buckets
+from salesloom.llm.sketches import MAX_BANDS, Sketching, fingerprints, minima
 from salesloom.operators.components import collapse_to_stars
 from salesloom.operators.keyed import project, summarize
 from salesloom.sources.scratch import materialize
@@ -54,14 +57,14 @@ def near_duplicate_groups(
     )
     distinct_sets = materialize(distinct_sets, "distinct-sets")
 
-    members = _neighbourhoods(distinct_sets)
+    bands = distinct_sets.select("doc_id", "n_bytes", F.posexplode("band_keys").alias("band", "bucket"))
+    members = _neighbourhoods(bands, hub=F.min("doc_id"))
     member_ids = materialize(members.select("doc_id").distinct(), "member-ids")
     signatures = having_key(distinct_sets.select("doc_id", "signature"), member_ids)
     texts = materialize(having_key(corpus, member_ids).join(signatures, "doc_id"), "member-texts")
     stars = collapse_to_stars(_link_tiles(_hub_tiles(members, block_docs), texts, sketching))
-    if (tiles := _stray_tiles(members, stars, block_docs)) is not None:
-        links = _link_tiles(tiles, texts, sketching)
-        stars = stars if links.isEmpty() else collapse_to_stars(stars.unionByName(links))
+    if not (crowds := _divided_crowds(members, stars, block_docs)).isEmpty():
+        stars = _link_crowds(crowds, texts, stars, sketching, block_docs)
 
     grouped = distinct_sets.join(stars, F.col("doc_id") == F.col("node"), "left").where("copies > 1 OR node = doc_id")
     grouped = materialize(project(grouped, "fingerprint", "copies", least=F.coalesce("lesser", "doc_id")), "groups")
@@ -95,10 +98,30 @@ def sketch_documents(docs: DataFrame, sketching: Sketching = Sketching()) -> Dat
     return map_texts(docs, sketch, columns)
 
 
-def _neighbourhoods(sketches: DataFrame) -> DataFrame:
+def _link_crowds(
+    crowds: DataFrame, texts: DataFrame, stars: DataFrame, sketching: Sketching, block_docs: int
+) -> DataFrame:
+    """The stars with all links added that run between the groups of divided crowds."""
+
+    def with_links(stars: DataFrame, tiles: DataFrame) -> DataFrame:
+        links = _link_tiles(tiles, texts, sketching)
+        return stars if links.isEmpty() else collapse_to_stars(stars.unionByName(links))
+
+    unsettled = materialize(crowds.select("doc_id", "n_bytes", "component").distinct(), "unsettled")
+    buckets = rare_shingle_buckets(texts.drop("signature").join(broadcast_if_few(unsettled), "doc_id"), sketching)
+    if buckets.isEmpty():
+        return stars
+    # The member with the most slack links to the most others, so it makes the best hub.
+    hub = F.min_by("doc_id", F.struct(F.negative("slack"), "doc_id"))
+    members = _neighbourhoods(buckets.withColumn("band", F.expr(f"int(pmod(bucket, {MAX_BANDS}))")), hub)
+    stars = with_links(stars, _with_components(_hub_tiles(members, block_docs), stars))
+    crowds = _divided_crowds(members, stars, block_docs)
+    return stars if crowds.isEmpty() else with_links(stars, _stray_tiles(crowds, block_docs))
+
+
+def _neighbourhoods(buckets: DataFrame, hub: Column) -> DataFrame:
     """``hub``, ``doc_id``, ``n_bytes`` and the mask of the ``bands`` whose bucket holds both. A hub is a member too."""
-    buckets = sketches.select("doc_id", "n_bytes", F.posexplode("band_keys").alias("band", "bucket"))
-    hubs = summarize(buckets, ["bucket"], hub=F.min("doc_id"), size=F.count("*")).where("size > 1")
+    hubs = summarize(buckets, ["bucket"], hub=hub, size=F.count("*")).where("size > 1")
     shared = join_groups(buckets, materialize(hubs, "hubs"), "bucket", "size")
     members = summarize(shared, ["hub", "doc_id"], n_bytes=F.max("n_bytes"), bands=F.expr("bit_or(1L << band)"))
     return materialize(members, "neighbourhoods")
@@ -127,16 +150,24 @@ def _hub_tiles(members: DataFrame, block_docs: int) -> DataFrame:
     return project(dealt, "hub", "doc_id", "bands", "block", other_block="block", component="doc_id")
 
 
-def _stray_tiles(members: DataFrame, stars: DataFrame, block_docs: int) -> DataFrame | None:
-    """Tiles in which the *strays* of a crowded neighbourhood, those outside its largest group, meet all its members.
+def _with_components(members: DataFrame, stars: DataFrame) -> DataFrame:
+    joined = members.join(stars, F.col("doc_id") == F.col("node"), "left")
+    return joined.withColumn("component", F.coalesce("lesser", "doc_id")).drop("node", "lesser")
+
+
+def _divided_crowds(members: DataFrame, stars: DataFrame, block_docs: int) -> DataFrame:
+    """The members, with their ``component``, of neighbourhoods whose groups have not all met. The hub has met all."""
+    crowded = materialize(_crowded(members, block_docs).select("hub"), "crowded-hubs")
+    crowds = materialize(_with_components(having_key(members.where("doc_id != hub"), crowded), stars), "crowds")
+    divided = summarize(crowds, ["hub"], is_divided=F.min("component") < F.max("component")).where("is_divided")
+    return having_key(crowds, materialize(divided.select("hub"), "divided-hubs"))
+
+
+def _stray_tiles(crowd: DataFrame, block_docs: int) -> DataFrame:
+    """Tiles in which the *strays* of a divided crowd, those outside its largest group, meet all its members.
 
     The strays fill the first blocks. A pair of the later blocks is no tile, as its members are connected already.
     """
-    crowd = members.where("doc_id != hub").join(_crowded(members, block_docs), "hub", "left_semi")
-    if crowd.isEmpty():
-        return None
-    crowd = crowd.join(stars, F.col("doc_id") == F.col("node"), "left")
-    crowd = materialize(project(crowd, *members.columns, component=F.coalesce("lesser", "doc_id")), "crowds")
     groups = summarize(crowd, ["hub", "component"], size=F.count("*"), n_bytes=F.sum("n_bytes"))
     largest = F.max(F.struct("size", "component", "n_bytes"))
     plans = summarize(
@@ -151,7 +182,7 @@ def _stray_tiles(members: DataFrame, stars: DataFrame, block_docs: int) -> DataF
     group_block = F.col("stray_blocks") + _random_block("group_blocks")
     blocks_to_meet = F.col("stray_blocks") + F.when(is_stray, F.col("group_blocks")).otherwise(0)
     return project(
-        join_groups(crowd, materialize(plans.where("stray_blocks > 0"), "stray-plans"), "hub", "members"),
+        join_groups(crowd, materialize(plans, "stray-plans"), "hub", "members"),
         *("hub", "doc_id", "bands", "component"),
         block=F.when(is_stray, _random_block("stray_blocks")).otherwise(group_block),
         other_block=F.explode(F.sequence(F.lit(0), blocks_to_meet - 1)),

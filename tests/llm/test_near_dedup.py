@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from salesloom.llm import queries
+from salesloom.llm import near_dedup, queries
 from salesloom.llm.definitions import NEAR_DUPLICATES_SQL
 from salesloom.llm.near_dedup import near_duplicate_groups
 from salesloom.llm.sketches import Sketching, minima
@@ -41,6 +41,26 @@ def test_loose_groups_and_chains_against_brute_force(block_docs):
     assert keyed(groups, "doc_id", "n_shingles", "component_id", "kept") == brute_force(texts, 5)
 
 
+def test_pages_with_a_template_link_only_where_brute_force_says():
+    random = Random(2)
+    template = prose(random, 100)
+    texts = [f"{template} {prose(random, random.randint(8, 30))}" for _ in range(250)]
+    texts += [f"{text} more" for text in texts[:40]]
+    random.shuffle(texts)
+    groups = near_duplicate_groups(documents(texts), Sketching(shingle_words=4), block_docs=16)
+    assert keyed(groups, "doc_id", "n_shingles", "component_id", "kept") == brute_force(texts, 4)
+
+
+def test_pages_that_share_only_a_template_are_copied_to_few_tiles(monkeypatch):
+    random, copies, link_tiles = Random(3), [], near_dedup._link_tiles
+    monkeypatch.setattr(near_dedup, "_link_tiles", lambda *given: copies.append(given[0].count()) or link_tiles(*given))
+    template = prose(random, 103)
+    texts = [f"{template} {prose(random, 20)}" for _ in range(3000)]
+    groups = near_duplicate_groups(documents(texts + [f"{text} more" for text in texts[:300]]), Sketching(4))
+    assert keyed(groups, "doc_id", "component_id") == {doc_id: doc_id % 3000 for doc_id in range(3300)}
+    assert copies[0] < 10 * 3300 and sum(copies[1:]) <= 600
+
+
 def test_a_tie_with_the_threshold_links():
     texts = ["a b c d", "a b c d e", "p q r", "p q r s"]
     groups = near_duplicate_groups(documents(texts), Sketching(shingle_words=1))
