@@ -1,8 +1,8 @@
 """The signatures by which licenses are recognized, strongest first.
 
 A pattern is a regular expression over lower-case words between single spaces, so "Apache-2.0" reads ``apache 2 0``.
-Its keyword is a word that every match holds. Each entry below is a label, a keyword and a pattern; labels follow the
-public SPDX license list where that has one.
+Its keyword is a word that every match or its context holds. Each entry below is a label, a keyword and a pattern;
+labels follow the public SPDX license list where that has one.
 """
 
 from __future__ import annotations
@@ -14,7 +14,10 @@ Entry = tuple[str | None, str, str]
 
 
 class Rule(NamedTuple):
-    """A rule without a ``label`` only suppresses others. A ``base`` rule's label is reported even if suppressed."""
+    """A rule without a ``label`` only suppresses others. A ``base`` rule's label is reported even if suppressed.
+
+    The ``context`` is a pattern for words that must come just before a match. They are no part of its span.
+    """
 
     label: str | None
     keyword: str
@@ -22,6 +25,12 @@ class Rule(NamedTuple):
     priority: int
     score: float
     base: bool = False
+    context: str = ""
+
+    @property
+    def whole_words(self) -> str:
+        """The context and the pattern as two groups, in a text whose words all stand between single spaces."""
+        return f" ({self.context})({self.pattern})(?= )"
 
 
 LICENSE = "licen[sc]e"
@@ -30,6 +39,25 @@ GRANTED = "(?:licen[sc]ed|released|distributed|published|available|provided)"
 OR_LATER = f"(?: of the {LICENSE})? or (?:at your option )?(?:any )?(?:later|newer|higher)(?: version)?"
 BY_THE_FSF = "(?:as published by the free software foundation )?(?:either )?"
 
+# What introduces a license, and the credit lines that introduce a Creative Commons one.
+LICENSING = f"(?:{GRANTED} under|{LICENSE}[ds]?|{LICENSE} is|lizenz|licencia) (?:the terms of )?(?:the |an? )?"
+CREDITS = "(?:photos?|fotos?|images?|pictures?|texts?|music|videos?|source|credits?|under) "
+
+# An SPDX expression up to one of its operands. An operand is a name, and then only numbers and these qualifiers.
+QUALIFIER = "(?:[0-9][a-z]?|only|or later|clause|clear|patent|exception|syscall|note|by|sa|nc|nd)"
+SPDX_OPERANDS = f"spdx license identifier (?:(?:licenseref )?[^ ]+ (?:{QUALIFIER} ){{0,5}}(?:or|and|with) ){{0,30}}"
+# Identifiers that are known only from such expressions.
+SPDX_EXCEPTIONS = (
+    "autoconf-exception-3.0",
+    "bison-exception-2.2",
+    "classpath-exception-2.0",
+    "font-exception-2.0",
+    "gcc-exception-2.0",
+    "gcc-exception-3.1",
+    "linux-syscall-note",
+    "llvm-exception",
+)
+
 # The phrases whose every occurrence is counted.
 BASE_PHRASES = (
     ("mit", "mit", "under the mit license"),
@@ -111,18 +139,17 @@ WORDINGS = (
 
 # Licenses that are named with a version: the label's stem, the keyword, the name and the versions.
 VERSIONED_FAMILIES = (
-    ("apache", "apache", f"apache(?: software)?(?: {LICENSE})?", "1.0 1.1"),
+    ("apache", "apache", f"apache (?:software )?{LICENSE}", "1.0 1.1"),
     ("mpl", "mozilla", f"mozilla public {LICENSE}", "1.0 1.1 2.0"),
     ("mpl", "mpl", "mpl", "1.1 2.0"),
     ("epl", "eclipse", f"eclipse public {LICENSE}", "1.0 2.0"),
-    ("epl", "epl", "epl", "1.0 2.0"),
     ("eupl", "european", f"european union public {LICENSE}", "1.1 1.2"),
     ("eupl", "eupl", "eupl", "1.1 1.2"),
     ("cddl", "distribution", f"common development and distribution {LICENSE}", "1.0 1.1"),
     ("cddl", "cddl", "cddl", "1.0 1.1"),
     ("gfdl", "documentation", f"gnu free documentation {LICENSE}", "1.1 1.2 1.3"),
     ("gfdl", "gfdl", "gfdl", "1.2 1.3"),
-    ("artistic", "artistic", f"artistic(?: {LICENSE})?", "1.0 2.0"),
+    ("artistic", "artistic", f"artistic {LICENSE}", "1.0 2.0"),
     ("afl", "academic", f"academic free {LICENSE}", "2.1 3.0"),
     ("osl", "software", f"open software {LICENSE}", "2.1 3.0"),
     ("ofl", "font", f"(?:sil )?open font {LICENSE}", "1.0 1.1"),
@@ -154,18 +181,12 @@ CC_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
 
 OTHER_VERSIONED_NAMES = (
     ("apache-2", "apache", f"apache (?:software )?{LICENSE} {VERSION}2(?: 0)?"),
-    ("apache-2", "apache", f"apache (?:v2|2 0|2 {LICENSE})"),
     ("apache-2", "apache", "apache org licenses license 2 0"),
     ("bsd-2-clause", "bsd", f"(?:bsd (?:2|two) clause|(?:2|two) clause bsd|simplified bsd)(?: {LICENSE})?"),
     ("bsd-3-clause", "bsd", f"(?:bsd (?:3|three) clause|(?:3|three) clause bsd)(?: {LICENSE})?"),
     ("bsd-3-clause", "bsd", f"(?:new|modified|revised) bsd {LICENSE}"),
     ("bsd-4-clause", "bsd", f"(?:bsd (?:4|four) clause|(?:4|four) clause bsd|original bsd {LICENSE})"),
     ("mit-0", "mit", "mit (?:no attribution|0 license)"),
-    ("mit", "spdx", "spdx license identifier mit(?! 0 )"),
-    ("mit-0", "spdx", "spdx license identifier mit 0"),
-    ("isc", "spdx", "spdx license identifier isc"),
-    ("zlib", "spdx", "spdx license identifier zlib"),
-    ("bsl-1.0", "spdx", "spdx license identifier bsl 1 0"),
     ("cc0-1.0", "cc0", "cc0 1 0(?: universal)?"),
     ("cc0-1.0", "creativecommons", "creativecommons org publicdomain zero 1 0"),
     ("cc-pdm-1.0", "creativecommons", "creativecommons org publicdomain mark 1 0"),
@@ -175,6 +196,17 @@ OTHER_VERSIONED_NAMES = (
     ("etalab-2.0", "ouverte", f"licence ouverte (?:open licence )?{VERSION}2 0"),
 )
 
+# Names that also mean other things, such as a web server. They count only next to a word about licensing.
+AMBIGUOUS_NAMES = (
+    ("apache-1.0", "apache", f"apache {VERSION}1 0"),
+    ("apache-1.1", "apache", f"apache {VERSION}1 1"),
+    ("apache-2", "apache", f"apache {VERSION}2(?: 0)?"),
+    ("artistic-1.0", "artistic", f"artistic {VERSION}1 0"),
+    ("artistic-2.0", "artistic", f"artistic {VERSION}2 0"),
+    ("epl-1.0", "epl", f"epl {VERSION}1 0"),
+    ("epl-2.0", "epl", f"epl {VERSION}2 0"),
+)
+
 # Licenses named without a version.
 NAMES = (
     ("mit", "mit", f"mit (?:style )?{LICENSE}d?"),
@@ -314,6 +346,7 @@ def _spelled_out(combination: str) -> str:
 
 def _versioned_names() -> Iterator[Entry]:
     yield from OTHER_VERSIONED_NAMES
+    yield from ((label, keyword, f"{name} {LICENSE}d?") for label, keyword, name in AMBIGUOUS_NAMES)
     for stem, keyword, name, versions in VERSIONED_FAMILIES:
         for version in versions.split():
             yield f"{stem}-{version}", keyword, f"{name} {VERSION}{_spaced(version)}"
@@ -339,19 +372,33 @@ def _names() -> Iterator[Entry]:
     for short in ("agpl", "lgpl", "gpl"):
         yield short, short, f"(?:gnu {short}|{short} {LICENSE}d?|under the {short})"
     for combination in CC_COMBINATIONS:
-        yield f"cc-{combination}", "cc", f"cc {_spaced(combination)}"
+        # On its own, "cc by" is also said of the copy of a letter.
+        yield f"cc-{combination}", "cc", f"cc by {LICENSE}d?" if combination == "by" else f"cc {_spaced(combination)}"
         yield f"cc-{combination}", "attribution", f"creative commons {_spelled_out(combination)}"
 
 
-def _tier(entries: Iterable[Entry], priority: int, score: float, base: bool = False) -> list[Rule]:
-    return [Rule(*entry, priority, score, base) for entry in entries]
+def _spdx_operands(rules: Iterable[Rule]) -> Iterator[Entry]:
+    """Every label as a whole operand. One that ends in a major version also stands for its minor version 0."""
+    for label in sorted({rule.label for rule in rules}.union(SPDX_EXCEPTIONS)):
+        minor = "(?: 0)?" if label[-1].isdigit() else ""
+        yield label, "spdx", f"{_spaced(label)}{minor}(?: only)?(?! {QUALIFIER} )"
 
 
-RULES = (
-    *_tier(DENIALS, priority=5, score=0.0),
+def _tier(entries: Iterable[Entry], priority: int, score: float, base: bool = False, context: str = "") -> list[Rule]:
+    return [Rule(*entry, priority, score, base, context) for entry in entries]
+
+
+_NAMING = (
     *_tier(WORDINGS, priority=4, score=1.0),
     *_tier(_versioned_names(), priority=3, score=0.9),
+    *_tier(AMBIGUOUS_NAMES, priority=3, score=0.9, context=LICENSING),
     *_tier(BASE_PHRASES, priority=2, score=0.8, base=True),
     *_tier(_names(), priority=2, score=0.7),
+    *_tier([("cc-by", "cc", "cc by")], priority=2, score=0.7, context=f"(?:{LICENSING}|{CREDITS})"),
+)
+RULES = (
+    *_tier(DENIALS, priority=5, score=0.0),
+    *_NAMING,
+    *_tier(_spdx_operands(_NAMING), priority=3, score=0.9, context=SPDX_OPERANDS),
     *_tier(HINTS, priority=1, score=0.4),
 )

@@ -61,12 +61,13 @@ def detect_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame
     """Every match: ``doc_id``, the number of the ``rule``, its ``label`` and ``score``, the span from ``first_word`` to
     ``last_word``, and whether it is ``suppressed``. Repeated rows are reported once."""
     resolved = _resolve(materialize(_scan(docs, rules), "license-scan"), rules)
-    return project(resolved, "doc.doc_id", "rule", "label", "score", "suppressed", first_word="start", last_word="end")
+    spans = resolved.select("doc.doc_id", "rule", "label", "score", "suppressed", "start", "end")
+    return spans.withColumnsRenamed({"start": "first_word", "end": "last_word"})
 
 
 def _rule_table(rules: Sequence[Rule]) -> Column:
     """The rules in order, with patterns that match whole words only."""
-    rows = [rule._asdict() | {"rule": n, "pattern": f" ({rule.pattern})(?= )"} for n, rule in enumerate(rules)]
+    rows = [rule._asdict() | {"rule": n, "pattern": rule.whole_words} for n, rule in enumerate(rules)]
     return constant_array(rows, RULE_TYPE)
 
 
@@ -108,7 +109,7 @@ def _spans(plain: Column, rule: Column) -> Column:
 
         return F.zip_with(positions("["), positions("]"), span)
 
-    marked = F.split(F.regexp_replace(plain, rule["pattern"], F.lit(" [$1]")), " ")
+    marked = F.split(F.regexp_replace(plain, rule["pattern"], F.lit(" $1[$2]")), " ")
     return F.when(F.regexp_like(plain, rule["pattern"]), let(marked, spans))
 
 

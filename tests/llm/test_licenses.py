@@ -5,11 +5,14 @@ from random import Random
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from salesloom.llm import queries
 from salesloom.llm.license_rules import BASE_PHRASES, RULES
 from salesloom.llm.licenses import detect_licenses, scan_licenses
 from tests.llm.corpus import ASCII_LOWER, documents, runs_python, with_clashing_columns
 from tests.support import bag, keyed
 
+WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+PATTERNS = [re.compile(rule.whole_words) for rule in RULES]
 NOTICES = {
     "Released under the MIT License.": "mit",
     "Licensed under the Apache License, Version 2.0.": "apache-2",
@@ -21,6 +24,17 @@ NOTICES = {
     "This work is licensed under the GNU General Public License, version 3.": "gpl-3.0",
     "SPDX-License-Identifier: GPL-2.0-or-later": "gpl-2.0-or-later",
     "SPDX-License-Identifier: Homemade": "unknown-license",
+    "SPDX-License-Identifier: Apache-2.0 OR MIT": "apache-2,mit",
+    "SPDX-License-Identifier: MIT OR Apache-2.0": "apache-2,mit",
+    "SPDX-License-Identifier: MIT OR MIT-0": "mit,mit-0",
+    "SPDX-License-Identifier: (GPL-2.0-or-later OR BSD-3-Clause) AND ISC": "bsd-3-clause,gpl-2.0-or-later,isc",
+    "SPDX-License-Identifier: Apache-2.0 WITH LLVM-exception OR Zlib": "apache-2,llvm-exception,zlib",
+    "SPDX-License-Identifier: GPL-2.0-only WITH Classpath-exception-2.0": "classpath-exception-2.0,gpl-2.0",
+    "SPDX-License-Identifier: ISC\n2024, written at Harvard and MIT": "isc",
+    "License: Apache 2.0": "apache-2",
+    "An Apache 2.0 licensed library": "apache-2",
+    "We ran Apache 2.0 on the server, and Apache 1.1 before that.": "",
+    "Send a cc by Friday. She studied at MIT. They won in the EPL 2-0. An artistic 2.0 of the city.": "",
     "This is not licensed under the GPLv3.": "",
     "Tous droits réservés.": "all-rights-reserved",
     "Er kam mit dem Zug. The general public has a driving license.": "",
@@ -35,9 +49,9 @@ def test_the_most_specific_rule_names_the_license():
 
 
 def test_spans_show_what_suppressed_what():
-    spans = detect_licenses(documents(["See CC BY-ND 3.0 or cc-by."]))
+    spans = detect_licenses(documents(["Photo CC BY-ND 3.0 or text cc-by."]))
     assert bag(spans, "label", "first_word", "last_word", "suppressed") == Counter(
-        [("cc-by-nd-3.0", 1, 5, False), ("cc-by-nd", 1, 3, True), ("cc-by", 1, 2, True), ("cc-by", 7, 8, False)]
+        [("cc-by-nd-3.0", 1, 5, False), ("cc-by-nd", 1, 3, True), ("cc-by", 1, 2, True), ("cc-by", 8, 9, False)]
     )
 
 
@@ -50,7 +64,7 @@ def test_base_phrases_against_brute_force():
     texts = ["".join(part + random.choice(gaps) for part in random.choices(parts, k=12)) for _ in range(300)]
 
     def expected(text):
-        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.translate(ASCII_LOWER))
+        words = re.findall(WORD, text.translate(ASCII_LOWER))
         phrases = [(label, phrase.split()) for label, _, phrase in BASE_PHRASES]
         starts = range(len(words))
         places = {n: label for label, phrase in phrases for n in starts if words[n : n + len(phrase)] == phrase}
@@ -61,6 +75,41 @@ def test_base_phrases_against_brute_force():
     assert keyed(scan_licenses(documents(texts)), "doc_id", *columns) == dict(enumerate(map(expected, texts)))
 
 
+def detections(text):
+    """Run every rule, and compare every match with every other."""
+    plain = f" {' '.join(re.findall(WORD, text.translate(ASCII_LOWER)))} "
+    spans = [
+        (number, plain.count(" ", 0, match.start(2)) - 1, plain.count(" ", 0, match.end(2)) - 1)
+        for number, pattern in enumerate(PATTERNS)
+        for match in pattern.finditer(plain)
+    ]
+
+    def beats(winner, start, end, loser, first, last):
+        if RULES[winner].priority != RULES[loser].priority:
+            return RULES[winner].priority > RULES[loser].priority and start <= last and first <= end
+        return winner < loser if (start, end) == (first, last) else start <= first and last <= end
+
+    return [(*span, any(beats(*other, *span) for other in spans)) for span in spans]
+
+
+def test_gating_and_suppression_against_brute_force():
+    random = Random(1)
+    parts = [*NOTICES, "not licensed under the", "compatible with", "version 2", "or later", "License", "4.0"]
+    texts = [" ".join(random.choices(parts, k=6)) for _ in range(200)]
+    found = bag(detect_licenses(documents(texts)), "doc_id", "rule", "first_word", "last_word", "suppressed")
+    assert found == Counter((doc_id, *span) for doc_id, text in enumerate(texts) for span in detections(text))
+
+
+def test_the_sample_corpus_against_brute_force(spark, data_root):
+    def labels(text):
+        named = {RULES[rule].label for rule, _, _, suppressed in detections(text) if RULES[rule].base or not suppressed}
+        return ",".join(sorted(filter(None, named)))
+
+    folder = str(data_root / "sf0.001")
+    expected = {doc.doc_id: labels(doc.text) for doc in queries.read_table(spark, folder, "documents").collect()}
+    assert keyed(queries.license_scan(spark, folder), "doc_id", "labels") == expected
+
+
 def test_odd_rows():
     texts = [None, "", "cc by nc", "cc by nc", "other text", "cc by nc", "x cc by nc " * 20_000]
     docs = with_clashing_columns(documents(texts, [0, 1, 2, 2, 2, None, 3]))
@@ -76,4 +125,4 @@ def test_odd_rows():
 @given(st.data())
 def test_the_keyword_gate_loses_no_match(data):
     rule = data.draw(st.sampled_from(RULES))
-    assert rule.keyword in data.draw(st.from_regex(rule.pattern, fullmatch=True)).split(" ")
+    assert rule.keyword in data.draw(st.from_regex(rule.context + rule.pattern, fullmatch=True)).split(" ")
