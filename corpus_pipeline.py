@@ -1,7 +1,10 @@
 """From raw documents to token ids: filter by quality, remove repeated lines, near duplicates and leaks, and encode.
 
-Every stage takes the session, the documents that the stage before it kept, and the folder that holds the ``labels`` and
-``benchmark`` tables. All but the last return the columns that they were given, whatever their names.
+Every stage takes the session, the documents that the stage before it kept, and the folder that holds the input
+tables. All but the last return the columns that they were given, whatever their names.
+
+Removing repeated lines takes just those lines that show a document to be a near copy or to quote a benchmark. So the
+two stages after it judge each document both as it is and as it was in the folder's ``documents``.
 
 Texts of any length are processed whole, and an empty table gives an empty table. The filtering stages decide by
 ``doc_id``, so rows that share one stay or go together, and a row without one stays.
@@ -13,19 +16,22 @@ from __future__ import annotations
 
 import argparse
 import logging
+import zlib
 from collections.abc import Callable, Sequence
+from functools import reduce
 from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesloom.llm.bpe import encode_and_decode, load_tokenizer
-from salesloom.llm.decontamination import find_leaks
+from salesloom.llm.decontamination import Matching, find_leaks
 from salesloom.llm.importance import classify_quality
-from salesloom.llm.joins import having_key
+from salesloom.llm.joins import broadcast_if_few, having_key
 from salesloom.llm.line_dedup import without_repeated_lines
 from salesloom.llm.near_dedup import near_duplicate_groups
 from salesloom.llm.queries import read_table
+from salesloom.operators.keyed import project
 from salesloom.session import build_session
 from salesloom.sources.files import Folder
 from salesloom.sources.scratch import materialize, save, scratch_folder, short_lived_scratch
@@ -41,7 +47,8 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     A null text counts as empty, and without labels nothing is dropped.
     """
-    return _without(docs, lambda: classify_quality(docs, read_table(spark, sf_dir, "labels")).where("NOT kept"))
+    labels = read_table(spark, sf_dir, "labels")
+    return _without(docs, lambda texts: classify_quality(texts, labels).where("NOT kept"))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,15 +64,16 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Texts without words resemble nothing, so they stay.
     """
-    kept = _without(docs, lambda: near_duplicate_groups(docs).where("NOT kept"))
+    kept = _without(docs, lambda texts: near_duplicate_groups(texts).where("NOT kept"), _originals(docs, sf_dir))
     repeated = materialize(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
     once = having_key(kept, repeated).dropDuplicates(["doc_id", "text"])
     return having_key(kept, repeated, "left_anti").union(once)
 
 
 def remove_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, or a long part of one. Null and empty texts stay."""
-    return _without(docs, lambda: find_leaks(docs, read_table(spark, sf_dir, "benchmark")))
+    """Drop the documents that hold a whole benchmark item, even with edits. Null and empty texts stay."""
+    benchmark, whole_items = read_table(spark, sf_dir, "benchmark"), Matching(partial_share=1)
+    return _without(docs, lambda texts: find_leaks(texts, benchmark, whole_items), _originals(docs, sf_dir))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -89,8 +97,8 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to the folder's ``documents``.
 
     Each result is written as Parquet, under ``output`` or in scratch space, and read again by the next stage. A run
-    that was stopped goes on after its finished stages when it is given the same ``output``. If the input's files have
-    changed since, that folder is refused.
+    that was stopped goes on after its finished stages when it is given the same ``output``. If the input's files or
+    the tokenizer have changed since, that folder is refused.
     """
     results = _claim(spark, output, sf_dir) if output else Folder(spark, scratch_folder(spark, "pipeline"))
     docs = read_table(spark, sf_dir, "documents")
@@ -120,15 +128,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _claim(spark: SparkSession, output: str, sf_dir: str) -> Folder:
-    """The output folder, stamped with a digest of the paths, sizes and times of the input's files."""
+    """The output, stamped with digests of the paths, sizes and times of the input's files and of the tokenizer."""
     tables = [f"{sf_dir}/{name}.parquet" for name in INPUT_TABLES]
     files = spark.read.load(tables, "binaryFile", recursiveFileLookup=True)
-    stamp = str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+    (of_files,) = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    tokenizer = load_tokenizer()
+    stamp = f"{of_files} {zlib.crc32(repr(tokenizer.tokens.to_pylist()).encode() + tokenizer.merged_ids.tobytes())}"
     folder = Folder(spark, output)
     if not any(map(folder.exists, [INPUT_STAMP, *dict(STAGES)])):
         folder.publish_text(INPUT_STAMP, stamp)
     if not folder.exists(INPUT_STAMP) or folder.read_text(INPUT_STAMP) != stamp:
-        raise FileExistsError(f"{output} holds the results of other input files; name a new folder")
+        raise FileExistsError(f"{output} holds the results of other input files or another tokenizer")
     return folder
 
 
@@ -138,12 +148,22 @@ def _finished_or_new(results: Folder, stage: str) -> str:
     return next(name for name in names if results.exists(f"{name}/_SUCCESS") or not results.exists(name))
 
 
-def _without(docs: DataFrame, find_rejected: Callable[[], DataFrame]) -> DataFrame:
-    """The documents but the rejected ones. Only their ids outlive the operator's working tables."""
-    folder = scratch_folder(docs.sparkSession, "rejected")
-    with short_lived_scratch():
-        rejected = save(find_rejected().select("doc_id"), f"{folder}/ids")
-    return having_key(docs, rejected, "left_anti")
+def _originals(docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The folder's documents from which the given ones were cut. One is known by its id and by a line that is left."""
+    lines = F.split("text", "\n")
+    marks = project(docs.where("text != ''"), cut_id="doc_id", mark=F.xxhash64(F.array_max(lines)))
+    is_source = (F.col("doc_id") == F.col("cut_id")) & F.exists(lines, lambda line: F.xxhash64(line) == F.col("mark"))
+    originals = read_table(docs.sparkSession, sf_dir, "documents").select("doc_id", "text")
+    return originals.join(broadcast_if_few(materialize(marks, "marks")), is_source, "left_semi")
+
+
+def _without(docs: DataFrame, find_rejected: Callable[[DataFrame], DataFrame], *other_versions: DataFrame) -> DataFrame:
+    """The documents but those that are rejected in some version. Only ids outlive the operator's working tables."""
+    folder, rejected = scratch_folder(docs.sparkSession, "rejected"), []
+    for number, texts in enumerate([docs, *other_versions]):
+        with short_lived_scratch():
+            rejected.append(save(find_rejected(texts).select("doc_id"), f"{folder}/{number}"))
+    return having_key(docs, reduce(DataFrame.union, rejected), "left_anti")
 
 
 if __name__ == "__main__":
