@@ -50,7 +50,10 @@ def length_histogram(docs: DataFrame, tokenizer: ByteBpe) -> DataFrame:
 
 
 def truncated_totals(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
-    """For any ``context_limit``: the ``truncated_docs`` that exceed it, and the ``kept_tokens`` and ``lost_tokens``."""
+    """For any ``context_limit``: the ``truncated_docs`` that exceed it, and the ``kept_tokens`` and ``lost_tokens``.
+
+    A document just as long as a limit is not truncated. A repeated limit gives one row, and an empty histogram none.
+    """
     limit = F.col("context_limit")
 
     def beyond_limit(suffix_sum: str):
@@ -67,7 +70,10 @@ def truncated_totals(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
 
 
 def length_quantiles(histogram: DataFrame, shares: Sequence[float]) -> DataFrame:
-    """For each ``share``, the least length ``n_tokens`` that so many of the documents do not exceed."""
+    """For each ``share``, the least length ``n_tokens`` that so many of the documents do not exceed.
+
+    A share of 0 gives the shortest length and one above 1 no row. An empty histogram gives no rows.
+    """
     # Decimal shares compare exactly: 0.07 of 100 documents are 7, not 7.000000000000001.
     asked = histogram.withColumn("share", F.explode(F.lit([Decimal(str(share)) for share in shares])))
     reached = asked.where("total_docs - docs_at_least + n_docs >= share * total_docs")

@@ -1,3 +1,4 @@
+import math
 from collections import Counter
 from random import Random
 
@@ -6,8 +7,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from salesloom.llm import queries
-from salesloom.llm.importance import Sampler, classify_quality, resample
+from salesloom.llm import importance, queries
+from salesloom.llm.importance import Sampler, classify_quality, ngram_buckets, resample
 from tests.llm.corpus import documents, random_words, rows_of, with_clashing_columns
 from tests.support import bag, keyed
 
@@ -30,6 +31,50 @@ def test_accuracy_on_labels_that_the_classifier_never_saw(spark, data_root, samp
     assert kept["clean"] > 0.97 and kept["junk"] < 0.05 and kept["toxic"] < toxic_kept
 
 
+def test_counts_ratios_and_the_draw_against_plain_python():
+    random = Random(3)
+    vocabulary = random_words(random, 9)
+    likings = [[8, 8, 4, 2, 1, 1, 1, 1, 1], [1, 1, 1, 2, 2, 2, 4, 8, 8], [1] * 9]
+    texts = [random.choices(vocabulary, likings[n % 3], k=random.randint(1, 90)) for n in range(150)]
+
+    def ngrams(words):
+        return [*words, *(("repeat",) if a == b else (a, b) for a, b in zip([None, *words], words, strict=False))]
+
+    raw, target = (Counter(gram for words in some for gram in ngrams(words)) for some in (texts, texts[:90:3]))
+    # No two n-grams of this corpus share a bucket, so counting them unhashed must give the same model.
+    assert len(set(ngram_buckets(pa.array(map(" ".join, texts))).values)) == len(raw)
+
+    def log_ratio(gram):
+        seen, expected = target[gram], raw[gram] * target.total() / raw.total()
+        deviance = 2 * ((seen and seen * math.log(seen / expected)) - seen + expected)
+        return math.log((seen + 0.5) / (expected + 0.5)) if deviance > 9 else 0
+
+    weights = [sum(map(log_ratio, ngrams(words))) * 1000 / (len(words) + 100) for words in texts]
+    examples = rows_of([(n, True) for n in range(0, 90, 3)], "doc_id long, wanted boolean")
+    verdicts, sampler = resample(documents(map(" ".join, texts)), examples, k=70)
+    noise = sampler.gumbel_noise(pa.array(range(150)))
+    drawn = sorted(range(150), key=lambda n: -(weights[n] + noise[n]))
+    assert keyed(verdicts, "doc_id", "log_weight") == pytest.approx(dict(enumerate(weights)), abs=1e-3)
+    assert keyed(verdicts, "rank", "doc_id", "kept") == {rank: (n, rank <= 70) for rank, n in enumerate(drawn, start=1)}
+
+
+def test_equal_weights_are_ordered_by_the_noise_and_equal_keys_by_id(monkeypatch):
+    docs, no_examples = documents(["the same text"] * 30), rows_of([], "doc_id long, wanted boolean")
+    verdicts, sampler = resample(docs, no_examples, k=10, seed=5)
+    by_noise = np.argsort(-sampler.gumbel_noise(pa.array(range(30))))
+    assert keyed(verdicts, "rank", "doc_id") == dict(enumerate(by_noise.tolist(), start=1))
+    monkeypatch.setattr(importance, "_weigh", lambda rows, *_: rows.selectExpr("*", "0D AS log_weight", "0D AS key"))
+    assert keyed(resample(docs, no_examples, k=10).verdicts, "doc_id", "rank") == {n: n + 1 for n in range(30)}
+
+
+def test_the_query_judges_every_document_and_agrees_with_its_labels(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    kept = keyed(queries.quality_by_resampling(spark, folder), "doc_id", "kept")
+    labels = queries.read_table(spark, folder, "labels").collect()
+    assert len(kept) == queries.read_table(spark, folder, "documents").count()
+    assert np.mean([kept[label.doc_id] == (label.quality > label.toxic) for label in labels]) > 0.95
+
+
 def test_the_top_key_is_drawn_in_proportion_to_its_weight():
     weights, ids = np.array([0.6, 0.3, 0.1]), pa.array([10, 11, 12])
     firsts = [np.argmax(np.log(weights) + Sampler(np.zeros(0), seed).gumbel_noise(ids)) for seed in range(4000)]

@@ -19,7 +19,9 @@ from salesloom.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from tests.llm.corpus import documents, prose, rows_of, with_clashing_columns
 from tests.support import bag, keyed
 
-FRAGMENTS = [*"aZéßİΣς.,!'$19 \n\t\xa0\x85\x1ć 가中😀", "'s", "'LL", "the", "<|endoftext|>", "<|EndOfText|>"]
+COMPOSING = "\N{COMBINING ACUTE ACCENT}\N{HANGUL CHOSEONG KIYEOK}\N{HANGUL JUNGSEONG A}"
+FRAGMENTS = [*"aZéßİΣς.,!'$19中😀", *" \n\t\xa0\x85\x1c\N{EM SPACE}", *COMPOSING]
+FRAGMENTS += ["'s", "'LL", "the", "<|endoftext|>", "<|EndOfText|>"]
 
 
 @pytest.fixture(scope="module")

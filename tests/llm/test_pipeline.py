@@ -1,3 +1,5 @@
+from collections import Counter
+from dataclasses import replace
 from random import Random
 
 import pytest
@@ -25,10 +27,15 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path, tok
     own_line = clean()
     texts |= {200: texts[0], 201: f"{texts[1]}\n{own_line}"}
     texts |= {202: f"{texts[2]} {vocabulary[0]}", 203: f"{clean()} {item}"}
+    # Once its shared lines are gone, 208 no longer looks like 207, and 210 no longer holds the second item.
+    shared, instruction = [clean(40) for _ in range(9)], clean(14)
+    quoted = f"{instruction}\n{clean(40)}\n{clean(3)}"
+    texts |= {207: "\n".join(shared), 208: "\n".join([*shared, clean(20)])}
+    texts |= {209: f"{clean()}\n{quoted}", 210: f"{clean()}\n{quoted}", 211: f"{clean()} {instruction}"}
     texts |= {204: None, 205: "", 206: clean(30_000), None: clean()}
     docs = with_clashing_columns(documents([*texts.values(), texts[3]], [*texts, 3]))
     docs = docs.selectExpr("*", "bigint(length(text)) AS n_chars")
-    write_tables(tmp_path, docs, [(n, int(n < 100), 0) for n in range(130)], [item])
+    write_tables(tmp_path, docs, [(n, int(n < 100), 0) for n in range(130)], [item, quoted])
 
     encoded = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
     before, removed = bag(docs, "doc_id"), {}
@@ -40,14 +47,38 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path, tok
     assert removed == {
         "quality_classifier": set(range(100, 130)),
         "line_dedup": {200, 204, 205},
-        "minhash_near_dedup": {3, 202},
-        "benchmark_decontamination": {203},
+        "minhash_near_dedup": {3, 202, 208},
+        "benchmark_decontamination": {203, 209, 210},
     }
-    expected = {doc_id: texts[doc_id] for doc_id in [*range(100), 206, None]} | {201: own_line}
+    expected = {doc_id: texts[doc_id] for doc_id in [*range(100), 206, 207, 211, None]} | {201: own_line}
     assert keyed(decode_documents(encoded, tokenizer), "doc_id", "text") == expected
 
 
-def test_a_stopped_run_goes_on_after_its_finished_stages_unless_the_input_changed(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize(
+    ("stage", "removed"),
+    [
+        ("quality_classifier", []),
+        ("line_dedup", [0, 1, 4]),
+        ("minhash_near_dedup", [2, 4]),
+        ("benchmark_decontamination", [5]),
+        ("bpe_encoding", []),
+    ],
+)
+def test_each_stage_alone_on_odd_rows(spark, tmp_path, stage, removed):
+    random = Random(1)
+    item, repeated, tied = prose(random, 20), prose(random, 30), prose(random, 30)
+    texts = [None, "", repeated, repeated, tied, tied, f"{prose(random, 50_000)} {item}", prose(random, 30)]
+    docs = with_clashing_columns(documents(texts, [0, 1, 2, 2, 4, 3, 5, None])).selectExpr("*", "0 AS mark")
+    # The folder's documents have the same ids but are not what these were cut from, so they must not count.
+    write_tables(tmp_path, documents([item] * 6), items=[item])
+    kept = dict(corpus_pipeline.STAGES)[stage](spark, docs, str(tmp_path))
+    assert bag(kept, "doc_id") == bag(docs, "doc_id") - Counter(zip(removed))
+    assert stage == "bpe_encoding" or kept.dtypes == docs.dtypes
+
+
+def test_a_stopped_run_goes_on_after_its_finished_stages_unless_the_input_changed(
+    spark, tmp_path, monkeypatch, tokenizer
+):
     started, output = [], f"{tmp_path}/out"
 
     def run_filters(*conditions):
@@ -68,6 +99,9 @@ def test_a_stopped_run_goes_on_after_its_finished_stages_unless_the_input_change
     assert run_filters("doc_id > 0", "doc_id < 2") == run_filters("doc_id > 0", "doc_id < 2") == {1: "y"}
     assert started == ["doc_id > 0", failing, "doc_id < 2"]
 
+    with monkeypatch.context() as patch, pytest.raises(FileExistsError, match="another tokenizer"):
+        patch.setattr(corpus_pipeline, "load_tokenizer", lambda: replace(tokenizer, tokens=tokenizer.tokens[:-1]))
+        run_filters("doc_id > 0", "doc_id < 2")
     documents(["late"], [3]).write.parquet(f"{tmp_path}/documents.parquet", mode="append")
     with pytest.raises(FileExistsError, match="other input files"):
         run_filters("doc_id > 0", "doc_id < 2")

@@ -46,6 +46,23 @@ def test_a_large_bad_host_loses_its_good_pages_and_a_small_unlucky_one_does_not(
     assert (kept["spam.example",], kept["small.example",], kept["site0.example",]) == (0, 1, 27)
 
 
+def test_host_verdicts_against_plain_loops():
+    random, good = Random(3), prose(Random(1), 30)
+    risks = {f"site{n}.example": random.betavariate(1, 2) for n in range(80)}
+    failures = {host: [random.random() < risk for _ in range(random.randint(1, 30))] for host, risk in risks.items()}
+    rates = [sum(pages) / len(pages) for pages in failures.values()]
+    mean, noise = np.mean(rates), np.mean([1 / len(pages) for pages in failures.values()])
+    between_hosts = (np.var(rates) - mean * (1 - mean) * noise) / (1 - noise)
+    strength = mean * (1 - mean) / between_hosts - 1
+    shrunk = {host: (sum(pages) + mean * strength) / (len(pages) + strength) for host, pages in failures.items()}
+
+    pages = [("short" if failed else good, host) for host in failures for failed in failures[host]]
+    judged = apply_quality_rules(rows_of([(n, *page) for n, page in enumerate(pages)], COLUMNS))
+    assert dict(bag(judged, "host", "host_failure_rate").keys()) == pytest.approx(shrunk)
+    expected = {n: text == good and shrunk[host] <= 0.5 for n, (text, host) in enumerate(pages)}
+    assert keyed(judged, "doc_id", "kept") == expected and max(shrunk.values()) > 0.5
+
+
 def test_the_prior_is_recovered_from_hosts_drawn_from_it():
     random = np.random.default_rng(0)
     sizes = random.integers(1, 200, 5000)

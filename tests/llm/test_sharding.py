@@ -1,5 +1,6 @@
 import zlib
 from collections import Counter, defaultdict
+from itertools import accumulate
 from random import Random
 
 import pytest
@@ -32,6 +33,16 @@ def test_shards_are_balanced_although_one_text_is_a_third_of_the_rows(shards):
     assert not runs_python(sharded)
 
 
+def test_against_one_sort_and_a_running_sum():
+    random = Random(1)
+    sharded = assign_shards(documents([prose(random, random.randint(2, 30)) for _ in range(20_000)]), 24, tolerance=0)
+    rows = sorted(sharded.selectExpr("*", "xxhash64(text) AS digest").collect(), key=lambda row: row.digest % 2**64)
+    below = [0, *accumulate(len(row.text.encode()) + 8 for row in rows)]
+    cuts = [min(range(len(below)), key=lambda n: abs(24 * below[n] - shard * below[-1])) for shard in range(25)]
+    expected = [(shard, slot) for shard in range(24) for slot in range(cuts[shard + 1] - cuts[shard])]
+    assert [(row.shard, row.slot) for row in rows] == expected
+
+
 def test_light_groups_of_equal_texts_stay_together_whatever_the_partitioning():
     random = Random(0)
     docs = documents([prose(random, 5) for _ in range(500)] * 4 + [prose(random, 50)])

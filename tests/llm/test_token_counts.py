@@ -34,3 +34,10 @@ def test_every_limit_of_the_sample_corpus_against_brute_force(spark, data_root,
     lengths = [len(each) for each in library_tokenizer.encode_batch(texts, add_special_tokens=False)]
     expected = {limit: (count, sum(min(n, limit) for n in lengths)) for limit, count in Counter(lengths).items()}
     assert keyed(queries.token_length_histogram(spark, folder), "n_tokens", "n_docs", "truncated_tokens") == expected
+
+
+def test_limits_and_shares_at_the_edges(tokenizer):
+    histogram, empty = (length_histogram(documents(texts), tokenizer) for texts in (["a", "a b"], []))
+    assert truncated_totals(histogram, [2, 2]).collect() == [(2, 0, 3, 0)]
+    assert sorted(length_quantiles(histogram, [0, 1, 1.5]).collect()) == [(0, 1), (1, 2)]
+    assert truncated_totals(empty, [2]).isEmpty() and length_quantiles(empty, [0.5]).isEmpty()

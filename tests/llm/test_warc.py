@@ -59,6 +59,25 @@ def test_odd_pages_come_back_whole(spark, tmp_path):
     assert ("http://a.example/%C3%BC%20%0D%0AWARC-Type:%20forged",) in bag(records, "url")
 
 
+def read_in_sequence(path):
+    with gzip.open(path) as archive:
+        while archive.readline() == b"WARC/1.1\r\n":
+            fields = dict(line.decode().rstrip().split(": ", 1) for line in iter(archive.readline, b"\r\n"))
+            block = archive.read(int(fields["Content-Length"]))
+            assert archive.read(4) == b"\r\n\r\n"
+            payload = block.partition(b"\r\n\r\n")[2]
+            yield fields["WARC-Record-ID"], fields["WARC-Type"], fields.get("WARC-Refers-To"), payload
+
+
+def test_reading_in_ranges_equals_reading_from_start_to_end(tmp_path):
+    random = Random(1)
+    htmls = [prose(random, random.randint(0, 400)) + resource(b"quoted").decode() * (n % 3) for n in range(60)]
+    pages = rows_of([(n, f"http://a.example/{n}", random.choice(htmls)) for n in range(200)], PAGES)
+    records = read_archives(write_archives(pages, str(tmp_path), gzip_level=0, archive_bytes=100_000), 1500)
+    expected = Counter(record for path in tmp_path.glob("*.warc.gz") for record in read_in_sequence(path))
+    assert bag(records, "record_id", "record_type", "refers_to", "payload") == expected and len(expected) == 200
+
+
 def test_no_pages_give_no_files(tmp_path):
     files = write_archives(rows_of([], PAGES), str(tmp_path))
     assert files.isEmpty() and read_archives(files).isEmpty()
