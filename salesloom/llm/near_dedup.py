@@ -107,7 +107,7 @@ def _link_crowds(
         links = _link_tiles(tiles, texts, sketching)
         return stars if links.isEmpty() else collapse_to_stars(stars.unionByName(links))
 
-    unsettled = materialize(crowds.select("doc_id", "n_bytes", "component").distinct(), "unsettled")
+    unsettled = materialize(summarize(crowds, ["doc_id", "n_bytes", "component"], hub=F.min("hub")), "unsettled")
     buckets = rare_shingle_buckets(texts.drop("signature").join(broadcast_if_few(unsettled), "doc_id"), sketching)
     if buckets.isEmpty():
         return stars

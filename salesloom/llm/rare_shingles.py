@@ -4,50 +4,93 @@ Order all shingles from rare to common. Two documents overlap in no more than wh
 shingle on, so only a prefix of a document's order can start a link, and only with partners up to some size (Xiao, Wang,
 Lin and Yu, "Efficient Similarity Joins for Near Duplicate Detection", 2008). A template's shingles come last, so pages
 that share nothing else never meet.
+
+A crowd's documents have most of their shingles in common. So they are packed into bounded *blocks*, and only a block's
+distinct shingles are counted and fetch their totals.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesloom.llm.arrays import map_column
+from salesloom.llm.arrays import chunks, map_batches
 from salesloom.llm.joins import join_groups
 from salesloom.llm.sketches import Sketching
 from salesloom.operators.keyed import summarize
 from salesloom.sources.scratch import materialize
 
 CARRIED = ("doc_id", "n_bytes", "component")
+COUNTED = ("bucket", "holders", "least", "greatest")
 
 
 def rare_shingle_buckets(docs: DataFrame, sketching: Sketching) -> DataFrame:
     """Buckets in which any two documents of different components meet if they link.
 
-    ``docs`` has ``doc_id``, ``n_bytes``, ``component`` and ``text``. Each result has a ``bucket`` in place of the text,
-    and the document's ``slack`` there: how much larger than itself a partner may be.
+    ``docs`` has ``doc_id``, ``n_bytes``, ``component``, ``text`` and the ``hub`` of a crowd. A result has the first
+    three, a ``bucket``, and the document's ``slack`` there: how much larger than itself a partner may be.
     """
-    sets = map_column(docs, "text", lambda texts: [sketching.shingle_sets(texts).to_lists()], "shingles array<long>")
-    sets = materialize(sets.withColumn("n", F.size("shingles").cast("long")), "shingle-sets")
-    held = sets.select("doc_id", "component", F.explode("shingles").alias("bucket"))
+    blocks = materialize(_pack(docs.repartitionByRange("hub", "doc_id").sortWithinPartitions("hub"), sketching), "sets")
+    counts = blocks.select("block", F.inline(F.arrays_zip(*COUNTED)))
     # A shingle that only one component has is rarest of all, and needs no bucket.
-    counted = join_groups(held.drop("component"), _mixed_buckets(held), "bucket", "size")
-    ordered = summarize(counted, ["doc_id"], shared=F.sort_array(F.collect_list(F.struct("size", "bucket")))["bucket"])
+    totals = _mixed_buckets(counts, "least", "greatest", total=F.sum("holders"))
+    shared = join_groups(counts.select("block", "bucket"), totals, "bucket", "size")
+    orders = summarize(shared, ["block"], order=F.sort_array(F.collect_list(F.struct("total", "bucket")))["bucket"])
+    prefixes = materialize(_prefixes(blocks.drop(*COUNTED).join(orders, "block"), sketching), "prefixes")
 
-    needed, out_of = sketching.exact_threshold.as_integer_ratio()
-    places = ordered.join(sets.drop("shingles"), "doc_id").selectExpr(
-        *CARRIED, "n", "size(shared) AS n_shared", "posexplode(shared) AS (place, bucket)"
-    )
-    largest_partner = F.expr(f"bigint(n_shared - place) * {needed + out_of} DIV {needed} - n")
-    prefixes = places.withColumn("reach", largest_partner).where(f"reach * {out_of} >= n * {needed}")
-    prefixes = materialize(prefixes.drop("n_shared", "place"), "prefixes")
     limits = _mixed_buckets(prefixes, smallest=F.min("n"), widest_reach=F.max("reach"))
     hopeful = join_groups(prefixes, limits, "bucket", "size").where("smallest <= reach AND n <= widest_reach")
     hopeful = materialize(hopeful.selectExpr(*CARRIED, "bucket", "reach - n AS slack"), "hopeful")
     return materialize(join_groups(hopeful, _mixed_buckets(hopeful), "bucket", "size").drop("size"), "rare-buckets")
 
 
-def _mixed_buckets(entries: DataFrame, **measures) -> DataFrame:
-    """The ``size`` and some measures of each bucket that holds more than one component."""
-    is_mixed = F.min("component") < F.max("component")
-    buckets = summarize(entries, ["bucket"], size=F.count("*"), is_mixed=is_mixed, **measures)
+def _pack(docs: DataFrame, sketching: Sketching) -> DataFrame:
+    """A row per ``block``: its documents with their ``n`` ``shingles`` each, and the counts of its distinct shingles.
+
+    A count has the shingle as ``bucket``, its ``holders``, and the ``least`` and ``greatest`` of their components.
+    """
+    lists = [*CARRIED, "n", "shingles", *COUNTED]
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, "text"):
+            sets = sketching.shingle_sets(chunk["text"])
+            held = pa.table({"bucket": sets.values.view(np.int64), "component": chunk["component"].take(sets.owners)})
+            counts = held.group_by("bucket").aggregate([("component", kind) for kind in ("count", "min", "max")])
+            counted = counts.select(["bucket", "component_count", "component_min", "component_max"]).columns
+            columns = [*(chunk[name] for name in CARRIED), sets.sizes, held["bucket"], *counted]
+            yield pa.record_batch([chunk["doc_id"][:1], *([np.asarray(each)] for each in columns)], ["block", *lists])
+
+    return map_batches(docs, pack, ", ".join(["block long", *(f"{name} array<long>" for name in lists)]))
+
+
+def _prefixes(blocks: DataFrame, sketching: Sketching) -> DataFrame:
+    """Each document with every ``bucket`` that can start a link, and the ``reach``: the largest partner it allows."""
+    names = [*CARRIED, "n", "bucket", "reach"]
+    needed, out_of = sketching.exact_threshold.as_integer_ratio()
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                block = {name: batch[name][row].values for name in batch.column_names}
+                sizes, order = block["n"].to_numpy(), block["order"]
+                ranks = pc.index_in(block["shingles"], order).fill_null(-1).to_numpy()
+                places = np.repeat(np.arange(len(sizes)), sizes) * len(order) + ranks
+                owners, ranks = np.divmod(np.sort(places[ranks >= 0]), len(order))
+                left = np.searchsorted(owners, owners, "right") - np.arange(len(owners))
+                reach = left * (needed + out_of) // needed - sizes[owners]
+                kept = reach * out_of >= sizes[owners] * needed
+                carried = [block[name].take(owners[kept]) for name in (*CARRIED, "n")]
+                yield pa.record_batch([*carried, order.take(ranks[kept]), reach[kept]], names)
+
+    return map_batches(blocks.drop("block"), cut, ", ".join(f"{name} long" for name in names))
+
+
+def _mixed_buckets(rows: DataFrame, low: str = "component", high: str = "component", **measures: Column) -> DataFrame:
+    """The ``size`` and some measures of each bucket whose rows name more than one component."""
+    buckets = summarize(rows, ["bucket"], size=F.count("*"), is_mixed=F.min(low) < F.max(high), **measures)
     return materialize(buckets.where("is_mixed").drop("is_mixed"), "mixed-buckets")
