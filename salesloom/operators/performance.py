@@ -20,11 +20,13 @@ from salesloom.operators.attribution import (
     from_parts,
     owner_parts,
     personal_sales,
+    rounded_parts,
     team_parts,
 )
 from salesloom.operators.hierarchy import for_each_team, roll_up, select_managers, select_reps
 from salesloom.operators.keyed import lookup, project, summarize, top_per_key
 from salesloom.operators.ranking import with_rank
+from salesloom.operators.teams import team_sums
 from salesloom.sources.scratch import checkpoint
 
 # 2**13 registers give a standard error of about 1.1%.
@@ -37,7 +39,7 @@ def team_sales(sales: DataFrame, mapping: DataFrame, chains: DataFrame, by: Sequ
     """Each team's ``quantity`` and ``amount`` by any sales columns, and the leader's ``own_amount``.
 
     A fine breakdown leaves about as many rows per person as per stockist, so the shares climb the hierarchy instead.
-    For a hierarchy thousands of levels deep, pass ``personal_sales`` to ``teams.team_sums``.
+    For a hierarchy thousands of levels deep, use ranges as ``team_months`` does.
     """
     halves = {}
     for name in ("quantity", "amount"):
@@ -104,6 +106,18 @@ def target_achievement(
     )
 
 
+def team_months(
+    sales: DataFrame, mapping: DataFrame, targets: DataFrame, ranges: DataFrame, target_scale: int = LAKH
+) -> DataFrame:
+    """Each team's monthly ``sales`` and ``target`` from ``team_ranges``, at a cost that the depth does not raise."""
+    return project(
+        team_sums(_sales_and_targets(sales, mapping, targets), ranges, ["amount", "val_target"], PERIOD),
+        *("emp_id", *PERIOD),
+        sales=rounded_parts("amount"),
+        target=in_currency(F.col("val_target").cast(SHARE_SUM), target_scale),
+    )
+
+
 def product_achievement(
     sales: DataFrame,
     mapping: DataFrame,

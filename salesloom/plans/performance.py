@@ -10,8 +10,10 @@ from salesloom.jobs.release import RELEASED, Uploads, release
 from salesloom.operators import performance
 from salesloom.operators.attribution import club_products
 from salesloom.operators.hierarchy import management_chains
+from salesloom.operators.teams import team_ranges
 from salesloom.plans.defaults import ADMIN, CURRENT_MONTH, FISCAL_YEAR, UPLOAD_TIME
 from salesloom.schemas import CLUBBING, EDIT_LOG, EMPLOYEES, MAPPING, MASTER, REPORT_ROWS, SALES, TARGET_SHEET, TARGETS
+from salesloom.sources.scratch import materialize
 from salesloom.sources.warehouse import Warehouse, read_tables
 
 
@@ -34,6 +36,12 @@ def target_achievement(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.target_achievement(sales, mapping, targets, management_chains(employees))
 
 
+def team_months_by_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's monthly sales and target as differences of running sums, for hierarchies of any depth."""
+    sales, mapping, targets, employees = read_tables(spark, data_dir, SALES, MAPPING, TARGETS, EMPLOYEES)
+    return performance.team_months(sales, mapping, targets, materialize(team_ranges(employees), "team-ranges"))
+
+
 def product_achievement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's progress toward its yearly unit and value targets, product by product."""
     *tables, employees = read_tables(spark, data_dir, SALES, MAPPING, CLUBBING, TARGETS, EMPLOYEES)
