@@ -69,7 +69,7 @@ def stream_mapping_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     source = Warehouse(spark, data_dir)
     sandbox = source.sandbox(MAPPING)
     follow_mapping_updates(replay(source.read(MASTER)), source.read(SALES), sandbox).awaitTermination()
-    return credited_totals(sandbox).read().drop("quantity_parts", "amount_parts")
+    return credited_totals(sandbox).read().drop("quantity_parts", "amount_parts", "bucket")
 
 
 def stream_live_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from salesloom.functions.fiscal import PERIOD
 from salesloom.functions.money import total
 from salesloom.functions.text import strip
-from salesloom.operators.attribution import PARTS, owner_totals
+from salesloom.operators.attribution import owner_totals, rounded_parts
 from salesloom.operators.keyed import project, summarize
 from salesloom.operators.master import current_master
 from salesloom.schemas import MAPPING
@@ -20,15 +20,16 @@ from salesloom.sources.warehouse import Warehouse
 from salesloom.streaming.inbox import start, state_partitions
 
 EXACT_TOTALS = ("row_count", "quantity_parts", "amount_parts")
+OWNER_BUCKETS = 16
 
 
 def credited_totals(warehouse: Warehouse) -> StoredTable:
     """The table kept by ``follow_mapping_updates``. The parts are the exact sums behind the rounded figures."""
     columns = (
         "be_emp_id string, period_year int, period_month int, row_count bigint, quantity decimal(28,4), "
-        "amount decimal(28,4), quantity_parts decimal(38,2), amount_parts decimal(38,2)"
+        "amount decimal(28,4), quantity_parts decimal(38,2), amount_parts decimal(38,2), bucket int"
     )
-    return warehouse.derived("credited_totals", ["period_year"], StructType.fromDDL(columns))
+    return warehouse.derived("credited_totals", ["bucket"], StructType.fromDDL(columns))
 
 
 def follow_mapping_updates(
@@ -38,7 +39,8 @@ def follow_mapping_updates(
 
     The query's state holds each stockist's update with the greatest ``row_no``, so late and repeated ones change
     nothing. The sales are summed per stockist and period once, and a batch moves only the sums of the stockists that it
-    touches. Every start derives the totals afresh from the mapping as stored, so no stop can move sales twice.
+    touches, rewriting only their owners' buckets of the totals. Every start derives the totals afresh from the mapping
+    as stored, so no stop can move sales twice.
     """
     mapping, totals = warehouse.table(MAPPING), credited_totals(warehouse)
     sums = {"lines": F.count("*"), "quantity": total("quantity"), "amount": total("amount")}
@@ -55,7 +57,7 @@ def follow_mapping_updates(
         taken = owner_totals(moving, old.join(codes, is_updated, "left_semi"))
         moves = owner_totals(moving, new).union(taken.withColumns({name: -F.col(name) for name in EXACT_TOTALS}))
         moves = materialize(moves, "moved-sales")
-        touched = totals.partitions_of(moves)
+        touched = totals.partitions_of(_with_figures(moves))
         both = totals.read(touched).select(*moves.columns).union(moves)
         summed = summarize(both, ["be_emp_id", *PERIOD], **{name: F.sum(name) for name in EXACT_TOTALS})
         totals.replace_partitions(_with_figures(summed.where("row_count > 0")), touched)
@@ -66,4 +68,5 @@ def follow_mapping_updates(
 
 
 def _with_figures(exact: DataFrame) -> DataFrame:
-    return exact.withColumns({name: F.round(F.col(f"{name}_parts") / PARTS, 4) for name in ("quantity", "amount")})
+    figures = {name: rounded_parts(f"{name}_parts") for name in ("quantity", "amount")}
+    return exact.withColumns(figures | {"bucket": F.pmod(F.hash("be_emp_id"), F.lit(OWNER_BUCKETS))})
