@@ -21,10 +21,7 @@ RUN_ROWS = 10_000
 
 def partition_files(table: StoredTable) -> DataFrame:
     """The number of ``files`` that make up each partition, and their ``bytes``."""
-    if not table.version().folders:
-        return table.read().selectExpr(*table.partition_by, "0L AS files", "0L AS bytes")
-    files = table.read().select(*table.partition_by, "_metadata.file_path", "_metadata.file_size").distinct()
-    return summarize(files, table.partition_by, files=F.count("*"), bytes=F.sum("file_size"))
+    return summarize(table.files(), table.partition_by, files=F.count("*"), bytes=F.sum("bytes"))
 
 
 def compact(table: StoredTable, file_bytes: int = FILE_BYTES) -> StoredTable:

@@ -121,6 +121,14 @@ class StoredTable:
         version = self._version(number)
         return self._read_folders(version, version.folders)
 
+    def files(self) -> DataFrame:
+        """The partition and the ``bytes`` of each file, from Spark's listing. No file is opened."""
+        columns = [f"int({name}) AS {name}" for name in self.partition_by]
+        if not (folders := [f"{self.path}/{name}" for name in self.version().folders]):
+            return self.read().selectExpr(*columns, "0L AS bytes")
+        listed = self.spark.read.load(folders, "binaryFile", basePath=f"{self.path}/data")
+        return listed.selectExpr(*columns, "length AS bytes")
+
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions in which the rows would fall: a list of folder names, not of data."""
         if not self.partition_by:
