@@ -121,3 +121,20 @@ def test_watching_takes_what_has_arrived(stocked, run, tmp_path):
     run("watch", "--job", "unmapped", "--inbox", tmp_path / "inbox")
     expected = duckdb_over(stocked.path).sql(sql_definition("stream_unmapped_stockists")).to_arrow_table()
     assert_same_rows(watch_list(stocked).read().drop("first_id", "bucket").toArrow(), expected)
+
+
+def test_the_commands_that_load_check_and_look_up(warehouse, run, files, capsys):
+    (files / "sent").mkdir()
+    (files / "sent" / "north.csv").write_text("stockist_code,amount\nS1,5\nS1,5\n")
+    run("refresh-mapping", "--workbook", files / "master.xlsx")
+    run("import-delivery", "--path", files / "sent", "--by", "E2", "--at", "2027-01-07T09:00")
+    run("store-for-lookup", "--store", files / "store", "--buckets", 2)
+
+    def shown(*arguments):
+        run(*arguments)
+        return capsys.readouterr().out
+
+    assert "10.0000" in shown("look-up", "--store", files / "store", "--by", "stockist", "--code", "S1")
+    assert "2027-01-07 09:00" in shown("sql", "--statement", "SELECT upload_group_id FROM get_uploaded_files()")
+    assert SALES.name not in shown("check-keys", "--output", files / "keys")
+    assert TARGET_SHEET_NAME in shown("catalog-sheets", "--workbooks", files, "--output", files / "catalogue")
