@@ -5,8 +5,8 @@ Two bag-of-n-grams models are counted over hashed tokens and token pairs: one on
 raw corpus. A document's weight is its likelihood ratio under the two. Adding Gumbel noise to the log weights and
 keeping the top ``k`` draws ``k`` documents without replacement, in proportion to their weights.
 
-The corpus is scanned twice per draw and its texts are not shuffled. What is summed, collected and sent to the tasks is
-a few tables of ``BUCKETS`` numbers and the ids of a bounded sample of examples, whatever the size of the corpus.
+The corpus is scanned twice per draw and its texts are not shuffled. All that is collected and sent to the tasks is
+a table of ``BUCKETS`` ratios and the ids of a bounded sample of examples, whatever the size of the corpus.
 """
 
 from __future__ import annotations
@@ -34,6 +34,8 @@ BUCKETS = (1 << TOKEN_BITS) + (1 << PAIR_BITS)
 REPEAT_BUCKET = BUCKETS - 1
 COUNT_COLUMNS = [f"count_{n}" for n in range(32)]
 COUNT_BATCH_ROWS = 4096
+# The rows of counts that hold one kind, and those of each kind from which a task computes ratios at a time.
+KIND_ROWS, SLICE_ROWS = BUCKETS // len(COUNT_COLUMNS), 64
 
 SMOOTHING = 0.5
 # The target model departs from the raw one only in buckets whose count is this many standard deviations from it.
@@ -133,7 +135,7 @@ def resample(
     fitted = known.where(~(F.col("wanted") & held_out))
     lot = F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id").cast("long")), F.lit(max(fitted.count(), 1)))
     labelled = corpus.join(broadcast_if_few(fitted.where(lot < max_examples)), "doc_id", "left")
-    sampler = Sampler(_log_ratios(_count_ngrams(labelled, after, contrast), contrast), seed)
+    sampler = Sampler(_fit(_count_ngrams(labelled, after, contrast), contrast), seed)
 
     worth = F.when(~F.col("wanted"), -1).when(F.col("wanted") & held_out, FOLDS * loss_cost).otherwise(0)
     keyed = summarize(_weigh(corpus, sampler, after), ["doc_id"], log_weight=F.min("log_weight"), key=F.min("key"))
@@ -174,7 +176,7 @@ def _once_per_document(buckets: Ragged) -> np.ndarray:
     return owned[np.diff(owned, prepend=-1) > 0] % BUCKETS
 
 
-def _count_ngrams(labelled: DataFrame, after: Sequence[Sampler], contrast: bool) -> Counts:
+def _count_ngrams(labelled: DataFrame, after: Sequence[Sampler], contrast: bool) -> DataFrame:
     """Count in one scan of the documents, whose ``wanted`` is null unless they are examples.
 
     A task emits its totals once, many buckets to a row. Examples are counted as documents only for a ``contrast``.
@@ -199,35 +201,46 @@ def _count_ngrams(labelled: DataFrame, after: Sequence[Sampler], contrast: bool)
 
     schema = ", ".join(f"{name} long" for name in ["row", *COUNT_COLUMNS])
     sums = {name: F.sum(name) for name in COUNT_COLUMNS}
-    summed = summarize(map_batches(labelled, count, schema), ["row"], **sums).toArrow()
-    totals = np.zeros(shape, np.int64)
-    for n, name in enumerate(COUNT_COLUMNS):
-        totals.reshape(-1, len(COUNT_COLUMNS))[summed["row"].to_numpy(), n] = summed[name].to_numpy()
-    return Counts(*totals)
+    return materialize(summarize(map_batches(labelled, count, schema), ["row"], **sums), "ngram-counts")
 
 
-def _deviance(seen: np.ndarray, overall: np.ndarray) -> np.ndarray:
-    """How far counts are from their share of the overall ones, in squared standard deviations.
+def _fit(counted: DataFrame, contrast: bool) -> np.ndarray:
+    """The log ratios of all buckets. Tasks compute them slice by slice, as the counts are eight times as large."""
+    placed = counted.selectExpr("*", f"row DIV {KIND_ROWS} AS kind", f"row % {KIND_ROWS} DIV {SLICE_ROWS} AS slice")
+    by_kind = dict(summarize(placed, ["kind"], total=F.expr(f"sum({' + '.join(COUNT_COLUMNS)})")).collect())
+    totals = Counts(*(by_kind.get(kind, 0) for kind in range(len(Counts._fields))))
+
+    def fit_slice(rows: pa.Table) -> pa.Table:
+        table = np.zeros((len(totals), SLICE_ROWS, len(COUNT_COLUMNS)), np.int64)
+        table[rows["kind"], rows["row"].to_numpy() % SLICE_ROWS] = np.column_stack([rows[n] for n in COUNT_COLUMNS])
+        ratios = _log_ratios(Counts(*table.reshape(len(totals), -1)), totals, contrast)
+        return pa.table({"slice": rows["slice"][:1], "ratios": [ratios.tobytes()]})
+
+    slices = np.zeros((KIND_ROWS // SLICE_ROWS, SLICE_ROWS * len(COUNT_COLUMNS)), np.int32)
+    for number, ratios in placed.groupBy("slice").applyInArrow(fit_slice, "slice long, ratios binary").collect():
+        slices[number] = np.frombuffer(ratios, np.int32)
+    return slices.ravel()
+
+
+def _deviance(seen: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """How far counts are from the expected ones, in squared standard deviations.
 
     This is the Poisson deviance, which unlike a normal approximation also holds for rare tokens.
     """
-    expected = _scaled_to(seen, overall)
     return 2 * (seen * np.log(np.divide(seen, expected, out=np.ones(len(seen)), where=seen > 0)) - seen + expected)
 
 
-def _scaled_to(seen: np.ndarray, overall: np.ndarray) -> np.ndarray:
-    return overall * (seen.sum() / max(overall.sum(), 1))
-
-
-def _log_ratios(counts: Counts, contrast: bool) -> np.ndarray:
-    """The log of each bucket's target probability over its raw probability, in units of ``RESOLUTION``."""
+def _log_ratios(counts: Counts, totals: Counts, contrast: bool) -> np.ndarray:
+    """The log of some buckets' target probability over their raw probability, in units of ``RESOLUTION``."""
     raw, target, wanted, unwanted = counts
+    expected = raw * (totals.target / max(totals.raw, 1))
     if contrast:
-        both = wanted + unwanted
-        differs = _deviance(wanted, both) + _deviance(unwanted, both) > CONTRAST_SIGNIFICANCE**2
+        shares = (wanted + unwanted) / max(totals.wanted_docs + totals.unwanted_docs, 1)
+        apart = _deviance(wanted, shares * totals.wanted_docs) + _deviance(unwanted, shares * totals.unwanted_docs)
+        differs = apart > CONTRAST_SIGNIFICANCE**2
     else:
-        differs = _deviance(target, raw) > SIGNIFICANCE**2
-    ratios = (target + SMOOTHING) / (_scaled_to(target, raw) + SMOOTHING)
+        differs = _deviance(target, expected) > SIGNIFICANCE**2
+    ratios = (target + SMOOTHING) / (expected + SMOOTHING)
     return np.rint(differs * np.log(ratios) / RESOLUTION).astype(np.int32)
 
 
