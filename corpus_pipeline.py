@@ -25,9 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesloom.llm.bpe import encode_and_decode, load_tokenizer
-from salesloom.llm.decontamination import Matching, find_leaks
+from salesloom.llm.decontamination import search_index
 from salesloom.llm.importance import classify_quality
 from salesloom.llm.joins import broadcast_if_few, having_key
+from salesloom.llm.leak_index import Matching, index_benchmark
 from salesloom.llm.line_dedup import without_repeated_lines
 from salesloom.llm.near_dedup import near_duplicate_groups
 from salesloom.llm.queries import read_table
@@ -72,8 +73,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a whole benchmark item, even with edits. Null and empty texts stay."""
-    benchmark, whole_items = read_table(spark, sf_dir, "benchmark"), Matching(partial_share=1)
-    return _without(docs, lambda texts: find_leaks(texts, benchmark, whole_items), _originals(docs, sf_dir))
+    whole_items = index_benchmark(read_table(spark, sf_dir, "benchmark"), Matching(partial_share=1))
+    return _without(docs, lambda texts: search_index(texts, whole_items), _originals(docs, sf_dir))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,21 +1,17 @@
 """Benchmark items that have leaked into a corpus, word for word or with edits.
 
-What is looked for are *targets*: each whole item, and a stated share of it from either end. Targets are cut into
-*passages*, which are indexed by size under the keys of ``cgk``. A task slides a window of every such size over its
-documents and hashes the windows the same way. Around each collision it aligns the whole target by exact edit distance.
-It skips only windows that provably match nothing: those with too few known word pairs or too few different words.
+A task slides a window of every size of passage in ``leak_index`` over its documents, and hashes the windows as the
+passages were hashed. Around each collision it aligns the whole target by exact edit distance. It skips only windows
+that provably match nothing: those with too few known word pairs or too few different words.
 
-The corpus is not shuffled. The index is built in blocks of at most ``BLOCK_WORDS`` words, one at a time, and the
-corpus is scanned once for each.
+The corpus is read once and is not shuffled. A task holds a bounded number of its words, and takes them through the
+blocks of the index one by one.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cache, reduce
-from typing import NamedTuple
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,69 +20,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from salesloom.llm.arrays import Ragged, chunks, hash_together, map_batches, map_column, ranges
-from salesloom.llm.cgk import WalkHashes, best_alignment, hashes_for_recall
+from salesloom.llm.arrays import Ragged, chunks, map_batches, ranges
+from salesloom.llm.cgk import best_alignment
 from salesloom.llm.columns import valid_text
+from salesloom.llm.leak_index import (
+    BLOCK_WORDS,
+    PASSAGE_WORDS,
+    Block,
+    Index,
+    Matching,
+    Passages,
+    Targets,
+    index_benchmark,
+    pair_slots,
+    read_block,
+    variety,
+)
 from salesloom.llm.words import normal_words
 from salesloom.operators.keyed import project, summarize
 from salesloom.sources.scratch import materialize
 
-# This bounds the windows and changes no result: if a whole target is within the edit rate, so is one of its passages.
-PASSAGE_WORDS = 64
-# An index takes about 100 bytes a word with the default settings.
-BLOCK_WORDS = 1_000_000
+# The hashed words, at 8 bytes each, that a task gathers before it reads through an index of several blocks.
+HELD_WORDS = 16_000_000
 WINDOWS_AT_ONCE = 1024
 
-_tuned_hashes = cache(hashes_for_recall)
-
-
-@dataclass(frozen=True)
-class Matching:
-    """What counts as a leak.
-
-    A document is contaminated if it holds a whole item, of any length, with at most ``edit_rate`` of its words
-    replaced, inserted or deleted. Copies with that many edits are found with a probability of about ``recall``, closer
-    ones more often and exact ones always. A copy of only the first or the last ``partial_share`` of an item, such as a
-    question without its answer, is reported apart as a partial leak. A share of 1 looks for none.
-    """
-
-    edit_rate: float = 0.2
-    recall: float = 0.99
-    partial_share: float = 0.5
-
-    def __post_init__(self) -> None:
-        if not (0 <= self.edit_rate <= 0.25 and 0 < self.recall < 1 and 0 < self.partial_share <= 1):
-            raise ValueError(f"no index meets {self}")
-
-    def edits(self, size: int) -> int:
-        return int(size * self.edit_rate + 1e-9)
-
-
-class _Target(NamedTuple):
-    """Some words to look for, with each item that they stand for and whether they are only a part of it."""
-
-    words: np.ndarray
-    items: set[tuple[int, bool]]
-
-
-class _Passages(NamedTuple):
-    """The distinct passages of one size, and their sorted keys with the passage of each.
-
-    A passage's ``places`` are the targets that hold it, by number, each with the word at which it starts there.
-    """
-
-    words: np.ndarray
-    places: list[list[tuple[int, int]]]
-    edits: int
-    least_variety: int
-    hashes: WalkHashes
-    keys: np.ndarray
-    passage_of_key: np.ndarray
-
-    @property
-    def size(self) -> int:
-        return self.words.shape[1]
-
 
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), block_words: int = BLOCK_WORDS
@@ -102,10 +59,31 @@ def find_leaks(
     Null and empty texts, on either side, match nothing, and long ones are searched whole. Repeated rows on either side
     add nothing, and a null id is reported as it is. Other columns are not read. An empty table gives no rows.
     """
+    return search_index(docs, index_benchmark(benchmark, matching, block_words))
+
+
+def search_index(docs: DataFrame, index: Index) -> DataFrame:
+    """``find_leaks`` with an index from ``index_benchmark``, so that several corpora can share one."""
+    columns = "doc_id long, item_id long, n_words long, edits long, first_word long, last_word long, partial boolean"
+    schema = StructType.fromDDL(columns)
+    arrow_schema = to_arrow_schema(schema)
+    # A single block stays loaded, so nothing is gained by gathering words for it.
+    held_words = HELD_WORDS if len(index.blocks) > 1 else 0
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        load = lru_cache(maxsize=1)(read_block)
+        for held in _hashed_runs(batches, held_words):
+            for block in map(load, index.blocks):
+                for doc_ids, words in held:
+                    leaks = [
+                        dict(zip(arrow_schema.names, (doc_ids[doc], *leak), strict=True))
+                        for doc, starts in _candidates(words, block, index).items()
+                        for leak in _confirmed(words.row(doc), starts, block.targets, index.matching)
+                    ]
+                    yield pa.RecordBatch.from_pylist(leaks, arrow_schema)
+
     corpus = project(docs, doc_id=F.col("doc_id").cast("long"), text=valid_text())
-    blocks = _target_blocks(benchmark, matching, block_words)
-    found = [materialize(_search(corpus, targets, matching), "leaks") for targets in blocks]
-    return reduce(DataFrame.union, found).distinct()
+    return materialize(map_batches(corpus, search, schema), "leaks").distinct()
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -136,75 +114,18 @@ def leak_frequencies(leaks: DataFrame) -> DataFrame:
     return summarize(leaks.where("NOT partial"), ["item_id", "n_words"], n_docs=F.count("*"))
 
 
-def _target_blocks(benchmark: DataFrame, matching: Matching, block_words: int) -> Iterator[list[_Target]]:
-    """The distinct targets in at least one block. Those of an item stay together."""
-    block: dict[bytes, _Target] = {}
-    n_words = 0
-    items = project(benchmark, item_id=F.col("item_id").cast("long"), text=valid_text())
-    hashed = map_column(items, "text", lambda texts: [normal_words(texts).to_binary()], "words binary")
-    for item_id, packed in hashed.where("length(words) > 0").toLocalIterator():
-        whole = np.frombuffer(packed, np.uint64)
-        share = math.ceil(len(whole) * matching.partial_share)
-        targets = [whole, whole[:share], whole[-share:]] if share < len(whole) else [whole]
-        if block and n_words + sum(map(len, targets)) > block_words:
-            yield list(block.values())
-            block, n_words = {}, 0
-        for words in targets:
-            block.setdefault(words.tobytes(), _Target(words, set())).items.add((item_id, len(words) < len(whole)))
-            n_words += len(words)
-    yield list(block.values())
-
-
-def _index(targets: list[_Target], matching: Matching) -> list[_Passages]:
-    by_size: dict[int, dict[bytes, list]] = {}
-    for number, target in enumerate(targets):
-        start = 0
-        for passage in np.array_split(target.words, math.ceil(len(target.words) / PASSAGE_WORDS)):
-            by_size.setdefault(len(passage), {}).setdefault(passage.tobytes(), []).append((number, start))
-            start += len(passage)
-    index = []
-    for size, places in by_size.items():
-        words = np.frombuffer(b"".join(places), np.uint64).reshape(-1, size)
-        edits = matching.edits(size)
-        hashes = _tuned_hashes(size, edits, matching.recall)
-        keys = hashes.keys(words).ravel()
-        order = np.argsort(keys).astype(np.int32)
-        # An edit takes away at most one of a passage's different words.
-        least_variety = int(_variety(words).min()) - edits
-        lookup = hashes, keys[order], order // hashes.tables
-        index.append(_Passages(words, list(places.values()), edits, least_variety, *lookup))
-    return index
-
-
-def _variety(windows: np.ndarray) -> np.ndarray:
-    return np.count_nonzero(np.diff(np.sort(windows)), axis=1) + 1
-
-
-def _pair_slots(words: np.ndarray, slots: int) -> np.ndarray:
-    """Where each pair of neighbouring words falls in a table whose length is a power of two."""
-    return (hash_together([words[..., :-1], words[..., 1:]]) & slots - 1).view(np.int64)
-
-
-def _search(corpus: DataFrame, targets: list[_Target], matching: Matching) -> DataFrame:
-    columns = "doc_id long, item_id long, n_words long, edits long, first_word long, last_word long, partial boolean"
-    schema, index = StructType.fromDDL(columns), _index(targets, matching)
-    arrow_schema = to_arrow_schema(schema)
-    # For each hashed word pair, one bit for every size of passage that holds it.
-    sizes_with_pair = np.zeros(1 << max(16, sum(passages.words.size for passages in index).bit_length()), np.uint64)
-    for passages in index:
-        sizes_with_pair[_pair_slots(passages.words, len(sizes_with_pair))] |= 1 << passages.size - 1
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, "text"):
-            words, doc_ids = normal_words(chunk["text"]), chunk["doc_id"].to_pylist()
-            leaks = [
-                dict(zip(arrow_schema.names, (doc_ids[doc], *leak), strict=True))
-                for doc, starts in _candidates(words, index, sizes_with_pair).items()
-                for leak in _confirmed(words.row(doc), starts, targets, matching)
-            ]
-            yield pa.RecordBatch.from_pylist(leaks, arrow_schema)
-
-    return map_batches(corpus, search, schema)
+def _hashed_runs(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[list[tuple[list, Ragged]]]:
+    """The ids and hashed words of each chunk of documents, in runs that end once they hold ``limit`` of either."""
+    held, size = [], 0
+    for chunk in chunks(batches, "text"):
+        words = normal_words(chunk["text"])
+        held.append((chunk["doc_id"].to_pylist(), words))
+        size += len(words.values) + len(chunk)
+        if size >= limit:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
 
 
 def _possible_starts(known_pairs: np.ndarray, size: int, edits: int) -> np.ndarray:
@@ -218,45 +139,50 @@ def _possible_starts(known_pairs: np.ndarray, size: int, edits: int) -> np.ndarr
     return ranges(earliest, latest + 1 - earliest)
 
 
-def _collisions(words: np.ndarray, starts: np.ndarray, passages: _Passages) -> Iterator[tuple[int, int]]:
+def _collisions(words: np.ndarray, starts: np.ndarray, passages: Passages, index: Index) -> Iterator[tuple[int, int]]:
     """The start of a window and a passage, whenever the two share a key in some table."""
+    hashes = index.hashes[passages.size]
+    # An edit takes away at most one of a passage's different words.
+    least_variety = passages.least_variety - index.matching.edits(passages.size)
     for first in range(0, len(starts), WINDOWS_AT_ONCE):
         some = starts[first : first + WINDOWS_AT_ONCE]
         windows = words.take(some[:, None] + np.arange(passages.size), mode="clip")
-        if not (varied := _variety(windows) >= passages.least_variety).any():
+        if not (varied := variety(windows) >= least_variety).any():
             continue
-        keys = passages.hashes.keys(windows[varied]).ravel()
+        keys = hashes.keys(windows[varied]).ravel()
         low = passages.keys.searchsorted(keys)
         hits = np.flatnonzero(passages.keys.take(low, mode="clip") == keys)
         counts = passages.keys.searchsorted(keys[hits], "right") - low[hits]
-        found = np.repeat(some[varied][hits // passages.hashes.tables], counts)
+        found = np.repeat(some[varied][hits // hashes.tables], counts)
         yield from set(zip(found.tolist(), passages.passage_of_key[ranges(low[hits], counts)].tolist(), strict=True))
 
 
-def _candidates(words: Ragged, index: list[_Passages], sizes_with_pair: np.ndarray) -> dict[int, dict[int, tuple]]:
+def _candidates(words: Ragged, block: Block, index: Index) -> dict[int, dict[int, tuple]]:
     """For each document and target, the least and the greatest word at which a collision suggests that it starts."""
-    masks = sizes_with_pair[_pair_slots(words.values, len(sizes_with_pair))]
+    sizes_with_pair = block.targets.sizes_with_pair
+    masks = sizes_with_pair[pair_slots(words.values, len(sizes_with_pair))]
     known, candidates = np.flatnonzero(masks), {}
     masks = masks[known]
-    for passages in index:
+    for passages in block.passages:
         if passages.size == 1:
             starts = np.flatnonzero(np.isin(words.values, passages.words))
         else:
-            starts = _possible_starts(known[masks & 1 << passages.size - 1 != 0], passages.size, passages.edits)
-        for start, passage in _collisions(words.values, starts, passages):
+            of_size = known[masks & 1 << passages.size - 1 != 0]
+            starts = _possible_starts(of_size, passages.size, index.matching.edits(passages.size))
+        for start, passage in _collisions(words.values, starts, passages, index):
             doc = int(words.bounds.searchsorted(start, "right")) - 1
-            for target, offset in passages.places[passage]:
+            for target, offset in passages.places_of(passage):
                 at = start - int(words.bounds[doc]) - offset
                 low, high = candidates.setdefault(doc, {}).get(target, (at, at))
                 candidates[doc][target] = min(low, at), max(high, at)
     return candidates
 
 
-def _confirmed(words: np.ndarray, starts: dict[int, tuple], targets: list[_Target], matching: Matching) -> list[tuple]:
+def _confirmed(words: np.ndarray, starts: dict[int, tuple], targets: Targets, matching: Matching) -> list[tuple]:
     """One document's leaks: the candidates whose whole target is within the edit bound, longest target first."""
     leaks, whole = [], set()
-    for number in sorted(starts, key=lambda number: -len(targets[number].words)):
-        (wanted, items), (low, high) = targets[number], starts[number]
+    for number in sorted(starts, key=lambda number: -len(targets.words_of(number))):
+        wanted, items, (low, high) = targets.words_of(number), targets.items_of(number), starts[number]
         open_items = [(item_id, partial) for item_id, partial in items if not (partial and item_id in whole)]
         # A window may collide some words before or after its passage, which the edits may have shifted too.
         allowed = matching.edits(len(wanted))

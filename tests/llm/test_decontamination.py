@@ -5,9 +5,10 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from salesloom.llm import queries
+from salesloom.llm import decontamination, queries
 from salesloom.llm.cgk import best_alignment
-from salesloom.llm.decontamination import Matching, find_leaks, flag_contaminated, leak_frequencies
+from salesloom.llm.decontamination import find_leaks, flag_contaminated, leak_frequencies, search_index
+from salesloom.llm.leak_index import Matching, index_benchmark, read_block
 from tests.llm.corpus import documents, edit_distance, edited, prose, random_words, rows_of, with_clashing_columns
 from tests.support import bag, keyed
 
@@ -99,6 +100,28 @@ def test_a_copy_does_not_run_across_two_documents():
     assert bag(find_leaks(halves, benchmark(" ".join(words))), "n_words", "partial") == {(15, True): 2}
 
 
+def test_many_blocks_split_a_hot_item_and_take_one_pass_over_the_corpus(spark, monkeypatch):
+    texts = [prose(Random(number), 10) for number in range(100)]
+    rows = [*enumerate(texts), *((item_id, texts[0]) for item_id in [None, *range(100, 200)])]
+    index = index_benchmark(rows_of(rows, "item_id long, text string"), Matching(partial_share=1), block_words=250)
+    items_in_blocks = [len(read_block(address).targets.items) for address in index.blocks]
+    assert len(items_in_blocks) == 9 and sum(items_in_blocks) == len(rows) and max(items_in_blocks) < 50
+
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    # One task gets three chunks of rows, and holds two at a time.
+    monkeypatch.setattr(decontamination, "HELD_WORDS", 2000)
+    docs = documents([texts[n // 25] if n % 25 == 0 else "" for n in range(2500)]).coalesce(1)
+    leaks = search_index(docs.mapInArrow(counting, docs.schema), index)
+    assert bag(leaks, "doc_id", "item_id") == Counter((25 * texts.index(text), item_id) for item_id, text in rows)
+    assert rows_read.value == 2500
+
+
 def test_odd_rows():
     random = Random(4)
     item = prose(random, 20)
