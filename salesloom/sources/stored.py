@@ -38,6 +38,9 @@ Partition = tuple[int | None, ...]
 # The folder name that Spark gives to a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# The name of the folders of a table that is kept in buckets.
+BUCKET = "stored_bucket"
+
 # In a table without partitions, an append takes in the earlier small ones once there are this many of them.
 SMALL_APPENDS, SMALL_ROWS = 16, 250_000
 
@@ -62,6 +65,7 @@ class Version:
     steps: dict[str, int] = field(default_factory=dict)
     last_id: int = 0
     small_folders: list[str] = field(default_factory=list)
+    bucket: str | None = None
 
     def includes(self, step: Step | None) -> bool:
         return step is not None and self.steps.get(step.job, -1) >= step.number
@@ -131,9 +135,20 @@ class StoredTable:
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions in which the rows would fall: a list of folder names, not of data."""
-        if not self.partition_by:
+        bucket = None if self.partition_by else self.version().bucket
+        if not (columns := [F.expr(bucket)] if bucket else self.partition_by):
             return [()]
-        return [tuple(values) for values in rows.select(*self.partition_by).distinct().collect()]
+        return [tuple(values) for values in rows.select(*columns).distinct().collect()]
+
+    def keep_in_buckets(self, bucket: str) -> None:
+        """Partition a table that has no partition columns by an integer SQL expression, unless it is so already.
+
+        Readers see no new column, and every later writer keeps the layout.
+        """
+        if self.partition_by:
+            raise ValueError(f"{self.path} is partitioned by {', '.join(self.partition_by)}")
+        if self.version().bucket != bucket:
+            self._change(self.read(), None, retired=None, bucket=bucket)
 
     def append(self, rows: DataFrame, step: Step | None = None, *, bulk: bool = False) -> None:
         """Add the rows."""
@@ -184,9 +199,12 @@ class StoredTable:
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
         return reader.parquet(*[f"{self.path}/{name}" for name in folders]).select(*schema.fieldNames())
 
-    def _change(self, rows: DataFrame, step: Step | None, retired: Sequence[Partition] | None) -> None:
+    def _change(
+        self, rows: DataFrame, step: Step | None, retired: Sequence[Partition] | None, bucket: str | None = None
+    ) -> None:
         """Write the rows, then publish them in place of the retired partitions; None retires the whole table."""
         before = self.version()
+        bucket = bucket or before.bucket
         if before.includes(step):
             log.info("%s already has %s", self.path, step)
             return
@@ -200,7 +218,7 @@ class StoredTable:
 
         write = OwnFolder(self.spark, self.path, "data/write=w")
         _own_writes[self.address].append(write)
-        schema, count, greatest_id = self._write(rows, write.path, before.last_id + 1)
+        schema, count, greatest_id = self._write(rows, write.path, before.last_id + 1, bucket)
         added = [write.name] if count else []
         after = Version(
             number=before.number + 1,
@@ -208,21 +226,30 @@ class StoredTable:
             folders=kept + added,
             steps=before.steps | ({step.job: step.number} if step else {}),
             last_id=max(before.last_id, greatest_id or 0),
-            small_folders=small + added if count < SMALL_ROWS and not self.partition_by else small,
+            small_folders=small + added if count < SMALL_ROWS and not (self.partition_by or bucket) else small,
+            bucket=bucket,
         )
         self._folder.publish_text(_version_file(after.number), json.dumps(asdict(after)))
         log.info("%s is now at version %d", self.path, after.number)
         views.refresh(self.spark, self.address, lambda session: StoredTable(session, self.path).read())
 
-    def _write(self, rows: DataFrame, path: str, next_id: int) -> tuple[StructType, int, int | None]:
+    def _write(
+        self, rows: DataFrame, path: str, next_id: int, bucket: str | None
+    ) -> tuple[StructType, int, int | None]:
         """Write the rows and return their schema, number and greatest id, as seen on the way."""
-        if has_ids := "id" in rows.columns:
+        columns = rows.columns
+        if bucket:
+            rows = rows.withColumn(BUCKET, F.expr(bucket)).hint("rebalance", BUCKET)
+        if has_ids := "id" in columns:
             # Ids are drawn by the writing task itself, so a retried task cannot clash with one that has finished.
             rows = rows.withColumn("id", F.coalesce("id", F.monotonically_increasing_id() + next_id))
         seen = Observation()
         measures = F.count("*").alias("count"), F.max("id" if has_ids else F.lit(0)).alias("greatest_id")
-        written = save(rows.observe(seen, *measures), path, self.partition_by)
-        return written.select(*rows.columns).schema, seen.get["count"], seen.get["greatest_id"]
+        written = save(rows.observe(seen, *measures), path, self._layout(bucket))
+        return written.select(*columns).schema, seen.get["count"], seen.get["greatest_id"]
+
+    def _layout(self, bucket: str | None) -> tuple[str, ...]:
+        return (BUCKET,) if bucket else self.partition_by
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Gather a small partition's rows into one file, and split a large one over many tasks."""
@@ -232,10 +259,13 @@ class StoredTable:
         """The table's folders inside and outside some partitions. A write is only listed in parts if it spans both."""
         if not partitions:
             return [], version.folders
-        endings = tuple(self._folder_ending(partition) for partition in partitions)
+        if () in partitions:
+            return version.folders, []
+        layout = self._layout(version.bucket)
+        endings = tuple(_folder_ending(layout, partition) for partition in partitions)
         inside, outside = [], []
         for folder in version.folders:
-            below = "".join(f"/{column}=*" for column in self.partition_by if f"/{column}=" not in folder)
+            below = "".join(f"/{column}=*" for column in layout if f"/{column}=" not in folder)
             leaves = self._folder.glob(folder + below) if below else [folder]
             among = [leaf for leaf in leaves if leaf.endswith(endings)]
             others = [leaf for leaf in leaves if not leaf.endswith(endings)]
@@ -243,9 +273,10 @@ class StoredTable:
             outside += [folder] if others and not among else others
         return inside, outside
 
-    def _folder_ending(self, partition: Partition) -> str:
-        values = [NULL_PARTITION if value is None else value for value in partition]
-        return "".join(f"/{column}={value}" for column, value in zip(self.partition_by, values, strict=True))
+
+def _folder_ending(layout: Sequence[str], partition: Partition) -> str:
+    values = [NULL_PARTITION if value is None else value for value in partition]
+    return "".join(f"/{column}={value}" for column, value in zip(layout, values, strict=True))
 
 
 def _version_file(number: int) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -12,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from salesloom.functions.fiscal import since_year_one
+from salesloom.sources.files import Folder, path_of
 from salesloom.sources.scratch import scratch_folder
 from salesloom.sources.warehouse import Warehouse
 from salesloom.sources.workbooks import WORKBOOK_FILES
@@ -34,6 +36,23 @@ def watch_workbooks(spark: SparkSession, inbox: str, files_per_batch: int = 1_00
     return spark.readStream.load(inbox, "binaryFile", schema, **options).selectExpr("path AS file_name", "content")
 
 
+def files_of_batch(warehouse: Warehouse, name: str, batch_id: int) -> DataFrame:
+    """The ``file_name`` of every file, even an empty one, in the running batch of a named query on a single folder.
+
+    Spark has noted them in the query's progress folder by then, so the inbox need not be listed again.
+    """
+    progress = Folder(warehouse.spark, _progress_folder(warehouse, name))
+
+    def last_listing(batch: int) -> int:
+        return json.loads(progress.read_text(f"offsets/{batch}").splitlines()[-1])["logOffset"] if batch >= 0 else -1
+
+    # A batch spans several listings after a stop between the two records. A compacted record has all earlier files too.
+    first, last = last_listing(batch_id - 1) + 1, last_listing(batch_id)
+    records = [f"{progress.path}/sources/0/{{{number},{number}.compact}}" for number in range(first, last + 1)]
+    noted = warehouse.spark.read.json(records, "path string, batchId long")
+    return noted.where(F.col("batchId").between(first, last)).selectExpr(f"{path_of('path')} AS file_name").distinct()
+
+
 def replay(rows: DataFrame, batches: int = 3) -> DataFrame:
     """All rows of a stored table as a stream of several batches, to backfill a streaming job from history."""
     spark = rows.sparkSession
@@ -62,7 +81,7 @@ def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str
     The tables remember batch numbers, so to start over, use a new warehouse and not just a new progress folder.
     """
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return timed.option("checkpointLocation", f"{warehouse.path}/progress/{name}").start()
+    return timed.option("checkpointLocation", _progress_folder(warehouse, name)).start()
 
 
 @contextmanager
@@ -78,3 +97,7 @@ def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
             spark.conf.unset(setting)
         else:
             spark.conf.set(setting, before)
+
+
+def _progress_folder(warehouse: Warehouse, name: str) -> str:
+    return f"{warehouse.path}/progress/{name}"

@@ -21,6 +21,7 @@ from salesloom.streaming.inbox import start, state_partitions
 
 EXACT_TOTALS = ("row_count", "quantity_parts", "amount_parts")
 OWNER_BUCKETS = 16
+STOCKIST_BUCKETS = 16
 
 
 def credited_totals(warehouse: Warehouse) -> StoredTable:
@@ -33,25 +34,35 @@ def credited_totals(warehouse: Warehouse) -> StoredTable:
 
 
 def follow_mapping_updates(
-    updates: DataFrame, sales: DataFrame, warehouse: Warehouse, every: str | None = None
+    updates: DataFrame,
+    sales: DataFrame,
+    warehouse: Warehouse,
+    every: str | None = None,
+    buckets: int = STOCKIST_BUCKETS,
 ) -> StreamingQuery:
     """Merge a stream of master rows into the stored mapping, and move each stockist's whole history to its new owners.
 
     The query's state holds each stockist's update with the greatest ``row_no``, so late and repeated ones change
     nothing. The sales are summed per stockist and period once, and a batch moves only the sums of the stockists that it
-    touches, rewriting only their owners' buckets of the totals. Every start derives the totals afresh from the mapping
-    as stored, so no stop can move sales twice.
+    touches. The mapping is kept in ``buckets`` parts, and a batch rewrites only those of its stockists, and only their
+    owners' buckets of the totals. Every start derives the totals afresh from the mapping as stored, so no stop can move
+    sales twice.
     """
     mapping, totals = warehouse.table(MAPPING), credited_totals(warehouse)
+    # Only letters and digits are hashed, so that all padded spellings of a code lie in one bucket.
+    mapping.keep_in_buckets(f"pmod(hash(regexp_replace(stockist_code, '[^0-9A-Za-z]', '')), {buckets})")
     sums = {"lines": F.count("*"), "quantity": total("quantity"), "amount": total("amount")}
     sold = materialize(summarize(sales, ["stockist_code", *PERIOD], **sums), "stockist-sales")
     totals.replace(_with_figures(owner_totals(sold, mapping.read())))
 
     @short_lived_scratch()
     def move(winning: DataFrame, batch_id: int) -> None:
-        new, old = materialize(winning.to(MAPPING.schema), "mapping-updates"), mapping.read()
+        new = materialize(winning.to(MAPPING.schema), "mapping-updates")
+        if not (remapped := mapping.partitions_of(new)):
+            return
+        old = mapping.read(remapped)
         codes, is_updated = project(new, updated="stockist_code"), strip("stockist_code") == F.col("updated")
-        mapping.replace(old.join(codes, is_updated, "left_anti").union(new))
+        mapping.replace_partitions(old.join(codes, is_updated, "left_anti").union(new), remapped)
 
         moving = sold.join(codes, is_updated, "left_semi")
         taken = owner_totals(moving, old.join(codes, is_updated, "left_semi"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,12 +15,11 @@ from salesloom.operators.keyed import project, summarize
 from salesloom.operators.reports import LINE_COLUMNS
 from salesloom.parallel import together
 from salesloom.schemas import SALES
-from salesloom.sources.files import read_files
 from salesloom.sources.scratch import materialize, scratch_folder, short_lived_scratch
 from salesloom.sources.stored import Step, StoredTable
 from salesloom.sources.warehouse import Warehouse
-from salesloom.sources.workbooks import WORKBOOK_FILES, read_sheets
-from salesloom.streaming.inbox import start, watch_workbooks
+from salesloom.sources.workbooks import read_sheets
+from salesloom.streaming.inbox import files_of_batch, start, watch_workbooks
 
 
 def workbook_lines(warehouse: Warehouse) -> StoredTable:
@@ -44,16 +44,9 @@ def empty_workbooks(warehouse: Warehouse) -> StoredTable:
 
 
 def ingest_folder(inbox: str, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """``ingest_workbooks`` on a folder. Spark gives no row for an empty file, so each batch looks for those by size."""
-    table, load = empty_workbooks(warehouse), _loader(warehouse)
-
-    def load_and_list(batch: DataFrame, batch_id: int) -> None:
-        empty = read_files(warehouse.spark, inbox, **WORKBOOK_FILES).where(F.isnull("length"))
-        named = project(empty, file_name="path", reject_reason=F.lit("unreadable"))
-        table.append(named.join(table.read(), "file_name", "left_anti"))
-        load(batch, batch_id)
-
-    writer = watch_workbooks(warehouse.spark, inbox).writeStream.foreachBatch(load_and_list)
+    """``ingest_workbooks`` on a folder. A file that Spark puts in a batch but gives no row for is listed as empty."""
+    load = _loader(warehouse, partial(files_of_batch, warehouse, "workbook_lines"))
+    writer = watch_workbooks(warehouse.spark, inbox).writeStream.foreachBatch(load)
     return start(writer, warehouse, "workbook_lines", every)
 
 
@@ -66,12 +59,19 @@ def ingest_workbooks(files: DataFrame, warehouse: Warehouse, every: str | None =
     return start(writer, warehouse, "workbook_lines", every)
 
 
-def _loader(warehouse: Warehouse) -> Callable[[DataFrame, int], None]:
+def _loader(
+    warehouse: Warehouse, arrivals: Callable[[int], DataFrame] | None = None
+) -> Callable[[DataFrame, int], None]:
     lines, quarantine, seen = workbook_lines(warehouse), workbook_quarantine(warehouse), seen_workbooks(warehouse)
 
     @short_lived_scratch()
     def load(batch: DataFrame, batch_id: int) -> None:
+        step = Step("ingest workbooks", batch_id)
         hashed = project(batch, "file_name", content_hash=F.sha2(F.coalesce("content", F.lit(b"")), 256))
+        if arrivals:
+            hashed = materialize(hashed, "workbook-hashes")
+            empty = arrivals(batch_id).join(hashed, "file_name", "left_anti")
+            empty_workbooks(warehouse).append(empty.withColumn("reject_reason", F.lit("unreadable")), step)
         firsts = summarize(hashed, ["content_hash"], file_name=F.min("file_name"))
         new = materialize(firsts.join(seen.read(), "content_hash", "left_anti"), "new-workbooks")
         sheets = read_sheets(project(batch.join(new, "file_name"), "content", file_name="content_hash"))
@@ -80,7 +80,6 @@ def _loader(warehouse: Warehouse) -> Callable[[DataFrame, int], None]:
         rejected = landed.quarantine.unionByName(unreadable, allowMissingColumns=True)
 
         # A workbook counts as seen last of all, so a batch that was stopped halfway finds the same files again.
-        step = Step("ingest workbooks", batch_id)
         together(
             warehouse.spark,
             lambda: lines.append(landed.lines.withColumnRenamed("file_name", "content_hash"), step),

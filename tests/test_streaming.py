@@ -15,7 +15,8 @@ from salesloom.schemas import CLUBBING, EDIT_LOG, MAPPING, MASTER, SALES, STOCK_
 from salesloom.streaming import sales as live
 from salesloom.streaming import workbooks
 from salesloom.streaming.edits import apply_arriving_edits
-from salesloom.streaming.inbox import replay_in_order, watch_inbox
+from salesloom.streaming.inbox import files_of_batch, replay_in_order, watch_inbox, watch_workbooks
+from salesloom.streaming.inbox import start as start_query
 from salesloom.streaming.mapping import credited_totals, follow_mapping_updates
 from tests.support import SALES_HEADER, arrow_table, bag, keyed, org, sheet_xml, stamp, table, workbook
 
@@ -175,6 +176,21 @@ def test_a_workbook_is_loaded_once_under_whatever_name(inbox, warehouse, stop_be
     assert reasons == {("bad_date",): 2, ("unreadable",): 1, ("no_header",): 1}
 
 
+def test_a_batch_knows_just_its_own_files_even_when_their_record_is_compacted(spark, inbox, warehouse):
+    files = [inbox / f"report {number} + 5%.xlsx" for number in range(11)]
+    for number, file in enumerate(files):
+        file.write_bytes(b"x" * (number % 2))
+    batches = []
+
+    def note(batch, batch_id: int) -> None:
+        batches.append([name for (name,) in files_of_batch(warehouse, "names", batch_id).collect()])
+
+    writer = watch_workbooks(spark, str(inbox), files_per_batch=1).writeStream.foreachBatch(note)
+    start_query(writer, warehouse, "names", None).awaitTermination()
+    assert Path(warehouse.path, "progress/names/sources/0/9.compact").exists()
+    assert sorted(batches) == sorted([f"file:{file}"] for file in files)
+
+
 def test_a_replay_delivers_every_row_in_stamp_order_and_a_watermark_then_loses_none(warehouse):
     stamps = [stamp(f"2026-03-{n * 11 % 28 + 1:02d} 10:00") for n in range(28)]
     sales = table(SALES, {}, *[{"uploaded_at": at} for at in stamps])
@@ -205,3 +221,20 @@ def test_a_stockists_history_moves_once_to_the_owners_of_its_latest_update(spark
         "boss": (2, 20),
         None: (1, 10),
     }
+
+
+def test_an_update_rewrites_one_bucket_of_the_mapping_and_other_writers_keep_the_buckets(spark, inbox, warehouse):
+    stored, codes = warehouse.stored(MAPPING), [f"S{number}" for number in range(40)]
+    stored.replace(table(MAPPING, *[{"stockist_code": code, "be_emp_id_1": "old"} for code in codes]))
+    start = partial(follow_mapping_updates, watch_inbox(spark, str(inbox), MASTER.schema), table(SALES), warehouse)
+    start().awaitTermination()
+    stored.append(table(MAPPING, {"stockist_code": "\xa0S7 ", "be_emp_id_1": "padded"}))
+    before = set(stored.read().inputFiles())
+
+    update = {"row_no": 1, "stockist_code": "S7", "be_id_1": "new"}
+    pq.write_table(arrow_table(MASTER, [update]), inbox / "update.parquet")
+    start().awaitTermination()
+    mapping = warehouse.read(MAPPING)
+    assert len(before) > 10 and len({Path(name).parent.name for name in before ^ set(mapping.inputFiles())}) == 1
+    assert mapping.columns == MAPPING.schema.names
+    assert bag(mapping, "stockist_code", "be_emp_id_1") == Counter((c, "new" if c == "S7" else "old") for c in codes)
