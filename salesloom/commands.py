@@ -20,6 +20,7 @@ from salesloom.operators import coverage, hierarchy, master, reports, sheets
 from salesloom.operators.arborescence import candidate_managers
 from salesloom.operators.attribution import credited_histories
 from salesloom.operators.edits import PAYLOADS
+from salesloom.operators.teams import TeamForm
 from salesloom.schemas import (
     CLUBBING,
     EDIT_LOG,
@@ -235,9 +236,11 @@ def catalog_sheets(warehouse: Warehouse, workbooks: str, output: str) -> DataFra
     return save(sheets.catalog_sheets(cells), f"{output}/sheets")
 
 
-def publish(warehouse: Warehouse, output: str, year: int, month: int, target_scale: int = LAKH) -> None:
+def publish(
+    warehouse: Warehouse, output: str, year: int, month: int, target_scale: int = LAKH, teams_as: TeamForm = "chains"
+) -> None:
     """Publish the dashboard's tables for a fiscal month. The scale is the currency in one unit of value target."""
-    dashboard.publish_dashboard(warehouse, Warehouse(warehouse.spark, output), year, month, target_scale)
+    dashboard.publish_dashboard(warehouse, Warehouse(warehouse.spark, output), year, month, target_scale, teams_as)
 
 
 def unused_folders(warehouse: Warehouse, table: str) -> None:

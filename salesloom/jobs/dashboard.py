@@ -9,33 +9,46 @@ from pyspark.sql.types import StructType
 from salesloom.functions.fiscal import PERIOD
 from salesloom.functions.money import LAKH
 from salesloom.operators.attribution import attribute_sales
-from salesloom.operators.hierarchy import hierarchy_closure, management_chains
+from salesloom.operators.hierarchy import hierarchy_closure
 from salesloom.operators.keyed import summarize
 from salesloom.operators.performance import dashboard
+from salesloom.operators.teams import TeamForm, index_teams
 from salesloom.parallel import together
 from salesloom.schemas import CLUBBING, EMPLOYEES, MAPPING, SALES, TARGETS
 from salesloom.sources.scratch import checkpoint
 from salesloom.sources.stored import Step, StoredTable
 from salesloom.sources.warehouse import Warehouse
 
+# The table that tells the dashboard who is in whose team, for each form of the hierarchy.
+MEMBERSHIP = {"chains": "team_members", "ranges": "team_ranges"}
+
 
 def publish_dashboard(
-    source: Warehouse, output: Warehouse, year: int, month: int, target_scale: int = LAKH
+    source: Warehouse, output: Warehouse, year: int, month: int, target_scale: int = LAKH, teams_as: TeamForm = "chains"
 ) -> StoredTable:
     """Publish ``sales_attributed``, ``team_members`` and ``dashboard``, and return the last.
 
     Each table switches to its new version at once, the figures last, so a stopped run leaves the old figures in place.
+
+    ``team_members`` has a row for every leader and member, which is quadratic in the depth. With teams as ``ranges``,
+    ``team_ranges`` takes its place with a row per person, and the figures are the same. An output keeps to one form,
+    since the other's table would go on granting sight of former teams.
     """
     if not 1 <= month <= 12:
         raise ValueError(f"a fiscal month runs from 1 (April) to 12 (March), not {month}")
+    if teams_as not in MEMBERSHIP:
+        raise ValueError(f"teams are published as chains or ranges, not as {teams_as}")
+    for form, name in MEMBERSHIP.items():
+        if form != teams_as and output.derived(name).exists():
+            raise ValueError(f"the output has its teams as {form}; publish {teams_as} to a new folder")
     sales, mapping, clubbing, targets, employees = (
         spec.check(source.read_as_found(spec)) for spec in (SALES, MAPPING, CLUBBING, TARGETS, EMPLOYEES)
     )
 
     def publish_teams() -> DataFrame:
-        chains = management_chains(employees)
-        output.derived("team_members").replace(hierarchy_closure(chains))
-        return checkpoint(dashboard(sales, mapping, targets, employees, chains, year, month, target_scale))
+        teams = index_teams(employees, teams_as)
+        output.derived(MEMBERSHIP[teams_as]).replace(hierarchy_closure(teams) if teams_as == "chains" else teams)
+        return checkpoint(dashboard(sales, mapping, targets, employees, teams, year, month, target_scale))
 
     _, figures = together(source.spark, lambda: _publish_lines(sales, mapping, clubbing, output), publish_teams)
     published = output.derived("dashboard")

@@ -155,7 +155,8 @@ def team_sales_lines(
 
 def credit(sales: DataFrame, mapping: DataFrame, by: Sequence[str], measures: Sequence[str] = ("amount",)) -> DataFrame:
     """The measures, in parts, per ``stockist_code``, group and owner (``emp_id``). Unowned sales are left out."""
-    sold = summarize(sales, ["stockist_code", *by], **{name: total(name) for name in measures})
+    keys = ["stockist_code", *(name for name in by if name != "stockist_code")]
+    sold = summarize(sales, keys, **{name: total(name) for name in measures})
     credited = lookup(sold, owner_parts(mapping).where(F.isnotnull("emp_id")), ["stockist_code"])
     return credited.withColumns({name: F.col(name) * F.col("parts") for name in measures}).drop("parts")
 

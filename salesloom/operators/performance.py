@@ -1,7 +1,8 @@
 """Dashboard measures: team sales, team targets, achievement, growth and rankings.
 
-A team is an employee and everyone below. ``chains`` is the result of ``management_chains``, computed once by the
-caller and shared by all measures. ``target_scale`` is the number of currency units in one unit of value target.
+A team is an employee and everyone below. ``teams`` is the result of ``index_teams`` in either form, computed once by the
+caller and shared by all measures. Rankings of stockists and sketches cannot be subtracted as sums can, so they need the
+form of ``chains``. ``target_scale`` is the number of currency units in one unit of value target.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesloom.functions.fiscal import PERIOD, has_period, in_periods, target_period
-from salesloom.functions.money import LAKH, SHARE_SUM, in_currency, percent, rounded_percent, total
+from salesloom.functions.money import LAKH, SHARE_SUM, in_currency, or_zero, percent, rounded_percent, total
 from salesloom.operators.attribution import (
     PARTS,
     club_products,
@@ -26,8 +27,8 @@ from salesloom.operators.attribution import (
 from salesloom.operators.hierarchy import for_each_team, roll_up, select_managers, select_reps
 from salesloom.operators.keyed import lookup, project, summarize, top_per_key
 from salesloom.operators.ranking import with_rank
-from salesloom.operators.teams import team_sums
-from salesloom.sources.scratch import checkpoint
+from salesloom.operators.teams import are_ranges, sum_over_teams
+from salesloom.sources.scratch import checkpoint, materialize
 
 # 2**13 registers give a standard error of about 1.1%.
 SKETCH_BITS = 13
@@ -35,12 +36,14 @@ SKETCH_BITS = 13
 BILLION = 10**9
 
 
-def team_sales(sales: DataFrame, mapping: DataFrame, chains: DataFrame, by: Sequence[str] = PERIOD) -> DataFrame:
+def team_sales(sales: DataFrame, mapping: DataFrame, teams: DataFrame, by: Sequence[str] = PERIOD) -> DataFrame:
     """Each team's ``quantity`` and ``amount`` by any sales columns, and the leader's ``own_amount``.
 
-    A fine breakdown leaves about as many rows per person as per stockist, so the shares climb the hierarchy instead.
-    For a hierarchy thousands of levels deep, use ranges as ``team_months`` does.
+    A fine breakdown leaves about as many rows per person as per stockist, so the shares climb the chains instead.
+    Ranges look every manager up in every group, which suits deep hierarchies and breakdowns with few values.
     """
+    if are_ranges(teams):
+        return _team_sales_by_range(sales, mapping, teams, by)
     halves = {}
     for name in ("quantity", "amount"):
         halves[f"{name}_high"] = F.expr(f"sum(bigint({name} * 100) DIV {BILLION})")
@@ -53,7 +56,7 @@ def team_sales(sales: DataFrame, mapping: DataFrame, chains: DataFrame, by: Sequ
 
     sold = summarize(sales, ["stockist_code", *(name for name in by if name != "stockist_code")], **halves)
     return summarize(
-        lookup(sold, team_parts(mapping, chains), ["stockist_code"]),
+        lookup(sold, team_parts(mapping, teams), ["stockist_code"]),
         ["emp_id", *by],
         quantity=credited("quantity", "parts"),
         amount=credited("amount", "parts"),
@@ -71,15 +74,15 @@ def personal_targets(targets: DataFrame, by: Sequence[str] = PERIOD) -> DataFram
     )
 
 
-def team_targets(targets: DataFrame, chains: DataFrame) -> DataFrame:
+def team_targets(targets: DataFrame, teams: DataFrame) -> DataFrame:
     """Each team's ``val_target`` and ``unit_target`` per fiscal period, and how many ``holders`` make them up."""
-    return roll_up(
-        personal_targets(targets),
-        chains,
-        PERIOD,
-        val_target=F.sum("val_target").cast(SHARE_SUM),
-        unit_target=F.sum("unit_target").cast(SHARE_SUM),
-        holders=F.count("*"),
+    held = personal_targets(targets).withColumn("people", F.lit(1))
+    return project(
+        sum_over_teams(held, teams, ["val_target", "unit_target", "people"], PERIOD),
+        *("emp_id", *PERIOD),
+        val_target=F.col("val_target").cast(SHARE_SUM),
+        unit_target=F.col("unit_target").cast(SHARE_SUM),
+        holders="people",
     )
 
 
@@ -90,28 +93,26 @@ def achievement(amount: Column, val_target: Column, target_scale: int = LAKH, pr
 
 
 def target_achievement(
-    sales: DataFrame, mapping: DataFrame, targets: DataFrame, chains: DataFrame, target_scale: int = LAKH
+    sales: DataFrame, mapping: DataFrame, targets: DataFrame, teams: DataFrame, target_scale: int = LAKH
 ) -> DataFrame:
     """Team sales against team target per fiscal month, and for the year so far."""
-    months = roll_up(
-        _sales_and_targets(sales, mapping, targets), chains, PERIOD, amount=total("amount"), planned=total("val_target")
-    )
+    months = sum_over_teams(_sales_and_targets(sales, mapping, targets), teams, ["amount", "val_target"], PERIOD)
     to_date = Window.partitionBy("emp_id", "period_year").orderBy("period_month")
     return project(
         months,
         "emp_id",
         *PERIOD,
-        **achievement(F.col("amount"), F.col("planned"), target_scale),
-        **achievement(F.sum("amount").over(to_date), F.sum("planned").over(to_date), target_scale, "ytd_"),
+        **achievement(F.col("amount"), F.col("val_target"), target_scale),
+        **achievement(F.sum("amount").over(to_date), F.sum("val_target").over(to_date), target_scale, "ytd_"),
     )
 
 
 def team_months(
-    sales: DataFrame, mapping: DataFrame, targets: DataFrame, ranges: DataFrame, target_scale: int = LAKH
+    sales: DataFrame, mapping: DataFrame, targets: DataFrame, teams: DataFrame, target_scale: int = LAKH
 ) -> DataFrame:
-    """Each team's monthly ``sales`` and ``target`` from ``team_ranges``, at a cost that the depth does not raise."""
+    """Each team's monthly ``sales`` and ``target`` as decimals. With ranges, the depth does not raise the cost."""
     return project(
-        team_sums(_sales_and_targets(sales, mapping, targets), ranges, ["amount", "val_target"], PERIOD),
+        sum_over_teams(_sales_and_targets(sales, mapping, targets), teams, ["amount", "val_target"], PERIOD),
         *("emp_id", *PERIOD),
         sales=rounded_parts("amount"),
         target=in_currency(F.col("val_target").cast(SHARE_SUM), target_scale),
@@ -123,7 +124,7 @@ def product_achievement(
     mapping: DataFrame,
     clubbing: DataFrame,
     targets: DataFrame,
-    chains: DataFrame,
+    teams: DataFrame,
     target_scale: int = LAKH,
 ) -> DataFrame:
     """How much of its yearly target each team has sold of each canonical product, in units and in value."""
@@ -131,9 +132,8 @@ def product_achievement(
     clubbed = club_products(sales, clubbing).withColumnRenamed("canonical_product_code", "product_code")
     sold = personal_sales(clubbed.where(has_period()), mapping, by, ["quantity", "amount"])
     people = sold.unionByName(personal_targets(targets, by), allowMissingColumns=True)
-    sums = {name: total(name) for name in ("quantity", "amount", "unit_target", "val_target")}
     return project(
-        roll_up(people, chains, by, **sums),
+        sum_over_teams(people, teams, ["quantity", "amount", "unit_target", "val_target"], by),
         *("emp_id", *by),
         units=from_parts("quantity"),
         unit_target=F.col("unit_target").cast("double"),
@@ -142,9 +142,9 @@ def product_achievement(
     )
 
 
-def yoy_growth(sales: DataFrame, mapping: DataFrame, chains: DataFrame) -> DataFrame:
+def yoy_growth(sales: DataFrame, mapping: DataFrame, teams: DataFrame) -> DataFrame:
     """Each team's monthly amount against the same month a year earlier; null where that month has no sales."""
-    months = roll_up(personal_sales(sales.where(has_period()), mapping, PERIOD), chains, PERIOD, amount=F.sum("amount"))
+    months = sum_over_teams(personal_sales(sales.where(has_period()), mapping, PERIOD), teams, ["amount"], PERIOD)
     years = Window.partitionBy("emp_id", "period_month").orderBy(F.col("period_year").cast("long"))
     return project(
         months.withColumn("prior", F.max("amount").over(years.rangeBetween(-1, -1))),
@@ -161,7 +161,7 @@ def dashboard(
     mapping: DataFrame,
     targets: DataFrame,
     employees: DataFrame,
-    chains: DataFrame,
+    teams: DataFrame,
     year: int,
     month: int,
     target_scale: int = LAKH,
@@ -178,11 +178,11 @@ def dashboard(
     }
     shown = _sales_and_targets(sales, mapping, targets).where(in_periods([year - 1, year], range(1, month + 1)))
     everyone = employees.select("emp_id").join(summarize(shown, ["emp_id"], **figures), "emp_id", "left")
-    teams = roll_up(everyone, chains, [], team_size=F.count("*"), **{name: total(name) for name in figures})
+    summed = sum_over_teams(everyone.withColumn("team_size", F.lit(1)), teams, ["team_size", *figures])
     monthly = achievement(F.col("month_amount"), F.col("month_planned"), target_scale)
     to_date = achievement(F.col("ytd_amount"), F.col("ytd_planned"), target_scale)
     return project(
-        employees.where("active").join(teams, "emp_id"),
+        employees.where("active").join(summed, "emp_id"),
         *("emp_id", "designation", "team_size"),
         month_sales=monthly["sales"],
         month_target=monthly["target"],
@@ -251,6 +251,16 @@ def team_reach(sales: DataFrame, mapping: DataFrame, clubbing: DataFrame, chains
     return roll_up(summarize(owned, ["emp_id", "period_year"], **sketches), chains, ["period_year"], **estimates)
 
 
+def _team_sales_by_range(sales: DataFrame, mapping: DataFrame, ranges: DataFrame, by: Sequence[str]) -> DataFrame:
+    measures, key = ["quantity", "amount"], ["emp_id", *by]
+    own = materialize(personal_sales(sales, mapping, by, measures), "personal-sales")
+    return project(
+        lookup(sum_over_teams(own, ranges, measures, by), project(own, *key, own_amount="amount"), key, "left"),
+        *key,
+        **{name: from_parts(or_zero(name)) for name in (*measures, "own_amount")},
+    )
+
+
 def _sales_and_targets(sales: DataFrame, mapping: DataFrame, targets: DataFrame) -> DataFrame:
     """Personal sales and targets per period, stacked so that one aggregation lines them up without an outer join."""
     sold = personal_sales(sales.where(has_period()), mapping, PERIOD)

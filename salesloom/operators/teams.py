@@ -10,12 +10,13 @@ difference of two running sums.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.functions.money import total
-from salesloom.operators.hierarchy import chain_ends_and_cycles, follow_pointers
+from salesloom.operators.hierarchy import chain_ends_and_cycles, follow_pointers, management_chains, roll_up
 from salesloom.operators.keyed import lookup, project, summarize
 from salesloom.operators.ranking import running_totals, with_position
 from salesloom.sources.scratch import materialize
@@ -23,6 +24,33 @@ from salesloom.sources.scratch import materialize
 # Ranges meet positions on blocks of this many, which turns a comparison of all with all into an equi-join.
 BLOCK = 32
 
+TeamForm = Literal["chains", "ranges"]
+
+
+def index_teams(employees: DataFrame, form: TeamForm) -> DataFrame:
+    """The hierarchy, computed once, in one of the two forms that ``sum_over_teams`` reads.
+
+    ``chains`` are quicker to build for a handful of levels, but hold every manager above each person. ``ranges`` take
+    one row of fixed width per person at any depth.
+    """
+    if form == "chains":
+        return management_chains(employees)
+    if form == "ranges":
+        return materialize(team_ranges(employees), "team-ranges")
+    raise ValueError(f"teams are kept as chains or ranges, not as {form}")
+
+
+def are_ranges(teams: DataFrame) -> bool:
+    """Whether a result of ``index_teams`` has the form of ranges."""
+    return "team_first" in teams.columns
+
+
+def sum_over_teams(figures: DataFrame, teams: DataFrame, measures: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Each team's sums of per-person figures, the same from either form of ``index_teams``. Null counts as 0."""
+    if are_ranges(teams):
+        return team_sums(figures, teams, measures, by).select("emp_id", *by, *measures)
+    return roll_up(figures, teams, by, **{name: total(name) for name in measures})
+
 
 def team_ranges(employees: DataFrame) -> DataFrame:
     """Each ``emp_id`` with their ``position`` from 1, and the range from ``team_first`` to ``team_last`` of their team.

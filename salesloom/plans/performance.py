@@ -10,10 +10,9 @@ from salesloom.jobs.release import RELEASED, Uploads, release
 from salesloom.operators import performance
 from salesloom.operators.attribution import club_products
 from salesloom.operators.hierarchy import management_chains
-from salesloom.operators.teams import team_ranges
+from salesloom.operators.teams import TeamForm, index_teams
 from salesloom.plans.defaults import ADMIN, CURRENT_MONTH, FISCAL_YEAR, UPLOAD_TIME
 from salesloom.schemas import CLUBBING, EDIT_LOG, EMPLOYEES, MAPPING, MASTER, REPORT_ROWS, SALES, TARGET_SHEET, TARGETS
-from salesloom.sources.scratch import materialize
 from salesloom.sources.warehouse import Warehouse, read_tables
 
 
@@ -23,35 +22,47 @@ def manager_sales(spark: SparkSession, data_dir: str, by: str = "brand") -> Data
     return performance.team_sales(club_products(sales, clubbing), mapping, management_chains(employees), [*PERIOD, by])
 
 
-def manager_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+def manager_targets(spark: SparkSession, data_dir: str, teams_as: TeamForm = "chains") -> DataFrame:
     """Each team's monthly target."""
     targets, employees = read_tables(spark, data_dir, TARGETS, EMPLOYEES)
-    teams = performance.team_targets(targets, management_chains(employees))
+    teams = performance.team_targets(targets, index_teams(employees, teams_as))
     return teams.withColumnsRenamed({"period_year": "fiscal_year", "period_month": "month_num"})
 
 
-def target_achievement(spark: SparkSession, data_dir: str) -> DataFrame:
+def target_achievement(spark: SparkSession, data_dir: str, teams_as: TeamForm = "chains") -> DataFrame:
     """Each team's sales against its target, per month and for the year to date."""
     sales, mapping, targets, employees = read_tables(spark, data_dir, SALES, MAPPING, TARGETS, EMPLOYEES)
-    return performance.target_achievement(sales, mapping, targets, management_chains(employees))
+    return performance.target_achievement(sales, mapping, targets, index_teams(employees, teams_as))
 
 
 def team_months_by_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's monthly sales and target as differences of running sums, for hierarchies of any depth."""
     sales, mapping, targets, employees = read_tables(spark, data_dir, SALES, MAPPING, TARGETS, EMPLOYEES)
-    return performance.team_months(sales, mapping, targets, materialize(team_ranges(employees), "team-ranges"))
+    return performance.team_months(sales, mapping, targets, index_teams(employees, "ranges"))
 
 
-def product_achievement(spark: SparkSession, data_dir: str) -> DataFrame:
+def manager_sales_by_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's monthly sales by brand, for hierarchies of any depth."""
+    sales, mapping, clubbing, employees = read_tables(spark, data_dir, SALES, MAPPING, CLUBBING, EMPLOYEES)
+    ranges = index_teams(employees, "ranges")
+    return performance.team_sales(club_products(sales, clubbing), mapping, ranges, [*PERIOD, "brand"])
+
+
+def manager_targets_by_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's monthly target, for hierarchies of any depth."""
+    return manager_targets(spark, data_dir, "ranges")
+
+
+def product_achievement(spark: SparkSession, data_dir: str, teams_as: TeamForm = "chains") -> DataFrame:
     """Each team's progress toward its yearly unit and value targets, product by product."""
     *tables, employees = read_tables(spark, data_dir, SALES, MAPPING, CLUBBING, TARGETS, EMPLOYEES)
-    return performance.product_achievement(*tables, management_chains(employees))
+    return performance.product_achievement(*tables, index_teams(employees, teams_as))
 
 
-def yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def yoy_growth(spark: SparkSession, data_dir: str, teams_as: TeamForm = "chains") -> DataFrame:
     """Each team's growth over the same month of the year before."""
     sales, mapping, employees = read_tables(spark, data_dir, SALES, MAPPING, EMPLOYEES)
-    return performance.yoy_growth(sales, mapping, management_chains(employees))
+    return performance.yoy_growth(sales, mapping, index_teams(employees, teams_as))
 
 
 def publish_dashboard(
@@ -62,6 +73,14 @@ def publish_dashboard(
     return dashboard.publish_dashboard(source, source.sandbox(), year, month).read()
 
 
+def publish_dashboard_by_range(
+    spark: SparkSession, data_dir: str, year: int = FISCAL_YEAR, month: int = CURRENT_MONTH
+) -> DataFrame:
+    """Run the dashboard refresh with one row of membership per person, for hierarchies of any depth."""
+    source = Warehouse(spark, data_dir)
+    return dashboard.publish_dashboard(source, source.sandbox(), year, month, teams_as="ranges").read()
+
+
 def month_end_refresh(spark: SparkSession, data_dir: str, year: int = FISCAL_YEAR, month: int = 1) -> DataFrame:
     """Each team's sales and target before and after all four uploads, and which upload moved them by how much."""
     source = Warehouse(spark, data_dir)
