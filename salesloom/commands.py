@@ -20,7 +20,7 @@ from salesloom.operators import coverage, hierarchy, master, reports, sheets
 from salesloom.operators.arborescence import candidate_managers
 from salesloom.operators.attribution import credited_histories
 from salesloom.operators.edits import PAYLOADS
-from salesloom.operators.teams import TeamForm
+from salesloom.operators.teams import TeamForm, index_teams
 from salesloom.schemas import (
     CLUBBING,
     EDIT_LOG,
@@ -44,7 +44,7 @@ from salesloom.sources.workbook_source import read_workbook_cells
 from salesloom.sources.workbooks import read_sheets, read_workbook_files
 from salesloom.sql import open_warehouse
 from salesloom.streaming import sales as live
-from salesloom.streaming.attribution import credit_live
+from salesloom.streaming.attribution import credit_live, live_team_sales
 from salesloom.streaming.edits import apply_arriving_edits
 from salesloom.streaming.inbox import watch_inbox
 from salesloom.streaming.mapping import follow_mapping_updates
@@ -276,6 +276,11 @@ def watch_credit(warehouse: Warehouse, sales_inbox: str, mapping_inbox: str, eve
     credit_live(arriving, updates, warehouse.read(MAPPING), warehouse, every).awaitTermination()
 
 
+def live_teams(warehouse: Warehouse, output: str, teams_as: TeamForm = "chains") -> DataFrame:
+    """Export each team's monthly sales as watch-credit has them now, under the current hierarchy."""
+    return save(live_team_sales(warehouse, index_teams(warehouse.read(EMPLOYEES), teams_as)), f"{output}/team_sales")
+
+
 def _report_rows(warehouse: Warehouse, workbooks: str | None) -> DataFrame:
     if not workbooks:
         return warehouse.read(REPORT_ROWS)

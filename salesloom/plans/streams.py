@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesloom.operators.teams import TeamForm, index_teams
 from salesloom.plans.stock import ENTERED_ITEM_COLUMNS
 from salesloom.schemas import CLUBBING, EDIT_LOG, EMPLOYEES, MAPPING, MASTER, SALES, STOCK_ITEMS, TARGETS, WORKBOOKS
 from salesloom.sources.warehouse import Warehouse, read_tables
 from salesloom.streaming import sales as live
-from salesloom.streaming.attribution import LIVE_INPUT, credit_live, live_credit
+from salesloom.streaming.attribution import LIVE_INPUT, credit_live, live_credit, live_team_sales
 from salesloom.streaming.edits import apply_arriving_edits
 from salesloom.streaming.inbox import replay, replay_in_order
 from salesloom.streaming.mapping import credited_totals, follow_mapping_updates
@@ -74,9 +75,19 @@ def stream_mapping_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_live_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credited sales per owner, stockist and period, kept while the sales and the master's rows both arrive."""
+    return live_credit(_backfill_live_credit(spark, data_dir)).read().drop("quantity_parts", "amount_parts", "bucket")
+
+
+def stream_live_team_sales(spark: SparkSession, data_dir: str, teams_as: TeamForm = "chains") -> DataFrame:
+    """Each team's monthly sales from the live credit, so that a remap moves a stockist's history between teams."""
+    teams = index_teams(*read_tables(spark, data_dir, EMPLOYEES), teams_as)
+    return live_team_sales(_backfill_live_credit(spark, data_dir), teams)
+
+
+def _backfill_live_credit(spark: SparkSession, data_dir: str) -> Warehouse:
     sales, master, mapping = read_tables(spark, data_dir, SALES, MASTER, MAPPING)
     sandbox = Warehouse(spark, data_dir).sandbox()
     # The updates take a batch more, so that the last of them come after all sales.
     arriving, updates = replay(sales.select(*LIVE_INPUT), batches=3), replay(master, batches=4)
     credit_live(arriving, updates, mapping, sandbox).awaitTermination()
-    return live_credit(sandbox).read().drop("quantity_parts", "amount_parts", "bucket")
+    return sandbox

@@ -1,12 +1,13 @@
-"""The warehouse for ad-hoc SQL: its tables, the view of credited sales, and two table functions.
+"""The warehouse for ad-hoc SQL: its tables, the view of credited sales, and table functions.
 
-``downline(root)`` gives the ``emp_id`` of the root and of everyone below, and ``get_uploaded_files()`` the upload
-list::
+``downline(root)`` gives the ``emp_id`` of the root and of everyone below, ``upline(person)`` that of everyone whose
+team holds the person, ``team_sales(root)`` a team's monthly sales, and ``get_uploaded_files()`` the upload list::
 
     SELECT sum(amount) FROM sales_attributed WHERE be_emp_id IN (SELECT emp_id FROM downline('E9'));
     SELECT e.emp_id, count(*) FROM employees e, LATERAL downline(e.emp_id) GROUP BY e.emp_id;
+    SELECT u.emp_id, s.* FROM upline('E9') u, LATERAL team_sales(u.emp_id) s WHERE s.period_year = 2026;
 
-Both are written in SQL, so Spark inlines and optimizes them and starts no Python worker. They look their tables up by
+All are written in SQL, so Spark inlines and optimizes them and starts no Python worker. They look their tables up by
 name whenever they are called, and so follow every change.
 """
 
@@ -15,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from salesloom.functions.money import AMOUNT_SUM
-from salesloom.operators.attribution import create_attribution_view, row_shares
+from salesloom.operators.attribution import PARTS, create_attribution_view, row_shares
 from salesloom.operators.teams import BLOCK, blocks_between, team_ranges
 from salesloom.schemas import CLUBBING, EMPLOYEES, MAPPING, SALES, TABLES
 from salesloom.sources import views
@@ -38,10 +39,12 @@ def open_warehouse(warehouse: Warehouse) -> None:
         offer_shares(warehouse)
     if all(spec in present for spec in (SALES, MAPPING, CLUBBING)):
         create_attribution_view(warehouse.spark, "sales_attributed", SALES.name, MAPPING.name, CLUBBING.name)
+    if all(spec in present for spec in (SALES, MAPPING, EMPLOYEES)):
+        _offer_team_sales(warehouse.spark)
 
 
 def offer_teams(warehouse: Warehouse) -> None:
-    """Define ``employees``, ``team_ranges`` and ``downline(root)``, which is empty for a null or unknown root.
+    """Define ``employees``, ``team_ranges``, ``downline(root)`` and ``upline(person)``. An unknown id has neither.
 
     A call is an equi-join on the ranges, whatever the depth. They are computed anew when a job changes the employees.
     """
@@ -52,6 +55,11 @@ def offer_teams(warehouse: Warehouse) -> None:
         COMMENT 'The root and everyone below, each once'
         RETURN SELECT emp_id FROM team_members WHERE root_emp_id = root
     """)
+    warehouse.spark.sql("""
+        CREATE OR REPLACE TEMPORARY FUNCTION upline(person STRING) RETURNS TABLE (emp_id STRING)
+        COMMENT 'The person and everyone above, each once'
+        RETURN SELECT root_emp_id FROM team_members WHERE emp_id = person
+    """)
 
 
 def offer_uploads(warehouse: Warehouse) -> None:
@@ -87,6 +95,27 @@ def offer_shares(warehouse: Warehouse) -> None:
     """)
 
 
+def _offer_team_sales(spark: SparkSession) -> None:
+    """Sales are summed per stockist and then per person, so that no hot key meets a join, and rounded only at last."""
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION team_sales(root STRING) RETURNS TABLE (
+            period_year INT, period_month INT, quantity DECIMAL(28, 4), amount DECIMAL(28, 4)
+        )
+        COMMENT 'What is credited to the root and everyone below, by fiscal month'
+        RETURN SELECT period_year, period_month, round(sum(quantity) / {PARTS}, 4), round(sum(amount) / {PARTS}, 4)
+        FROM (
+            SELECT emp_id, period_year, period_month, sum(quantity * parts) AS quantity, sum(amount * parts) AS amount
+            FROM (
+                SELECT stockist_code, period_year, period_month,
+                       coalesce(sum(quantity), 0) AS quantity, coalesce(sum(amount), 0) AS amount
+                FROM primary_sales GROUP BY ALL
+            )
+            JOIN stockist_shares USING (stockist_code) GROUP BY ALL
+        )
+        JOIN team_members USING (emp_id) WHERE root_emp_id = root GROUP BY period_year, period_month
+    """)
+
+
 def _index_teams(spark: SparkSession) -> None:
     """Define ``team_members`` by the ranges of the current employees.
 

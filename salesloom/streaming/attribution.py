@@ -20,6 +20,7 @@ from salesloom.functions.text import strip_to_empty
 from salesloom.operators.attribution import UNOWNED, credited_sums, owner_shares, rounded_parts, row_shares
 from salesloom.operators.keyed import project, summarize
 from salesloom.operators.master import clean_master
+from salesloom.operators.teams import sum_over_teams
 from salesloom.sources.scratch import materialize, short_lived_scratch
 from salesloom.sources.stored import Step, StoredTable
 from salesloom.sources.warehouse import Warehouse
@@ -78,6 +79,18 @@ def credit_live(
         return start(entries.writeStream.foreachBatch(add), warehouse, "live_credit", every)
 
 
+def live_team_sales(warehouse: Warehouse, teams: DataFrame) -> DataFrame:
+    """Each team's ``quantity`` and ``amount`` per period, as of the last batch that ``credit_live`` has finished.
+
+    It reads the stored totals and no sales, so it may be called while the stream runs. ``teams`` is a result of
+    ``index_teams``: a remap moves a stockist's history between teams, and a transfer needs no restart of the stream.
+    """
+    measures = ["quantity", "amount"]
+    owned = live_credit(warehouse).read().dropna(subset="be_emp_id").withColumnRenamed("be_emp_id", "emp_id")
+    people = summarize(owned, ["emp_id", *PERIOD], **{name: F.sum(f"{name}_parts") for name in measures})
+    return sum_over_teams(people, teams, measures, PERIOD).withColumns({name: rounded_parts(name) for name in measures})
+
+
 def _opening_owners(mapping: DataFrame, warehouse: Warehouse) -> DataFrame:
     table = warehouse.derived("live_credit_opening_owners")
     if not table.exists():

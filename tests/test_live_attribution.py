@@ -7,11 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from salesloom.schemas import MAPPING, MASTER, REP_SLOTS, SALES
+from salesloom import commands
+from salesloom.schemas import EMPLOYEES, MAPPING, MASTER, REP_SLOTS, SALES
 from salesloom.streaming.accounts import sum_by_account
 from salesloom.streaming.attribution import credit_live, live_credit
 from salesloom.streaming.inbox import watch_inbox
-from tests.support import arrow_table, bag, table
+from tests.support import arrow_table, bag, keyed, org, table
 
 # The reps of each mapping row at the start: a repeated code, a padded one, and a row that names nobody.
 OPENING = [("S", "a"), ("S", "ab"), (" S", "c"), ("T", ""), ("U", "aab")]
@@ -103,6 +104,25 @@ def test_a_batch_that_the_totals_have_already_is_not_added_again(inboxes, monkey
     assert len(files - set(live_credit(inboxes.warehouse).read().inputFiles())) == 1 < len(files)
 
 
+def test_team_sales_follow_a_remap_and_a_transfer_and_thirds_add_up_exactly(inboxes, tmp_path):
+    def teams(export, teams_as="chains"):
+        return keyed(commands.live_teams(inboxes.warehouse, str(tmp_path / export), teams_as), "emp_id", "amount")
+
+    employees, third = inboxes.warehouse.stored(EMPLOYEES), Decimal("0.3333")
+    employees.replace(org(north=None, south=None, x="north", y="north", z="north", c="south"))
+    inboxes.deliver([(" S", 2026, 5), ("V", 2026, 1), ("unmapped", 2026, 7)], [(1, "V", "c")])
+    inboxes.run()
+    assert teams("at first") == {"c": 6, "south": 6}
+
+    inboxes.deliver(updates=[(2, "V", "xyz")])
+    inboxes.run()
+    reps = {"c": 5, "x": third, "y": third, "z": third}
+    assert teams("remapped") == reps | {"south": 5, "north": 1}
+
+    employees.replace(org(north=None, south=None, x="north", y="north", z="north", c="north"))
+    assert teams("transferred", "ranges") == reps | {"north": 6}
+
+
 def test_a_hot_stockist_leaves_a_task_as_one_row_for_each_period(spark):
     columns = "'S' AS stockist_code", "string(id % 2) AS period", "1L AS lines", "1.5 AS quantity", "2.5 AS amount"
     (sums,) = sum_by_account(spark.range(50_000).selectExpr(*columns).toArrow().to_batches())

@@ -3,6 +3,8 @@ from collections import Counter
 
 import pytest
 
+from salesloom.operators.hierarchy import management_chains
+from salesloom.operators.performance import team_sales
 from salesloom.operators.uploads import upload_batches
 from salesloom.schemas import CLUBBING, EMPLOYEES, MAPPING, SALES
 from salesloom.sources.warehouse import Warehouse
@@ -28,6 +30,25 @@ def test_downline_gives_any_team_by_constant_in_a_subquery_or_per_row(session, w
     assert bag(scoped) == Counter((person,) for root, person in pairs if root == "C3")
     assert session.sql("SELECT * FROM downline(NULL) UNION ALL SELECT * FROM downline('GONE')").isEmpty()
 
+    assert bag(session.sql("SELECT u.emp_id, e.emp_id FROM employees e, LATERAL upline(e.emp_id) u")) == pairs
+    assert session.sql("SELECT * FROM upline(NULL) UNION ALL SELECT * FROM upline('GONE')").isEmpty()
+
+
+def test_team_sales_are_those_of_the_operator(session, awkward_dir):
+    open_warehouse(Warehouse(session, awkward_dir))
+    sales, mapping, employees = (session.table(spec.name) for spec in (SALES, MAPPING, EMPLOYEES))
+    rounded = [f"cast({name} AS decimal(28, 4))" for name in ("quantity", "amount")]
+    teams = team_sales(sales, mapping, management_chains(employees))
+    expected = bag(teams.selectExpr("emp_id", "period_year", "period_month", *rounded))
+    per_row = session.sql("SELECT e.emp_id, s.* FROM employees e, LATERAL team_sales(e.emp_id) s")
+    assert bag(per_row) == expected
+    assert not re.search("Cartesian|NestedLoop|Python", per_row._jdf.queryExecution().executedPlan().toString())
+    of_the_top = Counter(row[1:] for row in expected if row[0] == "E1")
+    assert of_the_top and bag(session.sql("SELECT * FROM team_sales('E1')")) == of_the_top
+    above = {person for (person,) in session.sql("SELECT * FROM upline('E9')").collect()}
+    chained = session.sql("SELECT u.emp_id, s.* FROM upline('E9') u, LATERAL team_sales(u.emp_id) s")
+    assert above and bag(chained) == Counter(row for row in expected if row[0] in above)
+
 
 def test_the_upload_list_is_that_of_the_operator(session, awkward_dir):
     offer_uploads(Warehouse(session, awkward_dir))
