@@ -24,6 +24,8 @@ SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 RULE_TYPE = (
     "struct<rule: int, label: string, keyword: string, pattern: string, priority: int, score: double, base: boolean>"
 )
+# What a match carries of its rule, so that no task after the scan has to load the rules and their patterns.
+FACTS = ("rule", "label", "priority", "score", "base")
 
 
 def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -105,7 +107,7 @@ def _spans(plain: Column, rule: Column) -> Column:
             return F.array_compact(numbers)
 
         def span(start: Column, end: Column) -> Column:
-            return F.struct(rule["rule"].alias("rule"), start.alias("start"), end.alias("end"))
+            return F.struct(*(rule[name].alias(name) for name in FACTS), start.alias("start"), end.alias("end"))
 
         return F.zip_with(positions("["), positions("]"), span)
 
@@ -116,8 +118,6 @@ def _spans(plain: Column, rule: Column) -> Column:
 def _resolve(scanned: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The matches as rows, with their rule's facts and ``suppressed``. Two sweeps over a document decide that."""
     matches = scanned.select("doc", F.inline("matches")).repartition("doc").distinct()
-    facts = F.get(_rule_table(rules), "rule")
-    matches = matches.withColumns({name: facts[name] for name in ("label", "priority", "score", "base")})
     priority, start, end = F.col("priority"), F.col("start"), F.col("end")
     others = Window.partitionBy("doc").rowsBetween(Window.unboundedPreceding, -1)
     before, after = others.orderBy(start, end.desc(), "rule"), others.orderBy(start.desc(), end, F.desc("rule"))
