@@ -1,7 +1,10 @@
 """Loading extracts that come more than once, and checking the keys of what is stored."""
 
+import time
 from collections import Counter
+from contextlib import suppress
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -51,6 +54,25 @@ def test_only_the_copies_beyond_the_stored_ones_are_loaded(warehouse, tmp_path,
     assert bag(rejected_imports(warehouse, SALES).read(), "reject_reason") == Counter([("bad_amount",)])
 
 
+def test_a_load_frees_its_shuffle_files(spark, warehouse, tmp_path):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    earlier, lines = shuffle_files(), ["stockist_code,amount", *(f"S{n},{n}" for n in range(5_000))]
+    sales = load_delivery(warehouse, send(tmp_path / "in", north=lines), "E2", datetime(2027, 1, 1))
+    # Spark removes the files in the background.
+    for _ in range(50):
+        with suppress(FileNotFoundError):
+            if sum(file.stat().st_size for file in shuffle_files() - earlier) < len(lines):
+                break
+        time.sleep(0.1)
+    else:
+        pytest.fail("the load has left shuffle files behind")
+    assert sales.read().count() == 5_000
+
+
 def test_no_import_stores_an_id_twice(warehouse, tmp_path):
     lines = ["id,period_year,period_month,amount", "1,2026,1,10", "2,2026,1,20"]
     import_sales(warehouse, send(tmp_path / "in", north=lines))
