@@ -9,7 +9,7 @@ from salesloom.plans.stock import ENTERED_ITEM_COLUMNS
 from salesloom.schemas import CLUBBING, EDIT_LOG, EMPLOYEES, MAPPING, MASTER, SALES, STOCK_ITEMS, TARGETS, WORKBOOKS
 from salesloom.sources.warehouse import Warehouse, read_tables
 from salesloom.streaming import sales as live
-from salesloom.streaming.attribution import LIVE_INPUT, credit_live, live_credit, live_team_sales
+from salesloom.streaming.attribution import BOOKKEEPING, LIVE_INPUT, credit_live, live_credit, live_team_sales
 from salesloom.streaming.edits import apply_arriving_edits
 from salesloom.streaming.inbox import replay, replay_in_order
 from salesloom.streaming.mapping import credited_totals, follow_mapping_updates
@@ -75,7 +75,7 @@ def stream_mapping_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_live_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credited sales per owner, stockist and period, kept while the sales and the master's rows both arrive."""
-    return live_credit(_backfill_live_credit(spark, data_dir)).read().drop("quantity_parts", "amount_parts", "bucket")
+    return live_credit(_backfill_live_credit(spark, data_dir)).read().drop(*BOOKKEEPING)
 
 
 def stream_live_team_sales(spark: SparkSession, data_dir: str, teams_as: TeamForm = "chains") -> DataFrame:

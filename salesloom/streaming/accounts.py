@@ -1,71 +1,25 @@
-"""The keyed state behind live attribution: what each stockist has bought, and who is credited with it.
+"""What each stockist has bought, as live attribution counts it.
 
 A stockist has an *account* for every spelling of its code and every period. An account holds sums and never lines, so
-the state of the busiest stockist is no larger than any other's. Periods and owners are JSON that only Spark reads.
+the busiest stockist takes no more room than any other. Periods are JSON that only Spark reads.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from decimal import Decimal
 from itertools import batched
-from typing import NamedTuple
 
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql.streaming.state import GroupState
 
 ACCOUNT_KEY = ["stockist_code", "period"]
 SUMS = ["lines", "quantity", "amount"]
 SUM_COLUMNS = "lines bigint, quantity decimal(38,2), amount decimal(38,2)"
-ENTRY_COLUMNS = f"stockist_code string, period string, owners string, {SUM_COLUMNS}"
-STATE_COLUMNS = f"row_no bigint, owners string, accounts array<struct<{ENTRY_COLUMNS}>>"
 BATCHES_AT_ONCE = 100
 
 
-class Account(NamedTuple):
-    stockist_code: str | None
-    period: str
-    owners: str | None
-    lines: int = 0
-    quantity: Decimal = Decimal(0)
-    amount: Decimal = Decimal(0)
-
-    def plus(self, sold) -> Account:
-        return self._replace(**{name: getattr(self, name) + getattr(sold, name) for name in SUMS})
-
-    def withdrawn(self) -> Account:
-        return self._replace(**{name: -getattr(self, name) for name in SUMS})
-
-
 def sum_by_account(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum a task's lines before the shuffle. Spark allows no aggregation of its own ahead of arbitrary state."""
+    """Sum a task's lines as they arrive. An aggregation of Spark's own would keep every account as state."""
     for some in batched(batches, BATCHES_AT_ONCE):
         sums = pa.Table.from_batches(some).group_by(ACCOUNT_KEY).aggregate([(name, "sum") for name in SUMS])
         in_order = sums.select([*ACCOUNT_KEY, *(f"{name}_sum" for name in SUMS)])
         yield from in_order.rename_columns([*ACCOUNT_KEY, *SUMS]).to_batches()
-
-
-def post_events(key: tuple[str], events: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply a stockist's sales and mapping updates. Each changed account is withdrawn as it was and entered as it is.
-
-    A sale brings the owners that its exact code had at the start. Once there is an update, the latest owns the sales
-    to the stripped code, and the padded spellings have lost their mapping rows.
-    """
-    row_no, updated_owners, held = state.get if state.exists else (None, None, [])
-    before = {tuple(account[:2]): Account(*account) for account in held}
-    accounts = dict(before)
-    for event in (event for frame in events for event in frame.itertuples()):
-        if not event.is_update:
-            name = event.stockist_code, event.period
-            accounts[name] = accounts.get(name, Account(*name, event.owners)).plus(event)
-        elif row_no is None or event.row_no > row_no:
-            row_no, updated_owners = event.row_no, event.owners
-    if row_no is not None:
-        for name, account in accounts.items():
-            accounts[name] = account._replace(owners=updated_owners if account.stockist_code == key[0] else None)
-    state.update((row_no, updated_owners, list(map(tuple, accounts.values()))))
-
-    changed = [name for name, account in accounts.items() if account != before.get(name)]
-    if entries := [before[name].withdrawn() for name in changed if name in before] + list(map(accounts.get, changed)):
-        yield pd.DataFrame(entries)

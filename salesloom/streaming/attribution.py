@@ -1,48 +1,53 @@
 """Credited sales that stay right while both sales and updates to the stockist mapping arrive.
 
-The two streams meet in one state per stockist, kept by ``accounts``. It emits only changes, as withdrawals from former
-owners and entries for current ones, and these are added to the stored totals. The totals are partitioned by fiscal
-year and by bucket of stockists: an upload rewrites only its year, and a remap only its stockist's bucket.
+The two streams meet in one small state per stockist: its deciding update, if it has had one. Each batch credits its
+sales to the current owners. For a remapped stockist it also withdraws the stored totals, and credits the sales behind
+them anew. The totals are partitioned by fiscal year and by bucket of stockists: an upload rewrites only its year, and a
+remap only its stockist's bucket.
 """
 
 from __future__ import annotations
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from salesloom.functions.fiscal import PERIOD
 from salesloom.functions.money import or_zero
 from salesloom.functions.text import strip_to_empty
-from salesloom.operators.attribution import UNOWNED, credited_sums, owner_shares, rounded_parts, row_shares
+from salesloom.operators.attribution import UNOWNED, credited_sums, owner_shares, rounded_parts
 from salesloom.operators.keyed import project, summarize
 from salesloom.operators.master import clean_master
 from salesloom.operators.teams import sum_over_teams
-from salesloom.sources.scratch import materialize, short_lived_scratch
+from salesloom.schemas import MANAGER_SLOTS, REP_SLOTS
+from salesloom.sources.scratch import materialize, scratch_folder, short_lived_scratch
 from salesloom.sources.stored import Step, StoredTable
 from salesloom.sources.warehouse import Warehouse
 from salesloom.streaming import accounts
 from salesloom.streaming.inbox import start, state_partitions
 
-# The code of the state travels with its tasks, so executors need no copy of this package.
+# The code that sums accounts travels with its tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(accounts)
 
 BUCKETS = 16
 # The sales columns that the job reads.
 LIVE_INPUT = ("stockist_code", *PERIOD, "quantity", "amount")
 TOTALS_KEY = ("be_emp_id", "stockist_code", *PERIOD)
-OWNERS_TYPE = "array<struct<emp_id: string, parts: bigint, shares: bigint>>"
+# The columns of the totals that only the job itself needs.
+BOOKKEEPING = ("quantity_parts", "amount_parts", "parts", "shares", "bucket")
 
 
 def live_credit(warehouse: Warehouse) -> StoredTable:
-    """The table kept by ``credit_live``. The parts are the exact sums behind the rounded figures."""
+    """The table kept by ``credit_live``. The sums in parts are the exact ones behind the rounded figures.
+
+    ``parts`` and ``shares`` are what the owner gets of each sale, so the sales behind a row can be told from it.
+    """
     columns = (
         "be_emp_id string, stockist_code string, period_year int, period_month int, row_count bigint, "
         "quantity decimal(28,4), amount decimal(28,4), quantity_parts decimal(38,2), amount_parts decimal(38,2), "
-        "bucket int"
+        "parts bigint, shares bigint, bucket int"
     )
     return warehouse.derived("live_credit", ["period_year", "bucket"], StructType.fromDDL(columns))
 
@@ -56,27 +61,19 @@ def credit_live(
     came. Of a stockist's updates the greatest ``row_no`` wins. ``mapping`` is what they start from; it is recorded at
     the first start, and a restart goes on from that record. A batch that is replayed after a stop adds nothing twice.
     """
-    totals = live_credit(warehouse)
-    events = _sale_events(sales, _opening_owners(mapping, warehouse))
-    events = events.unionByName(_update_events(updates), allowMissingColumns=True).fillna({"lines": 0})
-    by_stockist = events.withColumn("stockist", strip_to_empty("stockist_code")).groupBy("stockist")
-    entries = by_stockist.applyInPandasWithState(
-        accounts.post_events, accounts.ENTRY_COLUMNS, accounts.STATE_COLUMNS, "append", GroupStateTimeout.NoTimeout
-    )
+    spark, totals, opening = warehouse.spark, live_credit(warehouse), _opening_shares(mapping, warehouse)
 
     @short_lived_scratch()
     def add(batch: DataFrame, batch_id: int) -> None:
         # Even a batch that the totals have already must be computed in full, or its state would not be stored.
-        changes = materialize(_by_owner(batch), "credit-changes")
-        if touched := totals.partitions_of(changes):
-            both = totals.read(touched).select(*changes.columns).union(changes)
-            summed = summarize(both, [*TOTALS_KEY, "bucket"], **{name: F.sum(name) for name in credited_sums()})
-            figures = {name: rounded_parts(f"{name}_parts") for name in ("quantity", "amount")}
-            current = summed.where("row_count > 0").withColumns(figures)
-            totals.replace_partitions(current, touched, Step("credit live", batch_id))
+        folder = f"{scratch_folder(spark, 'credit-events')}/rows"
+        batch.write.parquet(folder)
+        # The stream's own session plans without adaptive execution, so the caller's takes over from here.
+        _post(spark.read.schema(batch.schema).parquet(folder), opening, totals, Step("credit live", batch_id))
 
-    with state_partitions(warehouse.spark, warehouse.spark.sparkContext.defaultParallelism):
-        return start(entries.writeStream.foreachBatch(add), warehouse, "live_credit", every)
+    writer = _events(sales, updates).writeStream.outputMode("update").foreachBatch(add)
+    with state_partitions(spark, spark.sparkContext.defaultParallelism):
+        return start(writer, warehouse, "live_credit", every)
 
 
 def live_team_sales(warehouse: Warehouse, teams: DataFrame) -> DataFrame:
@@ -91,30 +88,69 @@ def live_team_sales(warehouse: Warehouse, teams: DataFrame) -> DataFrame:
     return sum_over_teams(people, teams, measures, PERIOD).withColumns({name: rounded_parts(name) for name in measures})
 
 
-def _opening_owners(mapping: DataFrame, warehouse: Warehouse) -> DataFrame:
+def _opening_shares(mapping: DataFrame, warehouse: Warehouse) -> DataFrame:
     table = warehouse.derived("live_credit_opening_owners")
     if not table.exists():
-        owners = F.to_json(F.array_sort(F.collect_list(F.struct("emp_id", "parts", "shares"))))
-        table.replace(summarize(owner_shares(mapping), ["stockist_code"], owners=owners))
+        table.replace(owner_shares(mapping))
+    elif "parts" not in table.read().columns:
+        raise ValueError(f"{warehouse.path} holds live credit in an earlier layout; start over in a new warehouse")
     return table.read()
 
 
-def _sale_events(sales: DataFrame, opening_owners: DataFrame) -> DataFrame:
+def _events(sales: DataFrame, updates: DataFrame) -> DataFrame:
+    """A batch's sums of sales, the ``row_no`` of its updates, and the ``deciding`` update of each stockist in it."""
     measures = {name: or_zero(name).cast("decimal(38,2)") for name in ("quantity", "amount")}
     lines = project(sales, "stockist_code", period=F.to_json(F.array(*PERIOD)), lines=F.expr("1L"), **measures)
     sums = lines.mapInArrow(accounts.sum_by_account, f"stockist_code string, period string, {accounts.SUM_COLUMNS}")
-    return sums.join(opening_owners, "stockist_code", "left").selectExpr("*", "false AS is_update", "0L AS row_no")
 
-
-def _update_events(updates: DataFrame) -> DataFrame:
     cleaned = clean_master(updates).dropna(subset=["stockist_code", "master_row_no"])
-    owners = f"to_json({row_shares()}) AS owners"
-    return cleaned.selectExpr("stockist_code", owners, "true AS is_update", "master_row_no AS row_no")
+    offered = project(cleaned, stockist=_stockist(), update=F.struct("master_row_no", *REP_SLOTS, *MANAGER_SLOTS))
+    named = offered.unionByName(project(sales, stockist=_stockist()), allowMissingColumns=True)
+    deciding = summarize(named, ["stockist"], deciding=F.max("update"))
+    arrived = project(cleaned, stockist=_stockist(), row_no="master_row_no")
+    return deciding.unionByName(arrived, allowMissingColumns=True).unionByName(sums, allowMissingColumns=True)
+
 
+def _post(events: DataFrame, opening: DataFrame, totals: StoredTable, step: Step) -> None:
+    """Bring the totals up to date with a batch of ``_events``."""
+    deciding = events.where("deciding IS NOT NULL").select("stockist", "deciding.*")
+    arrived = project(events.where("row_no IS NOT NULL"), "stockist", master_row_no="row_no")
+    remapped = materialize(deciding.join(arrived, arrived.columns, "left_semi").select("stockist"), "remapped")
+    same_stockist = _stockist() == F.col("stockist")
 
-def _by_owner(entries: DataFrame) -> DataFrame:
     period = F.from_json("period", "array<int>")
-    shares = entries.select("*", F.inline_outer(F.from_json("owners", OWNERS_TYPE))).fillna(UNOWNED)
-    shares = shares.withColumns({"be_emp_id": F.col("emp_id"), "period_year": period[0], "period_month": period[1]})
-    bucket = F.pmod(F.hash(strip_to_empty("stockist_code")), F.lit(BUCKETS))
-    return summarize(shares, TOTALS_KEY, **credited_sums()).withColumn("bucket", bucket)
+    periods = {name: period[n] for n, name in enumerate(PERIOD)}
+    sold = project(events.where("lines IS NOT NULL"), "stockist_code", *accounts.SUMS, **periods)
+    if buckets := [bucket for (bucket,) in remapped.select(_bucket(F.col("stockist"))).distinct().collect()]:
+        withdrawn = totals.read().where(F.col("bucket").isin(buckets)).join(remapped, same_stockist, "left_semi")
+        sold = sold.unionByName(_sales_behind(withdrawn))
+    sold = materialize(sold.withColumn("bucket", _bucket(_stockist())), "credit-changes")
+    if not (touched := totals.partitions_of(sold)):
+        return
+
+    # An update owns the sales to the stripped code, and the padded spellings lose their mapping rows to it.
+    updated = owner_shares(deciding.withColumnRenamed("stockist", "stockist_code"))
+    shares = opening.join(deciding, same_stockist, "left_anti").unionByName(updated)
+    credited = sold.join(shares, "stockist_code", "left").fillna(UNOWNED).withColumnRenamed("emp_id", "be_emp_id")
+    key = [*TOTALS_KEY, "parts", "shares", "bucket"]
+    entered = credited.selectExpr(
+        *key, "lines * shares AS row_count", "quantity * parts AS quantity_parts", "amount * parts AS amount_parts"
+    )
+    kept = totals.read(touched).join(remapped, same_stockist, "left_anti").select(*entered.columns)
+    summed = summarize(kept.union(entered), key, **{name: F.sum(name) for name in credited_sums()})
+    figures = {name: rounded_parts(f"{name}_parts") for name in ("quantity", "amount")}
+    totals.replace_partitions(summed.withColumns(figures), touched, step)
+
+
+def _sales_behind(totals: DataFrame) -> DataFrame:
+    """The sums of each account, which every one of its owners' totals gives alike."""
+    measures = [f"CAST({name}_parts / parts AS decimal(38,2)) AS {name}" for name in ("quantity", "amount")]
+    return totals.selectExpr("stockist_code", *PERIOD, "row_count DIV shares AS lines", *measures).distinct()
+
+
+def _stockist() -> Column:
+    return strip_to_empty("stockist_code")
+
+
+def _bucket(stockist: Column) -> Column:
+    return F.pmod(F.hash(stockist), F.lit(BUCKETS))

@@ -127,3 +127,9 @@ def test_a_hot_stockist_leaves_a_task_as_one_row_for_each_period(spark):
     columns = "'S' AS stockist_code", "string(id % 2) AS period", "1L AS lines", "1.5 AS quantity", "2.5 AS amount"
     (sums,) = sum_by_account(spark.range(50_000).selectExpr(*columns).toArrow().to_batches())
     assert sums["lines"].to_pylist() == [25_000, 25_000] and sums["amount"].to_pylist() == [62_500, 62_500]
+
+
+def test_the_state_is_kept_without_a_python_call_for_each_stockist(inboxes):
+    inboxes.deliver([("S", 2025, 1), ("S", 2026, 2), (" S", 2026, 3), ("U", 2026, 4)], [(1, "S", "xy"), (2, "V", "z")])
+    (state,) = inboxes.run().lastProgress["stateOperators"]
+    assert (state["operatorName"], state["numRowsTotal"]) == ("stateStoreSave", 3)
