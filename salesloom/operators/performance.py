@@ -29,6 +29,7 @@ from salesloom.operators.keyed import lookup, project, summarize, top_per_key
 from salesloom.operators.ranking import with_rank
 from salesloom.operators.teams import are_ranges, sum_over_teams
 from salesloom.sources.scratch import checkpoint, materialize
+from salesloom.tuning import small_tasks
 
 # 2**13 registers give a standard error of about 1.1%.
 SKETCH_BITS = 13
@@ -41,27 +42,13 @@ def team_sales(sales: DataFrame, mapping: DataFrame, teams: DataFrame, by: Seque
 
     A fine breakdown leaves about as many rows per person as per stockist, so the shares climb the chains instead.
     Ranges look every manager up in every group, which suits deep hierarchies and breakdowns with few values.
-    """
-    if are_ranges(teams):
-        return _team_sales_by_range(sales, mapping, teams, by)
-    halves = {}
-    for name in ("quantity", "amount"):
-        halves[f"{name}_high"] = F.expr(f"sum(bigint({name} * 100) DIV {BILLION})")
-        halves[f"{name}_low"] = F.expr(f"sum(bigint({name} * 100) % {BILLION})")
-
-    def credited(name: str, parts: str) -> Column:
-        high, low = (total(F.expr(f"{name}_{half} * {parts}")) for half in ("high", "low"))
-        whole = F.when(high == 0, low.cast("double")).otherwise(high.cast("decimal(20,0)") * BILLION + low)
-        return whole / (100 * PARTS)
 
-    sold = summarize(sales, ["stockist_code", *(name for name in by if name != "stockist_code")], **halves)
-    return summarize(
-        lookup(sold, team_parts(mapping, teams), ["stockist_code"]),
-        ["emp_id", *by],
-        quantity=credited("quantity", "parts"),
-        amount=credited("amount", "parts"),
-        own_amount=credited("amount", "own_parts"),
-    )
+    Such groups are nearly as many as the sales. They are summed at once, in tasks of bounded size, so filter the sales
+    and not the result.
+    """
+    summed = _team_sales_by_range if are_ranges(teams) else _team_sales_by_chain
+    with small_tasks(sales.sparkSession, sales.count()):
+        return materialize(summed(sales, mapping, teams, by), "team-sales")
 
 
 def personal_targets(targets: DataFrame, by: Sequence[str] = PERIOD) -> DataFrame:
@@ -251,6 +238,27 @@ def team_reach(sales: DataFrame, mapping: DataFrame, clubbing: DataFrame, chains
     return roll_up(summarize(owned, ["emp_id", "period_year"], **sketches), chains, ["period_year"], **estimates)
 
 
+def _team_sales_by_chain(sales: DataFrame, mapping: DataFrame, chains: DataFrame, by: Sequence[str]) -> DataFrame:
+    halves = {}
+    for name in ("quantity", "amount"):
+        halves[f"{name}_high"] = F.expr(f"sum(bigint({name} * 100) DIV {BILLION})")
+        halves[f"{name}_low"] = F.expr(f"sum(bigint({name} * 100) % {BILLION})")
+
+    def credited(name: str, parts: str) -> Column:
+        high, low = (total(F.expr(f"{name}_{half} * {parts}")) for half in ("high", "low"))
+        whole = F.when(high == 0, low.cast("double")).otherwise(high.cast("decimal(20,0)") * BILLION + low)
+        return whole / (100 * PARTS)
+
+    sold = summarize(sales, ["stockist_code", *(name for name in by if name != "stockist_code")], **halves)
+    return summarize(
+        lookup(sold, team_parts(mapping, chains), ["stockist_code"]),
+        ["emp_id", *by],
+        quantity=credited("quantity", "parts"),
+        amount=credited("amount", "parts"),
+        own_amount=credited("amount", "own_parts"),
+    )
+
+
 def _team_sales_by_range(sales: DataFrame, mapping: DataFrame, ranges: DataFrame, by: Sequence[str]) -> DataFrame:
     measures, key = ["quantity", "amount"], ["emp_id", *by]
     own = materialize(personal_sales(sales, mapping, by, measures), "personal-sales")
