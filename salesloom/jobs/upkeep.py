@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +14,13 @@ from salesloom.functions.money import AMOUNT_SUM, total
 from salesloom.operators.keyed import lookup, project, summarize
 from salesloom.sources.scratch import materialize
 from salesloom.sources.stored import Partition, StoredTable
+from salesloom.tuning import session_settings
 
 FILE_BYTES = 128 << 20
 # Rows move in runs of this many, so that lines which were uploaded together still lie together and compress well.
 RUN_ROWS = 10_000
+# With this, Spark sorts a task's rows by partition only once it meets a second partition.
+STREAMED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": 2}
 
 
 def partition_files(table: StoredTable) -> DataFrame:
@@ -33,7 +37,8 @@ def compact(table: StoredTable, file_bytes: int = FILE_BYTES) -> StoredTable:
     # Tiny files shrink when they are merged, which can leave the result fragmented still.
     while fragmented := partition_files(table).where((F.col("files") - 1) * file_bytes > 4 * F.col("bytes")).collect():
         wanted = {tuple(partition): math.ceil(size / file_bytes) for *partition, _, size in fragmented}
-        table.rewrite_partitions(list(wanted), lambda rows: _deal(rows, table.partition_by, wanted))
+        with session_settings(table.spark, STREAMED_WRITES):
+            table.rewrite_partitions(list(wanted), lambda rows: _deal(rows, table.partition_by, wanted))
     return table
 
 
@@ -50,9 +55,10 @@ def compact_sales(sales: StoredTable, file_bytes: int = FILE_BYTES) -> DataFrame
 
 
 def _deal(rows: DataFrame, partition_by: Sequence[str], wanted: dict[Partition, int]) -> DataFrame:
-    """Deal each partition's rows to at most the wanted number of tasks, each of which writes one file."""
-    files = F.create_map(*(part for key, count in wanted.items() for part in (F.lit(list(key)), F.lit(count))))
+    """Deal each partition's rows to the wanted number of tasks of its own, each of which writes one file."""
+    spans = zip(accumulate(wanted.values()), wanted.values(), strict=True)
+    tasks = F.create_map(*(F.lit(list(part)) for entry in zip(wanted, spans, strict=True) for part in entry))
+    end, count = (tasks[F.array(*partition_by)][n] for n in range(2))
     run = F.xxhash64("_metadata.file_path", F.floor(F.col("_metadata.row_index") / RUN_ROWS))
-    tasks = max(sum(wanted.values()) - len(wanted), 0) + rows.sparkSession.sparkContext.defaultParallelism
-    numbered = rows.withColumn("file_no", F.pmod(run, files[F.array(*partition_by)]))
-    return numbered.repartition(tasks, *partition_by, "file_no").drop("file_no")
+    numbered = rows.withColumn("file_no", (end - count + F.pmod(run, count)).cast("int"))
+    return numbered.repartitionById(sum(wanted.values()), "file_no").drop("file_no")

@@ -18,6 +18,7 @@ import logging
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import asdict, dataclass, field
 from pathlib import PurePosixPath
 from typing import NamedTuple
@@ -30,6 +31,7 @@ from pyspark.sql.types import StructType
 from salesloom.sources import views
 from salesloom.sources.files import Folder, OwnFolder
 from salesloom.sources.scratch import save
+from salesloom.tuning import small_tasks
 
 log = logging.getLogger(__name__)
 
@@ -79,6 +81,7 @@ class StoredTable:
 
     Rows are gathered by partition before they are written, except in a ``bulk`` write. That is for whole histories,
     which are too large to shuffle and run roughly in period order: each task writes one file per partition it meets.
+    It sorts all its rows to do so, and is therefore given only a small piece of the input.
     """
 
     def __init__(
@@ -152,11 +155,13 @@ class StoredTable:
 
     def append(self, rows: DataFrame, step: Step | None = None, *, bulk: bool = False) -> None:
         """Add the rows."""
-        self._change(rows if bulk else self._gathered(rows), step, retired=[])
+        with self._in_small_pieces(bulk):
+            self._change(rows if bulk else self._gathered(rows), step, retired=[])
 
     def replace(self, rows: DataFrame, step: Step | None = None, *, bulk: bool = False) -> None:
         """Make the rows the whole table."""
-        self._change(rows if bulk else self._gathered(rows), step, retired=None)
+        with self._in_small_pieces(bulk):
+            self._change(rows if bulk else self._gathered(rows), step, retired=None)
 
     def replace_partitions(self, rows: DataFrame, partitions: Sequence[Partition], step: Step | None = None) -> None:
         """Drop the partitions and add the rows, in one change. A partition without new rows ends up empty."""
@@ -165,7 +170,8 @@ class StoredTable:
     def rewrite_partitions(self, partitions: Sequence[Partition], change: Callable[[DataFrame], DataFrame]) -> None:
         """Pass some partitions through a function. Their rows already lie by partition, so they are not shuffled."""
         if partitions:
-            self._change(change(self.read(partitions)), None, retired=partitions)
+            with self._in_small_pieces():
+                self._change(change(self.read(partitions)), None, retired=partitions)
 
     def unused_folders(self) -> list[str]:
         """Folders left by earlier versions and stopped jobs, for a retention policy to expire while no job runs."""
@@ -255,6 +261,10 @@ class StoredTable:
         """Gather a small partition's rows into one file, and split a large one over many tasks."""
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
+    def _in_small_pieces(self, bulk: bool = True) -> AbstractContextManager[None]:
+        """Bound what one task sorts by partition when the rows are not gathered first."""
+        return small_tasks(self.spark) if bulk and self.partition_by else nullcontext()
+
     def _divide(self, version: Version, partitions: Sequence[Partition]) -> tuple[list[str], list[str]]:
         """The table's folders inside and outside some partitions. A write is only listed in parts if it spans both."""
         if not partitions:

@@ -8,10 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from salesloom.jobs.upkeep import compact
 from salesloom.operators.performance import team_sales
 from salesloom.operators.teams import index_teams
 from salesloom.schemas import MAPPING, SALES
-from tests.support import arrow_table, keyed, org, table
+from tests.support import arrow_table, bag, keyed, org, table
 
 LINES = 24_000
 
@@ -49,3 +50,12 @@ def assert_team_sales_are_summed_in_pieces(warehouse, form):
 
 def test_team_sales_by_range_are_summed_in_pieces(stocked):
     assert_team_sales_are_summed_in_pieces(stocked, "ranges")
+
+
+def test_compaction_gives_each_file_a_task_of_its_own(spark, warehouse):
+    rows = spark.range(0, 48, numPartitions=2).selectExpr("id", "int(id % 24) AS month")
+    stored = warehouse.derived("months", ["month"])
+    stored.replace(rows, bulk=True)
+    compacted = compact(stored).read()
+    tasks = [Path(file).name.split("-")[1] for file in compacted.inputFiles()]
+    assert len(tasks) == len(set(tasks)) == 24 and bag(compacted) == bag(rows)
