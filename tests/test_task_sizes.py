@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from salesloom.jobs.sales import delete_upload
 from salesloom.jobs.upkeep import compact
 from salesloom.operators.performance import team_sales
 from salesloom.operators.teams import index_teams
@@ -59,3 +60,12 @@ def test_compaction_gives_each_file_a_task_of_its_own(spark, warehouse):
     compacted = compact(stored).read()
     tasks = [Path(file).name.split("-")[1] for file in compacted.inputFiles()]
     assert len(tasks) == len(set(tasks)) == 24 and bag(compacted) == bag(rows)
+
+
+def assert_written_in_pieces(stored, expected_lines):
+    lines = keyed(stored.read().select(F.input_file_name().alias("file")).groupBy("file").count(), "file", "count")
+    assert sum(lines.values()) == expected_lines and max(lines.values()) < LINES / 2
+
+
+def test_deleting_an_upload_rewrites_its_period_in_pieces(stocked):
+    assert_written_in_pieces(delete_upload(stocked, "2026-05-01 00:00"), LINES - 1)
