@@ -6,8 +6,10 @@ from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+from pyarrow import csv
 from pyspark.sql import functions as F
 
+from salesloom.jobs.imports import import_sales
 from salesloom.jobs.sales import delete_upload
 from salesloom.jobs.upkeep import compact
 from salesloom.operators.performance import team_sales
@@ -69,3 +71,9 @@ def assert_written_in_pieces(stored, expected_lines):
 
 def test_deleting_an_upload_rewrites_its_period_in_pieces(stocked):
     assert_written_in_pieces(delete_upload(stocked, "2026-05-01 00:00"), LINES - 1)
+
+
+def test_one_large_extract_is_stored_in_pieces(warehouse, history, as_if_on_one_core, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    csv.write_csv(history.select(["id", "period_year", "period_month", "hq_name"]), inbox / "sales.csv")
+    assert_written_in_pieces(import_sales(warehouse, str(inbox)), LINES)
