@@ -1,6 +1,6 @@
 """A task's share of the sales must not grow with the table, since the task sorts or groups all of it."""
 
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 from random import Random
 
@@ -10,14 +10,16 @@ from pyarrow import csv
 from pyspark.sql import functions as F
 
 from salesloom.jobs.imports import import_sales
-from salesloom.jobs.sales import delete_upload
+from salesloom.jobs.sales import delete_upload, reload_periods
 from salesloom.jobs.upkeep import compact
 from salesloom.operators.performance import team_sales
 from salesloom.operators.teams import index_teams
 from salesloom.schemas import MAPPING, SALES
-from tests.support import arrow_table, bag, keyed, org, table
+from tests.support import SALES_HEADER, arrow_table, bag, keyed, org, report, table
 
 LINES = 24_000
+APRIL_REPORT = SALES_HEADER, [date(2026, 4, 2), "S", "P", 1, 5]
+UPLOAD = "E2", datetime(2027, 1, 1)
 
 
 @pytest.fixture(scope="module")
@@ -77,3 +79,7 @@ def test_one_large_extract_is_stored_in_pieces(warehouse, history, as_if_on_one_
     (inbox := tmp_path / "inbox").mkdir()
     csv.write_csv(history.select(["id", "period_year", "period_month", "hq_name"]), inbox / "sales.csv")
     assert_written_in_pieces(import_sales(warehouse, str(inbox)), LINES)
+
+
+def test_a_reload_stores_the_history_in_pieces(stocked):
+    assert_written_in_pieces(reload_periods(stocked, report(*APRIL_REPORT), [(2026, 1)], *UPLOAD), LINES + 1)
