@@ -10,12 +10,12 @@ from pyarrow import csv
 from pyspark.sql import functions as F
 
 from salesloom.jobs.imports import import_sales
-from salesloom.jobs.sales import delete_upload, reload_periods
+from salesloom.jobs.sales import delete_upload, reload_periods, upload_workbooks
 from salesloom.jobs.upkeep import compact
 from salesloom.operators.performance import team_sales
 from salesloom.operators.teams import index_teams
 from salesloom.schemas import MAPPING, SALES
-from tests.support import SALES_HEADER, arrow_table, bag, keyed, org, report, table
+from tests.support import SALES_HEADER, arrow_table, bag, frame, keyed, org, report, sheet_xml, table, workbook
 
 LINES = 24_000
 APRIL_REPORT = SALES_HEADER, [date(2026, 4, 2), "S", "P", 1, 5]
@@ -83,3 +83,9 @@ def test_one_large_extract_is_stored_in_pieces(warehouse, history, as_if_on_one_
 
 def test_a_reload_stores_the_history_in_pieces(stocked):
     assert_written_in_pieces(reload_periods(stocked, report(*APRIL_REPORT), [(2026, 1)], *UPLOAD), LINES + 1)
+
+
+def test_an_upload_of_workbooks_stores_the_history_in_pieces(stocked):
+    files = frame(file_name=["april.xlsx"], content=[workbook({"Sales": sheet_xml(*APRIL_REPORT)})])
+    upload_workbooks(stocked, files, *UPLOAD)
+    assert_written_in_pieces(stocked.stored(SALES), LINES + 1)
