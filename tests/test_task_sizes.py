@@ -10,7 +10,7 @@ from pyarrow import csv
 from pyspark.sql import functions as F
 
 from salesloom.jobs.imports import import_sales
-from salesloom.jobs.sales import delete_upload, reload_periods, upload_workbooks
+from salesloom.jobs.sales import delete_upload, reload_periods, upload_reports, upload_workbooks
 from salesloom.jobs.upkeep import compact
 from salesloom.operators.performance import team_sales
 from salesloom.operators.teams import index_teams
@@ -89,3 +89,7 @@ def test_an_upload_of_workbooks_stores_the_history_in_pieces(stocked):
     files = frame(file_name=["april.xlsx"], content=[workbook({"Sales": sheet_xml(*APRIL_REPORT)})])
     upload_workbooks(stocked, files, *UPLOAD)
     assert_written_in_pieces(stocked.stored(SALES), LINES + 1)
+
+
+def test_an_upload_of_reports_stores_the_history_in_pieces(stocked):
+    assert_written_in_pieces(upload_reports(stocked, report(*APRIL_REPORT), *UPLOAD), LINES + 1)
