@@ -133,3 +133,11 @@ def test_the_state_is_kept_without_a_python_call_for_each_stockist(inboxes):
     inboxes.deliver([("S", 2025, 1), ("S", 2026, 2), (" S", 2026, 3), ("U", 2026, 4)], [(1, "S", "xy"), (2, "V", "z")])
     (state,) = inboxes.run().lastProgress["stateOperators"]
     assert (state["operatorName"], state["numRowsTotal"]) == ("stateStoreSave", 3)
+
+
+def test_a_remap_takes_the_exact_sales_from_the_totals_of_repeated_owners(inboxes):
+    large = 9_000_000_000_000_001
+    inboxes.deliver([(code, 2026, amount) for code in "SUV" for amount in (large, 1, None)], [(1, "V", "aab")])
+    inboxes.run()
+    inboxes.deliver([("V", 2026, 2)], [(2, "S", "xyz"), (3, "U", "xxy"), (4, "V", "z")])
+    assert "InPandas" not in inboxes.run()._jsq.explainInternal(False)
