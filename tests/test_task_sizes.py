@@ -93,3 +93,7 @@ def test_an_upload_of_workbooks_stores_the_history_in_pieces(stocked):
 
 def test_an_upload_of_reports_stores_the_history_in_pieces(stocked):
     assert_written_in_pieces(upload_reports(stocked, report(*APRIL_REPORT), *UPLOAD), LINES + 1)
+
+
+def test_team_sales_by_chain_are_summed_in_pieces(stocked):
+    assert_team_sales_are_summed_in_pieces(stocked, "chains")
