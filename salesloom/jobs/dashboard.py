@@ -18,6 +18,7 @@ from salesloom.schemas import CLUBBING, EMPLOYEES, MAPPING, SALES, TARGETS
 from salesloom.sources.scratch import checkpoint
 from salesloom.sources.stored import Step, StoredTable
 from salesloom.sources.warehouse import Warehouse
+from salesloom.tuning import small_tasks
 
 # The table that tells the dashboard who is in whose team, for each form of the hierarchy.
 MEMBERSHIP = {"chains": "team_members", "ranges": "team_ranges"}
@@ -50,7 +51,8 @@ def publish_dashboard(
         output.derived(MEMBERSHIP[teams_as]).replace(hierarchy_closure(teams) if teams_as == "chains" else teams)
         return checkpoint(dashboard(sales, mapping, targets, employees, teams, year, month, target_scale))
 
-    _, figures = together(source.spark, lambda: _publish_lines(sales, mapping, clubbing, output), publish_teams)
+    with small_tasks(source.spark, max(sales.count(), targets.count())):
+        _, figures = together(source.spark, lambda: _publish_lines(sales, mapping, clubbing, output), publish_teams)
     published = output.derived("dashboard")
     published.replace(figures)
     return published

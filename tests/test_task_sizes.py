@@ -9,12 +9,13 @@ import pytest
 from pyarrow import csv
 from pyspark.sql import functions as F
 
+from salesloom.jobs.dashboard import publish_dashboard
 from salesloom.jobs.imports import import_sales
 from salesloom.jobs.sales import delete_upload, reload_periods, upload_reports, upload_workbooks
 from salesloom.jobs.upkeep import compact
 from salesloom.operators.performance import team_sales
 from salesloom.operators.teams import index_teams
-from salesloom.schemas import MAPPING, SALES
+from salesloom.schemas import CLUBBING, EMPLOYEES, MAPPING, SALES, TARGETS
 from tests.support import SALES_HEADER, arrow_table, bag, frame, keyed, org, report, sheet_xml, table, workbook
 
 LINES = 24_000
@@ -97,3 +98,13 @@ def test_an_upload_of_reports_stores_the_history_in_pieces(stocked):
 
 def test_team_sales_by_chain_are_summed_in_pieces(stocked):
     assert_team_sales_are_summed_in_pieces(stocked, "chains")
+
+
+def test_a_hot_stockist_is_published_in_pieces_when_the_mapping_is_too_large_to_broadcast(stocked, configure):
+    stocked.stored(MAPPING).replace(table(MAPPING, {"stockist_code": "S", "be_emp_id_1": "rep"}))
+    stocked.stored(EMPLOYEES).replace(org(rep=None))
+    for spec in (CLUBBING, TARGETS):
+        stocked.stored(spec).replace(table(spec))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    publish_dashboard(stocked, stocked, 2026, 2)
+    assert_written_in_pieces(stocked.derived("sales_attributed"), LINES)
