@@ -17,8 +17,8 @@ import json
 import logging
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Callable, Sequence
-from contextlib import AbstractContextManager, nullcontext
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from pathlib import PurePosixPath
 from typing import NamedTuple
@@ -31,7 +31,7 @@ from pyspark.sql.types import StructType
 from salesloom.sources import views
 from salesloom.sources.files import Folder, OwnFolder
 from salesloom.sources.scratch import save
-from salesloom.tuning import small_tasks
+from salesloom.tuning import small_tasks, unsorted_writes
 
 log = logging.getLogger(__name__)
 
@@ -81,7 +81,7 @@ class StoredTable:
 
     Rows are gathered by partition before they are written, except in a ``bulk`` write. That is for whole histories,
     which are too large to shuffle and run roughly in period order: each task writes one file per partition it meets.
-    It sorts all its rows to do so, and is therefore given only a small piece of the input.
+    It is given a small piece of the input, and passes each row straight to its file.
     """
 
     def __init__(
@@ -261,9 +261,14 @@ class StoredTable:
         """Gather a small partition's rows into one file, and split a large one over many tasks."""
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
-    def _in_small_pieces(self, bulk: bool = True) -> AbstractContextManager[None]:
-        """Bound what one task sorts by partition when the rows are not gathered first."""
-        return small_tasks(self.spark) if bulk and self.partition_by else nullcontext()
+    @contextmanager
+    def _in_small_pieces(self, bulk: bool = True) -> Iterator[None]:
+        """Bound what one task holds when the rows are not gathered first, even if its input cannot be divided."""
+        if bulk and self.partition_by:
+            with small_tasks(self.spark), unsorted_writes(self.spark):
+                yield
+        else:
+            yield
 
     def _divide(self, version: Version, partitions: Sequence[Partition]) -> tuple[list[str], list[str]]:
         """The table's folders inside and outside some partitions. A write is only listed in parts if it spans both."""

@@ -14,6 +14,8 @@ from pyspark.sql import SparkSession
 # A sale takes about 25 times as much memory in a sort as it takes space in Parquet.
 TASK_BYTES = 8 << 20
 TASK_ROWS = 250_000
+# Enough for ten years of monthly periods.
+OPEN_FILES = 128
 
 _lock = Lock()
 _holders: Counter[tuple[SparkSession, str]] = Counter()
@@ -56,6 +58,16 @@ def small_tasks(spark: SparkSession, rows: int = 0) -> AbstractContextManager[No
     return session_settings(spark, settings)
 
 
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have a writing task keep a file open for each partition that it meets, instead of sorting all its rows first.
+
+    It then holds one small, encoded row group per file, however much it reads. A task that meets ``OPEN_FILES``
+    partitions sorts the rest of its rows after all.
+    """
+    settings = {"spark.sql.maxConcurrentOutputFileWriters": OPEN_FILES, "parquet.block.size": TASK_BYTES}
+    return session_settings(spark, settings)
+
+
 def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark free each action's shuffle files when it ends, instead of at some later garbage collection."""
     return session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True})

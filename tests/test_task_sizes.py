@@ -108,3 +108,22 @@ def test_a_hot_stockist_is_published_in_pieces_when_the_mapping_is_too_large_to_
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     publish_dashboard(stocked, stocked, 2026, 2)
     assert_written_in_pieces(stocked.derived("sales_attributed"), LINES)
+
+
+def test_a_task_whose_input_cannot_be_divided_writes_rows_as_it_reads_them(spark, warehouse, configure):
+    def timed(rows):
+        now = F.expr("bigint(reflect('java.lang.System', 'currentTimeMillis'))")
+        return rows.coalesce(1).withColumn("read_at", now)
+
+    def assert_a_file_was_finished_before_the_last_row_was_read():
+        written = stored.read()
+        first_file = min(Path(file.removeprefix("file:")).stat().st_mtime for file in written.inputFiles())
+        assert first_file * 1_000 < written.agg(F.max("read_at")).first()[0]
+        assert bag(written, "id", "month") == bag(rows)
+
+    configure({"spark.sql.files.maxRecordsPerFile": "100"})
+    rows, stored = spark.range(1_200).selectExpr("id", "int(id % 3) AS month"), warehouse.derived("months", ["month"])
+    stored.replace(timed(rows), bulk=True)
+    assert_a_file_was_finished_before_the_last_row_was_read()
+    stored.rewrite_partitions([(0,), (1,), (2,)], timed)
+    assert_a_file_was_finished_before_the_last_row_was_read()
