@@ -15,6 +15,10 @@ from salesloom.parallel import together
 from salesloom.sources.extracts import write_csv
 from salesloom.sources.scratch import save
 from salesloom.sources.workbooks import read_sheets
+from salesloom.tuning import small_tasks, unsorted_writes
+
+# A sheet row with all its cells takes about as much memory as this many sales.
+SHEET_ROW_WEIGHT = 5
 
 
 @dataclass(frozen=True)
@@ -33,10 +37,14 @@ class LandedReports:
 
 
 def land_reports(rows: DataFrame, output: str, profile: ReportProfile = STANDARD) -> LandedReports:
-    """Parse sheet rows once, writing accepted lines, quarantined rows and headings to a folder each under ``rows``."""
+    """Parse sheet rows once, writing accepted lines, quarantined rows and headings to a folder each under ``rows``.
+
+    More reports give more tasks, also when their layouts are too many to broadcast and the rows are sorted by file.
+    """
     part = F.when(reports.is_rejected(), "quarantine").when(F.col("status") == "heading", "headings").otherwise("lines")
-    parsed = reports.parse_reports(rows, profile).withColumn("part", part)
-    return LandedReports(save(parsed, f"{output}/rows", partition_by=["part"]))
+    with small_tasks(rows.sparkSession, rows.count() * SHEET_ROW_WEIGHT), unsorted_writes(rows.sparkSession):
+        parsed = reports.parse_reports(rows, profile).withColumn("part", part)
+        return LandedReports(save(parsed, f"{output}/rows", partition_by=["part"]))
 
 
 def audit_reports(

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from salesloom.jobs.dashboard import publish_dashboard
 from salesloom.jobs.imports import import_sales
+from salesloom.jobs.reports import land_reports
 from salesloom.jobs.sales import delete_upload, reload_periods, upload_reports, upload_workbooks
 from salesloom.jobs.upkeep import compact
 from salesloom.operators.performance import team_sales
 from salesloom.operators.teams import index_teams
-from salesloom.schemas import CLUBBING, EMPLOYEES, MAPPING, SALES, TARGETS
-from tests.support import SALES_HEADER, arrow_table, bag, frame, keyed, org, report, sheet_xml, table, workbook
+from salesloom.schemas import CLUBBING, EMPLOYEES, MAPPING, REPORT_ROWS, SALES, TARGETS
+from tests.support import SALES_HEADER, arrow_table, bag, cell, frame, keyed, org, report, sheet_xml, table, workbook
 
 LINES = 24_000
 APRIL_REPORT = SALES_HEADER, [date(2026, 4, 2), "S", "P", 1, 5]
@@ -127,3 +128,19 @@ def test_a_task_whose_input_cannot_be_divided_writes_rows_as_it_reads_them(spark
     assert_a_file_was_finished_before_the_last_row_was_read()
     stored.rewrite_partitions([(0,), (1,), (2,)], timed)
     assert_a_file_was_finished_before_the_last_row_was_read()
+
+
+@pytest.mark.parametrize("broadcast_up_to", ["10m", "-1"])
+def test_many_reports_are_parsed_in_pieces(spark, as_if_on_one_core, configure, tmp_path, broadcast_up_to):
+    # The long product codes are random, made up for the test.
+    random, rows = Random(0), []
+    for number in range(LINES // 100):
+        lines = [[date(2026, 4, 2), "S", random.randbytes(500).hex(), 1, 5] for _ in range(100)]
+        for row_no, values in enumerate([SALES_HEADER, *lines], start=1):
+            rows.append({"file_name": f"{number}.xlsx", "row_no": row_no, "cells": [cell(value) for value in values]})
+    pq.write_table(arrow_table(REPORT_ROWS, rows), tmp_path / "reports", row_group_size=1_000, compression="none")
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_up_to})
+    configure({"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"})
+    landed = land_reports(spark.read.parquet(str(tmp_path / "reports")), str(tmp_path / "landed"))
+    pieces = bag(landed.lines.select(F.input_file_name())).values()
+    assert sum(pieces) == LINES and max(pieces) < LINES / 2
