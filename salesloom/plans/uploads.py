@@ -15,9 +15,11 @@ from salesloom.operators.keyed import summarize
 from salesloom.plans.defaults import ADMIN, FISCAL_YEAR, UPLOAD_TIME
 from salesloom.schemas import CLUBBING, REPORT_ROWS, SALES, WORKBOOKS
 from salesloom.sources.extracts import write_csv
+from salesloom.sources.scratch import materialize
 from salesloom.sources.warehouse import Warehouse, read_tables
 from salesloom.sources.workbooks import unpack
 from salesloom.sql import offer_shares, offer_teams, offer_uploads
+from salesloom.tuning import small_tasks
 
 # Sales are summed per stockist and then per person, so only those sums are repeated for the teams above.
 TEAM_UPLOADS = f"""
@@ -80,14 +82,18 @@ def reload_sales_period(spark: SparkSession, data_dir: str, year: int = FISCAL_Y
     """The stored sales per period once one month is reloaded from the raw reports."""
     source = Warehouse(spark, data_dir)
     table = jobs.reload_periods(source.sandbox(SALES), source.read(REPORT_ROWS), [(year, month)], ADMIN, UPLOAD_TIME)
-    return summarize(
-        table.read(),
+    stored = table.read()
+    totals = summarize(
+        stored,
         PERIOD,
         row_count=F.count("*"),
         stockists=F.count_distinct("stockist_code"),
         quantity=_sum("quantity"),
         amount=_sum("amount"),
     )
+    # To count stockists, a task holds sums for every stockist and period that it meets.
+    with small_tasks(spark, stored.count()):
+        return materialize(totals, "period-totals")
 
 
 def list_upload_batches(spark: SparkSession, data_dir: str) -> DataFrame:

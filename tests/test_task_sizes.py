@@ -14,8 +14,10 @@ from salesloom.jobs.imports import import_sales
 from salesloom.jobs.reports import land_reports
 from salesloom.jobs.sales import delete_upload, reload_periods, upload_reports, upload_workbooks
 from salesloom.jobs.upkeep import compact
+from salesloom.operators.keyed import summarize
 from salesloom.operators.performance import team_sales
 from salesloom.operators.teams import index_teams
+from salesloom.plans.uploads import reload_sales_period
 from salesloom.schemas import CLUBBING, EMPLOYEES, MAPPING, REPORT_ROWS, SALES, TARGETS
 from tests.support import SALES_HEADER, arrow_table, bag, cell, frame, keyed, org, report, sheet_xml, table, workbook
 
@@ -144,3 +146,13 @@ def test_many_reports_are_parsed_in_pieces(spark, as_if_on_one_core, configure,
     landed = land_reports(spark.read.parquet(str(tmp_path / "reports")), str(tmp_path / "landed"))
     pieces = bag(landed.lines.select(F.input_file_name())).values()
     assert sum(pieces) == LINES and max(pieces) < LINES / 2
+
+
+def test_the_stockists_of_reloaded_sales_are_counted_in_pieces(stocked, monkeypatch):
+    def by_task(rows, keys, **measures):
+        return summarize(rows.withColumn("task", F.spark_partition_id()), [*keys, "task"], **measures)
+
+    monkeypatch.setattr("salesloom.plans.uploads.summarize", by_task)
+    stocked.stored(REPORT_ROWS).replace(report(*APRIL_REPORT))
+    lines = [row.row_count for row in reload_sales_period(stocked.spark, stocked.path).collect()]
+    assert sum(lines) == LINES + 1 and max(lines) < LINES / 2
