@@ -19,6 +19,7 @@ from salesloom.sources.scratch import materialize, scratch_folder
 from salesloom.sources.stored import Step, StoredTable
 from salesloom.sources.warehouse import Warehouse
 from salesloom.sources.workbooks import read_sheets
+from salesloom.tuning import small_tasks
 
 log = logging.getLogger(__name__)
 
@@ -51,15 +52,15 @@ def upload_workbooks(warehouse: Warehouse, files: DataFrame, uploaded_by: str, u
     if before.includes(step):
         log.warning("the %s was made before; nothing is added", step.job)
     else:
-        lines = uploads.file_under_picks(_landed_lines(warehouse, step, *read_sheets(files)), files)
-        lines = materialize(lines.withColumn("id", F.monotonically_increasing_id() + (before.last_id + 1)), "upload")
+        lines = _numbered_lines(warehouse, step, files, before.last_id + 1)
         # The ids hold only on top of this version of the sales, so their origins are filed under its number.
         numbered = project(lines, "file_name", "row_no", "id", sales_version=F.lit(before.number))
         origins.replace_partitions(numbered, [(before.number,)])
         table.append(uploads.stamp_upload(lines, uploaded_at, uploaded_by), Step(step.job, before.number))
     added = table.read().where(uploads.in_upload(f"{uploaded_at:%Y-%m-%d %H:%M}"))
     uploaded = origins.read([(table.version().steps[step.job],)])
-    return uploaded.join(added, "id").select("file_name", "row_no", *SALES.columns)
+    with small_tasks(warehouse.spark, uploaded.count()):
+        return materialize(uploaded.join(added, "id").select("file_name", "row_no", *SALES.columns), "uploaded")
 
 
 def reload_periods(
@@ -108,6 +109,16 @@ def _stamped_lines(warehouse: Warehouse, rows: DataFrame, uploaded_by: str, uplo
     return uploads.stamp_upload(lines, uploaded_at, uploaded_by)
 
 
+def _numbered_lines(warehouse: Warehouse, step: Step, files: DataFrame, first_id: int) -> DataFrame:
+    """The lines of workbooks under their picked periods, each with a new ``id``."""
+    with small_tasks(warehouse.spark):
+        sheets = read_sheets(files)
+    landed = _landed_lines(warehouse, step, *sheets)
+    with small_tasks(warehouse.spark, landed.count()):
+        lines = uploads.file_under_picks(landed, files)
+        return materialize(lines.withColumn("id", F.monotonically_increasing_id() + first_id), "upload")
+
+
 def _landed_lines(warehouse: Warehouse, step: Step, rows: DataFrame, failures: DataFrame | None = None) -> DataFrame:
     """The lines among sheet rows. The other rows, and the files that failed earlier, go to the quarantine."""
     landed = land_reports(rows, scratch_folder(warehouse.spark, "upload"), WHOLE_LINES)

@@ -156,3 +156,16 @@ def test_the_stockists_of_reloaded_sales_are_counted_in_pieces(stocked, monkeypa
     stocked.stored(REPORT_ROWS).replace(report(*APRIL_REPORT))
     lines = [row.row_count for row in reload_sales_period(stocked.spark, stocked.path).collect()]
     assert sum(lines) == LINES + 1 and max(lines) < LINES / 2
+
+
+def test_more_workbook_lines_are_filed_and_returned_by_more_tasks(warehouse, configure, monkeypatch):
+    monkeypatch.setattr("salesloom.tuning.TASK_ROWS", 4)
+    configure({"spark.sql.shuffle.partitions": "1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1"})
+    configure({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"})
+    names, content = [f"{number}.xlsx" for number in range(16)], workbook({"Sales": sheet_xml(*APRIL_REPORT)})
+    files = frame(file_name=names, content=[content] * 16).selectExpr("*", "2025 AS period_year", "11 AS period_month")
+    lines = upload_workbooks(warehouse, files, *UPLOAD)
+    assert keyed(lines, "file_name", "period_year", "period_month") == dict.fromkeys(names, (2025, 11))
+    # Each task draws its ids from a range of its own, 2**33 wide.
+    assert len({row.id >> 33 for row in lines.collect()}) > 1 and len(bag(lines.select(F.spark_partition_id()))) > 1
