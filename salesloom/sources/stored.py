@@ -77,7 +77,7 @@ class StoredTable:
     """A table in a folder, optionally partitioned by integer columns such as the fiscal period.
 
     With a ``schema``, written rows are fitted to it by name. A row whose ``id`` is null gets one that the table has
-    never held.
+    never held. A job that deals its rows to tasks by partition itself turns off ``gather``, and saves a shuffle.
 
     Rows are gathered by partition before they are written, except in a ``bulk`` write. That is for whole histories,
     which are too large to shuffle and run roughly in period order: each task writes one file per partition it meets.
@@ -85,12 +85,19 @@ class StoredTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), schema: StructType | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        schema: StructType | None = None,
+        *,
+        gather: bool = True,
     ):
         self.spark = spark
         self.partition_by = tuple(partition_by)
         self._folder = Folder(spark, path)
         self._declared = schema
+        self._gather = gather
 
     @property
     def path(self) -> str:
@@ -259,7 +266,7 @@ class StoredTable:
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Gather a small partition's rows into one file, and split a large one over many tasks."""
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by and self._gather else rows
 
     @contextmanager
     def _in_small_pieces(self, bulk: bool = True) -> Iterator[None]:

@@ -57,9 +57,11 @@ class Warehouse:
             table.replace(spec.check(self.read_as_found(spec)), bulk=True)
         return table
 
-    def derived(self, name: str, partition_by: Sequence[str] = (), schema: StructType | None = None) -> StoredTable:
+    def derived(
+        self, name: str, partition_by: Sequence[str] = (), schema: StructType | None = None, *, gather: bool = True
+    ) -> StoredTable:
         """A table that a job produces, such as a quarantine or a published report."""
-        return StoredTable(self.spark, f"{self.path}/{name}", partition_by, schema)
+        return StoredTable(self.spark, f"{self.path}/{name}", partition_by, schema, gather=gather)
 
     def expose(self, *specs: TableSpec) -> list[str]:
         """Name tables as temporary views for SQL. Any job of this process that changes one keeps its view current."""

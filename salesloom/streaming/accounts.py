@@ -1,7 +1,7 @@
 """What each stockist has bought, as live attribution counts it.
 
 A stockist has an *account* for every spelling of its code and every period. An account holds sums and never lines, so
-the busiest stockist takes no more room than any other. Periods are JSON that only Spark reads.
+the busiest stockist takes no more room than any other.
 """
 
 from __future__ import annotations
@@ -11,15 +11,22 @@ from itertools import batched
 
 import pyarrow as pa
 
-ACCOUNT_KEY = ["stockist_code", "period"]
-SUMS = ["lines", "quantity", "amount"]
+KEY_COLUMNS = "stockist_code string, period_year int, period_month int"
+SUMS = {"lines": pa.int64(), "quantity": pa.decimal128(38, 2), "amount": pa.decimal128(38, 2)}
 SUM_COLUMNS = "lines bigint, quantity decimal(38,2), amount decimal(38,2)"
 BATCHES_AT_ONCE = 100
 
 
 def sum_by_account(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum a task's lines as they arrive. An aggregation of Spark's own would keep every account as state."""
+    """Sum a task's lines as they arrive. An aggregation of Spark's own would keep every account as state.
+
+    The columns that are not among the ``SUMS`` name the account. If there are no others, the accounts are just listed.
+    """
     for some in batched(batches, BATCHES_AT_ONCE):
-        sums = pa.Table.from_batches(some).group_by(ACCOUNT_KEY).aggregate([(name, "sum") for name in SUMS])
-        in_order = sums.select([*ACCOUNT_KEY, *(f"{name}_sum" for name in SUMS)])
-        yield from in_order.rename_columns([*ACCOUNT_KEY, *SUMS]).to_batches()
+        lines = pa.Table.from_batches(some)
+        key = [name for name in lines.column_names if name not in SUMS]
+        summed = [name for name in lines.column_names if name in SUMS]
+        widened = lines.cast(pa.schema({field.name: SUMS.get(field.name, field.type) for field in lines.schema}))
+        sums = widened.group_by(key, use_threads=False).aggregate([(name, "sum") for name in summed])
+        in_order = sums.select([*key, *(f"{name}_sum" for name in summed)])
+        yield from in_order.rename_columns([*key, *summed]).to_batches()

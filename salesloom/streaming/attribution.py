@@ -8,6 +8,8 @@ remap only its stockist's bucket.
 
 from __future__ import annotations
 
+import math
+
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from salesloom.functions.fiscal import PERIOD
-from salesloom.functions.money import or_zero
+from salesloom.functions.money import AMOUNT, or_zero
 from salesloom.functions.text import strip_to_empty
 from salesloom.operators.attribution import UNOWNED, credited_sums, owner_shares, rounded_parts
 from salesloom.operators.keyed import project, summarize
@@ -27,6 +29,7 @@ from salesloom.sources.stored import Step, StoredTable
 from salesloom.sources.warehouse import Warehouse
 from salesloom.streaming import accounts
 from salesloom.streaming.inbox import start, state_partitions
+from salesloom.tuning import TASK_ROWS
 
 # The code that sums accounts travels with its tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(accounts)
@@ -49,7 +52,7 @@ def live_credit(warehouse: Warehouse) -> StoredTable:
         "quantity decimal(28,4), amount decimal(28,4), quantity_parts decimal(38,2), amount_parts decimal(38,2), "
         "parts bigint, shares bigint, bucket int"
     )
-    return warehouse.derived("live_credit", ["period_year", "bucket"], StructType.fromDDL(columns))
+    return warehouse.derived("live_credit", ["period_year", "bucket"], StructType.fromDDL(columns), gather=False)
 
 
 def credit_live(
@@ -99,13 +102,16 @@ def _opening_shares(mapping: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def _events(sales: DataFrame, updates: DataFrame) -> DataFrame:
     """A batch's sums of sales, the ``row_no`` of its updates, and the ``deciding`` update of each stockist in it."""
-    measures = {name: or_zero(name).cast("decimal(38,2)") for name in ("quantity", "amount")}
-    lines = project(sales, "stockist_code", period=F.to_json(F.array(*PERIOD)), lines=F.expr("1L"), **measures)
-    sums = lines.mapInArrow(accounts.sum_by_account, f"stockist_code string, period string, {accounts.SUM_COLUMNS}")
+    measures = {name: or_zero(name).cast(AMOUNT) for name in ("quantity", "amount")}
+    periods = {name: F.col(name).cast("int") for name in PERIOD}
+    lines = project(sales, "stockist_code", **periods, lines=F.expr("1L"), **measures)
+    sums = lines.mapInArrow(accounts.sum_by_account, f"{accounts.KEY_COLUMNS}, {accounts.SUM_COLUMNS}")
+    # Spark sorts rows to find their greatest update, so a task names its stockists once and not for every sale.
+    codes = sales.select("stockist_code").mapInArrow(accounts.sum_by_account, "stockist_code string")
 
     cleaned = clean_master(updates).dropna(subset=["stockist_code", "master_row_no"])
     offered = project(cleaned, stockist=_stockist(), update=F.struct("master_row_no", *REP_SLOTS, *MANAGER_SLOTS))
-    named = offered.unionByName(project(sales, stockist=_stockist()), allowMissingColumns=True)
+    named = offered.unionByName(project(codes, stockist=_stockist()), allowMissingColumns=True)
     deciding = summarize(named, ["stockist"], deciding=F.max("update"))
     arrived = project(cleaned, stockist=_stockist(), row_no="master_row_no")
     return deciding.unionByName(arrived, allowMissingColumns=True).unionByName(sums, allowMissingColumns=True)
@@ -118,9 +124,7 @@ def _post(events: DataFrame, opening: DataFrame, totals: StoredTable, step: Step
     remapped = materialize(deciding.join(arrived, arrived.columns, "left_semi").select("stockist"), "remapped")
     same_stockist = _stockist() == F.col("stockist")
 
-    period = F.from_json("period", "array<int>")
-    periods = {name: period[n] for n, name in enumerate(PERIOD)}
-    sold = project(events.where("lines IS NOT NULL"), "stockist_code", *accounts.SUMS, **periods)
+    sold = events.where("lines IS NOT NULL").select("stockist_code", *PERIOD, *accounts.SUMS)
     if buckets := [bucket for (bucket,) in remapped.select(_bucket(F.col("stockist"))).distinct().collect()]:
         withdrawn = totals.read().where(F.col("bucket").isin(buckets)).join(remapped, same_stockist, "left_semi")
         sold = sold.unionByName(_sales_behind(withdrawn))
@@ -136,10 +140,19 @@ def _post(events: DataFrame, opening: DataFrame, totals: StoredTable, step: Step
     entered = credited.selectExpr(
         *key, "lines * shares AS row_count", "quantity * parts AS quantity_parts", "amount * parts AS amount_parts"
     )
-    kept = totals.read(touched).join(remapped, same_stockist, "left_anti").select(*entered.columns)
-    summed = summarize(kept.union(entered), key, **{name: F.sum(name) for name in credited_sums()})
+    stored = totals.read(touched)
+    kept = stored.join(remapped, same_stockist, "left_anti").select(*entered.columns)
+    dealt = _dealt_by_file(kept.union(entered), stored.count() + sold.count(), len({bucket for _, bucket in touched}))
+    summed = summarize(dealt, [*key, "piece"], **{name: F.sum(name) for name in credited_sums()})
     figures = {name: rounded_parts(f"{name}_parts") for name in ("quantity", "amount")}
-    totals.replace_partitions(summed.withColumns(figures), touched, step)
+    totals.replace_partitions(summed.withColumns(figures).drop("piece"), touched, step)
+
+
+def _dealt_by_file(totals: DataFrame, rows: int, buckets: int) -> DataFrame:
+    """Cut each bucket into pieces of about ``TASK_ROWS``, so that one shuffle serves both to sum and to store them."""
+    pieces = math.ceil(rows / (buckets * TASK_ROWS))
+    piece = F.col("bucket") * pieces + F.pmod(F.xxhash64("stockist_code"), F.lit(pieces))
+    return totals.withColumn("piece", piece.cast("int")).repartitionById(BUCKETS * pieces, "piece")
 
 
 def _sales_behind(totals: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from salesloom import commands
 from salesloom.schemas import EMPLOYEES, MAPPING, MASTER, REP_SLOTS, SALES
 from salesloom.streaming.accounts import sum_by_account
-from salesloom.streaming.attribution import credit_live, live_credit
+from salesloom.streaming.attribution import BUCKETS, credit_live, live_credit
 from salesloom.streaming.inbox import watch_inbox
 from tests.support import arrow_table, bag, keyed, org, table
 
@@ -141,3 +141,17 @@ def test_a_remap_takes_the_exact_sales_from_the_totals_of_repeated_owners(inboxe
     inboxes.run()
     inboxes.deliver([("V", 2026, 2)], [(2, "S", "xyz"), (3, "U", "xxy"), (4, "V", "z")])
     assert "InPandas" not in inboxes.run()._jsq.explainInternal(False)
+
+
+def test_growing_totals_are_cut_into_more_pieces_and_still_add_up(inboxes, monkeypatch):
+    def files():
+        return len(live_credit(inboxes.warehouse).read().inputFiles())
+
+    monkeypatch.setattr("salesloom.streaming.attribution.TASK_ROWS", 4, raising=False)
+    sales = [(f"W{number}", 2026, number) for number in range(50)] + [("S", 2026, 9_000_000_000_000_001)] * 2
+    inboxes.deliver(sales)
+    inboxes.run()
+    at_first = files()
+    inboxes.deliver(sales, [(1, "W7", "xyz"), (2, "S", "z")])
+    plan = inboxes.run()._jsq.explainInternal(False)
+    assert at_first <= BUCKETS < files() and "json" not in plan.lower()
