Size the buckets of store_sales_for_lookup to sort in memory

Symptom: Writing the lookup store spilled to disk on large sales tables, and each task held more as the sales grew.
Evidence: One task sorts a whole bucket, and the store kept 32 buckets up to 160 million sales. On 3.7 million sales that sort already takes 109 MB for 280,402 rows; on ten times as many, both sales copies spill in it.
Fix: Make a bucket for every 250,000 sales instead of 5,000,000, and feed the buckets from small tasks, since Spark's shuffle holds a task's rows in memory once there are more than 200.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1134 -> 1082 s, shuffle 4.69 -> 4.60 GB, spill 0.10 -> 0.00 GB, read 1.45 -> 1.48 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 872 -> 252 MB; at 6 GB of input CPU 4939 -> 4921 s, shuffle 28.00 -> 27.22 GB, spill 13.75 -> 0.00 GB, read 8.74 -> 8.93 GB, longest task 53 -> 7 s, peak JVM execution memory of a task 1141 -> 302 MB; with hot keys, at 1 GB of input CPU 1071 -> 1214 s, shuffle 5.40 -> 5.57 GB, spill 0.17 -> 0.00 GB, read 1.49 -> 1.55 GB, longest task 21 -> 6 s, peak JVM execution memory of a task 1107 -> 257 MB.

@@ -23,10 +23,12 @@ from salesloom.operators.keyed import project, summarize
 from salesloom.parallel import together
 from salesloom.sources.files import Folder, OwnFolder
 from salesloom.sources.scratch import save
+from salesloom.tuning import TASK_ROWS, small_tasks
 
 KEYS = {"stockist_code": "stockist_key", "hq_code": "hq_key"}
 LAYOUT = "layout.json"
-ROWS_PER_BUCKET = 5_000_000
+# One task sorts a whole bucket.
+ROWS_PER_BUCKET = TASK_ROWS
 # Spark allows no more buckets than this by default.
 MIN_BUCKETS, MAX_BUCKETS = 32, 100_000
 
@@ -114,7 +116,9 @@ def write_lookup_store(sales: DataFrame, mapping: DataFrame, path: str, buckets:
             writer.saveAsTable(entry, "parquet", path=f"{data.address}/{name}")
         return name, {"key": key, "columns": ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)}
 
-    written = together(spark, *(partial(write, name, *table) for name, table in tables.items()))
+    # Beyond 200 buckets, Spark's shuffle also holds all that a task reads in memory, to order it by bucket.
+    with small_tasks(spark):
+        written = together(spark, *(partial(write, name, *table) for name, table in tables.items()))
     folder.publish_text(LAYOUT, json.dumps({"folder": data.name, "buckets": buckets, "tables": dict(written)}))
     return LookupStore(spark, path)
 

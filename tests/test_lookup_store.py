@@ -8,6 +8,7 @@ from salesloom.operators.attribution import credited_histories
 from salesloom.schemas import MAPPING, SALES
 from salesloom.sources.lookup_store import LookupStore, write_lookup_store
 from salesloom.sources.scratch import materialize
+from salesloom.tuning import TASK_ROWS
 from tests.support import bag, table
 
 
@@ -65,6 +66,22 @@ def test_the_hot_stockist_and_the_null_code_are_spread_over_the_buckets(path):
         assert len(sizes) <= 32 and max(sizes) < 5_000
 
 
+def test_more_sales_get_more_buckets_instead_of_larger_ones(sales, mapping, tmp_path, monkeypatch):
+    monkeypatch.setattr(sales, "count", lambda: 40 * TASK_ROWS)
+    store = write_lookup_store(sales, mapping, str(tmp_path))
+    for found in (store.stockist_sales("W7"), store.territory_sales("W7")):
+        assert "SelectedBucketsCount: 1 out of 40" in plan_of(found.groupBy(*found.columns).count())
+    credited = credited_histories(store.sales(), store.mapping_by_lane(), "stockist_key")
+    assert bag(credited) == bag(credited_histories(sales, mapping))
+
+
+def test_repeated_and_empty_rows_are_stored_as_they_are(mapping, tmp_path):
+    sales = table(SALES, *[{"id": 1, "stockist_code": "", "hq_code": ""}, {"id": None}] * 2)
+    store = write_lookup_store(sales, mapping, str(tmp_path), buckets=4)
+    assert bag(store.sales(), *SALES.columns) == bag(sales)
+    assert bag(store.stockist_sales(""), "id") == bag(store.territory_sales(""), "id") == {(1,): 2}
+
+
 def test_a_stopped_run_leaves_no_store_and_a_finished_one_is_not_replaced(spark, tmp_path, stop_before):
     path = str(tmp_path / "store")
     stop_before("store")

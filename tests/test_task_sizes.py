@@ -19,6 +19,7 @@ from salesloom.operators.performance import team_sales
 from salesloom.operators.teams import index_teams
 from salesloom.plans.uploads import reload_sales_period
 from salesloom.schemas import CLUBBING, EMPLOYEES, MAPPING, REPORT_ROWS, SALES, TARGETS
+from salesloom.sources.lookup_store import write_lookup_store
 from tests.support import SALES_HEADER, arrow_table, bag, cell, frame, keyed, org, report, sheet_xml, table, workbook
 
 LINES = 24_000
@@ -103,6 +104,13 @@ def test_team_sales_by_chain_are_summed_in_pieces(stocked):
     assert_team_sales_are_summed_in_pieces(stocked, "chains")
 
 
+def test_sales_are_dealt_to_their_buckets_in_pieces(stocked, tmp_path):
+    sales = stocked.read(SALES).withColumn("task", F.spark_partition_id())
+    store = write_lookup_store(sales, table(MAPPING), str(tmp_path / "store"), buckets=2)
+    lines = bag(store.sales(), "task").values()
+    assert sum(lines) == LINES and max(lines) < LINES / 2
+
+
 def test_a_hot_stockist_is_published_in_pieces_when_the_mapping_is_too_large_to_broadcast(stocked, configure):
     stocked.stored(MAPPING).replace(table(MAPPING, {"stockist_code": "S", "be_emp_id_1": "rep"}))
     stocked.stored(EMPLOYEES).replace(org(rep=None))
