@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import io
+import json
 import zipfile
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 from xml.sax.saxutils import escape
 
 import duckdb
@@ -73,6 +75,28 @@ def keyed(rows: DataFrame, key: str, *columns: str) -> dict:
     return result
 
 
+def rows_read(job: Callable[[], object], log_folder: Path) -> int:
+    """Run a job and return how many rows its tasks read from files, by an event log that is kept in a new folder."""
+    log_folder.mkdir()
+    spark = SparkSession.active()
+    jvm, context = spark._jvm, spark._jsc.sc()
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(log_folder.as_uri()), settings
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        job()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (log_folder / "events").read_bytes().splitlines())
+    return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event)
+
+
 def duckdb_over(folder) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in TABLES:

@@ -14,7 +14,7 @@ from salesloom.jobs.integrity import KEYS, check_stored_keys
 from salesloom.schemas import CLUBBING, SALES, STOCK_ITEMS, STOCK_STATEMENTS
 from salesloom.sources import extracts
 from salesloom.sources.scratch import materialize
-from tests.support import bag, keyed, table
+from tests.support import bag, keyed, rows_read, table
 
 
 def send(folder, **files):
@@ -83,6 +83,31 @@ def test_no_import_stores_an_id_twice(warehouse, tmp_path):
     assert bag(rejected_imports(warehouse, SALES).read(), "reject_reason") == {("repeated_id",): 3}
 
 
+def test_sound_lines_are_read_only_to_be_parsed_to_claim_their_ids_and_to_be_stored(warehouse, tmp_path):
+    lines = ["id,period_year,period_month", *(f"{n},2026,1" for n in range(1_000)), "1000,2026,"]
+    folder = send(tmp_path / "in", north=lines)
+    assert 3_000 <= rows_read(lambda: import_sales(warehouse, folder), tmp_path / "log") < 3_100
+    assert warehouse.read(SALES).count() == 1_000
+    assert bag(rejected_imports(warehouse, SALES).read(), "reject_reason") == {("missing_period_month",): 1}
+
+
+def test_a_rejected_line_neither_claims_its_id_nor_moves_the_drawn_ones(warehouse, tmp_path):
+    lines = ["id,period_year,period_month,amount", "7,,1,1", "7,2026,1,", "7,2026,1,3", "900,2026,,4", ",2026,1,5"]
+    warehouse.stored(SALES).replace(table(SALES, {"id": 1, "amount": 9}))
+    folder = send(tmp_path / "in", north=lines, south=["amount,period_year,period_month", "6,2026,1"])
+    assert keyed(import_sales(warehouse, folder).read(), "id", "amount") == {1: 9, 7: 0, 8: 6}
+    rejected = keyed(rejected_imports(warehouse, SALES).read(), "reject_reason", "raw_row")
+    assert set(rejected) == {"missing_period_year", "missing_period_month", "missing_id", "repeated_id"}
+
+
+@pytest.mark.parametrize("lines", [[], ["1,2026,", "1,2026,"]])
+def test_an_extract_without_a_sound_line_stores_nothing(warehouse, tmp_path, lines):
+    sales = import_sales(warehouse, send(tmp_path / "in", north=["id,period_year,period_month", *lines]))
+    rejected = rejected_imports(warehouse, SALES).read()
+    assert sales.read().isEmpty() and rejected.count() == len(lines)
+    assert rejected.dtypes == [("reject_reason", "string"), ("raw_row", "string")]
+
+
 @pytest.mark.parametrize("tasks_can_open_files", [True, False])
 def test_each_file_is_in_the_scan_of_its_own_header_only(spark, tmp_path, monkeypatch, tasks_can_open_files):
     monkeypatch.setattr(extracts, "can_locate", lambda address: tasks_can_open_files)
