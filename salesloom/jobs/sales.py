@@ -15,11 +15,11 @@ from salesloom.operators import uploads
 from salesloom.operators.keyed import project
 from salesloom.operators.reports import WHOLE_LINES
 from salesloom.schemas import SALES
-from salesloom.sources.scratch import materialize, scratch_folder
+from salesloom.sources.scratch import materialize, scratch_folder, short_lived_scratch
 from salesloom.sources.stored import Step, StoredTable
 from salesloom.sources.warehouse import Warehouse
 from salesloom.sources.workbooks import read_sheets
-from salesloom.tuning import small_tasks
+from salesloom.tuning import separate_files, small_tasks
 
 log = logging.getLogger(__name__)
 
@@ -86,13 +86,15 @@ def delete_upload(warehouse: Warehouse, upload_group_id: str) -> StoredTable:
     return table
 
 
+@short_lived_scratch()
 def remove_reuploads(warehouse: Warehouse) -> tuple[StoredTable, StoredTable]:
     """Move the rows that repeat an earlier upload to a side table; return the sales and the side table."""
     table, removed = warehouse.table(SALES), warehouse.derived(REMOVED_SALES)
     # The side table is written first and remembers which version of the sales it was taken from.
     taken_from = table.version().number
     repeats = uploads.reuploaded_rows(table.read()).withColumn("taken_from_version", F.lit(taken_from))
-    removed.append(repeats, Step("remove re-uploads", taken_from))
+    with separate_files(warehouse.spark):
+        removed.append(repeats, Step("remove re-uploads", taken_from))
     doomed = removed.read().where(F.col("taken_from_version") == taken_from)
     # Imported extracts bring their own ids, which need not be unique across uploads.
     same_row = ["id", "uploaded_at"]

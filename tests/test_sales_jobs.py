@@ -9,7 +9,7 @@ from salesloom.jobs import sales as jobs
 from salesloom.operators.attribution import rep_code_crosswalk
 from salesloom.operators.uploads import upload_batches, with_named_period
 from salesloom.schemas import MAPPING, SALES, WORKBOOKS
-from tests.support import SALES_HEADER, bag, keyed, report, sheet_xml, stamp, table, workbook
+from tests.support import SALES_HEADER, bag, keyed, report, rows_read, sheet_xml, stamp, table, workbook
 
 NOON = stamp("2027-01-07 12:00")
 
@@ -105,3 +105,27 @@ def test_only_twins_of_an_earlier_minute_move_to_the_side_table(warehouse, stop_
         kept, removed = jobs.remove_reuploads(warehouse)
         assert bag(kept.read(), "id") == Counter([(1,), (2,), (4,), (5,)])
         assert bag(removed.read(), "id") == Counter([(3,)])
+
+
+def test_reuploads_are_found_in_two_scans_of_the_sales(warehouse, tmp_path):
+    sent_once = [line(1, "10:00:00", amount) for amount in range(1_000)]
+    warehouse.stored(SALES).replace(table(SALES, line(2, "10:00:00"), line(2, "10:01:00"), *sent_once))
+    assert 2_000 <= rows_read(lambda: jobs.remove_reuploads(warehouse), tmp_path / "log") < 2_100
+    assert bag(warehouse.derived(jobs.REMOVED_SALES).read(), "id") == {(2,): 1}
+    assert warehouse.read(SALES).count() == 1_001
+
+
+def test_twins_match_on_nulls_but_not_on_empty_text_and_may_share_an_id(warehouse, as_if_large):
+    first, again = ({"id": 1, "uploaded_at": stamp(f"2026-06-01 {time}")} for time in ("10:00", "10:01"))
+    staying = [first, first, again | {"id": 2, "mr_name": ""}, {"id": 1}]
+    warehouse.stored(SALES).replace(table(SALES, *staying, again, again))
+    kept, removed = jobs.remove_reuploads(warehouse)
+    assert bag(kept.read()) == bag(table(SALES, *staying))
+    assert bag(removed.read(), *SALES.columns) == bag(table(SALES, again, again))
+
+
+@pytest.mark.parametrize("lines", [[], [line(1, None), line(1, None), line(1, "10:00:00")]])
+def test_sales_without_a_reupload_are_left_alone(warehouse, lines):
+    warehouse.stored(SALES).replace(table(SALES, *lines))
+    kept, removed = jobs.remove_reuploads(warehouse)
+    assert kept.version().number == 1 and removed.read().isEmpty()

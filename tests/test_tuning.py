@@ -1,6 +1,6 @@
 import pytest
 
-from salesloom.tuning import TASK_BYTES, TASK_ROWS, session_settings, small_tasks
+from salesloom.tuning import TASK_BYTES, TASK_ROWS, separate_files, session_settings, small_tasks
 
 
 def test_the_last_of_overlapping_uses_restores_a_setting(spark):
@@ -22,3 +22,11 @@ def test_small_tasks_follow_the_rows_keep_smaller_sizes_and_end_with_a_failed_jo
         assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == "100"
         raise InterruptedError("stopped by the test")
     assert spark.conf.getAll == before
+
+
+def test_separate_files_are_read_by_a_task_each(spark, configure, tmp_path):
+    configure({"spark.sql.files.minPartitionNum": "1"})
+    spark.range(0, 12, numPartitions=6).write.parquet(path := str(tmp_path / "rows"))
+    with separate_files(spark):
+        assert spark.read.parquet(path).rdd.getNumPartitions() == 6
+    assert spark.read.parquet(path).rdd.getNumPartitions() == 1
